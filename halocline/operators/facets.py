@@ -1,0 +1,104 @@
+"""Sparse vectors for profile summaries and questions, and an exact search over them in linear time.
+
+A vector has one weighted term per *facet*: the float, the month, the map region and so on. The
+weights are fixed, so a profile's vector does not depend on the others and can be refreshed alone.
+
+Joining on single terms would pair a question about March with a twelfth of the archive. Instead,
+each *combination* of terms that some question holds keeps only its ``k`` newest profiles. All
+profile vectors have the same norm, so profiles that share exactly that combination with a question
+tie, and those that share more score higher. The true top ``k`` are therefore always on these lists.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from halocline.functions.geo import band
+from halocline.functions.questions import READING_WORDS
+from halocline.functions.sql import literals, named
+from halocline.operators.columns import derive
+from halocline.operators.versions import top_per_key
+from halocline.runtime import materialize
+from halocline.schema import PROFILE_KEY
+
+
+def _map_cell(degrees: int) -> str:
+    return f"concat({band('latitude', degrees)}, '/', {band('longitude', degrees)})"
+
+
+# Each facet's weight, and its value from a row's facts. Naming a float outweighs everything else together.
+FACETS = {
+    "float": (4.0, "platform_number"),
+    "cycle": (2.0, "concat(platform_number, '/', cycle_number)"),
+    "region": (1.5, _map_cell(10)),
+    "area": (1.5, _map_cell(2)),
+    "month": (1.0, "month"),
+    "year": (1.0, "year"),
+    **{reading: (1.0, f"if(has_{reading}, 'yes', NULL)") for reading in READING_WORDS},
+}
+_BIT = {facet: 1 << place for place, facet in enumerate(FACETS)}
+
+# Two vectors that share the first facet of such a pair also share the second.
+_IMPLIES = (("cycle", "float"), ("area", "region"))
+
+_NORM = sum(weight**2 for weight, _ in FACETS.values()) ** 0.5
+
+
+def with_vector(facts: DataFrame) -> DataFrame:
+    """Add a profile's unit vector as ``terms`` and ``weights``. An unknown facet has a term that no question has."""
+    terms = ", ".join(f"coalesce({_term(facet)}, 'no {facet}')" for facet in FACETS)
+    weights = literals(weight / _NORM for weight, _ in FACETS.values())
+    return derive(facts, terms=f"array({terms})", weights=f"array({weights})")
+
+
+def best_profiles(questions: DataFrame, store: DataFrame, k: int) -> DataFrame:
+    """Per ``question_id``, the ``k`` profiles of ``store`` with the greatest cosine ``score`` above 0, by ``place``.
+
+    ``questions`` holds the same facts as profiles do, null where a question says nothing, in one row
+    for each of the ``float_count`` floats it names. Ties go to the newer profile.
+    """
+    combinations = materialize(_combinations(questions))
+    # Fewer than 2 ** len(FACETS) rows.
+    masks = [row.mask for row in combinations.select("mask").distinct().collect()]
+    newest = [F.desc("profile_time"), *PROFILE_KEY]
+
+    offered = store.selectExpr(*PROFILE_KEY, "profile_time", "terms", f"explode(array({literals(masks or [0])})) AS mask")
+    wanted = derive(offered, combination=_combination()).join(combinations, "combination", "left_semi")
+    lists = top_per_key(wanted.drop("terms", "mask"), ["combination"], newest, k)
+    scored = (
+        combinations.join(lists, "combination")
+        .groupBy("question_id", *PROFILE_KEY, "profile_time")
+        .agg(*named(score="max(score)"))
+    )
+    return top_per_key(scored, ["question_id"], [F.desc("score"), *newest], k).drop("profile_time")
+
+
+def _combinations(questions: DataFrame) -> DataFrame:
+    """Every set of a question's terms that a profile can share with it, as a bit ``mask``, and its ``score`` then."""
+    own = " + ".join(f"if(terms[{place}] IS NULL, 0, {bit})" for place, bit in enumerate(_BIT.values()))
+    subsets = f"""aggregate(filter(array({literals(_BIT.values())}), bit -> own & bit > 0), array(0),
+        (found, bit) -> concat(found, transform(found, mask -> mask + bit)))"""
+    possible = " AND ".join(f"(mask & {_BIT[narrow]} = 0 OR mask & {_BIT[wide]} > 0)" for narrow, wide in _IMPLIES)
+    further_floats = f"greatest(float_count - 1, 0) * {FACETS['float'][0] ** 2}D"
+    vectors = questions.selectExpr("question_id", "float_count", f"array({', '.join(map(_term, FACETS))}) AS terms")
+    return (
+        derive(vectors, own=own)
+        .selectExpr("*", f"explode({subsets}) AS mask")
+        .where(f"mask > 0 AND {possible}")
+        .selectExpr(
+            *("question_id", "mask", f"{_combination()} AS combination"),
+            f"{_squared_weight('mask')} / sqrt({_squared_weight('own')} + {further_floats}) / {_NORM}D AS score",
+        )
+    )
+
+
+def _term(facet: str) -> str:
+    return f"concat('{facet}:', {FACETS[facet][1]})"
+
+
+def _combination() -> str:
+    chosen = (f"if(mask & {bit} > 0, terms[{place}], NULL)" for place, bit in enumerate(_BIT.values()))
+    return f"concat_ws(' ', {', '.join(chosen)})"
+
+
+def _squared_weight(mask: str) -> str:
+    return f"({' + '.join(f'if({mask} & {_BIT[facet]} > 0, {FACETS[facet][0] ** 2}D, 0D)' for facet in FACETS)})"
