@@ -18,12 +18,12 @@ _ESCAPE = "\x01"
 
 def strip(text: str) -> str:
     """Text without outer white space. Spark's ``trim`` removes plain spaces only."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return f"if({_has_visible_ends(text)}, {text}, {_trim(text, WHITE_SPACE)})"
 
 
 def collapse_spaces(text: str) -> str:
     """Stripped text in which each run of white space is one space."""
-    return f"regexp_replace({strip(text)}, {literal(SPACE_CLASS + '+')}, ' ')"
+    return f"regexp_replace({_trim(text, WHITE_SPACE)}, {literal(SPACE_CLASS + '+')}, ' ')"
 
 
 def has_bad_bytes(raw: str) -> str:
@@ -45,15 +45,35 @@ def decode_utf8(raw: str) -> str:
 
 def clean(raw: str) -> str:
     """Decode bytes or text, strip outer white space and then outer NULs, once each. Null stays null."""
-    return f"btrim({strip(decode_utf8(raw))}, {literal(chr(0))})"
+    return _trim(_trim(decode_utf8(raw), WHITE_SPACE), "\0")
 
 
 def repair(text: str) -> str:
-    r"""Undo hex escapes such as ``\x41\x42`` or ``\x4142``, then `clean`. Malformed hex is only cleaned."""
-    digits = _replace(text, {HEX_MARK: ""})
-    is_escaped = f"startswith({text}, {literal(HEX_MARK)}) AND {digits} RLIKE {literal(_WHOLE_HEX_PAIRS)}"
-    unescaped = f"unhex(regexp_replace({digits}, {literal(r'\s')}, ''))"
-    return clean(f"if({is_escaped}, {unescaped}, CAST({text} AS BINARY))")
+    r"""Undo hex escapes such as ``\x41\x42`` or ``\x4142``, then `clean`. Malformed hex is only cleaned.
+
+    Most quality flags of most levels are escaped, so well-formed values take a path without patterns
+    or trimming. The general path stands in a lambda, which keeps it out of Spark's generated code:
+    inlined for a few columns, it makes a method too large for the JVM to compile.
+    """
+
+    def digits(value: str) -> str:
+        return _replace(value, {HEX_MARK: ""})
+
+    paired = f"coalesce(if(octet_length({text}) & 1 = 0, string(unhex({digits(text)})), NULL), '')"
+    well_formed = f"if(startswith({text}, {literal(HEX_MARK)}), {paired}, {text})"
+    is_escaped = f"startswith(odd, {literal(HEX_MARK)}) AND {digits('odd')} RLIKE {literal(_WHOLE_HEX_PAIRS)}"
+    raw = f"if({is_escaped}, unhex(regexp_replace({digits('odd')}, {literal(r'\s')}, '')), binary(odd))"
+    general = f"transform(transform(array({text}), odd -> {raw}), bytes -> {clean('bytes')})[0]"
+    return f"if(NOT ({_has_visible_ends(well_formed)} AND is_valid_utf8({well_formed})), {general}, {well_formed})"
+
+
+def _has_visible_ends(text: str) -> str:
+    """Whether text starts and ends with a code from 33 to 127. That is far cheaper to test than trimming is."""
+    return " AND ".join(f"abs(ascii({end}) - 80) <= 47" for end in (text, f"substring({text}, -1)"))
+
+
+def _trim(text: str, characters: str) -> str:
+    return f"btrim({text}, {literal(characters)})"
 
 
 def _replace(text: str, replacements: dict[str, str]) -> str:

@@ -18,9 +18,10 @@ from halocline.functions.sql import named
 from halocline.runtime import materialize, parallelism
 
 MAX_BINS = 64
+ROUNDS_WITHOUT_VALIDATION = 10
 
 # Every level of every tree is a Spark job, so tasks should not be tiny.
-CELLS_PER_TASK = 25_000
+CELLS_PER_TASK = 40_000
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,8 @@ class Boosting:
 
     rounds: int = 100
     depth: int = 4
-    step: float = 0.35
-    tolerance: float = 0.05
+    step: float = 0.45
+    tolerance: float = 0.07
 
 
 @dataclass(frozen=True)
@@ -53,13 +54,12 @@ def with_feature_vector(frame: DataFrame, features: list[str]) -> DataFrame:
 
 
 class GriddedExamples:
-    """Examples summed up per combination of ``features``, which should be expressions with few distinct values."""
+    """Examples summed up into ``cells``: one per combination of the ``axes`` columns, which should have few values."""
 
-    def __init__(self, examples: DataFrame, features: list[str], target: str, validates: str):
-        axes = {f"axis_{place}": feature for place, feature in enumerate(features)}
-        cells = materialize(
+    def __init__(self, examples: DataFrame, axes: list[str], target: str, validates: str):
+        self.cells = materialize(
             examples.where(is_finite(target))
-            .groupBy(*named(validates=validates, **axes))
+            .groupBy(*axes, *named(validates=validates))
             .agg(*named(weight="double(count(*))", label=f"avg({target})", spread=f"var_pop({target})"))
         )
         figures = named(
@@ -69,29 +69,27 @@ class GriddedExamples:
             mean_square="sum(weight * (label * label + spread)) / sum(weight)",
             within="sum(weight * spread) / sum(weight)",
         )
-        parts = {row[0]: Part(*row[1:]) for row in cells.groupBy("validates").agg(*figures).collect()}
+        parts = {row[0]: Part(*row[1:]) for row in self.cells.groupBy("validates").agg(*figures).collect()}
         self.training, self.validation = parts.get(False, Part()), parts.get(True, Part())
         tasks = min(parallelism(examples.sparkSession), 1 + self.training.cells // CELLS_PER_TASK)
-        self._cells = with_feature_vector(cells.repartition(tasks, *axes), list(axes))
-
-    def fit(self, boosting: Boosting, stop_early: bool = True) -> GBTRegressionModel:
-        """Boost on the training examples. If either part is empty, all examples train for a few fixed rounds."""
-        trees = GBTRegressor(
-            maxIter=boosting.rounds,
-            maxDepth=boosting.depth,
-            stepSize=boosting.step,
-            maxBins=MAX_BINS,
-            weightCol="weight",
-            seed=1,
-        )
+        self._spread_cells = self.cells.repartition(tasks, *axes)
+
+    def fit(self, features: list[str], boosting: Boosting, stop_early: bool = True) -> GBTRegressionModel:
+        """Boost on the training examples, with ``features`` given as expressions over the axes.
+
+        If either part is empty, all examples train, for a few fixed rounds.
+        """
+        cells = with_feature_vector(self._spread_cells, features)
+        trees = GBTRegressor(maxDepth=boosting.depth, stepSize=boosting.step, maxBins=MAX_BINS, weightCol="weight", seed=1)
         if not (self.training.rows and self.validation.rows):
-            return trees.setMaxIter(min(boosting.rounds, 10)).fit(self._cells)
+            return trees.setMaxIter(min(boosting.rounds, ROUNDS_WITHOUT_VALIDATION)).fit(cells)
+        trees.setMaxIter(boosting.rounds)
         if stop_early:
-            return trees.setParams(validationIndicatorCol="validates", validationTol=boosting.tolerance).fit(self._cells)
-        return trees.fit(self._cells.where("NOT validates"))
+            return trees.setParams(validationIndicatorCol="validates", validationTol=boosting.tolerance).fit(cells)
+        return trees.fit(cells.where("NOT validates"))
 
-    def rmse_by_round(self, model: GBTRegressionModel, validation: bool) -> list[float]:
+    def rmse_by_round(self, features: list[str], model: GBTRegressionModel, validation: bool) -> list[float]:
         """The root mean squared error over the examples of one part, after each round."""
-        part, cells = (self.validation, "validates") if validation else (self.training, "NOT validates")
-        between = model.evaluateEachIteration(self._cells.where(cells), "squared")
+        part, chosen = (self.validation, "validates") if validation else (self.training, "NOT validates")
+        between = model.evaluateEachIteration(with_feature_vector(self._spread_cells.where(chosen), features), "squared")
         return [math.sqrt(error + part.within) for error in between]

@@ -16,8 +16,9 @@ from halocline.functions.geo import band
 from halocline.functions.questions import READING_WORDS
 from halocline.functions.sql import literals, named
 from halocline.operators.columns import derive
+from halocline.operators.skew import salted_join
 from halocline.operators.versions import top_per_key
-from halocline.runtime import materialize
+from halocline.runtime import MAX_BROADCAST_ROWS, materialize
 from halocline.schema import PROFILE_KEY
 
 
@@ -57,15 +58,19 @@ def best_profiles(questions: DataFrame, store: DataFrame, k: int) -> DataFrame:
     for each of the ``float_count`` floats it names. Ties go to the newer profile.
     """
     combinations = materialize(_combinations(questions))
+    asked = combinations.select("mask", "combination").distinct()
     # Fewer than 2 ** len(FACETS) rows.
-    masks = [row.mask for row in combinations.select("mask").distinct().collect()]
+    masks = dict(asked.groupBy("mask").count().collect())
     newest = [F.desc("profile_time"), *PROFILE_KEY]
 
     offered = store.selectExpr(*PROFILE_KEY, "profile_time", "terms", f"explode(array({literals(masks or [0])})) AS mask")
-    wanted = derive(offered, combination=_combination()).join(combinations, "combination", "left_semi")
-    lists = top_per_key(wanted.drop("terms", "mask"), ["combination"], newest, k)
+    offered = derive(offered, combination=_combination()).drop("terms", "mask")
+    if sum(masks.values()) <= MAX_BROADCAST_ROWS:
+        # Only as a broadcast: a shuffle before the lists are cut would send a common combination to one task.
+        offered = offered.join(F.broadcast(asked), "combination", "left_semi")
+    lists = top_per_key(offered, ["combination"], newest, k)
     scored = (
-        combinations.join(lists, "combination")
+        salted_join(combinations, lists, ["combination"], "question_id")
         .groupBy("question_id", *PROFILE_KEY, "profile_time")
         .agg(*named(score="max(score)"))
     )

@@ -8,6 +8,7 @@ from halocline.functions.sensors import coefficients, equation_type, sampling_su
 from halocline.functions.sql import literal, literals, named
 from halocline.operators.arrays import as_integers, as_texts, has_non_numeric_text, with_records_and_levels
 from halocline.operators.columns import derive
+from halocline.operators.skew import salted_join
 from halocline.schema import BOOKKEEPING_PREFIX, FILE_KINDS, LEVEL_KEY, PROFILE_KINDS
 
 # A file's place in a load: the rank of its kind, and then its file_id.
@@ -102,7 +103,7 @@ def with_status(judged: DataFrame) -> DataFrame:
         WHEN known OR arrival > first_sound THEN 'skipped'
         WHEN reason IS NOT NULL THEN 'failed'
         ELSE 'loaded' END"""
-    return derive(judged.join(firsts, "filename", "left"), status=status).drop("first_sound")
+    return derive(salted_join(judged, firsts, ["filename"], "file_id", "left"), status=status).drop("first_sound")
 
 
 def _with_free_text_replaced() -> str:

@@ -15,7 +15,7 @@ SEGMENT = "__segment"
 
 # Random cuts make uneven segments; many per task even out.
 SEGMENTS_PER_TASK = 16
-MAX_SEGMENTS = 100_000
+MAX_SEGMENTS = 65_536
 
 
 def with_segments(frame: DataFrame, order: list[str]) -> DataFrame:
@@ -27,15 +27,15 @@ def with_segments(frame: DataFrame, order: list[str]) -> DataFrame:
     key = f"struct({', '.join(order)})"
     keys = frame.selectExpr(f"{key} AS cut")
     wanted = min(SEGMENTS_PER_TASK * parallelism(frame.sparkSession), MAX_SEGMENTS)
-    sample = keys.sample(min(1.0, wanted / max(1, frame.count())), seed=1).distinct()
-    cut_count, cut_text = sample.selectExpr("count(*)", "to_json(collect_list(cut))").first()
-    cuts = f"sort_array(from_json({literal(cut_text)}, 'array<{keys.dtypes[0][1]}>'))"
+    sample = keys.sample(min(1.0, wanted / max(1, frame.count())), seed=1)
+    (cuts,) = sample.selectExpr("transform(sort_array(collect_set(cut)), cut -> to_json(cut))").first()
 
-    # Binary search for the number of cuts at or below the row.
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(1, cut_count.bit_length()))))
-    search = f"""aggregate(array({steps}), 0,
-        (passed, step) -> if(try_element_at({cuts}, passed + step) <= {key}, passed + step, passed))"""
-    return derive(frame, **{SEGMENT: search})
+    # A binary search with one step per projection, which keeps it in generated code.
+    segmented = derive(frame, __key=key, **{SEGMENT: "0"})
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        pivots = f"from_json({literal(f'[{','.join(cuts[step - 1 :: 2 * step])}]')}, 'array<{keys.dtypes[0][1]}>')"
+        segmented = derive(segmented, **{SEGMENT: f"2 * {SEGMENT} + if(get({pivots}, {SEGMENT}) <= __key, 1, 0)"})
+    return segmented.drop("__key")
 
 
 def running_total(frame: DataFrame, order: list[str], amount: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from halocline.functions.missing import is_finite
 from halocline.operators.columns import derive
-from halocline.operators.skew import TILE, tile
+from halocline.operators.skew import TILE, salted_join, tile
 from halocline.operators.versions import top_per_key
 
 # Similarities are rounded to six decimals before they are ranked.
@@ -139,8 +139,9 @@ def _search(prepared: DataFrame, queries: DataFrame, corpus: DataFrame, k: int)
 
     copies = prepared.selectExpr("fingerprint", "vec_id AS query_id")
     firsts = copies.groupBy("fingerprint").agg(F.expr("min(query_id) AS first_copy"))
-    matches = copies.join(firsts.join(best, "first_copy"), "fingerprint").where("match_id != query_id")
-    return top_per_key(matches, ["query_id"], order, k).select("query_id", "place", "match_id", "similarity")
+    matches = salted_join(copies, firsts.join(best, "first_copy"), ["fingerprint"], "query_id")
+    others = top_per_key(matches.where("match_id != query_id"), ["query_id"], order, k)
+    return others.select("query_id", "place", "match_id", "similarity")
 
 
 def _unit_rows(vectors: pa.Table | pa.RecordBatch) -> np.ndarray:

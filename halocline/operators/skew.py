@@ -1,19 +1,42 @@
-"""Spreading many-to-many work whose cost is in the pairs, which adaptive execution cannot see in the bytes."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed partition only when both sides come straight from a shuffle, and
+judges it by its bytes. These cover the other cases: a side that was just grouped by the key, and
+many-to-many work whose cost is in the pairs.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halocline.functions.sql import named
-from halocline.runtime import parallelism
+from halocline.runtime import materialize, parallelism, will_broadcast
 
 TILE = ["__left_tile", "__right_tile"]
 
-# Only the heaviest keys are split. Any other holds less than this share of the pairs, and is worked on whole.
+# Only the heaviest keys are split. Any other holds less than this share of the work, and stays whole.
 MAX_SPLIT_KEYS = 100_000
+MIN_ROWS_PER_SALT = 1000
 MIN_TILE_ROWS = 256
 TILES_PER_TASK = 2
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], row_id: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``lookup`` that has only a few rows per key.
+
+    Unless a side is small enough to broadcast, the rows of each hot key are dealt over several
+    tasks by a hash of the expression ``row_id``, and its lookup rows are copied to each of them.
+    ``how`` is "inner", "left", "left_semi" or "left_anti".
+    """
+    if will_broadcast(lookup) or (how == "inner" and will_broadcast(rows)):
+        return rows.join(lookup, key, how)
+    counts = rows.groupBy(key).agg(*named(__rows="count(*)")).where(f"__rows > {MIN_ROWS_PER_SALT}")
+    salts = f"least(ceil(__rows / {MIN_ROWS_PER_SALT}), {4 * parallelism(rows.sparkSession)}) AS __salts"
+    hot = F.broadcast(counts.orderBy(F.desc("__rows"), *key).limit(MAX_SPLIT_KEYS).selectExpr(*key, salts))
+    dealt = rows.join(hot, key, "left").selectExpr("* EXCEPT (__salts)", _one_of("__salt", row_id))
+    copied = lookup.join(hot, key, "left").selectExpr("* EXCEPT (__salts)", _each_of("__salt"))
+    return dealt.join(copied, [*key, "__salt"], how).drop("__salt")
+
+
 def tile(
     left: DataFrame, right: DataFrame, key: list[str], left_id: str, right_id: str, max_rows: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -22,25 +45,32 @@ def tile(
     A row goes to one band of the grid, chosen by a hash of its id expression, and is copied along
     it. So every left and right row of a key meet in exactly one tile. Tiles are as large as an even
     load allows, to keep copies few, but have about ``max_rows`` rows of a side at most.
+    If few keys occur on both sides, the rows of all other keys are dropped before the shuffle.
     """
     tasks = parallelism(left.sparkSession)
     sides = left.selectExpr(*key, "true AS is_left").unionByName(right.selectExpr(*key, "false AS is_left"))
     counts = sides.groupBy(key).agg(*named(left_rows="count_if(is_left)", right_rows="count_if(NOT is_left)"))
-    heaviest = counts.selectExpr("*", "double(left_rows) * right_rows AS pairs").orderBy(F.desc("pairs"), *key)
+    paired = counts.selectExpr("*", "double(left_rows) * right_rows AS pairs").where("pairs > 0")
+    heaviest = paired.orderBy(F.desc("pairs"), *key)
     even_side = f"greatest(sqrt(sum(pairs) OVER () / {TILES_PER_TASK * tasks}), {MIN_TILE_ROWS})"
-    grids = (
+    grids = materialize(
         heaviest.limit(MAX_SPLIT_KEYS)
         .selectExpr("*", f"least(ceil({even_side}), {max_rows or 'NULL'}) AS side")
-        .where("pairs > 0 AND greatest(left_rows, right_rows) > side")
         .selectExpr(*key, "ceil(left_rows / side) AS __left_tiles", "ceil(right_rows / side) AS __right_tiles")
     )
+    how = "inner" if grids.count() < MAX_SPLIT_KEYS else "left"
 
     def place(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        placed = rows.join(F.broadcast(grids), key, "left").selectExpr(
-            "*",
-            f"pmod(xxhash64({row_id}), coalesce({own}s, 1)) AS {own}",
-            f"explode(sequence(0L, coalesce({other}s, 1) - 1)) AS {other}",
-        )
+        placed = rows.join(F.broadcast(grids), key, how).selectExpr("*", _one_of(own, row_id), _each_of(other))
         return placed.drop("__left_tiles", "__right_tiles").repartition(tasks, *key, *TILE)
 
     return place(left, left_id, *TILE), place(right, right_id, *reversed(TILE))
+
+
+def _one_of(part: str, row_id: str) -> str:
+    """One of the parts that the column ``<part>s`` counts; null there means that the key is not split."""
+    return f"pmod(xxhash64({row_id}), coalesce({part}s, 1)) AS {part}"
+
+
+def _each_of(part: str) -> str:
+    return f"explode(sequence(0L, coalesce({part}s, 1) - 1)) AS {part}"

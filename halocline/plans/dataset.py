@@ -10,7 +10,9 @@ from halocline.functions.text import repair
 from halocline.functions.time import date_of, time_of
 from halocline.operators.columns import derive
 from halocline.operators.encoding import Indicator, count_indicators
+from halocline.operators.skew import salted_join
 from halocline.plans import views
+from halocline.runtime import materialize
 from halocline.schema import FLOAT_KEY, LEVEL_KEY, PROFILE_KEY
 from halocline.sources.warehouse import Replace, Warehouse
 
@@ -99,7 +101,7 @@ def examples(warehouse: Warehouse) -> DataFrame:
     """The levels with a temperature and a pressure, of placed profiles of known floats, with features and ``split``."""
     levels = views.values(warehouse, "measurements").where(_HAS_READINGS)
     readings = levels.selectExpr(*LEVEL_KEY, "pres AS pressure", "psal AS salinity", "temp AS target_temperature")
-    return readings.join(_example_profiles(warehouse), PROFILE_KEY)
+    return readings.join(materialize(_example_profiles(warehouse)), PROFILE_KEY)
 
 
 def profiles_with_examples(warehouse: Warehouse) -> DataFrame:
@@ -120,7 +122,8 @@ def with_calendar(requests: DataFrame) -> DataFrame:
 
 
 def _example_profiles(warehouse: Warehouse) -> DataFrame:
-    known = views.placed_profiles(warehouse).join(warehouse.read("float_meta").select(FLOAT_KEY), FLOAT_KEY)
+    floats = warehouse.read("float_meta").select(FLOAT_KEY)
+    known = salted_join(views.placed_profiles(warehouse), floats, FLOAT_KEY, "cycle_number", "left_semi")
     return derive(known, day=date_of()).selectExpr(
         *(*PROFILE_KEY, "latitude", "longitude", "month(day) AS month", "dayofyear(day) AS day_of_year"),
         f"{repair('direction')} AS direction",

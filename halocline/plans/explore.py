@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from halocline.functions.sql import named
 from halocline.functions.text import repair
 from halocline.functions.time import time_of
-from halocline.operators.columns import derive, stack, stack_by_table, without_nans
+from halocline.operators.columns import derive, stack, stack_by_table, with_optional, without_nans
 from halocline.operators.numbering import first_rows
 from halocline.plans import views
-from halocline.runtime import concurrently, materialize, small_frame
-from halocline.schema import FLOAT_KEY, LEDGER, LEVEL_KEY, PROFILE_KEY, STORED_TABLES, TABLE_KEYS
+from halocline.runtime import concurrently, small_frame
+from halocline.schema import FLOAT_KEY, LEDGER, LEVEL_KEY, PROFILE_KEY, STORED_TABLES, TABLE_KEYS, USUAL_COLUMNS
 from halocline.sources.warehouse import Replace, Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,6 +23,9 @@ PREVIEW_ROWS = 20
 LISTING_ROWS = 50
 REPORT_ROWS = 200
 
+# A table is previewed in the order of those of these columns that it has.
+_PREVIEW_ORDER = [*LEVEL_KEY, "level_index", "history_index", "parameter", "row_id", "filename", "juld"]
+
 _REPORT_SCHEMA = "table_name string, row_num int, table_rows bigint, row_json string"
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -51,11 +54,8 @@ def sql_over_tables(spark: SparkSession, data_dir: str, sql: str = PROJECT_HOLDI
     By default it asks how much each project holds.
     """
     result = run_sql(Warehouse(spark, data_dir), sql)
-    names = result.columns
-    # Parquet needs distinct column names, which a query's result need not have.
-    computed = materialize(result.toDF(*(f"column_{place}" for place in range(len(names))))).toDF(*names)
-    log.info("The query returned %d rows and %d columns", computed.count(), len(names))
-    return computed
+    log.info("The query returns %d rows and %d columns", result.count(), len(result.columns))
+    return result
 
 
 def run_sql(warehouse: Warehouse, sql: str) -> DataFrame:
@@ -122,30 +122,31 @@ def warehouse_report(
 
 
 def table_preview(
-    spark: SparkSession, data_dir: str, table: str = "measurements", limit: int | str = LISTING_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "measurements",
+    limit: int | str = LISTING_ROWS,
+    all_columns: bool = False,
 ) -> DataFrame:
-    """Show the first rows of a stored table in key order; of ``measurements``, the main readings only."""
+    """Show the first rows of any table in key order. Of ``measurements`` it shows the main readings by default."""
     rows = preview(Warehouse(spark, data_dir), table, limit)
-    if table != "measurements":
+    if all_columns or table != "measurements":
         return rows
-    return rows.select("row_num", *LEVEL_KEY, "pres", "temp", "psal", "temp_qc")
+    return with_optional(rows, USUAL_COLUMNS[table]).select("row_num", *LEVEL_KEY, "pres", "temp", "psal", "temp_qc")
 
 
 def numbered_profiles(spark: SparkSession, data_dir: str, limit: int | str = "all") -> DataFrame:
     """Dump the profile table in key order with running row numbers, old versions included."""
-    shown = "direction", "juld", "latitude", "longitude", "date_update"
-    return preview(Warehouse(spark, data_dir), "core_profiles", limit).select("row_num", "row_id", *PROFILE_KEY, *shown)
+    rows = with_optional(preview(Warehouse(spark, data_dir), "core_profiles", limit), USUAL_COLUMNS["core_profiles"])
+    return rows.select("row_num", "row_id", *PROFILE_KEY, "direction", "juld", "latitude", "longitude", "date_update")
 
 
 def preview(warehouse: Warehouse, table: str, limit: int | str = PREVIEW_ROWS) -> DataFrame:
-    """The first ``limit`` rows of a stored table in key order, or "all", numbered in ``row_num``."""
-    if table not in STORED_TABLES:
-        raise ValueError(f"{table!r} is not one of the stored tables: {', '.join(STORED_TABLES)}.")
+    """The first ``limit`` rows of a stored or derived table in key order, or "all", numbered in ``row_num``."""
     if limit != "all" and not (str(limit).isdecimal() and int(limit) > 0):
         raise ValueError(f"The limit must be a positive whole number or 'all', not {limit!r}.")
-    rows = views.values(warehouse, table)
-    key = TABLE_KEYS[table] or [*PROFILE_KEY, "juld", "latitude", "longitude"]
-    order = [name for name in (*key, "row_id") if name in rows.columns]
+    rows = without_nans(warehouse.read(table))
+    order = [name for name in _PREVIEW_ORDER if name in rows.columns] or rows.columns[:1]
     return first_rows(rows, order, None if limit == "all" else int(limit)).selectExpr("row_num", "* EXCEPT (row_num)")
 
 

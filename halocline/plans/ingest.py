@@ -9,8 +9,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from halocline.functions.sql import named
-from halocline.operators.columns import derive, stack_by_table
+from halocline.operators.columns import stack_by_table
 from halocline.operators.numbering import number_rows
+from halocline.operators.skew import salted_join
 from halocline.plans import views
 from halocline.plans.loading import ARCHIVE, QUARANTINE, REPORT, SCHEMA_CHANGES, Load, load
 from halocline.runtime import scratch
@@ -193,7 +194,7 @@ def quarantined_files(warehouse: Warehouse) -> DataFrame:
     failed = warehouse.read(QUARANTINE, "file_id bigint, filename string, kind string, reason string, message string")
     archived = warehouse.read(ARCHIVE, "file_id bigint, filename string, status string")
     good_copies = archived.where("status = 'loaded'").selectExpr("filename", "file_id AS replaced_by")
-    listed = failed.join(good_copies, "filename", "left")
+    listed = salted_join(failed, good_copies, ["filename"], "file_id", "left")
     return listed.select("file_id", "filename", "kind", "reason", "replaced_by", "message")
 
 
@@ -241,16 +242,15 @@ def ingest_backlog(spark: SparkSession, data_dir: str, drop_dir: str | None = No
     """Show what waits in each drop folder, and how much of it is new, without decoding anything."""
     warehouse = Warehouse(spark, data_dir)
     files = read_deliveries(warehouse, drop_dir).drop("content")
-    ledger = warehouse.read(LEDGER, if_absent="filename string").selectExpr("filename", "true AS known")
+    ledger = warehouse.read(LEDGER, if_absent="filename string")
     firsts = files.where("kind IS NOT NULL").groupBy("filename").agg(*named(first_id="min(file_id)"))
     state = """CASE
         WHEN kind IS NULL THEN 'ignored'
-        WHEN known THEN 'processed'
+        WHEN first_id IS NULL THEN 'processed'
         WHEN file_id > first_id THEN 'repeat'
         ELSE 'new' END"""
     return (
-        files.join(ledger, "filename", "left")
-        .join(firsts, "filename", "left")
+        salted_join(files, firsts.join(ledger, "filename", "left_anti"), ["filename"], "file_id", "left")
         .groupBy("folder", *named(state=state))
         .agg(*named(files="count(*)", total_bytes="sum(size)", oldest="min(modified_at)", newest="max(modified_at)"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halocline.functions.sql import named
 from halocline.functions.text import clean
 from halocline.operators.columns import derive, stack_by_table, with_optional
+from halocline.operators.skew import salted_join
 from halocline.plans import views
 from halocline.schema import CHILD_TABLES, FLOAT_KEY, KEY_TYPES, LEVEL_KEY, MAINTAINED_TABLES, PROFILE_KEY, TABLE_KEYS
 from halocline.sources.warehouse import Replace, Warehouse
@@ -31,11 +32,11 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write profile and technical rows apart by whether their float is known, and list the rejected ones."""
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    floats = warehouse.read("float_meta").select(FLOAT_KEY)
+    floats = warehouse.read("float_meta")
     children = warehouse.read_existing(CHILD_TABLES)
     after = warehouse.commit(
         *(
-            Replace(f"{name}_{verdict}", table.join(floats, FLOAT_KEY, how).to(table.schema))
+            Replace(f"{name}_{verdict}", _by_float(table, floats, how))
             for name, table in children.items()
             for verdict, how in (("accepted", "left_semi"), ("rejected", "left_anti"))
         )
@@ -64,11 +65,16 @@ def cascade_delete(
 
 def delete_floats(warehouse: Warehouse, floats: DataFrame) -> Warehouse:
     """Remove floats with their profile and technical rows, in one commit for all three tables."""
-    doomed = floats.select(FLOAT_KEY)
     tables = warehouse.read_existing(["float_meta", *CHILD_TABLES])
     return warehouse.commit(
         *(
-            Replace(name, table.join(doomed, FLOAT_KEY, "left_anti").to(table.schema), warehouse.files(name).key)
+            Replace(name, _by_float(table, floats, "left_anti"), warehouse.files(name).key)
             for name, table in tables.items()
         )
     )
+
+
+def _by_float(table: DataFrame, floats: DataFrame, how: str) -> DataFrame:
+    """The rows of ``table`` with ("left_semi") or without ("left_anti") one of ``floats``, in its own column order."""
+    row_id = "row_id" if "row_id" in table.columns else "platform_number"
+    return salted_join(table, floats.select(FLOAT_KEY), FLOAT_KEY, row_id, how).to(table.schema)

@@ -20,6 +20,7 @@ from halocline.functions.sql import literal, literals, named, quoted
 from halocline.operators.arrays import as_numbers, as_texts, convert, explode_cells, repeat_each
 from halocline.operators.columns import derive, stack
 from halocline.operators.inspection import BEFORE_THE_LOAD, Arrival, inspect_files, with_faults, with_status
+from halocline.operators.skew import salted_join
 from halocline.plans.upsert import holds_old_versions, upsert
 from halocline.runtime import (
     broadcast_if_few,
@@ -43,6 +44,7 @@ QUARANTINE = "quarantine"
 SCHEMA_CHANGES = "schema_changes"
 
 MAX_COLUMNS = 20_000
+MIN_ROWS_PER_TASK = 25_000
 
 # What makes a delivery the very one that an earlier load has put away.
 _IDENTITY = ["folder", "filename", "modified_at", "digest"]
@@ -101,7 +103,7 @@ class Load:
         while contested != assumed:
             assumed = contested
             self._judged = with_faults(self._files, stored_numbers | assumed)
-            self.report = keep(self._decide())
+            self.report = keep(self._decide().hint("rebalance"))
             self.counts, self._offered = self._together(self._count, self._find_columns)
             self.new_columns = [one for one in self._offered if one.name not in self._stored_types[one.table]]
             contested = {
@@ -176,7 +178,7 @@ class Load:
     def _inspect(self, by_kind: bool) -> DataFrame:
         ledger = self._warehouse.read(LEDGER, if_absent="filename string").selectExpr("filename", "true AS known")
         rank = f"int(array_position(array({literals(kind.name for kind in FILE_KINDS)}), kind))" if by_kind else "0"
-        files = spread(self._deliveries).join(ledger, "filename", "left")
+        files = salted_join(spread(self._deliveries, ["file_id"]), ledger, ["filename"], "file_id", "left")
         files = derive(
             files,
             digest="xxhash64(content)",
@@ -205,7 +207,8 @@ class Load:
         if not earlier:
             return derive(report, put_away="false")
         put_away = derive(stack(table.select(_IDENTITY) for table in earlier).distinct(), put_away="true")
-        return derive(report.join(put_away, _IDENTITY, "left"), put_away="put_away IS TRUE AND status != 'loaded'")
+        checked = salted_join(report, put_away, _IDENTITY, "file_id", "left")
+        return derive(checked, put_away="put_away IS TRUE AND status != 'loaded'")
 
     def _count(self) -> list[Row]:
         figures = named(
@@ -222,15 +225,17 @@ class Load:
 
     def _find_columns(self) -> list[OfferedColumn]:
         offered = (
-            self.report.selectExpr("status", "arrival", "inline(offered)")
-            .groupBy("table_name", "name")
-            .agg(*named(first="min(if(status = 'loaded', struct(arrival, type), NULL))", text="any(non_numeric)"))
-            .where("first IS NOT NULL")
-        )
-        return sorted(
-            OfferedColumn(tuple(row.first.arrival), row.table_name, row.name, row.first.type, row.text)
-            for row in collect_bounded(offered, MAX_COLUMNS, "different variables in one load")
+            self.report.selectExpr("status", "arrival.*", "inline(offered)")
+            .groupBy("table_name", "name", "type", "rank")
+            .agg(*named(file_id="min(if(status = 'loaded', file_id, NULL))", has_text="any(non_numeric)"))
         )
+        rows = collect_bounded(offered, MAX_COLUMNS, "different variables in one load")
+        with_text = {(row.table_name, row.name) for row in rows if row.has_text}
+        firsts = {}
+        for row in sorted((row for row in rows if row.file_id is not None), key=lambda row: (row.rank, row.file_id)):
+            column = row.table_name, row.name
+            firsts.setdefault(column, OfferedColumn((row.rank, row.file_id), *column, row.type, column in with_text))
+        return sorted(firsts.values())
 
     def _change(self, table: str) -> Change | None:
         if table == REPORT:
@@ -286,6 +291,8 @@ class Load:
     def _loaded(self, table: str) -> DataFrame:
         """The loaded files that feed a table. Taking out the few superseded ones spares their arrays a shuffle."""
         sound = self._judged.where(f"kind IN ({literals(self._kinds_of(table))}) AND NOT known AND reason IS NULL")
+        rows = self._total("rows_loaded" if table == "measurements" else "record_rows", "loaded")
+        sound = sound.coalesce(1 + max(rows, self._total("files", "skipped", "failed")) // MIN_ROWS_PER_TASK)
         count = self._total("superseded", "skipped")
         superseded = broadcast_if_few(self.report.where("superseded").select("file_id"), count)
         return sound.join(superseded, "file_id", "left_anti") if count else sound

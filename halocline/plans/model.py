@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from halocline.functions.sql import literal, named
 from halocline.operators.boosting import Boosting, GriddedExamples, with_feature_vector
+from halocline.operators.columns import derive
 from halocline.operators.proximity import within_radius
+from halocline.operators.skew import salted_join
 from halocline.plans import views
 from halocline.plans.dataset import (
     IS_USABLE_REQUEST,
+    NUMERIC_FEATURES,
     REQUEST_FIELDS,
     ModelColumns,
     examples,
@@ -20,7 +23,7 @@ from halocline.plans.dataset import (
     with_calendar,
 )
 from halocline.plans.search import NEARBY_KM, as_places
-from halocline.runtime import concurrently, materialize, small_frame
+from halocline.runtime import concurrently, small_frame
 from halocline.schema import LEVEL_KEY
 from halocline.sources.warehouse import Warehouse
 
@@ -38,10 +41,10 @@ DEPTH_LAYER = "CASE WHEN pressure < 200 THEN 'surface' WHEN pressure < 1000 THEN
 
 # The resolution at which the model sees its features. Pressure steps widen with depth, as temperature changes less.
 _GRID = {
-    "latitude": "floor(latitude / 3)",
-    "longitude": "floor(longitude / 15)",
-    "pressure": "floor(sqrt(least(greatest(pressure, 0D), 12000D)) / 1.5D)",
-    "day_of_year": "floor(day_of_year / 15)",
+    "latitude": "floor(latitude / 4)",
+    "longitude": "floor(longitude / 20)",
+    "pressure": "floor(sqrt(least(greatest(pressure, 0D), 12000D)) / 2)",
+    "day_of_year": "floor(day_of_year / 15.25D)",
 }
 
 
@@ -59,11 +62,11 @@ class TemperatureModel:
     @classmethod
     def train(cls, training: DataFrame, boosting: Boosting = Boosting()) -> "TemperatureModel":
         """Fit on the given examples, setting some of their profiles aside to decide when to stop."""
-        columns = ModelColumns.of(training)
-        gridded = _grid(training, columns, f"{profile_draw('validation')} < {VALIDATION_SHARE}D")
+        gridded = on_grid(training, f"{profile_draw('validation')} < {VALIDATION_SHARE}D")
         if not gridded.training.rows and not gridded.validation.rows:
             raise NoExamplesError("There are no examples to train the temperature model on.")
-        return cls(gridded.fit(boosting), columns)
+        columns = ModelColumns.of(gridded.cells)
+        return cls(gridded.fit(columns.expressions, boosting), columns)
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> "TemperatureModel":
@@ -78,13 +81,14 @@ class TemperatureModel:
 
     def predict(self, inputs: DataFrame) -> DataFrame:
         """Add a ``prediction`` to rows that have the numeric features and a ``direction``."""
-        return self.trees.transform(with_feature_vector(inputs, _features(self.columns))).drop("features")
+        features = [_GRID.get(expression, expression) for expression in self.columns.expressions]
+        return self.trees.transform(with_feature_vector(inputs, features)).drop("features")
 
 
 def temperature_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on the training set and save the model; then write what the saved copy predicts for every example."""
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    known = materialize(examples(warehouse))
+    known = examples(warehouse)
     warehouse = TemperatureModel.train(known.where("split = 'train'")).save(warehouse)
     predicted = TemperatureModel.load(warehouse).predict(known)
     test = Observation()
@@ -99,13 +103,13 @@ def temperature_model_rounds(
     spark: SparkSession, data_dir: str, max_rounds: int = Boosting.rounds, patience: int = PATIENCE_ROUNDS
 ) -> DataFrame:
     """Trace training and validation error round by round, until ``patience`` rounds bring no new best."""
-    known = materialize(examples(Warehouse(spark, data_dir)))
-    gridded = _grid(known, ModelColumns.of(known), IS_HELD_OUT)
+    gridded = on_grid(examples(Warehouse(spark, data_dir)), IS_HELD_OUT)
     training, validation, rows = gridded.training, gridded.validation, []
     if training.rows and validation.rows:
-        trees = gridded.fit(Boosting(rounds=max_rounds), stop_early=False)
-        curves = concurrently(spark, lambda part: gridded.rmse_by_round(trees, part), (False, True))
-        best, last = _best_and_last_round(curves[1], patience)
+        features = ModelColumns.of(gridded.cells).expressions
+        trees = gridded.fit(features, Boosting(rounds=max_rounds), stop_early=False)
+        curves = concurrently(spark, lambda part: gridded.rmse_by_round(features, trees, part), (False, True))
+        best, last = best_and_last_round(curves[1], patience)
         constants = training.rows, validation.rows, validation.rmse_of_constant(training.mean)
         rows = [(number, *constants, *errors, number == best) for number, errors in enumerate(zip(*curves), 1)][:last]
     schema = """round_number int, train_rows bigint, validation_rows bigint, baseline_rmse double,
@@ -115,7 +119,7 @@ def temperature_model_rounds(
 
 def temperature_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the model on held-out profiles, overall and by depth, against always predicting the training mean."""
-    known = materialize(examples(Warehouse(spark, data_dir)))
+    known = examples(Warehouse(spark, data_dir))
     training = known.where(f"NOT {IS_HELD_OUT}")
     (mean,) = training.selectExpr("avg(target_temperature)").first()
     if mean is None:
@@ -138,11 +142,12 @@ def predict_with_context(spark: SparkSession, data_dir: str, output_dir: str | N
     The warehouse's saved model is used; if it has none, one is first trained on all examples and saved.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    known = materialize(examples(warehouse))
+    known = examples(warehouse)
     model = TemperatureModel.load(with_model(warehouse, known))
     requests = with_calendar(views.requests(warehouse, *REQUEST_FIELDS).where(IS_USABLE_REQUEST))
     spot = ["latitude", "longitude", "pressure", "month"]
-    answered = model.predict(requests).join(readings_around(requests.select(spot).distinct(), known), spot, "left")
+    contexts = readings_around(requests.select(spot).distinct(), known)
+    answered = model.predict(salted_join(requests, contexts, spot, "request_id", "left"))
     return answered.selectExpr("request_id", "prediction", "coalesce(context_rows, 0) AS context_rows", "context_temp")
 
 
@@ -150,7 +155,7 @@ def with_model(warehouse: Warehouse, known: DataFrame | None = None) -> Warehous
     """The warehouse with a saved model: its own, or else one trained now on all examples."""
     if MODEL in warehouse.notes:
         return warehouse
-    return TemperatureModel.train(materialize(examples(warehouse)) if known is None else known).save(warehouse)
+    return TemperatureModel.train(examples(warehouse) if known is None else known).save(warehouse)
 
 
 def readings_around(spots: DataFrame, known: DataFrame) -> DataFrame:
@@ -174,15 +179,13 @@ def readings_around(spots: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _features(columns: ModelColumns) -> list[str]:
-    return [_GRID.get(expression, expression) for expression in columns.expressions]
+def on_grid(known: DataFrame, validates: str) -> GriddedExamples:
+    """Examples summed up at the model's resolution, apart by whether they meet the condition ``validates``."""
+    return GriddedExamples(derive(known, **_GRID), [*NUMERIC_FEATURES, "direction"], "target_temperature", validates)
 
 
-def _grid(known: DataFrame, columns: ModelColumns, validates: str) -> GriddedExamples:
-    return GriddedExamples(known, _features(columns), "target_temperature", validates)
-
-
-def _best_and_last_round(errors: list[float], patience: int) -> tuple[int, int]:
+def best_and_last_round(errors: list[float], patience: int) -> tuple[int, int]:
+    """The earliest round with the least error, and the round at which ``patience`` or the errors run out."""
     best, least = 0, math.inf
     for number, error in enumerate(errors, 1):
         if error < least:

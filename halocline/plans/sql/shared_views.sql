@@ -95,21 +95,26 @@ WITH characters AS (
     FROM (FROM levels UNION ALL BY NAME FROM record_levels WHERE has_key)
     GROUP BY ALL
 ), maintained_cells AS (
-    -- Every value of the maintained tables as text, in which a numeric zero reads '0' or '0.0'.
-    SELECT 'float_meta' AS table_name, * FROM (UNPIVOT (SELECT concat(COLUMNS(*)) FROM float_meta) ON COLUMNS(*))
-    UNION ALL SELECT 'core_profiles', * FROM (UNPIVOT (SELECT concat(COLUMNS(*)) FROM core_profiles) ON COLUMNS(*))
-    UNION ALL SELECT 'bgc_profiles', * FROM (UNPIVOT (SELECT concat(COLUMNS(*)) FROM bgc_profiles) ON COLUMNS(*))
-    UNION ALL SELECT 'float_tech', * FROM (UNPIVOT (SELECT concat(COLUMNS(*)) FROM float_tech) ON COLUMNS(*))
-    UNION ALL SELECT 'measurements', * FROM (UNPIVOT (SELECT concat(COLUMNS(*)) FROM measurements) ON COLUMNS(*))
+    SELECT 'float_meta' AS table_name, * FROM (UNPIVOT
+        (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM float_meta) ON COLUMNS(*))
+    UNION ALL SELECT 'core_profiles', * FROM (UNPIVOT
+        (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM core_profiles) ON COLUMNS(*))
+    UNION ALL SELECT 'bgc_profiles', * FROM (UNPIVOT
+        (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM bgc_profiles) ON COLUMNS(*))
+    UNION ALL SELECT 'float_tech', * FROM (UNPIVOT
+        (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM float_tech) ON COLUMNS(*))
+    UNION ALL SELECT 'measurements', * FROM (UNPIVOT
+        (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM measurements) ON COLUMNS(*))
 ), keyed_rows AS (
     SELECT 'core_profiles' AS table_name, platform_number, cycle_number, row_id, date_update FROM core_profiles
     UNION ALL SELECT 'bgc_profiles', platform_number, cycle_number, row_id, date_update FROM bgc_profiles
     UNION ALL SELECT 'float_tech', platform_number, cycle_number, row_id, date_update FROM float_tech
 ), maintenance_findings AS (
     SELECT table_name, name AS column_name, count(*) AS total_rows,
-           count(*) FILTER (trim(value, (FROM characters))
-               NOT IN ('', '0', '0.0', '-0.0', 'n/a', 'N/A', 'none', 'None', 'NONE', 'nan', 'NaN', 'NAN', '-nan'))
-               AS meaningful_rows,
+           count(*) FILTER (
+               trim(value[2], (FROM characters))
+                   NOT IN ('', '0', '0.0', 'n/a', 'N/A', 'none', 'None', 'NONE', 'nan', 'NaN', 'NAN')
+               AND (value[1] != 'DOUBLE' OR value[2] NOT IN ('-0.0', '-nan'))) AS meaningful_rows,
            meaningful_rows = 0 AND name NOT IN ('platform_number', 'cycle_number', 'n_levels', 'row_id') AS would_drop,
            (SELECT count(*) - count(DISTINCT (platform_number, cycle_number))
             FROM keyed_rows k WHERE k.table_name = c.table_name) AS surplus_rows

@@ -11,6 +11,9 @@ from halocline.operators.versions import current_rows
 from halocline.schema import TABLE_KEYS, VERSIONED_TABLES, key_schema
 from halocline.sources.warehouse import Change, Patch, Replace, Warehouse
 
+# A smaller table is quicker to rewrite than to patch.
+MIN_BYTES_TO_PATCH = 2 << 20
+
 
 def holds_old_versions(warehouse: Warehouse, table: str) -> bool:
     """Whether a table may repeat its key, because no job has made it unique yet."""
@@ -48,6 +51,6 @@ def upsert(
 
     if holds_old_versions(warehouse, table):
         return Replace(table, merged(current_rows(stored, key)), key)
-    if not warehouse.has(table):
+    if not warehouse.has(table) or warehouse.size(table) < MIN_BYTES_TO_PATCH:
         return Replace(table, merged(stored), key)
     return Patch(table, merged(stored.join(touched, touched.columns, "left_semi")), touched)

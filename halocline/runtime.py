@@ -92,10 +92,16 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with too few splits. A large scan is not shuffled."""
+def spread(scan: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give every core a share, by ``key``, of a scan with too few splits. A large scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def will_broadcast(side: DataFrame) -> bool:
+    """Whether Spark's size estimate for a join side is within the session's broadcast limit."""
+    estimate = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= side.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_few(narrow: DataFrame, row_count: int) -> DataFrame:
@@ -122,4 +128,4 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """Turn a few rows of metadata into a frame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)

@@ -90,7 +90,7 @@ def decode_kinds(
 ) -> DataFrame:
     """Decode the data files of the given kinds, on all cores. See `halocline.sources.netcdf.decode`."""
     files = of_kinds(deliveries, kinds).select("file_id", "filename", "kind", "content")
-    return decode(spread(files), variables, headers)
+    return decode(spread(files, ["file_id"]), variables, headers)
 
 
 def _with_kind(files: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Spark expressions, in `halocline.operators.arrays`.
 """
 
 import math
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -45,53 +45,66 @@ _DIMENSION_TAG, _VARIABLE_TAG, _ATTRIBUTE_TAG = 10, 11, 12
 _UNKNOWN_RECORD_COUNT = 0xFFFFFFFF
 
 # Decoded files are handed back to Spark after this many input bytes, however large the input batch is.
-_FLUSH_BYTES = 4 << 20
+_FLUSH_BYTES = 1 << 20
+_OPENING_BYTES = 40
 
 
 class UnreadableFileError(ValueError):
     """The content is not NetCDF classic, or ends before its header or data do."""
 
 
-class _Variable(NamedTuple):
+class _Declaration(NamedTuple):
+    """The part of a variable's header entry that does not depend on the sizes of the dimensions."""
+
     name: str
-    dimensions: list[str]
+    key: str
+    dimension_ids: list[int]
     attributes: dict[str, str | list[float]]
     stored_type: str
     dtype: np.dtype
-    begin: int
+    encoded: bytes
 
-    @property
-    def key(self) -> str:
-        """The name as a column name. Spark would substitute ``${...}`` in it, even between backticks."""
-        return self.name.lower().replace("${", "$_{")
+
+class _Variable(NamedTuple):
+    """``slab`` is the number of bytes from ``begin``: all of the data, or one record's if it is interleaved."""
+
+    declared: _Declaration
+    dimensions: list[str]
+    begin: int
+    slab: int
+    is_interleaved: bool
 
 
 class _ClassicFile:
-    """A file's parsed header, and access to the data that it declares."""
+    """A file's parsed header, and access to the data that it declares.
+
+    The files of an archive declare the same variables over and over. ``seen`` holds declarations
+    from earlier files by their first bytes, which spares most of the parsing.
+    """
 
-    def __init__(self, content: bytes):
-        self._content, self._at = content, 4
+    def __init__(self, content: bytes, seen: dict[bytes, _Declaration]):
+        self._content, self._at, self._seen = content, 4, seen
         if content[:4] not in _OFFSET_BYTES:
             raise UnreadableFileError(_describe_foreign(content))
-        record_count = self._number()
+        self._offset_bytes, record_count = _OFFSET_BYTES[content[:4]], self._number()
         self.sizes = dict(self._list(_DIMENSION_TAG, lambda: (self._name(), self._number())))
         self.unlimited = next((name for name, size in self.sizes.items() if size == 0), None)
         self.attributes = dict(self._list(_ATTRIBUTE_TAG, self._attribute))
         self.variables = self._list(_VARIABLE_TAG, partial(self._variable, list(self.sizes)))
 
         # Variables on the unlimited dimension are interleaved, padded to four bytes unless there is only one.
-        slabs = [self._slab_bytes(variable) for variable in self.variables if self._is_interleaved(variable)]
-        self._record_bytes = slabs[0] if len(slabs) == 1 else sum(slab + -slab % 4 for slab in slabs)
+        growing = [variable for variable in self.variables if variable.is_interleaved]
+        self._record_bytes = sum(one.slab + (-one.slab % 4 if len(growing) > 1 else 0) for one in growing)
         if record_count == _UNKNOWN_RECORD_COUNT:
-            start = min((one.begin for one in self.variables if self._is_interleaved(one)), default=len(content))
+            start = min((variable.begin for variable in growing), default=len(content))
             record_count = max(0, len(content) - start) // max(1, self._record_bytes)
         if self.unlimited is not None:
             self.sizes[self.unlimited] = record_count
         self._check_extent()
 
     def raw(self, variable: _Variable) -> bytes:
-        slab, begin = self._slab_bytes(variable), variable.begin
-        if not self._is_interleaved(variable):
+        _, _, begin, slab, is_interleaved = variable
+        if not is_interleaved:
             return self._content[begin : begin + slab]
         shape = (self.sizes[self.unlimited], slab)
         return np.ndarray(shape, "u1", self._content, begin, (self._record_bytes, 1)).tobytes() if all(shape) else b""
@@ -99,18 +112,12 @@ class _ClassicFile:
     def _check_extent(self) -> None:
         if any(size >= 2**31 for size in self.sizes.values()):
             raise UnreadableFileError("the header declares a negative dimension")
-        for variable in self.variables:
-            slab = self._slab_bytes(variable)
-            repeats = self.sizes[self.unlimited] if self._is_interleaved(variable) else 1
-            if slab and repeats and variable.begin + (repeats - 1) * self._record_bytes + slab > len(self._content):
-                raise UnreadableFileError(f"the file ends inside the data of {variable.name}")
-
-    def _is_interleaved(self, variable: _Variable) -> bool:
-        return variable.dimensions[:1] == [self.unlimited]
-
-    def _slab_bytes(self, variable: _Variable) -> int:
-        fixed = variable.dimensions[1:] if self._is_interleaved(variable) else variable.dimensions
-        return math.prod(map(self.sizes.get, fixed)) * variable.dtype.itemsize
+        for declared, _, begin, slab, is_interleaved in self.variables:
+            repeats = self.sizes[self.unlimited] if is_interleaved else 1
+            if not slab:
+                raise UnreadableFileError(f"{declared.name} has an unlimited dimension that is not its first")
+            if repeats and begin + (repeats - 1) * self._record_bytes + slab > len(self._content):
+                raise UnreadableFileError(f"the file ends inside the data of {declared.name}")
 
     def _take(self, count: int) -> bytes:
         start, self._at = self._at, self._at + count + -count % 4
@@ -118,8 +125,8 @@ class _ClassicFile:
             raise UnreadableFileError("the file ends inside its header")
         return self._content[start : start + count]
 
-    def _number(self, width: int = 4) -> int:
-        return int.from_bytes(self._take(width))
+    def _number(self) -> int:
+        return int.from_bytes(self._take(4))
 
     def _name(self) -> str:
         return self._take(self._number()).decode(errors="ignore")
@@ -130,7 +137,7 @@ class _ClassicFile:
             raise UnreadableFileError(f"the header names an unknown type, {code}")
         return _TYPES[code]
 
-    def _list(self, expected_tag: int, read_item) -> list:
+    def _list(self, expected_tag: int, read_item: Callable) -> list:
         tag, count = self._number(), self._number()
         if tag != expected_tag and (tag, count) != (0, 0):
             raise UnreadableFileError("the header is malformed")
@@ -141,16 +148,32 @@ class _ClassicFile:
         raw = self._take(self._number() * dtype.itemsize)
         return name, _text(raw) if stored_type == "char" else np.frombuffer(raw, dtype).tolist()
 
-    def _variable(self, dimension_names: list[str]) -> _Variable:
+    def _declaration(self) -> _Declaration:
+        start = self._at
+        opening = self._content[start : start + _OPENING_BYTES]
+        known = self._seen.get(opening)
+        if known and self._content.startswith(known.encoded, start):
+            self._at += len(known.encoded)
+            return known
         name = self._name()
-        places = [self._number() for _ in range(self._number())]
-        if any(place >= len(dimension_names) for place in places):
-            raise UnreadableFileError(f"{name} lies on a dimension that is not declared")
-        attributes = dict(self._list(_ATTRIBUTE_TAG, self._attribute))
-        stored_type, dtype = self._type()
-        self._take(4)
-        begin = self._number(_OFFSET_BYTES[self._content[:4]])
-        return _Variable(name, [dimension_names[place] for place in places], attributes, stored_type, dtype, begin)
+        dimension_ids = [self._number() for _ in range(self._number())]
+        attributes, (stored_type, dtype) = dict(self._list(_ATTRIBUTE_TAG, self._attribute)), self._type()
+        # Spark would substitute ${...} in a column name, even between backticks.
+        key = name.lower().replace("${", "$_{")
+        encoded = self._content[start : self._at]
+        self._seen[opening] = _Declaration(name, key, dimension_ids, attributes, stored_type, dtype, encoded)
+        return self._seen[opening]
+
+    def _variable(self, dimension_names: list[str]) -> _Variable:
+        declared = self._declaration()
+        begin = int.from_bytes(self._take(4 + self._offset_bytes)[4:])
+        try:
+            dimensions = [dimension_names[place] for place in declared.dimension_ids]
+        except IndexError:
+            raise UnreadableFileError(f"{declared.name} lies on a dimension that is not declared") from None
+        is_interleaved = dimensions[:1] == [self.unlimited]
+        slab = math.prod(map(self.sizes.get, dimensions[is_interleaved:]), start=declared.dtype.itemsize)
+        return _Variable(declared, dimensions, begin, slab, is_interleaved)
 
 
 def _describe_foreign(content: bytes) -> str:
@@ -171,27 +194,30 @@ _ONE_CHARACTER = [_text(bytes([code])) for code in range(256)]
 
 def _value_axes(variables: list[_Variable]) -> set[str]:
     """The dimensions that values lie on. One used only as the last of character variables is a string length."""
-    return {name for one in variables for name in one.dimensions[: -1 if one.stored_type == "char" else None]}
+    return {name for one in variables for name in one.dimensions[: -1 if one.declared.stored_type == "char" else None]}
 
 
 def _data(file: _ClassicFile, variable: _Variable, value_axes: set[str]) -> dict:
-    raw = file.raw(variable)
-    axes = [name for name in variable.dimensions if name in value_axes]
-    if variable.stored_type == "char" and axes == variable.dimensions:
-        return {"type": "string", "axes": axes, "texts": [_ONE_CHARACTER[code] for code in raw]}
-    if variable.stored_type == "char":
-        width, count = file.sizes[variable.dimensions[-1]], math.prod(map(file.sizes.get, axes))
-        texts = [_text(raw[index * width : (index + 1) * width]) for index in range(count)]
-        return {"type": "string", "axes": axes, "texts": texts}
-
-    numeric = {name: value for name, value in variable.attributes.items() if value and isinstance(value, list)}
-    numbers = np.frombuffer(raw, variable.dtype).astype(np.float64)
-    for fill in numeric.get("_FillValue", []) + numeric.get("missing_value", []):
+    raw, declared = file.raw(variable), variable.declared
+    if declared.stored_type != "char":
+        return {"axes": variable.dimensions, **_numbers(raw, declared)}
+    if value_axes.issuperset(variable.dimensions):
+        return {"type": "string", "axes": variable.dimensions, "texts": [_ONE_CHARACTER[code] for code in raw]}
+    width = file.sizes[variable.dimensions[-1]]
+    texts = [_text(raw[start : start + width]) for start in range(0, len(raw), width)] if width else [""]
+    return {"type": "string", "axes": variable.dimensions[:-1], "texts": texts}
+
+
+def _numbers(raw: bytes, declared: _Declaration) -> dict:
+    """Fill values become NaN, and packed values are unpacked. Doubles hold every classic number exactly."""
+    given = {name: value for name, value in declared.attributes.items() if value and isinstance(value, list)}
+    numbers = np.frombuffer(raw, declared.dtype).astype(np.float64)
+    for fill in given.get("_FillValue", []) + given.get("missing_value", []):
         numbers[numbers == fill] = np.nan
-    is_packed = "scale_factor" in numeric or "add_offset" in numeric
+    is_packed = "scale_factor" in given or "add_offset" in given
     if is_packed:
-        numbers = numbers * numeric.get("scale_factor", [1])[0] + numeric.get("add_offset", [0])[0]
-    return {"type": "double" if is_packed or variable.dtype.kind == "f" else "bigint", "axes": axes, "numbers": numbers}
+        numbers = numbers * given.get("scale_factor", [1])[0] + given.get("add_offset", [0])[0]
+    return {"type": "double" if is_packed or declared.dtype.kind == "f" else "bigint", "numbers": numbers}
 
 
 def _attribute_rows(attributes: dict[str, str | list[float]]) -> list[tuple]:
@@ -201,24 +227,26 @@ def _attribute_rows(attributes: dict[str, str | list[float]]) -> list[tuple]:
     ]
 
 
-def decode_content(content: bytes, wanted: Collection[str] | None = None, headers: bool = True) -> dict:
+def decode_content(
+    content: bytes, wanted: Collection[str] | None = None, headers: bool = True, seen: dict | None = None
+) -> dict:
     """One file as a value of `DECODED_SCHEMA`. An unreadable file has only its ``error``."""
     try:
-        file = _ClassicFile(content)
+        file = _ClassicFile(content, {} if seen is None else seen)
     except UnreadableFileError as error:
         return {"error": str(error)}
     value_axes = _value_axes(file.variables)
-    visible = {variable.key: variable for variable in file.variables}
-    variables = []
+    visible = {variable.declared.key: variable for variable in file.variables}
+    variables, listed = [], [file.attributes.get("coordinates")]
     for variable in file.variables:
-        key = variable.key
+        name, key, _, attributes, stored_type, _, _ = variable.declared
+        listed.append(attributes.get("coordinates"))
         if wanted is None or key in wanted:
             row = {"key": key if visible[key] is variable else None, "data": _data(file, variable, value_axes)}
             if headers:
-                row |= {"name": variable.name, "stored_type": variable.stored_type, "dimensions": variable.dimensions}
-                row["attributes"] = _attribute_rows(variable.attributes)
+                row |= {"name": name, "stored_type": stored_type, "dimensions": variable.dimensions}
+                row["attributes"] = _attribute_rows(attributes)
             variables.append(row)
-    listed = [owner.attributes.get("coordinates") for owner in (file, *file.variables)]
     return {
         "dimensions": [(name, size, name == file.unlimited) for name, size in file.sizes.items()] if headers else None,
         "attributes": _attribute_rows(file.attributes) if headers else None,
@@ -240,10 +268,10 @@ def decode(files: DataFrame, variables: Collection[str] | None = None, headers:
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels, rows, pending_bytes = batch.drop_columns("content"), [], 0
+            labels, rows, pending_bytes, seen = batch.drop_columns("content"), [], 0, {}
             for done, cell in enumerate(batch.column("content"), start=1):
                 content = cell.as_py()
-                rows.append({} if content is None else decode_content(content, wanted, headers))
+                rows.append({} if content is None else decode_content(content, wanted, headers, seen))
                 pending_bytes += len(content or b"")
                 if pending_bytes >= _FLUSH_BYTES or done == batch.num_rows:
                     values = pa.array(rows, arrow_type, from_pandas=True).flatten()

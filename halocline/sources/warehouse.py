@@ -112,7 +112,7 @@ class Warehouse:
         target = cls(spark, output or str(new_folder(spark, "warehouse")))
         if target.version == 0:
             origin = cls(spark, source)
-            target._plain_folder, target._committed = origin._plain_folder, origin._committed
+            target._plain_folder, target._committed, target.notes = origin._plain_folder, origin._committed, origin.notes
         return target
 
     def tables(self) -> list[str]:
@@ -133,6 +133,10 @@ class Warehouse:
             self._plain[table] = TableFiles(self.spark.read.parquet(path).schema.jsonValue(), [path])
         return self._plain[table]
 
+    def size(self, table: str) -> int:
+        """A table's bytes on disk, without its patch."""
+        return sum(StoragePath(self.spark, part).size() for part in self.files(table).parts)
+
     def read(self, table: str, if_absent: str | None = None) -> DataFrame:
         """A table's rows. With a schema in ``if_absent``, a table that does not exist reads as empty."""
         if if_absent and not self.has(table):
@@ -216,12 +220,12 @@ class Warehouse:
 
         if files.patch is None:
             rows = self.read(change.table).limit(0).unionByName(change.rows, allowMissingColumns=True)
-        elif files.patch_key == key and files.patch_bytes_written < self._size(files.parts):
+        elif files.patch_key == key and files.patch_bytes_written < self.size(change.table):
             rows = changed(self.read_patched(change.table))
         else:
             return self.write(Replace(change.table, changed(self.read(change.table)), files.key))
         patch = self._write_part(change.table, rows)
-        spent = files.patch_bytes_written + self._size([patch])
+        spent = files.patch_bytes_written + StoragePath(self.spark, patch).size()
         return replace(files, schema=rows.schema.jsonValue(), patch=patch, patch_key=key, patch_bytes_written=spent)
 
     def new_path(self, name: str) -> str:
@@ -239,8 +243,5 @@ class Warehouse:
         writer.save(path, file_format, **_FORMAT_OPTIONS[file_format])
         return path
 
-    def _size(self, paths: list[str]) -> int:
-        return sum(StoragePath(self.spark, path).size() for path in paths)
-
     def _plain_path(self, table: str) -> str:
         return f"{self._plain_folder}/{table}{_PLAIN_SUFFIX}"

@@ -47,7 +47,7 @@ def run_batches(
     root = str(warehouse.root)
     query = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{root}/_streams/{name}")
+        .option("checkpointLocation", _checkpoint(warehouse, name))
         .trigger(**({"processingTime": f"{IDLE_SECONDS} seconds"} if follow else {"availableNow": True}))
         .foreachBatch(lambda batch, number: handle(Warehouse(warehouse.spark, root), batch, number))
         .start()
@@ -68,7 +68,7 @@ def apply_batches(
     output_mode: str = "append",
 ) -> Warehouse:
     """Publish what ``stage`` writes for each batch together with its number, so that a repeated batch is passed over."""
-    mark = f"last_batch_of_{name}"
+    mark = f"last batch of {_checkpoint(warehouse, name)}"
 
     def apply(current: Warehouse, batch: DataFrame, number: int) -> None:
         with scratch(current.spark) as keep:
@@ -78,3 +78,7 @@ def apply_batches(
                 current.publish(stage(current, rows), {mark: number})
 
     return run_batches(stream, warehouse, name, apply, follow, output_mode)
+
+
+def _checkpoint(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_streams/{name}"

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halocline.functions.sql import named
 from halocline.functions.text import clean
 from halocline.operators.columns import derive, stack, with_optional, without_nans
+from halocline.operators.skew import salted_join
 from halocline.plans.staged import HAS_FLOAT, HAS_PROFILE_KEY, KEYLESS_PROFILES, merge_levels, with_clean_float
 from halocline.runtime import scratch
 from halocline.schema import BOOKKEEPING_PREFIX, FLOAT_KEY, PROFILE_KEY, key_schema
@@ -119,7 +120,7 @@ def _merge_levels(warehouse: Warehouse, records: DataFrame) -> dict[str, TableFi
 
 
 def _sort_out_profiles(warehouse: Warehouse, rows: DataFrame) -> dict[str, TableFiles]:
-    """Judge the batch's profiles, those that wait, and released ones whose float turns out to have come earlier."""
+    """Judge the batch's profiles, those that wait, and released ones whose float may turn out to have come earlier."""
     described = rows.where(f"NOT is_profile AND {HAS_FLOAT}").groupBy(FLOAT_KEY).agg(*named(earliest="min(received_at)"))
     moved = (
         described.join(warehouse.read(FLOAT_ARRIVALS, "platform_number string, described_at timestamp"), FLOAT_KEY, "left")
@@ -130,7 +131,8 @@ def _sort_out_profiles(warehouse: Warehouse, rows: DataFrame) -> dict[str, Table
 
     open_cases = [rows.where("is_profile").drop("is_profile")]
     if warehouse.has(WAITING):
-        released = warehouse.read(USABLE).where("status = 'released'").join(moved, FLOAT_KEY, "left_semi")
+        released = warehouse.read(USABLE).where("status = 'released'")
+        released = salted_join(released, described, FLOAT_KEY, "record_id", "left_semi")
         open_cases += [earlier.drop("status", "ready_at") for earlier in (warehouse.read(WAITING), released)]
     known = warehouse.read("float_meta", key_schema("float_meta")).selectExpr(*FLOAT_KEY, "true AS is_known")
     status = f"""CASE
@@ -139,12 +141,9 @@ def _sort_out_profiles(warehouse: Warehouse, rows: DataFrame) -> dict[str, Table
         WHEN described_at IS NOT NULL THEN 'released'
         ELSE 'waiting' END"""
     ready_at = "CASE status WHEN 'accepted' THEN received_at WHEN 'released' THEN greatest(received_at, described_at) END"
-    cases = (
-        stack(open_cases)
-        .dropDuplicates(["record_id"])
-        .join(known, FLOAT_KEY, "left")
-        .join(warehouse.including(staged).read(FLOAT_ARRIVALS), FLOAT_KEY, "left")
-    )
+    cases = stack(open_cases).dropDuplicates(["record_id"])
+    for floats in (known, warehouse.including(staged).read(FLOAT_ARRIVALS)):
+        cases = salted_join(cases, floats, FLOAT_KEY, "record_id", "left")
     with scratch(warehouse.spark) as keep:
         judged = keep(derive(derive(cases, status=status), ready_at=ready_at).drop("is_known", "described_at"))
         usable = judged.where("ready_at IS NOT NULL")

@@ -29,6 +29,23 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make jobs take the paths that they take on huge tables: nothing is small enough to broadcast or rewrite."""
+    monkeypatch.setattr("halocline.runtime.MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr("halocline.operators.facets.MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr("halocline.operators.skew.MAX_SPLIT_KEYS", 3)
+    monkeypatch.setattr("halocline.operators.skew.MIN_ROWS_PER_SALT", 2)
+    monkeypatch.setattr("halocline.operators.skew.MIN_TILE_ROWS", 2)
+    monkeypatch.setattr("halocline.plans.upsert.MIN_BYTES_TO_PATCH", 0)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -44,10 +61,13 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session", params=TABLE_SETS)
+@pytest.fixture(params=TABLE_SETS)
 def data_dir(request, data_root, awkward_dir) -> str:
-    """Each set of tables in turn."""
-    return awkward_dir if request.param == "awkward" else str(data_root / request.param)
+    """Each set of tables in turn. The awkward ones are treated as if they were huge, so that both paths are tested."""
+    if request.param != "awkward":
+        return str(data_root / request.param)
+    request.getfixturevalue("as_if_large")
+    return awkward_dir
 
 
 @pytest.fixture(scope="session", params=[name for name in TABLE_SETS if name != "awkward"])

@@ -25,14 +25,14 @@ POSITIONS = [
 DAYS = [26722.0, 26735.37, 26735.37, 26752.99999999999999, 26752.9999, 27087.5, 27100.123456789, 0.0, -1.0, 999999.0, NAN, None]
 VERSIONS = ["20230101000000", "20240101000000", "20240101000000", "", None, " 20250101000000"]
 STORED_TEXTS = [
-    *["Alpha", "ALPHA", "alpha", "it's ${odd}", "a`b.c", 'two\nlines, "quoted"', "Zé�", " pad\x1c", "a \x00"],
+    *["Alpha", "ALPHA", "alpha", "it's ${odd}", "a`b.c", 'two\nlines, "quoted"', "Zé\ufffd", "\u2003pad\x1c", "a \x00"],
     *[r"\x41", r"\x41\x42", r"\x41 42", r"\xff34", r"\x313", r"\xzz", r" \x31", r"\x", "n/a", "Nan", "", None],
 ]
 RAW_TEXTS = [b" Alpha  ", b"A\xffB", b"\xef\xbf\xbd\xfe\x010", b"a \x00", b"\x00\x00", b"\xc2\xa0x\xe2\x80", b"", None]
 RAW_FLOATS = [b"7000001 ", b"7000002\x00", b"7000\xff003", b"7000777", b" 7000888", b"7000999", b"  ", None]
 SCHEMES = [b"Primary sampling:  averaged \n [2\xc2\xa0dbar]", b"Primary sampling:", b"x Primary sampling:y Primary sampling:", b"primary sampling: no", None]
 EQUATIONS = ["pressure (psia); y=thermistor output", "y=thermistor output", "", "n/a", None]
-COEFFICIENTS = ["PA0 = -1.5e-03, TA1=2", "A=1 A=2.", "G=1.5E-03 H=2e+02", "PTCA_0=7", "CPcor=1 A=.5 B=+1", "K =\xa03B=4", None]
+COEFFICIENTS = ["PA0 = -1.5e-03, TA1=2", "A=1 A=2.", "G=1.5E-03 H=2e+02", "PTCA_0=7", "CPcor=1 A=.5 B=+1", "K\u2003=\xa03B=4", None]
 
 
 def write_table(folder: Path, name: str, types: dict[str, pa.DataType], rows) -> None:
@@ -273,7 +273,7 @@ def _write_requests(folder: Path, chance: random.Random) -> None:
         *["What has float 7000002 reported?", "WHAT HAS FLOAT 7000002 REPORTED?", "float 12, cycle 3", "Is 9999999 lost?"],
         *["Compare 7000001 with 7000004 in March", "How salty was it around 0.1,-0.2 in march 2023?"],
         *["Température près de 10.1° / 179.95° 🌊", "Closest floats to 89.9, 0", "What is at 123.0, 5.0?"],
-        *["oxygen against chlorophyll, March 2023", "BGC in 2024", "words " * 900 + "7000005", "hello", "  ", "", None],
+        *["oxygen against chlorophyll, March 2023", "BGC in 2024", "words " * 900 + "7000005", "hello", " \u2003", "", None],
     ]
     rows = [
         (n, START + timedelta(minutes=n), questions[n % len(questions)], *pick([*POSITIONS, (123.0, 0.0)]))

@@ -4,14 +4,14 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from halocline.operators.columns import without_nans
 from halocline.plans import ingest
 from halocline.plans.summaries import ingest_and_index
-from halocline.operators.columns import without_nans
 from halocline.schema import LEDGER, META, PROF, PROFILE_KINDS, RTRAJ, SPROF, STORED_TABLES, TECH, is_bookkeeping
 from halocline.sources.warehouse import Warehouse
 from halocline.streaming.ingest import ingest_continuous
 from tests.support.compare import assert_same_rows, read_rows, rows_of
-from tests.support.one_by_one import deliveries, load_one_by_one
+from tests.support.one_by_one import RUN_TIME, deliveries, load_one_by_one
 
 
 def profile_of(row: dict) -> tuple:
@@ -113,7 +113,7 @@ def test_continuous_load_in_several_batches_follows_arrival_order(spark, data_di
     expected = load_one_by_one(data_dir, by_kind=False)
     levels = Counter(map(profile_of, expected.rows("measurements")))
     rows = [row | {"level_count": levels[profile_of(row)]} for row in expected.rows("core_profiles")]
-    assert_same_rows(ingest_continuous(spark, data_dir, str(tmp_path), files_per_batch=5, catch_up_batches=3), rows)
+    assert_same_rows(ingest_continuous(spark, data_dir, str(tmp_path), files_per_batch=5, catch_up_batches=3, run_time=RUN_TIME), rows)
     assert_tables_match(Warehouse(spark, str(tmp_path)), expected)
 
 
