@@ -31,7 +31,8 @@ def jobs() -> dict[str, Job]:
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                leading = list(inspect.signature(function).parameters)[:2]
+                if leading == ["spark", "data_dir"] and not name.startswith("_"):
                     found[name] = function
     return found
 
@@ -49,7 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=PREVIEW_ROWS, help="rows of the result to print")
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter, parameter.default and defaults.get(parameter.name, parameter.default))
+            default = None if parameter.default is None else defaults.get(parameter.name, parameter.default)
+            _add_option(command, parameter, default)
     return parser
 
 

@@ -80,7 +80,9 @@ class GriddedExamples:
         If either part is empty, all examples train, for a few fixed rounds.
         """
         cells = with_feature_vector(self._spread_cells, features)
-        trees = GBTRegressor(maxDepth=boosting.depth, stepSize=boosting.step, maxBins=MAX_BINS, weightCol="weight", seed=1)
+        trees = GBTRegressor(
+            maxDepth=boosting.depth, stepSize=boosting.step, maxBins=MAX_BINS, weightCol="weight", seed=1
+        )
         if not (self.training.rows and self.validation.rows):
             return trees.setMaxIter(min(boosting.rounds, ROUNDS_WITHOUT_VALIDATION)).fit(cells)
         trees.setMaxIter(boosting.rounds)
@@ -91,5 +93,5 @@ class GriddedExamples:
     def rmse_by_round(self, features: list[str], model: GBTRegressionModel, validation: bool) -> list[float]:
         """The root mean squared error over the examples of one part, after each round."""
         part, chosen = (self.validation, "validates") if validation else (self.training, "NOT validates")
-        between = model.evaluateEachIteration(with_feature_vector(self._spread_cells.where(chosen), features), "squared")
-        return [math.sqrt(error + part.within) for error in between]
+        cells = with_feature_vector(self._spread_cells.where(chosen), features)
+        return [math.sqrt(between + part.within) for between in model.evaluateEachIteration(cells, "squared")]

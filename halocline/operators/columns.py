@@ -12,6 +12,8 @@ from halocline.functions.missing import is_floating, nan_to_null
 from halocline.functions.sql import literal, quoted
 from halocline.functions.text import repair
 
+_MORE_PARTITIONS_THAN_ANY_INPUT = 10_000_000
+
 
 def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns, given as expression text."""
@@ -50,8 +52,14 @@ def unique_names(names: Iterable[str]) -> list[str]:
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    """All rows of all frames, matched by column name. A column that a frame lacks is null there.
+
+    Spark 4.1 skips the shuffle after a union of equally partitioned inputs, but can then run it as a
+    plain union, which splits groups. A ``coalesce`` that merges nothing hides one input's partitioning.
+    """
+    *others, last = frames
+    parts = [*others, last.coalesce(_MORE_PARTITIONS_THAN_ANY_INPUT)] if others else [last]
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
 def stack_by_table(frames: Mapping[str, DataFrame]) -> DataFrame:

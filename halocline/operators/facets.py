@@ -63,7 +63,8 @@ def best_profiles(questions: DataFrame, store: DataFrame, k: int) -> DataFrame:
     masks = dict(asked.groupBy("mask").count().collect())
     newest = [F.desc("profile_time"), *PROFILE_KEY]
 
-    offered = store.selectExpr(*PROFILE_KEY, "profile_time", "terms", f"explode(array({literals(masks or [0])})) AS mask")
+    each_mask = f"explode(array({literals(masks or [0])})) AS mask"
+    offered = store.selectExpr(*PROFILE_KEY, "profile_time", "terms", each_mask)
     offered = derive(offered, combination=_combination()).drop("terms", "mask")
     if sum(masks.values()) <= MAX_BROADCAST_ROWS:
         # Only as a broadcast: a shuffle before the lists are cut would send a common combination to one task.

@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 
 from halocline.functions.sql import named, quoted
+from halocline.operators.columns import stack
 from halocline.schema import BOOKKEEPING_PREFIX
 
 RANK_PREFIX = f"{BOOKKEEPING_PREFIX}rank_"
@@ -62,7 +63,7 @@ def merge_rows(
     names = list(dict.fromkeys([*stored_names, *key, *columns]))
     winners = {name: winner(name) for name in names if name not in key}
     kept_ranks = {rank: f"max({quoted(rank)})" for rank in ranks.values() if remember_order}
-    both = old.unionByName(new, allowMissingColumns=True)
+    both = stack([old, new])
     if not winners:
         return both.select(key).distinct()
     return both.groupBy(key).agg(*named(**winners, **kept_ranks)).selectExpr(*map(quoted, [*names, *kept_ranks]))

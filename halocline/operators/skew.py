@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halocline.functions.sql import named
+from halocline.operators.columns import stack
 from halocline.runtime import materialize, parallelism, will_broadcast
 
 TILE = ["__left_tile", "__right_tile"]
@@ -48,7 +49,7 @@ def tile(
     If few keys occur on both sides, the rows of all other keys are dropped before the shuffle.
     """
     tasks = parallelism(left.sparkSession)
-    sides = left.selectExpr(*key, "true AS is_left").unionByName(right.selectExpr(*key, "false AS is_left"))
+    sides = stack([right.selectExpr(*key, "false AS is_left"), left.selectExpr(*key, "true AS is_left")])
     counts = sides.groupBy(key).agg(*named(left_rows="count_if(is_left)", right_rows="count_if(NOT is_left)"))
     paired = counts.selectExpr("*", "double(left_rows) * right_rows AS pairs").where("pairs > 0")
     heaviest = paired.orderBy(F.desc("pairs"), *key)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from halocline.functions.geo import is_located
+from halocline.functions.missing import nan_to_null
 from halocline.functions.sql import literal, literals
 from halocline.functions.text import repair
 from halocline.functions.time import date_of, time_of
@@ -20,7 +21,7 @@ TEST_SHARE = 0.25
 
 NUMERIC_FEATURES = ("latitude", "longitude", "pressure", "month", "day_of_year")
 REQUEST_FIELDS = ("latitude", "longitude", "pressure", "wanted_month", "direction")
-IS_USABLE_REQUEST = f"({is_located()} AND NOT isnan(pressure) AND pressure IS NOT NULL AND wanted_month BETWEEN 1 AND 12)"
+IS_USABLE_REQUEST = f"({is_located()} AND {nan_to_null('pressure')} IS NOT NULL AND wanted_month BETWEEN 1 AND 12)"
 
 DATASET = "model_dataset"
 MODEL_COLUMNS = "model_columns"
@@ -59,7 +60,10 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each profile's day number into a UTC timestamp, a month and a day of the year."""
     profiles = derive(views.values(Warehouse(spark, data_dir), "core_profiles"), day=date_of())
     return profiles.selectExpr(
-        "row_id", *PROFILE_KEY, f"{time_of()} AS profile_time", "month(day) AS month_number", "dayofyear(day) AS day_of_year"
+        *("row_id", *PROFILE_KEY),
+        f"{time_of()} AS profile_time",
+        "month(day) AS month_number",
+        "dayofyear(day) AS day_of_year",
     )
 
 
@@ -88,12 +92,11 @@ def align_request_features(spark: SparkSession, data_dir: str, output_dir: str |
     columns = ModelColumns.from_note(Warehouse(spark, str(warehouse.root)).notes[MODEL_COLUMNS])
     usable = views.requests(warehouse, *REQUEST_FIELDS).where(IS_USABLE_REQUEST)
     features = f"CAST(array({', '.join(columns.expressions)}) AS ARRAY<DOUBLE>)"
+    names = f"array({literals(columns.names)})"
     return (
         with_calendar(usable)
         .selectExpr("request_id", f"posexplode({features}) AS (place, feature_value)")
-        .selectExpr(
-            "request_id", "place + 1 AS ordinal", f"array({literals(columns.names)})[place] AS column_name", "feature_value"
-        )
+        .selectExpr("request_id", "place + 1 AS ordinal", f"{names}[place] AS column_name", "feature_value")
     )
 
 

@@ -1,16 +1,17 @@
 """Looking at what the warehouse holds: inventories, previews, report data and ad-hoc SQL."""
 
 import logging
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halocline.functions.sql import named
+from halocline.functions.sql import literals, named
 from halocline.functions.text import repair
 from halocline.functions.time import time_of
-from halocline.operators.columns import derive, stack, stack_by_table, with_optional, without_nans
+from halocline.operators.columns import derive, stack_by_table, with_optional, without_nans
 from halocline.operators.numbering import first_rows
 from halocline.plans import views
 from halocline.runtime import concurrently, small_frame
@@ -19,6 +20,8 @@ from halocline.sources.warehouse import Replace, Warehouse
 
 log = logging.getLogger(__name__)
 
+REPORT = "warehouse_report"
+
 PREVIEW_ROWS = 20
 LISTING_ROWS = 50
 REPORT_ROWS = 200
@@ -76,12 +79,11 @@ def warehouse_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every stored table with its columns, their types and its number of rows."""
 
     def describe(table: DataFrame) -> DataFrame:
-        names, types = (F.lit(list(values)) for values in zip(*table.dtypes))
-        columns = F.posexplode(F.map_from_arrays(names, types)).alias("place", "column_name", "data_type")
-        return (
-            table.selectExpr("count(*) AS row_count")
-            .select(columns, "row_count")
-            .selectExpr("column_name", "place + 1 AS ordinal", "data_type", f"{len(table.columns)} AS column_count", "row_count")
+        columns = ", ".join(literals([name, place, kind]) for place, (name, kind) in enumerate(table.dtypes, 1))
+        return table.selectExpr("count(*) AS row_count").selectExpr(
+            f"stack({len(table.columns)}, {columns}) AS (column_name, ordinal, data_type)",
+            f"{len(table.columns)} AS column_count",
+            "row_count",
         )
 
     tables = Warehouse(spark, data_dir).read_existing(STORED_TABLES)
@@ -98,27 +100,24 @@ def warehouse_report(
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     problems = {}
 
-    def sample(name: str) -> DataFrame | None:
+    def sample(name: str) -> list[tuple]:
+        """``take`` stops at the first split that has enough rows, where a ``limit`` would open every one."""
         try:
             table = without_nans(warehouse.read(name))
             table_rows = table.count()
+            shown = table.select(F.to_json(F.struct("*"), _JSON_OPTIONS)).take(rows_per_table)
         except (PySparkException, Py4JJavaError) as error:
             problems[name] = f"unreadable: {str(error).splitlines()[0]}"
-            return None
+            return []
         if not table_rows:
             problems[name] = "empty"
-            return None
-        shown = table.limit(rows_per_table).select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("row_json"))
-        row_num = "row_number() OVER (ORDER BY row_json)"
-        return derive(shown, table_name=f"'{name}'", row_num=row_num, table_rows=f"{table_rows}L")
+        return [(name, row_num, table_rows, row_json) for row_num, (row_json,) in enumerate(shown, 1)]
 
     samples = concurrently(spark, sample, [name for name in warehouse.tables() if name in STORED_TABLES])
     for name, problem in problems.items():
         log.warning("Table %s is %s", name, problem)
-    report = stack([small_frame(spark, [], _REPORT_SCHEMA), *(rows for rows in samples if rows is not None)])
-    ordered = report.repartition(1).sortWithinPartitions("table_name", "row_num")
-    after = warehouse.commit(Replace("warehouse_report", ordered), notes={"report_problems": problems})
-    return after.read("warehouse_report")
+    report = small_frame(spark, chain.from_iterable(samples), _REPORT_SCHEMA)
+    return warehouse.commit(Replace(REPORT, report), notes={"report_problems": problems}).read(REPORT)
 
 
 def table_preview(

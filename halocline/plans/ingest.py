@@ -13,7 +13,7 @@ from halocline.operators.columns import stack_by_table
 from halocline.operators.numbering import number_rows
 from halocline.operators.skew import salted_join
 from halocline.plans import views
-from halocline.plans.loading import ARCHIVE, QUARANTINE, REPORT, SCHEMA_CHANGES, Load, load
+from halocline.plans.loading import ARCHIVE, QUARANTINE, REPORT, SCHEMA_CHANGE_COLUMNS, SCHEMA_CHANGES, Load, load
 from halocline.runtime import scratch
 from halocline.schema import (
     FILE_KINDS,
@@ -152,7 +152,7 @@ def ingest_schema_changes(
 ) -> DataFrame:
     """Load every waiting file, and list the columns that loads have added, with the file that set each type."""
     after = _load(spark, data_dir, output_dir, drop_dir, run_time)
-    return after.read(SCHEMA_CHANGES, "table_name string, column_name string, data_type string, first_file_id bigint")
+    return after.read(SCHEMA_CHANGES, if_absent=SCHEMA_CHANGE_COLUMNS)
 
 
 def ingest_ledger_update(

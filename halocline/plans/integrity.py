@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halocline.functions.sql import named
 from halocline.functions.text import clean
-from halocline.operators.columns import derive, stack_by_table, with_optional
+from halocline.operators.columns import derive, stack, stack_by_table, with_optional
 from halocline.operators.skew import salted_join
 from halocline.plans import views
 from halocline.schema import CHILD_TABLES, FLOAT_KEY, KEY_TYPES, LEVEL_KEY, MAINTAINED_TABLES, PROFILE_KEY, TABLE_KEYS
@@ -53,11 +53,11 @@ def cascade_delete(
 
     def rows_of(warehouse: Warehouse, is_after: str) -> DataFrame:
         tables = warehouse.read_existing(["float_meta", *CHILD_TABLES])
-        return derive(stack_by_table({name: table.select(FLOAT_KEY) for name, table in tables.items()}), is_after=is_after)
+        floats = stack_by_table({name: table.select(FLOAT_KEY) for name, table in tables.items()})
+        return derive(floats, is_after=is_after)
 
     return (
-        rows_of(before, "false")
-        .unionByName(rows_of(after, "true"))
+        stack([rows_of(before, "false"), rows_of(after, "true")])
         .groupBy("table_name", "platform_number")
         .agg(*named(rows_before="count_if(NOT is_after)", rows_after="count_if(is_after)"))
     )

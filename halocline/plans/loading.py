@@ -22,17 +22,9 @@ from halocline.operators.columns import derive, stack
 from halocline.operators.inspection import BEFORE_THE_LOAD, Arrival, inspect_files, with_faults, with_status
 from halocline.operators.skew import salted_join
 from halocline.plans.upsert import holds_old_versions, upsert
-from halocline.runtime import (
-    broadcast_if_few,
-    collect_bounded,
-    concurrently,
-    materialize,
-    scratch,
-    small_frame,
-    spread,
-)
+from halocline.runtime import Keep, broadcast_if_few, collect_bounded, concurrently, materialize, scratch, small_frame
 from halocline.schema import FILE_KINDS, KEY_TYPES, LEDGER, PROFILE_KEY, SOURCE_FILE, TABLE_KEYS, FileKind
-from halocline.sources.deliveries import LAST_FILE_ID, of_kinds
+from halocline.sources.deliveries import LAST_FILE_ID, of_kinds, spread_files
 from halocline.sources.netcdf import decode
 from halocline.sources.warehouse import Append, Change, Replace, TableFiles, Warehouse
 
@@ -42,6 +34,7 @@ REPORT = "load_report"
 ARCHIVE = "file_archive"
 QUARANTINE = "quarantine"
 SCHEMA_CHANGES = "schema_changes"
+SCHEMA_CHANGE_COLUMNS = "table_name string, column_name string, data_type string, first_file_id bigint"
 
 MAX_COLUMNS = 20_000
 MIN_ROWS_PER_TASK = 25_000
@@ -68,7 +61,7 @@ class Load:
         kinds: The kinds of file to load. Unless it is all of them, other deliveries are left alone.
         by_kind: Load kind after kind, so that descriptions precede profiles; otherwise purely by ``file_id``.
         run_time: The time recorded in the ledger and on new floats; by default now.
-        keep: How to compute an intermediate result once; `materialize` or a `scratch` block's function.
+        keep: Where intermediate results go; they must last as long as the report or rows are used.
 
     Attributes:
         report: One row per delivery with its ``status``, ``record_rows`` and ``level_rows``, and any fault.
@@ -83,7 +76,7 @@ class Load:
         kinds: Collection[FileKind] = FILE_KINDS,
         by_kind: bool = True,
         run_time: datetime | None = None,
-        keep: Callable[[DataFrame], DataFrame] = materialize,
+        keep: Keep = materialize,
     ):
         self._warehouse, self._spark, self._kinds = warehouse, warehouse.spark, kinds
         self._deliveries = deliveries if set(kinds) == set(FILE_KINDS) else of_kinds(deliveries, kinds)
@@ -178,7 +171,7 @@ class Load:
     def _inspect(self, by_kind: bool) -> DataFrame:
         ledger = self._warehouse.read(LEDGER, if_absent="filename string").selectExpr("filename", "true AS known")
         rank = f"int(array_position(array({literals(kind.name for kind in FILE_KINDS)}), kind))" if by_kind else "0"
-        files = salted_join(spread(self._deliveries, ["file_id"]), ledger, ["filename"], "file_id", "left")
+        files = salted_join(spread_files(self._deliveries), ledger, ["filename"], "file_id", "left")
         files = derive(
             files,
             digest="xxhash64(content)",
@@ -249,14 +242,10 @@ class Load:
         if table == QUARANTINE:
             return self._put_away(table, ("failed",), ["reason", "message"])
         if table == SCHEMA_CHANGES:
-            return Append(table, self.schema_changes()) if self.new_columns else None
+            added = [(one.table, one.name, one.data_type, one.arrival[1]) for one in self.new_columns]
+            return Append(table, small_frame(self._spark, added, SCHEMA_CHANGE_COLUMNS)) if added else None
         return self._merge(table)
 
-    def schema_changes(self) -> DataFrame:
-        added = [(one.table, one.name, one.data_type, one.arrival[1]) for one in self.new_columns]
-        schema = "table_name string, column_name string, data_type string, first_file_id bigint"
-        return small_frame(self._spark, added, schema)
-
     def _merge(self, table: str) -> Change | None:
         record_rows = sum(row.record_rows for row in self.counts if row.kind in self._kinds_of(table))
         if not record_rows and not holds_old_versions(self._warehouse, table):

@@ -78,7 +78,7 @@ def profile_parameters(
     listed = as_texts("grid['station_parameters']")
     first_level = f"int(cell DIV {axis_size('N_PARAM')}) * level_count + 1"
     readings = f"slice(levels[lower(parameter)].numbers, {first_level}, level_count)"
-    valid_levels = f"transform({listed}, (parameter, cell) -> bigint(coalesce(array_size(array_compact({readings})), 0)))"
+    valid_levels = f"transform({listed}, (parameter, cell) -> coalesce(array_size(array_compact({readings})), 0L))"
     cells = _cells(
         _read_files(warehouse, drop_dir, PROF),
         ["station_parameters"],

@@ -164,9 +164,10 @@ def readings_around(spots: DataFrame, known: DataFrame) -> DataFrame:
     def layer(pressure: str) -> str:
         return f"floor(({pressure}) / {2 * CONTEXT_DBAR + 2})"
 
+    lowest, highest = layer(f"pressure - {CONTEXT_DBAR + 1}"), layer(f"pressure + {CONTEXT_DBAR + 1}")
     places = as_places(spots).selectExpr(
         *("place_latitude", "place_longitude", "month", "pressure AS place_pressure"),
-        f"explode(sequence({layer(f'pressure - {CONTEXT_DBAR + 1}')}, {layer(f'pressure + {CONTEXT_DBAR + 1}')})) AS layer",
+        f"explode(sequence({lowest}, {highest})) AS layer",
     )
     points = known.selectExpr(
         *LEVEL_KEY, "latitude", "longitude", "month", "pressure", "target_temperature", f"{layer('pressure')} AS layer"

@@ -1,4 +1,5 @@
--- The views that every statement may use.
+-- The views that every statement may use. NaN is recognised by its text, because Parquet statistics
+-- leave it out and DuckDB would optimise a numeric test away.
 WITH characters AS (
     SELECT array_to_string(
         [chr(code::INT) FOR code IN range(9, 14) || range(28, 33) || [133, 160, 5760] || range(8192, 8203)
@@ -36,12 +37,13 @@ WITH characters AS (
     SELECT stored, text FROM unescaped JOIN cleaned USING (raw)
 ), levels AS (
     SELECT platform_number, cycle_number, n_levels, temp_qc, psal_qc, cndc_qc,
-           if(isnan(COLUMNS('^((pres|temp|psal)(_adjusted)?|doxy|chla|cndc)$')), NULL,
+           if(COLUMNS('^((pres|temp|psal)(_adjusted)?|doxy|chla|cndc)$')::TEXT LIKE '%nan', NULL,
               COLUMNS('^((pres|temp|psal)(_adjusted)?|doxy|chla|cndc)$')) AS "\1"
     FROM measurements
 ), sightings AS (
-    SELECT * REPLACE (if(isnan(juld), NULL, juld) AS juld, if(isnan(latitude), NULL, latitude) AS latitude,
-                      if(isnan(longitude), NULL, longitude) AS longitude),
+    SELECT * REPLACE (if(juld::TEXT LIKE '%nan', NULL, juld) AS juld,
+                      if(latitude::TEXT LIKE '%nan', NULL, latitude) AS latitude,
+                      if(longitude::TEXT LIKE '%nan', NULL, longitude) AS longitude),
            CASE WHEN juld >= 0 AND juld < 99999 THEN TIMESTAMP '1950-01-01' + to_days(try_cast(floor(juld) AS INT))
                + to_microseconds(try_cast(round((juld - floor(juld)) * 86400e6) AS BIGINT)) END AS time,
            CASE WHEN abs(latitude) <= 90 AND abs(longitude) <= 180 THEN [
@@ -65,7 +67,7 @@ WITH characters AS (
     FROM placed JOIN levels USING (platform_number, cycle_number)
     WHERE temp IS NOT NULL AND pres IS NOT NULL AND platform_number IN (SELECT platform_number FROM float_meta)
 ), requests AS (
-    SELECT DISTINCT * REPLACE (if(isnan(pressure), NULL, pressure) AS pressure),
+    SELECT DISTINCT * REPLACE (if(pressure::TEXT LIKE '%nan', NULL, pressure) AS pressure),
            CASE WHEN abs(latitude) <= 90 AND abs(longitude) <= 180 THEN [
                cos(radians(latitude)) * cos(radians(longitude)), cos(radians(latitude)) * sin(radians(longitude)),
                sin(radians(latitude))] END AS xyz
@@ -79,7 +81,7 @@ WITH characters AS (
     FROM staged_profiles s LEFT JOIN cleaned ON raw = s.platform_number
 ), record_levels AS (
     SELECT record_id, platform_number, cycle_number, has_key, n_levels,
-           if(isnan(COLUMNS('^(pres|temp|psal|doxy|nitrate)$')[n_levels + 1]), NULL,
+           if(COLUMNS('^(pres|temp|psal|doxy|nitrate)$')[n_levels + 1]::TEXT LIKE '%nan', NULL,
               COLUMNS('^(pres|temp|psal|doxy|nitrate)$')[n_levels + 1]) AS "\1",
            COLUMNS('^(pres|temp|psal|doxy|nitrate)$') IS NOT NULL AS "has_\1"
     FROM (SELECT *, unnest(range(greatest(len(pres), len(temp), len(psal), len(doxy), len(nitrate)))) AS n_levels
@@ -139,7 +141,7 @@ WITH characters AS (
            (SELECT text FROM repaired WHERE stored = f.anomaly) AS anomaly,
            (SELECT text FROM repaired WHERE stored = f.customisation) AS customisation,
            (SELECT text FROM repaired WHERE stored = f.calibration_equation_type) AS calibration_equation_type,
-           if(isnan(COLUMNS('^(calib_.*)')), NULL, COLUMNS('^(calib_.*)')) AS "\1",
+           if(COLUMNS('^(calib_.*)')::TEXT LIKE '%nan', NULL, COLUMNS('^(calib_.*)')) AS "\1",
            n_levels, pres, temp, psal, pres_adjusted, temp_adjusted, psal_adjusted, doxy, chla, cndc,
            (SELECT text FROM repaired WHERE stored = l.temp_qc) AS temp_qc,
            (SELECT text FROM repaired WHERE stored = l.psal_qc) AS psal_qc,

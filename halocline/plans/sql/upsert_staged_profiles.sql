@@ -1,7 +1,7 @@
 WITH latest AS (
-    SELECT platform_number, cycle_number, text AS direction, if(isnan(juld), NULL, juld) AS juld,
-           if(isnan(latitude), NULL, latitude) AS latitude, if(isnan(longitude), NULL, longitude) AS longitude,
-           date_update
+    SELECT platform_number, cycle_number, text AS direction, if(juld::TEXT LIKE '%nan', NULL, juld) AS juld,
+           if(latitude::TEXT LIKE '%nan', NULL, latitude) AS latitude,
+           if(longitude::TEXT LIKE '%nan', NULL, longitude) AS longitude, date_update
     FROM records LEFT JOIN cleaned ON raw = direction WHERE has_key
     QUALIFY record_id = max(record_id) OVER (PARTITION BY platform_number, cycle_number)
 )

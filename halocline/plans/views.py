@@ -12,13 +12,16 @@ from halocline.sources.warehouse import Warehouse
 IS_PLACED = f"{is_dated()} AND {is_located()}"
 
 
-def values(warehouse: Warehouse, table: str, where: str | None = None, optional: bool = False, **also: str) -> DataFrame:
+def values(
+    warehouse: Warehouse, table: str, where: str | None = None, optional: bool = False, **also: str
+) -> DataFrame:
     """A table with NaN as null, and with its usual columns and those typed in ``also`` even if it lacks them.
 
     ``where`` is tested on the stored values, NaN included, so that it can reach the scan. An
     ``optional`` table reads as empty if it does not exist.
     """
-    rows = with_optional(warehouse.read(table, key_schema(table) if optional else None), USUAL_COLUMNS.get(table, {}) | also)
+    stored = warehouse.read(table, if_absent=key_schema(table) if optional else None)
+    rows = with_optional(stored, USUAL_COLUMNS.get(table, {}) | also)
     return without_nans(rows.where(where) if where else rows)
 
 

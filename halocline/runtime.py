@@ -30,6 +30,10 @@ DEFAULT_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 12
 MAX_BROADCAST_ROWS = 500_000
+MIN_SPLIT_BYTES = 4 << 20
+
+# Computes a frame once and returns it as read back: `materialize`, or the function of a `scratch` block.
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -72,7 +76,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function like `materialize` whose tables last until the block ends, for jobs that run for months."""
     folder = new_folder(spark, "scratch")
     try:
@@ -92,16 +96,19 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(scan: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give every core a share, by ``key``, of a scan with too few splits. A large scan is not shuffled."""
+def spread(scan: DataFrame, key: Sequence[str], bytes_per_core: int = MIN_SPLIT_BYTES) -> DataFrame:
+    """Give every core a share, by ``key``, of a scan too small for Spark to split. A large scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *key) if _estimated_bytes(scan) < cores * bytes_per_core else scan
 
 
 def will_broadcast(side: DataFrame) -> bool:
     """Whether Spark's size estimate for a join side is within the session's broadcast limit."""
-    estimate = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= side.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(side) <= side.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def broadcast_if_few(narrow: DataFrame, row_count: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halocline.functions.sql import literal, literals
 from halocline.operators.columns import derive
 from halocline.operators.numbering import number_rows
-from halocline.runtime import small_frame, spread
+from halocline.runtime import Keep, materialize, small_frame, spread
 from halocline.schema import FILE_KINDS, FileKind
 from halocline.sources.netcdf import decode
 from halocline.sources.storage import StoragePath
@@ -61,7 +61,7 @@ def stream_drop_folders(spark: SparkSession, drop_dir: str) -> DataFrame:
     return reader.load(f"{root}/{_DROPPED_FILES}").where(_lies_in_kind_folder(root))
 
 
-def from_listing(listing: DataFrame, warehouse: Warehouse) -> DataFrame:
+def from_listing(listing: DataFrame, warehouse: Warehouse, keep: Keep = materialize) -> DataFrame:
     """Deliveries from listed files, numbered by modification time and then name, after all the warehouse has seen."""
     files = listing.selectExpr(
         "path",
@@ -74,7 +74,7 @@ def from_listing(listing: DataFrame, warehouse: Warehouse) -> DataFrame:
     arrival = ["modified_at", "filename", "path"]
     last_id = warehouse.notes.get(LAST_FILE_ID, 0)
     numbers = number_rows(files.select(arrival), arrival).selectExpr("path", f"row_num + {last_id} AS file_id")
-    return _with_kind(files.join(numbers, "path"))
+    return _with_kind(files.join(keep(numbers), "path"))
 
 
 def of_kinds(deliveries: DataFrame, kinds: Collection[FileKind]) -> DataFrame:
@@ -90,7 +90,12 @@ def decode_kinds(
 ) -> DataFrame:
     """Decode the data files of the given kinds, on all cores. See `halocline.sources.netcdf.decode`."""
     files = of_kinds(deliveries, kinds).select("file_id", "filename", "kind", "content")
-    return decode(spread(files, ["file_id"]), variables, headers)
+    return decode(spread_files(files), variables, headers)
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Share a modest batch among all cores. Decoding a byte costs far more than shuffling it."""
+    return spread(files, ["file_id"], bytes_per_core=32 << 20)
 
 
 def _with_kind(files: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halocline.operators.columns import stack
 from halocline.runtime import concurrently, new_folder, small_frame
 from halocline.sources.storage import StoragePath
 
@@ -31,6 +32,7 @@ CSV_OPTIONS = {
     "timeZone": "UTC",
 }
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+MAX_PARTS = 32
 _COMMITS = "_commits"
 _PLAIN_SUFFIX = ".parquet"
 
@@ -112,7 +114,8 @@ class Warehouse:
         target = cls(spark, output or str(new_folder(spark, "warehouse")))
         if target.version == 0:
             origin = cls(spark, source)
-            target._plain_folder, target._committed, target.notes = origin._plain_folder, origin._committed, origin.notes
+            target._plain_folder, target._committed = origin._plain_folder, origin._committed
+            target.notes = origin.notes
         return target
 
     def tables(self) -> list[str]:
@@ -142,19 +145,16 @@ class Warehouse:
         if if_absent and not self.has(table):
             return small_frame(self.spark, [], if_absent)
         files = self.files(table)
-        reader = self.spark.read.format(files.format).schema(StructType.fromJson(files.schema))
-        reader = reader.options(recursiveFileLookup=bool(files.folders_by), **_FORMAT_OPTIONS[files.format])
-        rows = reader.load(files.parts)
+        rows = self._scan(files, files.parts)
         if files.patch is None:
             return rows
-        patch = reader.load([files.patch])
-        untouched = rows.join(patch.select(files.patch_key).distinct(), files.patch_key, "left_anti")
-        return patch.unionByName(untouched)
+        patch = self._scan(files, [files.patch])
+        return _overlay(rows, patch, patch.select(files.patch_key).distinct())
 
     def read_patched(self, table: str) -> DataFrame:
-        """A part of a table that holds all the rows of its latest `Patch`, and is usually far smaller than the whole."""
+        """A part of a table, usually a small one, that holds all the rows of its latest `Patch`."""
         files = self.files(table)
-        return self.including({table: replace(files, parts=[files.patch], patch=None) if files.patch else files}).read(table)
+        return self._scan(files, [files.patch] if files.patch else files.parts)
 
     def read_existing(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """Those of ``tables`` that exist, by name."""
@@ -202,36 +202,50 @@ class Warehouse:
                 return self.write(Replace(table, rows, folders_by=folders_by))
             case Patch(table, rows) if not self.has(table):
                 return self.write(Replace(table, rows))
-            case Append(table, rows, folders_by):
-                files = self.files(table)
-                schema = self.read(table).unionByName(rows, allowMissingColumns=True).schema
-                part = self._write_part(table, rows, files.format, folders_by)
-                return replace(files, schema=schema.jsonValue(), parts=[*files.parts, part])
+            case Append():
+                return self._write_append(change)
             case Patch():
                 return self._write_patch(change)
 
+    def new_path(self, name: str) -> str:
+        """An unused location inside the warehouse for the next version of a table or model."""
+        return f"{self.root}/{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+
+    def superseded(self) -> list[str]:
+        """The folders of old table versions and stopped runs, for a retention policy to remove."""
+        in_use = {path for files in self._committed.values() for path in (*files.parts, files.patch)}
+        folders = [self.root / table for table in sorted(self._committed)]
+        return sorted({f"{folder}/{name}" for folder in folders for name in folder.names("v*-*")} - in_use)
+
+    def _scan(self, files: TableFiles, paths: list[str]) -> DataFrame:
+        options = {"recursiveFileLookup": bool(files.folders_by), **_FORMAT_OPTIONS[files.format]}
+        return self.spark.read.load(paths, files.format, StructType.fromJson(files.schema), **options)
+
+    def _write_append(self, change: Append) -> TableFiles:
+        """Add a part. Once there are many, the smaller half go into it, so months of small appends stay few."""
+        files, folded = self.files(change.table), []
+        if len(files.parts) >= MAX_PARTS:
+            folded = sorted(files.parts, key=lambda part: StoragePath(self.spark, part).size())[: MAX_PARTS // 2]
+        earlier = self._scan(files, folded) if folded else self.read(change.table).limit(0)
+        rows = stack([earlier, change.rows])
+        parts = [part for part in files.parts if part not in folded]
+        parts.append(self._write_part(change.table, rows, files.format, change.folders_by))
+        return replace(files, schema=rows.schema.jsonValue(), parts=parts, key=[])
+
     def _write_patch(self, change: Patch) -> TableFiles:
         """Rewrite only the table's patch, until patches have cost as many bytes as rewriting the table would."""
         files, key = self.files(change.table), change.touched.columns
-
-        def changed(rows: DataFrame) -> DataFrame:
-            untouched = rows.join(change.touched, key, "left_anti").to(rows.schema)
-            return untouched.unionByName(change.rows, allowMissingColumns=True)
-
         if files.patch is None:
-            rows = self.read(change.table).limit(0).unionByName(change.rows, allowMissingColumns=True)
+            rows = stack([self.read(change.table).limit(0), change.rows])
         elif files.patch_key == key and files.patch_bytes_written < self.size(change.table):
-            rows = changed(self.read_patched(change.table))
+            rows = _overlay(self.read_patched(change.table), change.rows, change.touched)
         else:
-            return self.write(Replace(change.table, changed(self.read(change.table)), files.key))
+            rows = _overlay(self.read(change.table), change.rows, change.touched)
+            return self.write(Replace(change.table, rows, files.key))
         patch = self._write_part(change.table, rows)
         spent = files.patch_bytes_written + StoragePath(self.spark, patch).size()
         return replace(files, schema=rows.schema.jsonValue(), patch=patch, patch_key=key, patch_bytes_written=spent)
 
-    def new_path(self, name: str) -> str:
-        """An unused location inside the warehouse for the next version of a table or model."""
-        return f"{self.root}/{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-
     def _write_part(
         self, table: str, rows: DataFrame, file_format: str = "parquet", folders_by: str | None = None
     ) -> str:
@@ -245,3 +259,7 @@ class Warehouse:
 
     def _plain_path(self, table: str) -> str:
         return f"{self._plain_folder}/{table}{_PLAIN_SUFFIX}"
+
+
+def _overlay(stored: DataFrame, rows: DataFrame, touched: DataFrame) -> DataFrame:
+    return stack([stored.join(touched, touched.columns, "left_anti").to(stored.schema), rows])

@@ -41,7 +41,7 @@ def ingest_continuous(
 
     def load_arrivals(current: Warehouse, arrived: DataFrame, _: int) -> None:
         with scratch(spark) as keep:
-            deliveries = keep(from_listing(keep(arrived), current)) if drop_dir else keep(from_table(arrived))
+            deliveries = from_listing(keep(arrived), current, keep) if drop_dir else from_table(keep(arrived))
             for first, last in _batch_ranges(deliveries, files_per_batch, catch_up_batches):
                 batch = deliveries.where(f"file_id BETWEEN {first} AND {last}")
                 current = load(current, batch, by_kind=False, run_time=run_time)
@@ -65,4 +65,5 @@ def _batch_ranges(deliveries: DataFrame, files_per_batch: int, most_batches: int
     if count <= size:
         return [(first, last)] if count else []
     batches = number_rows(deliveries.select("file_id"), ["file_id"]).groupBy(*named(batch=f"(row_num - 1) DIV {size}"))
-    return sorted((row.first, row.last) for row in batches.agg(*named(first="min(file_id)", last="max(file_id)")).collect())
+    ranges = batches.agg(*named(first="min(file_id)", last="max(file_id)"))
+    return sorted((row.first, row.last) for row in ranges.collect())

@@ -67,7 +67,7 @@ def apply_batches(
     follow: bool = False,
     output_mode: str = "append",
 ) -> Warehouse:
-    """Publish what ``stage`` writes for each batch together with its number, so that a repeated batch is passed over."""
+    """Publish what ``stage`` writes for each batch with the batch's number, so that a repeat is passed over."""
     mark = f"last batch of {_checkpoint(warehouse, name)}"
 
     def apply(current: Warehouse, batch: DataFrame, number: int) -> None:

@@ -121,9 +121,11 @@ def _merge_levels(warehouse: Warehouse, records: DataFrame) -> dict[str, TableFi
 
 def _sort_out_profiles(warehouse: Warehouse, rows: DataFrame) -> dict[str, TableFiles]:
     """Judge the batch's profiles, those that wait, and released ones whose float may turn out to have come earlier."""
-    described = rows.where(f"NOT is_profile AND {HAS_FLOAT}").groupBy(FLOAT_KEY).agg(*named(earliest="min(received_at)"))
+    descriptions = rows.where(f"NOT is_profile AND {HAS_FLOAT}")
+    described = descriptions.groupBy(FLOAT_KEY).agg(*named(earliest="min(received_at)"))
+    arrivals = warehouse.read(FLOAT_ARRIVALS, if_absent="platform_number string, described_at timestamp")
     moved = (
-        described.join(warehouse.read(FLOAT_ARRIVALS, "platform_number string, described_at timestamp"), FLOAT_KEY, "left")
+        described.join(arrivals, FLOAT_KEY, "left")
         .where("described_at IS NULL OR earliest < described_at")
         .selectExpr(*FLOAT_KEY, "earliest AS described_at")
     )
@@ -140,7 +142,9 @@ def _sort_out_profiles(warehouse: Warehouse, rows: DataFrame) -> dict[str, Table
         WHEN is_known THEN 'accepted'
         WHEN described_at IS NOT NULL THEN 'released'
         ELSE 'waiting' END"""
-    ready_at = "CASE status WHEN 'accepted' THEN received_at WHEN 'released' THEN greatest(received_at, described_at) END"
+    ready_at = """CASE status
+        WHEN 'accepted' THEN received_at
+        WHEN 'released' THEN greatest(received_at, described_at) END"""
     cases = stack(open_cases).dropDuplicates(["record_id"])
     for floats in (known, warehouse.including(staged).read(FLOAT_ARRIVALS)):
         cases = salted_join(cases, floats, FLOAT_KEY, "record_id", "left")

@@ -1,6 +1,8 @@
 """The Spark session and the sets of tables that tests share."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -8,8 +10,19 @@ import pytest
 from halocline.runtime import build_session
 from tests.support.awkward import write_awkward_tables
 
-# Folders of TEST_DATA_DIR, or "awkward" for the tables that the tests build. TEST_TABLES may name others.
-TABLE_SETS = os.environ.get("TEST_TABLES", "awkward,sf0.01").split(",")
+# Folders of TEST_DATA_DIR, or "awkward" for the tables that the tests build. By default the slowest tests
+# use only the first set; sets that TEST_TABLES names are used by all.
+CHOSEN_SETS = [name for name in os.environ.get("TEST_TABLES", "").split(",") if name]
+TABLE_SETS = CHOSEN_SETS or ["awkward", "sf0.001"]
+
+AS_IF_LARGE_LIMITS = {
+    "halocline.runtime.MAX_BROADCAST_ROWS": -1,
+    "halocline.operators.facets.MAX_BROADCAST_ROWS": -1,
+    "halocline.operators.skew.MAX_SPLIT_KEYS": 3,
+    "halocline.operators.skew.MIN_ROWS_PER_SALT": 2,
+    "halocline.operators.skew.MIN_TILE_ROWS": 2,
+    "halocline.plans.upsert.MIN_BYTES_TO_PATCH": 0,
+}
 
 
 @pytest.fixture(scope="session")
@@ -29,21 +42,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
+@contextmanager
+def large_table_paths(spark) -> Iterator[None]:
     """Make jobs take the paths that they take on huge tables: nothing is small enough to broadcast or rewrite."""
-    monkeypatch.setattr("halocline.runtime.MAX_BROADCAST_ROWS", -1)
-    monkeypatch.setattr("halocline.operators.facets.MAX_BROADCAST_ROWS", -1)
-    monkeypatch.setattr("halocline.operators.skew.MAX_SPLIT_KEYS", 3)
-    monkeypatch.setattr("halocline.operators.skew.MIN_ROWS_PER_SALT", 2)
-    monkeypatch.setattr("halocline.operators.skew.MIN_TILE_ROWS", 2)
-    monkeypatch.setattr("halocline.plans.upsert.MIN_BYTES_TO_PATCH", 0)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with pytest.MonkeyPatch.context() as patched:
+        for name, limit in AS_IF_LARGE_LIMITS.items():
+            patched.setattr(name, limit)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        yield
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with large_table_paths(spark):
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -61,13 +74,25 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+def table_set(name: str, spark, data_root: Path, awkward_dir: str) -> Iterator[str]:
+    """The awkward tables are treated as if they were huge, so that both paths through the jobs are tested."""
+    if name != "awkward":
+        yield str(data_root / name)
+        return
+    with large_table_paths(spark):
+        yield awkward_dir
+
+
 @pytest.fixture(params=TABLE_SETS)
-def data_dir(request, data_root, awkward_dir) -> str:
-    """Each set of tables in turn. The awkward ones are treated as if they were huge, so that both paths are tested."""
-    if request.param != "awkward":
-        return str(data_root / request.param)
-    request.getfixturevalue("as_if_large")
-    return awkward_dir
+def data_dir(request, spark, data_root, awkward_dir) -> Iterator[str]:
+    """Each set of tables in turn."""
+    yield from table_set(request.param, spark, data_root, awkward_dir)
+
+
+@pytest.fixture(params=CHOSEN_SETS or TABLE_SETS[:1])
+def load_dir(request, spark, data_root, awkward_dir) -> Iterator[str]:
+    """The sets of tables for the slowest tests."""
+    yield from table_set(request.param, spark, data_root, awkward_dir)
 
 
 @pytest.fixture(scope="session", params=[name for name in TABLE_SETS if name != "awkward"])

@@ -1,4 +1,4 @@
-"""A small archive that is mostly edge cases. All of it, the corrupted text and files included, is made up for the tests."""
+"""A small archive that is mostly edge cases. All of it, the corruption included, is made up for the tests."""
 
 import math
 import random
@@ -22,7 +22,20 @@ POSITIONS = [
     *[(10.0, 179.9), (10.2, -179.8), (10.0, 180.0), (10.0, -180.0), (90.0, 0.0), (89.7, 10.0), (89.7, -170.0)],
     *[(-90.0, 33.0), (-99.999, -999.999), (NAN, 5.0), (None, None), (5.0, None)],
 ]
-DAYS = [26722.0, 26735.37, 26735.37, 26752.99999999999999, 26752.9999, 27087.5, 27100.123456789, 0.0, -1.0, 999999.0, NAN, None]
+DAYS = [
+    26722.0,
+    26735.37,
+    26735.37,
+    26752.99999999999999,
+    26752.9999,
+    27087.5,
+    27100.123456789,
+    0.0,
+    -1.0,
+    999999.0,
+    NAN,
+    None,
+]
 VERSIONS = ["20230101000000", "20240101000000", "20240101000000", "", None, " 20250101000000"]
 STORED_TEXTS = [
     *["Alpha", "ALPHA", "alpha", "it's ${odd}", "a`b.c", 'two\nlines, "quoted"', "Zé\ufffd", "\u2003pad\x1c", "a \x00"],
@@ -30,9 +43,23 @@ STORED_TEXTS = [
 ]
 RAW_TEXTS = [b" Alpha  ", b"A\xffB", b"\xef\xbf\xbd\xfe\x010", b"a \x00", b"\x00\x00", b"\xc2\xa0x\xe2\x80", b"", None]
 RAW_FLOATS = [b"7000001 ", b"7000002\x00", b"7000\xff003", b"7000777", b" 7000888", b"7000999", b"  ", None]
-SCHEMES = [b"Primary sampling:  averaged \n [2\xc2\xa0dbar]", b"Primary sampling:", b"x Primary sampling:y Primary sampling:", b"primary sampling: no", None]
+SCHEMES = [
+    b"Primary sampling:  averaged \n [2\xc2\xa0dbar]",
+    b"Primary sampling:",
+    b"x Primary sampling:y Primary sampling:",
+    b"primary sampling: no",
+    None,
+]
 EQUATIONS = ["pressure (psia); y=thermistor output", "y=thermistor output", "", "n/a", None]
-COEFFICIENTS = ["PA0 = -1.5e-03, TA1=2", "A=1 A=2.", "G=1.5E-03 H=2e+02", "PTCA_0=7", "CPcor=1 A=.5 B=+1", "K\u2003=\xa03B=4", None]
+COEFFICIENTS = [
+    "PA0 = -1.5e-03, TA1=2",
+    "A=1 A=2.",
+    "G=1.5E-03 H=2e+02",
+    "PTCA_0=7",
+    "CPcor=1 A=.5 B=+1",
+    "K\u2003=\xa03B=4",
+    None,
+]
 
 
 def write_table(folder: Path, name: str, types: dict[str, pa.DataType], rows) -> None:
@@ -40,10 +67,10 @@ def write_table(folder: Path, name: str, types: dict[str, pa.DataType], rows) ->
     pq.write_table(table, Path(folder, f"{name}.parquet"))
 
 
-def write_inbox(folder: Path, files: list[tuple[str, str, bytes]], first_id: int = 1, name: str = "inbox_files") -> None:
+def write_inbox(folder: Path, files: list[tuple[str, str, bytes]]) -> None:
     types = {"file_id": WHOLE, "folder": TEXT, "filename": TEXT, "content": BYTES, "modified_at": TIME}
-    rows = [(number, *file, START + timedelta(minutes=number)) for number, file in enumerate(files, first_id)]
-    write_table(folder, name, types, rows)
+    rows = [(number, *file, START + timedelta(minutes=number)) for number, file in enumerate(files, 1)]
+    write_table(folder, "inbox_files", types, rows)
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
@@ -138,11 +165,19 @@ def awkward_files() -> list[tuple[str, str, bytes]]:
         ("prof_files", "drifting.nc", profile_file(cycles=[6], **along_levels, PRES=named_as_coordinates, TEMP=None)),
         ("prof_files", "spelled.nc", profile_file(cycles=[7], temp=numbers("N_LEVELS", [5, 6, 7], ">i2"))),
         ("prof_files", "worded.nc", profile_file(cycles=[8], LATITUDE=texts("N_PROF", ["2 deg N"]))),
-        ("prof_files", "quoted.nc", profile_file(CYCLE_NUMBER=texts("N_PROF", ["9"]), LATITUDE=texts("N_PROF", ["-2.5"]))),
+        (
+            "prof_files",
+            "quoted.nc",
+            profile_file(CYCLE_NUMBER=texts("N_PROF", ["9"]), LATITUDE=texts("N_PROF", ["-2.5"])),
+        ),
         ("prof_files", "numeric.nc", profile_file(cycles=[10], PLATFORM_NUMBER=numbers("", 7000004, ">i4"))),
         ("prof_files", "icy.nc", profile_file(cycles=[11], ICE_CHECKS=texts("N_PROF", ["many"]), LATE=texts("", "x"))),
         ("prof_files", "icy.nc", profile_file(cycles=[12], LATE=numbers("", 1.5), **{"odd.name`": numbers("", 2.0)})),
-        ("prof_files", "scheme.nc", profile_file(**pair, levels=1, VERTICAL_SAMPLING_SCHEME=texts("N_PROF", SCHEMES[:2]))),
+        (
+            "prof_files",
+            "scheme.nc",
+            profile_file(**pair, levels=1, VERTICAL_SAMPLING_SCHEME=texts("N_PROF", SCHEMES[:2])),
+        ),
         ("prof_files", "nameless.nc", profile_file(PLATFORM_NUMBER=None)),
         ("prof_files", "half.nc", profile_file(["7000001", "7000001"], [13, None])),
         ("prof_files", "none.nc", write_file(no_records, unlimited="N_PROF")),
@@ -156,7 +191,11 @@ def awkward_files() -> list[tuple[str, str, bytes]]:
         ("meta_files", "again.nc", meta_file("7000001", ["PA0=-3e-2"], LAUNCH_LATITUDE=numbers("", None))),
         ("meta_files", "sensorless.nc", meta_file("7000555", [])),
         ("meta_files", "blank.nc", meta_file("", ["Z=1"])),
-        ("tech_files", "log.nc", tech_file([1, 1, 2, None, 2], ["Volt", "VOLT", "cycle_number", "x", ""], ["1", "-2.50", "1e3", "4", "5"])),
+        (
+            "tech_files",
+            "log.nc",
+            tech_file([1, 1, 2, None, 2], ["Volt", "VOLT", "cycle_number", "x", ""], ["1", "-2.50", "1e3", "4", "5"]),
+        ),
         ("tech_files", "log2.nc", tech_file([1, 3], ["volt", "Éclair"], ["", "7."])),
         ("tech_files", "silent.nc", tech_file([], [], [])),
         ("rtraj_files", "track.nc", trajectory_file("7000001", [1, 1, 1, None, 2], [1.0, 1.0, None, 2.0, 95.0])),
@@ -172,7 +211,9 @@ def _write_stored(folder: Path, chance: random.Random) -> None:
         folder,
         "float_meta",
         {"platform_number": TEXT, "last_updated": TIME}
-        | dict.fromkeys([*described[:4], "date_update", "end_mission_status", "anomaly", "customisation", described[4]], TEXT)
+        | dict.fromkeys(
+            [*described[:4], "date_update", "end_mission_status", "anomaly", "customisation", described[4]], TEXT
+        )
         | dict.fromkeys(["calib_ta0", "calib_pa0", "calib_ptcb2"], REAL),
         [
             (platform, pick([START, None]), *chance.choices(STORED_TEXTS, k=4), pick(VERSIONS))
@@ -194,14 +235,22 @@ def _write_stored(folder: Path, chance: random.Random) -> None:
     write_table(
         folder,
         "core_profiles",
-        profile | dict.fromkeys(["data_centre", "sampling_scheme_summary", "firmware_version"], TEXT) | {"config_mission_number": WHOLE},
-        [(*profile_row(n), pick(STORED_TEXTS), pick([" Not Specified", None]), pick([r"\x20", "0"]), pick([0, None])) for n in range(200)],
+        profile | dict.fromkeys(["data_centre", "sampling_scheme_summary", "firmware_version"], TEXT) | {
+            "config_mission_number": WHOLE
+        },
+        [
+            (*profile_row(n), pick(STORED_TEXTS), pick([" Not Specified", None]), pick([r"\x20", "0"]), pick([0, None]))
+            for n in range(200)
+        ],
     )
     write_table(
         folder,
         "float_tech",
         versioned | dict.fromkeys(["date_update", "technical_parameter_name", "technical_parameter_value"], TEXT),
-        [(n, pick(FLOATS), chance.randrange(3), pick(["", None]), pick(STORED_TEXTS), pick(["0.0", "3"])) for n in range(40)],
+        [
+            (n, pick(FLOATS), chance.randrange(3), pick(["", None]), pick(STORED_TEXTS), pick(["0.0", "3"]))
+            for n in range(40)
+        ],
     )
 
     def reading(low: float, high: float) -> float | None:
@@ -215,7 +264,14 @@ def _write_stored(folder: Path, chance: random.Random) -> None:
         | dict.fromkeys(readings, REAL)
         | dict.fromkeys(["temp_qc", "psal_qc", "cndc_qc"], TEXT),
         [
-            (platform, cycle, level, pick([reading(0, 1500), reading(-1, 60), -50.0, 12000.5]), reading(-2, 30), reading(33, 36))
+            (
+                platform,
+                cycle,
+                level,
+                pick([reading(0, 1500), reading(-1, 60), -50.0, 12000.5]),
+                reading(-2, 30),
+                reading(33, 36),
+            )
             + (reading(0, 9), reading(0, 9), reading(0, 9), reading(-1, 300), pick([0.1, None]), pick([NAN, None]))
             + (pick(STORED_TEXTS), pick(STORED_TEXTS), None)
             for platform in [*FLOATS, "7000404"]
@@ -227,11 +283,16 @@ def _write_stored(folder: Path, chance: random.Random) -> None:
         folder,
         "trajectories",
         {"platform_number": TEXT, "cycle_number": WHOLE} | position | {"measurement_code": WHOLE},
-        [(pick([FLOATS[0]] * 6 + FLOATS + ["", None]), pick([-1, 1, None]), pick(DAYS), *pick(POSITIONS), 703) for _ in range(900)],
+        [
+            (pick([FLOATS[0]] * 6 + FLOATS + ["", None]), pick([-1, 1, None]), pick(DAYS), *pick(POSITIONS), 703)
+            for _ in range(900)
+        ],
     )
     names = ["known.nc", "DEEP.nc", *(f"{pick('aZé')}{number}.nc" for number in range(70))]
     times = [None, *(START - timedelta(days=days) for days in range(6))]
-    write_table(folder, "processed_files", {"filename": TEXT, "processed_at": TIME}, [(name, pick(times)) for name in names])
+    write_table(
+        folder, "processed_files", {"filename": TEXT, "processed_at": TIME}, [(name, pick(times)) for name in names]
+    )
 
 
 def _write_staged(folder: Path, chance: random.Random) -> None:
@@ -241,7 +302,9 @@ def _write_staged(folder: Path, chance: random.Random) -> None:
         return record_id, START + timedelta(hours=chance.randrange(200)), pick(VERSIONS)
 
     def some(values: list) -> list | None:
-        return pick([None, chance.choices(values, k=chance.randrange(4)), chance.choices(values, k=chance.randrange(10))])
+        return pick(
+            [None, chance.choices(values, k=chance.randrange(4)), chance.choices(values, k=chance.randrange(10))]
+        )
 
     header = {"record_id": WHOLE, "received_at": TIME, "date_update": TEXT, "platform_number": BYTES}
     lists = ["sensors", "predeployment_calib_equation", "predeployment_calib_coefficient"]
@@ -250,7 +313,9 @@ def _write_staged(folder: Path, chance: random.Random) -> None:
         + (some(["CTD", None]), some(EQUATIONS), some(COEFFICIENTS))
         for n in range(50)
     ]
-    types = header | dict.fromkeys(["platform_type", "project_name", "pi_name"], BYTES) | dict.fromkeys(lists, pa.list_(TEXT))
+    types = header | dict.fromkeys(
+        ["platform_type", "project_name", "pi_name"], BYTES
+    ) | dict.fromkeys(lists, pa.list_(TEXT))
     write_table(folder, "staged_meta", types, _with_copies(descriptions, chance))
 
     profiles = [
@@ -270,10 +335,23 @@ def _write_staged(folder: Path, chance: random.Random) -> None:
 def _write_requests(folder: Path, chance: random.Random) -> None:
     pick = chance.choice
     questions = [
-        *["What has float 7000002 reported?", "WHAT HAS FLOAT 7000002 REPORTED?", "float 12, cycle 3", "Is 9999999 lost?"],
+        *[
+            "What has float 7000002 reported?",
+            "WHAT HAS FLOAT 7000002 REPORTED?",
+            "float 12, cycle 3",
+            "Is 9999999 lost?",
+        ],
         *["Compare 7000001 with 7000004 in March", "How salty was it around 0.1,-0.2 in march 2023?"],
         *["Température près de 10.1° / 179.95° 🌊", "Closest floats to 89.9, 0", "What is at 123.0, 5.0?"],
-        *["oxygen against chlorophyll, March 2023", "BGC in 2024", "words " * 900 + "7000005", "hello", " \u2003", "", None],
+        *[
+            "oxygen against chlorophyll, March 2023",
+            "BGC in 2024",
+            "words " * 900 + "7000005",
+            "hello",
+            " \u2003",
+            "",
+            None,
+        ],
     ]
     rows = [
         (n, START + timedelta(minutes=n), questions[n % len(questions)], *pick([*POSITIONS, (123.0, 0.0)]))
@@ -295,7 +373,9 @@ def _write_embeddings(folder: Path, chance: random.Random) -> None:
     vectors += [None, [], [0.0] * 6, [NAN] + [1.0] * 5, [math.inf] + [1.0] * 5, [None] + [1.0] * 5]
     chance.shuffle(vectors)
     types = {"vec_id": WHOLE, "embedding": pa.list_(pa.float32()), "label": pa.int32()}
-    write_table(folder, "embeddings", types, [(n - 5, one, chance.choice([1, 2, None])) for n, one in enumerate(vectors)])
+    write_table(
+        folder, "embeddings", types, [(n - 5, one, chance.choice([1, 2, None])) for n, one in enumerate(vectors)]
+    )
 
 
 def _with_copies(rows: list, chance: random.Random) -> list:

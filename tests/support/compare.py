@@ -45,7 +45,9 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict
     """Equal as multisets over ``columns``, by default the result's. A column that a row lacks counts as null."""
     if isinstance(actual, DataFrame):
         columns, actual = columns or actual.columns, rows_of(actual)
-    got, wanted = (sorted(([_plain(row.get(n)) for n in columns] for row in rows), key=_order) for rows in (actual, expected))
+    got, wanted = (
+        sorted(([_plain(row.get(n)) for n in columns] for row in rows), key=_order) for rows in (actual, expected)
+    )
     for one, other in zip(got, wanted):
         assert one == other or all(map(_close, one, other)), f"{columns}\n     got {one}\nexpected {other}"
     assert len(got) == len(wanted)

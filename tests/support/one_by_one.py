@@ -50,7 +50,9 @@ class Dataset:
         self.axis = next((name for name in ("N_PROF", "N_MEASUREMENT", "N_CYCLE") if name in self.sizes), "none")
 
     def _is_axis(self, name: str) -> bool:
-        uses = [(one, at) for one in self.file.variables.values() for at, d in enumerate(one.dimensions, 1) if d == name]
+        uses = [
+            (one, at) for one in self.file.variables.values() for at, d in enumerate(one.dimensions, 1) if d == name
+        ]
         return not all(one.stored.dtype.kind == "S" and at == one.stored.ndim for one, at in uses)
 
     def decode(self, variable: Variable) -> Values:
@@ -88,7 +90,9 @@ class Dataset:
         return {n: one.type for n, one in self.values.items() if set(one.axes) - {self.axis} == {"N_LEVELS"}}
 
     def records(self) -> list[dict]:
-        return [{name: self.at(name, **{self.axis: i}) for name in self.record_types()} for i in self.indexes(self.axis)]
+        return [
+            {name: self.at(name, **{self.axis: i}) for name in self.record_types()} for i in self.indexes(self.axis)
+        ]
 
     def levels(self, record: int) -> list[dict]:
         names = self.level_types()
@@ -117,13 +121,18 @@ def deliveries(data_dir: str) -> list[dict]:
 
 
 def readable(data_dir: str, *kinds: FileKind) -> Iterator[tuple[int, Dataset]]:
-    return ((file["file_id"], file["dataset"]) for file in deliveries(data_dir) if file["kind"] in kinds and file["dataset"])
+    return (
+        (file["file_id"], file["dataset"]) for file in deliveries(data_dir) if file["kind"] in kinds and file["dataset"]
+    )
 
 
 def _read_free_text(records: list[dict], types: dict[str, str]) -> None:
     """Replace the three long texts by what the tables keep of them."""
     for record in records:
-        pairs = re.finditer(r"([A-Z0-9]+)\s*=\s*(-?[0-9]+\.?[0-9]*(e-?[0-9]+)?)", record.pop("predeployment_calib_coefficient", "") or "")
+        pairs = re.finditer(
+            r"([A-Z0-9]+)\s*=\s*(-?[0-9]+\.?[0-9]*(e-?[0-9]+)?)",
+            record.pop("predeployment_calib_coefficient", "") or "",
+        )
         found = {f"calib_{pair[1].lower()}": float(pair[2]) for pair in pairs}
         types.update(dict.fromkeys(found, "double"))
         record.update(found)
@@ -148,7 +157,9 @@ class OneByOne:
         for table, key in TABLE_KEYS.items():
             path = Path(data_dir, f"{table}.parquet")
             rows = read_rows(data_dir, table) if path.exists() else []
-            rows.sort(key=lambda row: (row.get("date_update") is not None, row.get("date_update"), row.get("row_id", 0)))
+            rows.sort(
+                key=lambda row: (row.get("date_update") is not None, row.get("date_update"), row.get("row_id", 0))
+            )
             self._tables[table] = {tuple(row[name] for name in key) or place: row for place, row in enumerate(rows)}
             self.types[table] = {} if path.exists() else {name: KEY_TYPES.get(name) for name in key}
             for one in pq.read_schema(path) if path.exists() else []:
@@ -185,7 +196,11 @@ class OneByOne:
         except ValueError:
             return {"status": "failed", "reason": "type_conflict"}
         counts = [self._merge(table, rows, own, file["file_id"]) for (table, _, own), rows in zip(parts, typed)]
-        self._tables[LEDGER][file["filename"],] = {"filename": file["filename"], "processed_at": RUN_TIME, "is_new": True}
+        self._tables[LEDGER][file["filename"],] = {
+            "filename": file["filename"],
+            "processed_at": RUN_TIME,
+            "is_new": True,
+        }
         return {"status": "loaded", "record_rows": counts[0], "level_rows": counts[1], "records": typed[0]}
 
     def _merge(self, table: str, rows: list[dict], types: dict[str, str], file_id: int) -> int:
@@ -196,7 +211,9 @@ class OneByOne:
         keys = set()
         for row in rows:
             key = tuple(row[name] for name in TABLE_KEYS[table]) or len(self._tables[table])
-            self._tables[table].setdefault(key, {"last_updated": RUN_TIME}).update(row, file_id=file_id, last_file_id=file_id)
+            self._tables[table].setdefault(key, {"last_updated": RUN_TIME}).update(
+                row, file_id=file_id, last_file_id=file_id
+            )
             keys.add(key)
         return len(keys)
 

@@ -43,7 +43,11 @@ def folders(tmp_path) -> tuple[str, Path]:
 def test_backlog_passes_over_subfolders_and_missing_folders(spark, folders, tmp_path):
     home, root = folders
     found = ingest.ingest_backlog(spark, home, str(root)).select("folder", "state", "files").collect()
-    assert sorted(map(tuple, found)) == [("prof_files", "ignored", 1), ("prof_files", "new", 3), ("rtraj_files", "new", 1)]
+    assert sorted(map(tuple, found)) == [
+        ("prof_files", "ignored", 1),
+        ("prof_files", "new", 3),
+        ("rtraj_files", "new", 1),
+    ]
     assert ingest.ingest_run_once(spark, home, home, str(tmp_path / "nowhere")).isEmpty()
 
 
@@ -51,7 +55,13 @@ def test_a_second_run_changes_nothing_and_leaves_the_files_in_place(spark, folde
     home, root = folders
     before = sorted(root.rglob("*"))
     report = dict(ingest.ingest_run_once(spark, home, home, str(root)).select("filename", "status").collect())
-    assert report == {"b.nc": "loaded", "a.nc": "loaded", "broken one.nc": "failed", "notes.txt": "ignored", "track.nc": "loaded"}
+    assert report == {
+        "b.nc": "loaded",
+        "a.nc": "loaded",
+        "broken one.nc": "failed",
+        "notes.txt": "ignored",
+        "track.nc": "loaded",
+    }
     first = Warehouse(spark, home)
     assert [row.latitude for row in first.read("core_profiles").collect()] == [2.0]
     assert {row.filename: row.content for row in first.read(QUARANTINE).collect()} == {"broken one.nc": b"<html>"}
@@ -88,10 +98,16 @@ def test_tables_are_created_and_typed_by_their_first_file(spark, tmp_path):
 def test_a_quarantined_file_loads_once_its_conflict_is_gone(spark, tmp_path):
     home = str(tmp_path)
     counted = profile_file(ICE_CHECKS=numbers("N_PROF", [2], ">i4"))
-    write_inbox(tmp_path, [("prof_files", "a.nc", counted), ("prof_files", "b.nc", profile_file(ICE_CHECKS=texts("", "few")))])
-    assert [(r.reason, r.replaced_by) for r in ingest.ingest_quarantine(spark, home, home).collect()] == [("type_conflict", None)]
+    write_inbox(
+        tmp_path, [("prof_files", "a.nc", counted), ("prof_files", "b.nc", profile_file(ICE_CHECKS=texts("", "few")))]
+    )
+    assert [
+        (r.reason, r.replaced_by) for r in ingest.ingest_quarantine(spark, home, home).collect()
+    ] == [("type_conflict", None)]
     warehouse = Warehouse(spark, home)
     row_ids = rows_of(warehouse.read("core_profiles").select("row_id"))
     warehouse.commit(Replace("core_profiles", warehouse.read("core_profiles").drop("ice_checks")))
     assert ingest.ingest_quarantine(spark, home, home, retry=True).first().replaced_by == 2
-    assert_same_rows(Warehouse(spark, home).read("core_profiles"), [row_ids[0] | {"ice_checks": "few"}], ["row_id", "ice_checks"])
+    assert_same_rows(
+        Warehouse(spark, home).read("core_profiles"), [row_ids[0] | {"ice_checks": "few"}], ["row_id", "ice_checks"]
+    )

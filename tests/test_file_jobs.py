@@ -75,7 +75,9 @@ def test_header_catalog(spark, data_dir):
         for owner, described in {"": file, **file.variables}.items():
             entry = {"entry": "variable_attribute" if owner else "global_attribute", "variable_name": owner}
             for name, value in described.attributes.items():
-                facts = {"text_value": cleaned(value)} if isinstance(value, bytes) else {"number_value": float(value[0])}
+                facts = {"text_value": cleaned(value)} if isinstance(value, bytes) else {
+                    "number_value": float(value[0])
+                }
                 rows.append(base | entry | {"item_name": name} | facts)
     assert_same_rows(archive.file_header_catalog(spark, data_dir), rows)
 
@@ -90,7 +92,10 @@ def cells_of_profiles(data_dir: str, **axes: str):
 
 def expected_parameters(data_dir: str) -> list[dict]:
     return [
-        row | {"parameter": name, "valid_levels": sum(number(one.get(name.lower())) is not None for one in dataset.levels(cell["N_PROF"]))}
+        row | {
+            "parameter": name,
+            "valid_levels": sum(number(one.get(name.lower())) is not None for one in dataset.levels(cell["N_PROF"])),
+        }
         for dataset, cell, row in cells_of_profiles(data_dir, record_index="N_PROF", parameter_index="N_PARAM")
         if (name := dataset.at("station_parameters", **cell))
     ]
@@ -151,8 +156,14 @@ def test_engineering_logs_long_and_wide(spark, data_dir, tmp_path):
 
     wide = rows_of(Warehouse(spark, str(tmp_path)).read("tech_parameters_wide"))
     names = sorted({name for _, _, name in latest})
-    cells = {(*cells[:2], name): text for cells in (list(row.values()) for row in wide) for name, text in zip(names, cells[2:])}
-    assert {key: text for key, text in cells.items() if text is not None} == {k: r["text_value"] for k, r in latest.items()}
+    cells = {
+        (*cells[:2], name): text
+        for cells in (list(row.values()) for row in wide)
+        for name, text in zip(names, cells[2:])
+    }
+    assert {key: text for key, text in cells.items() if text is not None} == {
+        k: r["text_value"] for k, r in latest.items()
+    }
 
 
 def test_trajectory_cycles(spark, data_dir):

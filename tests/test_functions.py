@@ -41,7 +41,14 @@ def test_clean(spark):
 
 
 @few_large_examples
-@given(joined([*(bytes([b]) for b in b"a01 \x00\x01\x1c\x80\xa0\xbd\xbf\xc0\xc2\xe0\xe2\xed\xef\xf0\xf4\x90\xff"), "\ufffd".encode()]))
+@given(
+    joined(
+        [
+            *(bytes([b]) for b in b"a01 \x00\x01\x1c\x80\xa0\xbd\xbf\xc0\xc2\xe0\xe2\xed\xef\xf0\xf4\x90\xff"),
+            "\ufffd".encode(),
+        ]
+    )
+)
 def test_clean_drops_exactly_the_bytes_that_python_does(spark, raws):
     assert evaluate(spark, text.clean("x"), raws, "binary") == [one_by_one.cleaned(raw) for raw in raws]
     is_bad = [raw.decode(errors="ignore").encode() != raw for raw in raws]

@@ -22,7 +22,11 @@ def assert_tables_match(warehouse: Warehouse, expected) -> None:
     for table in STORED_TABLES:
         written = without_nans(warehouse.read(table))
         columns = [name for name in written.columns if not is_bookkeeping(name)]
-        assert set(columns) - {"last_updated", "processed_at"} == set(expected.types[table]) - {"last_updated", "processed_at", "row_id"}
+        assert set(columns) - {"last_updated", "processed_at"} == set(expected.types[table]) - {
+            "last_updated",
+            "processed_at",
+            "row_id",
+        }
         assert_same_rows(written, expected.rows(table), columns)
 
 
@@ -44,60 +48,64 @@ def test_run_once_reports_each_file_and_writes_every_column(spark, data_dir, tmp
         (ingest.ingest_trajectory_files, (RTRAJ,), "trajectories"),
     ],
 )
-def test_loading_some_kinds(spark, data_dir, job, kinds, table):
-    assert_same_rows(job(spark, data_dir), load_one_by_one(data_dir, kinds).rows(table))
+def test_loading_some_kinds(spark, load_dir, job, kinds, table):
+    assert_same_rows(job(spark, load_dir), load_one_by_one(load_dir, kinds).rows(table))
 
 
-def test_biogeochemical_profiles_count_their_oxygen_levels(spark, data_dir):
-    expected = load_one_by_one(data_dir, (SPROF,))
+def test_biogeochemical_profiles_count_their_oxygen_levels(spark, load_dir):
+    expected = load_one_by_one(load_dir, (SPROF,))
     oxygen = Counter(profile_of(level) for level in expected.rows("measurements") if level.get("doxy") is not None)
     rows = [row | {"oxygen_levels": oxygen[profile_of(row)]} for row in expected.rows("bgc_profiles")]
-    assert_same_rows(ingest.ingest_bgc_files(spark, data_dir), rows)
+    assert_same_rows(ingest.ingest_bgc_files(spark, load_dir), rows)
 
 
-def test_new_columns_are_listed_and_added_in_order(spark, data_dir, tmp_path):
-    expected = load_one_by_one(data_dir)
-    assert_same_rows(ingest.ingest_schema_changes(spark, data_dir, str(tmp_path)), expected.new_columns)
+def test_new_columns_are_listed_and_added_in_order(spark, load_dir, tmp_path):
+    expected = load_one_by_one(load_dir)
+    assert_same_rows(ingest.ingest_schema_changes(spark, load_dir, str(tmp_path)), expected.new_columns)
     for table, types in expected.types.items():
         written = Warehouse(spark, str(tmp_path)).read(table).dtypes
-        assert [(name, kind.replace("timestamp", "string")) for name, kind in written if name in types] == list(types.items())
+        assert [
+            (name, kind.replace("timestamp", "string")) for name, kind in written if name in types
+        ] == list(types.items())
 
 
-def test_ledger_gains_only_loaded_names(spark, data_dir):
-    rows = [{"is_new": False} | row for row in load_one_by_one(data_dir).rows(LEDGER)]
-    assert_same_rows(ingest.ingest_ledger_update(spark, data_dir), rows)
+def test_ledger_gains_only_loaded_names(spark, load_dir):
+    rows = [{"is_new": False} | row for row in load_one_by_one(load_dir).rows(LEDGER)]
+    assert_same_rows(ingest.ingest_ledger_update(spark, load_dir), rows)
 
 
-def test_quarantine_gives_reasons_and_replacements(spark, data_dir):
-    report = load_one_by_one(data_dir).report
+def test_quarantine_gives_reasons_and_replacements(spark, load_dir):
+    report = load_one_by_one(load_dir).report
     loaded = {file["filename"]: file["file_id"] for file in report if file["status"] == "loaded"}
     failed = [file | {"replaced_by": loaded.get(file["filename"])} for file in report if file["status"] == "failed"]
-    result = rows_of(ingest.ingest_quarantine(spark, data_dir))
+    result = rows_of(ingest.ingest_quarantine(spark, load_dir))
     assert_same_rows(result, failed, ["file_id", "filename", "kind", "reason", "replaced_by"])
     assert all(row["message"] for row in result)
 
 
-def test_restart_equals_an_undisturbed_run(spark, data_dir):
-    expected = load_one_by_one(data_dir)
+def test_restart_equals_an_undisturbed_run(spark, load_dir):
+    expected = load_one_by_one(load_dir)
     counts = Counter((table, row["platform_number"]) for table in STORED_TABLES[:-1] for row in expected.rows(table))
-    rows = [{"table_name": table, "platform_number": platform, "row_count": n} for (table, platform), n in counts.items()]
-    assert_same_rows(ingest.ingest_restart(spark, data_dir), rows)
+    rows = [
+        {"table_name": table, "platform_number": platform, "row_count": n} for (table, platform), n in counts.items()
+    ]
+    assert_same_rows(ingest.ingest_restart(spark, load_dir), rows)
 
 
-def test_batch_summary(spark, data_dir):
+def test_batch_summary(spark, load_dir):
     batches = defaultdict(lambda: dict.fromkeys(["loaded", "skipped", "failed", "rows_loaded"], 0))
-    for place, file in enumerate(load_one_by_one(data_dir).report):
+    for place, file in enumerate(load_one_by_one(load_dir).report):
         batch = batches[place // 15 + 1, file["kind"]]
         batch[file["status"]] += 1
         batch["rows_loaded"] += file["record_rows"] + file["level_rows"]
     rows = [{"batch_number": number, "kind": kind} | counts for (number, kind), counts in batches.items()]
-    assert_same_rows(ingest.ingest_batch_summary(spark, data_dir, files_per_batch=15), rows)
+    assert_same_rows(ingest.ingest_batch_summary(spark, load_dir, files_per_batch=15), rows)
 
 
-def test_backlog(spark, data_dir):
-    states = {row["filename"]: "processed" for row in read_rows(data_dir, LEDGER)}
+def test_backlog(spark, load_dir):
+    states = {row["filename"]: "processed" for row in read_rows(load_dir, LEDGER)}
     groups = defaultdict(list)
-    for file in deliveries(data_dir):
+    for file in deliveries(load_dir):
         groups[file["folder"], states.get(file["filename"], "new") if file["kind"] else "ignored"].append(file)
         if file["kind"]:
             states.setdefault(file["filename"], "repeat")
@@ -106,21 +114,24 @@ def test_backlog(spark, data_dir):
         | {"oldest": min(f["modified_at"] for f in files), "newest": max(f["modified_at"] for f in files)}
         for (folder, state), files in groups.items()
     ]
-    assert_same_rows(ingest.ingest_backlog(spark, data_dir), rows)
+    assert_same_rows(ingest.ingest_backlog(spark, load_dir), rows)
 
 
-def test_continuous_load_in_several_batches_follows_arrival_order(spark, data_dir, tmp_path):
-    expected = load_one_by_one(data_dir, by_kind=False)
+def test_continuous_load_in_several_batches_follows_arrival_order(spark, load_dir, tmp_path):
+    expected = load_one_by_one(load_dir, by_kind=False)
     levels = Counter(map(profile_of, expected.rows("measurements")))
     rows = [row | {"level_count": levels[profile_of(row)]} for row in expected.rows("core_profiles")]
-    assert_same_rows(ingest_continuous(spark, data_dir, str(tmp_path), files_per_batch=5, catch_up_batches=3, run_time=RUN_TIME), rows)
+    assert_same_rows(
+        ingest_continuous(spark, load_dir, str(tmp_path), files_per_batch=5, catch_up_batches=3, run_time=RUN_TIME),
+        rows,
+    )
     assert_tables_match(Warehouse(spark, str(tmp_path)), expected)
 
 
-def test_load_and_index_reports_the_touched_profiles(spark, data_dir):
-    expected = load_one_by_one(data_dir, PROFILE_KINDS)
+def test_load_and_index_reports_the_touched_profiles(spark, load_dir):
+    expected = load_one_by_one(load_dir, PROFILE_KINDS)
     files = Counter(key for file in expected.report for key in set(map(profile_of, file.get("records", []))))
-    stored = {profile_of(row) for kind in PROFILE_KINDS for row in read_rows(data_dir, kind.table)}
+    stored = {profile_of(row) for kind in PROFILE_KINDS for row in read_rows(load_dir, kind.table)}
     levels = defaultdict(list)
     for level in expected.rows("measurements"):
         levels[profile_of(level)].append(level)
@@ -134,6 +145,6 @@ def test_load_and_index_reports_the_touched_profiles(spark, data_dir):
         | {"min_temp": extreme(min, key, "temp"), "max_temp": extreme(max, key, "temp")}
         for key, count in files.items()
     ]
-    result = rows_of(ingest_and_index(spark, data_dir))
+    result = rows_of(ingest_and_index(spark, load_dir))
     assert_same_rows(result, rows, list(rows[0]))
     assert all({row["platform_number"], str(row["cycle_number"])} <= set(row["summary"].split()) for row in result)

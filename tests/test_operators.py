@@ -86,11 +86,15 @@ def test_widening_keeps_rare_names_in_a_map(spark):
 @pytest.mark.parametrize("count", [0, 1, 5000])
 def test_numbering_and_running_totals(spark, count):
     chance = random.Random(count)
-    rows = [(chance.choice(["hot", "hot", "é", "it's", "${x}"]), number, chance.randrange(4)) for number in range(count)]
+    rows = [
+        (chance.choice(["hot", "hot", "é", "it's", "${x}"]), number, chance.randrange(4)) for number in range(count)
+    ]
     frame = small_frame(spark, rows, "name string, number int, amount int").repartition(5)
     result = number_rows(running_total(frame, ["name", "number"], "amount", "total"), ["name", "number"])
     totals = accumulate(row[2] for row in sorted(rows))
-    assert sorted(map(tuple, result.collect())) == [(*row, total, n) for n, (row, total) in enumerate(zip(sorted(rows), totals), 1)]
+    assert sorted(map(tuple, result.collect())) == [
+        (*row, total, n) for n, (row, total) in enumerate(zip(sorted(rows), totals), 1)
+    ]
 
 
 def test_segments_split_a_hot_key(spark):
@@ -101,7 +105,9 @@ def test_segments_split_a_hot_key(spark):
 
 def test_one_long_track(spark):
     points = sorted({(float(number // 3), *position) for number, *position in scattered(3000, 1)})
-    fixes = small_frame(spark, [("a", *point) for point in points * 2], "track string, juld double, latitude double, longitude double")
+    fixes = small_frame(
+        spark, [("a", *point) for point in points * 2], "track string, juld double, latitude double, longitude double"
+    )
     legs = [None, *(kilometres(one[1:], other[1:]) for one, other in zip(points, points[1:]))]
     lengths = accumulate(leg or 0.0 for leg in legs)
     expected = [{"point_number": n, "leg_km": leg, "track_km": km} for n, (leg, km) in enumerate(zip(legs, lengths), 1)]
@@ -110,11 +116,15 @@ def test_one_long_track(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, as_if_large, how):
-    rows = spark.range(60_000).selectExpr("CASE WHEN id < 30000 THEN 7 WHEN id < 35000 THEN NULL ELSE id END AS k", "id")
+    rows = spark.range(60_000).selectExpr(
+        "CASE WHEN id < 30000 THEN 7 WHEN id < 35000 THEN NULL ELSE id END AS k", "id"
+    )
     lookup = spark.range(0, 60_000, 7).selectExpr("id AS k", "explode(array('a', 'b')) AS v")
     joined = salted_join(rows, lookup, ["k"], "id", how)
     assert_same_rows(joined, rows_of(rows.join(lookup, "k", how)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     per_task = Counter(row["task"] for row in rows_of(joined.selectExpr("spark_partition_id() AS task")))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(per_task.values()) < 0.3 * per_task.total()
 
 
@@ -130,7 +140,9 @@ def test_tiles_pair_all_rows_once_and_spread_a_hot_key(spark):
 @pytest.mark.parametrize("radius_km", [0.1, 100.0, 25_000.0])
 def test_within_radius(spark, radius_km):
     places, points = scattered(60, 2), scattered(1500, 3)
-    pairs = [{"place_id": a[0], "point_id": b[0], "distance_km": kilometres(a[1:], b[1:])} for a in places for b in points]
+    pairs = [
+        {"place_id": a[0], "point_id": b[0], "distance_km": kilometres(a[1:], b[1:])} for a in places for b in points
+    ]
     found = within_radius(small_frame(spark, places, PLACES), small_frame(spark, points, POINTS), radius_km)
     assert_same_rows(found, [pair for pair in pairs if pair["distance_km"] <= radius_km], list(pairs[0]))
 

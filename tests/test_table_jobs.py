@@ -33,7 +33,9 @@ def test_repair_rewrites_text_as_reported(spark, awkward_dir, tmp_path):
     changes = rows_of(maintenance.repair_stored_text(spark, awkward_dir, str(tmp_path)))
     repaired = {row["stored_text"]: row["repaired_text"] for row in changes}
     for table in MAINTAINED_TABLES:
-        expected = [{name: repaired.get(value, value) for name, value in row.items()} for row in read_rows(awkward_dir, table)]
+        expected = [
+            {name: repaired.get(value, value) for name, value in row.items()} for row in read_rows(awkward_dir, table)
+        ]
         assert_same_rows(Warehouse(spark, str(tmp_path)).read(table).replace(float("nan"), None), expected)
 
 
@@ -94,7 +96,9 @@ def test_the_matrix_needs_profiles_and_floats_but_no_measurements(spark, small_d
         training.training_matrix_export(spark, copy_tables(small_dir, tmp_path, "core_profiles"))
     home = copy_tables(small_dir, tmp_path, "float_meta")
     keys = {(row["platform_number"], row["cycle_number"], None) for row in read_rows(home, "core_profiles")}
-    assert Counter(map(tuple, training.training_matrix_export(spark, home).select(LEVEL_KEY).collect())) == Counter(keys)
+    assert Counter(
+        map(tuple, training.training_matrix_export(spark, home).select(LEVEL_KEY).collect())
+    ) == Counter(keys)
     warehouse = Warehouse(spark, home)
     warehouse.commit(Replace("core_profiles", warehouse.read("core_profiles").limit(0)))
     with pytest.raises(ValueError, match="no profiles"):
@@ -104,7 +108,12 @@ def test_the_matrix_needs_profiles_and_floats_but_no_measurements(spark, small_d
 def test_inventory(spark, data_dir):
     names = {"string": "string", "int64": "bigint", "double": "double"}
     expected = [
-        {"table_name": table, "column_name": field.name, "ordinal": place, "data_type": names.get(str(field.type), "timestamp")}
+        {
+            "table_name": table,
+            "column_name": field.name,
+            "ordinal": place,
+            "data_type": names.get(str(field.type), "timestamp"),
+        }
         | {"column_count": stored.num_columns, "row_count": stored.num_rows}
         for table in STORED_TABLES
         for stored in [pq.read_table(f"{data_dir}/{table}.parquet")]
@@ -117,10 +126,15 @@ def test_report_holds_whole_stored_rows(spark, data_dir):
     report = rows_of(explore.warehouse_report(spark, data_dir))
     for table in STORED_TABLES:
         stored, shown = read_rows(data_dir, table), [row for row in report if row["table_name"] == table]
-        assert [(row["row_num"], row["table_rows"]) for row in shown] == [(n + 1, len(stored)) for n in range(min(200, len(stored)))]
+        assert [(row["row_num"], row["table_rows"]) for row in shown] == [
+            (n + 1, len(stored)) for n in range(min(200, len(stored)))
+        ]
         times = {name for row in stored for name, value in row.items() if isinstance(value, datetime)}
         parsed = [
-            {name: datetime.fromisoformat(value) if value and name in times else value for name, value in fields.items()}
+            {
+                name: datetime.fromisoformat(value) if value and name in times else value
+                for name, value in fields.items()
+            }
             for fields in (json.loads(row["row_json"]) for row in shown)
         ]
         assert Counter(tuple(row.items()) for row in parsed) <= Counter(tuple(row.items()) for row in stored)
@@ -165,12 +179,16 @@ def test_statements_that_write_are_refused(spark, small_dir, tmp_path, statement
 
 
 def test_a_query_keeps_its_order_comments_and_repeated_names(spark, small_dir):
-    result = explore.sql_over_tables(spark, small_dir, "SELECT id, id FROM range(0, 900000, 1, 4) ORDER BY 1 DESC -- drop table;")
+    result = explore.sql_over_tables(
+        spark, small_dir, "SELECT id, id FROM range(0, 900000, 1, 4) ORDER BY 1 DESC -- drop table;"
+    )
     assert result.columns == ["id", "id"]
     assert result.toDF("a", "b").toArrow().column("a").to_pylist() == list(range(899_999, -1, -1))
 
 
-@pytest.mark.parametrize(("point", "longitudes"), [((10.0, 180.0), {179.9, -179.8, 180.0, -180.0}), ((90.0, 77.0), {0.0, 10.0, -170.0})])
+@pytest.mark.parametrize(
+    ("point", "longitudes"), [((10.0, 180.0), {179.9, -179.8, 180.0, -180.0}), ((90.0, 77.0), {0.0, 10.0, -170.0})]
+)
 def test_salinity_across_the_date_line_and_the_pole(spark, awkward_dir, point, longitudes):
     matches = f"""SELECT * FROM placed JOIN levels USING (platform_number, cycle_number)
         WHERE psal IS NOT NULL AND strftime(time, '%Y-%m') = '2023-03' AND abs(latitude - {point[0]}) < 1"""

@@ -41,6 +41,14 @@ def test_old_rows_read_null_in_appended_columns(spark, warehouse):
     assert contents(after, "t") == [(1, "a", None), (2, "b", None), (3, "c", None), (4, None, 0.5)]
 
 
+def test_many_appends_are_folded_and_the_old_folders_listed(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("halocline.sources.warehouse.MAX_PARTS", 4)
+    for key in range(4, 9):
+        warehouse = warehouse.commit(Append("t", small_frame(spark, [(key, "x")], "k int, v string")))
+    assert [key for key, _ in contents(warehouse, "t")] == list(range(1, 9))
+    assert (len(warehouse.files("t").parts), len(warehouse.superseded())) == (4, 2)
+
+
 def test_patches_spare_the_table_until_a_rewrite_pays(spark, warehouse):
     original_parts, expected, rewritten = warehouse.files("t").parts, dict(contents(warehouse, "t")), []
     for key in (2, 9, 2, 1, 8):
@@ -52,6 +60,14 @@ def test_patches_spare_the_table_until_a_rewrite_pays(spark, warehouse):
     assert (rewritten[0], rewritten[-1]) == (False, True)
 
 
+def test_groups_of_a_patched_table_are_shuffled_together(spark, warehouse, as_if_large, capsys):
+    row = small_frame(spark, [(2, "new")], "k int, v string")
+    patched = warehouse.commit(Patch("t", row, row.select("k"))).read("t")
+    patched.join(warehouse.read("t"), "k", "left_semi").groupBy("k").count().explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange") < plan.index("Union")
+
+
 def test_a_branch_changes_nothing_in_its_source(spark, warehouse, tmp_path):
     before = sorted((tmp_path / "home").rglob("*"))
     branch = Warehouse.branch(spark, str(warehouse.root))
