@@ -49,22 +49,23 @@ def clean(raw: str) -> str:
 
 
 def repair(text: str) -> str:
-    r"""Undo hex escapes such as ``\x41\x42`` or ``\x4142``, then `clean`. Malformed hex is only cleaned.
+    r"""Undo hex escapes such as ``\x41\x42`` or ``\x4142``, then `clean`. Malformed hex is only cleaned."""
+    return f"{repair_each(f'array({text})')}[0]"
 
-    Most quality flags of most levels are escaped, so well-formed values take a path without patterns
-    or trimming. The general path stands in a lambda, which keeps it out of Spark's generated code:
-    inlined for a few columns, it makes a method too large for the JVM to compile.
-    """
 
-    def digits(value: str) -> str:
-        return _replace(value, {HEX_MARK: ""})
+def repair_each(texts: str) -> str:
+    """`repair` every text of an array, so that one expression can serve all columns of a wide table.
 
-    paired = f"coalesce(if(octet_length({text}) & 1 = 0, string(unhex({digits(text)})), NULL), '')"
-    well_formed = f"if(startswith({text}, {literal(HEX_MARK)}), {paired}, {text})"
-    is_escaped = f"startswith(odd, {literal(HEX_MARK)}) AND {digits('odd')} RLIKE {literal(_WHOLE_HEX_PAIRS)}"
-    raw = f"if({is_escaped}, unhex(regexp_replace({digits('odd')}, {literal(r'\s')}, '')), binary(odd))"
-    general = f"transform(transform(array({text}), odd -> {raw}), bytes -> {clean('bytes')})[0]"
-    return f"if(NOT ({_has_visible_ends(well_formed)} AND is_valid_utf8({well_formed})), {general}, {well_formed})"
+    Most quality flags of most levels are escaped, so well-formed values pass without patterns or trimming.
+    """
+    digits = _replace("stored", {HEX_MARK: ""})
+    unescaped = f"""coalesce(
+        if(octet_length(stored) & 1 = 0, unhex({digits}), NULL),
+        if({digits} RLIKE {literal(_WHOLE_HEX_PAIRS)}, unhex(regexp_replace({digits}, {literal(r"\s")}, '')), NULL),
+        binary(stored))"""
+    decoded = f"transform({texts}, stored -> if(startswith(stored, {literal(HEX_MARK)}), string({unescaped}), stored))"
+    is_clean = f"plain IS NULL OR is_valid_utf8(plain) AND {_has_visible_ends('plain')}"
+    return f"transform({decoded}, plain -> if({is_clean}, plain, {clean('plain')}))"
 
 
 def _has_visible_ends(text: str) -> str:

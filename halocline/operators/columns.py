@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from halocline.functions.missing import is_floating, nan_to_null
 from halocline.functions.sql import literal, quoted
-from halocline.functions.text import repair
+from halocline.functions.text import repair_each
 
 _MORE_PARTITIONS_THAN_ANY_INPUT = 10_000_000
 
@@ -32,7 +32,11 @@ def without_nans(frame: DataFrame) -> DataFrame:
 
 def with_repaired_text(frame: DataFrame, leave: Iterable[str] = ()) -> DataFrame:
     """Repair every text column but those to ``leave``."""
-    return derive(frame, **{name: repair(quoted(name)) for name in text_columns(frame) if name not in leave})
+    names = [name for name in text_columns(frame) if name not in leave]
+    if not names:
+        return frame
+    together = derive(frame, __texts=repair_each(f"array({', '.join(map(quoted, names))})"))
+    return derive(together, **{name: f"__texts[{place}]" for place, name in enumerate(names)}).drop("__texts")
 
 
 def with_optional(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:

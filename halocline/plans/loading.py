@@ -10,7 +10,7 @@ Only counts and column names reach the coordinating process.
 """
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -22,7 +22,16 @@ from halocline.operators.columns import derive, stack
 from halocline.operators.inspection import BEFORE_THE_LOAD, Arrival, inspect_files, with_faults, with_status
 from halocline.operators.skew import salted_join
 from halocline.plans.upsert import holds_old_versions, upsert
-from halocline.runtime import Keep, broadcast_if_few, collect_bounded, concurrently, materialize, scratch, small_frame
+from halocline.runtime import (
+    Keep,
+    broadcast_if_few,
+    collect_bounded,
+    concurrently,
+    materialize,
+    scratch,
+    small_frame,
+    together,
+)
 from halocline.schema import FILE_KINDS, KEY_TYPES, LEDGER, PROFILE_KEY, SOURCE_FILE, TABLE_KEYS, FileKind
 from halocline.sources.deliveries import LAST_FILE_ID, of_kinds, spread_files
 from halocline.sources.netcdf import decode
@@ -82,7 +91,9 @@ class Load:
         self._deliveries = deliveries if set(kinds) == set(FILE_KINDS) else of_kinds(deliveries, kinds)
         self._run_time = literal(run_time or datetime.now(UTC))
         self.tables = [table for table in TABLE_KEYS if self._kinds_of(table)]
-        self._files, self._stored_types = self._together(lambda: keep(self._inspect(by_kind)), self._read_types)
+        self._files, self._stored_types = together(
+            self._spark, lambda: keep(self._inspect(by_kind)), self._read_types
+        )
 
         # A new number column makes later files with text there unsound, and that may change which file
         # is the first to bring another column. So judge again until nothing moves; usually once is enough.
@@ -97,7 +108,7 @@ class Load:
             assumed = contested
             self._judged = with_faults(self._files, stored_numbers | assumed)
             self.report = keep(self._decide().hint("rebalance"))
-            self.counts, self._offered = self._together(self._count, self._find_columns)
+            self.counts, self._offered = together(self._spark, self._count, self._find_columns)
             self.new_columns = [one for one in self._offered if one.name not in self._stored_types[one.table]]
             contested = {
                 (column.table, column.name): column.arrival
@@ -299,9 +310,6 @@ class Load:
     def _total(self, figure: str, *statuses: str) -> int:
         return sum(row[figure] for row in self.counts if row.status in statuses)
 
-    def _together(self, *steps: Callable) -> list:
-        return concurrently(self._spark, lambda step: step(), steps)
-
 
 def load(
     warehouse: Warehouse,

@@ -46,7 +46,8 @@ WITH characters AS (
                       if(longitude::TEXT LIKE '%nan', NULL, longitude) AS longitude),
            CASE WHEN juld >= 0 AND juld < 99999 THEN TIMESTAMP '1950-01-01' + to_days(try_cast(floor(juld) AS INT))
                + to_microseconds(try_cast(round((juld - floor(juld)) * 86400e6) AS BIGINT)) END AS time,
-           CASE WHEN abs(latitude) <= 90 AND abs(longitude) <= 180 THEN [
+           CASE WHEN abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude + longitude)::TEXT NOT LIKE '%nan'
+           THEN [
                cos(radians(latitude)) * cos(radians(longitude)), cos(radians(latitude)) * sin(radians(longitude)),
                sin(radians(latitude))] END AS xyz,
            1 = row_number() OVER (PARTITION BY table_name, platform_number, cycle_number
@@ -68,7 +69,8 @@ WITH characters AS (
     WHERE temp IS NOT NULL AND pres IS NOT NULL AND platform_number IN (SELECT platform_number FROM float_meta)
 ), requests AS (
     SELECT DISTINCT * REPLACE (if(pressure::TEXT LIKE '%nan', NULL, pressure) AS pressure),
-           CASE WHEN abs(latitude) <= 90 AND abs(longitude) <= 180 THEN [
+           CASE WHEN abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude + longitude)::TEXT NOT LIKE '%nan'
+           THEN [
                cos(radians(latitude)) * cos(radians(longitude)), cos(radians(latitude)) * sin(radians(longitude)),
                sin(radians(latitude))] END AS xyz
     FROM user_requests

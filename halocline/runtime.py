@@ -123,6 +123,11 @@ def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Ite
         return [job.result() for job in running]
 
 
+def together(spark: SparkSession, *actions: Callable) -> list:
+    """Run different Spark actions at the same time, and return their results in order."""
+    return concurrently(spark, lambda action: action(), actions)
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect rows that decide a schema or a plan, failing rather than truncating if there are too many."""
     rows = frame.limit(limit + 1).collect()
