@@ -37,6 +37,12 @@ def literals(values: Iterable) -> str:
     return ", ".join(map(literal, values))
 
 
+def is_one_of(value: str, choices: Iterable) -> str:
+    """``value IN (...)``, which SQL cannot say of no choices at all."""
+    listed = literals(choices)
+    return f"({value} IN ({listed}))" if listed else "false"
+
+
 def named(**expressions: str) -> list[Column]:
     """Expressions as columns with the given names, for ``select``, ``groupBy`` and ``agg``."""
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]

@@ -54,18 +54,26 @@ def repair(text: str) -> str:
 
 
 def repair_each(texts: str) -> str:
-    """`repair` every text of an array, so that one expression can serve all columns of a wide table.
+    """`repair` every text of an array, so that one expression can serve all columns of a wide table."""
+    digits = _replace("stored", {HEX_MARK: ""})
+    is_escaped = f"startswith(stored, {literal(HEX_MARK)}) AND {digits} RLIKE {literal(_WHOLE_HEX_PAIRS)}"
+    unescaped = f"unhex(regexp_replace({digits}, {literal(r'\s')}, ''))"
+    raws = f"transform({texts}, stored -> if({is_escaped}, {unescaped}, binary(stored)))"
+    return f"transform({raws}, raw -> {clean('raw')})"
+
+
+def quick_repair(text: str) -> str:
+    """A cheap attempt at `repair` that knows only well-formed hex and plain spaces.
 
-    Most quality flags of most levels are escaped, so well-formed values pass without patterns or trimming.
+    It is right wherever its result `is_clean`. Other hex gives a NUL, which never is.
     """
-    digits = _replace("stored", {HEX_MARK: ""})
-    unescaped = f"""coalesce(
-        if(octet_length(stored) & 1 = 0, unhex({digits}), NULL),
-        if({digits} RLIKE {literal(_WHOLE_HEX_PAIRS)}, unhex(regexp_replace({digits}, {literal(r"\s")}, '')), NULL),
-        binary(stored))"""
-    decoded = f"transform({texts}, stored -> if(startswith(stored, {literal(HEX_MARK)}), string({unescaped}), stored))"
-    is_clean = f"plain IS NULL OR is_valid_utf8(plain) AND {_has_visible_ends('plain')}"
-    return f"transform({decoded}, plain -> if({is_clean}, plain, {clean('plain')}))"
+    paired = f"if(octet_length({text}) & 1 = 0, string(unhex({_replace(text, {HEX_MARK: ''})})), NULL)"
+    return f"trim(if(startswith({text}, {literal(HEX_MARK)}), coalesce({paired}, chr(0)), {text}))"
+
+
+def is_clean(text: str) -> str:
+    """Whether it is obvious that `clean` would change nothing."""
+    return f"(({text} = '' OR is_valid_utf8({text}) AND {_has_visible_ends(text)}) IS NOT FALSE)"
 
 
 def _has_visible_ends(text: str) -> str:

@@ -21,7 +21,7 @@ MAX_BINS = 64
 ROUNDS_WITHOUT_VALIDATION = 10
 
 # Every level of every tree is a Spark job, so tasks should not be tiny.
-CELLS_PER_TASK = 40_000
+CELLS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,9 @@ class GriddedExamples:
 
         If either part is empty, all examples train, for a few fixed rounds.
         """
-        cells = with_feature_vector(self._spread_cells, features)
+        # Hundreds of jobs follow, and each would otherwise carry the whole query plan in its tasks.
+        cells = with_feature_vector(self._spread_cells, features).select("features", "label", "weight", "validates")
+        cells = cells.checkpoint()
         trees = GBTRegressor(
             maxDepth=boosting.depth, stepSize=boosting.step, maxBins=MAX_BINS, weightCol="weight", seed=1
         )

@@ -1,6 +1,6 @@
 """Steps that treat all columns of a table alike, finding them at run time."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 from itertools import count
 
@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from halocline.functions.missing import is_floating, nan_to_null
 from halocline.functions.sql import literal, quoted
-from halocline.functions.text import repair_each
+from halocline.functions.text import is_clean, quick_repair, repair_each
 
 _MORE_PARTITIONS_THAN_ANY_INPUT = 10_000_000
 
@@ -30,13 +30,19 @@ def without_nans(frame: DataFrame) -> DataFrame:
     return derive(frame, **{name: nan_to_null(quoted(name)) for name in floating})
 
 
-def with_repaired_text(frame: DataFrame, leave: Iterable[str] = ()) -> DataFrame:
-    """Repair every text column but those to ``leave``."""
-    names = [name for name in text_columns(frame) if name not in leave]
-    if not names:
+def with_repaired_text(frame: DataFrame, leave: Collection[str] = ()) -> DataFrame:
+    """Repair every text column but those to ``leave``.
+
+    Most quality flags of most levels are escaped but well-formed, so only rows with some other fault take the slow way.
+    """
+    quick = {name: f"__quick_{place}" for place, name in enumerate(text_columns(frame)) if name not in leave}
+    if not quick:
         return frame
-    together = derive(frame, __texts=repair_each(f"array({', '.join(map(quoted, names))})"))
-    return derive(together, **{name: f"__texts[{place}]" for place, name in enumerate(names)}).drop("__texts")
+    attempted = derive(frame, **{attempt: quick_repair(quoted(name)) for name, attempt in quick.items()})
+    thorough = repair_each(f"array({', '.join(map(quoted, quick))})")
+    checked = derive(attempted, __slow=f"if({' AND '.join(map(is_clean, quick.values()))}, NULL, {thorough})")
+    repaired = {name: f"coalesce(__slow[{place}], {attempt})" for place, (name, attempt) in enumerate(quick.items())}
+    return derive(checked, **repaired).drop("__slow", *quick.values())
 
 
 def with_optional(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -87,14 +87,14 @@ def with_faults(inspected: DataFrame, number_columns: Mapping[tuple[str, str], A
     return derive(derive(inspected, fault=fault), reason="fault[0]", message="fault[1]").drop("fault")
 
 
-def with_status(judged: DataFrame) -> DataFrame:
+def with_status(checked: DataFrame) -> DataFrame:
     """Add what becomes of each file if they are loaded one after another, by ``arrival``.
 
     A name that is not ``known`` from earlier loads goes to its first sound file. Files of that name
     before it have 'failed', and those after it are 'skipped'. One aggregation and one join decide this.
     """
     firsts = (
-        judged.where("kind IS NOT NULL AND NOT known AND reason IS NULL")
+        checked.where("kind IS NOT NULL AND NOT known AND reason IS NULL")
         .groupBy("filename")
         .agg(*named(first_sound="min(arrival)"))
     )
@@ -103,7 +103,7 @@ def with_status(judged: DataFrame) -> DataFrame:
         WHEN known OR arrival > first_sound THEN 'skipped'
         WHEN reason IS NOT NULL THEN 'failed'
         ELSE 'loaded' END"""
-    return derive(salted_join(judged, firsts, ["filename"], "file_id", "left"), status=status).drop("first_sound")
+    return derive(salted_join(checked, firsts, ["filename"], "file_id", "left"), status=status).drop("first_sound")
 
 
 def _with_free_text_replaced() -> str:

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed partition only when both sides come straight from a shuffle, and
-judges it by its bytes. These cover the other cases: a side that was just grouped by the key, and
+measures it by its bytes. These cover the other cases: a side that was just grouped by the key, and
 many-to-many work whose cost is in the pairs.
 """
 

@@ -26,6 +26,16 @@ PREVIEW_ROWS = 20
 LISTING_ROWS = 50
 REPORT_ROWS = 200
 
+# Other names by which SQL may refer to the stored tables.
+SHORT_NAMES = {
+    "float_meta": "meta",
+    "core_profiles": "profiles",
+    "bgc_profiles": "sprof",
+    "float_tech": "tech",
+    "trajectories": "rtraj",
+    LEDGER: "processedfiles",
+}
+
 # A table is previewed in the order of those of these columns that it has.
 _PREVIEW_ORDER = [*LEVEL_KEY, "level_index", "history_index", "parameter", "row_id", "filename", "juld"]
 
@@ -62,13 +72,14 @@ def sql_over_tables(spark: SparkSession, data_dir: str, sql: str = PROJECT_HOLDI
 
 
 def run_sql(warehouse: Warehouse, sql: str) -> DataFrame:
-    """Register the stored tables as views and return a query's result. Any other statement is refused.
+    """Register stored and derived tables as views and return a query's result. Any other statement is refused.
 
     In Spark's grammar only a query may stand in parentheses, so Spark's own parser does the refusing,
     before anything runs. This guards against mistakes; it does not replace access control.
     """
-    for name, table in warehouse.read_existing(STORED_TABLES).items():
-        table.createOrReplaceTempView(name)
+    for name, table in warehouse.read_existing({*STORED_TABLES, *warehouse.written_tables()}).items():
+        for view in {name, SHORT_NAMES.get(name, name)}:
+            table.createOrReplaceTempView(view)
     try:
         return warehouse.spark.sql(f"(\n{sql.strip().rstrip(';')}\n)")
     except ParseException as error:

@@ -13,9 +13,11 @@ from halocline.operators.columns import stack_by_table
 from halocline.operators.numbering import number_rows
 from halocline.operators.skew import salted_join
 from halocline.plans import views
-from halocline.plans.loading import ARCHIVE, QUARANTINE, REPORT, SCHEMA_CHANGE_COLUMNS, SCHEMA_CHANGES, Load, load
+from halocline.plans.batch import Batch
+from halocline.plans.loading import REPORT, SCHEMA_CHANGE_COLUMNS, SCHEMA_CHANGES, load, stage_batch
 from halocline.runtime import scratch
 from halocline.schema import (
+    ARCHIVE,
     FILE_KINDS,
     LEDGER,
     LEVEL_KEY,
@@ -23,6 +25,7 @@ from halocline.schema import (
     PROF,
     PROFILE_KEY,
     PROFILE_KINDS,
+    QUARANTINE,
     RTRAJ,
     SOURCE_FILE,
     SPROF,
@@ -213,8 +216,8 @@ def ingest_restart(
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     with scratch(spark) as keep:
-        interrupted = Load(warehouse, read_deliveries(warehouse, drop_dir), [RTRAJ], run_time=run_time, keep=keep)
-        interrupted.stage(["trajectories"])
+        interrupted = Batch(warehouse, read_deliveries(warehouse, drop_dir), [RTRAJ], keep=keep)
+        stage_batch(interrupted, run_time, tables_only=True)
     _load(spark, data_dir, str(warehouse.root), drop_dir, run_time)
     replayed = _load(spark, data_dir, str(warehouse.root), drop_dir, run_time)
     tables = replayed.read_existing(table for table in STORED_TABLES if table != LEDGER)
@@ -227,7 +230,7 @@ def ingest_batch_summary(
 ) -> DataFrame:
     """Report, per batch of files and kind, how many a load takes, skips or fails, and their rows. Changes nothing."""
     warehouse = Warehouse(spark, data_dir)
-    report = Load(warehouse, read_deliveries(warehouse, drop_dir)).report
+    report = Batch(warehouse, read_deliveries(warehouse, drop_dir)).report
     return (
         number_rows(report.where("kind IS NOT NULL"), ["arrival"])
         .groupBy(*named(batch_number=f"(row_num - 1) DIV {files_per_batch:d} + 1"), "kind")

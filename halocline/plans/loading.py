@@ -1,315 +1,27 @@
-"""Loading a batch of delivered files into the warehouse.
-
-The outcome is that of loading the files one by one, but the work is set-based:
-
-1. files whose name is not in the ledger are decoded once, into a scratch table;
-2. its narrow columns decide each file's status, and which columns the tables gain;
-3. every table's change is written side by side, and one commit publishes them with the ledger.
-
-Only counts and column names reach the coordinating process.
-"""
+"""Writing a `Batch` to the warehouse: tables, ledger, archive and quarantine side by side, and then one commit."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from halocline.functions.sql import literal, literals, named, quoted
-from halocline.operators.arrays import as_numbers, as_texts, convert, explode_cells, repeat_each
-from halocline.operators.columns import derive, stack
-from halocline.operators.inspection import BEFORE_THE_LOAD, Arrival, inspect_files, with_faults, with_status
-from halocline.operators.skew import salted_join
+from halocline.functions.sql import is_one_of, literal
+from halocline.operators.columns import derive
+from halocline.plans.batch import Batch
 from halocline.plans.upsert import holds_old_versions, upsert
-from halocline.runtime import (
-    Keep,
-    broadcast_if_few,
-    collect_bounded,
-    concurrently,
-    materialize,
-    scratch,
-    small_frame,
-    together,
-)
-from halocline.schema import FILE_KINDS, KEY_TYPES, LEDGER, PROFILE_KEY, SOURCE_FILE, TABLE_KEYS, FileKind
-from halocline.sources.deliveries import LAST_FILE_ID, of_kinds, spread_files
-from halocline.sources.netcdf import decode
+from halocline.runtime import broadcast_if_few, concurrently, scratch, small_frame
+from halocline.schema import ARCHIVE, FILE_KINDS, LEDGER, PROFILE_KEY, QUARANTINE, SOURCE_FILE, TABLE_KEYS, FileKind
+from halocline.sources.deliveries import LAST_FILE_ID
 from halocline.sources.warehouse import Append, Change, Replace, TableFiles, Warehouse
 
 log = logging.getLogger(__name__)
 
 REPORT = "load_report"
-ARCHIVE = "file_archive"
-QUARANTINE = "quarantine"
 SCHEMA_CHANGES = "schema_changes"
 SCHEMA_CHANGE_COLUMNS = "table_name string, column_name string, data_type string, first_file_id bigint"
 
-MAX_COLUMNS = 20_000
-MIN_ROWS_PER_TASK = 25_000
-
-# What makes a delivery the very one that an earlier load has put away.
-_IDENTITY = ["folder", "filename", "modified_at", "digest"]
-_LABELS = ["file_id", *_IDENTITY, "kind", "arrival", "known"]
-
-
-class OfferedColumn(NamedTuple):
-    """A column that loaded files bring, with the first such file and the type that it has there."""
-
-    arrival: Arrival
-    table: str
-    name: str
-    data_type: str
-    meets_text: bool
-
-
-class Load:
-    """A batch of deliveries, judged against a warehouse but not yet written to it.
-
-    Args:
-        kinds: The kinds of file to load. Unless it is all of them, other deliveries are left alone.
-        by_kind: Load kind after kind, so that descriptions precede profiles; otherwise purely by ``file_id``.
-        run_time: The time recorded in the ledger and on new floats; by default now.
-        keep: Where intermediate results go; they must last as long as the report or rows are used.
-
-    Attributes:
-        report: One row per delivery with its ``status``, ``record_rows`` and ``level_rows``, and any fault.
-        counts: The report summed up by kind and status.
-        new_columns: The columns that the tables gain, in the order in which they do.
-    """
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        deliveries: DataFrame,
-        kinds: Collection[FileKind] = FILE_KINDS,
-        by_kind: bool = True,
-        run_time: datetime | None = None,
-        keep: Keep = materialize,
-    ):
-        self._warehouse, self._spark, self._kinds = warehouse, warehouse.spark, kinds
-        self._deliveries = deliveries if set(kinds) == set(FILE_KINDS) else of_kinds(deliveries, kinds)
-        self._run_time = literal(run_time or datetime.now(UTC))
-        self.tables = [table for table in TABLE_KEYS if self._kinds_of(table)]
-        self._files, self._stored_types = together(
-            self._spark, lambda: keep(self._inspect(by_kind)), self._read_types
-        )
-
-        # A new number column makes later files with text there unsound, and that may change which file
-        # is the first to bring another column. So judge again until nothing moves; usually once is enough.
-        stored_numbers = {
-            (table, name): BEFORE_THE_LOAD
-            for table, types in self._stored_types.items()
-            for name, data_type in types.items()
-            if data_type != "string"
-        }
-        assumed, contested = None, {}
-        while contested != assumed:
-            assumed = contested
-            self._judged = with_faults(self._files, stored_numbers | assumed)
-            self.report = keep(self._decide().hint("rebalance"))
-            self.counts, self._offered = together(self._spark, self._count, self._find_columns)
-            self.new_columns = [one for one in self._offered if one.name not in self._stored_types[one.table]]
-            contested = {
-                (column.table, column.name): column.arrival
-                for column in self.new_columns
-                if column.meets_text and column.data_type != "string"
-            }
-
-    def stage(self, tables: Collection[str] | None = None) -> dict[str, TableFiles]:
-        """Write the changes to the given tables, by default to all, without publishing them."""
-        wanted = [*self.tables, LEDGER, ARCHIVE, QUARANTINE, SCHEMA_CHANGES, REPORT] if tables is None else tables
-
-        def write(table: str) -> TableFiles | None:
-            change = self._change(table)
-            return change and self._warehouse.write(change)
-
-        return {table: files for table, files in zip(wanted, concurrently(self._spark, write, wanted)) if files}
-
-    def notes(self) -> dict:
-        """What to record with the commit: the batch's counts, and the last ``file_id`` handed out."""
-        last_id = max([self._warehouse.notes.get(LAST_FILE_ID, 0), *(row.last_id for row in self.counts)])
-        counts = [{name: row[name] for name in ("kind", "status", "files", "rows_loaded")} for row in self.counts]
-        return {LAST_FILE_ID: last_id, "last_load": counts}
-
-    def profile_keys(self, table: str) -> DataFrame:
-        """The ``file_id``, float and cycle of every loaded record that feeds a table."""
-        keys = {"platform_number": "floats", "cycle_number": "cycles"}
-        return explode_cells(self._loaded(table), {"__record": "record_count"}, keys, ["file_id"]).drop("__record")
-
-    def rows(self, table: str) -> DataFrame:
-        """The rows that the loaded files hold for a table, in the table's types.
-
-        Each also has its `SOURCE_FILE`, its ``__order`` in the load, and in ``__carried`` a flag per
-        column of `columns` that says whether its file has that column.
-        """
-        columns = self.columns(table)
-        if table == "measurements":
-            part, shape = "levels", {"__record": "record_count", "n_levels": "level_count"}
-            keys = [repeat_each(values, "level_count") for values in ("floats", "cycles")]
-        else:
-            part, shape, keys = "records", {"__record": "record_count"}, ["floats", "cycles"]
-        text_names = literals(["", *(name for name, data_type in columns.items() if data_type == "string")])
-        files = self._loaded(table).selectExpr(
-            *("record_count", "level_count", "floats", "cycles"),
-            f"file_id AS {SOURCE_FILE}",
-            f"{self._first_order()} AS __first_order",
-            f"array({', '.join(f'map_contains_key({part}, {literal(name)})' for name in columns)}) AS __carried",
-            f"""transform_values({part}, (name, v) -> struct(
-                if(name IN ({text_names}), {as_texts("v")}, NULL) AS texts,
-                if(name IN ({text_names}), NULL, {as_numbers("v")}) AS numbers)) AS typed""",
-        )
-        arrays = dict(zip(TABLE_KEYS[table], keys)) | {
-            name: f"typed[{literal(name)}].{'texts' if data_type == 'string' else 'numbers'}"
-            for name, data_type in columns.items()
-        }
-        types = {name: self._stored_types[table][name] for name in TABLE_KEYS[table]} | columns
-        return explode_cells(files, shape, arrays, [SOURCE_FILE, "__first_order", "__carried"]).selectExpr(
-            *(f"{convert(quoted(name), data_type)} AS {quoted(name)}" for name, data_type in types.items()),
-            SOURCE_FILE,
-            "__first_order + __record AS __order",
-            "__carried",
-        )
-
-    def columns(self, table: str) -> dict[str, str]:
-        """The columns besides the key that loaded files bring to a table, with their types there."""
-        return {
-            column.name: self._stored_types[table].get(column.name, column.data_type)
-            for column in self._offered
-            if column.table == table and column.name not in TABLE_KEYS[table]
-        }
-
-    def _inspect(self, by_kind: bool) -> DataFrame:
-        ledger = self._warehouse.read(LEDGER, if_absent="filename string").selectExpr("filename", "true AS known")
-        rank = f"int(array_position(array({literals(kind.name for kind in FILE_KINDS)}), kind))" if by_kind else "0"
-        files = salted_join(spread_files(self._deliveries), ledger, ["filename"], "file_id", "left")
-        files = derive(
-            files,
-            digest="xxhash64(content)",
-            arrival=f"struct({rank} AS rank, file_id)",
-            known="known IS TRUE",
-            content="if(kind IS NULL OR known IS TRUE, NULL, content)",
-        )
-        return inspect_files(decode(files.select(*_LABELS, "content")), _LABELS)
-
-    def _read_types(self) -> dict[str, dict[str, str]]:
-        stored = self._warehouse.read_existing(self.tables)
-        return {
-            table: dict(stored[table].dtypes) if table in stored else {key: KEY_TYPES[key] for key in TABLE_KEYS[table]}
-            for table in self.tables
-        }
-
-    def _decide(self) -> DataFrame:
-        report = with_status(self._judged).selectExpr(
-            *_LABELS,
-            *("status", "reason", "message", "record_count", "offered"),
-            "if(status = 'loaded', record_rows, 0) AS record_rows",
-            "if(status = 'loaded', record_rows * level_count, 0) AS level_rows",
-            "status = 'skipped' AND NOT known AND reason IS NULL AS superseded",
-        )
-        earlier = self._warehouse.read_existing([ARCHIVE, QUARANTINE]).values()
-        if not earlier:
-            return derive(report, put_away="false")
-        put_away = derive(stack(table.select(_IDENTITY) for table in earlier).distinct(), put_away="true")
-        checked = salted_join(report, put_away, _IDENTITY, "file_id", "left")
-        return derive(checked, put_away="put_away IS TRUE AND status != 'loaded'")
-
-    def _count(self) -> list[Row]:
-        figures = named(
-            files="count(*)",
-            rows_loaded="sum(record_rows + level_rows)",
-            record_rows="sum(record_rows)",
-            to_put_away="count_if(NOT put_away)",
-            superseded="count_if(superseded)",
-            first_id="min(file_id)",
-            last_id="max(file_id)",
-            most_records="max(record_count)",
-        )
-        return sorted(self.report.groupBy("kind", "status").agg(*figures).collect(), key=str)
-
-    def _find_columns(self) -> list[OfferedColumn]:
-        offered = (
-            self.report.selectExpr("status", "arrival.*", "inline(offered)")
-            .groupBy("table_name", "name", "type", "rank")
-            .agg(*named(file_id="min(if(status = 'loaded', file_id, NULL))", has_text="any(non_numeric)"))
-        )
-        rows = collect_bounded(offered, MAX_COLUMNS, "different variables in one load")
-        with_text = {(row.table_name, row.name) for row in rows if row.has_text}
-        firsts = {}
-        for row in sorted((row for row in rows if row.file_id is not None), key=lambda row: (row.rank, row.file_id)):
-            column = row.table_name, row.name
-            firsts.setdefault(column, OfferedColumn((row.rank, row.file_id), *column, row.type, column in with_text))
-        return sorted(firsts.values())
-
-    def _change(self, table: str) -> Change | None:
-        if table == REPORT:
-            shown = "file_id", "folder", "filename", "kind", "status", "record_rows", "level_rows"
-            return Replace(table, self.report.select(*shown))
-        if table == LEDGER:
-            names = self.report.where("status = 'loaded'").selectExpr("filename", f"{self._run_time} AS processed_at")
-            return Append(table, names) if self._total("files", "loaded") or not self._warehouse.has(table) else None
-        if table == ARCHIVE:
-            return self._put_away(table, ("loaded", "skipped"), ["status"], folders_by="kind")
-        if table == QUARANTINE:
-            return self._put_away(table, ("failed",), ["reason", "message"])
-        if table == SCHEMA_CHANGES:
-            added = [(one.table, one.name, one.data_type, one.arrival[1]) for one in self.new_columns]
-            return Append(table, small_frame(self._spark, added, SCHEMA_CHANGE_COLUMNS)) if added else None
-        return self._merge(table)
-
-    def _merge(self, table: str) -> Change | None:
-        record_rows = sum(row.record_rows for row in self.counts if row.kind in self._kinds_of(table))
-        if not record_rows and not holds_old_versions(self._warehouse, table):
-            return None
-        rows, names = self.rows(table), list(self.columns(table))
-        if not TABLE_KEYS[table]:
-            return Append(table, rows.drop("__order", "__carried"))
-        stamps = {"last_updated": self._run_time} if table == "float_meta" else {}
-        touched = self.profile_keys(table).select([name for name in PROFILE_KEY if name in TABLE_KEYS[table]])
-        return upsert(
-            self._warehouse,
-            table,
-            derive(rows, **stamps),
-            broadcast_if_few(touched.distinct(), record_rows),
-            columns=[*names, *stamps, SOURCE_FILE],
-            order="__order",
-            carried={name: f"__carried[{place}]" for place, name in enumerate(names)},
-            insert_only=list(stamps),
-        )
-
-    def _put_away(
-        self, table: str, statuses: tuple[str, ...], details: list[str], folders_by: str | None = None
-    ) -> Change | None:
-        """Copy files with their bytes into the archive or quarantine. The originals stay where they are."""
-        count = self._total("to_put_away", *statuses)
-        if not count:
-            return None
-        chosen = self.report.where(f"status IN ({literals(statuses)}) AND NOT put_away")
-        files = self._deliveries.join(broadcast_if_few(chosen.select("file_id", "digest", *details), count), "file_id")
-        return Append(table, derive(files, stored_at=self._run_time), folders_by)
-
-    def _loaded(self, table: str) -> DataFrame:
-        """The loaded files that feed a table. Taking out the few superseded ones spares their arrays a shuffle."""
-        sound = self._judged.where(f"kind IN ({literals(self._kinds_of(table))}) AND NOT known AND reason IS NULL")
-        rows = self._total("rows_loaded" if table == "measurements" else "record_rows", "loaded")
-        sound = sound.coalesce(1 + max(rows, self._total("files", "skipped", "failed")) // MIN_ROWS_PER_TASK)
-        count = self._total("superseded", "skipped")
-        superseded = broadcast_if_few(self.report.where("superseded").select("file_id"), count)
-        return sound.join(superseded, "file_id", "left_anti") if count else sound
-
-    def _first_order(self) -> str:
-        """One bigint per file that rises with its arrival and leaves room to number its records."""
-        first_id = min((row.first_id for row in self.counts), default=0)
-        id_span = max((row.last_id for row in self.counts), default=0) - first_id + 1
-        most_records = max((row.most_records for row in self.counts), default=0)
-        return f"(arrival.rank * {id_span}L + (file_id - ({first_id}L))) * {most_records}"
-
-    def _kinds_of(self, table: str) -> list[str]:
-        return [k.name for k in self._kinds if k.table == table or (k.has_levels and table == "measurements")]
-
-    def _total(self, figure: str, *statuses: str) -> int:
-        return sum(row[figure] for row in self.counts if row.status in statuses)
-
 
 def load(
     warehouse: Warehouse,
@@ -318,15 +30,91 @@ def load(
     by_kind: bool = True,
     run_time: datetime | None = None,
 ) -> Warehouse:
-    """Load deliveries and return the warehouse afterwards. See `Load` for the arguments.
+    """Load deliveries and return the warehouse afterwards. See `Batch` for ``kinds`` and ``by_kind``.
 
-    Tables, ledger, archive and quarantine change in one commit. A load that stops before it has
-    changed nothing and can simply be run again; one that is repeated after it loads nothing.
+    A load that stops before its commit has changed nothing and can simply be run again; one that is
+    repeated after it loads nothing. ``run_time``, by default now, goes into the ledger and on new floats.
     """
     with scratch(warehouse.spark) as keep:
-        batch = Load(warehouse, deliveries, kinds, by_kind, run_time, keep)
-        after = warehouse.publish(batch.stage(), batch.notes())
+        batch = Batch(warehouse, deliveries, kinds, by_kind, keep)
+        after = warehouse.publish(stage_batch(batch, run_time or datetime.now(UTC)), batch_notes(batch))
     for row in batch.counts:
         kind = row.kind or "other"
         log.info("Commit %d: %d %s files %s, %d rows", after.version, row.files, kind, row.status, row.rows_loaded)
     return after
+
+
+def stage_batch(batch: Batch, run_time: datetime, tables_only: bool = False) -> dict[str, TableFiles]:
+    """Write a batch's changes without publishing them; with ``tables_only``, nothing about the files themselves."""
+    now = literal(run_time)
+    changes = [partial(_table_change, batch, table, now) for table in batch.tables]
+    if not tables_only:
+        changes += [
+            partial(_ledger_change, batch, now),
+            partial(_put_away, batch, now, ARCHIVE, ["loaded", "skipped"], details=["status"], folders_by="kind"),
+            partial(_put_away, batch, now, QUARANTINE, ["failed"], details=["reason", "message"]),
+            partial(_schema_change, batch),
+            partial(_report_change, batch),
+        ]
+
+    def write(plan_change: Callable[[], Change | None]) -> tuple[str, TableFiles] | None:
+        change = plan_change()
+        return change and (change.table, batch.warehouse.write(change))
+
+    return dict(filter(None, concurrently(batch.warehouse.spark, write, changes)))
+
+
+def batch_notes(batch: Batch) -> dict:
+    """What to record with the commit: the batch's counts, and the last ``file_id`` handed out."""
+    last_id = max([batch.warehouse.notes.get(LAST_FILE_ID, 0), *(row.last_id for row in batch.counts)])
+    counts = [{name: row[name] for name in ("kind", "status", "files", "rows_loaded")} for row in batch.counts]
+    return {LAST_FILE_ID: last_id, "last_load": counts}
+
+
+def _table_change(batch: Batch, table: str, now: str) -> Change | None:
+    record_rows = batch.total("record_rows", "loaded", table=table)
+    if not record_rows and not holds_old_versions(batch.warehouse, table):
+        return None
+    rows, names = batch.rows(table), list(batch.columns(table))
+    if not TABLE_KEYS[table]:
+        return Append(table, rows.drop("__order", "__carried"))
+    stamps = {"last_updated": now} if table == "float_meta" else {}
+    touched = batch.profile_keys(table).select([name for name in PROFILE_KEY if name in TABLE_KEYS[table]])
+    return upsert(
+        batch.warehouse,
+        table,
+        derive(rows, **stamps),
+        broadcast_if_few(touched.distinct(), record_rows),
+        columns=[*names, *stamps, SOURCE_FILE],
+        order="__order",
+        carried={name: f"__carried[{place}]" for place, name in enumerate(names)},
+        insert_only=list(stamps),
+    )
+
+
+def _ledger_change(batch: Batch, now: str) -> Change | None:
+    if not batch.total("files", "loaded") and batch.warehouse.has(LEDGER):
+        return None
+    return Append(LEDGER, batch.report.where("status = 'loaded'").selectExpr("filename", f"{now} AS processed_at"))
+
+
+def _put_away(
+    batch: Batch, now: str, table: str, statuses: list[str], details: list[str], folders_by: str | None = None
+) -> Change | None:
+    """Copy files with their bytes into the archive or quarantine. The originals stay where they are."""
+    count = batch.total("to_put_away", *statuses)
+    if not count:
+        return None
+    chosen = batch.report.where(f"{is_one_of('status', statuses)} AND NOT put_away")
+    files = batch.deliveries.join(broadcast_if_few(chosen.select("file_id", "digest", *details), count), "file_id")
+    return Append(table, derive(files, stored_at=now), folders_by)
+
+
+def _schema_change(batch: Batch) -> Change | None:
+    added = [(column.table, column.name, column.data_type, column.arrival[1]) for column in batch.new_columns]
+    return Append(SCHEMA_CHANGES, small_frame(batch.warehouse.spark, added, SCHEMA_CHANGE_COLUMNS)) if added else None
+
+
+def _report_change(batch: Batch) -> Change:
+    shown = "file_id", "folder", "filename", "kind", "status", "record_rows", "level_rows"
+    return Replace(REPORT, batch.report.select(*shown))

@@ -41,10 +41,10 @@ DEPTH_LAYER = "CASE WHEN pressure < 200 THEN 'surface' WHEN pressure < 1000 THEN
 
 # The resolution at which the model sees its features. Pressure steps widen with depth, as temperature changes less.
 _GRID = {
-    "latitude": "floor(latitude / 4)",
-    "longitude": "floor(longitude / 20)",
+    "latitude": "floor(latitude / 5)",
+    "longitude": "floor(longitude / 30)",
     "pressure": "floor(sqrt(least(greatest(pressure, 0D), 12000D)) / 2)",
-    "day_of_year": "floor(day_of_year / 15.25D)",
+    "day_of_year": "floor(day_of_year / 30.5D)",
 }
 
 

@@ -5,15 +5,20 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halocline.functions.sql import is_one_of
 from halocline.operators.columns import with_optional
 from halocline.operators.merge import merge_rows
 from halocline.operators.versions import current_rows
-from halocline.schema import TABLE_KEYS, VERSIONED_TABLES, key_schema
+from halocline.schema import FLOAT_KEY, TABLE_KEYS, VERSIONED_TABLES, key_schema
 from halocline.sources.warehouse import Change, Patch, Replace, Warehouse
 
 # A smaller table is quicker to rewrite than to patch.
 MIN_BYTES_TO_PATCH = 2 << 20
 
+# A smaller table is quicker to scan than to find out which parts of it can be skipped.
+MIN_BYTES_TO_PRUNE = 256 << 20
+MAX_FLOATS_IN_FILTER = 5_000
+
 
 def holds_old_versions(warehouse: Warehouse, table: str) -> bool:
     """Whether a table may repeat its key, because no job has made it unique yet."""
@@ -53,4 +58,14 @@ def upsert(
         return Replace(table, merged(current_rows(stored, key)), key)
     if not warehouse.has(table) or warehouse.size(table) < MIN_BYTES_TO_PATCH:
         return Replace(table, merged(stored), key)
+    if warehouse.size(table) >= MIN_BYTES_TO_PRUNE:
+        stored = _of_floats(stored, touched)
     return Patch(table, merged(stored.join(touched, touched.columns, "left_semi")), touched)
+
+
+def _of_floats(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """If few floats are touched, name them in a filter, by which Parquet skips the row groups of all others."""
+    floats = touched.select(FLOAT_KEY).distinct().take(MAX_FLOATS_IN_FILTER + 1)
+    if len(floats) > MAX_FLOATS_IN_FILTER:
+        return stored
+    return stored.where(is_one_of("platform_number", [row.platform_number for row in floats]))

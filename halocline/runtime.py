@@ -47,14 +47,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave it unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="halocline-"))
-    return context.getCheckpointDir()
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and context.master.split("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="halocline-"))
+    return configured or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> StoragePath:

@@ -129,7 +129,10 @@ class _ClassicFile:
         return int.from_bytes(self._take(4))
 
     def _name(self) -> str:
-        return self._take(self._number()).decode(errors="ignore")
+        name = self._take(self._number()).decode(errors="ignore")
+        if not name:
+            raise UnreadableFileError("the header has an empty name")
+        return name
 
     def _type(self) -> tuple[str, np.dtype]:
         code = self._number()

@@ -32,7 +32,9 @@ CSV_OPTIONS = {
     "timeZone": "UTC",
 }
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+
 MAX_PARTS = 32
+
 _COMMITS = "_commits"
 _PLAIN_SUFFIX = ".parquet"
 
@@ -122,6 +124,10 @@ class Warehouse:
         plain = StoragePath(self.spark, self._plain_folder).names(f"*{_PLAIN_SUFFIX}")
         return sorted({*self._committed, *(name.removesuffix(_PLAIN_SUFFIX) for name in plain)})
 
+    def written_tables(self) -> list[str]:
+        """The tables that jobs have written, as opposed to the plain files that the warehouse started with."""
+        return sorted(self._committed)
+
     def has(self, table: str) -> bool:
         known = table in self._committed or table in self._plain
         return known or StoragePath(self.spark, self._plain_path(table)).exists()
@@ -214,7 +220,7 @@ class Warehouse:
     def superseded(self) -> list[str]:
         """The folders of old table versions and stopped runs, for a retention policy to remove."""
         in_use = {path for files in self._committed.values() for path in (*files.parts, files.patch)}
-        folders = [self.root / table for table in sorted(self._committed)]
+        folders = [self.root / table for table in self.written_tables()]
         return sorted({f"{folder}/{name}" for folder in folders for name in folder.names("v*-*")} - in_use)
 
     def _scan(self, files: TableFiles, paths: list[str]) -> DataFrame:

@@ -26,7 +26,11 @@ def unseen(warehouse: Warehouse, table: str, rows: DataFrame, id_column: str) ->
     Unlike a stream's ``dropDuplicates`` this combines copies before the shuffle, and keeps no state that grows.
     """
     fresh = rows.dropDuplicates([id_column])
-    return fresh.join(warehouse.read(table), id_column, "left_anti") if warehouse.has(table) else fresh
+    if not warehouse.has(table):
+        return fresh
+    # The batch's ids filter the table first; a direct anti-join would shuffle all of it for every batch.
+    seen = warehouse.read(table).select(id_column).join(fresh.select(id_column), id_column, "left_semi")
+    return fresh.join(seen, id_column, "left_anti")
 
 
 def run_batches(

@@ -120,7 +120,7 @@ def _merge_levels(warehouse: Warehouse, records: DataFrame) -> dict[str, TableFi
 
 
 def _sort_out_profiles(warehouse: Warehouse, rows: DataFrame) -> dict[str, TableFiles]:
-    """Judge the batch's profiles, those that wait, and released ones whose float may turn out to have come earlier."""
+    """Check the batch's profiles, those that wait, and released ones whose float may turn out to have come earlier."""
     descriptions = rows.where(f"NOT is_profile AND {HAS_FLOAT}")
     described = descriptions.groupBy(FLOAT_KEY).agg(*named(earliest="min(received_at)"))
     arrivals = warehouse.read(FLOAT_ARRIVALS, if_absent="platform_number string, described_at timestamp")
@@ -149,12 +149,12 @@ def _sort_out_profiles(warehouse: Warehouse, rows: DataFrame) -> dict[str, Table
     for floats in (known, warehouse.including(staged).read(FLOAT_ARRIVALS)):
         cases = salted_join(cases, floats, FLOAT_KEY, "record_id", "left")
     with scratch(warehouse.spark) as keep:
-        judged = keep(derive(derive(cases, status=status), ready_at=ready_at).drop("is_known", "described_at"))
-        usable = judged.where("ready_at IS NOT NULL")
+        checked = keep(derive(derive(cases, status=status), ready_at=ready_at).drop("is_known", "described_at"))
+        usable = checked.where("ready_at IS NOT NULL")
         return staged | warehouse.stage(
             Patch(USABLE, usable, usable.select("record_id")),
-            Replace(WAITING, judged.where("status = 'waiting'")),
-            _append_once(warehouse, REJECTED, judged.where("status = 'rejected'")),
+            Replace(WAITING, checked.where("status = 'waiting'")),
+            _append_once(warehouse, REJECTED, checked.where("status = 'rejected'")),
         )
 
 

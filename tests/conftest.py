@@ -22,6 +22,7 @@ AS_IF_LARGE_LIMITS = {
     "halocline.operators.skew.MIN_ROWS_PER_SALT": 2,
     "halocline.operators.skew.MIN_TILE_ROWS": 2,
     "halocline.plans.upsert.MIN_BYTES_TO_PATCH": 0,
+    "halocline.plans.upsert.MIN_BYTES_TO_PRUNE": 0,
 }
 
 

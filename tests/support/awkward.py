@@ -204,6 +204,17 @@ def awkward_files() -> list[tuple[str, str, bytes]]:
     ]
 
 
+def damaged_files(copies: int) -> list[tuple[str, str, bytes]]:
+    """Copies of `awkward_files`, each under a name of its own and with three bytes overwritten."""
+    chance, damaged = random.Random(1), []
+    for number, (folder, _, content) in enumerate(awkward_files() * copies):
+        changed = bytearray(content)
+        for _ in range(3 if content else 0):
+            changed[chance.randrange(len(changed))] = chance.choice([0, 1, 2, 6, 0x7F, 0xFF])
+        damaged.append((folder, f"{number}.nc", bytes(changed)))
+    return damaged
+
+
 def _write_stored(folder: Path, chance: random.Random) -> None:
     pick = chance.choice
     described = ["platform_type", "project_name", "pi_name", "data_centre", "calibration_equation_type"]

@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 
 from halocline.plans import ingest
-from halocline.plans.loading import ARCHIVE, QUARANTINE, REPORT
-from halocline.schema import FILE_KINDS, LEDGER
+from halocline.plans.loading import REPORT
+from halocline.schema import ARCHIVE, FILE_KINDS, LEDGER, QUARANTINE
 from halocline.sources.warehouse import Replace, Warehouse
 from halocline.streaming.ingest import ingest_continuous
 from tests.support.array_files import numbers, texts
-from tests.support.awkward import awkward_files, profile_file, trajectory_file, write_inbox
+from tests.support.awkward import awkward_files, damaged_files, profile_file, trajectory_file, write_inbox
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.one_by_one import load_one_by_one
 from tests.test_ingest_results import assert_tables_match
@@ -95,6 +95,13 @@ def test_tables_are_created_and_typed_by_their_first_file(spark, tmp_path):
     assert profiles.select("row_id").dropna().distinct().count() == profiles.count()
 
 
+def test_no_damaged_file_stops_the_others(spark, tmp_path):
+    write_inbox(tmp_path, [*damaged_files(copies=12), ("prof_files", "good.nc", profile_file())])
+    report = dict(ingest.ingest_run_once(spark, str(tmp_path)).select("filename", "status").collect())
+    assert report["good.nc"] == "loaded"
+    assert "failed" in report.values()
+
+
 def test_a_quarantined_file_loads_once_its_conflict_is_gone(spark, tmp_path):
     home = str(tmp_path)
     counted = profile_file(ICE_CHECKS=numbers("N_PROF", [2], ">i4"))

@@ -12,6 +12,7 @@ from halocline.functions import geo, questions, sensors, text
 from halocline.functions.missing import is_informative, is_meaningful
 from halocline.functions.sql import literal
 from halocline.functions.time import date_of, time_of
+from halocline.operators.columns import with_repaired_text
 from halocline.runtime import small_frame
 from tests.support import one_by_one
 
@@ -61,6 +62,13 @@ def test_repair(spark):
     assert_cases(spark, text.repair("x"), decoded | left_alone | {r"\x" + "41" * 50_000: "A" * 50_000})
 
 
+@few_large_examples
+@given(joined([r"\x", r"\x", r"\x41", "41", "20", "00", "c3", "A9", "7f", "4", "z", " ", "\0", "é", "\xa0", "\\"]))
+def test_repairing_a_table_the_quick_way_gives_the_same_text(spark, values):
+    table = small_frame(spark, [(value, None) for value in values], "x string, other string")
+    assert with_repaired_text(table).toArrow().column("x").to_pylist() == evaluate(spark, text.repair("x"), values)
+
+
 @few_large_examples
 @given(joined(["'", "\\", "${x}", "\n", "\x00", "\u2028", "🌊", "u0041", "%", "_", "--", " "]))
 def test_literals_survive_parsing(spark, values):

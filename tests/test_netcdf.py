@@ -1,11 +1,9 @@
 """The decoder on bytes assembled by hand, and on damaged ones. All files are made up for the tests."""
 
-import random
-
 import numpy as np
 
 from halocline.sources.netcdf import decode_content
-from tests.support.awkward import awkward_files
+from tests.support.awkward import damaged_files
 
 # The example of the format's specification: dim = 5; short vx(dim) = 3, 1, 4, 1, 5.
 TINY = bytes.fromhex(
@@ -46,11 +44,8 @@ def test_every_truncation_is_reported():
 
 
 def test_damage_never_raises():
-    chance = random.Random(1)
-    for _, _, content in awkward_files() * 60:
-        damaged = bytearray(content)
-        for _ in range(3 if content else 0):
-            damaged[chance.randrange(len(damaged))] = chance.choice([0, 1, 2, 6, 0x7F, 0xFF])
+    seen = {}
+    for _, _, content in damaged_files(copies=60):
         with np.errstate(all="ignore"):
-            decoded = decode_content(bytes(damaged))
+            decoded = decode_content(content, seen=seen)
         assert ("error" in decoded) != ("variables" in decoded)

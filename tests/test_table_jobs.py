@@ -178,6 +178,12 @@ def test_statements_that_write_are_refused(spark, small_dir, tmp_path, statement
         explore.sql_over_tables(spark, copy_tables(small_dir, tmp_path, LEDGER, "float_meta"), statement)
 
 
+def test_sql_sees_derived_tables_and_short_names(spark, small_dir, tmp_path):
+    orphans = integrity.orphan_rows(spark, small_dir, str(tmp_path)).where("table_name = 'core_profiles'")
+    unaccepted = "SELECT row_id FROM profiles EXCEPT SELECT row_id FROM core_profiles_accepted"
+    assert_same_rows(explore.sql_over_tables(spark, str(tmp_path), unaccepted), rows_of(orphans))
+
+
 def test_a_query_keeps_its_order_comments_and_repeated_names(spark, small_dir):
     result = explore.sql_over_tables(
         spark, small_dir, "SELECT id, id FROM range(0, 900000, 1, 4) ORDER BY 1 DESC -- drop table;"
