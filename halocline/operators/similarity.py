@@ -28,8 +28,8 @@ _PRODUCTS_AT_A_TIME = 1 << 21
 # The index. Only the most common lengths get cells; vectors of any other length are searched exactly.
 MAX_INDEXED_LENGTHS = 8
 MAX_CENTROID_VALUES = 1 << 21
-VECTORS_PER_CELL = 4096
-MIN_CELLS = 16
+VECTORS_PER_CELL = 2048
+MIN_CELLS = 32
 TRAINING_VECTORS = 16_384
 _TRAINING_VECTORS_PER_CELL = 32
 _TRAINING_PASSES = 8

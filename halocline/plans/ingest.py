@@ -14,8 +14,9 @@ from halocline.operators.numbering import number_rows
 from halocline.operators.skew import salted_join
 from halocline.plans import views
 from halocline.plans.batch import Batch
+from halocline.plans.explore import warehouse_inventory
 from halocline.plans.loading import REPORT, SCHEMA_CHANGE_COLUMNS, SCHEMA_CHANGES, load, stage_batch
-from halocline.runtime import scratch
+from halocline.runtime import new_folder, scratch
 from halocline.schema import (
     ARCHIVE,
     FILE_KINDS,
@@ -195,12 +196,45 @@ def ingest_quarantine(
 def quarantined_files(warehouse: Warehouse) -> DataFrame:
     """The files in quarantine, each with the ``file_id`` of the file that was later loaded under its name."""
     failed = warehouse.read(QUARANTINE, "file_id bigint, filename string, kind string, reason string, message string")
-    archived = warehouse.read(ARCHIVE, "file_id bigint, filename string, status string")
-    good_copies = archived.where("status = 'loaded'").selectExpr("filename", "file_id AS replaced_by")
+    good_copies = _archived(warehouse).where("status = 'loaded'").selectExpr("filename", "file_id AS replaced_by")
     listed = salted_join(failed, good_copies, ["filename"], "file_id", "left")
     return listed.select("file_id", "filename", "kind", "reason", "replaced_by", "message")
 
 
+def ingest_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    drop_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Load every waiting file, and list the archived ones with a checksum of the bytes kept.
+
+    These are the deliveries that may be cleared from the drop folders.
+    """
+    after = _load(spark, data_dir, output_dir, drop_dir, run_time)
+    shown = "file_id", "kind", "folder", "filename", "status"
+    return _archived(after).selectExpr(*shown, "bigint(length(content)) AS size", "sha2(content, 256) AS sha256")
+
+
+def ingest_from_scratch(
+    spark: SparkSession,
+    data_dir: str,
+    new_dir: str | None = None,
+    drop_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Build a warehouse in ``new_dir`` from the waiting files alone, and return its inventory.
+
+    This is a first installation, or a rebuild: every table is created and typed by its first file.
+    """
+    empty = Warehouse(spark, new_dir or str(new_folder(spark, "warehouse")))
+    if empty.tables():
+        raise FileExistsError(f"{empty.root} already holds tables.")
+    load(empty, read_deliveries(Warehouse(spark, data_dir), drop_dir), run_time=run_time)
+    return warehouse_inventory(spark, str(empty.root))
+
+
 def ingest_restart(
     spark: SparkSession,
     data_dir: str,
@@ -271,5 +305,10 @@ def _load(
     return load(warehouse, read_deliveries(warehouse, drop_dir), kinds, run_time=run_time)
 
 
+def _archived(warehouse: Warehouse) -> DataFrame:
+    schema = "file_id bigint, kind string, folder string, filename string, status string, content binary"
+    return warehouse.read(ARCHIVE, if_absent=schema)
+
+
 def _with_source_file(warehouse: Warehouse, table: str, name: str, **also: str) -> DataFrame:
     return views.values(warehouse, table, **also, **{SOURCE_FILE: "bigint"}).withColumnRenamed(SOURCE_FILE, name)

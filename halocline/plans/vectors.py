@@ -30,7 +30,7 @@ def vector_search(spark: SparkSession, data_dir: str, k: int = TOP_MATCHES) -> D
 
 
 def vector_search_approximate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_MATCHES, recall: float = 0.85
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_MATCHES, recall: float = 0.8
 ) -> DataFrame:
     """Build and save an index tuned to find about ``recall`` of the true top matches, and search the saved copy."""
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
