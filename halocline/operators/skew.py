@@ -19,17 +19,18 @@ MAX_SPLIT_KEYS = 100_000
 MIN_ROWS_PER_SALT = 1000
 MIN_TILE_ROWS = 256
 TILES_PER_TASK = 2
+PAIRS_PER_PARTITION = 5_000_000
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], row_id: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``lookup`` that has only a few rows per key.
+    """Join ``rows``, in which a key may be hot, to a ``lookup`` that has a modest number of rows per key.
 
-    Unless a side is small enough to broadcast, the rows of each hot key are dealt over several
+    Unless the lookup is small enough to broadcast, the rows of each hot key are dealt over several
     tasks by a hash of the expression ``row_id``, and its lookup rows are copied to each of them.
     ``how`` is "inner", "left", "left_semi" or "left_anti".
     """
-    if will_broadcast(lookup) or (how == "inner" and will_broadcast(rows)):
-        return rows.join(lookup, key, how)
+    if will_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
     counts = rows.groupBy(key).agg(*named(__rows="count(*)")).where(f"__rows > {MIN_ROWS_PER_SALT}")
     salts = f"least(ceil(__rows / {MIN_ROWS_PER_SALT}), {4 * parallelism(rows.sparkSession)}) AS __salts"
     hot = F.broadcast(counts.orderBy(F.desc("__rows"), *key).limit(MAX_SPLIT_KEYS).selectExpr(*key, salts))
@@ -57,13 +58,17 @@ def tile(
     grids = materialize(
         heaviest.limit(MAX_SPLIT_KEYS)
         .selectExpr("*", f"least(ceil({even_side}), {max_rows or 'NULL'}) AS side")
-        .selectExpr(*key, "ceil(left_rows / side) AS __left_tiles", "ceil(right_rows / side) AS __right_tiles")
+        .selectExpr("*", "ceil(left_rows / side) AS __left_tiles", "ceil(right_rows / side) AS __right_tiles")
     )
-    how = "inner" if grids.count() < MAX_SPLIT_KEYS else "left"
+    key_count, pairs = grids.selectExpr("count(*)", "coalesce(sum(pairs), 0)").first()
+    how = "inner" if key_count < MAX_SPLIT_KEYS else "left"
+    # Tiles land in partitions by a hash. Heavy work gets so many partitions that two large tiles rarely share one.
+    partitions = tasks * min(1 + int(pairs / tasks / PAIRS_PER_PARTITION), 4 * TILES_PER_TASK)
+    layout = F.broadcast(grids.select(*key, "__left_tiles", "__right_tiles"))
 
     def place(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        placed = rows.join(F.broadcast(grids), key, how).selectExpr("*", _one_of(own, row_id), _each_of(other))
-        return placed.drop("__left_tiles", "__right_tiles").repartition(tasks, *key, *TILE)
+        placed = rows.join(layout, key, how).selectExpr("*", _one_of(own, row_id), _each_of(other))
+        return placed.drop("__left_tiles", "__right_tiles").repartition(partitions, *key, *TILE)
 
     return place(left, left_id, *TILE), place(right, right_id, *reversed(TILE))
 
