@@ -12,8 +12,9 @@ from halocline.functions.time import time_of
 from halocline.operators.arrays import as_texts, convert, explode_cells, repeat_each, with_records_and_levels
 from halocline.operators.columns import derive
 from halocline.runtime import scratch
-from halocline.schema import PROFILE_KINDS
+from halocline.schema import FILE_KINDS, PROFILE_KINDS
 from halocline.sources.deliveries import decode_kinds, read_deliveries
+from halocline.sources.netcdf import Wanted
 from halocline.sources.warehouse import Replace, Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,10 +36,10 @@ def measurement_csv_export(
     The export replaces the previous one. Unreadable files are listed in a table beside it.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    variables = EXPORT_PROFILE_COLUMNS + EXPORT_READINGS
+    wanted = Wanted(EXPORT_PROFILE_COLUMNS + EXPORT_READINGS)
     exported, left_out = Observation(), Observation()
     with scratch(spark) as keep:
-        decoded = keep(decode_kinds(read_deliveries(warehouse, drop_dir), PROFILE_KINDS, variables))
+        decoded = keep(decode_kinds(read_deliveries(warehouse, drop_dir), PROFILE_KINDS, wanted))
         after = warehouse.commit(
             Replace(MEASUREMENT_CSV, flatten_profiles(decoded).observe(exported, *named(n="count(*)")), format="csv"),
             Replace(f"{MEASUREMENT_CSV}_errors", _unreadable(decoded).observe(left_out, *named(n="count(*)"))),
@@ -82,7 +83,8 @@ def decode_files_to_parquet(
 ) -> DataFrame:
     """Write every file's dimensions, attributes and values as Parquet, and return figures per written variable."""
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    staged = warehouse.stage(Replace(DECODED_FILES, decode_kinds(read_deliveries(warehouse, drop_dir), headers=True)))
+    files = decode_kinds(read_deliveries(warehouse, drop_dir), FILE_KINDS, Wanted(headers=True))
+    staged = warehouse.stage(Replace(DECODED_FILES, files))
     decoded = warehouse.including(staged).read(DECODED_FILES)
     warehouse.publish(staged | warehouse.stage(Replace(UNREADABLE_FILES, _unreadable(decoded))))
     return (
@@ -110,20 +112,22 @@ def file_variable_catalog(
     spark: SparkSession, data_dir: str, drop_dir: str | None = None, first_values: int = 5
 ) -> DataFrame:
     """Catalog every variable of every readable file with its type, shape, units and first values."""
-    decoded = decode_kinds(read_deliveries(Warehouse(spark, data_dir), drop_dir), headers=True)
-    size_of = "map_from_arrays(dimensions.name, dimensions.size) AS size_of"
+    wanted = Wanted(headers=True, first_values=first_values)
     units = "transform(filter(attributes, a -> a.name = 'units'), a -> coalesce(a.text, string(a.number)))"
-    return decoded.selectExpr("file_id", size_of, "variables").selectExpr(
-        "file_id", "size_of", "inline(variables)"
-    ).selectExpr(
-        "file_id",
-        "name AS variable_name",
-        "stored_type AS data_type",
-        "array_join(dimensions, ',') AS dimensions",
-        "array_join(transform(dimensions, dimension -> string(size_of[dimension])), ',') AS shape",
-        f"get({units}, 0) AS units",
-        f"slice(data.numbers, 1, {first_values:d}) AS first_numbers",
-        f"slice(data.texts, 1, {first_values:d}) AS first_texts",
+    return (
+        decode_kinds(read_deliveries(Warehouse(spark, data_dir), drop_dir), FILE_KINDS, wanted)
+        .selectExpr("file_id", "map_from_arrays(dimensions.name, dimensions.size) AS size_of", "variables")
+        .selectExpr("file_id", "size_of", "inline(variables)")
+        .selectExpr(
+            "file_id",
+            "name AS variable_name",
+            "stored_type AS data_type",
+            "array_join(dimensions, ',') AS dimensions",
+            "array_join(transform(dimensions, dimension -> string(size_of[dimension])), ',') AS shape",
+            f"get({units}, 0) AS units",
+            "data.numbers AS first_numbers",
+            "data.texts AS first_texts",
+        )
     )
 
 
@@ -138,7 +142,8 @@ def file_header_catalog(spark: SparkSession, data_dir: str, drop_dir: str | None
     dimensions = entries("dimensions", "dimension", "''", "NULL", "item.size", "item.unlimited")
     of_file = entries("attributes", "global_attribute", "''", "item.text", "item.number")
     of_variable = entries("v.attributes", "variable_attribute", "v.name", "item.text", "item.number")
-    decoded = decode_kinds(read_deliveries(Warehouse(spark, data_dir), drop_dir), headers=True)
+    deliveries = read_deliveries(Warehouse(spark, data_dir), drop_dir)
+    decoded = decode_kinds(deliveries, FILE_KINDS, Wanted(headers=True, first_values=0))
     return decoded.selectExpr(
         "file_id", f"inline(concat({dimensions}, {of_file}, flatten(transform(variables, v -> {of_variable}))))"
     )

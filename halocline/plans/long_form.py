@@ -26,6 +26,7 @@ from halocline.plans import views
 from halocline.runtime import materialize
 from halocline.schema import LEDGER, LEVEL_KEY, PROF, PROFILE_KEY, RTRAJ, TECH, FileKind
 from halocline.sources.deliveries import decode_kinds, read_deliveries
+from halocline.sources.netcdf import Wanted
 from halocline.sources.warehouse import Replace, Warehouse
 
 # For each parameter of the long measurement table, in name order: its adjusted value and quality flag.
@@ -199,7 +200,7 @@ def sanity_row_counts(spark: SparkSession, data_dir: str, drop_dir: str | None =
 def _read_files(
     warehouse: Warehouse, drop_dir: str | None, kind: FileKind, variables: Collection[str] | None = None
 ) -> DataFrame:
-    wanted = None if variables is None else [*PROFILE_KEY, *variables]
+    wanted = Wanted(None if variables is None else {*PROFILE_KEY, *variables})
     return with_records_and_levels(decode_kinds(read_deliveries(warehouse, drop_dir), [kind], wanted))
 
 

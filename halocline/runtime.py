@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per map cell or depth band: hundreds of groups, too few to be worth sorting for.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # The JVM compiles no larger method, and files with many variables would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Each of these costs seconds per application and buys nothing that the jobs use.
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

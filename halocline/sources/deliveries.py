@@ -13,7 +13,7 @@ from halocline.operators.columns import derive
 from halocline.operators.numbering import number_rows
 from halocline.runtime import Keep, materialize, small_frame, spread
 from halocline.schema import FILE_KINDS, FileKind
-from halocline.sources.netcdf import decode
+from halocline.sources.netcdf import Wanted, decode
 from halocline.sources.storage import StoragePath
 from halocline.sources.warehouse import Warehouse
 
@@ -82,15 +82,10 @@ def of_kinds(deliveries: DataFrame, kinds: Collection[FileKind]) -> DataFrame:
     return deliveries.where(f"folder IN ({literals(kind.folder for kind in kinds)}) AND kind IS NOT NULL")
 
 
-def decode_kinds(
-    deliveries: DataFrame,
-    kinds: Collection[FileKind] = FILE_KINDS,
-    variables: Collection[str] | None = None,
-    headers: bool = False,
-) -> DataFrame:
+def decode_kinds(deliveries: DataFrame, kinds: Collection[FileKind], wanted: Wanted) -> DataFrame:
     """Decode the data files of the given kinds, on all cores. See `halocline.sources.netcdf.decode`."""
     files = of_kinds(deliveries, kinds).select("file_id", "filename", "kind", "content")
-    return decode(spread_files(files), variables, headers)
+    return decode(spread_files(files), wanted)
 
 
 def spread_files(files: DataFrame) -> DataFrame:

@@ -49,6 +49,20 @@ _FLUSH_BYTES = 1 << 20
 _OPENING_BYTES = 40
 
 
+class Wanted(NamedTuple):
+    """The parts of each file that a job uses. Spark cannot push a projection into Python, so jobs say it.
+
+    Attributes:
+        variables: Lower-case names; by default all.
+        headers: Whether spellings, stored types, dimensions and attributes are needed.
+        first_values: For catalogs, how many values of each variable are shown; by default all.
+    """
+
+    variables: Collection[str] | None = None
+    headers: bool = False
+    first_values: int | None = None
+
+
 class UnreadableFileError(ValueError):
     """The content is not NetCDF classic, or ends before its header or data do."""
 
@@ -200,15 +214,17 @@ def _value_axes(variables: list[_Variable]) -> set[str]:
     return {name for one in variables for name in one.dimensions[: -1 if one.declared.stored_type == "char" else None]}
 
 
-def _data(file: _ClassicFile, variable: _Variable, value_axes: set[str]) -> dict:
-    raw, declared = file.raw(variable), variable.declared
+def _data(file: _ClassicFile, variable: _Variable, value_axes: set[str], first_values: int | None) -> dict:
+    declared, axes = variable.declared, variable.dimensions
+    holds_strings = not value_axes.issuperset(axes)
+    width = file.sizes[axes[-1]] if holds_strings else declared.dtype.itemsize
+    raw = file.raw(variable)[: None if first_values is None else first_values * width]
     if declared.stored_type != "char":
-        return {"axes": variable.dimensions, **_numbers(raw, declared)}
-    if value_axes.issuperset(variable.dimensions):
-        return {"type": "string", "axes": variable.dimensions, "texts": [_ONE_CHARACTER[code] for code in raw]}
-    width = file.sizes[variable.dimensions[-1]]
+        return {"axes": axes, **_numbers(raw, declared)}
+    if not holds_strings:
+        return {"type": "string", "axes": axes, "texts": [_ONE_CHARACTER[code] for code in raw]}
     texts = [_text(raw[start : start + width]) for start in range(0, len(raw), width)] if width else [""]
-    return {"type": "string", "axes": variable.dimensions[:-1], "texts": texts}
+    return {"type": "string", "axes": axes[:-1], "texts": texts}
 
 
 def _numbers(raw: bytes, declared: _Declaration) -> dict:
@@ -230,9 +246,7 @@ def _attribute_rows(attributes: dict[str, str | list[float]]) -> list[tuple]:
     ]
 
 
-def decode_content(
-    content: bytes, wanted: Collection[str] | None = None, headers: bool = True, seen: dict | None = None
-) -> dict:
+def decode_content(content: bytes, wanted: Wanted = Wanted(), seen: dict | None = None) -> dict:
     """One file as a value of `DECODED_SCHEMA`. An unreadable file has only its ``error``."""
     try:
         file = _ClassicFile(content, {} if seen is None else seen)
@@ -244,37 +258,34 @@ def decode_content(
     for variable in file.variables:
         name, key, _, attributes, stored_type, _, _ = variable.declared
         listed.append(attributes.get("coordinates"))
-        if wanted is None or key in wanted:
-            row = {"key": key if visible[key] is variable else None, "data": _data(file, variable, value_axes)}
-            if headers:
+        if wanted.variables is None or key in wanted.variables:
+            data = _data(file, variable, value_axes, wanted.first_values)
+            row = {"key": key if visible[key] is variable else None, "data": data}
+            if wanted.headers:
                 row |= {"name": name, "stored_type": stored_type, "dimensions": variable.dimensions}
                 row["attributes"] = _attribute_rows(attributes)
             variables.append(row)
+    dimensions = [(name, size, name == file.unlimited) for name, size in file.sizes.items()]
     return {
-        "dimensions": [(name, size, name == file.unlimited) for name, size in file.sizes.items()] if headers else None,
-        "attributes": _attribute_rows(file.attributes) if headers else None,
+        "dimensions": dimensions if wanted.headers else None,
+        "attributes": _attribute_rows(file.attributes) if wanted.headers else None,
         "sizes": [(name, size) for name, size in file.sizes.items() if name in value_axes],
         "coordinates": sorted({name for text in listed if isinstance(text, str) for name in text.lower().split()}),
         "variables": variables,
     }
 
 
-def decode(files: DataFrame, variables: Collection[str] | None = None, headers: bool = False) -> DataFrame:
-    """Replace the ``content`` column by the columns of `DECODED_SCHEMA`. Null content gives nulls.
-
-    Spark cannot push a projection into Python, so name the ``variables`` needed, in lower case, and
-    ask for ``headers`` (spellings, stored types, dimensions and attributes) only if they are used.
-    """
+def decode(files: DataFrame, wanted: Wanted = Wanted()) -> DataFrame:
+    """Replace the ``content`` column by the columns of `DECODED_SCHEMA`. Null content gives nulls."""
     decoded = StructType.fromDDL(DECODED_SCHEMA)
     arrow_type = to_arrow_type(decoded)
-    wanted = None if variables is None else frozenset(variables)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels, rows, pending_bytes, seen = batch.drop_columns("content"), [], 0, {}
             for done, cell in enumerate(batch.column("content"), start=1):
                 content = cell.as_py()
-                rows.append({} if content is None else decode_content(content, wanted, headers, seen))
+                rows.append({} if content is None else decode_content(content, wanted, seen))
                 pending_bytes += len(content or b"")
                 if pending_bytes >= _FLUSH_BYTES or done == batch.num_rows:
                     values = pa.array(rows, arrow_type, from_pandas=True).flatten()

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from halocline.sources.netcdf import decode_content
+from halocline.sources.netcdf import Wanted, decode_content
 from tests.support.awkward import damaged_files
 
 # The example of the format's specification: dim = 5; short vx(dim) = 3, 1, 4, 1, 5.
@@ -47,5 +47,5 @@ def test_damage_never_raises():
     seen = {}
     for _, _, content in damaged_files(copies=60):
         with np.errstate(all="ignore"):
-            decoded = decode_content(content, seen=seen)
+            decoded = decode_content(content, Wanted(headers=True), seen)
         assert ("error" in decoded) != ("variables" in decoded)
