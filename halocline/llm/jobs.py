@@ -13,6 +13,7 @@ from halocline.llm.packing import pack_pieces
 from halocline.llm.quality import apply_quality_rules, fit_quality_rules, text_statistics
 from halocline.llm.secret_scan import KINDS, RANDOM, SHAPES, find_secrets
 from halocline.llm.simhash import near_duplicates
+from halocline.llm.sketches import sketch_documents
 from halocline.llm.token_counts import count_tokens, read_vocabulary
 from halocline.llm.token_pieces import token_pieces
 from halocline.llm.url_filter import judge_urls
@@ -94,6 +95,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", "printf('%016x', fingerprint) AS fingerprint", "component_id")
 
 
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the sketch by which its overlap with any other can be estimated."""
+    return sketch_documents(read_table(spark, data_dir, "documents")).select("doc_id", "sketch")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, learn rules from the labelled ones, and say which to keep."""
     measured = text_statistics(read_table(spark, data_dir, "documents").select("doc_id", "text"))

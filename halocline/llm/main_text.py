@@ -45,20 +45,20 @@ def extract_main_text(pages: DataFrame, stop_words: Iterable[str] = STOP_WORDS)
 
 
 def _first_pass(stop_words: Iterable[str]) -> str:
-    """The label of ``block``: 'good', 'bad', or else 'likely' or 'open'.
+    """The label of ``block``: 'good', 'bad' or 'open'.
 
     Inside a marked article, few stop words are not held against a block: it may be a table or a list.
     """
     is_stop_word = is_one_of("rtrim('.,;:!?', word)", sorted(set(stop_words)))
-    density = let("parts", "split(lower(block.text), ' ')", f"size(filter(parts, word -> {is_stop_word})) / size(parts)")
+    share = f"size(filter(parts, word -> {is_stop_word})) / size(parts)"
+    density = let("parts", "split(lower(block.text), ' ')", share)
     marked = f"block.zone = '{ARTICLE}'"
     label = f"""CASE
         WHEN {marked} AND block.is_heading THEN 'open'
         WHEN block.link_chars / chars > if({marked}, {MAX_ARTICLE_LINK_DENSITY}, {MAX_LINK_DENSITY}) THEN 'bad'
         WHEN chars < {SHORT_CHARS} THEN 'open'
         WHEN density >= {HIGH_STOP_DENSITY} AND (chars >= {LONG_CHARS} OR {marked}) THEN 'good'
-        WHEN density >= {LOW_STOP_DENSITY} THEN 'likely'
-        WHEN {marked} OR chars >= {LONG_CHARS} THEN 'open'
+        WHEN density >= {LOW_STOP_DENSITY} OR {marked} OR chars >= {LONG_CHARS} THEN 'open'
         ELSE 'bad' END"""
     return let("chars", "length(block.text)", let("density", density, label))
 

@@ -45,7 +45,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, pool_piece
         return pa.table({"number": numbers, "sequence_id": sequence_ids, "offset": offsets})
 
     pooled = short.selectExpr("*", f"pmod(xxhash64(number), {pools}) AS pool").groupBy("pool")
-    placed = numbered.join(pooled.applyInArrow(pack_pool, "number long, sequence_id long, offset long"), "number", "left")
+    places = pooled.applyInArrow(pack_pool, "number long, sequence_id long, offset long")
+    placed = numbered.join(places, "number", "left")
     return unboxed(placed, sequence_id="coalesce(sequence_id, number)", offset="coalesce(offset, 0)")
 
 

@@ -35,8 +35,8 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = FALSE_DISCO
     """Add ``secrets``: the spans in ``text``, ordered by start and then by kind as in `KINDS`.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points from 0, and its
-    ``byte_start`` in UTF-8. Spans of one kind never overlap; a random token is left out where a
-    known shape covers it. A null or empty text has none, and a text of any length is scanned whole.
+    ``byte_start`` in UTF-8. Spans of one kind never overlap, and a known shape is not listed again
+    as random. A null or empty text has none, and a text of any length is scanned whole.
     """
     thresholds = random_thresholds(documents, false_discovery_rate)
     found = [_spans(kind, pattern, f"length(secret) >= {least}") for kind, (pattern, least) in SHAPES.items()]
@@ -46,7 +46,7 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = FALSE_DISCO
         found.append(_spans(RANDOM, CANDIDATE, passes))
     rank = f"array_position(array({', '.join(map(literal, KINDS))}), span.kind)"
     ordered = f"sort_array(transform(concat({', '.join(found)}), span -> struct(span.start, {rank}, span))).span"
-    # A token starts at a boundary, so a span that covers it is one of the few that come just before it.
+    # The known shapes that start with a token stand just before it.
     covered = f"exists(sequence(1, {len(SHAPES)}), back -> coalesce(get(spans, place - back).end, 0) >= span.end)"
     distinct = let("spans", ordered, f"filter(spans, (span, place) -> span.kind != '{RANDOM}' OR NOT {covered})")
     return derive(documents, secrets=let("whole", TEXT, distinct))

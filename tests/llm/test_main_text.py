@@ -23,8 +23,8 @@ CASES = {
     <article class="post tag-cookies"><header><h1><a href="/me">Tides &amp; boats</a></h1></header><p>{LONG}
     <div class="inline-ad">{OTHER}</div><p>Sh<b>or</b>t&#33;<br>Next\n\t line<!-- no --><span hidden>no</span></p>
     <form><label>Your name</label><input></form><p>{KEYWORDS}</p>
-    <section id="comments"><article><p>{OTHER}</p></article></section></article>
-    <aside>{OTHER}</aside><p>{OTHER}</p><footer>&copy; us</footer>""": f"Tides & boats {LONG} Short! Next line {KEYWORDS}",
+    <section id="comments"><article><p>{OTHER}</p></article></section></article><aside>{OTHER}</aside>
+    <p>{OTHER}</p><footer>&copy; us</footer>""": f"Tides & boats {LONG} Short! Next line {KEYWORDS}",
     f"""<div>{LINKS}<p>Welcome</p></div><div><h2>Title</h2></div>
     <div><p>{LONG}</p><p>Between.</p><p>{OTHER}</p><p>The end.</p></div>
     <div><p>Elsewhere</p>{LINKS}<p>Lonely</p><p>{KEYWORDS}</p></div>""": f"Title {LONG} Between. {OTHER} The end.",

@@ -32,7 +32,8 @@ def plain_counts(text: str | None) -> dict:
 
 def test_counts_of_odd_rows_match_brute_force(spark):
     echo = samples.prose(4, 12)
-    given = samples.odd_rows("a " * 8, "a " * 9, "x\r\nx\n \n \nx\n\u00a0\n\u00a0", f"{echo} {samples.prose(5, 56)} {echo}")
+    just_allowed = f"{echo} {samples.prose(5, 56)} {echo}"
+    given = samples.odd_rows("a " * 8, "a " * 9, "x\r\nx\n \n \nx\n\u00a0\n\u00a0", just_allowed)
     documents = samples.with_clashing_columns(samples.frame(spark, given), "n_words", "kept", "symbol_share")
     rows = rows_of(apply_quality_rules(text_statistics(documents), []))
     samples.assert_clashing_columns_survive(rows)
