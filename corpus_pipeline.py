@@ -49,9 +49,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids`` and its place in a sequence."""
     pieces = token_pieces(docs, recipe.tokenizer_path(recipe.TOKENIZER_FILE, None), recipe.END_ID, by_word=True)
-    return pack_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32", "ids")).selectExpr(
-        "* EXCEPT (ids)", "ids"
-    )
+    return pack_pieces(pieces.selectExpr("*", "crc32(ids) AS ids_crc32"))
 
 
 STAGES = [
