@@ -83,7 +83,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, tolerance: fl
 
     Only the whole ``text`` is looked at, whatever its length. One that is null or has no letter is
     `UNDETERMINED`, scores 0 and is rejected, as is every text if the model knows no language.
-    Of equally near languages the first by name wins.
+    Of equally near languages the first by name wins. Every row stays, repeated ones too, with all
+    columns that are not replaced; an empty table stays empty.
     """
     spark = documents.sparkSession
     shared_model, letters = once_per_worker(spark, LanguageModel, *model), once_per_worker(spark, _letter_table)

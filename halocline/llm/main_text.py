@@ -33,6 +33,8 @@ def extract_main_text(pages: DataFrame, stop_words: Iterable[str] = STOP_WORDS)
     """Add ``text``: the good blocks of the whole ``html``, in page order, joined by one space.
 
     Null, empty or wholly discarded pages give an empty text, and broken markup is read as far as it goes.
+    Equal blocks all count. Every row stays, repeated ones too, with all columns but an earlier ``text``;
+    an empty table stays empty.
     """
     blocks = for_each("html", split_blocks, f"array<{BLOCK_TYPE}>")
     split = boxed(pages, html="make_valid_utf8(coalesce(html, ''))").select("box", blocks.alias("page"))

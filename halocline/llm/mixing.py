@@ -32,7 +32,8 @@ def mix_sources(
     The budgets are those of `leaf_budgets`. Every epoch has its own seeded order of a leaf's
     documents, and the leaf takes the shortest prefix of its epochs that reaches its budget. Documents
     stay whole, however long, so it overshoots by less than one. Rows that tie in ``doc_id``, null
-    included, are taken together. Rows with null or no tokens are never taken.
+    included, are taken together. Rows with null or no tokens are never taken. All columns stay but an
+    earlier ``epoch``, and an empty table stays empty.
     """
     rows = _weighed(documents, weights)
     sizes = materialize(rows.drop("box"))

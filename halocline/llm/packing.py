@@ -25,6 +25,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, pool_piece
 
     Every row is placed once, a repeated one too. Equal lengths are taken in the order of id and piece.
     A piece that fills a sequence, or whose length is null, 0 or too great, gets a sequence to itself.
+    All columns stay that are not replaced, and an empty table stays empty.
     """
     # Once written, the row numbers stay the same if a task is run again. A sequence takes that of its first piece.
     numbered = materialize(boxed(pieces, number="monotonically_increasing_id()"))

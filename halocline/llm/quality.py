@@ -54,6 +54,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 
     ``word_chars`` counts code points in words, ``n_lines`` lines with a word, ``n_dup_lines`` those
     equal to an earlier one, and ``n_repeat_words`` words in an 8-word window that occurs more than once.
+    Every row stays, repeated ones too, with all columns that are not replaced; an empty table stays empty.
     """
     counts = for_each("text", _count, ", ".join(f"{name} long" for name in COUNTS))
     counted = boxed(documents, text=f"binary({TEXT})").select("box", counts.alias("counts"))
@@ -77,7 +78,10 @@ def fit_quality_rules(statistics: DataFrame, labels: DataFrame, max_examples: in
 
 
 def apply_quality_rules(statistics: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Add ``base_failed``, whether the document is ``kept``, and the first learned ``rule`` against it, if any."""
+    """Add ``base_failed``, whether the document is ``kept``, and the first learned ``rule`` against it, if any.
+
+    A null, empty or very short text fails the base rules. A value exactly at a threshold counts as below it.
+    """
     measured = boxed(statistics, base_failed=BASE_FAILED, **_RATIOS).selectExpr("*", f"{first_match(rules)} AS rule")
     return unboxed(measured, base_failed="base_failed", kept="NOT base_failed AND rule IS NULL", rule="rule")
 

@@ -34,9 +34,12 @@ STEPS_PER_UNIT, MAX_SCORE = 20, 10
 def find_secrets(documents: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Add ``secrets``: the spans in ``text``, ordered by start and then by kind as in `KINDS`.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points from 0, and its
-    ``byte_start`` in UTF-8. Spans of one kind never overlap, and a known shape is not listed again
-    as random. A null or empty text has none, and a text of any length is scanned whole.
+    A span is a whole match: its ``kind``, and its ``start`` and exclusive ``end`` in code points from 0.
+    ``byte_start`` and ``byte_end`` locate the secret itself in UTF-8, without a name that it is assigned
+    to. Spans of one kind never overlap, and a known shape is not listed again as random.
+
+    A null or empty text has none, and one of any length is scanned whole. Every row stays, repeated
+    ones too, with all columns but an earlier ``secrets``; an empty table stays empty.
     """
     thresholds = random_thresholds(documents, false_discovery_rate)
     found = [_spans(kind, pattern, f"length(secret) >= {least}") for kind, (pattern, least) in SHAPES.items()]
@@ -46,7 +49,7 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = FALSE_DISCO
         found.append(_spans(RANDOM, CANDIDATE, passes))
     rank = f"array_position(array({', '.join(map(literal, KINDS))}), span.kind)"
     ordered = f"sort_array(transform(concat({', '.join(found)}), span -> struct(span.start, {rank}, span))).span"
-    # The known shapes that start with a token stand just before it.
+    # The known shapes that a token is the secret of stand just before it.
     covered = f"exists(sequence(1, {len(SHAPES)}), back -> coalesce(get(spans, place - back).end, 0) >= span.end)"
     distinct = let("spans", ordered, f"filter(spans, (span, place) -> span.kind != '{RANDOM}' OR NOT {covered})")
     return derive(documents, secrets=let("whole", TEXT, distinct))
@@ -69,9 +72,9 @@ def random_thresholds(documents: DataFrame, false_discovery_rate: float) -> Mapp
 
 def redact(scanned: DataFrame, marker: str = MARKER) -> DataFrame:
     """Replace the ``secrets`` in ``text`` by ``marker``, overlapping ones by a single marker. Null stays null."""
-    # Secrets are ASCII. Bytes are cut instead of code points, which would be counted from the start for each piece.
+    # Bytes are cut instead of code points, which would be counted from the start for each piece.
     starts = "concat(secrets.byte_start, array(length(bytes)))"
-    ends = "concat(array(0), sort_array(transform(secrets, span -> span.byte_start + span.end - span.start)))"
+    ends = "concat(array(0), sort_array(secrets.byte_end))"
     # With starts and ends each in order, whatever lies between an end and the start after it is in no span.
     gaps = f"filter(zip_with({ends}, {starts}, (low, high) -> struct(low, high)), gap -> gap.low <= gap.high)"
     pieces = f"transform({gaps}, gap -> string(substring(bytes, gap.low + 1, gap.high - gap.low)))"
@@ -88,17 +91,16 @@ def _grade(token: str) -> str:
 
 
 def _spans(kind: str, pattern: str, condition: str) -> str:
-    """Spans of the pattern's group in ``whole``, where the group, as ``secret``, meets the condition.
+    """Spans of the pattern's matches in ``whole`` whose group, as ``secret``, meets the condition. Matches are ASCII.
 
     Spark gives no positions of matches, so they are added up from the matches and the gaps between them.
     """
     regex = literal(pattern)
-    stretches = f"zip_with(split(whole, {regex}), regexp_extract_all(whole, {regex}, 0), (gap, hit) -> gap || hit)"
     span = f"""if({condition}, named_struct(
-        'kind', '{kind}', 'start', ends[place] - length(secret), 'end', ends[place],
-        'byte_start', byte_ends[place] - length(secret)), NULL)"""
-    spans = f"array_compact(transform(found, (secret, place) -> {span}))"
+        'kind', '{kind}', 'start', ends[place] - length(found[place]), 'end', ends[place],
+        'byte_start', byte_ends[place] - length(secret), 'byte_end', byte_ends[place]), NULL)"""
+    spans = f"array_compact(transform(regexp_extract_all(whole, {regex}, 1), (secret, place) -> {span}))"
     for name, measure in (("ends", "length"), ("byte_ends", "octet_length")):
         spans = let(name, running_sums(f"transform(stretches, stretch -> {measure}(stretch))"), spans)
-    if_any = f"if(size(found) = 0, array(), {let('stretches', stretches, spans)})"
-    return let("found", f"regexp_extract_all(whole, {regex}, 1)", if_any)
+    located = let("stretches", f"zip_with(split(whole, {regex}), found, (gap, hit) -> gap || hit)", spans)
+    return let("found", f"regexp_extract_all(whole, {regex}, 0)", f"if(size(found) = 0, array(), {located})")

@@ -56,7 +56,8 @@ def near_duplicates(
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and the component is the smallest
     ``doc_id`` that links reach. A null id is never the smallest. Whole texts are hashed; null, empty
-    and blank ones have the fingerprint 0 and link like any other. Copies are searched for once.
+    and blank ones have the fingerprint 0 and link like any other. Copies are searched for once, but
+    a repeated row comes back as often. Other columns are ignored, and an empty table stays empty.
     """
     hashed = for_each(f"binary({TEXT})", lambda text: simhash(text, shingle_words), "long")
     prints = materialize(documents.select("doc_id", hashed.alias("fingerprint")))
@@ -74,6 +75,7 @@ def drop_near_duplicates(
     """Keep one row of each component of `near_duplicates`: that with the smallest ``doc_id``, nulls last.
 
     Rows are told apart by id and text, so a repeated row stays once and a reused id loses no document.
+    All columns stay, whatever their names.
     """
     identity = f"struct(doc_id IS NULL AS unnamed, doc_id AS id, xxhash64({TEXT}) AS digest)"
     rows = boxed(documents, doc_id=identity, text="text")

@@ -17,10 +17,12 @@ SHINGLE_WORDS = 5
 FRACTION = 1 / 8
 
 
-def sketch_documents(
-    documents: DataFrame, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS
-) -> DataFrame:
-    """Add the `sketch` of each whole ``text`` as ``sketch``. It grows with the text, and is empty for a null one."""
+def sketch_documents(documents: DataFrame, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Add the `sketch` of each whole ``text`` as ``sketch``.
+
+    It grows with the text, is empty for a null or blank one, and holds a repeated shingle once. Every
+    row stays, repeated ones too, with all columns but an earlier ``sketch``; an empty table stays empty.
+    """
     return derive(documents, sketch=sketch(TEXT, fraction, shingle_words))
 
 

@@ -41,7 +41,8 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Of splits that tie, the one whose last piece starts first wins, as in SentencePiece and the
     ``tokenizers`` library. An unknown character counts its bytes, or without byte fallback a run of
-    them counts once. The text is not normalised. A null or empty one has 0 tokens.
+    them counts once. The text is not normalised. A null or empty one has 0 tokens. Every row stays,
+    repeated ones too, with all columns but an earlier ``n_tokens``; an empty table stays empty.
     """
     counter = once_per_worker(documents.sparkSession, PieceCounter, dict(vocabulary.scores), vocabulary.byte_fallback)
     return documents.withColumn("n_tokens", for_each(TEXT, lambda text: counter().count(text), "long"))

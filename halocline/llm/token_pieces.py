@@ -21,6 +21,7 @@ def token_pieces(
     A document is the ids of its whole text and then ``end_id``, so a null or empty one has length 1.
     Only one with more than ``max_tokens`` is cut. ``ids`` holds little-endian unsigned 32-bit numbers.
     Set ``by_word`` for a tokenizer that drops white space: each different word is then encoded once.
+    A repeated row gives its pieces again, a null id stays null, and an empty table gives no pieces.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     encoder = once_per_worker(documents.sparkSession, _encoder, definition)

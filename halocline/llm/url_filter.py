@@ -33,7 +33,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     A rule without a host or an action is ignored, and one without a path fits every path.
 
     The host is all that follows the first ``://`` up to the path, with A-Z in lower case. A URL that
-    is null or lacks ``://`` has an empty host and path, and so gets the ``default``.
+    is null or lacks ``://`` has an empty host and path, and so gets the ``default``. URLs may be of
+    any length. Every row stays, repeated ones too, with all columns that are not replaced; an empty
+    table stays empty.
     """
     part = f"regexp_extract(make_valid_utf8(coalesce(url, '')), {_HOST_AND_PATH}, {{}})"
     parsed = boxed(pages, host=_lower(part.format(1)), path=part.format(2))
