@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage is a function of the session, the documents that the stage before it kept, and the folder of
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, extra ones included whatever their
+names. Each takes whole texts of any length, allows null in any column, and leaves an empty table empty.
+A repeated row is treated like any other, and so ends at the second stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
