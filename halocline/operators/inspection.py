@@ -15,6 +15,9 @@ from halocline.schema import BOOKKEEPING_PREFIX, FILE_KINDS, LEVEL_KEY, PROFILE_
 Arrival = tuple[int, int]
 BEFORE_THE_LOAD: Arrival = (-1, 0)
 
+# A file that brings more columns is set aside, because every later job on its tables would have to plan them all.
+MAX_FILE_COLUMNS = 2_000
+
 # Long free texts are not stored. Each is replaced by a short class, or by the numbers that it holds.
 _SUMMARIES = {
     "predeployment_calib_equation": ("calibration_equation_type", equation_type),
@@ -83,7 +86,9 @@ def with_faults(inspected: DataFrame, number_columns: Mapping[tuple[str, str], A
         WHEN error IS NOT NULL THEN array('unreadable', error)
         WHEN blank_key THEN array('missing_key', 'a record has no float number or no cycle number')
         WHEN size({conflicts}) > 0 THEN array('type_conflict', 'text is no number in ' || array_join({conflicts}, ', '))
-        WHEN unusable_cycle THEN array('type_conflict', 'a cycle number is not an integer') END"""
+        WHEN unusable_cycle THEN array('type_conflict', 'a cycle number is not an integer')
+        WHEN size(offered) > {MAX_FILE_COLUMNS}
+            THEN array('too_wide', size(offered) || ' columns are more than a table can take from one file') END"""
     return derive(derive(inspected, fault=fault), reason="fault[0]", message="fault[1]").drop("fault")
 
 

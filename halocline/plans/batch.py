@@ -16,18 +16,15 @@ from halocline.operators.arrays import as_numbers, as_texts, convert, explode_ce
 from halocline.operators.columns import derive, stack
 from halocline.operators.inspection import BEFORE_THE_LOAD, Arrival, inspect_files, with_faults, with_status
 from halocline.operators.skew import salted_join
-from halocline.runtime import Keep, broadcast_if_few, collect_bounded, materialize, together, will_broadcast
+from halocline.runtime import Keep, broadcast_if_few, materialize, together, will_broadcast
 from halocline.schema import ARCHIVE, FILE_KINDS, KEY_TYPES, LEDGER, QUARANTINE, SOURCE_FILE, TABLE_KEYS, FileKind
-from halocline.sources.deliveries import of_kinds, spread_files
+from halocline.sources.deliveries import IDENTITY, of_kinds, spread_files, with_content
 from halocline.sources.netcdf import decode
 from halocline.sources.warehouse import Warehouse
 
-MAX_COLUMNS = 20_000
 MIN_ROWS_PER_TASK = 25_000
 
-# What makes a delivery the very one that an earlier load has put away.
-_IDENTITY = ["folder", "filename", "modified_at", "digest"]
-_LABELS = ["file_id", *_IDENTITY, "kind", "arrival", "known"]
+_LABELS = ["file_id", *IDENTITY, "kind", "arrival", "known"]
 
 
 class OfferedColumn(NamedTuple):
@@ -88,6 +85,12 @@ class Batch:
         keys = {"platform_number": "floats", "cycle_number": "cycles"}
         return explode_cells(self._loaded(table), {"__record": "record_count"}, keys, ["file_id"]).drop("__record")
 
+    def last_profiles(self) -> DataFrame:
+        """The ``file_id`` of every loaded profile file that has records, with the float and cycle of its last one."""
+        files = self._loaded("measurements").where("record_count > 0")
+        last = named(platform_number="element_at(floats, -1)", cycle_number="element_at(cycles, -1)")
+        return files.select("file_id", *last)
+
     def rows(self, table: str) -> DataFrame:
         """The rows that the loaded files hold for a table, in the table's types.
 
@@ -127,13 +130,8 @@ class Batch:
         ledger = derive(self._of_these_names(ledger), known="true")
         rank = f"int(array_position(array({literals(kind.name for kind in FILE_KINDS)}), kind))" if by_kind else "0"
         files = salted_join(spread_files(self.deliveries), ledger, ["filename"], "file_id", "left")
-        files = derive(
-            files,
-            digest="xxhash64(content)",
-            arrival=f"struct({rank} AS rank, file_id)",
-            known="known IS TRUE",
-            content="if(kind IS NULL OR known IS TRUE, NULL, content)",
-        )
+        labelled = derive(files, arrival=f"struct({rank} AS rank, file_id)", known="known IS TRUE")
+        files = with_content(labelled, wanted="kind IS NOT NULL AND NOT known")
         return self._keep(inspect_files(decode(files.select(*_LABELS, "content")), _LABELS))
 
     def _read_types(self) -> dict[str, dict[str, str]]:
@@ -179,8 +177,8 @@ class Batch:
         earlier = self.warehouse.read_existing([ARCHIVE, QUARANTINE]).values()
         if not earlier:
             return derive(report, put_away="false")
-        put_away = self._of_these_names(stack(table.select(_IDENTITY) for table in earlier)).distinct()
-        marked = salted_join(report, derive(put_away, put_away="true"), _IDENTITY, "file_id", "left")
+        put_away = self._of_these_names(stack(table.select(IDENTITY) for table in earlier)).distinct()
+        marked = salted_join(report, derive(put_away, put_away="true"), IDENTITY, "file_id", "left")
         return derive(marked, put_away="put_away IS TRUE AND status != 'loaded'")
 
     def _of_these_names(self, history: DataFrame) -> DataFrame:
@@ -204,18 +202,18 @@ class Batch:
         return sorted(self.report.groupBy("kind", "status").agg(*figures).collect(), key=str)
 
     def _find_columns(self) -> list[OfferedColumn]:
+        """Only columns that the tables will have are collected; what failed files alone offer is not."""
+        first = "min(if(status = 'loaded', struct(arrival.rank, file_id, type), NULL))"
         offered = (
-            self.report.selectExpr("status", "arrival.*", "inline(offered)")
-            .groupBy("table_name", "name", "type", "rank")
-            .agg(*named(file_id="min(if(status = 'loaded', file_id, NULL))", has_text="any(non_numeric)"))
+            self.report.selectExpr("status", "arrival", "file_id", "inline(offered)")
+            .groupBy("table_name", "name")
+            .agg(*named(first=first, has_text="any(non_numeric) IS TRUE"))
+            .where("first IS NOT NULL")
+        )
+        return sorted(
+            OfferedColumn((rank, file_id), table, name, data_type, has_text)
+            for table, name, (rank, file_id, data_type), has_text in offered.collect()
         )
-        rows = collect_bounded(offered, MAX_COLUMNS, "different variables in one load")
-        with_text = {(row.table_name, row.name) for row in rows if row.has_text}
-        firsts = {}
-        for row in sorted((row for row in rows if row.file_id is not None), key=lambda row: (row.rank, row.file_id)):
-            column = row.table_name, row.name
-            firsts.setdefault(column, OfferedColumn((row.rank, row.file_id), *column, row.type, column in with_text))
-        return sorted(firsts.values())
 
     def _loaded(self, table: str) -> DataFrame:
         """The loaded files that feed a table. Taking out the few superseded ones spares their arrays a shuffle."""

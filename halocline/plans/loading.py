@@ -1,7 +1,7 @@
 """Writing a `Batch` to the warehouse: tables, ledger, archive and quarantine side by side, and then one commit."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import UTC, datetime
 from functools import partial
 
@@ -13,7 +13,7 @@ from halocline.plans.batch import Batch
 from halocline.plans.upsert import holds_old_versions, upsert
 from halocline.runtime import broadcast_if_few, concurrently, scratch, small_frame
 from halocline.schema import ARCHIVE, FILE_KINDS, LEDGER, PROFILE_KEY, QUARANTINE, SOURCE_FILE, TABLE_KEYS, FileKind
-from halocline.sources.deliveries import LAST_FILE_ID
+from halocline.sources.deliveries import DELIVERY_COLUMNS, LAST_FILE_ID, with_content
 from halocline.sources.warehouse import Append, Change, Replace, TableFiles, Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,7 @@ def load(
     kinds: Collection[FileKind] = FILE_KINDS,
     by_kind: bool = True,
     run_time: datetime | None = None,
+    notes: Mapping | None = None,
 ) -> Warehouse:
     """Load deliveries and return the warehouse afterwards. See `Batch` for ``kinds`` and ``by_kind``.
 
@@ -37,7 +38,8 @@ def load(
     """
     with scratch(warehouse.spark) as keep:
         batch = Batch(warehouse, deliveries, kinds, by_kind, keep)
-        after = warehouse.publish(stage_batch(batch, run_time or datetime.now(UTC)), batch_notes(batch))
+        staged = stage_batch(batch, run_time or datetime.now(UTC))
+        after = warehouse.publish(staged, {**batch_notes(batch), **(notes or {})})
     for row in batch.counts:
         kind = row.kind or "other"
         log.info("Commit %d: %d %s files %s, %d rows", after.version, row.files, kind, row.status, row.rows_loaded)
@@ -106,8 +108,8 @@ def _put_away(
     if not count:
         return None
     chosen = batch.report.where(f"{is_one_of('status', statuses)} AND NOT put_away")
-    files = batch.deliveries.join(broadcast_if_few(chosen.select("file_id", "digest", *details), count), "file_id")
-    return Append(table, derive(files, stored_at=now), folders_by)
+    files = batch.deliveries.join(broadcast_if_few(chosen.select("file_id", *details), count), "file_id")
+    return Append(table, with_content(files).selectExpr(*DELIVERY_COLUMNS, *details, f"{now} AS stored_at"), folders_by)
 
 
 def _schema_change(batch: Batch) -> Change | None:

@@ -5,19 +5,14 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halocline.functions.sql import is_one_of
 from halocline.operators.columns import with_optional
 from halocline.operators.merge import merge_rows
 from halocline.operators.versions import current_rows
-from halocline.schema import FLOAT_KEY, TABLE_KEYS, VERSIONED_TABLES, key_schema
-from halocline.sources.warehouse import Change, Patch, Replace, Warehouse
+from halocline.schema import TABLE_KEYS, VERSIONED_TABLES, key_schema
+from halocline.sources.warehouse import Change, Replace, Update, Warehouse
 
-# A smaller table is quicker to rewrite than to patch.
-MIN_BYTES_TO_PATCH = 2 << 20
-
-# A smaller table is quicker to scan than to find out which parts of it can be skipped.
-MIN_BYTES_TO_PRUNE = 256 << 20
-MAX_FLOATS_IN_FILTER = 5_000
+# A smaller table is quicker to merge whole than to sort into touched and untouched rows.
+MIN_BYTES_TO_SPARE = 2 << 20
 
 
 def holds_old_versions(warehouse: Warehouse, table: str) -> bool:
@@ -39,9 +34,9 @@ def upsert(
     """The change that merges ``incoming`` into a stored table, which is created if need be.
 
     ``touched`` holds the floats, or floats and cycles, that ``incoming`` has rows for. Only their stored
-    rows are shuffled and written again. The exception is the first merge into a table with old
-    versions, which reduces all of it to current rows. A new key of a versioned table gets a
-    ``row_id`` above all stored ones. For the other arguments see `merge_rows`.
+    rows are merged, and only their buckets written again. The exception is the first merge into a
+    table with old versions, which reduces all of it to current rows. A new key of a versioned table
+    gets a ``row_id`` above all stored ones. For the other arguments see `merge_rows`.
     """
     key = TABLE_KEYS[table]
     stored = warehouse.read(table, if_absent=key_schema(table))
@@ -56,16 +51,7 @@ def upsert(
 
     if holds_old_versions(warehouse, table):
         return Replace(table, merged(current_rows(stored, key)), key)
-    if not warehouse.has(table) or warehouse.size(table) < MIN_BYTES_TO_PATCH:
+    if not warehouse.has(table) or warehouse.files(table).buckets == 1 and warehouse.size(table) < MIN_BYTES_TO_SPARE:
         return Replace(table, merged(stored), key)
-    if warehouse.size(table) >= MIN_BYTES_TO_PRUNE:
-        stored = _of_floats(stored, touched)
-    return Patch(table, merged(stored.join(touched, touched.columns, "left_semi")), touched)
-
-
-def _of_floats(stored: DataFrame, touched: DataFrame) -> DataFrame:
-    """If few floats are touched, name them in a filter, by which Parquet skips the row groups of all others."""
-    floats = touched.select(FLOAT_KEY).distinct().take(MAX_FLOATS_IN_FILTER + 1)
-    if len(floats) > MAX_FLOATS_IN_FILTER:
-        return stored
-    return stored.where(is_one_of("platform_number", [row.platform_number for row in floats]))
+    concerned = warehouse.read_buckets(table, touched).join(touched, touched.columns, "left_semi")
+    return Update(table, merged(concerned), touched)

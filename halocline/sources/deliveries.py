@@ -1,7 +1,7 @@
 """Delivered files, from real drop folders or from a table that holds them.
 
-Either way a delivery is a row of ``file_id`` (the order of arrival), ``folder``, ``filename``,
-``modified_at``, ``size``, ``content`` and ``kind``. ``kind`` is null for anything but a data file.
+Either way a delivery is a row of ``file_id`` (the order of arrival), the `IDENTITY` columns, ``size``
+and ``kind``, which is null for anything but a data file. `with_content` supplies the bytes.
 """
 
 from collections.abc import Collection
@@ -11,70 +11,53 @@ from pyspark.sql import DataFrame, SparkSession
 from halocline.functions.sql import literal, literals
 from halocline.operators.columns import derive
 from halocline.operators.numbering import number_rows
-from halocline.runtime import Keep, materialize, small_frame, spread
+from halocline.runtime import Keep, materialize, parallelism, spread
 from halocline.schema import FILE_KINDS, FileKind
+from halocline.sources.drop_folders import fetch_content, list_files
 from halocline.sources.netcdf import Wanted, decode
-from halocline.sources.storage import StoragePath
 from halocline.sources.warehouse import Warehouse
 
 INBOX = "inbox_files"
 LAST_FILE_ID = "last_file_id"
 DATA_FILE_SUFFIX = ".nc"
-DELIVERY_COLUMNS = ["file_id", "folder", "filename", "modified_at", "size", "content", "kind"]
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_DROPPED_FILES = "{" + ",".join(kind.folder for kind in FILE_KINDS) + "}/*"
+# What makes a delivery the very one that an earlier load has seen. In a folder, the size stands in for a digest.
+IDENTITY = ["folder", "filename", "modified_at", "digest"]
+DELIVERY_COLUMNS = ["file_id", *IDENTITY, "size", "kind", "content"]
 
 
 def read_deliveries(warehouse: Warehouse, drop_dir: str | None = None) -> DataFrame:
     """The files in the drop folders under ``drop_dir``, or else those of the warehouse's inbox table."""
     if drop_dir:
-        return from_listing(list_drop_folders(warehouse.spark, drop_dir), warehouse)
+        return number_files(materialize(list_drop_folders(warehouse.spark, drop_dir)), warehouse)
     return from_table(warehouse.read(INBOX))
 
 
 def from_table(inbox: DataFrame) -> DataFrame:
     """Deliveries from rows of ``file_id``, ``folder``, ``filename``, ``modified_at`` and ``content``."""
-    return _with_kind(derive(inbox, size="bigint(length(content))"))
+    measured = derive(inbox, size="bigint(length(content))", digest="xxhash64(content)")
+    return _with_kind(measured).select(DELIVERY_COLUMNS)
 
 
 def list_drop_folders(spark: SparkSession, drop_dir: str) -> DataFrame:
-    """The files in the folder of each kind under ``drop_dir``, without subfolders.
-
-    A missing folder is passed over. Spark lists no file of zero bytes, so such a file simply waits.
-    Files are opened only if ``content`` is used.
-    """
-    root = StoragePath(spark, drop_dir)
-    folders = [str(folder) for kind in FILE_KINDS if (folder := root / kind.folder).exists()]
-    if not folders:
-        return small_frame(spark, [], _BINARY_FILE_SCHEMA)
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
-    return listing.where(_lies_in_kind_folder(root))
-
-
-def stream_drop_folders(spark: SparkSession, drop_dir: str) -> DataFrame:
-    """A stream of the files that appear in the drop folders. Give each batch to `from_listing`."""
-    root = StoragePath(spark, drop_dir)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # By default a file is passed over if it is a week older than the newest one.
-    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.load(f"{root}/{_DROPPED_FILES}").where(_lies_in_kind_folder(root))
-
-
-def from_listing(listing: DataFrame, warehouse: Warehouse, keep: Keep = materialize) -> DataFrame:
-    """Deliveries from listed files, numbered by modification time and then name, after all the warehouse has seen."""
-    files = listing.selectExpr(
-        "path",
-        "split_part(path, '/', -2) AS folder",
-        "split_part(path, '/', -1) AS filename",
-        "modificationTime AS modified_at",
-        "length AS size",
-        "content",
-    )
-    arrival = ["modified_at", "filename", "path"]
-    last_id = warehouse.notes.get(LAST_FILE_ID, 0)
-    numbers = number_rows(files.select(arrival), arrival).selectExpr("path", f"row_num + {last_id} AS file_id")
-    return _with_kind(files.join(keep(numbers), "path"))
+    """Deliveries, as yet without ``file_id``, from the folder of each kind under ``drop_dir``. No file is opened."""
+    listed = list_files(spark, drop_dir, [kind.folder for kind in FILE_KINDS])
+    return _with_kind(derive(listed, folder="split_part(directory, '/', -1)", digest="size"))
+
+
+def number_files(listed: DataFrame, warehouse: Warehouse, keep: Keep = materialize) -> DataFrame:
+    """Number listed files by modification time and then name, after all that the warehouse has seen."""
+    numbered = number_rows(listed, ["modified_at", "filename", "folder"], "file_id")
+    return keep(derive(numbered, file_id=f"file_id + {warehouse.notes.get(LAST_FILE_ID, 0)}"))
+
+
+def with_content(deliveries: DataFrame, wanted: str = "true") -> DataFrame:
+    """Give deliveries their ``content`` where ``wanted`` holds, and null elsewhere. Call it after all joins."""
+    if "content" in deliveries.columns:
+        return derive(deliveries, content=f"if({wanted}, content, NULL)")
+    # A listing is small however much its files hold, so Spark would not split it.
+    dealt = deliveries.repartition(parallelism(deliveries.sparkSession), "file_id")
+    return fetch_content(derive(dealt, directory=f"if({wanted}, directory, NULL)")).drop("directory")
 
 
 def of_kinds(deliveries: DataFrame, kinds: Collection[FileKind]) -> DataFrame:
@@ -84,8 +67,8 @@ def of_kinds(deliveries: DataFrame, kinds: Collection[FileKind]) -> DataFrame:
 
 def decode_kinds(deliveries: DataFrame, kinds: Collection[FileKind], wanted: Wanted) -> DataFrame:
     """Decode the data files of the given kinds, on all cores. See `halocline.sources.netcdf.decode`."""
-    files = of_kinds(deliveries, kinds).select("file_id", "filename", "kind", "content")
-    return decode(spread_files(files), wanted)
+    files = with_content(spread_files(of_kinds(deliveries, kinds)))
+    return decode(files.select("file_id", "filename", "kind", "content"), wanted)
 
 
 def spread_files(files: DataFrame) -> DataFrame:
@@ -96,10 +79,4 @@ def spread_files(files: DataFrame) -> DataFrame:
 def _with_kind(files: DataFrame) -> DataFrame:
     by_folder = " ".join(f"WHEN {literal(kind.folder)} THEN {literal(kind.name)}" for kind in FILE_KINDS)
     kind = f"if(endswith(filename, '{DATA_FILE_SUFFIX}'), CASE folder {by_folder} END, NULL)"
-    return derive(files, kind=kind).select(DELIVERY_COLUMNS)
-
-
-def _lies_in_kind_folder(root: StoragePath) -> str:
-    """A test on file metadata, so that files in subfolders are not even opened."""
-    depth = len([part for part in str(root).split("/") if part]) + 2
-    return f"size(split(_metadata.file_path, '/+')) = {depth}"
+    return derive(files, kind=kind)

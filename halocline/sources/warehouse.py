@@ -7,6 +7,8 @@ time is assumed; a second one fails when it commits.
 """
 
 import json
+import math
+import time
 import uuid
 from collections.abc import Iterable, Mapping
 from copy import copy
@@ -16,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halocline.operators.columns import stack
+from halocline.functions.sql import quoted
+from halocline.operators.columns import derive, stack
 from halocline.runtime import concurrently, new_folder, small_frame
 from halocline.sources.storage import StoragePath
 
@@ -33,9 +36,15 @@ CSV_OPTIONS = {
 }
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
+COMMITS = "_commits"
 MAX_PARTS = 32
 
-_COMMITS = "_commits"
+# A table that is updated by key is cut into buckets of about this size, and cut anew when they have doubled.
+BUCKET_BYTES = 128 << 20
+
+# When a row was appended, in microseconds. It is stored beside the table's columns, and only streams read it.
+_APPENDED_AT = "__appended_at"
+_BUCKET = "__bucket"
 _PLAIN_SUFFIX = ".parquet"
 
 
@@ -64,32 +73,29 @@ class Append:
 
 
 @dataclass(frozen=True)
-class Patch:
-    """Put ``rows`` in place of the stored rows that match a row of ``touched``, without rewriting the others.
-
-    A patch cannot delete: a touched key that has stored rows must have some in ``rows`` too.
-    """
+class Update:
+    """Put ``rows`` in place of the stored rows that match a row of ``touched``, rewriting only their buckets."""
 
     table: str
     rows: DataFrame
     touched: DataFrame
 
 
-Change = Replace | Append | Patch
+Change = Replace | Append | Update
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's rows are: in ``parts``, except for the ``patch_key`` values that ``patch`` holds."""
+    """A table is the rows in the folders ``parts``. With a ``bucket_key``, each of them is one of its ``buckets``."""
 
     schema: dict
     parts: list[str]
     format: str = "parquet"
     key: list[str] = field(default_factory=list)
     folders_by: str | None = None
-    patch: str | None = None
-    patch_key: list[str] = field(default_factory=list)
-    patch_bytes_written: int = 0
+    bucket_key: list[str] = field(default_factory=list)
+    buckets: int = 1
+    appended_at: int = 0
 
 
 class Warehouse:
@@ -98,7 +104,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = StoragePath(spark, root)
-        commits = self.root / _COMMITS
+        commits = self.root / COMMITS
         newest = commits.names("*.json", last=1)
         state = json.loads((commits / newest[0]).read_text()) if newest else {}
         self.version: int = state.get("version", 0)
@@ -143,24 +149,25 @@ class Warehouse:
         return self._plain[table]
 
     def size(self, table: str) -> int:
-        """A table's bytes on disk, without its patch."""
-        return sum(StoragePath(self.spark, part).size() for part in self.files(table).parts)
+        """A table's bytes on disk."""
+        return self._bytes(self.files(table).parts)
 
     def read(self, table: str, if_absent: str | None = None) -> DataFrame:
         """A table's rows. With a schema in ``if_absent``, a table that does not exist reads as empty."""
         if if_absent and not self.has(table):
             return small_frame(self.spark, [], if_absent)
+        return self._scan(self.files(table), self.files(table).parts)
+
+    def read_buckets(self, table: str, keys: DataFrame, if_absent: str | None = None) -> DataFrame:
+        """The buckets that hold the rows of ``keys``; the whole table if it is not cut by those columns."""
+        if not self.has(table):
+            return self.read(table, if_absent)
+        return self._scan(self.files(table), _parts_holding(self.files(table), keys))
+
+    def read_appended(self, table: str, after: int) -> DataFrame:
+        """The rows beyond a table's first part that came later than an earlier `TableFiles.appended_at`."""
         files = self.files(table)
-        rows = self._scan(files, files.parts)
-        if files.patch is None:
-            return rows
-        patch = self._scan(files, [files.patch])
-        return _overlay(rows, patch, patch.select(files.patch_key).distinct())
-
-    def read_patched(self, table: str) -> DataFrame:
-        """A part of a table, usually a small one, that holds all the rows of its latest `Patch`."""
-        files = self.files(table)
-        return self._scan(files, [files.patch] if files.patch else files.parts)
+        return self._scan(_with_stamp(files), files.parts[1:]).where(f"{_APPENDED_AT} > {after}").drop(_APPENDED_AT)
 
     def read_existing(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """Those of ``tables`` that exist, by name."""
@@ -188,7 +195,7 @@ class Warehouse:
             "tables": {name: asdict(files) for name, files in after._committed.items()},
             "notes": after.notes,
         }
-        (self.root / f"{_COMMITS}/{after.version:012d}.json").create_text(json.dumps(state))
+        (self.root / f"{COMMITS}/{after.version:012d}.json").create_text(json.dumps(state))
         return after
 
     def commit(self, *changes: Change, notes: Mapping | None = None) -> "Warehouse":
@@ -206,12 +213,12 @@ class Warehouse:
                 return TableFiles(rows.schema.jsonValue(), [part], file_format, key, folders_by)
             case Append(table, rows, folders_by) if not self.has(table):
                 return self.write(Replace(table, rows, folders_by=folders_by))
-            case Patch(table, rows) if not self.has(table):
+            case Update(table, rows) if not self.has(table):
                 return self.write(Replace(table, rows))
             case Append():
                 return self._write_append(change)
-            case Patch():
-                return self._write_patch(change)
+            case Update():
+                return self._write_update(change)
 
     def new_path(self, name: str) -> str:
         """An unused location inside the warehouse for the next version of a table or model."""
@@ -219,38 +226,54 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The folders of old table versions and stopped runs, for a retention policy to remove."""
-        in_use = {path for files in self._committed.values() for path in (*files.parts, files.patch)}
-        folders = [self.root / table for table in self.written_tables()]
-        return sorted({f"{folder}/{name}" for folder in folders for name in folder.names("v*-*")} - in_use)
+        parts = {path for files in self._committed.values() for path in files.parts}
+        bucketed = {path.rpartition("/")[0] for path in parts if f"/{_BUCKET}=" in path}
+        places = [(self.root / table, "v*-*") for table in self.written_tables()]
+        places += [(StoragePath(self.spark, path), f"{_BUCKET}=*") for path in bucketed if self.owns(path)]
+        found = {f"{folder}/{name}" for folder, pattern in places for name in folder.names(pattern)}
+        return sorted(found - parts - bucketed)
+
+    def owns(self, part: str) -> bool:
+        """Whether a folder lies in this warehouse, rather than in one that it branched from."""
+        return part.startswith(f"{self.root}/")
+
+    def _bytes(self, parts: Iterable[str]) -> int:
+        return sum(StoragePath(self.spark, part).size() for part in parts)
 
     def _scan(self, files: TableFiles, paths: list[str]) -> DataFrame:
         options = {"recursiveFileLookup": bool(files.folders_by), **_FORMAT_OPTIONS[files.format]}
         return self.spark.read.load(paths, files.format, StructType.fromJson(files.schema), **options)
 
     def _write_append(self, change: Append) -> TableFiles:
-        """Add a part. Once there are many, the smaller half go into it, so months of small appends stay few."""
+        """Add a part. Once there are many, the smaller half of the appended ones go into it, so that they stay few."""
         files, folded = self.files(change.table), []
         if len(files.parts) >= MAX_PARTS:
-            folded = sorted(files.parts, key=lambda part: StoragePath(self.spark, part).size())[: MAX_PARTS // 2]
-        earlier = self._scan(files, folded) if folded else self.read(change.table).limit(0)
-        rows = stack([earlier, change.rows])
+            folded = sorted(files.parts[1:], key=lambda part: self._bytes([part]))[: MAX_PARTS // 2]
+        now = max(time.time_ns() // 1000, files.appended_at + 1)
+        rows = stack([self._scan(_with_stamp(files), folded), derive(change.rows, **{_APPENDED_AT: f"{now}L"})])
         parts = [part for part in files.parts if part not in folded]
         parts.append(self._write_part(change.table, rows, files.format, change.folders_by))
-        return replace(files, schema=rows.schema.jsonValue(), parts=parts, key=[])
+        schema = rows.drop(_APPENDED_AT).schema.jsonValue()
+        return TableFiles(schema, parts, files.format, folders_by=files.folders_by, appended_at=now)
 
-    def _write_patch(self, change: Patch) -> TableFiles:
-        """Rewrite only the table's patch, until patches have cost as many bytes as rewriting the table would."""
+    def _write_update(self, change: Update) -> TableFiles:
+        """Rewrite the touched buckets. A table that is not cut by this key, or has outgrown its cut, is cut anew."""
         files, key = self.files(change.table), change.touched.columns
-        if files.patch is None:
-            rows = stack([self.read(change.table).limit(0), change.rows])
-        elif files.patch_key == key and files.patch_bytes_written < self.size(change.table):
-            rows = _overlay(self.read_patched(change.table), change.rows, change.touched)
-        else:
-            rows = _overlay(self.read(change.table), change.rows, change.touched)
+        stale, buckets = _parts_holding(files, change.touched), files.buckets
+        if files.bucket_key != key or self._bytes(stale) > 2 * BUCKET_BYTES * len(stale):
+            wanted = math.ceil(self.size(change.table) / BUCKET_BYTES)
+            if files.bucket_key != key or wanted > 2 * buckets:
+                stale, buckets = files.parts, wanted
+        stored = self._scan(files, stale)
+        rows = stack([stored.join(change.touched, key, "left_anti").to(stored.schema), change.rows])
+        if buckets <= 1:
             return self.write(Replace(change.table, rows, files.key))
-        patch = self._write_part(change.table, rows)
-        spent = files.patch_bytes_written + StoragePath(self.spark, patch).size()
-        return replace(files, schema=rows.schema.jsonValue(), patch=patch, patch_key=key, patch_bytes_written=spent)
+
+        folder = StoragePath(self.spark, self.new_path(change.table))
+        dealt = derive(rows, **{_BUCKET: _bucket(key, buckets)}).repartition(_BUCKET)
+        dealt.sortWithinPartitions(_BUCKET, *key).write.partitionBy(_BUCKET).parquet(str(folder))
+        parts = sorted(set(files.parts) - set(stale)) + [f"{folder}/{name}" for name in folder.names(f"{_BUCKET}=*")]
+        return TableFiles(rows.schema.jsonValue(), parts, key=files.key, bucket_key=key, buckets=buckets)
 
     def _write_part(
         self, table: str, rows: DataFrame, file_format: str = "parquet", folders_by: str | None = None
@@ -267,5 +290,18 @@ class Warehouse:
         return f"{self._plain_folder}/{table}{_PLAIN_SUFFIX}"
 
 
-def _overlay(stored: DataFrame, rows: DataFrame, touched: DataFrame) -> DataFrame:
-    return stack([stored.join(touched, touched.columns, "left_anti").to(stored.schema), rows])
+def _bucket(key: list[str], buckets: int) -> str:
+    """Hashing the key as text gives the same bucket whichever integer type a delivery uses."""
+    return f"pmod(xxhash64({', '.join(f'string({quoted(name)})' for name in key)}), {buckets})"
+
+
+def _parts_holding(files: TableFiles, keys: DataFrame) -> list[str]:
+    if not files.bucket_key or not set(files.bucket_key) <= set(keys.columns):
+        return files.parts
+    numbers = keys.selectExpr(_bucket(files.bucket_key, files.buckets)).distinct().collect()
+    names = {f"{_BUCKET}={number}" for (number,) in numbers}
+    return [part for part in files.parts if part.rpartition("/")[2] in names]
+
+
+def _with_stamp(files: TableFiles) -> TableFiles:
+    return replace(files, schema=StructType.fromJson(files.schema).add(_APPENDED_AT, "long").jsonValue())

@@ -1,6 +1,6 @@
 """Loading files continuously, as they arrive."""
 
-import math
+import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +11,11 @@ from halocline.operators.versions import current_rows
 from halocline.plans import views
 from halocline.plans.ingest import FILES_PER_BATCH
 from halocline.plans.loading import load
-from halocline.runtime import scratch
-from halocline.schema import PROFILE_KEY
-from halocline.sources.deliveries import INBOX, from_listing, from_table, stream_drop_folders
+from halocline.runtime import Keep, scratch
+from halocline.schema import ARCHIVE, PROFILE_KEY, QUARANTINE
+from halocline.sources.deliveries import IDENTITY, INBOX, from_table, list_drop_folders, number_files
 from halocline.sources.warehouse import Warehouse
-from halocline.streaming.runner import run_batches, stream_table
-
-# A backlog is worked off in at most this many commits; beyond that, batches grow instead.
-CATCH_UP_BATCHES = 4
+from halocline.streaming.runner import IDLE_SECONDS, TableStream
 
 
 def ingest_continuous(
@@ -27,27 +24,38 @@ def ingest_continuous(
     output_dir: str | None = None,
     drop_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    catch_up_batches: int = CATCH_UP_BATCHES,
     follow: bool = False,
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Load files of all kinds in their order of arrival, and show each profile with its number of levels.
 
-    Files come from the inbox table, or from real drop folders if ``drop_dir`` is given. Each batch is
-    one commit of tables, ledger, archive and quarantine, and its counts are logged. After a stop
-    the ledger makes the repeated files harmless. Without a ``run_time`` each batch records its own.
+    Files come from the inbox table, or from real drop folders if ``drop_dir`` is given. Each batch of
+    ``files_per_batch`` is one commit of tables, ledger, archive and quarantine, and its counts are
+    logged. After a stop the ledger makes repeated files harmless. Without a ``run_time`` each batch
+    records its own.
     """
-    warehouse = Warehouse.branch(spark, data_dir, output_dir)
+    after = Warehouse.branch(spark, data_dir, output_dir)
+
+    def load_in_batches(current: Warehouse, deliveries: DataFrame, last_notes: dict | None = None) -> Warehouse:
+        ranges = _batch_ranges(deliveries, files_per_batch)
+        for first, last in ranges:
+            batch, is_last = deliveries.where(f"file_id BETWEEN {first} AND {last}"), last == ranges[-1][1]
+            current = load(current, batch, by_kind=False, run_time=run_time, notes=last_notes if is_last else None)
+        return current
 
-    def load_arrivals(current: Warehouse, arrived: DataFrame, _: int) -> None:
+    def load_rows(current: Warehouse, arrived: list[DataFrame], progress: dict) -> None:
         with scratch(spark) as keep:
-            deliveries = from_listing(keep(arrived), current, keep) if drop_dir else from_table(keep(arrived))
-            for first, last in _batch_ranges(deliveries, files_per_batch, catch_up_batches):
-                batch = deliveries.where(f"file_id BETWEEN {first} AND {last}")
-                current = load(current, batch, by_kind=False, run_time=run_time)
+            load_in_batches(current, from_table(keep(*arrived)), progress)
 
-    arrivals = stream_drop_folders(spark, drop_dir) if drop_dir else stream_table(warehouse, INBOX)
-    after = run_batches(arrivals, warehouse, "drop_folders" if drop_dir else INBOX, load_arrivals, follow)
+    if not drop_dir:
+        after = TableStream(INBOX, [INBOX], data_dir, after, follow=follow).run(load_rows)
+    while drop_dir:
+        with scratch(spark) as keep:
+            before, after = after, load_in_batches(after, _waiting_files(after, drop_dir, keep))
+        if not follow:
+            break
+        if after is before:
+            time.sleep(IDLE_SECONDS)
 
     levels = views.values(after, "measurements", optional=True).groupBy(PROFILE_KEY).count()
     profiles = views.values(after, "core_profiles", optional=True)
@@ -58,10 +66,17 @@ def ingest_continuous(
     )
 
 
-def _batch_ranges(deliveries: DataFrame, files_per_batch: int, most_batches: int) -> list[tuple[int, int]]:
+def _waiting_files(warehouse: Warehouse, drop_dir: str, keep: Keep) -> DataFrame:
+    """The data files that are neither archived nor in quarantine. Those two tables are all the state there is."""
+    waiting = list_drop_folders(warehouse.spark, drop_dir).where("kind IS NOT NULL")
+    for settled in warehouse.read_existing([ARCHIVE, QUARANTINE]).values():
+        waiting = waiting.join(settled.select(IDENTITY), IDENTITY, "left_anti")
+    return number_files(keep(waiting), warehouse, keep)
+
+
+def _batch_ranges(deliveries: DataFrame, size: int) -> list[tuple[int, int]]:
     """The first and last ``file_id`` of each batch, in order."""
     count, first, last = deliveries.selectExpr("count(*)", "min(file_id)", "max(file_id)").first()
-    size = max(files_per_batch, math.ceil(count / most_batches))
     if count <= size:
         return [(first, last)] if count else []
     batches = number_rows(deliveries.select("file_id"), ["file_id"]).groupBy(*named(batch=f"(row_num - 1) DIV {size}"))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halocline.functions.sql import named
 from halocline.functions.time import time_of
+from halocline.operators.columns import derive, stack, with_optional
 from halocline.plans.maps import IS_TRACK_POINT
-from halocline.schema import FLOAT_KEY
-from halocline.sources.warehouse import Patch, TableFiles, Warehouse
-from halocline.streaming.runner import apply_batches, stream_table
+from halocline.schema import FLOAT_KEY, USUAL_COLUMNS
+from halocline.sources.warehouse import TableFiles, Update, Warehouse
+from halocline.streaming.runner import TableStream
 
 POSITIONS = "last_known_positions"
 
@@ -21,23 +22,29 @@ def stream_float_positions(
 ) -> DataFrame:
     """Keep a table of each float's newest position and number of fixes. A late fix counts but moves nothing.
 
-    The stream's state is one row per float, and each batch writes only the floats that it changed.
+    The table is the stream's only state. Each batch is summed up per float, and merged into the rows that it changes.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    positions = (
-        stream_table(warehouse, "trajectories", files_per_batch)
-        .where(IS_TRACK_POINT)
-        .groupBy(FLOAT_KEY)
-        .agg(*named(first_day="min(juld)", newest="max(struct(juld, latitude, longitude))", fix_count="count(*)"))
-        .selectExpr(
-            *FLOAT_KEY,
-            f"{time_of('first_day')} AS first_time",
-            f"{time_of('newest.juld')} AS last_time",
-            *("newest.latitude", "newest.longitude", "fix_count"),
-        )
-    )
-    return apply_batches(positions, warehouse, "float_positions", _update, follow, "update").read(POSITIONS)
-
-
-def _update(warehouse: Warehouse, changed: DataFrame) -> dict[str, TableFiles]:
-    return warehouse.stage(Patch(POSITIONS, changed, changed.select(FLOAT_KEY)))
+    stream = TableStream("float_positions", ["trajectories"], data_dir, warehouse, files_per_batch, follow)
+    positions = stream.apply(_sum_up_events, _update).read(POSITIONS)
+    return positions.select(*FLOAT_KEY, "first_time", "last_time", "latitude", "longitude", "fix_count")
+
+
+def _sum_up_events(events: DataFrame) -> DataFrame:
+    fixes = with_optional(events, USUAL_COLUMNS["trajectories"]).where(IS_TRACK_POINT)
+    return _combine(derive(fixes, first_day="juld", last_day="juld", fix_count="1L"))
+
+
+def _combine(stretches: DataFrame) -> DataFrame:
+    newest = "max(struct(last_day, latitude, longitude))"
+    figures = named(first_day="min(first_day)", newest=newest, fix_count="sum(fix_count)")
+    combined = stretches.groupBy(FLOAT_KEY).agg(*figures).select(*FLOAT_KEY, "first_day", "newest.*", "fix_count")
+    return derive(combined, first_time=time_of("first_day"), last_time=time_of("last_day"))
+
+
+def _update(warehouse: Warehouse, arrived: DataFrame) -> dict[str, TableFiles]:
+    floats = arrived.select(FLOAT_KEY)
+    if warehouse.has(POSITIONS):
+        known = warehouse.read_buckets(POSITIONS, floats).join(floats, FLOAT_KEY, "left_semi")
+        arrived = _combine(stack([known, arrived]))
+    return warehouse.stage(Update(POSITIONS, arrived, floats))

@@ -6,7 +6,7 @@ from halocline.operators.columns import derive, stack
 from halocline.plans.dataset import IS_USABLE_REQUEST, REQUEST_FIELDS, with_calendar
 from halocline.plans.model import TemperatureModel, with_model
 from halocline.sources.warehouse import Append, TableFiles, Warehouse
-from halocline.streaming.runner import apply_batches, stream_table, unseen
+from halocline.streaming.runner import TableStream, unseen
 
 ANSWERS = "request_predictions"
 
@@ -32,5 +32,5 @@ def stream_request_predictions(
         answers = stack([scored, rejected]).select("request_id", "asked_at", "status", "prediction")
         return current.stage(Append(ANSWERS, answers))
 
-    stream = stream_table(warehouse, "user_requests", files_per_batch).select("request_id", "asked_at", *REQUEST_FIELDS)
-    return apply_batches(stream, warehouse, "request_predictions", answer, follow).read(ANSWERS)
+    stream = TableStream("request_predictions", ["user_requests"], data_dir, warehouse, files_per_batch, follow)
+    return stream.apply(lambda rows: rows.select("request_id", "asked_at", *REQUEST_FIELDS), answer).read(ANSWERS)

@@ -1,23 +1,122 @@
-"""Running a stream so that each of its batches changes the warehouse exactly once."""
+"""Following the rows that arrive in tables, so that each batch of them changes the warehouse exactly once.
 
-from collections.abc import Callable
+Rows arrive in two ways. Files that are put into a table's first folder are read by Spark's file
+source. Rows that jobs append lie in folders that count only once they are committed, so the stream
+also watches the commit files, and each batch takes what has been appended since the last.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from halocline.operators.columns import stack
 from halocline.runtime import scratch
-from halocline.sources.warehouse import TableFiles, Warehouse
+from halocline.sources.storage import StoragePath
+from halocline.sources.warehouse import COMMITS, TableFiles, Warehouse
 
 IDLE_SECONDS = 30
 
+# By default the file source passes over a file that is a week older than the newest one.
+_ANY_AGE = "36500d"
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class RewrittenTableError(RuntimeError):
+    """A streamed table has changed other than by gaining rows, so new rows cannot be told from old."""
 
-def stream_table(warehouse: Warehouse, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A plain table as a stream: its present Parquet files, and any that are added to its folder."""
-    reader = warehouse.spark.readStream.schema(warehouse.read(table).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    folder, name = warehouse.files(table).parts[0].rsplit("/", 1)
-    # As a glob, the path may be a single file as well as a folder. No file is too old to be read.
-    return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{name}}}")
+
+@dataclass(frozen=True)
+class TableStream:
+    """A stream over ``tables`` of ``data_dir``, whose checkpoint lies in ``warehouse`` under its ``name``.
+
+    Where ``warehouse`` has rows of its own in one of the tables, its version of that table is read.
+    """
+
+    name: str
+    tables: Sequence[str]
+    data_dir: str
+    warehouse: Warehouse
+    files_per_batch: int | None = None
+    follow: bool = False
+
+    def apply(
+        self, prepare: Callable[..., DataFrame], stage: Callable[[Warehouse, DataFrame], dict[str, TableFiles]]
+    ) -> Warehouse:
+        """Compute ``prepare`` of each table's new rows once per batch, and publish what ``stage`` writes for it."""
+
+        def handle(current: Warehouse, arrived: list[DataFrame], progress: dict) -> None:
+            with scratch(current.spark) as keep:
+                current.publish(stage(current, keep(prepare(*arrived))), progress)
+
+        return self.run(handle)
+
+    def run(self, handle: Callable[[Warehouse, list[DataFrame], dict], object]) -> Warehouse:
+        """Call ``handle`` for each batch, and return the warehouse at the end.
+
+        It gets the newest warehouse, each table's new rows, and notes to publish with its last commit.
+        After a stop Spark repeats a batch; if its notes were published, it is passed over.
+        """
+        spark, root = self.warehouse.spark, str(self.warehouse.root)
+        checkpoint = f"{root}/_streams/{self.name}"
+        started = self.warehouse if self.warehouse.version else self.warehouse.commit()
+        sources = self._sources(started, started.notes.get(checkpoint))
+
+        def take(batch: DataFrame, number: int) -> None:
+            current = Warehouse(spark, root)
+            done = current.notes.get(checkpoint)
+            if done and number <= done["batch"]:
+                return
+            arrived, reached = [], {}
+            for table, source in self._sources(current, done).items():
+                files, last = source.files(table), done["reached"][table][1] if done else 0
+                rows = batch.where(f"{table} IS NOT NULL").select(f"{table}.*")
+                arrived.append(stack([rows, source.read_appended(table, last)]) if files.appended_at > last else rows)
+                reached[table] = [files.parts[0], max(files.appended_at, last)]
+            # The stream's own commits wake it too.
+            if not done or reached != done["reached"] or not batch.dropna("all").isEmpty():
+                handle(current, arrived, {checkpoint: {"batch": number, "reached": reached}})
+
+        streams = [self._first_folder(source, table) for table, source in sources.items()]
+        streams += [self._commits(folder) for folder in (self.data_dir, root)]
+        query = (
+            stack(streams)
+            .select(*self.tables)
+            .writeStream.option("checkpointLocation", checkpoint)
+            .trigger(**({"processingTime": f"{IDLE_SECONDS} seconds"} if self.follow else {"availableNow": True}))
+            .foreachBatch(take)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        return Warehouse(spark, root)
+
+    def _sources(self, current: Warehouse, done: dict | None) -> dict[str, Warehouse]:
+        given, sources = Warehouse(current.spark, self.data_dir), {}
+        for table in self.tables:
+            is_own = table in current.written_tables() and any(map(current.owns, current.files(table).parts))
+            sources[table] = current if is_own else given
+            files = sources[table].files(table)
+            if files.bucket_key:
+                raise RewrittenTableError(f"Table {table} is updated by key, so it cannot be streamed.")
+            if done and files.parts[0] != done["reached"][table][0]:
+                raise RewrittenTableError(f"Table {table} was rewritten. Start the stream in a new output folder.")
+        return sources
+
+    def _first_folder(self, source: Warehouse, table: str) -> DataFrame:
+        reader = source.spark.readStream.schema(source.read(table).schema).option("maxFileAge", _ANY_AGE)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        folder, name = source.files(table).parts[0].rsplit("/", 1)
+        # As a glob, the path may be a single file as well as a folder.
+        return reader.parquet(f"{folder}/{{{name}}}").selectExpr(f"struct(*) AS {table}")
+
+    def _commits(self, root: str) -> DataFrame:
+        spark = self.warehouse.spark
+        reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING).option("maxFileAge", _ANY_AGE)
+        return reader.load(f"{StoragePath(spark, root)}/{COMMITS}/*.json").select("path")
 
 
 def unseen(warehouse: Warehouse, table: str, rows: DataFrame, id_column: str) -> DataFrame:
@@ -31,58 +130,3 @@ def unseen(warehouse: Warehouse, table: str, rows: DataFrame, id_column: str) ->
     # The batch's ids filter the table first; a direct anti-join would shuffle all of it for every batch.
     seen = warehouse.read(table).select(id_column).join(fresh.select(id_column), id_column, "left_semi")
     return fresh.join(seen, id_column, "left_anti")
-
-
-def run_batches(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    handle: Callable[[Warehouse, DataFrame, int], object],
-    follow: bool = False,
-    output_mode: str = "append",
-) -> Warehouse:
-    """Call ``handle`` with the newest warehouse for each batch and its number, and return the warehouse at the end.
-
-    The stream's checkpoint lies in the warehouse under its ``name``. After a stop Spark repeats the
-    last batch, so ``handle`` must tolerate that.
-    """
-    if warehouse.version == 0:
-        warehouse = warehouse.commit()
-    root = str(warehouse.root)
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", _checkpoint(warehouse, name))
-        .trigger(**({"processingTime": f"{IDLE_SECONDS} seconds"} if follow else {"availableNow": True}))
-        .foreachBatch(lambda batch, number: handle(Warehouse(warehouse.spark, root), batch, number))
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return Warehouse(warehouse.spark, root)
-
-
-def apply_batches(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    stage: Callable[[Warehouse, DataFrame], dict[str, TableFiles]],
-    follow: bool = False,
-    output_mode: str = "append",
-) -> Warehouse:
-    """Publish what ``stage`` writes for each batch with the batch's number, so that a repeat is passed over."""
-    mark = f"last batch of {_checkpoint(warehouse, name)}"
-
-    def apply(current: Warehouse, batch: DataFrame, number: int) -> None:
-        with scratch(current.spark) as keep:
-            # Even a repeated batch is computed in full, because that is what rebuilds the stream's state.
-            rows = keep(batch)
-            if number > current.notes.get(mark, -1):
-                current.publish(stage(current, rows), {mark: number})
-
-    return run_batches(stream, warehouse, name, apply, follow, output_mode)
-
-
-def _checkpoint(warehouse: Warehouse, name: str) -> str:
-    return f"{warehouse.root}/_streams/{name}"

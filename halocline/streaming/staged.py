@@ -9,8 +9,8 @@ from halocline.operators.skew import salted_join
 from halocline.plans.staged import HAS_FLOAT, HAS_PROFILE_KEY, KEYLESS_PROFILES, merge_levels, with_clean_float
 from halocline.runtime import scratch
 from halocline.schema import BOOKKEEPING_PREFIX, FLOAT_KEY, PROFILE_KEY, key_schema
-from halocline.sources.warehouse import Append, Change, Patch, Replace, TableFiles, Warehouse
-from halocline.streaming.runner import apply_batches, stream_table, unseen
+from halocline.sources.warehouse import Append, Change, Replace, TableFiles, Update, Warehouse
+from halocline.streaming.runner import TableStream, unseen
 
 KEYLESS_FLOATS = "keyless_floats"
 MERGED_RECORDS = "merged_records"
@@ -36,9 +36,8 @@ def stream_upsert_floats(
 ) -> DataFrame:
     """Keep ``float_meta`` current from a stream of descriptions, of which the greatest ``record_id`` wins."""
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    records = with_clean_float(stream_table(warehouse, "staged_meta", files_per_batch))
-    after = apply_batches(records, warehouse, "upsert_floats", _merge_floats, follow)
-    floats = after.read("float_meta")
+    stream = TableStream("upsert_floats", ["staged_meta"], data_dir, warehouse, files_per_batch, follow)
+    floats = stream.apply(with_clean_float, _merge_floats).read("float_meta")
     return floats.selectExpr(*FLOAT_KEY, *_FLOAT_FIELDS, f"{_LAST_RECORD} AS last_record_id", "last_updated")
 
 
@@ -51,9 +50,8 @@ def stream_upsert_levels(
 ) -> DataFrame:
     """Keep ``measurements`` current from a stream of profiles, and return the figures of each profile in it."""
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    records = with_clean_float(stream_table(warehouse, "staged_profiles", files_per_batch))
-    after = apply_batches(records, warehouse, "upsert_levels", _merge_levels, follow)
-    return after.read(PROFILE_FIGURES)
+    stream = TableStream("upsert_levels", ["staged_profiles"], data_dir, warehouse, files_per_batch, follow)
+    return stream.apply(with_clean_float, _merge_levels).read(PROFILE_FIGURES)
 
 
 def stream_profiles_awaiting_float(
@@ -69,10 +67,14 @@ def stream_profiles_awaiting_float(
     table rather than per-float stream state, so a float may have any number of them for any time.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    profiles = derive(stream_table(warehouse, "staged_profiles", files_per_batch), is_profile="true")
-    descriptions = stream_table(warehouse, "staged_meta", files_per_batch).select(*FLOAT_KEY, "received_at")
-    both = with_clean_float(stack([profiles, derive(descriptions, is_profile="false")]))
-    after = apply_batches(both, warehouse, "awaiting_float", _sort_out_profiles, follow)
+
+    def both(profiles: DataFrame, descriptions: DataFrame) -> DataFrame:
+        described = derive(descriptions.select(*FLOAT_KEY, "received_at"), is_profile="false")
+        return with_clean_float(stack([derive(profiles, is_profile="true"), described]))
+
+    tables = ["staged_profiles", "staged_meta"]
+    stream = TableStream("awaiting_float", tables, data_dir, warehouse, files_per_batch, follow)
+    after = stream.apply(both, _sort_out_profiles)
     shown = "record_id", *PROFILE_KEY, "status", "ready_at"
     return stack(after.read(table).select(*shown) for table in (USABLE, WAITING, REJECTED))
 
@@ -94,7 +96,7 @@ def _merge_floats(warehouse: Warehouse, records: DataFrame) -> dict[str, TableFi
         last_updated=f"if({is_inserted}, least(earliest, last_updated), last_updated)",
     )
     return warehouse.stage(
-        Patch("float_meta", merged.drop("latest", "earliest", "was_stored"), per_float.select(FLOAT_KEY)),
+        Update("float_meta", merged.drop("latest", "earliest", "was_stored"), per_float.select(FLOAT_KEY)),
         _append_once(warehouse, KEYLESS_FLOATS, records.where(f"NOT ({HAS_FLOAT})")),
     )
 
@@ -112,11 +114,11 @@ def _merge_levels(warehouse: Warehouse, records: DataFrame) -> dict[str, TableFi
         return rows.join(touched, PROFILE_KEY, "left_semi").groupBy(PROFILE_KEY).agg(*named(**figures))
 
     means = {f"mean_{name}": f"avg({name})" for name in ("temp", "psal", "nitrate")}
-    levels = without_nans(merged.read_patched("measurements"))
+    levels = without_nans(merged.read_buckets("measurements", touched))
     figures = per_profile(merged.read(MERGED_RECORDS), record_count="count(*)").join(
         per_profile(levels, level_count="count(*)", max_pres="max(pres)", **means), PROFILE_KEY, "left"
     )
-    return staged | warehouse.stage(Patch(PROFILE_FIGURES, figures.fillna(0, ["level_count"]), touched))
+    return staged | warehouse.stage(Update(PROFILE_FIGURES, figures.fillna(0, ["level_count"]), touched))
 
 
 def _sort_out_profiles(warehouse: Warehouse, rows: DataFrame) -> dict[str, TableFiles]:
@@ -129,7 +131,7 @@ def _sort_out_profiles(warehouse: Warehouse, rows: DataFrame) -> dict[str, Table
         .where("described_at IS NULL OR earliest < described_at")
         .selectExpr(*FLOAT_KEY, "earliest AS described_at")
     )
-    staged = warehouse.stage(Patch(FLOAT_ARRIVALS, moved, moved.select(FLOAT_KEY)))
+    staged = warehouse.stage(Update(FLOAT_ARRIVALS, moved, moved.select(FLOAT_KEY)))
 
     open_cases = [rows.where("is_profile").drop("is_profile")]
     if warehouse.has(WAITING):
@@ -152,7 +154,7 @@ def _sort_out_profiles(warehouse: Warehouse, rows: DataFrame) -> dict[str, Table
         checked = keep(derive(derive(cases, status=status), ready_at=ready_at).drop("is_known", "described_at"))
         usable = checked.where("ready_at IS NOT NULL")
         return staged | warehouse.stage(
-            Patch(USABLE, usable, usable.select("record_id")),
+            Update(USABLE, usable, usable.select("record_id")),
             Replace(WAITING, checked.where("status = 'waiting'")),
             _append_once(warehouse, REJECTED, checked.where("status = 'rejected'")),
         )

@@ -17,12 +17,11 @@ TABLE_SETS = CHOSEN_SETS or ["awkward", "sf0.001"]
 
 AS_IF_LARGE_LIMITS = {
     "halocline.runtime.MAX_BROADCAST_ROWS": -1,
-    "halocline.operators.facets.MAX_BROADCAST_ROWS": -1,
     "halocline.operators.skew.MAX_SPLIT_KEYS": 3,
     "halocline.operators.skew.MIN_ROWS_PER_SALT": 2,
     "halocline.operators.skew.MIN_TILE_ROWS": 2,
-    "halocline.plans.upsert.MIN_BYTES_TO_PATCH": 0,
-    "halocline.plans.upsert.MIN_BYTES_TO_PRUNE": 0,
+    "halocline.plans.upsert.MIN_BYTES_TO_SPARE": 0,
+    "halocline.sources.warehouse.BUCKET_BYTES": 8_000,
 }
 
 
@@ -62,6 +61,8 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,13 +1,16 @@
 """Loading from real folders into a warehouse that starts empty. The files are made up for the tests."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
 
+from halocline.operators.columns import derive
 from halocline.plans import ingest
-from halocline.plans.loading import REPORT
+from halocline.plans.loading import REPORT, load
 from halocline.schema import ARCHIVE, LEDGER, QUARANTINE
+from halocline.sources.deliveries import read_deliveries
 from halocline.sources.warehouse import Replace, Warehouse
 from halocline.streaming.ingest import ingest_continuous
 from tests.support.array_files import numbers, texts
@@ -84,6 +87,56 @@ def test_the_stream_resumes_with_late_files_and_new_folders(spark, folders):
     assert warehouse.read(ARCHIVE).select("file_id").distinct().count() == 5
 
 
+def test_hidden_and_empty_files_count_like_others(spark, tmp_path):
+    home, root = str(tmp_path / "warehouse"), tmp_path / "drop"
+    for name in ("_a.nc", ".b.nc", "c [1]{2}%20*.nc"):
+        drop(root, f"rtraj_files/{name}", trajectory_file("7000001", [1], [5.0]), minute=1)
+    drop(root, "rtraj_files/empty.nc", b"", minute=2)
+    assert [(row.state, row.files) for row in ingest.ingest_backlog(spark, home, str(root)).collect()] == [("new", 4)]
+    (failed,) = ingest.ingest_quarantine(spark, home, home, str(root)).collect()
+    assert (failed.filename, failed.reason) == ("empty.nc", "unreadable")
+    assert Warehouse(spark, home).read("trajectories").count() == 3
+
+
+def test_no_shuffle_carries_bytes_and_an_archived_file_is_not_opened(spark, folders, as_if_large, monkeypatch):
+    home, root = folders
+    plans, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+
+    def noting_the_plan(frame):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted"))
+        return writer(frame)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(frame_type, "write", property(noting_the_plan))
+        ingest.ingest_run_once(spark, home, home, str(root))
+    shuffles = [step for plan in plans for step in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", step)]
+    assert shuffles and not any("content#" in step for step in shuffles)
+
+    warehouse = Warehouse(spark, home)
+    listed = read_deliveries(warehouse, str(root))
+    # Opening one of these rows' files would now fail.
+    unreachable = derive(listed, directory="if(filename = 'broken one.nc', directory, 'nowhere://')")
+    assert load(warehouse, unreachable).read(REPORT).where("status = 'skipped'").count() == 3
+
+
+def test_a_backlog_is_loaded_in_batches_of_the_given_size(spark, tmp_path):
+    home, root = str(tmp_path / "warehouse"), tmp_path / "drop"
+    for number in range(25):
+        drop(root, f"rtraj_files/{number}.nc", trajectory_file("7000001", [number], [5.0]), minute=number)
+    ingest_continuous(spark, home, home, str(root), files_per_batch=5)
+    batches = Warehouse(spark, home).read(LEDGER).groupBy("processed_at").count()
+    assert [row["count"] for row in batches.collect()] == [5] * 5
+
+
+def test_a_file_with_too_many_columns_stops_no_other(spark, tmp_path):
+    wide = profile_file(**{f"V{number}": numbers("", 1.0) for number in range(20_001)})
+    write_inbox(tmp_path, [("prof_files", "wide.nc", wide), ("prof_files", "good.nc", profile_file())])
+    (failed,) = ingest.ingest_quarantine(spark, str(tmp_path), str(tmp_path)).collect()
+    assert (failed.filename, failed.reason) == ("wide.nc", "too_wide")
+    assert [row.filename for row in Warehouse(spark, str(tmp_path)).read(LEDGER).collect()] == ["good.nc"]
+
+
 def test_no_damaged_file_stops_the_others(spark, tmp_path):
     write_inbox(tmp_path, [*damaged_files(copies=12), ("prof_files", "good.nc", profile_file())])
     report = dict(ingest.ingest_run_once(spark, str(tmp_path)).select("filename", "status").collect())

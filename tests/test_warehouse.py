@@ -1,12 +1,13 @@
-"""Commits are all or nothing, patches read like rewrites, and nothing that existed is ever removed."""
+"""Commits are all or nothing, updates spare other buckets, and nothing that existed is ever removed."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from halocline.runtime import collect_bounded, scratch, shared_folder, small_frame
 from halocline.sources.storage import StoragePath
-from halocline.sources.warehouse import Append, MissingTableError, Patch, Replace, Warehouse
+from halocline.sources.warehouse import Append, MissingTableError, Replace, Update, Warehouse
 
 
 def contents(warehouse: Warehouse, table: str) -> list[tuple]:
@@ -49,23 +50,32 @@ def test_many_appends_are_folded_and_the_old_folders_listed(spark, warehouse, mo
     assert (len(warehouse.files("t").parts), len(warehouse.superseded())) == (4, 2)
 
 
-def test_patches_spare_the_table_until_a_rewrite_pays(spark, warehouse):
-    original_parts, expected, rewritten = warehouse.files("t").parts, dict(contents(warehouse, "t")), []
-    for key in (2, 9, 2, 1, 8):
+def test_an_update_rewrites_only_its_buckets_and_reads_as_a_plain_scan(spark, warehouse, as_if_large, capsys):
+    warehouse = warehouse.commit(Replace("t", spark.range(2000).selectExpr("id AS k", "md5(string(id)) AS v")))
+    expected, layouts = dict(contents(warehouse, "t")), []
+    for key in (2, 9999, 2):
         expected[key] = f"version {warehouse.version}"
         row = small_frame(spark, [(key, expected[key])], "k int, v string")
-        warehouse = warehouse.commit(Patch("t", row, row.select("k")))
+        warehouse = warehouse.commit(Update("t", row, row.select("k")))
         assert contents(Warehouse(spark, str(warehouse.root)), "t") == sorted(expected.items())
-        rewritten.append(warehouse.files("t").parts != original_parts)
-    assert (rewritten[0], rewritten[-1]) == (False, True)
-
-
-def test_groups_of_a_patched_table_are_shuffled_together(spark, warehouse, as_if_large, capsys):
-    row = small_frame(spark, [(2, "new")], "k int, v string")
-    patched = warehouse.commit(Patch("t", row, row.select("k"))).read("t")
-    patched.join(warehouse.read("t"), "k", "left_semi").groupBy("k").count().explain()
-    plan = capsys.readouterr().out
-    assert plan.index("Exchange") < plan.index("Union")
+        layouts.append(set(warehouse.files("t").parts))
+    assert len(layouts[0]) > 5
+    assert len(layouts[1] - layouts[0]) == len(layouts[2] - layouts[1]) == 1
+    assert layouts[0] - layouts[2] <= set(warehouse.superseded())
+    assert not any(part.startswith(old + "/") or part == old for old in warehouse.superseded() for part in layouts[2])
+    assert warehouse.read_buckets("t", row.select("k")).count() < 500
+    warehouse.read("t").explain()
+    assert not re.search("Join|Exchange|Union", capsys.readouterr().out)
+
+
+def test_a_table_that_outgrows_its_buckets_is_cut_anew(spark, warehouse, as_if_large):
+    counts = []
+    for size in (700, 5000, 1):
+        rows = spark.range(size).selectExpr("int(id) AS k", "md5(string(id)) AS v")
+        warehouse = warehouse.commit(Update("t", rows, rows.select("k")))
+        counts.append(warehouse.files("t").buckets)
+    assert counts[0] < counts[1] < counts[2]
+    assert [key for key, _ in contents(warehouse, "t")] == list(range(5000))
 
 
 def test_a_branch_changes_nothing_in_its_source(spark, warehouse, tmp_path):
