@@ -80,6 +80,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     _write_requests(folder, chance)
     _write_embeddings(folder, chance)
     write_inbox(folder, awkward_files())
+    _write_resent(folder)
     return str(folder)
 
 
@@ -215,6 +216,20 @@ def damaged_files(copies: int) -> list[tuple[str, str, bytes]]:
     return damaged
 
 
+def _write_resent(folder: Path) -> None:
+    copies = [
+        ("prof_files", "worded.nc", b"an older copy"),
+        ("prof_files", "worded.nc", profile_file(["7000002", "7000001"], [8, 1], HOPS=numbers("", 2, ">i4"))),
+        ("prof_files", "half.nc", profile_file(cycles=[13])),
+        ("prof_files", "half.nc", profile_file(cycles=[13], HOPS=texts("", "two"))),
+        ("prof_files", "hdf.nc", profile_file(cycles=[15])),
+        ("sprof_files", "empty.nc", profile_file(levels=1, TEMP=numbers("N_LEVELS", [99.0]))),
+        ("meta_files", "blank.nc", meta_file("7000556", ["Z=1"])),
+    ]
+    types = {"copy_id": WHOLE, "folder": TEXT, "filename": TEXT, "content": BYTES}
+    write_table(folder, "resent_files", types, [(number, *copy) for number, copy in enumerate(copies)])
+
+
 def _write_stored(folder: Path, chance: random.Random) -> None:
     pick = chance.choice
     described = ["platform_type", "project_name", "pi_name", "data_centre", "calibration_equation_type"]

@@ -172,6 +172,17 @@ class OneByOne:
     def rows(self, table: str) -> list[dict]:
         return list(self._tables[table].values())
 
+    def retry(self, copies: list[dict]) -> list[dict]:
+        """Offer the failed files again, each as its newest copy, and return the report on them."""
+        newest = {(copy["folder"], copy["filename"]): copy for copy in sorted(copies, key=lambda one: one["copy_id"])}
+        kinds, retried = {kind.name: kind for kind in FILE_KINDS}, []
+        for failed in (file for file in self.report if file["status"] == "failed"):
+            file = failed | {"reason": None} | newest.get((failed["folder"], failed["filename"]), {})
+            parsed = read_file(file["content"])
+            offered = file | {"kind": kinds[file["kind"]], "dataset": parsed and Dataset(parsed)}
+            retried.append(file | self._load(offered))
+        return retried
+
     def _load(self, file: dict) -> dict:
         kind, dataset = file["kind"], file["dataset"]
         if (file["filename"],) in self._tables[LEDGER]:

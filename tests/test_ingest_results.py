@@ -1,18 +1,32 @@
 """The set-based load gives what loading the files one by one gives."""
 
+import math
 from collections import Counter, defaultdict
 from hashlib import sha256
+from statistics import fmean
 
 import pytest
 
 from halocline.operators.columns import without_nans
-from halocline.plans import ingest
+from halocline.plans import ingest, retry
 from halocline.plans.summaries import ingest_and_index
-from halocline.schema import LEDGER, META, PROF, PROFILE_KINDS, RTRAJ, SPROF, STORED_TABLES, TECH, is_bookkeeping
+from halocline.schema import (
+    ARCHIVE,
+    LEDGER,
+    META,
+    PROF,
+    PROFILE_KINDS,
+    QUARANTINE,
+    RTRAJ,
+    SPROF,
+    STORED_TABLES,
+    TECH,
+    is_bookkeeping,
+)
 from halocline.sources.warehouse import Warehouse
 from halocline.streaming.ingest import ingest_continuous
 from tests.support.compare import assert_same_rows, read_rows, rows_of
-from tests.support.one_by_one import RUN_TIME, deliveries, load_one_by_one
+from tests.support.one_by_one import RUN_TIME, OneByOne, deliveries, load_one_by_one
 
 
 def profile_of(row: dict) -> tuple:
@@ -84,6 +98,25 @@ def test_quarantine_gives_reasons_and_replacements(spark, load_dir):
     assert all(row["message"] for row in result)
 
 
+def test_a_retry_loads_fresh_copies_and_keeps_only_what_fails_again(spark, data_dir, tmp_path):
+    expected, home = OneByOne(data_dir), str(tmp_path)
+    retried = expected.retry(read_rows(data_dir, "resent_files"))
+    for file in retried:
+        if file["kind"] in ("prof", "sprof") and file.get("records"):
+            last = profile_of(file["records"][-1])
+            levels = [row for row in expected.rows("measurements") if profile_of(row) == last]
+            pres, temp = ([row[name] for row in levels if row.get(name) is not None] for name in ("pres", "temp"))
+            file.update(max_pres=max(pres, default=None), mean_temp=fmean(temp) if temp else None)
+    assert_same_rows(retry.ingest_retry_quarantine(spark, data_dir, home), retried)
+
+    warehouse, failed = Warehouse(spark, home), [file for file in retried if file["status"] == "failed"]
+    assert_tables_match(warehouse, expected)
+    assert_same_rows(warehouse.read(QUARANTINE), failed, ["file_id", "reason", "content"])
+    archived = [file for file in expected.report + retried if file["status"] != "failed"]
+    assert_same_rows(warehouse.read(ARCHIVE), archived, ["file_id", "status", "content"])
+    assert_same_rows(retry.retry_quarantine(spark, home), failed)
+
+
 def test_archive_keeps_the_bytes_of_loaded_and_skipped_files(spark, load_dir):
     kept = [file for file in load_one_by_one(load_dir).report if file["status"] != "failed"]
     rows = [file | {"size": len(file["content"]), "sha256": sha256(file["content"]).hexdigest()} for file in kept]
@@ -142,10 +175,8 @@ def test_continuous_load_in_several_batches_follows_arrival_order(spark, load_di
     expected = load_one_by_one(load_dir, by_kind=False)
     levels = Counter(map(profile_of, expected.rows("measurements")))
     rows = [row | {"level_count": levels[profile_of(row)]} for row in expected.rows("core_profiles")]
-    assert_same_rows(
-        ingest_continuous(spark, load_dir, str(tmp_path), files_per_batch=5, catch_up_batches=3, run_time=RUN_TIME),
-        rows,
-    )
+    third = math.ceil(len(deliveries(load_dir)) / 3)
+    assert_same_rows(ingest_continuous(spark, load_dir, str(tmp_path), files_per_batch=third, run_time=RUN_TIME), rows)
     assert_tables_match(Warehouse(spark, str(tmp_path)), expected)
 
 
