@@ -76,11 +76,15 @@ def test_indicators_are_sorted_and_always_end_with_null(spark):
     ]
 
 
-def test_widening_keeps_rare_names_in_a_map(spark):
-    long = small_frame(spark, [(1, "k", 1.0), (2, "k", 2.0), (2, "rare", 3.0)], "k int, name string, value double")
-    wide = widen(long, ["k"], "name", "value", max_columns=1).orderBy("k")
-    assert wide.columns == ["k", "k_1", "other_values"]
-    assert list(map(tuple, wide.collect())) == [(1, 1.0, {}), (2, 2.0, {"rare": 3.0})]
+def test_widening_gives_every_name_a_column(spark):
+    rows = [(1, "k", 1.0), (2, "k", 2.0), *((2, f"rare{number:04d}", float(number)) for number in range(1000))]
+    wide = widen(small_frame(spark, rows, "k int, name string, value double"), ["k"], "name", "value")
+    assert wide.columns == ["k", "k_1", *(name for _, name, _ in rows[2:])]
+    assert sorted(map(tuple, wide.collect())) == [(1, 1.0, *[None] * 1000), (2, 2.0, *range(1000))]
+
+
+def test_any_number_of_categories_is_counted(spark):
+    assert len(count_indicators(spark.range(10_001), ["id"])) == 10_002
 
 
 @pytest.mark.parametrize("count", [0, 1, 5000])
