@@ -42,3 +42,13 @@ def chord(kilometres: float) -> float:
 def band(value: str, width: int) -> str:
     """A value rounded down to a multiple of ``width``."""
     return f"int(floor({value} / {width:d}) * {width:d})"
+
+
+def map_cells() -> str:
+    """The 10-degree and the 2-degree cell of a position, each as one word such as "10S170Ex10"; null without one."""
+
+    def cell(degrees: int) -> str:
+        south, west = band("latitude", degrees), band("longitude", degrees)
+        return f"concat(abs({south}), if({south} < 0, 'S', 'N'), abs({west}), if({west} < 0, 'W', 'E'), 'x{degrees}')"
+
+    return f"concat({cell(10)}, ' ', {cell(2)})"

@@ -1,5 +1,7 @@
 """Day numbers (``juld``, days since 1950-01-01 UTC) as times and dates, whatever the session's time zone."""
 
+from halocline.functions.sql import literals
+
 DAYS_FROM_1950_TO_1970 = 7305
 MICROS_PER_DAY = 86_400_000_000
 
@@ -31,6 +33,11 @@ def month_start(juld: str = "juld") -> str:
     return f"trunc({date_of(juld)}, 'month')"
 
 
+def month_and_year(day: str) -> str:
+    """A date's month in English words, as in "March 2023"."""
+    return f"concat(elt(month({day}), {literals(MONTH_NAMES)}), ' ', year({day}))"
+
+
 def _unix_day(juld: str) -> str:
     return f"(floor({juld}) - {DAYS_FROM_1950_TO_1970})"
 

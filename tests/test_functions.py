@@ -116,11 +116,12 @@ def test_distances_across_the_date_line_and_the_pole(spark):
     ("rule", "cases"),
     [
         (questions.floats_in, {"Float 12 or #8000002.": ["12", "8000002"], "at 1.234567 in 2023": []}),
+        (questions.floats_in, {"at 10000 dbar": [], "cycle 12345": []}),
         (questions.cycle_in, {"CYCLE #12 please": 12, "bicycle 3": None}),
-        (questions.month_in, {"in MARCH, not may": 3, "maybe": None}),
-        (questions.year_in, {"March 2023.": 2023, "float 8002023 at 2019.5": None}),
+        (questions.month_in, {"in MARCH, not may": 3, "maybe": None, "May I see": None, "in May": 5}),
+        (questions.year_in, {"March 2023.": 2023, "float 8002023 at 2019.5": None, "at 2000 dbar": None}),
         (questions.latitude_in, {"près de -1.1° / 31.67°": -1.1, "near 0,0": 0.0, "8000001, 8000002": None}),
-        (questions.longitude_in, {"around 1.2,-166.25 during July": -166.25}),
+        (questions.longitude_in, {"around 1.2,-166.25 during July": -166.25, "10N 65E": 65.0, "3.5°S, 20°W": -20.0}),
     ],
 )
 def test_reading_questions(spark, rule, cases):
