@@ -6,7 +6,6 @@ Input has ``vec_id`` and ``embedding``; vectors are compared only with others of
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halocline.functions.missing import is_finite
+from halocline.functions.sql import literal, named
 from halocline.operators.columns import derive
 from halocline.operators.skew import TILE, salted_join, tile
 from halocline.operators.versions import top_per_key
+from halocline.runtime import Keep
 
 # Similarities are rounded to six decimals before they are ranked.
 _SCALE = 10**6
@@ -25,17 +26,14 @@ _SCALE = 10**6
 MAX_TILE_ROWS = 16_384
 _PRODUCTS_AT_A_TIME = 1 << 21
 
-# The index. Only the most common lengths get cells; vectors of any other length are searched exactly.
-MAX_INDEXED_LENGTHS = 8
-MAX_CENTROID_VALUES = 1 << 21
-VECTORS_PER_CELL = 2048
-MIN_CELLS = 32
-TRAINING_VECTORS = 16_384
+# The index has this many cells per square root of the number of vectors of a length.
+CELLS_PER_ROOT = 4
 _TRAINING_VECTORS_PER_CELL = 32
-_TRAINING_PASSES = 8
-_TUNING_QUERIES = 1000
+_TRAINING_PASSES = 2
+_TUNING_QUERIES = 500
 
-CODEBOOK_SCHEMA = "length int, probes int, centroids array<float>"
+# A number from 0 to 1 that is the same in every run.
+_DRAW = f"(xxhash64(vec_id) / {2.0**64}D + 0.5D)"
 
 
 def prepare_vectors(vectors: DataFrame) -> DataFrame:
@@ -57,68 +55,73 @@ def exact_matches(prepared: DataFrame, k: int) -> DataFrame:
     return _search(prepared, everything.where("copy = 1"), everything, k)
 
 
-def train_codebooks(ranked: DataFrame, k: int, recall: float) -> DataFrame:
-    """Per vector length, the cell centroids and how many cells a query must probe to find ``recall`` of its top ``k``.
+def train_centroids(distinct: DataFrame, k: int, keep: Keep) -> DataFrame:
+    """The centres of the index's cells, as vectors whose ``vec_id`` is the cell's, by spherical k-means.
 
-    Both come from a bounded sample, chosen by a hash of the id so that every run gets the same.
-    Neighbours lie farther apart in a sample than in the whole, so the estimate errs on the safe side.
+    It runs across the cluster for all lengths at once, on a sample that grows with the number of cells.
     """
-    distinct = ranked.where("copy = 1")
-    common = distinct.groupBy("length").count().orderBy(F.desc("count"), "length").limit(MAX_INDEXED_LENGTHS)
-    cells, in_sample = {}, ["false"]
-    for length, count in common.collect():
-        wanted = max(MIN_CELLS, math.ceil(count / VECTORS_PER_CELL))
-        cells[length] = max(1, min(wanted, count // (4 * k), MAX_CENTROID_VALUES // length))
-        share = max(TRAINING_VECTORS, _TRAINING_VECTORS_PER_CELL * cells[length]) / count
-        in_sample.append(f"(length = {length} AND draw <= {min(share, 1.0)}D)")
-
-    def train(sample: pa.Table) -> pa.Table:
-        points = _unit_rows(sample.sort_by([("draw", "ascending"), ("vec_id", "ascending")]))
-        centroids = _spherical_means(points, cells[points.shape[1]]).astype(np.float32)
-        return pa.table(
-            {
-                "length": pa.array([points.shape[1]], pa.int32()),
-                "probes": pa.array([_probes_needed(points, centroids, k, recall)], pa.int32()),
-                "centroids": [centroids.ravel()],
-            }
-        )
-
-    drawn = derive(distinct, draw=f"xxhash64(vec_id) / {2.0**64}D + 0.5D").where(" OR ".join(in_sample))
-    return drawn.groupBy("length").applyInArrow(train, CODEBOOK_SCHEMA)
-
-
-def assign_cells(ranked: DataFrame, codebooks: DataFrame) -> DataFrame:
-    """The index entries: each vector with its own ``cell``, and the nearest ``probe_cells`` that it would search."""
-    # At most MAX_INDEXED_LENGTHS x MAX_CENTROID_VALUES floats.
-    books = codebooks.toArrow()
-    shared = ranked.sparkSession.sparkContext.broadcast(
-        {
-            length.as_py(): (values.values.to_numpy().reshape(-1, length.as_py()), probes.as_py())
-            for length, probes, values in zip(*books.select(["length", "probes", "centroids"]).columns)
-        }
-    )
-
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = batch.column("length").to_numpy()
-            for length in np.unique(lengths).tolist():
-                rows = batch.filter(lengths == length)
-                centroids, probes = shared.value.get(length, (np.ones((1, length)), 1))
-                nearest = np.argsort(-(_unit_rows(rows) @ centroids.T), axis=1, kind="stable")[:, :probes]
-                yield rows.append_column("probe_cells", pa.array(list(nearest.astype(np.int32))))
-
-    schema = derive(ranked, probe_cells="CAST(NULL AS ARRAY<INT>)").schema
-    return derive(ranked.mapInArrow(add_cells, schema), cell="probe_cells[0]")
-
-
-def indexed_matches(prepared: DataFrame, index: DataFrame, k: int) -> DataFrame:
-    """Like `exact_matches`, but each vector looks only into its probe cells of the ``index``."""
-    queries = index.where("copy = 1").selectExpr("vec_id", "embedding", "length", "explode(probe_cells) AS cell")
-    return _search(prepared, queries, index, k)
+    cells = f"least({CELLS_PER_ROOT} * sqrt(count(*)), count(*) / {2 * k:d})"
+    shares = distinct.groupBy("length").agg(*named(share=f"{cells} / count(*)", lowest=f"min({_DRAW})"))
+    drawn = salted_join(distinct, keep(shares), ["length"], "vec_id")
+    sample = keep(drawn.where(f"{_DRAW} <= greatest({_TRAINING_VECTORS_PER_CELL} * share, lowest)"))
+    centroids = sample.where(f"{_DRAW} <= greatest(share, lowest)")
+    # Whole numbers add up to the same in any order.
+    norm = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))"
+    for _ in range(_TRAINING_PASSES):
+        members = derive(with_nearest_cells(sample, centroids, 1), norm=norm)
+        entries = members.selectExpr("length", "cell AS vec_id", "norm", "posexplode(embedding) AS (axis, x)")
+        sums = entries.groupBy("length", "vec_id", "axis").agg(*named(x=f"float(sum(bigint(x / norm * {_SCALE})))"))
+        moved = sums.groupBy("length", "vec_id").agg(*named(embedding="sort_array(collect_list(struct(axis, x))).x"))
+        centroids = keep(moved.where("exists(embedding, x -> x != 0)"))
+    return centroids
+
+
+def with_nearest_cells(vectors: DataFrame, centroids: DataFrame, count: int) -> DataFrame:
+    """Each vector once for each of its ``count`` nearest cells, with the ``cell`` and its ``turn`` from 1."""
+    nearest = _best_pairs(derive(vectors, cell="0"), derive(centroids, cell="0"), count)
+    turns = nearest.selectExpr("first_copy AS vec_id", "match_id AS cell", "place AS turn")
+    return vectors.drop("cell", "turn").join(turns, "vec_id", "left").fillna({"cell": 0, "turn": 1})
+
+
+def tune_probes(index: DataFrame, centroids: DataFrame, k: int, recall: float, keep: Keep) -> DataFrame:
+    """Per ``length``, how many ``probes`` of its nearest cells a query needs for ``recall`` of its true top ``k``.
+
+    That is measured by searching exactly for a bounded sample of queries, which trained the cells last if at all.
+    """
+    shares = keep(index.where("copy = 1").groupBy("length").agg(*named(share=f"{_TUNING_QUERIES} / count(*)")))
+    queries = keep(salted_join(index.where("copy = 1"), shares, ["length"], "vec_id").where(f"{_DRAW} >= 1 - share"))
+    (most_cells,) = centroids.groupBy("length").count().selectExpr("coalesce(max(count), 1)").first()
+    turns = with_nearest_cells(queries, centroids, most_cells).selectExpr("vec_id AS first_copy", "cell", "turn")
+    true_pairs = _best_pairs(derive(queries, cell="0"), derive(index, cell="0"), k + 1).where("match_id != first_copy")
+    found_in = true_pairs.join(index.selectExpr("vec_id AS match_id", "length", "cell"), "match_id")
+    probes = f"int(percentile_disc({literal(float(recall))}) WITHIN GROUP (ORDER BY turn))"
+    return found_in.join(turns, ["first_copy", "cell"]).groupBy("length").agg(*named(probes=probes))
+
+
+def probed_cells(index: DataFrame, centroids: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each distinct vector once for each ``cell`` that it looks into."""
+    (most,) = probes.selectExpr("coalesce(max(probes), 1)").first()
+    nearest = with_nearest_cells(index.where("copy = 1"), centroids, most)
+    return salted_join(nearest, probes, ["length"], "vec_id").where("turn <= probes")
+
+
+def indexed_matches(prepared: DataFrame, probing: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """Like `exact_matches`, but each vector looks only into its `probed_cells` of the ``index``."""
+    return _search(prepared, probing, index, k)
 
 
 def _search(prepared: DataFrame, queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
     """Find each distinct query's best ``k + 1``, so that ``k`` remain for each copy once it leaves itself out."""
+    best = _best_pairs(queries, corpus, k + 1).drop("place")
+    copies = prepared.selectExpr("fingerprint", "vec_id AS query_id")
+    firsts = copies.groupBy("fingerprint").agg(F.expr("min(query_id) AS first_copy"))
+    matches = salted_join(copies, firsts.join(best, "first_copy"), ["fingerprint"], "query_id")
+    others = top_per_key(matches.where("match_id != query_id"), ["query_id"], [F.desc("similarity"), "match_id"], k)
+    return others.select("query_id", "place", "match_id", "similarity")
+
+
+def _best_pairs(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
+    """For each query, as ``first_copy``, the ``k`` most similar vectors of its length in its cells."""
     key, columns = ["length", "cell"], ["length", "cell", "vec_id", "embedding"]
     left, right = tile(queries.select(columns), corpus.select(columns), key, "vec_id", "vec_id", MAX_TILE_ROWS)
 
@@ -126,7 +129,7 @@ def _search(prepared: DataFrame, queries: DataFrame, corpus: DataFrame, k: int)
         query_ids, match_ids, scores = (np.empty(0, np.int64),) * 3
         if asking.num_rows and stored.num_rows:
             stored = stored.sort_by("vec_id")
-            places, scores = _best(_unit_rows(asking), _unit_rows(stored), k + 1)
+            places, scores = _best(_unit_rows(asking), _unit_rows(stored), k)
             query_ids = np.repeat(asking.column("vec_id").to_numpy(), places.shape[1])
             match_ids = stored.column("vec_id").to_numpy()[places.ravel()]
         return pa.table({"first_copy": query_ids, "match_id": match_ids, "similarity": scores.ravel() / _SCALE})
@@ -134,14 +137,7 @@ def _search(prepared: DataFrame, queries: DataFrame, corpus: DataFrame, k: int)
     # Both sides stem from one frame; naming one side's columns anew lets Spark tell them apart.
     tiles = left.groupBy(*key, *TILE).cogroup(right.toDF(*right.columns).groupBy(*key, *TILE))
     candidates = tiles.applyInArrow(best_in_tile, "first_copy bigint, match_id bigint, similarity double")
-    order = [F.desc("similarity"), "match_id"]
-    best = top_per_key(candidates, ["first_copy"], order, k + 1).drop("place")
-
-    copies = prepared.selectExpr("fingerprint", "vec_id AS query_id")
-    firsts = copies.groupBy("fingerprint").agg(F.expr("min(query_id) AS first_copy"))
-    matches = salted_join(copies, firsts.join(best, "first_copy"), ["fingerprint"], "query_id")
-    others = top_per_key(matches.where("match_id != query_id"), ["query_id"], order, k)
-    return others.select("query_id", "place", "match_id", "similarity")
+    return top_per_key(candidates, ["first_copy"], [F.desc("similarity"), "match_id"], k)
 
 
 def _unit_rows(vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -166,24 +162,3 @@ def _best(queries: np.ndarray, corpus: np.ndarray, k: int) -> tuple[np.ndarray,
         packed.append(ranks[:, :kept].astype(np.int64))
     negative_scores, rows = np.divmod(np.concatenate(packed), size)
     return rows, -negative_scores
-
-
-def _spherical_means(points: np.ndarray, cells: int) -> np.ndarray:
-    centroids = points[:cells]
-    for _ in range(_TRAINING_PASSES):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, _best(points, centroids, 1)[0].ravel(), points)
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = np.divide(sums, norms, out=centroids.copy(), where=norms > 0)
-    return centroids
-
-
-def _probes_needed(points: np.ndarray, centroids: np.ndarray, k: int, recall: float) -> int:
-    """How many of its nearest cells a query must search for ``recall`` of the true neighbours to be in them."""
-    queries = points[-_TUNING_QUERIES:]
-    neighbours, _ = _best(queries, points, k + 1)
-    is_other = neighbours != np.arange(len(points) - len(queries), len(points))[:, None]
-    cell_of = _best(points, centroids, 1)[0].ravel()
-    turn_of_cell = np.argsort(np.argsort(-(queries @ centroids.T), axis=1), axis=1)
-    turns = np.take_along_axis(turn_of_cell, cell_of[neighbours], axis=1)[is_other]
-    return int(np.quantile(turns, recall, method="higher")) + 1 if turns.size else 1

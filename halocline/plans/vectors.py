@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halocline.operators.similarity import (
-    assign_cells,
     exact_matches,
     indexed_matches,
     prepare_vectors,
+    probed_cells,
     rank_copies,
-    train_codebooks,
+    train_centroids,
+    tune_probes,
+    with_nearest_cells,
 )
-from halocline.runtime import scratch
+from halocline.runtime import materialize, scratch
 from halocline.sources.warehouse import Replace, Warehouse
 
 TOP_MATCHES = 5
 INDEX = "vector_index"
-CODEBOOKS = "vector_index_codebooks"
+CENTROIDS = "vector_index_centroids"
+PROBES = "vector_index_probes"
 
 
 def vector_search(spark: SparkSession, data_dir: str, k: int = TOP_MATCHES) -> DataFrame:
@@ -37,7 +40,10 @@ def vector_search_approximate(
     prepared = prepare_vectors(warehouse.read("embeddings"))
     with scratch(spark) as keep:
         ranked = keep(rank_copies(prepared, k))
-        staged = warehouse.stage(Replace(CODEBOOKS, train_codebooks(ranked, k, recall)))
-        entries = assign_cells(ranked, warehouse.including(staged).read(CODEBOOKS))
-        after = warehouse.publish(staged | warehouse.stage(Replace(INDEX, entries)))
-    return indexed_matches(prepared, after.read(INDEX), k)
+        centroids = train_centroids(ranked.where("copy = 1"), k, keep)
+        entries = with_nearest_cells(ranked, centroids, 1).drop("turn")
+        staged = warehouse.stage(Replace(CENTROIDS, centroids), Replace(INDEX, entries))
+        probes = tune_probes(warehouse.including(staged).read(INDEX), centroids, k, recall, keep)
+        after = warehouse.publish(staged | warehouse.stage(Replace(PROBES, probes)))
+    probing = materialize(probed_cells(*map(after.read, (INDEX, CENTROIDS, PROBES))))
+    return indexed_matches(prepared, probing, after.read(INDEX), k)
