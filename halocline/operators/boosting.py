@@ -1,99 +1,101 @@
-"""Boosted regression trees on any number of examples, for the cost of one pass over them.
+"""Boosted regression trees that stop by patience and keep their best round.
 
-Trees see features only through bins, and squared error sees the examples of a bin only through
-their count and mean. So examples are first summed up on a grid, and Spark ML boosts on the
-weighted grid cells, whose number is bounded however many examples there are.
+Spark ML can stop only at the first round that gains too little, and cannot go on with a model. So
+rounds are fitted in stretches, each on what the earlier ones leave unexplained and just as long as
+patience still allows, and their trees are put together.
 """
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halocline.functions.missing import is_finite
-from halocline.functions.sql import named
-from halocline.runtime import materialize, parallelism
+from halocline.runtime import parallelism, shared_folder
 
 MAX_BINS = 64
-ROUNDS_WITHOUT_VALIDATION = 10
 
 # Every level of every tree is a Spark job, so tasks should not be tiny.
-CELLS_PER_TASK = 20_000
+ROWS_PER_TASK = 40_000
+
+# Spark ML takes no infinite feature, and trees only compare.
+_HUGE = "1e300D"
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to boost. Training stops early once a round lowers the validation error by less than ``tolerance`` of it."""
+    """How to boost: for ``rounds`` at most, and until ``patience`` rounds have brought no lower validation error."""
 
     rounds: int = 100
+    patience: int = 5
     depth: int = 4
-    step: float = 0.45
-    tolerance: float = 0.07
+    step: float = 0.3
 
 
-@dataclass(frozen=True)
-class Part:
-    """Figures of the training or validation examples. ``within`` is the variance that no grid model can explain."""
+class Boosted(NamedTuple):
+    """The ``trees`` up to the best round, and the root mean squared errors after each round that was fitted."""
+
+    trees: GBTRegressionModel
+    training_errors: list[float]
+    validation_errors: list[float]
 
-    cells: int = 0
-    rows: int = 0
-    mean: float = math.nan
-    mean_square: float = math.nan
-    within: float = math.nan
+    @property
+    def best_round(self) -> int:
+        return self.trees.getNumTrees
 
-    def rmse_of_constant(self, guess: float) -> float:
-        return math.sqrt(max(0.0, self.mean_square - 2 * guess * self.mean + guess * guess))
+    @property
+    def last_round(self) -> int:
+        return len(self.training_errors)
 
 
 def with_feature_vector(frame: DataFrame, features: list[str]) -> DataFrame:
     """Add the ``features`` column that Spark ML expects, from numeric expressions."""
-    return frame.withColumn("features", array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)")))
-
-
-class GriddedExamples:
-    """Examples summed up into ``cells``: one per combination of the ``axes`` columns, which should have few values."""
-
-    def __init__(self, examples: DataFrame, axes: list[str], target: str, validates: str):
-        self.cells = materialize(
-            examples.where(is_finite(target))
-            .groupBy(*axes, *named(validates=validates))
-            .agg(*named(weight="double(count(*))", label=f"avg({target})", spread=f"var_pop({target})"))
-        )
-        figures = named(
-            cells="count(*)",
-            rows="bigint(sum(weight))",
-            mean="sum(weight * label) / sum(weight)",
-            mean_square="sum(weight * (label * label + spread)) / sum(weight)",
-            within="sum(weight * spread) / sum(weight)",
-        )
-        parts = {row[0]: Part(*row[1:]) for row in self.cells.groupBy("validates").agg(*figures).collect()}
-        self.training, self.validation = parts.get(False, Part()), parts.get(True, Part())
-        tasks = min(parallelism(examples.sparkSession), 1 + self.training.cells // CELLS_PER_TASK)
-        self._spread_cells = self.cells.repartition(tasks, *axes)
-
-    def fit(self, features: list[str], boosting: Boosting, stop_early: bool = True) -> GBTRegressionModel:
-        """Boost on the training examples, with ``features`` given as expressions over the axes.
-
-        If either part is empty, all examples train, for a few fixed rounds.
-        """
-        # Hundreds of jobs follow, and each would otherwise carry the whole query plan in its tasks.
-        cells = with_feature_vector(self._spread_cells, features).select("features", "label", "weight", "validates")
-        cells = cells.checkpoint()
-        trees = GBTRegressor(
-            maxDepth=boosting.depth, stepSize=boosting.step, maxBins=MAX_BINS, weightCol="weight", seed=1
-        )
-        if not (self.training.rows and self.validation.rows):
-            return trees.setMaxIter(min(boosting.rounds, ROUNDS_WITHOUT_VALIDATION)).fit(cells)
-        trees.setMaxIter(boosting.rounds)
-        if stop_early:
-            return trees.setParams(validationIndicatorCol="validates", validationTol=boosting.tolerance).fit(cells)
-        return trees.fit(cells.where("NOT validates"))
-
-    def rmse_by_round(self, features: list[str], model: GBTRegressionModel, validation: bool) -> list[float]:
-        """The root mean squared error over the examples of one part, after each round."""
-        part, chosen = (self.validation, "validates") if validation else (self.training, "NOT validates")
-        cells = with_feature_vector(self._spread_cells.where(chosen), features)
-        return [math.sqrt(between + part.within) for between in model.evaluateEachIteration(cells, "squared")]
+    values = ", ".join(f"least(greatest(double({feature}), -{_HUGE}), {_HUGE})" for feature in features)
+    return frame.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+
+
+def boost(training: DataFrame, validation: DataFrame, features: list[str], target: str, boosting: Boosting) -> Boosted:
+    """Fit on all training examples. Without validation examples, every round is fitted and kept."""
+    spark = training.sparkSession
+    training, validation = (_prepared(part, features, target) for part in (training, validation))
+    learner = GBTRegressor(maxDepth=boosting.depth, stepSize=boosting.step, maxBins=MAX_BINS, seed=1)
+    if validation.isEmpty():
+        model = learner.setMaxIter(boosting.rounds).fit(training)
+        return Boosted(model, _errors(model, training), [])
+
+    rounds, unexplained, best = [], training, 1
+    while len(rounds) < (last := min(boosting.rounds, best + boosting.patience)):
+        stretch = learner.setMaxIter(last - len(rounds)).fit(unexplained)
+        rounds += zip(stretch.trees, stretch.treeWeights)
+        model = _ensemble(spark, rounds)
+        errors = _errors(model, validation)
+        best = errors.index(min(errors)) + 1
+        unexplained = model.transform(training).selectExpr("features", "label - prediction AS label")
+    return Boosted(_ensemble(spark, rounds[:best]), _errors(model, training), errors)
+
+
+def _prepared(examples: DataFrame, features: list[str], target: str) -> DataFrame:
+    """Examples in a fixed order. Hundreds of jobs follow, and each would otherwise carry the whole query plan."""
+    spark = examples.sparkSession
+    shared_folder(spark)
+    tasks = min(parallelism(spark), 1 + examples.count() // ROWS_PER_TASK)
+    values = [F.expr(value) for value in (target, *features)]
+    ordered = examples.repartition(tasks, *values).sortWithinPartitions(*values)
+    return with_feature_vector(ordered, features).selectExpr("features", f"{target} AS label").checkpoint()
+
+
+def _errors(model: GBTRegressionModel, examples: DataFrame) -> list[float]:
+    return [math.sqrt(mean_square) for mean_square in model.evaluateEachIteration(examples, "squared")]
+
+
+def _ensemble(spark: SparkSession, rounds: list[tuple]) -> GBTRegressionModel:
+    """A model of the given trees and weights. PySpark does not expose this constructor."""
+    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(rounds))
+    weights = gateway.new_array(gateway.jvm.double, len(rounds))
+    for place, (tree, weight) in enumerate(rounds):
+        trees[place], weights[place] = tree._java_obj, weight
+    return GBTRegressionModel(regression.GBTRegressionModel("boosted_trees", trees, weights, rounds[0][0].numFeatures))

@@ -1,30 +1,33 @@
 """Boosted trees that predict water temperature from place, depth and season: training, evaluation and scoring."""
 
 import logging
-import math
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from halocline.functions.missing import is_finite
 from halocline.functions.sql import literal, named
-from halocline.operators.boosting import Boosting, GriddedExamples, with_feature_vector
+from halocline.operators.boosting import Boosted, Boosting, boost, with_feature_vector
 from halocline.operators.columns import derive
 from halocline.operators.proximity import within_radius
 from halocline.operators.skew import salted_join
 from halocline.plans import views
 from halocline.plans.dataset import (
     IS_USABLE_REQUEST,
-    NUMERIC_FEATURES,
     REQUEST_FIELDS,
     ModelColumns,
     examples,
     profile_draw,
     with_calendar,
 )
+from halocline.plans.ingest import DEFAULT_RUN_TIME
+from halocline.plans.loading import load
 from halocline.plans.search import NEARBY_KM, as_places
-from halocline.runtime import concurrently, small_frame
+from halocline.runtime import materialize, small_frame
 from halocline.schema import LEVEL_KEY
+from halocline.sources.deliveries import read_deliveries
 from halocline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,19 +36,14 @@ MODEL = "temperature_model"
 VALIDATION_SHARE = 0.15
 PATIENCE_ROUNDS = 50
 CONTEXT_DBAR = 25
+CONTEXT_LAYER_DBAR = 13
 
 # Every fourth cycle of a float is held out when the model is evaluated.
 IS_HELD_OUT = "pmod(cycle_number, 4) = 0"
 
 DEPTH_LAYER = "CASE WHEN pressure < 200 THEN 'surface' WHEN pressure < 1000 THEN 'middle' ELSE 'deep' END"
 
-# The resolution at which the model sees its features. Pressure steps widen with depth, as temperature changes less.
-_GRID = {
-    "latitude": "floor(latitude / 5)",
-    "longitude": "floor(longitude / 30)",
-    "pressure": "floor(sqrt(least(greatest(pressure, 0D), 12000D)) / 2)",
-    "day_of_year": "floor(day_of_year / 30.5D)",
-}
+_CAN_BE_LEARNED = is_finite("target_temperature")
 
 
 class NoExamplesError(ValueError):
@@ -62,11 +60,11 @@ class TemperatureModel:
     @classmethod
     def train(cls, training: DataFrame, boosting: Boosting = Boosting()) -> "TemperatureModel":
         """Fit on the given examples, setting some of their profiles aside to decide when to stop."""
-        gridded = on_grid(training, f"{profile_draw('validation')} < {VALIDATION_SHARE}D")
-        if not gridded.training.rows and not gridded.validation.rows:
-            raise NoExamplesError("There are no examples to train the temperature model on.")
-        columns = ModelColumns.of(gridded.cells)
-        return cls(gridded.fit(columns.expressions, boosting), columns)
+        validates = f"{profile_draw('validation')} < {VALIDATION_SHARE}D"
+        if training.where(f"NOT {validates}").isEmpty():
+            validates = "false"
+        boosted, columns = fit(training.where(f"NOT {validates}"), training.where(validates), boosting)
+        return cls(boosted.trees, columns)
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> "TemperatureModel":
@@ -81,37 +79,69 @@ class TemperatureModel:
 
     def predict(self, inputs: DataFrame) -> DataFrame:
         """Add a ``prediction`` to rows that have the numeric features and a ``direction``."""
-        features = [_GRID.get(expression, expression) for expression in self.columns.expressions]
-        return self.trees.transform(with_feature_vector(inputs, features)).drop("features")
+        return self.trees.transform(with_feature_vector(inputs, self.columns.expressions)).drop("features")
+
+
+def fit(training: DataFrame, validation: DataFrame, boosting: Boosting) -> tuple[Boosted, ModelColumns]:
+    """Boost on all ``training`` examples, up to the round that suits the ``validation`` examples best."""
+    training, validation = training.where(_CAN_BE_LEARNED), validation.where(_CAN_BE_LEARNED)
+    if training.isEmpty():
+        raise NoExamplesError("There are no examples to train the temperature model on.")
+    columns = ModelColumns.of(training)
+    boosted = boost(training, validation, columns.expressions, "target_temperature", boosting)
+    log.info("Boosting stopped after round %d, and round %d is the best", boosted.last_round, boosted.best_round)
+    return boosted, columns
 
 
 def temperature_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on the training set and save the model; then write what the saved copy predicts for every example."""
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    known = examples(warehouse)
-    warehouse = TemperatureModel.train(known.where("split = 'train'")).save(warehouse)
-    predicted = TemperatureModel.load(warehouse).predict(known)
-    test = Observation()
-    error = "sqrt(avg(if(split = 'test', pow(prediction - target_temperature, 2), NULL)))"
-    shown = predicted.select(*LEVEL_KEY, "split", "target_temperature", "prediction")
-    written = warehouse.save("temperature_predictions", shown.observe(test, *named(rmse=error)))
-    log.info("Root mean squared error on the test set: %s", test.get["rmse"])
-    return written
+    known = materialize(examples(warehouse))
+    return _save_predictions(TemperatureModel.train(known.where("split = 'train'")).save(warehouse), known)
+
+
+def ingest_and_retrain(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    drop_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    max_rounds: int = Boosting.rounds,
+    patience: int = PATIENCE_ROUNDS,
+) -> DataFrame:
+    """Load every waiting file, train on the result, save the best round, and predict every example with the saved copy.
+
+    Every fourth cycle is for testing only. Of the others every fifth decides when to stop, and the rest train.
+    """
+    warehouse = Warehouse.branch(spark, data_dir, output_dir)
+    warehouse = load(warehouse, read_deliveries(warehouse, drop_dir), run_time=run_time)
+    split = f"CASE WHEN {IS_HELD_OUT} THEN 'test' WHEN pmod(cycle_number, 5) = 0 THEN 'validation' ELSE 'train' END"
+    known = materialize(derive(examples(warehouse), split=split))
+    parts = (known.where(f"split = '{name}'") for name in ("train", "validation"))
+    try:
+        boosted, columns = fit(*parts, Boosting(max_rounds, patience))
+    except NoExamplesError as error:
+        log.warning("%s The files are loaded, and any earlier model stays.", error)
+        nothing = known.limit(0).select(*LEVEL_KEY, "split", "target_temperature")
+        return derive(nothing, prediction="0D", best_round="0", last_round="0")
+    predictions = _save_predictions(TemperatureModel(boosted.trees, columns).save(warehouse), known)
+    return derive(predictions, best_round=str(boosted.best_round), last_round=str(boosted.last_round))
 
 
 def temperature_model_rounds(
     spark: SparkSession, data_dir: str, max_rounds: int = Boosting.rounds, patience: int = PATIENCE_ROUNDS
 ) -> DataFrame:
     """Trace training and validation error round by round, until ``patience`` rounds bring no new best."""
-    gridded = on_grid(examples(Warehouse(spark, data_dir)), IS_HELD_OUT)
-    training, validation, rows = gridded.training, gridded.validation, []
-    if training.rows and validation.rows:
-        features = ModelColumns.of(gridded.cells).expressions
-        trees = gridded.fit(features, Boosting(rounds=max_rounds), stop_early=False)
-        curves = concurrently(spark, lambda part: gridded.rmse_by_round(features, trees, part), (False, True))
-        best, last = best_and_last_round(curves[1], patience)
-        constants = training.rows, validation.rows, validation.rmse_of_constant(training.mean)
-        rows = [(number, *constants, *errors, number == best) for number, errors in enumerate(zip(*curves), 1)][:last]
+    known = materialize(examples(Warehouse(spark, data_dir)).where(_CAN_BE_LEARNED))
+    training, validation, rows = known.where(f"NOT {IS_HELD_OUT}"), known.where(IS_HELD_OUT), []
+    train_rows, mean = training.selectExpr("count(*)", "avg(target_temperature)").first()
+    validation_rows, baseline = validation.selectExpr("count(*)", _rmse(literal(mean))).first()
+    if train_rows and validation_rows:
+        boosted, _ = fit(training, validation, Boosting(max_rounds, patience))
+        rows = [
+            (number, train_rows, validation_rows, baseline, *errors, number == boosted.best_round)
+            for number, errors in enumerate(zip(boosted.training_errors, boosted.validation_errors), 1)
+        ]
     schema = """round_number int, train_rows bigint, validation_rows bigint, baseline_rmse double,
         train_rmse double, validation_rmse double, is_best boolean"""
     return small_frame(spark, rows, schema)
@@ -119,20 +149,16 @@ def temperature_model_rounds(
 
 def temperature_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the model on held-out profiles, overall and by depth, against always predicting the training mean."""
-    known = examples(Warehouse(spark, data_dir))
+    known = materialize(examples(Warehouse(spark, data_dir)))
     training = known.where(f"NOT {IS_HELD_OUT}")
     (mean,) = training.selectExpr("avg(target_temperature)").first()
     if mean is None:
         return small_frame(spark, [], "layer string, test_rows bigint, baseline_rmse double, model_rmse double")
-
-    def rmse(guess: str) -> str:
-        return f"sqrt(avg(pow({guess} - target_temperature, 2)))"
-
     predicted = TemperatureModel.train(training).predict(known.where(IS_HELD_OUT))
     return (
         predicted.selectExpr("*", f"explode(array({DEPTH_LAYER}, 'all')) AS layer")
         .groupBy("layer")
-        .agg(*named(test_rows="count(*)", baseline_rmse=rmse(literal(mean)), model_rmse=rmse("prediction")))
+        .agg(*named(test_rows="count(*)", baseline_rmse=_rmse(literal(mean)), model_rmse=_rmse("prediction")))
     )
 
 
@@ -142,7 +168,7 @@ def predict_with_context(spark: SparkSession, data_dir: str, output_dir: str | N
     The warehouse's saved model is used; if it has none, one is first trained on all examples and saved.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    known = examples(warehouse)
+    known = materialize(examples(warehouse))
     model = TemperatureModel.load(with_model(warehouse, known))
     requests = with_calendar(views.requests(warehouse, *REQUEST_FIELDS).where(IS_USABLE_REQUEST))
     spot = ["latitude", "longitude", "pressure", "month"]
@@ -155,42 +181,42 @@ def with_model(warehouse: Warehouse, known: DataFrame | None = None) -> Warehous
     """The warehouse with a saved model: its own, or else one trained now on all examples."""
     if MODEL in warehouse.notes:
         return warehouse
-    return TemperatureModel.train(examples(warehouse) if known is None else known).save(warehouse)
+    return TemperatureModel.train(materialize(examples(warehouse)) if known is None else known).save(warehouse)
 
 
 def readings_around(spots: DataFrame, known: DataFrame) -> DataFrame:
     """For each spot with examples close in distance and pressure in its month: their number and mean temperature."""
 
     def layer(pressure: str) -> str:
-        return f"floor(({pressure}) / {2 * CONTEXT_DBAR + 2})"
+        return f"floor(({pressure}) / {CONTEXT_LAYER_DBAR})"
 
     lowest, highest = layer(f"pressure - {CONTEXT_DBAR + 1}"), layer(f"pressure + {CONTEXT_DBAR + 1}")
     places = as_places(spots).selectExpr(
         *("place_latitude", "place_longitude", "month", "pressure AS place_pressure"),
         f"explode(sequence({lowest}, {highest})) AS layer",
     )
-    points = known.selectExpr(
-        *LEVEL_KEY, "latitude", "longitude", "month", "pressure", "target_temperature", f"{layer('pressure')} AS layer"
+    points = materialize(
+        known.groupBy("latitude", "longitude", "month", "pressure", *named(layer=layer("pressure"))).agg(
+            *named(readings="count(*)", total="sum(target_temperature)")
+        )
     )
     return (
         within_radius(places, points, NEARBY_KM, on=["month", "layer"])
         .where(f"abs(pressure - place_pressure) <= {CONTEXT_DBAR}")
         .groupBy(*named(latitude="place_latitude", longitude="place_longitude", pressure="place_pressure"), "month")
-        .agg(*named(context_rows="count(*)", context_temp="avg(target_temperature)"))
+        .agg(*named(context_rows="sum(readings)", context_temp="sum(total) / sum(readings)"))
     )
 
 
-def on_grid(known: DataFrame, validates: str) -> GriddedExamples:
-    """Examples summed up at the model's resolution, apart by whether they meet the condition ``validates``."""
-    return GriddedExamples(derive(known, **_GRID), [*NUMERIC_FEATURES, "direction"], "target_temperature", validates)
+def _save_predictions(warehouse: Warehouse, known: DataFrame) -> DataFrame:
+    """Write what the warehouse's saved model predicts for the examples, and log its error on the test set."""
+    predicted, test = TemperatureModel.load(warehouse).predict(known), Observation()
+    error = _rmse("if(split = 'test', prediction, NULL)")
+    shown = predicted.select(*LEVEL_KEY, "split", "target_temperature", "prediction")
+    written = warehouse.save("temperature_predictions", shown.observe(test, *named(rmse=error)))
+    log.info("Root mean squared error on the test set: %s", test.get["rmse"])
+    return written
 
 
-def best_and_last_round(errors: list[float], patience: int) -> tuple[int, int]:
-    """The earliest round with the least error, and the round at which ``patience`` or the errors run out."""
-    best, least = 0, math.inf
-    for number, error in enumerate(errors, 1):
-        if error < least:
-            best, least = number, error
-        if number - best >= patience:
-            return best, number
-    return best, len(errors)
+def _rmse(guess: str) -> str:
+    return f"sqrt(avg(pow({guess} - target_temperature, 2)))"
