@@ -39,7 +39,7 @@ def jobs() -> dict[str, Job]:
 
 def build_parser() -> argparse.ArgumentParser:
     # Where someone at a terminal needs another default than a program does.
-    defaults = {"run_time": datetime.now(UTC), "apply": False}
+    defaults = {"run_time": datetime.now(UTC)}
     parser = argparse.ArgumentParser("halocline", description="Spark jobs for an archive of ocean floats.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():

@@ -1,6 +1,7 @@
 """Looking at what the warehouse holds: inventories, previews, report data and ad-hoc SQL."""
 
 import logging
+import re
 from itertools import chain
 
 from py4j.protocol import Py4JJavaError
@@ -14,7 +15,7 @@ from halocline.functions.time import time_of
 from halocline.operators.columns import derive, stack_by_table, with_optional, without_nans
 from halocline.operators.numbering import first_rows
 from halocline.plans import views
-from halocline.runtime import concurrently, small_frame
+from halocline.runtime import concurrently, shared_folder, small_frame
 from halocline.schema import FLOAT_KEY, LEDGER, LEVEL_KEY, PROFILE_KEY, STORED_TABLES, TABLE_KEYS, USUAL_COLUMNS
 from halocline.sources.warehouse import Replace, Warehouse
 
@@ -39,6 +40,9 @@ SHORT_NAMES = {
 # A table is previewed in the order of those of these columns that it has.
 _PREVIEW_ORDER = [*LEVEL_KEY, "level_index", "history_index", "parameter", "row_id", "filename", "juld"]
 
+# The steps of a plan, as Spark writes it in JSON, by which a query runs a program or any Java method.
+_RUNS_FOREIGN_CODE = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
+
 _REPORT_SCHEMA = "table_name string, row_num int, table_rows bigint, row_json string"
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -66,7 +70,9 @@ def sql_over_tables(spark: SparkSession, data_dir: str, sql: str = PROJECT_HOLDI
 
     By default it asks how much each project holds.
     """
-    result = run_sql(Warehouse(spark, data_dir), sql)
+    shared_folder(spark)
+    # Unlike a table, a checkpoint keeps the order of rows and any column names.
+    result = run_sql(Warehouse(spark, data_dir), sql).checkpoint()
     log.info("The query returns %d rows and %d columns", result.count(), len(result.columns))
     return result
 
@@ -75,15 +81,19 @@ def run_sql(warehouse: Warehouse, sql: str) -> DataFrame:
     """Register stored and derived tables as views and return a query's result. Any other statement is refused.
 
     In Spark's grammar only a query may stand in parentheses, so Spark's own parser does the refusing,
-    before anything runs. This guards against mistakes; it does not replace access control.
+    before anything runs. Script transforms and reflection, by which a query could write, are found
+    in its resolved plan. This does not replace access control: a query can read what the session can.
     """
     for name, table in warehouse.read_existing({*STORED_TABLES, *warehouse.written_tables()}).items():
         for view in {name, SHORT_NAMES.get(name, name)}:
             table.createOrReplaceTempView(view)
     try:
-        return warehouse.spark.sql(f"(\n{sql.strip().rstrip(';')}\n)")
+        result = warehouse.spark.sql(f"(\n{sql.strip().rstrip(';')}\n)")
     except ParseException as error:
         raise ValueError("Only a single, well-formed, read-only query is allowed.") from error
+    if _RUNS_FOREIGN_CODE.search(result._jdf.queryExecution().analyzed().toJSON()):
+        raise ValueError("A read-only query may not run scripts or call Java methods.")
+    return result
 
 
 def warehouse_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,17 +142,16 @@ def warehouse_report(
 
 
 def table_preview(
-    spark: SparkSession,
-    data_dir: str,
-    table: str = "measurements",
-    limit: int | str = LISTING_ROWS,
-    all_columns: bool = False,
+    spark: SparkSession, data_dir: str, table: str = "measurements", limit: int | str = PREVIEW_ROWS
 ) -> DataFrame:
-    """Show the first rows of any table in key order. Of ``measurements`` it shows the main readings by default."""
-    rows = preview(Warehouse(spark, data_dir), table, limit)
-    if all_columns or table != "measurements":
-        return rows
-    return with_optional(rows, USUAL_COLUMNS[table]).select("row_num", *LEVEL_KEY, "pres", "temp", "psal", "temp_qc")
+    """Show the first rows of any table in key order."""
+    return preview(Warehouse(spark, data_dir), table, limit)
+
+
+def measurement_listing(spark: SparkSession, data_dir: str, limit: int | str = LISTING_ROWS) -> DataFrame:
+    """List the main readings of the first levels in key order."""
+    rows = with_optional(table_preview(spark, data_dir, "measurements", limit), USUAL_COLUMNS["measurements"])
+    return rows.select("row_num", *LEVEL_KEY, "pres", "temp", "psal", "temp_qc")
 
 
 def numbered_profiles(spark: SparkSession, data_dir: str, limit: int | str = "all") -> DataFrame:

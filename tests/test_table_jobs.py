@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from halocline import cli
-from halocline.plans import explore, integrity, maintenance, search, staged, training
+from halocline.plans import explore, integrity, lookup, maintenance, search, staged, training
 from halocline.schema import CHILD_TABLES, LEDGER, LEVEL_KEY, MAINTAINED_TABLES, STORED_TABLES
 from halocline.sources.warehouse import MissingTableError, Replace, Warehouse
 from tests.support.compare import ask_views, assert_same_rows, read_rows, rows_of
@@ -22,9 +22,9 @@ def copy_tables(source: str, target, *tables: str) -> str:
 
 
 def test_maintenance_changes_tables_only_when_told_and_only_once(spark, awkward_dir, tmp_path):
-    planned = rows_of(maintenance.table_maintenance(spark, awkward_dir, str(tmp_path), apply=False))
+    planned = rows_of(maintenance.table_maintenance(spark, awkward_dir, str(tmp_path)))
     assert not list(tmp_path.iterdir())
-    assert_same_rows(maintenance.table_maintenance(spark, awkward_dir, str(tmp_path)), planned)
+    assert_same_rows(maintenance.table_maintenance(spark, awkward_dir, str(tmp_path), apply=True), planned)
     assert maintenance.maintenance_dry_run(spark, str(tmp_path)).where("would_drop OR surplus_rows > 0").isEmpty()
     assert maintenance.keep_latest_versions(spark, str(tmp_path)).where("versions > 1").isEmpty()
 
@@ -45,8 +45,10 @@ def test_clustered_files_hold_disjoint_key_ranges(spark, data_root, tmp_path):
     keys = [key for file in files for key in zip(*file.to_pydict().values())]
     assert len(files) > 1
     assert keys == sorted(keys)
-    found = maintenance.look_up(clustered, "measurements", platform_number=keys[0][0], cycle_number=keys[0][1])
-    assert found.count() == sum(key[:2] == keys[0][:2] for key in keys)
+    found = lookup.look_up(clustered, "measurements", platform_number=keys[0][0], cycle_number=keys[0][1])
+    assert len(found.collect()) == sum(key[:2] == keys[0][:2] for key in keys)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 0.05 * len(keys)
 
 
 def test_accepted_and_rejected_rows_together_are_the_input(spark, awkward_dir, tmp_path):
@@ -151,7 +153,7 @@ def test_report_notes_empty_and_unreadable_tables(spark, small_dir, tmp_path):
 
 @pytest.mark.parametrize("table", STORED_TABLES)
 def test_any_stored_table_can_be_previewed(spark, awkward_dir, table):
-    numbers = [row.row_num for row in explore.preview(Warehouse(spark, awkward_dir), table).collect()]
+    numbers = [row.row_num for row in explore.table_preview(spark, awkward_dir, table).collect()]
     assert numbers == list(range(1, min(20, len(read_rows(awkward_dir, table))) + 1))
 
 
@@ -171,6 +173,11 @@ def test_other_limits_are_rejected(spark, small_dir, limit):
         "SELECT 1); DROP VIEW float_meta; (SELECT 1",
         "SET spark.sql.shuffle.partitions = 1",
         "EXECUTE IMMEDIATE 'DROP VIEW float_meta'",
+        "SELECT TRANSFORM(filename) USING 'cat' FROM processed_files",
+        "WITH t AS (FROM range(1) MAP id USING 'cat' AS x) SELECT (SELECT max(x) FROM t)",
+        "SELECT reflect('java.lang.Math', 'abs', -1)",
+        "SELECT (SELECT CASE WHEN id = 0 THEN java_method('java.lang.Math', 'abs', -1) END FROM range(1))",
+        "SELECT IDENTIFIER('try_' || 'reflect')('java.lang.Math', 'abs', -1)",
     ],
 )
 def test_statements_that_write_are_refused(spark, small_dir, tmp_path, statement):
@@ -178,6 +185,11 @@ def test_statements_that_write_are_refused(spark, small_dir, tmp_path, statement
         explore.sql_over_tables(spark, copy_tables(small_dir, tmp_path, LEDGER, "float_meta"), statement)
 
 
+def test_a_query_runs_once(spark, small_dir):
+    result = explore.sql_over_tables(spark, small_dir, "SELECT now(), 'reflect ScriptTransformation'")
+    assert result.toDF("a", "b").collect() == result.toDF("c", "d").collect()
+
+
 def test_sql_sees_derived_tables_and_short_names(spark, small_dir, tmp_path):
     orphans = integrity.orphan_rows(spark, small_dir, str(tmp_path)).where("table_name = 'core_profiles'")
     unaccepted = "SELECT row_id FROM profiles EXCEPT SELECT row_id FROM core_profiles_accepted"
