@@ -30,7 +30,7 @@ class Boosting:
     """How to boost: for ``rounds`` at most, and until ``patience`` rounds have brought no lower validation error."""
 
     rounds: int = 100
-    patience: int = 5
+    patience: int = 50
     depth: int = 4
     step: float = 0.3
 

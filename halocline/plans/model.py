@@ -34,7 +34,6 @@ log = logging.getLogger(__name__)
 
 MODEL = "temperature_model"
 VALIDATION_SHARE = 0.15
-PATIENCE_ROUNDS = 50
 CONTEXT_DBAR = 25
 CONTEXT_LAYER_DBAR = 13
 
@@ -107,7 +106,7 @@ def ingest_and_retrain(
     drop_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     max_rounds: int = Boosting.rounds,
-    patience: int = PATIENCE_ROUNDS,
+    patience: int = Boosting.patience,
 ) -> DataFrame:
     """Load every waiting file, train on the result, save the best round, and predict every example with the saved copy.
 
@@ -129,7 +128,7 @@ def ingest_and_retrain(
 
 
 def temperature_model_rounds(
-    spark: SparkSession, data_dir: str, max_rounds: int = Boosting.rounds, patience: int = PATIENCE_ROUNDS
+    spark: SparkSession, data_dir: str, max_rounds: int = Boosting.rounds, patience: int = Boosting.patience
 ) -> DataFrame:
     """Trace training and validation error round by round, until ``patience`` rounds bring no new best."""
     known = materialize(examples(Warehouse(spark, data_dir)).where(_CAN_BE_LEARNED))
