@@ -1,4 +1,4 @@
-"""Structured Streaming jobs that keep warehouse tables current.
+"""Streaming jobs that keep warehouse tables current.
 
 Each works off what has arrived and returns its result. With ``follow`` it keeps running instead,
 looking for new input every 30 seconds. Started again on the same ``output_dir``, it resumes where
