@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halocline.functions.sql import literal, named
 from halocline.llm.frames import TEXT, boxed, unboxed
 from halocline.llm.workers import for_each, once_per_worker
 from halocline.operators.columns import derive
-from halocline.runtime import collect_bounded
+from halocline.runtime import collect_bounded, scratch
 
 UNDETERMINED = "und"
 
@@ -53,29 +54,29 @@ def fit_languages(
     """Learn from the ``text`` and ``lang`` of at most ``max_examples`` rows, shared evenly among the languages.
 
     The sample follows a hash of the text, so it does not depend on the order of rows and counts a
-    repeated text once. Rows without a language or a letter are ignored. Executors count the n-grams;
-    only the sample's counts are collected and clustered.
+    repeated text once. Rows without a language or a letter are ignored. Each language is clustered by
+    a task of its own, and only the weights of the features and the centroids are collected.
     """
-    letters = once_per_worker(labelled.sparkSession, _letter_table)
+    spark = labelled.sparkSession
+    letters = once_per_worker(spark, _letter_table)
     counted = for_each("text", lambda text: _ngram_counts(text, letters()), "features array<int>, counts array<int>")
-    sample = _sample(labelled, max_examples).select("lang", "draw", counted.alias("ngrams"))
-    table = sample.select("lang", "draw", "ngrams.*").toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
-    labels, features, counts = (table[name].to_numpy() for name in ("lang", "features", "counts"))
+    with scratch(spark) as keep:
+        sample = keep(_sample(labelled, max_examples).withColumn("text", counted).select("lang", "draw", "text.*"))
+        idf = _inverse_frequencies(sample)
 
-    frequency = np.zeros(1 << FEATURE_BITS)
-    for present in features:
-        frequency[present] += 1
-    idf = (np.log((1 + len(labels)) / (1 + frequency)) + 1).astype(np.float32)
+        def fit_one(examples: pa.Table) -> pa.Table:
+            ordered = examples.sort_by("draw")
+            vectors = [_unit_vector(*row, idf) for row in zip(*(ordered[n].to_numpy() for n in ("features", "counts")))]
+            wanted = min(centroids_per_language, 1 + len(vectors) // MIN_EXAMPLES_PER_CENTROID)
+            sums, members = _cluster(vectors, wanted)
+            units, half_size = (sums / np.linalg.norm(sums, axis=0)).T, _half_size(vectors, sums, members)
+            centroids = [[unit.tobytes() for unit in units]]
+            return pa.table({"lang": examples["lang"][:1], "half_size": [half_size], "units": centroids})
 
-    columns, languages, half_sizes = [np.zeros((len(idf), 0), np.float32)], [], []
-    for language in dict.fromkeys(labels):
-        vectors = [_unit_vector(features[row], counts[row], idf) for row in np.flatnonzero(labels == language)]
-        wanted = min(centroids_per_language, 1 + len(vectors) // MIN_EXAMPLES_PER_CENTROID)
-        sums, members = _cluster(vectors, wanted)
-        columns.append(sums / np.linalg.norm(sums, axis=0))
-        languages += [language] * sums.shape[1]
-        half_sizes += [_half_size(vectors, sums, members)] * sums.shape[1]
-    return LanguageModel(idf, np.ascontiguousarray(np.hstack(columns)), languages, half_sizes)
+        fitted = sample.groupBy("lang").applyInArrow(fit_one, "lang string, half_size double, units array<binary>")
+        rows = sorted(fitted.selectExpr("lang", "half_size", "explode(units) AS unit").collect())
+    centroids = np.frombuffer(b"".join(row.unit for row in rows), np.float32).reshape(len(rows), len(idf))
+    return LanguageModel(idf, centroids.T.copy(), [row.lang for row in rows], [row.half_size for row in rows])
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, tolerance: float = TOLERANCE) -> DataFrame:
@@ -118,6 +119,13 @@ def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
     return derive(thinned, place="row_number() OVER (PARTITION BY lang ORDER BY draw)").where(f"place <= {each}")
 
 
+def _inverse_frequencies(sample: DataFrame) -> np.ndarray:
+    found = sample.selectExpr("explode(features) AS feature").groupBy("feature").count().toArrow()
+    frequency = np.zeros(1 << FEATURE_BITS)
+    frequency[found["feature"].to_numpy()] = found["count"].to_numpy()
+    return (np.log((1 + sample.count()) / (1 + frequency)) + 1).astype(np.float32)
+
+
 def _letter_table() -> np.ndarray:
     """For each code point, its lower case if it is a letter or a mark, and else a space."""
     table = np.full(sys.maxunicode + 1, _SPACE, np.uint32)
