@@ -1,6 +1,6 @@
 """Running a small Python function over Arrow batches of texts, with state that lasts as long as its worker."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -12,17 +12,22 @@ from pyspark.sql.types import DataType
 MAX_REMEMBERED_LENGTH = 32
 MAX_REMEMBERED = 1_000_000
 
+# Results can be larger than their texts, so they go back in small batches.
+RESULTS_AT_ONCE = 256
+
 
 def for_each(expression: str, function: Callable, result_type: str) -> Column:
     """Apply ``function`` to every value of ``expression``. Only one text is a Python object at a time."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def over_batch(values: pa.Array) -> pa.Array:
-        return pa.array([function(value.as_py()) for value in values], arrow_type)
+    def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), RESULTS_AT_ONCE):
+                yield pa.array([function(value.as_py()) for value in batch.slice(start, RESULTS_AT_ONCE)], arrow_type)
 
     # The mark keeps the optimizer from repeating the call for a filter on its result.
-    return F.arrow_udf(over_batch, spark_type).asNondeterministic()(F.expr(expression))
+    return F.arrow_udf(over_batches, spark_type).asNondeterministic()(F.expr(expression))
 
 
 def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *plain_data) -> Callable[[], T]:
