@@ -80,8 +80,9 @@ def drop_near_duplicates(
     identity = f"struct(doc_id IS NULL AS unnamed, doc_id AS id, xxhash64({TEXT}) AS digest)"
     rows = boxed(documents, doc_id=identity, text="text")
     groups = near_duplicates(rows, shingle_words, max_distance)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return unboxed(rows.drop("text").dropDuplicates(["doc_id"]).join(materialize(firsts), "doc_id"))
+    # As a string, the key is the same for dropping repeats and for the join, so texts are shuffled once.
+    firsts = materialize(groups.where("doc_id = component_id").selectExpr("string(doc_id) AS key").distinct())
+    return unboxed(rows.selectExpr("box", "string(doc_id) AS key").dropDuplicates(["key"]).join(firsts, "key"))
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, pivots: int = PIVOTS) -> DataFrame:
