@@ -32,10 +32,11 @@ def mix_sources(
     The budgets are those of `leaf_budgets`. Every epoch has its own seeded order of a leaf's
     documents, and the leaf takes the shortest prefix of its epochs that reaches its budget. Documents
     stay whole, however long, so it overshoots by less than one. Rows that tie in ``doc_id``, null
-    included, are taken together. Rows with null or no tokens are never taken. All columns stay but an
-    earlier ``epoch``, and an empty table stays empty.
+    included, are taken together. Null tokens count as none, and a leaf without any gets nothing. All
+    columns stay but an earlier ``epoch``, and an empty table stays empty.
     """
     rows = _weighed(documents, weights)
+    # Tokens may be costly to count. Nothing after this step needs them from the documents again.
     sizes = materialize(rows.drop("box"))
     budgets = _budgets(sizes, weights, budget_share, max_epochs, default_weight)
     leaves = materialize(budgets.selectExpr("path", "docs", "budget DIV tokens AS epochs", "budget % tokens AS rest"))
@@ -60,7 +61,7 @@ def leaf_budgets(
 
 def _budgets(sizes: DataFrame, weights: Weights, share: float, max_epochs: int, default: float) -> DataFrame:
     weight_at = [_weight(depth, listed, default) for depth, listed in enumerate(weights.values(), 1)]
-    counts = sizes.groupBy("path").agg(*named(docs="count(*)", tokens="sum(tokens)"))
+    counts = sizes.groupBy("path").agg(*named(docs="count(*)", tokens="sum(tokens)")).where("tokens > 0")
     wanted = " AND ".join(f"{weight} > 0" for weight in weight_at)
     leaves = materialize(derive(counts, supply=f"if({wanted}, tokens * {max_epochs:d}, 0)"))
     total = f"least(bigint(round(sum(tokens) * {literal(float(share))})), sum(supply))"
@@ -74,7 +75,7 @@ def _budgets(sizes: DataFrame, weights: Weights, share: float, max_epochs: int,
 
 def _weighed(documents: DataFrame, weights: Weights) -> DataFrame:
     path = f"array({', '.join(f'string({quoted(level)})' for level in weights)})"
-    return boxed(documents, doc_id="doc_id", path=path, tokens="bigint(n_tokens)").where("tokens > 0")
+    return boxed(documents, doc_id="doc_id", path=path, tokens="greatest(bigint(n_tokens), 0)")
 
 
 def _weight(depth: int, listed: Mapping, default: float) -> str:

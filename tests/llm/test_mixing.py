@@ -64,12 +64,13 @@ def test_each_leaf_takes_the_shortest_prefix_of_its_epochs(spark, as_if_large):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    given = [(1, "x", "en", "a", None), (2, "x", "en", "a", 0), (None, None, None, None, 10**12)]
+    given = [(1, "x", "en", "b", None), (2, "x", "en", "b", 0), (None, None, None, None, 10**12)]
     given += [(3, "x", "en", "a", 10**12)] * 2
     documents = samples.with_clashing_columns(samples.frame(spark, given, SCHEMA), "epoch", "path")
     rows = rows_of(mix_sources(documents, EVEN, 0.1))
     samples.assert_clashing_columns_survive(rows)
     assert Counter((row["doc_id"], row["epoch"]) for row in rows) == {(None, 0): 1, (3, 0): 2}
+    assert mix_sources(documents, {"domain": {}}).count() == len(given)
     assert rows_of(mix_sources(samples.frame(spark, [], SCHEMA), EVEN)) == []
 
 
