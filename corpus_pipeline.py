@@ -18,7 +18,7 @@ from halocline.llm.packing import pack_pieces
 from halocline.llm.secret_scan import find_secrets, redact
 from halocline.llm.simhash import drop_near_duplicates
 from halocline.llm.token_pieces import token_pieces
-from halocline.runtime import materialize
+from halocline.runtime import materialize, scratch
 
 # The share of the tokens that the mixture takes. No document is repeated, so ids stay unique.
 BUDGET_SHARE = 0.8
@@ -43,7 +43,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the domains, languages and sources that exceed their weight. Texts without a word go."""
+    """Thin out the domains, languages and sources that exceed their weight. Empty texts weigh nothing."""
     rows = boxed(docs, doc_id="doc_id", text="text", lang="lang", source="source")
     return unboxed(mix_sources(recipe.with_mixing_columns(rows), recipe.MIX_WEIGHTS, BUDGET_SHARE, max_epochs=1))
 
@@ -66,9 +66,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written to the shared folder and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with scratch(spark) as keep:
+        for stage in earlier:
+            docs = keep(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
 
 
 def _as_documents(rows: DataFrame, docs: DataFrame, **changes: str) -> DataFrame:
