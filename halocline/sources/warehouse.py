@@ -250,7 +250,8 @@ class Warehouse:
         if len(files.parts) >= MAX_PARTS:
             folded = sorted(files.parts[1:], key=lambda part: self._bytes([part]))[: MAX_PARTS // 2]
         now = max(time.time_ns() // 1000, files.appended_at + 1)
-        rows = stack([self._scan(_with_stamp(files), folded), derive(change.rows, **{_APPENDED_AT: f"{now}L"})])
+        earlier = self._scan(_with_stamp(files), folded) if folded else self.read(change.table).limit(0)
+        rows = stack([earlier, derive(change.rows, **{_APPENDED_AT: f"{now}L"})])
         parts = [part for part in files.parts if part not in folded]
         parts.append(self._write_part(change.table, rows, files.format, change.folders_by))
         schema = rows.drop(_APPENDED_AT).schema.jsonValue()
