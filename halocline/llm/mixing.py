@@ -64,12 +64,15 @@ def _budgets(sizes: DataFrame, weights: Weights, share: float, max_epochs: int,
     counts = sizes.groupBy("path").agg(*named(docs="count(*)", tokens="sum(tokens)")).where("tokens > 0")
     wanted = " AND ".join(f"{weight} > 0" for weight in weight_at)
     leaves = materialize(derive(counts, supply=f"if({wanted}, tokens * {max_epochs:d}, 0)"))
-    total = f"least(bigint(round(sum(tokens) * {literal(float(share))})), sum(supply))"
-    parents = leaves.selectExpr("CAST(array() AS array<string>) AS path", f"{total} AS budget")
+    (total,) = leaves.selectExpr(f"least(bigint(round(sum(tokens) * {literal(float(share))})), sum(supply))").first()
+    parents = None
     for depth, weight in enumerate(weight_at, 1):
         nodes = leaves.where("supply > 0").groupBy(*named(path=f"slice(path, 1, {depth})"))
         children = derive(nodes.agg(*named(supply="sum(supply)")), weight=weight, parent=f"slice(path, 1, {depth - 1})")
-        parents = _share_out(children.join(parents.toDF("parent", "available"), "parent"))
+        if parents is None:
+            parents = _share_out(derive(children, available=f"{total or 0}L"))
+        else:
+            parents = _share_out(children.join(parents.toDF("parent", "available"), "parent"))
     return leaves.join(parents, "path", "left").selectExpr("path", "docs", "tokens", "coalesce(budget, 0) AS budget")
 
 

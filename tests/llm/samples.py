@@ -56,6 +56,6 @@ def assert_clashing_columns_survive(rows: list[dict]) -> None:
     assert rows and all(row[name] == "mine" for row in rows for name in [*WORKING_NAMES, "a.b c"])
 
 
-def assert_runs_without_python(result: DataFrame) -> None:
+def assert_no_python_or_cross_join(result: DataFrame) -> None:
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(step in plan for step in ("Python", "Pandas", "InArrow"))
+    assert not any(step in plan for step in ("Python", "Pandas", "InArrow", "NestedLoop", "Cartesian"))

@@ -16,6 +16,7 @@ EVEN = {"domain": {}, "lang": {}, "source": {}}
 
 def budgets(spark, rows: list[tuple], weights: dict, *settings) -> dict:
     leaves = leaf_budgets(samples.frame(spark, rows, SCHEMA), weights, *settings)
+    samples.assert_no_python_or_cross_join(leaves)
     return {tuple(row.path): row.budget for row in leaves.collect()}
 
 
@@ -58,7 +59,7 @@ def test_each_leaf_takes_the_shortest_prefix_of_its_epochs(spark, as_if_large):
             if missing <= 0:
                 break
     mixed = mix_sources(samples.frame(spark, rows, SCHEMA), weights, 1.1, max_epochs=3, seed=7)
-    samples.assert_runs_without_python(mixed)
+    samples.assert_no_python_or_cross_join(mixed)
     assert sorted(mixed.select("doc_id", "epoch").collect()) == sorted(expected)
     assert {epoch for _, epoch in expected} == {0, 1, 2}
 
