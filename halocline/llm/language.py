@@ -83,17 +83,18 @@ def identify_languages(documents: DataFrame, model: LanguageModel, tolerance: fl
     """Add ``lang_pred``, its cosine as ``score``, and whether the text is ``rejected`` as too far from it.
 
     Only the whole ``text`` is looked at, whatever its length. One that is null or has no letter is
-    `UNDETERMINED`, scores 0 and is rejected, as is every text if the model knows no language.
-    Of equally near languages the first by name wins. Every row stays, repeated ones too, with all
-    columns that are not replaced; an empty table stays empty.
+    `UNDETERMINED`, scores 0 and is rejected. A model that knows no language leaves the others
+    undetermined too, but has no ground to reject them. Of equally near languages the first by name wins.
+    Every row stays, repeated ones too, with all columns that are not replaced; an empty table stays empty.
     """
     spark = documents.sparkSession
     shared_model, letters = once_per_worker(spark, LanguageModel, *model), once_per_worker(spark, _letter_table)
 
     def judge(text: str) -> tuple[str, float, bool]:
         idf, centroids, languages, half_sizes = shared_model()
-        if not languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0, True
+        has_letter = any(map(str.isalpha, text))
+        if not languages or not has_letter:
+            return UNDETERMINED, 0.0, not has_letter
         features, weights = _unit_vector(*_ngram_counts(text, letters()), idf)
         cosines = weights @ centroids.take(features, axis=0)
         best = cosines.argmax()

@@ -70,7 +70,8 @@ def test_nothing_to_learn_from(spark):
     empty = samples.frame(spark, [], SCHEMA)
     model = fit_languages(empty)
     assert rows_of(identify_languages(empty, model)) == []
-    assert identify_languages(samples.frame(spark, [(1, "words")]), model).first().lang_pred == "und"
+    identified = identify_languages(samples.frame(spark, [(1, "words"), (2, "123")]), model)
+    assert sorted(identified.collect()) == [(1, "words", "und", 0, False), (2, "123", "und", 0, True)]
 
 
 def test_held_out_accuracy_on_the_sample(spark, data_root):
