@@ -17,7 +17,7 @@ BLOCK_TAGS = frozenset(
     "tfoot th thead tr ul".split()
 )
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINER_TAGS = frozenset("article aside body div footer form header main nav section td".split())
+CONTAINER_TAGS = frozenset("article aside div footer form header main nav section td".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 ASIDE_TAGS = frozenset("aside dialog footer form menu nav".split())

@@ -47,9 +47,9 @@ def extract_main_text(pages: DataFrame, stop_words: Iterable[str] = STOP_WORDS)
 
 
 def _first_pass(stop_words: Iterable[str]) -> str:
-    """The label of ``block``: 'good', 'bad' or 'open'.
+    """The label of ``block``: 'good' or 'bad', or else 'open' or 'doubtful'.
 
-    Inside a marked article, few stop words are not held against a block: it may be a table or a list.
+    Few stop words alone condemn no block that is grouped with others: it may be an article's table or list.
     """
     is_stop_word = is_one_of("rtrim('.,;:!?', word)", sorted(set(stop_words)))
     share = f"size(filter(parts, word -> {is_stop_word})) / size(parts)"
@@ -58,9 +58,11 @@ def _first_pass(stop_words: Iterable[str]) -> str:
     label = f"""CASE
         WHEN {marked} AND block.is_heading THEN 'open'
         WHEN block.link_chars / chars > if({marked}, {MAX_ARTICLE_LINK_DENSITY}, {MAX_LINK_DENSITY}) THEN 'bad'
+        WHEN NOT {marked} AND chars < {LONG_CHARS} AND contains(block.text, '©') THEN 'bad'
         WHEN chars < {SHORT_CHARS} THEN 'open'
         WHEN density >= {HIGH_STOP_DENSITY} AND (chars >= {LONG_CHARS} OR {marked}) THEN 'good'
         WHEN density >= {LOW_STOP_DENSITY} OR {marked} OR chars >= {LONG_CHARS} THEN 'open'
+        WHEN block.parent > 0 THEN 'doubtful'
         ELSE 'bad' END"""
     return let("chars", "length(block.text)", let("density", density, label))
 
@@ -78,11 +80,12 @@ def _second_pass(blocks: str) -> str:
 
     The ends of a marked article count as good neighbours, and those of a page as bad ones. Between a
     good and a bad neighbour, a block is good if it shares the good one's container or is its heading.
+    A doubtful block needs that even between two good ones.
     """
     decided = "one.label IN ('good', 'bad')"
     marked = f"one.block.zone = '{ARTICLE}'"
     before, after = (f"coalesce({side}.label = 'good', {marked})" for side in ("before", "after"))
-    inherits = f"""{before} AND {after}
+    inherits = f"""{before} AND {after} AND one.label = 'open'
         OR {before} AND ({marked} OR before.block.parent = one.block.parent)
         OR {after} AND ({marked} OR after.block.parent = one.block.parent OR one.block.is_heading)"""
     neighbours = let("before", "get(anchors, passed[place] - 1)", let("after", "get(anchors, passed[place])", inherits))

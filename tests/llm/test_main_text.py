@@ -1,5 +1,6 @@
 import html
 import re
+from statistics import fmean
 
 from halocline.llm import jobs
 from halocline.llm.main_text import extract_main_text
@@ -29,6 +30,7 @@ CASES = {
     <div><p>{LONG}</p><p>Between.</p><p>{OTHER}</p><p>The end.</p></div>
     <div><p>Elsewhere</p>{LINKS}<p>Lonely</p><p>{KEYWORDS}</p></div>""": f"Title {LONG} Between. {OTHER} The end.",
     f"<main><p>{LONG}</p>{LINKS}<p>See also</p>{LINKS}</main>": LONG,
+    f"<div><p>{LONG}</p><div>{KEYWORDS}</div><p>{LONG}</p><p>{KEYWORDS}</p>&copy; us": f"{LONG} {LONG} {KEYWORDS}",
     f"<form><main><p>{LONG}</main></form>": LONG,
     f"<div><p>{samples.prose(1, 90)}</p></div>": samples.prose(1, 90),
     "<article><p>Tiny</article>": "Tiny",
@@ -57,10 +59,18 @@ def test_empty_table(spark):
     assert rows_of(extract_main_text(samples.frame(spark, [], PAGES))) == []
 
 
-def test_the_sample_gives_its_whole_articles(spark, small_dir):
-    def article(page: dict) -> dict:
-        inner = re.search("(?s)<article>(.*)</article>", page["html"])[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
-        return {**page, "text": text, "n_chars": len(text)}
+def article(page: dict) -> dict:
+    inner = re.search("(?s)<article>(.*)</article>", page["html"])[1]
+    text = " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+    return {**page, "text": text, "n_chars": len(text)}
+
 
+def test_the_sample_gives_its_whole_articles(spark, small_dir):
     assert_same_rows(jobs.page_texts(spark, small_dir), map(article, read_rows(small_dir, "pages")))
+
+
+def test_the_rules_find_most_articles_without_any_hint_from_markup(spark, data_root):
+    pages = read_rows(str(data_root / "sf0.01"), "pages")
+    bare = [re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page["html"]) for page in pages]
+    rows = rows_of(extract_main_text(samples.frame(spark, enumerate(bare), PAGES)))
+    assert fmean(row["text"] == article(pages[row["page_id"]])["text"] for row in rows) > 0.9
