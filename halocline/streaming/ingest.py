@@ -1,7 +1,7 @@
 """Loading files continuously, as they arrive."""
 
-import time
 from datetime import datetime
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,7 +55,7 @@ def ingest_continuous(
         if not follow:
             break
         if after is before:
-            time.sleep(IDLE_SECONDS)
+            sleep(IDLE_SECONDS)
 
     levels = views.values(after, "measurements", optional=True).groupBy(PROFILE_KEY).count()
     profiles = views.values(after, "core_profiles", optional=True)

@@ -129,6 +129,21 @@ def test_a_backlog_is_loaded_in_batches_of_the_given_size(spark, tmp_path):
     assert [row["count"] for row in batches.collect()] == [5] * 5
 
 
+def test_following_looks_again_after_an_idle_wait(spark, tmp_path, monkeypatch):
+    home, root, waits = str(tmp_path / "warehouse"), tmp_path / "drop", []
+
+    def wait(seconds: int) -> None:
+        waits.append(seconds)
+        if len(waits) > 1:
+            raise InterruptedError
+        drop(root, "rtraj_files/_late.nc", trajectory_file("7000001", [1], [5.0]), minute=1)
+
+    monkeypatch.setattr("halocline.streaming.ingest.sleep", wait)
+    with pytest.raises(InterruptedError):
+        ingest_continuous(spark, home, home, str(root), follow=True)
+    assert (waits, Warehouse(spark, home).read("trajectories").count()) == ([30, 30], 1)
+
+
 def test_a_file_with_too_many_columns_stops_no_other(spark, tmp_path):
     wide = profile_file(**{f"V{number}": numbers("", 1.0) for number in range(20_001)})
     write_inbox(tmp_path, [("prof_files", "wide.nc", wide), ("prof_files", "good.nc", profile_file())])

@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 
 from halocline.functions.geo import EARTH_RADIUS_KM
-from halocline.operators.columns import unique_names
+from halocline.operators.columns import stack, unique_names
 from halocline.operators.encoding import Indicator, count_indicators, widen
 from halocline.operators.merge import merge_rows
 from halocline.operators.numbering import SEGMENT, number_rows, running_total, with_segments
@@ -168,3 +168,10 @@ def test_random_rows_are_distinct_and_come_from_everywhere(spark):
     assert len(set(drawn)) == 1000
     assert 400 < sum(number < 50_000 for number in drawn) < 600
     assert random_rows(spark.range(7), 1000).count() == 7
+
+
+def test_groups_of_stacked_frames_are_shuffled_together(spark, capsys):
+    grouped = spark.range(9).selectExpr("id % 3 AS k").groupBy("k").count()
+    stack([grouped, grouped]).groupBy("k").sum("count").explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange") < plan.index("Union")
