@@ -1,6 +1,8 @@
 """Tokenize documents and cut them into pieces that fit a training sequence."""
 
+import re
 import struct
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -12,6 +14,11 @@ from halocline.llm.workers import Memo, for_each, once_per_worker
 SEQUENCE_TOKENS = 2048
 ID_BYTES = 4
 
+# Most words are Latin-1 letters, perhaps followed by punctuation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PUNCTUATION = '!"#$%&)*,.:;?'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_PUNCTUATION}]*)")
+
 
 def token_pieces(
     documents: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int = SEQUENCE_TOKENS, by_word: bool = False
@@ -24,11 +31,11 @@ def token_pieces(
     A repeated row gives its pieces again, a null id stays null, and an empty table gives no pieces.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
-    encoder = once_per_worker(documents.sparkSession, _encoder, definition)
+    encoder = once_per_worker(documents.sparkSession, text_encoder, definition, by_word)
     end, step = struct.pack("<I", end_id), max_tokens * ID_BYTES
 
     def cut(text: bytes) -> list[bytes]:
-        ids = b"".join(map(encoder().__getitem__, text.split() if by_word else [text])) + end
+        ids = encoder()(text) + end
         return [ids[start : start + step] for start in range(0, len(ids), step)]
 
     pieces = documents.select("doc_id", for_each(f"binary({TEXT})", cut, "array<binary>").alias("pieces"))
@@ -37,13 +44,44 @@ def token_pieces(
     )
 
 
-def _encoder(definition: str) -> Memo:
+def text_encoder(definition: str, by_word: bool) -> Callable[[bytes], bytes]:
+    """A function from UTF-8 text to its packed ids, for the tokenizer with the given JSON ``definition``."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+    if not by_word:
+        return encode
+    words = Memo(_with_shortcut(tokenizer, encode))
+    return lambda text: b"".join(map(words.__getitem__, text.split()))
+
+
+def _with_shortcut(tokenizer: Tokenizer, encode: Callable[[bytes], bytes]) -> Callable[[bytes], bytes]:
+    """Hand plain words straight to the tokenizer's model, which is a quarter of the cost of all its steps.
+
+    The tokenizer itself says how it spells each letter. If trial words then come out differently, there is no shortcut.
+    """
+    model, normalizer, splitter = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
+    if normalizer is None or splitter is None:
+        return encode
+    splits = {letter: splitter.pre_tokenize_str(normalizer.normalize_str(letter)) for letter in _LETTERS}
+    spelling = str.maketrans({letter: "".join(part for part, _ in parts) for letter, parts in splits.items()})
+    endings = Memo(encode)
+
+    def quickly(word: bytes) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word.decode())
+        if not plain:
+            return encode(word)
+        tokens = model.tokenize(plain[1].translate(spelling))
+        return _packed([token.id for token in tokens]) + endings[plain[2].encode()]
+
+    trials = [_LETTERS + _PUNCTUATION, *(f"Word{symbol}" for symbol in _LETTERS + _PUNCTUATION)]
+    trials += [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return quickly if all(quickly(word) == encode(word) for word in map(str.encode, trials)) else encode
+
 
-    return Memo(encode)
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

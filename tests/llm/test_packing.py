@@ -8,11 +8,11 @@ from itertools import accumulate, combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from halocline.llm import jobs, recipe
 from halocline.llm.packing import assemble_sequences, minimum_slack_bins, pack_pieces
-from halocline.llm.token_pieces import token_pieces
+from halocline.llm.token_pieces import text_encoder, token_pieces
 from tests.llm import samples
 from tests.support.compare import read_rows, rows_of
 
@@ -57,6 +57,23 @@ def test_it_needs_two_bins_where_best_fit_decreasing_needs_three():
     assert list(minimum_slack_bins([5, 4, 3, 3, 3, 2], 10)) == [[0, 2, 5], [1, 3, 4]]
 
 
+@pytest.mark.parametrize("keeps_punctuation_in_words", [False, True])
+def test_encoding_by_word_equals_encoding_the_whole_text(keeps_punctuation_in_words):
+    tokenizer = Tokenizer.from_file(recipe.tokenizer_path(recipe.TOKENIZER_FILE, None))
+    if keeps_punctuation_in_words:
+        tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    encode = text_encoder(tokenizer.to_str(), by_word=True)
+    parts = [*"aTJéÉßªµÿİΣ \n\u00a0\x1c\u0301\u030c.,!*'s7€", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+    @settings(max_examples=500, deadline=None)
+    @given(st.lists(st.sampled_from(parts), max_size=12).map("".join))
+    def check(text):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(text.encode()) == struct.pack(f"<{len(ids)}I", *ids)
+
+    check()
+
+
 @pytest.mark.parametrize("name, by_word", [(recipe.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_come_back_from_their_sequences(spark, name, by_word):
     documents = samples.with_clashing_columns(samples.frame(spark, samples.odd_rows()), "piece", "pieces", "ids")
