@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINER_TAGS = frozenset("article aside div footer form header main nav section td".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
-ASIDE_TAGS = frozenset("aside dialog footer form menu nav".split())
+ASIDE_TAGS = frozenset("aside dialog footer menu nav".split())
 
 # Words that begin or end a class, id or role of something that is not the article.
 ASIDE_WORDS = frozenset(
@@ -30,6 +31,31 @@ ASIDE_WORDS = frozenset(
 )
 # Beginnings of class names that describe a page or post, as in "has-sidebar" and "tag-cookies".
 DESCRIBING_WORDS = frozenset("category has no tag with".split())
+# Whole names, without their hyphens, that stand for a header element.
+HEADER_NAMES = frozenset("header siteheader topbar".split())
+_WORD_BREAK = re.compile(r"_|(?<=[a-z])(?=[A-Z][a-z]{2})")
+
+# It takes this many paragraphs of this length to show where a page's story is. One alone may be a lead.
+STORY_PARAGRAPHS, PARAGRAPH_CHARS = 2, 70
+
+
+class Block(NamedTuple):
+    """A value of `BLOCK_TYPE`. Its ``parent`` is the number of the innermost container, or 0 for the page."""
+
+    text: str
+    link_chars: int
+    zone: str
+    is_heading: bool
+    parent: int
+
+
+class _Container(NamedTuple):
+    """Equal containers are siblings that look alike, as the parts of a story that an advert interrupts do."""
+
+    outer: int = 0
+    tag: str = ""
+    name: str | int | None = None
+    zone: str = PLAIN
 
 
 class _Element(NamedTuple):
@@ -39,31 +65,77 @@ class _Element(NamedTuple):
     zone: str = PLAIN
     unseen: bool = False
     is_link: bool = False
-    is_heading: bool = False
+    heading: str = ""
     container: int = 0
 
 
-def split_blocks(html: str) -> list[tuple]:
-    """The page's non-empty blocks in order, as `BLOCK_TYPE`, with references decoded and white space collapsed."""
-    splitter = _Splitter()
-    splitter.feed(html)
-    # What the parser still holds back is the end of the text, unless it is a tag or comment that was cut off.
-    if not re.match(r"<[A-Za-z!/?]", splitter.rawdata):
-        splitter.close()
-    splitter.end_block()
-    return splitter.blocks
+def split_blocks(html: str) -> list[Block]:
+    """The page's non-empty blocks in order, with references decoded and white space collapsed.
+
+    If one container holds the title and the bulk of the prose, what lies beside it is `ASIDE` whatever its name.
+    """
+    page = _Page(html)
+    if page.titles.isdisjoint(page.candidates()):
+        # A form or a "sidebar-left" that holds the whole story is the page's frame.
+        frames = set(page.around_story(page.blocks))
+        if any(page.containers[number].zone == ASIDE for number in frames):
+            page = _Page(html, frames)
+    inside = page.inside_story()
+    return [block if block.parent in inside else block._replace(zone=ASIDE) for block in page.blocks]
 
 
-class _Splitter(HTMLParser):
-    def __init__(self):
+class _Page(HTMLParser):
+    """The ``blocks`` of a page, those that are ``titles``, and its ``containers`` in the order in which they open."""
+
+    def __init__(self, html: str, frames: Collection[int] = ()):
         super().__init__()
-        self.blocks: list[tuple] = []
-        self._open, self._open_tags, self._containers = [_Element()], Counter(), 0
+        self.blocks: list[Block] = []
+        self.titles: set[Block] = set()
+        self.containers = [_Container()]
+        self._open, self._open_tags, self._frames = [_Element()], Counter(), frames
         self._runs: list[tuple[str, _Element]] = []
+        self.feed(html)
+        # What the parser still holds back is the end of the text, unless it is a tag or comment that was cut off.
+        if not re.match(r"<[A-Za-z!/?]", self.rawdata):
+            self.close()
+        self._end_block()
+
+    def candidates(self) -> list[Block]:
+        marked = [block for block in self.blocks if block.zone == ARTICLE]
+        return marked or [block for block in self.blocks if block.zone == PLAIN]
+
+    def around_story(self, blocks: list[Block]) -> list[int]:
+        """The containers, innermost first, that hold both the one with the most prose and the title above it."""
+        sizes, prose, paragraphs = Counter(block.parent for block in blocks), Counter(), Counter()
+        title, title_of = 0, {}
+        for block in blocks:
+            if block in self.titles:
+                title = block.parent
+            elif (chars := len(block.text) - block.link_chars) >= PARAGRAPH_CHARS:
+                # A container of one block is just a paragraph of the one around it.
+                holder = block.parent if sizes[block.parent] > 1 else self.containers[block.parent].outer
+                prose[holder] += chars
+                paragraphs[holder] += 1
+                title_of[holder] = title
+        bulk = max(prose, key=prose.get, default=0)
+        if paragraphs[bulk] < STORY_PARAGRAPHS:
+            return []
+        around_title = set(self._outwards(title_of[bulk]))
+        return [number for number in self._outwards(bulk) if number in around_title]
+
+    def inside_story(self) -> set[int]:
+        """The containers of the story, which never ends inside an article or with a section; without a story, all."""
+        around = [self.containers[number] for number in [*self.around_story(self.candidates()), 0]]
+        story = min(around, key=lambda container: (container.tag != "article", container.tag == "section"))
+        inside = set()
+        for number, container in enumerate(self.containers):
+            if container == story or container.outer in inside:
+                inside.add(number)
+        return inside
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
             self._close("p")
         elif tag == "br":
             self.handle_data(" ")
@@ -75,7 +147,7 @@ class _Splitter(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -86,14 +158,21 @@ class _Splitter(HTMLParser):
         """Skip ``<![...>`` as browsers do. The standard parser raises on one that it does not know."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         runs, self._runs = self._runs, []
         if any(element.zone != ASIDE and not data.isspace() for data, element in runs):
             runs = [(data, element) for data, element in runs if element.zone != ASIDE]
         if text := " ".join("".join(data for data, _ in runs).split()):
             first = next(element for data, element in runs if data.strip())
             link_chars = sum(len(" ".join(data.split())) for data, element in runs if element.is_link)
-            self.blocks.append((text, link_chars, first.zone, first.is_heading, first.container))
+            self.blocks.append(Block(text, link_chars, first.zone, bool(first.heading), first.container))
+            if first.heading == "h1":
+                self.titles.add(self.blocks[-1])
+
+    def _outwards(self, number: int) -> Iterator[int]:
+        while number:
+            yield number
+            number = self.containers[number].outer
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag``, if there is one, and whatever was left open inside it."""
@@ -105,26 +184,32 @@ class _Splitter(HTMLParser):
 
     def _element(self, tag: str, attributes: dict) -> _Element:
         outer = self._open[-1]
-        self._containers += tag in CONTAINER_TAGS
+        container = len(self.containers) if tag in CONTAINER_TAGS else outer.container
+        zone = _zone(tag, attributes, outer.zone, is_frame=tag in CONTAINER_TAGS and container in self._frames)
+        if tag in CONTAINER_TAGS:
+            name = container if tag == "td" else attributes.get("class") or attributes.get("id")
+            self.containers.append(_Container(outer.container, tag, name, zone))
         hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
         return _Element(
             tag,
-            _zone(tag, attributes, outer.zone),
+            zone,
             outer.unseen or hidden or tag in UNSEEN_TAGS,
             outer.is_link or tag == "a" and "href" in attributes,
-            tag in HEADING_TAGS or outer.is_heading and tag not in BLOCK_TAGS,
-            self._containers if tag in CONTAINER_TAGS else outer.container,
+            tag if tag in HEADING_TAGS else "" if tag in BLOCK_TAGS else outer.heading,
+            container,
         )
 
 
-def _zone(tag: str, attributes: dict, outer: str) -> str:
+def _zone(tag: str, attributes: dict, outer: str, is_frame: bool) -> str:
     if tag == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody":
         return ARTICLE
-    if tag in ASIDE_TAGS or tag == "header" and outer != ARTICLE:
+    if tag in ASIDE_TAGS or tag == "form" and not is_frame or tag == "header" and outer != ARTICLE:
         return ASIDE
-    if attributes and tag not in ("html", "body") and tag not in HEADING_TAGS:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower().replace("_", "-")
-        for parts in (name.split("-") for name in names.split()):
+    if attributes and not is_frame and tag not in ("html", "body") and tag not in HEADING_TAGS:
+        for name in " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split():
+            parts = _WORD_BREAK.sub("-", name).lower().split("-")
+            if "".join(parts) in ASIDE_WORDS or "".join(parts) in HEADER_NAMES and outer != ARTICLE:
+                return ASIDE
             if parts[0] in ASIDE_WORDS or parts[-1] in ASIDE_WORDS and DESCRIBING_WORDS.isdisjoint(parts):
                 return ASIDE
     return ARTICLE if tag == "article" and outer == PLAIN else outer

@@ -39,6 +39,26 @@ CASES = {
     "<article>" + "<p><b>Again." * 20_000: " ".join(["Again."] * 20_000),
 }
 
+STORY, STORY_TEXT = f"<h1>Tides</h1><p>{LONG}</p><p>{LONG}</p>", f"Tides {LONG} {LONG}"
+
+# Pages whose names say nothing, or the wrong thing, about where the story is.
+LAYOUTS = {
+    f'<div id="a"><p>{OTHER}</div><div id="b">{STORY}</div><div id="c"><h3>Readers</h3><p>{OTHER}</div>': STORY_TEXT,
+    f"<table><tr><td><p>{OTHER}<td>{STORY}<td><p>{OTHER}</table>": STORY_TEXT,
+    f"<main><article>{STORY}</article><div><h3>Readers</h3><p>{OTHER}</div></main>": STORY_TEXT,
+    f'<article class="long">{STORY}</article><article class="brief"><h2>Next</h2><p>{OTHER}</article>': STORY_TEXT,
+    f"<form><nav>{LINKS}</nav><div>{STORY}</div><footer>{OTHER}</footer></form>": STORY_TEXT,
+    f'<div class="sidebar-left"><article class="comments-open">{STORY}<p class="ad">{OTHER}</article>': STORY_TEXT,
+    f'<div id="header"><h1>Site</h1></div>{STORY}<div class="commentList"><p>{OTHER}</div>': STORY_TEXT,
+    f'<div class="part">{STORY}</div><div class="x">{OTHER}</div><div class="part"><p>{LONG}': f"{STORY_TEXT} {LONG}",
+    f'<div><section id="a">{STORY}</section><section id="b"><p>{OTHER}</section></div>': f"{STORY_TEXT} {OTHER}",
+    f'<article><div id="a">{STORY}</div><div id="b"><p>{OTHER}</div></article>': f"{STORY_TEXT} {OTHER}",
+    f'<div id="lead"><h1>Tides</h1><p>{LONG}</div><div id="rest"><p>{OTHER}</div>': f"Tides {LONG} {OTHER}",
+    f'<div class="cookie-wall">{STORY}</div><div><h1>Flut</h1><p>{OTHER}</div>': f"Flut {OTHER}",
+    f"<aside>{STORY}</aside>": "",
+    "<div>" * 20_000 + STORY: STORY_TEXT,
+}
+
 
 def test_pages_worked_by_hand(spark):
     pages = samples.with_clashing_columns(samples.frame(spark, [(None, page) for page in CASES] * 2, PAGES), "text")
@@ -49,6 +69,11 @@ def test_pages_worked_by_hand(spark):
         assert row["text"] == CASES[row["html"]]
 
 
+def test_the_story_is_found_whatever_its_containers_are_called(spark):
+    pages = samples.frame(spark, enumerate(LAYOUTS), PAGES)
+    assert dict(extract_main_text(pages).select("page_id", "text").collect()) == dict(enumerate(LAYOUTS.values()))
+
+
 def test_stop_words_decide(spark):
     pages = samples.frame(spark, [(1, f"<p>{LONG}</p><p>{KEYWORDS}</p>")], PAGES)
     assert extract_main_text(pages).first().text == LONG
