@@ -56,6 +56,7 @@ def fit_languages(
     The sample follows a hash of the text, so it does not depend on the order of rows and counts a
     repeated text once. Rows without a language or a letter are ignored. Each language is clustered by
     a task of its own, and only the weights of the features and the centroids are collected.
+    More than `MAX_LANGUAGES` different labels raise an error, since the model is broadcast.
     """
     spark = labelled.sparkSession
     letters = once_per_worker(spark, _letter_table)
