@@ -21,37 +21,45 @@ UNKNOWN_PENALTY = 10.0
 
 
 class Vocabulary(NamedTuple):
-    """The score of each ordinary piece, and whether an unknown character is spelled in byte pieces."""
+    """The score of each ordinary piece, and whether an unknown character is spelled in byte pieces.
+
+    ``normalizer`` is a serialised SentencePiece model, whose rules prepare a text for matching. Without
+    one, a text only gets a leading space, and spaces become `SPACE_SIGN`.
+    """
 
     scores: Mapping[str, float]
     byte_fallback: bool = False
+    normalizer: bytes | None = None
 
 
 def read_vocabulary(model_file: str) -> Vocabulary:
-    """The pieces and scores of a SentencePiece model. Control and byte pieces never match text."""
+    """The pieces, scores and normalisation of a SentencePiece model. Control and byte pieces never match text."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = range(model.get_piece_size())
     special = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
     ordinary = [number for number in ids if not any(test(number) for test in special)]
-    return Vocabulary({model.id_to_piece(n): model.get_score(n) for n in ordinary}, any(map(model.is_byte, ids)))
+    scores = {model.id_to_piece(number): model.get_score(number) for number in ordinary}
+    return Vocabulary(scores, any(map(model.is_byte, ids)), model.serialized_model_proto())
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``n_tokens``: the number of pieces in the best-scoring split of the whole ``text``, after a leading space.
+    """Add ``n_tokens``: the number of pieces in the best-scoring split of the whole ``text``, once normalised.
 
     Of splits that tie, the one whose last piece starts first wins, as in SentencePiece and the
     ``tokenizers`` library. An unknown character counts its bytes, or without byte fallback a run of
-    them counts once. The text is not normalised. A null or empty one has 0 tokens. Every row stays,
-    repeated ones too, with all columns but an earlier ``n_tokens``; an empty table stays empty.
+    them counts once. A null or empty text has 0 tokens. Every row stays, repeated ones too, with all
+    columns but an earlier ``n_tokens``; an empty table stays empty.
     """
-    counter = once_per_worker(documents.sparkSession, PieceCounter, dict(vocabulary.scores), vocabulary.byte_fallback)
+    counter = once_per_worker(documents.sparkSession, PieceCounter, *vocabulary)
     return documents.withColumn("n_tokens", for_each(TEXT, lambda text: counter().count(text), "long"))
 
 
 class PieceCounter:
     """Counts word by word, remembering words, if no piece reaches from one word into the next."""
 
-    def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
+    def __init__(self, scores: Mapping[str, float], byte_fallback: bool, normalizer: bytes | None = None):
+        model = normalizer and sentencepiece.SentencePieceProcessor(model_proto=normalizer)
+        self._normalize = model.normalize if normalizer else _mark_spaces
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
             if len(piece) > 1:
@@ -61,12 +69,11 @@ class PieceCounter:
         self._unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
         apart = SPACE_SIGN in scores and not any(SPACE_SIGN in piece.lstrip(SPACE_SIGN) for piece in scores)
-        self._stretch = re.compile(f"{SPACE_SIGN}+[^{SPACE_SIGN}]*" if apart else "(?s).+")
+        self._stretch = re.compile(f"{SPACE_SIGN}+[^{SPACE_SIGN}]*|[^{SPACE_SIGN}]+" if apart else "(?s).+")
         self._counts = Memo(self._viterbi)
 
     def count(self, text: str) -> int:
-        stretches = self._stretch.findall(f" {text}".replace(" ", SPACE_SIGN)) if text else []
-        return sum(map(self._counts.__getitem__, stretches))
+        return sum(map(self._counts.__getitem__, self._stretch.findall(self._normalize(text))))
 
     def _viterbi(self, stretch: str) -> int:
         """Matches come by their end, the longest first, so a later one must be strictly better to win."""
@@ -89,3 +96,7 @@ class PieceCounter:
             scores.append(best)
             counts.append(count)
         return counts[-1]
+
+
+def _mark_spaces(text: str) -> str:
+    return text and f" {text}".replace(" ", SPACE_SIGN)

@@ -42,15 +42,21 @@ def test_a_tie_goes_to_the_longest_last_piece_not_the_fewest_pieces():
     assert PieceCounter(scores, False).count("abc") == 3
 
 
-def test_counts_equal_sentencepiece(model_file, small_dir, tmp_path):
+# Normaliser settings, as bytes that can be appended to a SentencePiece model.
+NORMALIZERS = {"unchanged": b"", "no_leading_space": b"\x1a\x02\x18\x00", "single_spaces": b"\x1a\x02\x20\x01"}
+
+
+@pytest.mark.parametrize("normalizer", NORMALIZERS)
+def test_counts_equal_sentencepiece(normalizer, model_file, small_dir, tmp_path):
     # SentencePiece adds in single precision, so the scores of -1e9 are raised until its sums are exact. The
     # appended trainer setting makes it run its unigram algorithm on this vocabulary.
     exact = Path(model_file).read_bytes().replace(struct.pack("<f", -1e9), struct.pack("<f", -40_000))
     unigram_file = tmp_path / "unigram.model"
-    unigram_file.write_bytes(exact + b"\x12\x02\x18\x01")
+    unigram_file.write_bytes(exact + b"\x12\x02\x18\x01" + NORMALIZERS[normalizer])
     unigram = sentencepiece.SentencePieceProcessor(model_file=str(unigram_file))
     counter = PieceCounter(*read_vocabulary(str(unigram_file)))
     sentences = [sentence for row in read_rows(small_dir, "documents") for sentence in row["text"].split(".")]
+    sentences += ["", "   ", "  wide    gaps  ", "ﬁne 😀"]
     assert [counter.count(sentence) for sentence in sentences] == [len(ids) for ids in unigram.encode(sentences)]
 
 
