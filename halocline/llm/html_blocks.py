@@ -33,6 +33,15 @@ ASIDE_WORDS = frozenset(
 DESCRIBING_WORDS = frozenset("category has no tag with".split())
 # Whole names, without their hyphens, that stand for a header element.
 HEADER_NAMES = frozenset("header siteheader topbar".split())
+# Headings of what follows an article, in English, German, French and Spanish. A count may stand on either side.
+_AFTERWORD = re.compile(
+    r"[\d\W]*(?:(?:no |reader |readers' |user )?comments?|leave a (?:comment|reply)|join the discussion"
+    r"|(?<=\d )(?:repl(?:y|ies)|responses?|thoughts?)(?: (?:on|to) [\"“].*)?|related (?:articles|posts|stories)"
+    r"|(?:leser)?kommentare?|ähnliche (?:artikel|beiträge)"
+    r"|(?:laisser un )?commentaires?|articles similaires"
+    r"|(?:deja un )?comentarios?|artículos relacionados)(?: ?\(\d+\)| \d+)?:?",
+    re.IGNORECASE,
+)
 _WORD_BREAK = re.compile(r"_|(?<=[a-z])(?=[A-Z][a-z]{2})")
 
 # It takes this many paragraphs of this length to show where a page's story is. One alone may be a lead.
@@ -73,6 +82,7 @@ def split_blocks(html: str) -> list[Block]:
     """The page's non-empty blocks in order, with references decoded and white space collapsed.
 
     If one container holds the title and the bulk of the prose, what lies beside it is `ASIDE` whatever its name.
+    So is what stands under a heading like "3 comments", until its container ends or as high a heading follows.
     """
     page = _Page(html)
     if page.titles.isdisjoint(page.candidates()):
@@ -94,6 +104,8 @@ class _Page(HTMLParser):
         self.containers = [_Container()]
         self._open, self._open_tags, self._frames = [_Element()], Counter(), frames
         self._runs: list[tuple[str, _Element]] = []
+        self._afterword: _Element | None = None
+        self._story_has_begun = False
         self.feed(html)
         # What the parser still holds back is the end of the text, unless it is a tag or comment that was cut off.
         if not re.match(r"<[A-Za-z!/?]", self.rawdata):
@@ -165,10 +177,22 @@ class _Page(HTMLParser):
         if text := " ".join("".join(data for data, _ in runs).split()):
             first = next(element for data, element in runs if data.strip())
             link_chars = sum(len(" ".join(data.split())) for data, element in runs if element.is_link)
-            self.blocks.append(Block(text, link_chars, first.zone, bool(first.heading), first.container))
+            if first.zone != ASIDE:
+                self._watch_for_afterword(first, text, link_chars)
+            zone = ASIDE if self._afterword else first.zone
+            self.blocks.append(Block(text, link_chars, zone, bool(first.heading), first.container))
             if first.heading == "h1":
                 self.titles.add(self.blocks[-1])
 
+    def _watch_for_afterword(self, element: _Element, text: str, link_chars: int) -> None:
+        """Note the heading that opens or ends an afterword. Before any prose, "3 comments" is only a byline."""
+        if element.heading == "h1":
+            self._afterword, self._story_has_begun = None, False
+        elif not element.heading:
+            self._story_has_begun |= len(text) - link_chars >= PARAGRAPH_CHARS
+        elif not self._afterword or element.heading <= self._afterword.heading:
+            self._afterword = element if self._story_has_begun and _AFTERWORD.fullmatch(text) else None
+
     def _outwards(self, number: int) -> Iterator[int]:
         while number:
             yield number
@@ -177,9 +201,11 @@ class _Page(HTMLParser):
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag``, if there is one, and whatever was left open inside it."""
         while self._open_tags[tag]:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-            if closed == tag:
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            if self._afterword and closed.tag in CONTAINER_TAGS and closed.container == self._afterword.container:
+                self._afterword = None
+            if closed.tag == tag:
                 break
 
     def _element(self, tag: str, attributes: dict) -> _Element:
