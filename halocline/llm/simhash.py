@@ -4,23 +4,27 @@ If two fingerprints differ in k bits, their distances to any third differ by k a
 gets its distances to many pivots; a pair is discarded if one coordinate differs by more, and survivors
 are verified. Since that test is per pair, fingerprints first go to the cells that they could share with
 a neighbour, which loses no link. A cell returns a spanning forest, never its pairs.
+
+A large group of near copies crowds its cells. Searching random parts of them joins nearly all of the group
+in linear time. Only the strays that this leaves are then compared with all who share a finer cell with them.
 """
 
 from collections.abc import Iterator
 from itertools import combinations, repeat
+from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from xxhash import xxh64_intdigest
 
 from halocline.functions.sql import named
 from halocline.llm.components import component_roots
 from halocline.llm.frames import TEXT, boxed, unboxed
 from halocline.llm.workers import for_each
-from halocline.operators.columns import derive
+from halocline.operators.columns import derive, stack
 from halocline.operators.skew import salted_join
-from halocline.runtime import materialize
+from halocline.runtime import materialize, parallelism
 
 BITS = 64
 SEED = 42
@@ -32,7 +36,7 @@ PIVOTS = 32
 MEAN_CELL_ROWS = 128
 MAX_BLOCKS_SHARED = 4
 
-# A fuller cell is cut into parts of about this size, and each two parts are a task's unit of work.
+# A fuller cell is cut into parts of about this size. A task's unit of work, a tile, is one part against one part.
 PART_ROWS = 1024
 _ROWS_AT_ONCE = 128
 
@@ -87,23 +91,69 @@ def drop_near_duplicates(
 
 def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, pivots: int = PIVOTS) -> DataFrame:
     """Pairs ``one``, ``other`` of distinct ``fingerprint`` values that connect just what all near pairs connect."""
-    masks = ", ".join(f"{mask}L" for mask in cell_masks(fingerprints.count(), max_distance))
-    members = fingerprints.selectExpr("fingerprint", f"explode(array({masks})) AS mask").selectExpr(
-        "fingerprint", "xxhash64(mask, fingerprint & mask) AS cell"
+    members = _in_cells(fingerprints.select("fingerprint"), cell_masks(fingerprints.count(), max_distance))
+    sizes = members.groupBy("cell").agg(*named(parts=f"ceil(count(*) / {PART_ROWS})"))
+    crowded = materialize(sizes.where("parts > 1"))
+    sized = salted_join(members, crowded, ["cell"], "fingerprint", "left")
+    links = _search(_tiles_within_parts(sized), max_distance, pivots)
+    if crowded.isEmpty():
+        return links
+    roots = component_roots(links).toDF("fingerprint", "root")
+    crowd = derive(sized.where("parts > 1").join(roots, "fingerprint", "left"), root="coalesce(root, fingerprint)")
+    nearby = _around_strays(materialize(crowd.select("fingerprint", "root", "cell")), cell_masks(inf, max_distance))
+    return stack([roots.toDF("one", "other"), _search(_tiles_of_strays(nearby), max_distance, pivots)])
+
+
+def _in_cells(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
+    cells = ", ".join(f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in masks)
+    return fingerprints.selectExpr("*", f"explode(array({cells})) AS cell")
+
+
+def _tiles_within_parts(members: DataFrame) -> DataFrame:
+    """Each part of a cell against itself. A cell that is not crowded is one part."""
+    parts = derive(members, part="pmod(xxhash64(cell, fingerprint), coalesce(parts, 1))")
+    tiles = _spread_groups(parts, "cell", "part").agg(*named(ones="collect_list(fingerprint)"))
+    return tiles.where("size(ones) > 1").selectExpr("ones", "ones AS others")
+
+
+def _in_divided_cells(members: DataFrame) -> DataFrame:
+    """The members of cells with several roots, beside the cell's ``size``, its ``main`` root and its ``strays``."""
+    shares = members.groupBy("cell", "root").count()
+    cells = shares.groupBy("cell").agg(
+        *named(size="sum(count)", main="max_by(root, struct(count, root))", strays="sum(count) - max(count)")
     )
-    crowded = members.groupBy("cell").agg(*named(parts=f"int(ceil(count(*) / {PART_ROWS}))")).where("parts > 1")
-    sized = salted_join(members, materialize(crowded), ["cell"], "fingerprint", "left")
-    placed = sized.selectExpr(
-        "*",
-        "pmod(xxhash64(fingerprint), coalesce(parts, 1)) AS part",
-        "explode(sequence(0, coalesce(parts, 1) - 1)) AS partner",
+    return salted_join(members, materialize(cells.where("strays > 0")), ["cell"], "fingerprint")
+
+
+def _around_strays(crowd: DataFrame, masks: list[int]) -> DataFrame:
+    """The crowd in the finer cells of ``masks``, as far as these hold a stray. Every missing link ends in one."""
+    strays = _in_divided_cells(crowd).where("root != main").select("fingerprint").distinct()
+    wanted = materialize(_in_cells(strays, masks).select("cell").distinct())
+    everyone = _spread_groups(crowd, "fingerprint").agg(*named(root="min(root)"))
+    return materialize(salted_join(_in_cells(everyone, masks), wanted, ["cell"], "fingerprint", "left_semi"))
+
+
+def _tiles_of_strays(members: DataFrame) -> DataFrame:
+    """In each cell, bands of those outside its main component against parts of all its members."""
+    parts = {"bands": f"ceil(strays / {PART_ROWS})", "parts": f"ceil(size / {PART_ROWS})"}
+    placed = derive(_in_divided_cells(members), draw="xxhash64(fingerprint)", **parts)
+    strays = placed.where("root != main").select(
+        "cell", *named(band="pmod(draw, bands)", part="explode(sequence(0L, parts - 1))", one="fingerprint")
     )
-    tiles = placed.groupBy("cell", *named(low="least(part, partner)", high="greatest(part, partner)")).agg(
-        *named(
-            ones="collect_list(if(part <= partner, fingerprint, NULL))",
-            others="collect_list(if(part >= partner, fingerprint, NULL))",
-        )
+    everyone = placed.select(
+        "cell", *named(band="explode(sequence(0L, bands - 1))", part="pmod(draw, parts)", other="fingerprint")
     )
+    tiles = _spread_groups(stack([strays, everyone]), "cell", "band", "part")
+    return tiles.agg(*named(ones="collect_list(one)", others="collect_list(other)")).select("ones", "others")
+
+
+def _spread_groups(members: DataFrame, *key: str) -> GroupedData:
+    """Fingerprints are few bytes but much work, so their partitions must not be merged by size."""
+    return members.repartition(parallelism(members.sparkSession), *key).groupBy(*key)
+
+
+def _search(tiles: DataFrame, max_distance: int, pivots: int) -> DataFrame:
+    """A spanning forest of the links between the ``ones`` and the ``others`` of each tile."""
     references = np.array([xxh64_intdigest(b"pivot", number) for number in range(pivots)], np.uint64)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,11 +163,10 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, pi
                 forests.append(_forest(ones.values.to_numpy(), others.values.to_numpy(), references, max_distance))
             yield pa.record_batch(list(np.hstack(forests)), names=["one", "other"])
 
-    worthwhile = tiles.where("size(ones) > 0 AND size(others) > if(low = high, 1, 0)")
-    return worthwhile.select("ones", "others").mapInArrow(search, "one long, other long")
+    return tiles.mapInArrow(search, "one long, other long")
 
 
-def cell_masks(count: int, max_distance: int) -> list[int]:
+def cell_masks(count: float, max_distance: int) -> list[int]:
     """Signed bit masks, such that two near fingerprints are equal under at least one.
 
     Cut into ``max_distance + n`` blocks, they share ``n`` whole blocks. More fingerprints get a greater ``n``.

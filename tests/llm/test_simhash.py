@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from halocline.llm import jobs
+from halocline.llm import jobs, simhash
 from halocline.llm.components import component_roots
 from halocline.llm.simhash import (
     cell_masks,
@@ -79,6 +79,25 @@ def test_crowded_cells_are_split_without_losing_a_link(spark, monkeypatch):
     assert groups_of(signed, links) == groups_of(signed, near_pairs(signed))
 
 
+def test_work_grows_in_step_with_a_group_of_near_copies(spark, monkeypatch):
+    search, compared = simhash._search, Counter()
+
+    def counting(tiles, *settings):
+        compared[copies] += tiles.selectExpr("coalesce(sum(size(ones) * size(others)), 0)").first()[0]
+        return search(tiles, *settings)
+
+    monkeypatch.setattr(simhash, "PART_ROWS", 64)
+    monkeypatch.setattr(simhash, "_search", counting)
+    chance = np.random.default_rng(1)
+    original = chance.normal(size=64)
+    for copies in (1000, 4000):
+        votes = original + 0.15 * chance.normal(size=(copies, 64))
+        values = set(np.packbits(votes > 0, axis=1).view(np.int64).ravel().tolist())
+        links = spanning_links(samples.frame(spark, zip(values), "fingerprint long")).collect()
+        assert groups_of(values, links) == groups_of(values, near_pairs(values))
+    assert compared[4000] < 6 * compared[1000]
+
+
 @pytest.mark.parametrize("count", [10, 10**7, 10**10, 10**12])
 def test_near_fingerprints_share_a_cell_at_any_size(count):
     masks, chance = cell_masks(count, 4), random.Random(1)
