@@ -18,6 +18,9 @@ JOBS = (
     jobs.token_counts,
     jobs.source_mixture,
     jobs.packing_plan,
+    jobs.nearest_by_inner_product,
+    jobs.dataset_manifest,
+    jobs.source_divergence,
 )
 
 

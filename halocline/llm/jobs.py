@@ -1,4 +1,4 @@
-"""Each operator as a job over a folder with the tables ``documents``, ``labels`` and ``pages``."""
+"""Each operator as a job over a folder with the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
 
 from collections.abc import Sequence
 
@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halocline.functions.sql import named
 from halocline.llm import recipe
+from halocline.llm.divergence import TERM, audit_sources
 from halocline.llm.language import fit_languages, identify_languages
 from halocline.llm.main_text import extract_main_text
+from halocline.llm.manifest import build_manifest
 from halocline.llm.mixing import Weights, mix_sources
 from halocline.llm.packing import pack_pieces
 from halocline.llm.quality import apply_quality_rules, fit_quality_rules, text_statistics
 from halocline.llm.secret_scan import KINDS, RANDOM, SHAPES, find_secrets
 from halocline.llm.simhash import near_duplicates
 from halocline.llm.sketches import sketch_documents
+from halocline.llm.threshold_search import quantize, top_inner_products
 from halocline.llm.token_counts import count_tokens, read_vocabulary
 from halocline.llm.token_pieces import token_pieces
 from halocline.llm.url_filter import judge_urls
@@ -35,6 +38,57 @@ FROM urls u LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND sta
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
 """
 
+# What `nearest_by_inner_product` returns, in DuckDB SQL that scores every query against every row.
+NEAREST_BY_INNER_PRODUCT_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS v
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+        coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.v, c.v)]), 0)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id % 50 = 0 AND c.vec_id != q.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+# What `source_divergence` returns, in DuckDB SQL that prices every term for every pair of sources.
+SOURCE_DIVERGENCE_SQL = f"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+uses AS MATERIALIZED (SELECT doc, lang, source, unnest(regexp_extract_all(text, '{TERM}')) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 3),
+lang_shares AS (
+    SELECT lang, term, 1 + 1000000000 * (n + 1)::HUGEINT // sum(n + 1) OVER (PARTITION BY lang) AS q FROM kept
+),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, q, count(doc) AS n
+    FROM sources JOIN lang_shares USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+),
+shares AS (
+    SELECT *, 1 + 1000000000 * (n + 1)::HUGEINT // sum(n + 1) OVER (PARTITION BY lang, source) AS p FROM counts
+),
+pair_sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+),
+parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM (SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE a.source != b.source)
+    LEFT JOIN pair_sums USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 200
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -120,3 +174,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of each page."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def nearest_by_inner_product(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """Find, among all quantized vectors, the exact top matches of each one whose id ``query_every`` divides."""
+    vectors = quantize(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return top_inner_products(vectors.where(f"vec_id % {query_every:d} = 0"), vectors, k)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash the documents into a Merkle tree, against which they can be audited later."""
+    return build_manifest(read_table(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each source of each language, the sources that differ most from it and the terms that mark it."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
