@@ -1,10 +1,12 @@
 """Upsert in which "this delivery has no such column" differs from "this delivery says null"."""
 
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from halocline.functions.sql import named, quoted
+from halocline.operators.arrays import convert
 from halocline.operators.columns import stack
 from halocline.schema import BOOKKEEPING_PREFIX
 
@@ -12,6 +14,37 @@ RANK_PREFIX = f"{BOOKKEEPING_PREFIX}rank_"
 _BEFORE_ALL = f"{-(2**63)}L"
 _ORDER = f"{BOOKKEEPING_PREFIX}order"
 
+# The time to plan an explosion or aggregation grows faster than its columns. More than these travel as `Cells`.
+MAX_FLAT_COLUMNS = 256
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The values of any number of columns as one row each, so that a plan's size does not depend on that number.
+
+    Besides a key, ``rows`` have the ``__order`` of their delivery, the ``__slot`` of their column in ``types``,
+    and the value as ``__number`` or ``__text``. A delivery that lacks a column has no row for it.
+    """
+
+    rows: DataFrame
+    types: Mapping[str, str]
+
+    def write_into(self, table: DataFrame, key: list[str]) -> DataFrame:
+        """Give each row and column its latest cell, if it has one. Only this last projection names the columns."""
+        latest = self.rows.groupBy(*key, "__slot").agg(*named(cell="max_by(struct(__slot, __number, __text), __order)"))
+        gathered = latest.groupBy(key).agg(*named(cells="sort_array(collect_list(cell))"))
+        gap = "cell.__slot - coalesce(get(cells, place - 1).__slot, -1) - 1"
+        by_slot = f"flatten(transform(cells, (cell, place) -> concat(array_repeat(NULL, {gap}), array(cell))))"
+        dense = gathered.selectExpr(*key, f"{by_slot} AS cells")
+        arrays = dense.select(*key, *named(__slots="cells.__slot", __numbers="cells.__number", __texts="cells.__text"))
+
+        values = {name: quoted(name) for name in table.columns}
+        for slot, (name, data_type) in enumerate(self.types.items()):
+            value = convert(f"get({'__texts' if data_type == 'string' else '__numbers'}, {slot})", data_type)
+            chosen = f"if(get(__slots, {slot}) IS NULL, {values[name]}, {value})" if name in values else value
+            values[name] = f"{chosen} AS {quoted(name)}"
+        return table.join(arrays, key, "left").selectExpr(*values.values())
+
 
 def merge_rows(
     stored: DataFrame,
@@ -35,12 +68,20 @@ def merge_rows(
             overwrite it with an older row, so the result does not depend on the order of batches.
 
     It is one aggregation over both sides, so any number of deliveries of one key combine before the shuffle.
+    Of a very wide table, the columns that no delivery sets are joined back instead.
     """
     carried = carried or {}
     ranks = {name: RANK_PREFIX + name for name in columns if name in carried or remember_order}
     stored_names = [name for name in stored.columns if name not in ranks.values()]
     remembered = [rank for rank in ranks.values() if remember_order and rank in stored.columns]
 
+    untouched = [name for name in stored_names if name not in key + columns]
+    if len(untouched) > MAX_FLAT_COLUMNS:
+        narrow = stored.drop(*untouched)
+        merged = merge_rows(narrow, incoming, key, columns, order, carried, insert_only, remember_order)
+        whole = merged.join(stored.select(*map(quoted, key + untouched)), key, "left")
+        return whole.select(*map(quoted, dict.fromkeys([*stored_names, *merged.columns])))
+
     old = stored.selectExpr(
         *map(quoted, stored_names),
         f"{_BEFORE_ALL} AS {_ORDER}",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StructField, TimestampNTZType, TimestampType
 
-from halocline.functions.sql import literal, named, quoted
+from halocline.functions.sql import literal, quoted
 from halocline.operators.columns import stack_by_table, without_nans
 from halocline.runtime import small_frame
 from halocline.schema import LEDGER, VERSIONED_TABLES, is_bookkeeping
@@ -43,10 +43,8 @@ def first_dive_lookup(spark: SparkSession, data_dir: str, platform_number: str =
 
 
 def look_up(warehouse: Warehouse, table: str, **key: str | int) -> DataFrame:
-    """The rows with the given key values. Only their bucket is read, or only the row groups that can hold them."""
-    values = {name: literal(value) for name, value in key.items()}
-    rows = warehouse.read_buckets(table, warehouse.spark.range(1, numPartitions=1).select(*named(**values)))
-    return rows.where(" AND ".join(f"{quoted(name)} = {value}" for name, value in values.items()))
+    """The rows with the given key values. Only the row groups that can hold them are read."""
+    return warehouse.read(table).where(" AND ".join(f"{quoted(name)} = {literal(key[name])}" for name in key))
 
 
 def _fields(rows: DataFrame) -> DataFrame:

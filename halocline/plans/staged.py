@@ -102,7 +102,7 @@ def upsert_staged_profiles(spark: SparkSession, data_dir: str, output_dir: str |
     before = warehouse.read("core_profiles").select(PROFILE_KEY).distinct()
     actions = touched.join(derive(before, was_stored="true"), PROFILE_KEY, "left")
     actions = actions.selectExpr(*PROFILE_KEY, "if(was_stored, 'updated', 'inserted') AS action")
-    merged = views.values(after, "core_profiles").join(actions, PROFILE_KEY, "left")
+    merged = views.current(after).join(actions, PROFILE_KEY, "left")
     return merged.selectExpr(*PROFILE_KEY, "coalesce(action, 'kept') AS action", *PROFILE_FIELDS, "data_mode")
 
 

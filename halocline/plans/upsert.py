@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halocline.operators.columns import with_optional
-from halocline.operators.merge import merge_rows
+from halocline.operators.merge import Cells, merge_rows
 from halocline.operators.versions import current_rows
 from halocline.schema import TABLE_KEYS, VERSIONED_TABLES, key_schema
-from halocline.sources.warehouse import Change, Replace, Update, Warehouse
-
-# A smaller table is quicker to merge whole than to sort into touched and untouched rows.
-MIN_BYTES_TO_SPARE = 2 << 20
+from halocline.sources.warehouse import Change, Replace, Rewrite, Warehouse, in_key_order, replace_rows
 
 
 def holds_old_versions(warehouse: Warehouse, table: str) -> bool:
@@ -30,28 +27,32 @@ def upsert(
     carried: Mapping[str, str] | None = None,
     insert_only: Collection[str] = (),
     remember_order: bool = False,
+    cells: Cells | None = None,
 ) -> Change:
-    """The change that merges ``incoming`` into a stored table, which is created if need be.
+    """The change that merges ``incoming`` into the current rows of a stored table, which is created if need be.
 
-    ``touched`` holds the floats, or floats and cycles, that ``incoming`` has rows for. Only their stored
-    rows are merged, and only their buckets written again. The exception is the first merge into a
-    table with old versions, which reduces all of it to current rows. A new key of a versioned table
-    gets a ``row_id`` above all stored ones. For the other arguments see `merge_rows`.
+    ``touched`` holds the floats, or floats and cycles, that ``incoming`` has rows for. Only the files with
+    such rows are written again, so a batch of new keys rewrites none. Old versions go when their file is
+    rewritten; the others are left to maintenance. A new key of a versioned table gets a ``row_id`` above
+    all stored ones. ``cells`` holds further columns of ``incoming``. For the other arguments see `merge_rows`.
     """
     key = TABLE_KEYS[table]
     stored = warehouse.read(table, if_absent=key_schema(table))
     if table in VERSIONED_TABLES:
         stored = with_optional(stored, {"row_id": "bigint"})
-        first_free = stored.selectExpr("coalesce(max(row_id), 0) + 1").scalar()
+        (first_free,) = stored.selectExpr("coalesce(max(row_id), 0) + 1").first()
         incoming = incoming.withColumn("row_id", first_free + F.expr(order))
         columns, insert_only = [*columns, "row_id"], [*insert_only, "row_id"]
 
     def merged(old: DataFrame) -> DataFrame:
-        return merge_rows(old, incoming, key, columns, order, carried, insert_only, remember_order)
+        rows = merge_rows(old, incoming, key, columns, order, carried, insert_only, remember_order)
+        return cells.write_into(rows, key) if cells else rows
 
+    if not warehouse.has(table):
+        return Replace(table, in_key_order(merged(stored), key), key)
+    stale = warehouse.files_holding(table, touched)
+    old = warehouse.read_files(table, stale)
     if holds_old_versions(warehouse, table):
-        return Replace(table, merged(current_rows(stored, key)), key)
-    if not warehouse.has(table) or warehouse.files(table).buckets == 1 and warehouse.size(table) < MIN_BYTES_TO_SPARE:
-        return Replace(table, merged(stored), key)
-    concerned = warehouse.read_buckets(table, touched).join(touched, touched.columns, "left_semi")
-    return Update(table, merged(concerned), touched)
+        old = current_rows(old, key)
+    concerned = old.join(touched, touched.columns, "left_semi")
+    return Rewrite(table, replace_rows(old, touched, in_key_order(merged(concerned), key)), stale)

@@ -22,6 +22,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self._spark, f"{self}/{name}")
 
+    def url(self) -> str:
+        """The path as Spark spells it in ``_metadata.file_path``."""
+        return self._path.toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -29,11 +33,9 @@ class StoragePath:
         """Bytes in this file, or in everything below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def names(self, pattern: str, last: int | None = None) -> list[str]:
-        """Names in this folder that match a glob, in order; only the ``last`` so many if that is given."""
-        found = self._files.globStatus((self / pattern)._path) or []
-        first = 0 if last is None else max(0, len(found) - last)
-        return [found[index].getPath().getName() for index in range(first, len(found))]
+    def names(self, pattern: str) -> list[str]:
+        """Names in this folder that match a glob, in order."""
+        return [found.getPath().getName() for found in self._files.globStatus((self / pattern)._path) or []]
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

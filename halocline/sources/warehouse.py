@@ -1,26 +1,27 @@
 """A folder of Parquet tables that jobs change all at once or not at all.
 
 Any folder of ``<table>.parquet`` files is a warehouse. A job never touches existing files: it writes
-new folders, and then one small commit file that lists the folders of every table. Readers follow
-the newest commit, so a job that stops halfway leaves nothing that they can see. One writer at a
-time is assumed; a second one fails when it commits.
+new folders, and then one small commit file that lists the folders of every table, and the files in
+them that updates have replaced. Readers follow the newest commit, so a job that stops halfway leaves
+nothing that they can see. One writer at a time is assumed; a second one fails when it commits.
 """
 
 import json
-import math
 import time
 import uuid
-from collections.abc import Iterable, Mapping
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Mapping
 from copy import copy
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field, fields, replace
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halocline.functions.sql import quoted
+from halocline.functions.sql import is_one_of, quoted
 from halocline.operators.columns import derive, stack
-from halocline.runtime import concurrently, new_folder, small_frame
+from halocline.runtime import concurrently, new_folder, small_frame, will_broadcast
 from halocline.sources.storage import StoragePath
 
 # RFC 4180 quoting, untrimmed text and microsecond UTC times, so that other tools read the same values.
@@ -37,14 +38,16 @@ CSV_OPTIONS = {
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
 COMMITS = "_commits"
-MAX_PARTS = 32
 
-# A table that is updated by key is cut into buckets of about this size, and cut anew when they have doubled.
-BUCKET_BYTES = 128 << 20
+# An update rewrites whole files, so this bounds what one changed key can cost.
+ROWS_PER_FILE = 2_000_000
+
+# Up to this many leading key values are named in a scan's filter, where Parquet's statistics can use them.
+MAX_PUSHED_VALUES = 2_000
 
 # When a row was appended, in microseconds. It is stored beside the table's columns, and only streams read it.
 _APPENDED_AT = "__appended_at"
-_BUCKET = "__bucket"
+_FILE = "_metadata.file_path"
 _PLAIN_SUFFIX = ".parquet"
 
 
@@ -74,29 +77,49 @@ class Append:
 
 @dataclass(frozen=True)
 class Update:
-    """Put ``rows`` in place of the stored rows that match a row of ``touched``, rewriting only their buckets."""
+    """Put ``rows`` in place of the stored rows that match a row of ``touched``, rewriting only their files."""
 
     table: str
     rows: DataFrame
     touched: DataFrame
 
 
-Change = Replace | Append | Update
+@dataclass(frozen=True)
+class Rewrite:
+    """Put ``rows`` in place of everything in the ``stale`` files of a table; see `Warehouse.files_holding`."""
+
+    table: str
+    rows: DataFrame
+    stale: list[str]
+
+
+Change = Replace | Append | Update | Rewrite
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """A table is the rows in the folders ``parts``. With a ``bucket_key``, each of them is one of its ``buckets``."""
+    """A table is the rows in the folders ``parts``, but for the ``retired`` files there, which are given as URLs."""
 
     schema: dict
     parts: list[str]
     format: str = "parquet"
     key: list[str] = field(default_factory=list)
     folders_by: str | None = None
-    bucket_key: list[str] = field(default_factory=list)
-    buckets: int = 1
+    retired: list[str] = field(default_factory=list)
+    is_updated: bool = False
     appended_at: int = 0
 
+    @classmethod
+    def of(cls, entry: Mapping) -> "TableFiles":
+        return cls(**{one.name: entry[one.name] for one in fields(cls) if one.name in entry})
+
+    def retired_in(self, part: str) -> set[str]:
+        return {path for path in self.retired if _lies_in(path, part)}
+
+    def without(self, parts: Collection[str]) -> "TableFiles":
+        retired = set(self.retired).difference(*map(self.retired_in, parts))
+        return replace(self, parts=[part for part in self.parts if part not in parts], retired=sorted(retired))
+
 
 class Warehouse:
     """The tables under ``root`` as of its newest commit. A commit returns a new object and leaves this one as it is."""
@@ -104,13 +127,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = StoragePath(spark, root)
-        commits = self.root / COMMITS
-        newest = commits.names("*.json", last=1)
-        state = json.loads((commits / newest[0]).read_text()) if newest else {}
-        self.version: int = state.get("version", 0)
+        self.version = self._newest_version()
+        state = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self.notes: dict = state.get("notes", {})
         self._plain_folder: str = state.get("plain_folder", str(self.root))
-        self._committed = {name: TableFiles(**files) for name, files in state.get("tables", {}).items()}
+        self._committed = {name: TableFiles.of(files) for name, files in state.get("tables", {}).items()}
         self._plain: dict[str, TableFiles] = {}
 
     @classmethod
@@ -150,24 +171,37 @@ class Warehouse:
 
     def size(self, table: str) -> int:
         """A table's bytes on disk."""
-        return self._bytes(self.files(table).parts)
+        return sum(StoragePath(self.spark, part).size() for part in self.files(table).parts)
 
     def read(self, table: str, if_absent: str | None = None) -> DataFrame:
         """A table's rows. With a schema in ``if_absent``, a table that does not exist reads as empty."""
         if if_absent and not self.has(table):
             return small_frame(self.spark, [], if_absent)
-        return self._scan(self.files(table), self.files(table).parts)
+        return self.read_files(table, self.files(table).parts)
 
-    def read_buckets(self, table: str, keys: DataFrame, if_absent: str | None = None) -> DataFrame:
-        """The buckets that hold the rows of ``keys``; the whole table if it is not cut by those columns."""
-        if not self.has(table):
-            return self.read(table, if_absent)
-        return self._scan(self.files(table), _parts_holding(self.files(table), keys))
+    def read_files(self, table: str, paths: list[str], with_stamps: bool = False) -> DataFrame:
+        """A table's rows in some of its folders or files. Spark leaves the retired ones out when it plans the scan."""
+        files = self.files(table)
+        schema = StructType.fromJson(files.schema)
+        if with_stamps:
+            schema.add(_APPENDED_AT, "long")
+        options = {"recursiveFileLookup": bool(files.folders_by), **_FORMAT_OPTIONS[files.format]}
+        rows = self.spark.read.load(paths, files.format, schema, **options)
+        return rows.where(f"NOT {is_one_of(_FILE, files.retired)}") if files.retired else rows
+
+    def read_matching(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys``. In a large table, row groups that cannot hold any are passed over."""
+        return self._near(table, keys).join(keys, keys.columns, "left_semi")
+
+    def files_holding(self, table: str, keys: DataFrame) -> list[str]:
+        """The files with a row that matches one of ``keys``. Only key columns are read to find them."""
+        located = self._near(table, keys).select(*keys.columns, _FILE).join(keys, keys.columns, "left_semi")
+        return sorted(unquote(url) for (url,) in located.select("file_path").distinct().collect())
 
     def read_appended(self, table: str, after: int) -> DataFrame:
         """The rows beyond a table's first part that came later than an earlier `TableFiles.appended_at`."""
-        files = self.files(table)
-        return self._scan(_with_stamp(files), files.parts[1:]).where(f"{_APPENDED_AT} > {after}").drop(_APPENDED_AT)
+        rows = self.read_files(table, self.files(table).parts[1:], with_stamps=True)
+        return rows.where(f"{_APPENDED_AT} > {after}").drop(_APPENDED_AT)
 
     def read_existing(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """Those of ``tables`` that exist, by name."""
@@ -195,7 +229,7 @@ class Warehouse:
             "tables": {name: asdict(files) for name, files in after._committed.items()},
             "notes": after.notes,
         }
-        (self.root / f"{COMMITS}/{after.version:012d}.json").create_text(json.dumps(state))
+        self._commit_file(after.version).create_text(json.dumps(state))
         return after
 
     def commit(self, *changes: Change, notes: Mapping | None = None) -> "Warehouse":
@@ -213,68 +247,66 @@ class Warehouse:
                 return TableFiles(rows.schema.jsonValue(), [part], file_format, key, folders_by)
             case Append(table, rows, folders_by) if not self.has(table):
                 return self.write(Replace(table, rows, folders_by=folders_by))
-            case Update(table, rows) if not self.has(table):
-                return self.write(Replace(table, rows))
-            case Append():
-                return self._write_append(change)
-            case Update():
-                return self._write_update(change)
+            case Append(table, rows, folders_by):
+                files = self.files(table)
+                now = max(time.time_ns() // 1000, files.appended_at + 1)
+                stamped = derive(rows, **{_APPENDED_AT: f"{now}L"})
+                return self._with_part(table, replace(files, key=[], appended_at=now), stamped, folders_by)
+            case Update(table, rows, touched) if not self.has(table):
+                return self.write(Replace(table, in_key_order(rows, touched.columns)))
+            case Update(table, rows, touched):
+                stale = self.files_holding(table, touched)
+                updated = replace_rows(self.read_files(table, stale), touched, in_key_order(rows, touched.columns))
+                return self.write(Rewrite(table, updated, stale))
+            case Rewrite(table, rows, stale):
+                return self._with_part(table, self._retire(table, stale), rows)
 
     def new_path(self, name: str) -> str:
         """An unused location inside the warehouse for the next version of a table or model."""
         return f"{self.root}/{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
     def superseded(self) -> list[str]:
-        """The folders of old table versions and stopped runs, for a retention policy to remove."""
+        """Replaced files, and the folders of old table versions and stopped runs, for a retention policy to remove."""
+        folders = [self.root / table for table in self._committed]
+        found = {f"{folder}/{name}" for folder in folders for name in folder.names("v*-*")}
         parts = {path for files in self._committed.values() for path in files.parts}
-        bucketed = {path.rpartition("/")[0] for path in parts if f"/{_BUCKET}=" in path}
-        places = [(self.root / table, "v*-*") for table in self.written_tables()]
-        places += [(StoragePath(self.spark, path), f"{_BUCKET}=*") for path in bucketed if self.owns(path)]
-        found = {f"{folder}/{name}" for folder, pattern in places for name in folder.names(pattern)}
-        return sorted(found - parts - bucketed)
+        retired = {unquote(path) for files in self._committed.values() for path in files.retired}
+        return sorted(found - parts | set(filter(self.owns, retired)))
 
     def owns(self, part: str) -> bool:
         """Whether a folder lies in this warehouse, rather than in one that it branched from."""
         return part.startswith(f"{self.root}/")
 
-    def _bytes(self, parts: Iterable[str]) -> int:
-        return sum(StoragePath(self.spark, part).size() for part in parts)
-
-    def _scan(self, files: TableFiles, paths: list[str]) -> DataFrame:
-        options = {"recursiveFileLookup": bool(files.folders_by), **_FORMAT_OPTIONS[files.format]}
-        return self.spark.read.load(paths, files.format, StructType.fromJson(files.schema), **options)
-
-    def _write_append(self, change: Append) -> TableFiles:
-        """Add a part. Once there are many, the smaller half of the appended ones go into it, so that they stay few."""
-        files, folded = self.files(change.table), []
-        if len(files.parts) >= MAX_PARTS:
-            folded = sorted(files.parts[1:], key=lambda part: self._bytes([part]))[: MAX_PARTS // 2]
-        now = max(time.time_ns() // 1000, files.appended_at + 1)
-        earlier = self._scan(_with_stamp(files), folded) if folded else self.read(change.table).limit(0)
-        rows = stack([earlier, derive(change.rows, **{_APPENDED_AT: f"{now}L"})])
-        parts = [part for part in files.parts if part not in folded]
-        parts.append(self._write_part(change.table, rows, files.format, change.folders_by))
-        schema = rows.drop(_APPENDED_AT).schema.jsonValue()
-        return TableFiles(schema, parts, files.format, folders_by=files.folders_by, appended_at=now)
-
-    def _write_update(self, change: Update) -> TableFiles:
-        """Rewrite the touched buckets. A table that is not cut by this key, or has outgrown its cut, is cut anew."""
-        files, key = self.files(change.table), change.touched.columns
-        stale, buckets = _parts_holding(files, change.touched), files.buckets
-        if files.bucket_key != key or self._bytes(stale) > 2 * BUCKET_BYTES * len(stale):
-            wanted = math.ceil(self.size(change.table) / BUCKET_BYTES)
-            if files.bucket_key != key or wanted > 2 * buckets:
-                stale, buckets = files.parts, wanted
-        stored = self._scan(files, stale)
-        rows = stack([stored.join(change.touched, key, "left_anti").to(stored.schema), change.rows])
-        if buckets <= 1:
-            return self.write(Replace(change.table, rows, files.key))
-
-        folder = StoragePath(self.spark, self.new_path(change.table))
-        dealt = derive(rows, **{_BUCKET: _bucket(key, buckets)}).repartition(_BUCKET)
-        dealt.sortWithinPartitions(_BUCKET, *key).write.partitionBy(_BUCKET).parquet(str(folder))
-        parts = sorted(set(files.parts) - set(stale)) + [f"{folder}/{name}" for name in folder.names(f"{_BUCKET}=*")]
-        return TableFiles(rows.schema.jsonValue(), parts, key=files.key, bucket_key=key, buckets=buckets)
+    def _commit_file(self, version: int) -> StoragePath:
+        return self.root / f"{COMMITS}/{version:012d}.json"
+
+    def _newest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last of any number."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda n: not self._commit_file(n).exists())
+
+    def _near(self, table: str, keys: DataFrame) -> DataFrame:
+        rows, leading = self.read(table), quoted(keys.columns[0])
+        if will_broadcast(rows):
+            return rows
+        values = [value for (value,) in keys.select(leading).distinct().limit(MAX_PUSHED_VALUES + 1).collect()]
+        return rows.where(is_one_of(leading, values)) if len(values) <= MAX_PUSHED_VALUES else rows
+
+    def _retire(self, table: str, stale: list[str]) -> TableFiles:
+        """The table without its ``stale`` files, and without the folders that have no others."""
+        urls = [StoragePath(self.spark, path).url() for path in stale]
+        files = replace(self.files(table), retired=self.files(table).retired + urls, is_updated=True)
+        thinned = [part for part in files.parts if any(_lies_in(url, part) for url in urls)]
+        gone = {urlsplit(path).path for path in files.retired}
+        held = {part: self.read_files(table, [part]).inputFiles() for part in thinned}
+        return files.without([part for part in thinned if all(urlsplit(path).path in gone for path in held[part])])
+
+    def _with_part(self, table: str, files: TableFiles, rows: DataFrame, folders_by: str | None = None) -> TableFiles:
+        widened = stack([self.read_files(table, []).limit(0), rows])
+        part = self._write_part(table, widened, files.format, folders_by)
+        return replace(files, schema=widened.drop(_APPENDED_AT).schema.jsonValue(), parts=[*files.parts, part])
 
     def _write_part(
         self, table: str, rows: DataFrame, file_format: str = "parquet", folders_by: str | None = None
@@ -284,25 +316,22 @@ class Warehouse:
             writer = rows.withColumn(f"of_{folders_by}", F.col(folders_by)).write.partitionBy(f"of_{folders_by}")
         else:
             writer = rows.write
-        writer.save(path, file_format, **_FORMAT_OPTIONS[file_format])
+        writer.save(path, file_format, maxRecordsPerFile=ROWS_PER_FILE, **_FORMAT_OPTIONS[file_format])
         return path
 
     def _plain_path(self, table: str) -> str:
         return f"{self._plain_folder}/{table}{_PLAIN_SUFFIX}"
 
 
-def _bucket(key: list[str], buckets: int) -> str:
-    """Hashing the key as text gives the same bucket whichever integer type a delivery uses."""
-    return f"pmod(xxhash64({', '.join(f'string({quoted(name)})' for name in key)}), {buckets})"
+def in_key_order(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Arrange rows so that each written file holds one narrow range of the key."""
+    return rows.repartitionByRange(*key).sortWithinPartitions(key)
 
 
-def _parts_holding(files: TableFiles, keys: DataFrame) -> list[str]:
-    if not files.bucket_key or not set(files.bucket_key) <= set(keys.columns):
-        return files.parts
-    numbers = keys.selectExpr(_bucket(files.bucket_key, files.buckets)).distinct().collect()
-    names = {f"{_BUCKET}={number}" for (number,) in numbers}
-    return [part for part in files.parts if part.rpartition("/")[2] in names]
+def replace_rows(stored: DataFrame, touched: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows that match no row of ``touched``, as they lie, and then ``rows``."""
+    return stack([stored.join(touched, touched.columns, "left_anti").selectExpr(*map(quoted, stored.columns)), rows])
 
 
-def _with_stamp(files: TableFiles) -> TableFiles:
-    return replace(files, schema=StructType.fromJson(files.schema).add(_APPENDED_AT, "long").jsonValue())
+def _lies_in(url: str, part: str) -> bool:
+    return f"{unquote(url)}/".startswith(f"{part}/")

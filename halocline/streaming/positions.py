@@ -45,6 +45,5 @@ def _combine(stretches: DataFrame) -> DataFrame:
 def _update(warehouse: Warehouse, arrived: DataFrame) -> dict[str, TableFiles]:
     floats = arrived.select(FLOAT_KEY)
     if warehouse.has(POSITIONS):
-        known = warehouse.read_buckets(POSITIONS, floats).join(floats, FLOAT_KEY, "left_semi")
-        arrived = _combine(stack([known, arrived]))
+        arrived = _combine(stack([warehouse.read_matching(POSITIONS, floats), arrived]))
     return warehouse.stage(Update(POSITIONS, arrived, floats))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from halocline.operators.columns import stack
+from halocline.plans.compaction import compact
 from halocline.runtime import scratch
 from halocline.sources.storage import StoragePath
 from halocline.sources.warehouse import COMMITS, TableFiles, Warehouse
@@ -18,7 +19,7 @@ from halocline.sources.warehouse import COMMITS, TableFiles, Warehouse
 IDLE_SECONDS = 30
 
 # By default the file source passes over a file that is a week older than the newest one.
-_ANY_AGE = "36500d"
+ANY_AGE = "36500d"
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -76,6 +77,8 @@ class TableStream:
             # The stream's own commits wake it too.
             if not done or reached != done["reached"] or not batch.dropna("all").isEmpty():
                 handle(current, arrived, {checkpoint: {"batch": number, "reached": reached}})
+                if self.follow:
+                    compact(Warehouse(spark, root))
 
         streams = [self._first_folder(source, table) for table, source in sources.items()]
         streams += [self._commits(folder) for folder in (self.data_dir, root)]
@@ -99,14 +102,14 @@ class TableStream:
             is_own = table in current.written_tables() and any(map(current.owns, current.files(table).parts))
             sources[table] = current if is_own else given
             files = sources[table].files(table)
-            if files.bucket_key:
+            if files.is_updated:
                 raise RewrittenTableError(f"Table {table} is updated by key, so it cannot be streamed.")
             if done and files.parts[0] != done["reached"][table][0]:
                 raise RewrittenTableError(f"Table {table} was rewritten. Start the stream in a new output folder.")
         return sources
 
     def _first_folder(self, source: Warehouse, table: str) -> DataFrame:
-        reader = source.spark.readStream.schema(source.read(table).schema).option("maxFileAge", _ANY_AGE)
+        reader = source.spark.readStream.schema(source.read(table).schema).option("maxFileAge", ANY_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         folder, name = source.files(table).parts[0].rsplit("/", 1)
@@ -115,7 +118,7 @@ class TableStream:
 
     def _commits(self, root: str) -> DataFrame:
         spark = self.warehouse.spark
-        reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING).option("maxFileAge", _ANY_AGE)
+        reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING).option("maxFileAge", ANY_AGE)
         return reader.load(f"{StoragePath(spark, root)}/{COMMITS}/*.json").select("path")
 
 

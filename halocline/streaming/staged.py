@@ -110,13 +110,12 @@ def _merge_levels(warehouse: Warehouse, records: DataFrame) -> dict[str, TableFi
     )
     merged, touched = warehouse.including(staged), keyed.select(PROFILE_KEY).distinct()
 
-    def per_profile(rows: DataFrame, **figures: str) -> DataFrame:
-        return rows.join(touched, PROFILE_KEY, "left_semi").groupBy(PROFILE_KEY).agg(*named(**figures))
+    def per_profile(table: str, **figures: str) -> DataFrame:
+        return without_nans(merged.read_matching(table, touched)).groupBy(PROFILE_KEY).agg(*named(**figures))
 
     means = {f"mean_{name}": f"avg({name})" for name in ("temp", "psal", "nitrate")}
-    levels = without_nans(merged.read_buckets("measurements", touched))
-    figures = per_profile(merged.read(MERGED_RECORDS), record_count="count(*)").join(
-        per_profile(levels, level_count="count(*)", max_pres="max(pres)", **means), PROFILE_KEY, "left"
+    figures = per_profile(MERGED_RECORDS, record_count="count(*)").join(
+        per_profile("measurements", level_count="count(*)", max_pres="max(pres)", **means), PROFILE_KEY, "left"
     )
     return staged | warehouse.stage(Update(PROFILE_FIGURES, figures.fillna(0, ["level_count"]), touched))
 

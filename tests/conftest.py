@@ -20,8 +20,7 @@ AS_IF_LARGE_LIMITS = {
     "halocline.operators.skew.MAX_SPLIT_KEYS": 3,
     "halocline.operators.skew.MIN_ROWS_PER_SALT": 2,
     "halocline.operators.skew.MIN_TILE_ROWS": 2,
-    "halocline.plans.upsert.MIN_BYTES_TO_SPARE": 0,
-    "halocline.sources.warehouse.BUCKET_BYTES": 8_000,
+    "halocline.sources.warehouse.ROWS_PER_FILE": 200,
 }
 
 
@@ -44,7 +43,7 @@ def spark(tmp_path_factory):
 
 @contextmanager
 def large_table_paths(spark) -> Iterator[None]:
-    """Make jobs take the paths that they take on huge tables: nothing is small enough to broadcast or rewrite."""
+    """Make jobs take the paths that they take on huge tables: nothing is broadcast, and tables have many files."""
     with pytest.MonkeyPatch.context() as patched:
         for name, limit in AS_IF_LARGE_LIMITS.items():
             patched.setattr(name, limit)

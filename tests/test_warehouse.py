@@ -1,11 +1,15 @@
-"""Commits are all or nothing, updates spare other buckets, and nothing that existed is ever removed."""
+"""Commits are all or nothing, updates spare other files, and nothing that existed is ever removed."""
 
 import re
 from pathlib import Path
 
 import pytest
 
+from halocline.plans.compaction import compact, compact_tables
+from halocline.plans.maintenance import cluster_tables
+from halocline.plans.upsert import upsert
 from halocline.runtime import collect_bounded, scratch, shared_folder, small_frame
+from halocline.schema import PROFILE_KEY
 from halocline.sources.storage import StoragePath
 from halocline.sources.warehouse import Append, MissingTableError, Replace, Update, Warehouse
 
@@ -14,10 +18,14 @@ def contents(warehouse: Warehouse, table: str) -> list[tuple]:
     return sorted(map(tuple, warehouse.read(table).collect()), key=lambda row: row[0])
 
 
+def files_in_use(warehouse: Warehouse, table: str) -> set[str]:
+    return {path for (path,) in warehouse.read(table).selectExpr("input_file_name()").distinct().collect()}
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     rows = small_frame(spark, [(1, "a"), (2, "b"), (3, "c")], "k int, v string").coalesce(1)
-    return Warehouse(spark, str(tmp_path / "home")).commit(Replace("t", rows))
+    return Warehouse(spark, str(tmp_path / "home ü%20")).commit(Replace("t", rows))
 
 
 def test_a_failed_write_leaves_every_table_as_it_was(spark, warehouse):
@@ -42,47 +50,79 @@ def test_old_rows_read_null_in_appended_columns(spark, warehouse):
     assert contents(after, "t") == [(1, "a", None), (2, "b", None), (3, "c", None), (4, None, 0.5)]
 
 
-def test_many_appends_are_folded_and_the_old_folders_listed(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("halocline.sources.warehouse.MAX_PARTS", 4)
+def test_many_appends_are_folded_and_the_old_folders_listed(spark, warehouse):
     for key in range(4, 9):
         warehouse = warehouse.commit(Append("t", small_frame(spark, [(key, "x")], "k int, v string")))
-    assert [key for key, _ in contents(warehouse, "t")] == list(range(1, 9))
-    assert (len(warehouse.files("t").parts), len(warehouse.superseded())) == (4, 2)
+        assert Warehouse(spark, str(warehouse.root)).version == warehouse.version
+    assert compact(warehouse) is warehouse
+    home = str(warehouse.root)
+    assert [tuple(row) for row in compact_tables(spark, home, home, max_folders=4).collect()] == [("t", 6, 4)]
+    after = Warehouse(spark, home)
+    assert ([key for key, _ in contents(after, "t")], len(after.superseded())) == (list(range(1, 9)), 3)
 
 
-def test_an_update_rewrites_only_its_buckets_and_reads_as_a_plain_scan(spark, warehouse, as_if_large, capsys):
+def test_an_update_rewrites_only_its_files_and_reads_as_a_plain_scan(spark, warehouse, as_if_large, capsys):
     warehouse = warehouse.commit(Replace("t", spark.range(2000).selectExpr("id AS k", "md5(string(id)) AS v")))
-    expected, layouts = dict(contents(warehouse, "t")), []
+    expected, layouts = dict(contents(warehouse, "t")), [files_in_use(warehouse, "t")]
     for key in (2, 9999, 2):
         expected[key] = f"version {warehouse.version}"
         row = small_frame(spark, [(key, expected[key])], "k int, v string")
         warehouse = warehouse.commit(Update("t", row, row.select("k")))
         assert contents(Warehouse(spark, str(warehouse.root)), "t") == sorted(expected.items())
-        layouts.append(set(warehouse.files("t").parts))
-    assert len(layouts[0]) > 5
-    assert len(layouts[1] - layouts[0]) == len(layouts[2] - layouts[1]) == 1
-    assert layouts[0] - layouts[2] <= set(warehouse.superseded())
-    assert not any(part.startswith(old + "/") or part == old for old in warehouse.superseded() for part in layouts[2])
-    assert warehouse.read_buckets("t", row.select("k")).count() < 500
+        layouts.append(files_in_use(warehouse, "t"))
+    assert len(layouts[0]) >= 10
+    assert [len(before - after) for before, after in zip(layouts, layouts[1:])] == [1, 0, 1]
+
     warehouse.read("t").explain()
     assert not re.search("Join|Exchange|Union", capsys.readouterr().out)
+    warehouse.read_matching("t", row.select("k")).explain("formatted")
+    assert re.search(r"PushedFilters: .*EqualTo\(k,2\)", capsys.readouterr().out)
+
+    # No scan opens the replaced files, so spoiling them must not matter.
+    replaced = [Path(path.removeprefix("file:")) for path in warehouse.superseded() if path.endswith(".parquet")]
+    assert len(replaced) == 2
+    for path in replaced:
+        assert path.write_bytes(path.read_bytes()[:9])
+    assert contents(compact(warehouse, max_folders=1), "t") == sorted(expected.items())
+
+
+def test_a_folder_whose_files_are_all_replaced_is_forgotten(spark, warehouse):
+    row = small_frame(spark, [(1, "new")], "k int, v string")
+    after = warehouse.commit(Update("t", row, row.select("k")))
+    assert (after.files("t").retired, after.superseded()) == ([], warehouse.files("t").parts)
+    assert contents(after, "t") == [(1, "new"), (2, "b"), (3, "c")]
+
+
+@pytest.mark.parametrize("table", ["measurements", "core_profiles"])
+def test_new_cycles_rewrite_no_file_and_their_update_only_their_own(spark, warehouse, as_if_large, table):
+    def cycles(first: int, last: int, reading: int):
+        """Two rows for each cycle of 100 floats: two levels, or two versions."""
+        key = "string(id % 100) AS platform_number", "id DIV 200 AS cycle_number"
+        own = "id DIV 100 % 2 AS n_levels" if table == "measurements" else "id AS row_id"
+        return spark.range(200 * first, 200 * (last + 1)).selectExpr(*key, own, f"{reading} AS reading")
+
+    def merge(before: Warehouse, rows) -> Warehouse:
+        return before.commit(upsert(before, table, rows, rows.select(PROFILE_KEY).distinct(), ["reading"], "0L"))
 
+    stored = cluster_tables(warehouse.commit(Replace(table, cycles(0, 19, reading=0))), (table,))
+    grown = merge(stored, cycles(20, 20, reading=1))
+    updated = merge(grown, cycles(20, 20, reading=2))
+    corrected = merge(updated, cycles(3, 3, reading=3).where("platform_number = '42'"))
+    first, *later = (files_in_use(version, table) for version in (stored, grown, updated, corrected))
+    assert len(first) >= 20
+    assert [len(first - files) for files in later[:2]] == [0, 0]
+    assert 1 <= len(first - later[2]) <= 2
 
-def test_a_table_that_outgrows_its_buckets_is_cut_anew(spark, warehouse, as_if_large):
-    counts = []
-    for size in (700, 5000, 1):
-        rows = spark.range(size).selectExpr("int(id) AS k", "md5(string(id)) AS v")
-        warehouse = warehouse.commit(Update("t", rows, rows.select("k")))
-        counts.append(warehouse.files("t").buckets)
-    assert counts[0] < counts[1] < counts[2]
-    assert [key for key, _ in contents(warehouse, "t")] == list(range(5000))
+    readings = dict(corrected.read(table).where("reading > 0").groupBy("reading").count().collect())
+    assert readings == ({2: 200, 3: 2} if table == "measurements" else {2: 100, 3: 1})
+    assert corrected.read(table).select(PROFILE_KEY).distinct().count() == 2100
 
 
 def test_a_branch_changes_nothing_in_its_source(spark, warehouse, tmp_path):
-    before = sorted((tmp_path / "home").rglob("*"))
+    before = sorted(tmp_path.rglob("*"))
     branch = Warehouse.branch(spark, str(warehouse.root))
     assert branch.commit(Append("t", branch.read("t"))).read("t").count() == 6
-    assert sorted((tmp_path / "home").rglob("*")) == before
+    assert sorted(tmp_path.rglob("*")) == before
 
 
 def test_csv_round_trip(spark, warehouse):
