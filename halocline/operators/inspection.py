@@ -1,13 +1,14 @@
 """Deciding, from decoded files alone, what each would add to the tables and whether it may."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from halocline.functions.sensors import coefficients, equation_type, sampling_summary
 from halocline.functions.sql import literal, literals, named
-from halocline.operators.arrays import as_integers, as_texts, has_non_numeric_text, with_records_and_levels
-from halocline.operators.columns import derive
+from halocline.operators.arrays import LEVEL_AXIS, as_integers, as_texts, has_non_numeric_text, with_records_and_levels
+from halocline.operators.columns import derive, stack
 from halocline.operators.skew import salted_join
 from halocline.schema import BOOKKEEPING_PREFIX, FILE_KINDS, LEVEL_KEY, PROFILE_KINDS
 
@@ -15,8 +16,13 @@ from halocline.schema import BOOKKEEPING_PREFIX, FILE_KINDS, LEVEL_KEY, PROFILE_
 Arrival = tuple[int, int]
 BEFORE_THE_LOAD: Arrival = (-1, 0)
 
-# A file that brings more columns is set aside, because every later job on its tables would have to plan them all.
-MAX_FILE_COLUMNS = 2_000
+# What becomes of a checked file if no other of its name is in the same load.
+OWN_STATUS = """CASE
+    WHEN kind IS NULL THEN 'ignored'
+    WHEN outage IS NOT NULL THEN 'waiting'
+    WHEN known THEN 'skipped'
+    WHEN reason IS NOT NULL THEN 'failed'
+    ELSE 'loaded' END"""
 
 # Long free texts are not stored. Each is replaced by a short class, or by the numbers that it holds.
 _SUMMARIES = {
@@ -30,9 +36,10 @@ _AUDIT_COLUMNS = ("row_id", "last_updated")
 
 
 def inspect_files(decoded: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per decoded file, with the columns to ``keep`` and what the file holds for its kind's tables.
+    """One row per decoded file or slice, with the columns to ``keep`` and what it holds for its kind's tables.
 
     - ``records``, ``levels``, ``record_count``, ``level_count``: see `with_records_and_levels`;
+    - ``first_record``, ``first_level``: where in its file a slice begins;
     - ``floats``, ``cycles``: each record's key;
     - ``record_rows``: its distinct keys, or all its records if the kind has no key;
     - ``blank_key``, ``unusable_cycle``: whether a record lacks its key, or has a cycle that is no integer;
@@ -42,6 +49,8 @@ def inspect_files(decoded: DataFrame, keep: list[str]) -> DataFrame:
     shaped = with_records_and_levels(decoded).selectExpr(
         *keep,
         "error",
+        "coalesce(starts[record_axis], 0) AS first_record",
+        f"coalesce(starts['{LEVEL_AXIS}'], 0) AS first_level",
         "record_count",
         f"if({_kind_in(PROFILE_KINDS)}, level_count, 0) AS level_count",
         f"map_filter(records, (name, _) -> NOT ({ours} OR name IN ({literals(_AUDIT_COLUMNS)}))) AS records",
@@ -54,41 +63,51 @@ def inspect_files(decoded: DataFrame, keep: list[str]) -> DataFrame:
         floats=as_texts("records['platform_number']"),
         cycles=as_integers("records['cycle_number']"),
     )
-    needs_float = _kind_in(kind for kind in FILE_KINDS if "platform_number" in kind.key)
-    needs_cycle = _kind_in(kind for kind in FILE_KINDS if "cycle_number" in kind.key)
+    needs_float, needs_cycle = _keyed_by("platform_number"), _keyed_by("cycle_number")
     table = f"CASE kind {' '.join(f'WHEN {literal(k.name)} THEN {literal(k.table)}' for k in FILE_KINDS)} END"
     return derive(
         keyed,
-        record_rows=f"""bigint(CASE WHEN record_count = 0 THEN 0
-            WHEN {needs_cycle} THEN size(array_distinct(zip_with(cycles, floats, (c, f) -> concat(c, ' ', f))))
-            WHEN {needs_float} THEN size(array_distinct(floats))
-            ELSE record_count END)""",
+        record_rows=f"bigint(if(record_count = 0, 0, coalesce(array_size({_distinct_keys()}), record_count)))",
         blank_key=f"""record_count > 0 AND ({needs_float} AND {_any_blank("floats")}
             OR {needs_cycle} AND {_any_blank(as_texts("records['cycle_number']"))})""",
         unusable_cycle=f"{needs_cycle} AND exists(cycles, cycle -> cycle IS NULL)",
         offered=f"""concat(
-            if(record_count > 0, {_offered("records", table)}, array()),
+            if(record_count > 0 AND first_level = 0, {_offered("records", table)}, array()),
             if(record_count > 0 AND level_count > 0, {_offered("levels", "'measurements'")}, array()))""",
     ).drop("coefficients")
 
 
+def whole_files(inspected: DataFrame, labels: list[str]) -> DataFrame:
+    """One row per inspected file, with its ``labels`` and findings but no arrays. Slices are added up."""
+    findings = {
+        "error": "max(error)",
+        "record_count": "max(first_record + record_count)",
+        "level_count": "max(if(level_count > 0, first_level + level_count, 0))",
+        "blank_key": "any(blank_key)",
+        "unusable_cycle": "any(unusable_cycle)",
+        "offered": "array_distinct(flatten(sort_array(collect_set(offered))))",
+    }
+    sliced = inspected.where("slices > 1")
+    keys = sliced.selectExpr("file_id", f"explode({_distinct_keys()})").distinct().groupBy("file_id").count()
+    summed = sliced.groupBy(labels).agg(*named(**findings)).join(keys, "file_id", "left")
+    counted = derive(summed, record_rows="coalesce(count, record_count)").drop("count")
+    return stack([inspected.where("slices <= 1").select(counted.columns), counted])
+
+
 def with_faults(inspected: DataFrame, number_columns: Mapping[tuple[str, str], Arrival]) -> DataFrame:
     """Add the ``reason`` and ``message`` of each file's first fault; both are null for a sound file.
 
     ``number_columns`` says, by table and column, since which ``arrival`` that column holds numbers.
     """
-    entries = ", ".join(
-        f"{literal(f'{table}.{column}')}, named_struct('rank', {rank}, 'file_id', {file_id}L)"
-        for (table, column), (rank, file_id) in {("", ""): BEFORE_THE_LOAD, **number_columns}.items()
-    )
-    conflicts = f"filter(offered, o -> o.non_numeric AND map({entries})[o.table_name || '.' || o.name] < arrival).name"
+    # One literal, however many columns there are, keeps every plan that is built on this one small.
+    arrivals = {".".join(name): {"rank": rank, "file_id": file_id} for name, (rank, file_id) in number_columns.items()}
+    since = f"from_json({literal(json.dumps(arrivals))}, 'map<string, struct<rank: int, file_id: bigint>>')"
+    conflicts = f"filter(offered, o -> o.non_numeric AND {since}[o.table_name || '.' || o.name] < arrival).name"
     fault = f"""CASE
         WHEN error IS NOT NULL THEN array('unreadable', error)
         WHEN blank_key THEN array('missing_key', 'a record has no float number or no cycle number')
         WHEN size({conflicts}) > 0 THEN array('type_conflict', 'text is no number in ' || array_join({conflicts}, ', '))
-        WHEN unusable_cycle THEN array('type_conflict', 'a cycle number is not an integer')
-        WHEN size(offered) > {MAX_FILE_COLUMNS}
-            THEN array('too_wide', size(offered) || ' columns are more than a table can take from one file') END"""
+        WHEN unusable_cycle THEN array('type_conflict', 'a cycle number is not an integer') END"""
     return derive(derive(inspected, fault=fault), reason="fault[0]", message="fault[1]").drop("fault")
 
 
@@ -97,17 +116,11 @@ def with_status(checked: DataFrame) -> DataFrame:
 
     A name that is not ``known`` from earlier loads goes to its first sound file. Files of that name
     before it have 'failed', and those after it are 'skipped'. One aggregation and one join decide this.
+    A file with an ``outage`` is 'waiting' whatever its name, and blocks no other.
     """
-    firsts = (
-        checked.where("kind IS NOT NULL AND NOT known AND reason IS NULL")
-        .groupBy("filename")
-        .agg(*named(first_sound="min(arrival)"))
-    )
-    status = """CASE
-        WHEN kind IS NULL THEN 'ignored'
-        WHEN known OR arrival > first_sound THEN 'skipped'
-        WHEN reason IS NOT NULL THEN 'failed'
-        ELSE 'loaded' END"""
+    sound = checked.where(f"{OWN_STATUS} = 'loaded'")
+    firsts = sound.groupBy("filename").agg(*named(first_sound="min(arrival)"))
+    status = f"if(arrival > first_sound AND {OWN_STATUS} IN ('loaded', 'failed'), 'skipped', {OWN_STATUS})"
     return derive(salted_join(checked, firsts, ["filename"], "file_id", "left"), status=status).drop("first_sound")
 
 
@@ -135,6 +148,17 @@ def _kind_in(kinds) -> str:
     return f"kind IN ({literals(kind.name for kind in kinds)})"
 
 
+def _keyed_by(column: str) -> str:
+    return _kind_in(kind for kind in FILE_KINDS if column in kind.key)
+
+
+def _distinct_keys() -> str:
+    """The different keys of a file's records; null if its kind has no key."""
+    return f"""array_distinct(CASE
+        WHEN {_keyed_by("cycle_number")} THEN zip_with(cycles, floats, (c, f) -> concat(c, ' ', f))
+        WHEN {_keyed_by("platform_number")} THEN floats END)"""
+
+
 def _any_blank(texts: str) -> str:
     return f"(exists({texts}, text -> text IS NULL OR text = '') IS NOT FALSE)"
 

@@ -39,7 +39,7 @@ def measurement_csv_export(
     wanted = Wanted(EXPORT_PROFILE_COLUMNS + EXPORT_READINGS)
     exported, left_out = Observation(), Observation()
     with scratch(spark) as keep:
-        decoded = keep(decode_kinds(read_deliveries(warehouse, drop_dir), PROFILE_KINDS, wanted))
+        decoded = keep(decode_kinds(read_deliveries(warehouse, drop_dir), PROFILE_KINDS, wanted, in_slices=True))
         after = warehouse.commit(
             Replace(MEASUREMENT_CSV, flatten_profiles(decoded).observe(exported, *named(n="count(*)")), format="csv"),
             Replace(f"{MEASUREMENT_CSV}_errors", _unreadable(decoded).observe(left_out, *named(n="count(*)"))),

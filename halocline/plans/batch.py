@@ -1,30 +1,57 @@
 """A batch of delivered files, checked against the warehouse but not yet written to it.
 
-The outcome is that of taking the files one by one, but the work is set-based. Files whose name is not
-in the ledger are decoded once, into a scratch table. Its narrow columns decide each file's status and
-the columns that the tables gain; its arrays then yield each table's rows. Only counts and column
-names are collected.
+The outcome is that of taking the files one by one, but the work is set-based. Each file is read once,
+and decoded unless its name is in the ledger, into a scratch table. Its narrow columns decide each file's
+status and the columns that the tables gain; its arrays then yield each table's rows, and its bytes go
+to the archive. Only counts and column names are collected.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
 from halocline.functions.sql import is_one_of, literal, literals, named, quoted
 from halocline.operators.arrays import as_numbers, as_texts, convert, explode_cells, repeat_each
-from halocline.operators.columns import derive, stack
-from halocline.operators.inspection import BEFORE_THE_LOAD, Arrival, inspect_files, with_faults, with_status
+from halocline.operators.columns import derive, stack, with_optional
+from halocline.operators.inspection import (
+    BEFORE_THE_LOAD,
+    OWN_STATUS,
+    Arrival,
+    inspect_files,
+    whole_files,
+    with_faults,
+    with_status,
+)
+from halocline.operators.merge import MAX_FLAT_COLUMNS, Cells
 from halocline.operators.skew import salted_join
-from halocline.runtime import Keep, broadcast_if_few, materialize, together, will_broadcast
-from halocline.schema import ARCHIVE, FILE_KINDS, KEY_TYPES, LEDGER, QUARANTINE, SOURCE_FILE, TABLE_KEYS, FileKind
-from halocline.sources.deliveries import IDENTITY, of_kinds, spread_files, with_content
-from halocline.sources.netcdf import decode
+from halocline.runtime import Keep, broadcast_if_few, materialize, small_frame, together, will_broadcast
+from halocline.schema import (
+    ARCHIVE,
+    FILE_KINDS,
+    KEY_TYPES,
+    LEDGER,
+    QUARANTINE,
+    SOURCE_FILE,
+    TABLE_KEYS,
+    WAITING,
+    FileKind,
+)
+from halocline.sources.deliveries import BYTES, IDENTITY, of_kinds, read_and_decode, spread_files
 from halocline.sources.warehouse import Warehouse
 
 MIN_ROWS_PER_TASK = 25_000
 
-_LABELS = ["file_id", *IDENTITY, "kind", "arrival", "known"]
+# The folder of the warehouse in which files too large for a cell are kept.
+FILE_COPIES = "file_copies"
+
+_LABELS = ["file_id", *IDENTITY, "size", "kind", "arrival", "known", "put_away", "outage", "slices"]
+_HISTORY = ["attempts", "read_error"]
+_ROWS_LOADED = {
+    "record_rows": "if(status = 'loaded', record_rows, 0)",
+    "level_rows": "if(status = 'loaded', record_rows * level_count, 0)",
+}
+_OUTCOME = ["status", "reason", "message", *_ROWS_LOADED]
 
 
 class OfferedColumn(NamedTuple):
@@ -44,11 +71,12 @@ class Batch:
         kinds: The kinds of file to load. Unless it is all of them, other deliveries are left alone.
         by_kind: Load kind after kind, so that descriptions precede profiles; otherwise purely by ``file_id``.
         keep: Where intermediate results go; they must last as long as the report or rows are used.
+        unsettled: The caller knows that none of the files is in the archive or in quarantine, so neither is read.
 
     Attributes:
         tables: The stored tables that these kinds feed.
-        report: One row per delivery with its ``status``, ``record_rows`` and ``level_rows``, any fault, and
-            whether an earlier load has ``put_away`` this very file.
+        report: One row per delivery with its ``status``, ``record_rows`` and ``level_rows``, any fault or
+            ``outage``, and whether an earlier load has ``put_away`` this very file.
         counts: The report summed up by kind and status.
         new_columns: The columns that the tables gain, in the order in which they do.
     """
@@ -60,10 +88,12 @@ class Batch:
         kinds: Collection[FileKind] = FILE_KINDS,
         by_kind: bool = True,
         keep: Keep = materialize,
+        unsettled: bool = False,
     ):
         self.warehouse, self._kinds, self._keep = warehouse, kinds, keep
         self.deliveries = deliveries if set(kinds) == set(FILE_KINDS) else of_kinds(deliveries, kinds)
         self.tables = [table for table in TABLE_KEYS if self._kinds_of(table)]
+        self._history = [] if unsettled else [ARCHIVE, QUARANTINE]
         self._files, self._stored_types = together(warehouse.spark, lambda: self._inspect(by_kind), self._read_types)
         self._settle()
 
@@ -80,59 +110,106 @@ class Batch:
             if column.table == table and column.name not in TABLE_KEYS[table]
         }
 
-    def profile_keys(self, table: str) -> DataFrame:
+    def files(self, *statuses: str) -> DataFrame:
+        """The files of these statuses that are not put away yet, with the bytes that were read.
+
+        ``attempts`` counts the loads that have offered each, and ``read_error`` is its latest outage.
+        """
+        first_slices = self._with_outcomes(self._checked.where("slice = 0"))
+        return first_slices.where(f"{is_one_of('status', statuses)} AND (status = 'loaded' OR NOT put_away)")
+
+    def profile_keys(self, table: str, where: str = "true") -> DataFrame:
         """The ``file_id``, float and cycle of every loaded record that feeds a table."""
         keys = {"platform_number": "floats", "cycle_number": "cycles"}
-        return explode_cells(self._loaded(table), {"__record": "record_count"}, keys, ["file_id"]).drop("__record")
+        files = self._loaded(table).where(f"first_level = 0 AND {where}")
+        return explode_cells(files, {"__record": "record_count"}, keys, ["file_id"]).drop("__record")
 
     def last_profiles(self) -> DataFrame:
         """The ``file_id`` of every loaded profile file that has records, with the float and cycle of its last one."""
-        files = self._loaded("measurements").where("record_count > 0")
-        last = named(platform_number="element_at(floats, -1)", cycle_number="element_at(cycles, -1)")
-        return files.select("file_id", *last)
+        files = self._loaded("measurements").where("record_count > 0").groupBy("file_id")
+        last = {"platform_number": "element_at(floats, -1)", "cycle_number": "element_at(cycles, -1)"}
+        return files.agg(*named(**{name: f"max_by({value}, first_record)" for name, value in last.items()}))
 
     def rows(self, table: str) -> DataFrame:
-        """The rows that the loaded files hold for a table, in the table's types.
+        """The rows that the loaded files hold for a table, in the table's types, each with its `SOURCE_FILE`."""
+        rows, cells = self.incoming(table)
+        if cells:
+            rows = cells.write_into(rows, ["__order", "n_levels"] if table == "measurements" else ["__order"])
+        return rows.drop("__order", "__carried")
+
+    def incoming(self, table: str) -> tuple[DataFrame, Cells | None]:
+        """`rows` as they are merged: with their ``__order`` in the load, and ``__carried``.
 
-        Each also has its `SOURCE_FILE`, its ``__order`` in the load, and in ``__carried`` a flag per
-        column of `columns` that says whether its file has that column.
+        That has a flag per column of `columns`, which says whether the row's file has it. If those columns
+        are very many, the rows have none of them, and they come as cells instead.
         """
-        columns = self.columns(table)
-        if table == "measurements":
-            part, shape = "levels", {"__record": "record_count", "n_levels": "level_count"}
-            keys = [repeat_each(values, "level_count") for values in ("floats", "cycles")]
-        else:
-            part, shape, keys = "records", {"__record": "record_count"}, ["floats", "cycles"]
-        is_text = is_one_of("name", [name for name, data_type in columns.items() if data_type == "string"])
-        files = self._loaded(table).selectExpr(
-            *("record_count", "level_count", "floats", "cycles"),
+        columns, files = self.columns(table), self._typed_variables(table)
+        if len(columns) <= MAX_FLAT_COLUMNS:
+            return self._flat_rows(table, files, columns), None
+        slots = small_frame(self.warehouse.spark, enumerate(columns), "__slot int, name string")
+        variables = files.selectExpr("* EXCEPT (typed, brought)", "explode(typed) AS (name, v)")
+        values = {"__number": "v.numbers", "__text": "v.texts"}
+        cells = self._explode(table, variables.join(broadcast_if_few(slots, len(columns)), "name"), values, "__slot")
+        return self._flat_rows(table, files, {}), Cells(cells, columns)
+
+    def _typed_variables(self, table: str) -> DataFrame:
+        """Per loaded file or slice, its variables ``typed`` as the table has them, and the columns ``brought``."""
+        is_text = is_one_of("name", [name for name, kind in self.columns(table).items() if kind == "string"])
+        part, slices = ("levels", "true") if table == "measurements" else ("records", "first_level = 0")
+        files = self._loaded(table).where(slices)
+        return files.selectExpr(
+            *("record_count", "level_count", "floats", "cycles", "first_level AS __first_level"),
             f"file_id AS {SOURCE_FILE}",
-            f"{self._first_order()} AS __first_order",
-            f"array({', '.join(f'map_contains_key({part}, {literal(name)})' for name in columns)}) AS __carried",
+            f"{self._first_order()} + first_record AS __first_order",
+            f"filter(offered, one -> one.table_name = '{table}').name AS brought",
             f"""transform_values({part}, (name, v) -> struct(
                 if({is_text}, {as_texts("v")}, NULL) AS texts,
                 if({is_text}, NULL, {as_numbers("v")}) AS numbers)) AS typed""",
         )
-        arrays = dict(zip(TABLE_KEYS[table], keys)) | {
+
+    def _flat_rows(self, table: str, files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        carried = f"transform(array({literals(columns)}), name -> array_contains(brought, string(name)))"
+        values = {
             name: f"typed[{literal(name)}].{'texts' if data_type == 'string' else 'numbers'}"
             for name, data_type in columns.items()
         }
-        types = {name: self._stored_types[table][name] for name in TABLE_KEYS[table]} | columns
-        return explode_cells(files, shape, arrays, [SOURCE_FILE, "__first_order", "__carried"]).selectExpr(
-            *(f"{convert(quoted(name), data_type)} AS {quoted(name)}" for name, data_type in types.items()),
-            SOURCE_FILE,
-            "__first_order + __record AS __order",
-            "__carried",
-        )
+        return _converted(self._explode(table, derive(files, __carried=carried), values, "__carried"), columns)
+
+    def _explode(self, table: str, files: DataFrame, values: dict[str, str], also: str) -> DataFrame:
+        """One row per record or level, with its key, its entry of each array in ``values``, and ``also``."""
+        shape, keys, key = {"__record": "record_count"}, ["floats", "cycles"], TABLE_KEYS[table]
+        if table == "measurements":
+            shape, keys = shape | {"n_levels": "level_count"}, [repeat_each(one, "level_count") for one in keys]
+        repeated = [SOURCE_FILE, "__first_order", "__first_level", also]
+        rows = explode_cells(files, shape, dict(zip(key, keys)) | values, repeated)
+        if table == "measurements":
+            rows = derive(rows, n_levels="n_levels + __first_level")
+        rows = rows.selectExpr(*key, *map(quoted, values), SOURCE_FILE, "__first_order + __record AS __order", also)
+        return _converted(rows, {name: self._stored_types[table][name] for name in key})
 
     def _inspect(self, by_kind: bool) -> DataFrame:
         ledger = self.warehouse.read(LEDGER, if_absent="filename string").select("filename")
         ledger = derive(self._of_these_names(ledger), known="true")
         rank = f"int(array_position(array({literals(kind.name for kind in FILE_KINDS)}), kind))" if by_kind else "0"
         files = salted_join(spread_files(self.deliveries), ledger, ["filename"], "file_id", "left")
-        labelled = derive(files, arrival=f"struct({rank} AS rank, file_id)", known="known IS TRUE")
-        files = with_content(labelled, wanted="kind IS NOT NULL AND NOT known")
-        return self._keep(inspect_files(decode(files.select(*_LABELS, "content")), _LABELS))
+        labelled = derive(self._with_history(files), arrival=f"struct({rank} AS rank, file_id)", known="known IS TRUE")
+        wanted, copy_to = "kind IS NOT NULL AND NOT (known AND put_away)", self.warehouse.new_path(FILE_COPIES)
+        decoded = derive(
+            read_and_decode(labelled, wanted, "kind IS NOT NULL AND NOT known", copy_to, self._keep),
+            sha256="coalesce(sha2(content, 256), sha256)",
+            read_error="coalesce(outage, read_error)",
+        )
+        return self._keep(inspect_files(decoded, [*_LABELS, *_HISTORY, *BYTES, "slice"]))
+
+    def _with_history(self, files: DataFrame) -> DataFrame:
+        """Add whether a file is ``put_away``, which attempt this is, and any ``read_error`` of the one before."""
+        if earlier := self.warehouse.read_existing(self._history).values():
+            put_away = self._of_these_names(stack(table.select(IDENTITY) for table in earlier)).distinct()
+            files = salted_join(files, derive(put_away, put_away="true"), IDENTITY, "file_id", "left")
+        if self.warehouse.has(WAITING):
+            files = files.join(self.warehouse.read(WAITING).select("file_id", *_HISTORY), "file_id", "left")
+        files = with_optional(files, {"put_away": "boolean", "attempts": "int", "read_error": "string"})
+        return derive(files, put_away="put_away IS TRUE", attempts="coalesce(attempts, 0) + 1")
 
     def _read_types(self) -> dict[str, dict[str, str]]:
         stored = self.warehouse.read_existing(self.tables)
@@ -153,11 +230,13 @@ class Batch:
             for name, data_type in types.items()
             if data_type != "string"
         }
+        is_sliced = not self._files.where("slices > 1").coalesce(1).isEmpty()
+        files = self._keep(whole_files(self._files, _LABELS)) if is_sliced else self._files
         assumed, contested = None, {}
         while contested != assumed:
             assumed = contested
             self._checked = with_faults(self._files, stored_numbers | assumed)
-            self.report = self._keep(self._decide().hint("rebalance"))
+            self.report = self._keep(self._decide(with_faults(files, stored_numbers | assumed)).hint("rebalance"))
             self.counts, self._offered = together(self.warehouse.spark, self._count, self._find_columns)
             self.new_columns = [one for one in self._offered if one.name not in self._stored_types[one.table]]
             contested = {
@@ -166,20 +245,26 @@ class Batch:
                 if column.meets_text and column.data_type != "string"
             }
 
-    def _decide(self) -> DataFrame:
-        report = with_status(self._checked).selectExpr(
-            *_LABELS,
-            *("status", "reason", "message", "record_count", "offered"),
-            "if(status = 'loaded', record_rows, 0) AS record_rows",
-            "if(status = 'loaded', record_rows * level_count, 0) AS level_rows",
-            "status = 'skipped' AND NOT known AND reason IS NULL AS superseded",
+    def _decide(self, checked: DataFrame) -> DataFrame:
+        """The report. A file is ``overruled`` if its own row of the scratch table does not tell what becomes of it."""
+        decided = derive(
+            with_status(checked),
+            **_ROWS_LOADED,
+            put_away="put_away AND status != 'loaded'",
+            overruled=f"status != {OWN_STATUS} OR slices > 1",
         )
-        earlier = self.warehouse.read_existing([ARCHIVE, QUARANTINE]).values()
-        if not earlier:
-            return derive(report, put_away="false")
-        put_away = self._of_these_names(stack(table.select(IDENTITY) for table in earlier)).distinct()
-        marked = salted_join(report, derive(put_away, put_away="true"), IDENTITY, "file_id", "left")
-        return derive(marked, put_away="put_away IS TRUE AND status != 'loaded'")
+        return decided.select(*_LABELS, *_OUTCOME, "record_count", "offered", "overruled")
+
+    def _with_outcomes(self, slices: DataFrame) -> DataFrame:
+        """Give rows of the scratch table their file's outcome. Joining only the few overruled spares them a shuffle."""
+        own, count = derive(derive(slices, status=OWN_STATUS), **_ROWS_LOADED), sum(r.overruled for r in self.counts)
+        if not count:
+            return own
+        ruling = f"struct({', '.join(_OUTCOME)}, if(slices > 1, offered, NULL) AS offered) AS ruling"
+        width = len(self._offered) if any(row.sliced for row in self.counts) else 0
+        rulings = broadcast_if_few(self.report.where("overruled").selectExpr("file_id", ruling), count * (1 + width))
+        ruled = {name: f"coalesce(ruling.{name}, {name})" for name in [*_OUTCOME, "offered"]}
+        return derive(own.join(rulings, "file_id", "left"), **ruled)
 
     def _of_these_names(self, history: DataFrame) -> DataFrame:
         """Cut a table that grows with every load down to the batch's names, so that it need not be shuffled."""
@@ -194,7 +279,8 @@ class Batch:
             rows_loaded="sum(record_rows + level_rows)",
             record_rows="sum(record_rows)",
             to_put_away="count_if(NOT put_away)",
-            superseded="count_if(superseded)",
+            overruled="count_if(overruled)",
+            sliced="count_if(slices > 1)",
             first_id="min(file_id)",
             last_id="max(file_id)",
             most_records="max(record_count)",
@@ -216,13 +302,11 @@ class Batch:
         )
 
     def _loaded(self, table: str) -> DataFrame:
-        """The loaded files that feed a table. Taking out the few superseded ones spares their arrays a shuffle."""
-        sound = self._checked.where(f"{is_one_of('kind', self._kinds_of(table))} AND NOT known AND reason IS NULL")
+        """The loaded files, or their slices, that feed a table."""
+        sound = self._checked.where(f"{is_one_of('kind', self._kinds_of(table))} AND {OWN_STATUS} = 'loaded'")
         rows = self.total("rows_loaded" if table == "measurements" else "record_rows", "loaded")
         sound = sound.coalesce(1 + max(rows, self.total("files", "skipped", "failed")) // MIN_ROWS_PER_TASK)
-        count = self.total("superseded", "skipped")
-        superseded = broadcast_if_few(self.report.where("superseded").select("file_id"), count)
-        return sound.join(superseded, "file_id", "left_anti") if count else sound
+        return self._with_outcomes(sound).where("status = 'loaded'")
 
     def _first_order(self) -> str:
         """One bigint per file that rises with its arrival and leaves room to number its records."""
@@ -233,3 +317,7 @@ class Batch:
 
     def _kinds_of(self, table: str) -> list[str]:
         return [k.name for k in self._kinds if k.table == table or (k.has_levels and table == "measurements")]
+
+
+def _converted(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    return derive(rows, **{name: convert(quoted(name), data_type) for name, data_type in types.items()})

@@ -9,17 +9,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from halocline.functions.sql import named
-from halocline.operators.columns import stack_by_table
+from halocline.operators.columns import stack_by_table, with_optional
 from halocline.operators.numbering import number_rows
 from halocline.operators.skew import salted_join
+from halocline.operators.versions import current_rows
 from halocline.plans import views
 from halocline.plans.batch import Batch
 from halocline.plans.explore import warehouse_inventory
 from halocline.plans.loading import REPORT, SCHEMA_CHANGE_COLUMNS, SCHEMA_CHANGES, load, stage_batch
-from halocline.runtime import new_folder, scratch
+from halocline.plans.upsert import holds_old_versions
+from halocline.runtime import materialize, new_folder, scratch
 from halocline.schema import (
     ARCHIVE,
     FILE_KINDS,
+    FLOAT_KEY,
     LEDGER,
     LEVEL_KEY,
     META,
@@ -34,7 +37,14 @@ from halocline.schema import (
     TECH,
     FileKind,
 )
-from halocline.sources.deliveries import DELIVERY_COLUMNS, read_deliveries
+from halocline.sources.deliveries import (
+    BYTES,
+    DELIVERY_COLUMNS,
+    PLACE,
+    list_drop_folders,
+    read_deliveries,
+    with_checksums,
+)
 from halocline.sources.warehouse import Warehouse
 
 # A fixed default keeps a job's result repeatable. The command line passes the present time instead.
@@ -50,7 +60,10 @@ def ingest_run_once(
     drop_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Load every waiting file once, and report whether each was loaded, skipped, failed or ignored."""
+    """Load every waiting file once, and report whether each was loaded, skipped, failed or ignored.
+
+    A dropped file that cannot be read is 'waiting', and the next load offers it again.
+    """
     after = _load(spark, data_dir, output_dir, drop_dir, run_time)
     return after.read(REPORT).select("file_id", "filename", "kind", "status", "record_rows", "level_rows")
 
@@ -189,7 +202,8 @@ def ingest_quarantine(
         return quarantined_files(_load(spark, data_dir, output_dir, drop_dir, run_time))
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     if warehouse.has(QUARANTINE):
-        warehouse = load(warehouse, warehouse.read(QUARANTINE).select(DELIVERY_COLUMNS), run_time=run_time)
+        failed = with_optional(warehouse.read(QUARANTINE), BYTES)
+        warehouse = load(warehouse, failed.select(DELIVERY_COLUMNS), run_time=run_time)
     return quarantined_files(warehouse)
 
 
@@ -208,13 +222,24 @@ def ingest_archive(
     drop_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Load every waiting file, and list the archived ones with a checksum of the bytes kept.
+    """Load every waiting file, and then run `verify_archive` on the result."""
+    return verify_archive(spark, str(_load(spark, data_dir, output_dir, drop_dir, run_time).root), drop_dir)
+
+
+def verify_archive(spark: SparkSession, data_dir: str, drop_dir: str | None = None) -> DataFrame:
+    """List the archived files with a checksum of the bytes kept, and say which deliveries are safe to clear away.
 
-    These are the deliveries that may be cleared from the drop folders.
+    A file is ``safe_to_clear`` only if what lies under its folder and name now has that same checksum,
+    so both are read again. One that has changed, or cannot be read on either side, is not.
     """
-    after = _load(spark, data_dir, output_dir, drop_dir, run_time)
-    shown = "file_id", "kind", "folder", "filename", "status"
-    return _archived(after).selectExpr(*shown, "bigint(length(content)) AS size", "sha2(content, 256) AS sha256")
+    warehouse = Warehouse(spark, data_dir)
+    delivered = list_drop_folders(spark, drop_dir) if drop_dir else read_deliveries(warehouse)
+    # Several rows of an inbox table may share a name; each is cleared by its id.
+    place = PLACE if drop_dir else ["file_id"]
+    present = with_checksums(delivered.where("kind IS NOT NULL")).selectExpr(*place, "sha256 AS present")
+    kept = materialize(with_checksums(with_optional(_archived(warehouse), BYTES)))
+    shown = "file_id", "kind", *PLACE, "status", "size", "sha256", "(sha256 = present) IS TRUE AS safe_to_clear"
+    return salted_join(kept, materialize(present), place, "file_id", "left").selectExpr(*shown)
 
 
 def ingest_from_scratch(
@@ -242,7 +267,7 @@ def ingest_restart(
     drop_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Rehearse recovery from a load that stops halfway, and count each table's rows per float afterwards.
+    """Rehearse recovery from a load that stops halfway, and count each table's current rows per float afterwards.
 
     The first attempt ends when its trajectory rows are on disk but their files are not in the ledger.
     That is the worst moment, because trajectories have no key that would absorb a repeat. The second
@@ -255,7 +280,7 @@ def ingest_restart(
     _load(spark, data_dir, str(warehouse.root), drop_dir, run_time)
     replayed = _load(spark, data_dir, str(warehouse.root), drop_dir, run_time)
     tables = replayed.read_existing(table for table in STORED_TABLES if table != LEDGER)
-    floats = stack_by_table({name: table.select("platform_number") for name, table in tables.items()})
+    floats = stack_by_table({name: _current(replayed, name, rows).select(FLOAT_KEY) for name, rows in tables.items()})
     return floats.groupBy("table_name", "platform_number").agg(*named(row_count="count(*)"))
 
 
@@ -306,9 +331,14 @@ def _load(
 
 
 def _archived(warehouse: Warehouse) -> DataFrame:
-    schema = "file_id bigint, kind string, folder string, filename string, status string, content binary"
+    schema = "file_id bigint, kind string, folder string, filename string, status string, size bigint, content binary"
     return warehouse.read(ARCHIVE, if_absent=schema)
 
 
 def _with_source_file(warehouse: Warehouse, table: str, name: str, **also: str) -> DataFrame:
-    return views.values(warehouse, table, **also, **{SOURCE_FILE: "bigint"}).withColumnRenamed(SOURCE_FILE, name)
+    rows = views.values(warehouse, table, **also, **{SOURCE_FILE: "bigint"})
+    return _current(warehouse, table, rows).withColumnRenamed(SOURCE_FILE, name)
+
+
+def _current(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    return current_rows(rows) if holds_old_versions(warehouse, table) else rows

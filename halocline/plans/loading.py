@@ -7,13 +7,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from halocline.functions.sql import is_one_of, literal
-from halocline.operators.columns import derive
+from halocline.functions.sql import literal
+from halocline.operators.columns import derive, stack
 from halocline.plans.batch import Batch
-from halocline.plans.upsert import holds_old_versions, upsert
+from halocline.plans.upsert import upsert
 from halocline.runtime import broadcast_if_few, concurrently, scratch, small_frame
-from halocline.schema import ARCHIVE, FILE_KINDS, LEDGER, PROFILE_KEY, QUARANTINE, SOURCE_FILE, TABLE_KEYS, FileKind
-from halocline.sources.deliveries import DELIVERY_COLUMNS, LAST_FILE_ID, with_content
+from halocline.schema import (
+    ARCHIVE,
+    FILE_KINDS,
+    LEDGER,
+    PROFILE_KEY,
+    QUARANTINE,
+    SOURCE_FILE,
+    TABLE_KEYS,
+    WAITING,
+    FileKind,
+)
+from halocline.sources.deliveries import BYTES, DELIVERY_COLUMNS, LAST_FILE_ID
 from halocline.sources.warehouse import Append, Change, Replace, TableFiles, Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,6 +32,17 @@ REPORT = "load_report"
 SCHEMA_CHANGES = "schema_changes"
 SCHEMA_CHANGE_COLUMNS = "table_name string, column_name string, data_type string, first_file_id bigint"
 
+# Notes of the warehouse: the number of the latest poll, and how many files all polls have settled.
+LAST_POLL = "last_poll"
+SETTLED_FILES = "settled_files"
+
+# Where settled files are kept, by their status.
+_KEPT_IN = {ARCHIVE: ("loaded", "skipped"), QUARANTINE: ("failed",)}
+
+
+class BadCopyError(RuntimeError):
+    """The archive or quarantine, as written, does not hold the bytes that were read. Nothing has been committed."""
+
 
 def load(
     warehouse: Warehouse,
@@ -30,58 +51,77 @@ def load(
     by_kind: bool = True,
     run_time: datetime | None = None,
     notes: Mapping | None = None,
+    poll: int | None = None,
+    unsettled: bool = False,
 ) -> Warehouse:
-    """Load deliveries and return the warehouse afterwards. See `Batch` for ``kinds`` and ``by_kind``.
+    """Load deliveries and return the warehouse afterwards. See `Batch` for ``kinds``, ``by_kind`` and ``unsettled``.
 
     A load that stops before its commit has changed nothing and can simply be run again; one that is
     repeated after it loads nothing. ``run_time``, by default now, goes into the ledger and on new floats.
+    A load is a poll of its own, unless it is given the number of the ``poll`` that it belongs to.
     """
     with scratch(warehouse.spark) as keep:
-        batch = Batch(warehouse, deliveries, kinds, by_kind, keep)
-        staged = stage_batch(batch, run_time or datetime.now(UTC))
-        after = warehouse.publish(staged, {**batch_notes(batch), **(notes or {})})
+        batch = Batch(warehouse, deliveries, kinds, by_kind, keep, unsettled)
+        staged = stage_batch(batch, run_time or datetime.now(UTC), poll=poll)
+        after = warehouse.publish(staged, {**batch_notes(batch, poll), **(notes or {})})
     for row in batch.counts:
         kind = row.kind or "other"
         log.info("Commit %d: %d %s files %s, %d rows", after.version, row.files, kind, row.status, row.rows_loaded)
     return after
 
 
-def stage_batch(batch: Batch, run_time: datetime, tables_only: bool = False) -> dict[str, TableFiles]:
+def stage_batch(
+    batch: Batch, run_time: datetime, tables_only: bool = False, poll: int | None = None
+) -> dict[str, TableFiles]:
     """Write a batch's changes without publishing them; with ``tables_only``, nothing about the files themselves."""
     now = literal(run_time)
+    history = ["attempts", f"{batch_notes(batch, poll)[LAST_POLL]} AS last_poll", "read_error", f"{now} AS stored_at"]
     changes = [partial(_table_change, batch, table, now) for table in batch.tables]
     if not tables_only:
         changes += [
             partial(_ledger_change, batch, now),
-            partial(_put_away, batch, now, ARCHIVE, ["loaded", "skipped"], details=["status"], folders_by="kind"),
-            partial(_put_away, batch, now, QUARANTINE, ["failed"], details=["reason", "message"]),
+            partial(_put_away, batch, ARCHIVE, ["status", "record_rows", "level_rows", *history], folders_by="kind"),
+            partial(_put_away, batch, QUARANTINE, ["reason", "message", *history]),
+            partial(_waiting_change, batch, history),
             partial(_schema_change, batch),
             partial(_report_change, batch),
         ]
 
     def write(plan_change: Callable[[], Change | None]) -> tuple[str, TableFiles] | None:
-        change = plan_change()
-        return change and (change.table, batch.warehouse.write(change))
+        if not (change := plan_change()):
+            return None
+        files = batch.warehouse.write(change)
+        if change.table in _KEPT_IN:
+            _check_copies(batch, change.table, files)
+        return change.table, files
 
     return dict(filter(None, concurrently(batch.warehouse.spark, write, changes)))
 
 
-def batch_notes(batch: Batch) -> dict:
-    """What to record with the commit: the batch's counts, and the last ``file_id`` handed out."""
-    last_id = max([batch.warehouse.notes.get(LAST_FILE_ID, 0), *(row.last_id for row in batch.counts)])
+def batch_notes(batch: Batch, poll: int | None = None) -> dict:
+    """What to record with the commit: the batch's counts, its poll, and the last ``file_id`` handed out."""
+    before = batch.warehouse.notes
+    last_id = max([before.get(LAST_FILE_ID, 0), *(row.last_id for row in batch.counts)])
     counts = [{name: row[name] for name in ("kind", "status", "files", "rows_loaded")} for row in batch.counts]
-    return {LAST_FILE_ID: last_id, "last_load": counts}
+    return {
+        LAST_FILE_ID: last_id,
+        LAST_POLL: poll or before.get(LAST_POLL, 0) + 1,
+        SETTLED_FILES: before.get(SETTLED_FILES, 0) + batch.total("to_put_away", "loaded", "skipped", "failed"),
+        "last_load": counts,
+    }
 
 
 def _table_change(batch: Batch, table: str, now: str) -> Change | None:
     record_rows = batch.total("record_rows", "loaded", table=table)
-    if not record_rows and not holds_old_versions(batch.warehouse, table):
+    if not record_rows:
         return None
-    rows, names = batch.rows(table), list(batch.columns(table))
     if not TABLE_KEYS[table]:
-        return Append(table, rows.drop("__order", "__carried"))
+        return Append(table, batch.rows(table))
+    rows, cells = batch.incoming(table)
+    names = [] if cells else list(batch.columns(table))
     stamps = {"last_updated": now} if table == "float_meta" else {}
-    touched = batch.profile_keys(table).select([name for name in PROFILE_KEY if name in TABLE_KEYS[table]])
+    records = batch.profile_keys(table, where="level_count > 0" if table == "measurements" else "true")
+    touched = records.select([name for name in PROFILE_KEY if name in TABLE_KEYS[table]])
     return upsert(
         batch.warehouse,
         table,
@@ -91,6 +131,7 @@ def _table_change(batch: Batch, table: str, now: str) -> Change | None:
         order="__order",
         carried={name: f"__carried[{place}]" for place, name in enumerate(names)},
         insert_only=list(stamps),
+        cells=cells,
     )
 
 
@@ -100,16 +141,30 @@ def _ledger_change(batch: Batch, now: str) -> Change | None:
     return Append(LEDGER, batch.report.where("status = 'loaded'").selectExpr("filename", f"{now} AS processed_at"))
 
 
-def _put_away(
-    batch: Batch, now: str, table: str, statuses: list[str], details: list[str], folders_by: str | None = None
-) -> Change | None:
-    """Copy files with their bytes into the archive or quarantine. The originals stay where they are."""
-    count = batch.total("to_put_away", *statuses)
-    if not count:
+def _put_away(batch: Batch, table: str, details: list[str], folders_by: str | None = None) -> Change | None:
+    """Keep files, with the bytes that were decoded, in the archive or quarantine. The originals stay where they are."""
+    if not batch.total("to_put_away", *_KEPT_IN[table]):
+        return None
+    return Append(table, batch.files(*_KEPT_IN[table]).selectExpr(*DELIVERY_COLUMNS, *details), folders_by)
+
+
+def _check_copies(batch: Batch, table: str, files: TableFiles) -> None:
+    """Read back what `_put_away` wrote. A file with a ``location`` was read back when it was copied."""
+    written = batch.warehouse.including({table: files}).read_files(table, files.parts[-1:])
+    is_true = "location IS NOT NULL OR length(content) = size AND sha2(content, 256) = sha256"
+    true_copies, expected = written.where(is_true).count(), batch.total("to_put_away", *_KEPT_IN[table])
+    if true_copies != expected:
+        raise BadCopyError(f"{files.parts[-1]} holds true copies of {true_copies} files instead of {expected}.")
+
+
+def _waiting_change(batch: Batch, history: list[str]) -> Change | None:
+    """The files that could not be read: this batch's, and the earlier ones that it did not offer."""
+    still = [batch.files("waiting").selectExpr(*DELIVERY_COLUMNS, *history).drop(*BYTES)]
+    if batch.warehouse.has(WAITING) and not (earlier := batch.warehouse.read(WAITING)).isEmpty():
+        still.append(earlier.join(batch.report, "file_id", "left_anti"))
+    elif not batch.total("to_put_away", "waiting"):
         return None
-    chosen = batch.report.where(f"{is_one_of('status', statuses)} AND NOT put_away")
-    files = batch.deliveries.join(broadcast_if_few(chosen.select("file_id", *details), count), "file_id")
-    return Append(table, with_content(files).selectExpr(*DELIVERY_COLUMNS, *details, f"{now} AS stored_at"), folders_by)
+    return Replace(WAITING, stack(still).hint("rebalance"))
 
 
 def _schema_change(batch: Batch) -> Change | None:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from halocline.functions.sql import named
-from halocline.operators.columns import derive
+from halocline.operators.columns import derive, with_optional
 from halocline.operators.skew import salted_join
 from halocline.operators.versions import keep_greatest
 from halocline.plans import views
@@ -14,7 +14,7 @@ from halocline.plans.ingest import DEFAULT_RUN_TIME
 from halocline.plans.loading import batch_notes, load, stage_batch
 from halocline.runtime import materialize
 from halocline.schema import PROFILE_KEY, QUARANTINE
-from halocline.sources.deliveries import DELIVERY_COLUMNS, read_deliveries
+from halocline.sources.deliveries import BYTES, DELIVERY_COLUMNS, PLACE, read_deliveries
 from halocline.sources.warehouse import Replace, Warehouse
 
 RESENT = "resent_files"
@@ -47,11 +47,12 @@ def retry_quarantine(
     shows the stored figures of its last profile.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    failed, place = warehouse.read(QUARANTINE, _QUARANTINE_SCHEMA), ["folder", "filename"]
-    copies = warehouse.read(RESENT, _COPY_SCHEMA).selectExpr(*place, "copy_id", "content AS fresh")
-    paired = salted_join(failed, keep_greatest(copies, place, ["copy_id"]), place, "file_id", "left")
+    failed = with_optional(warehouse.read(QUARANTINE, _QUARANTINE_SCHEMA), BYTES)
+    copies = warehouse.read(RESENT, _COPY_SCHEMA).selectExpr(*PLACE, "copy_id", "content AS fresh")
+    paired = salted_join(failed, keep_greatest(copies, PLACE, ["copy_id"]), PLACE, "file_id", "left")
     # A file keeps its identity, so that a later load of the drop folders still knows it as dealt with.
-    renewed = derive(derive(paired, content="coalesce(fresh, content)"), size="bigint(length(content))")
+    fresh = {"content": "fresh", "size": "length(fresh)", "location": "NULL"}
+    renewed = derive(paired, **{name: f"if(fresh IS NULL, {name}, {value})" for name, value in fresh.items()})
     offered = materialize(renewed.select(*DELIVERY_COLUMNS, "copy_id"))
 
     emptied = warehouse.including(warehouse.stage(Replace(QUARANTINE, failed.limit(0))))

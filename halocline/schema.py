@@ -16,6 +16,7 @@ KEY_TYPES = {"platform_number": "string", "cycle_number": "bigint", "n_levels":
 LEDGER = "processed_files"
 ARCHIVE = "file_archive"
 QUARANTINE = "quarantine"
+WAITING = "waiting_files"
 
 TABLE_KEYS = {
     "float_meta": FLOAT_KEY,

@@ -1,7 +1,9 @@
 """Delivered files, from real drop folders or from a table that holds them.
 
 Either way a delivery is a row of ``file_id`` (the order of arrival), the `IDENTITY` columns, ``size``
-and ``kind``, which is null for anything but a data file. `with_content` supplies the bytes.
+and ``kind``, which is null for anything but a data file. `with_content` supplies its `BYTES`: the
+``content`` itself or, for a file too large for a cell, a ``location`` with its ``sha256``. A file that
+cannot be read has none of them, but the error as its ``outage``.
 """
 
 from collections.abc import Collection
@@ -9,21 +11,28 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from halocline.functions.sql import literal, literals
-from halocline.operators.columns import derive
+from halocline.operators.columns import derive, stack, with_optional
 from halocline.operators.numbering import number_rows
 from halocline.runtime import Keep, materialize, parallelism, spread
-from halocline.schema import FILE_KINDS, FileKind
-from halocline.sources.drop_folders import fetch_content, list_files
+from halocline.schema import FILE_KINDS, WAITING, FileKind
+from halocline.sources.drop_folders import checksum_files, fetch_content, list_files
 from halocline.sources.netcdf import Wanted, decode
 from halocline.sources.warehouse import Warehouse
 
 INBOX = "inbox_files"
 LAST_FILE_ID = "last_file_id"
 DATA_FILE_SUFFIX = ".nc"
+FOLDERS = [kind.folder for kind in FILE_KINDS]
+
+# A larger file is kept as a file of its own, and decoded in slices of about this size.
+MAX_CELL_BYTES = 4 << 20
+SLICES_PER_TASK = 8
 
 # What makes a delivery the very one that an earlier load has seen. In a folder, the size stands in for a digest.
-IDENTITY = ["folder", "filename", "modified_at", "digest"]
-DELIVERY_COLUMNS = ["file_id", *IDENTITY, "size", "kind", "content"]
+PLACE = ["folder", "filename"]
+IDENTITY = [*PLACE, "modified_at", "digest"]
+BYTES = {"content": "binary", "location": "string", "sha256": "string"}
+DELIVERY_COLUMNS = ["file_id", *IDENTITY, "size", "kind", *BYTES]
 
 
 def read_deliveries(warehouse: Warehouse, drop_dir: str | None = None) -> DataFrame:
@@ -34,30 +43,82 @@ def read_deliveries(warehouse: Warehouse, drop_dir: str | None = None) -> DataFr
 
 
 def from_table(inbox: DataFrame) -> DataFrame:
-    """Deliveries from rows of ``file_id``, ``folder``, ``filename``, ``modified_at`` and ``content``."""
-    measured = derive(inbox, size="bigint(length(content))", digest="xxhash64(content)")
-    return _with_kind(measured).select(DELIVERY_COLUMNS)
+    """Deliveries from rows of ``file_id``, ``folder``, ``filename``, ``modified_at`` and ``content``.
 
+    Whatever fills the table may add ``outage``, the error for which it could not fetch a file.
+    """
+    marked = derive(
+        with_optional(inbox, {"outage": "string"}),
+        size="bigint(length(content))",
+        digest="xxhash64(content)",
+        outage="coalesce(outage, if(content IS NULL, 'the table holds no content for this file', NULL))",
+    )
+    return with_optional(_with_kind(marked), BYTES).select(*DELIVERY_COLUMNS, "outage")
 
-def list_drop_folders(spark: SparkSession, drop_dir: str) -> DataFrame:
-    """Deliveries, as yet without ``file_id``, from the folder of each kind under ``drop_dir``. No file is opened."""
-    listed = list_files(spark, drop_dir, [kind.folder for kind in FILE_KINDS])
+
+def from_listing(listed: DataFrame) -> DataFrame:
+    """Deliveries from rows of ``directory``, ``filename``, ``modified_at`` and ``size``. No file is opened."""
     return _with_kind(derive(listed, folder="split_part(directory, '/', -1)", digest="size"))
 
 
+def list_drop_folders(spark: SparkSession, drop_dir: str) -> DataFrame:
+    """Deliveries, as yet without ``file_id``, from the folder of each kind under ``drop_dir``."""
+    return from_listing(list_files(spark, drop_dir, FOLDERS))
+
+
 def number_files(listed: DataFrame, warehouse: Warehouse, keep: Keep = materialize) -> DataFrame:
-    """Number listed files by modification time and then name, after all that the warehouse has seen."""
+    """Number listed files by modification time and then name, after all earlier ones. One that waits keeps its id."""
+    known = []
+    if warehouse.has(WAITING):
+        waiting = warehouse.read(WAITING).select(*PLACE, "file_id")
+        known, listed = [listed.join(waiting, PLACE)], listed.join(waiting, PLACE, "left_anti")
     numbered = number_rows(listed, ["modified_at", "filename", "folder"], "file_id")
-    return keep(derive(numbered, file_id=f"file_id + {warehouse.notes.get(LAST_FILE_ID, 0)}"))
+    return keep(stack([*known, derive(numbered, file_id=f"file_id + {warehouse.notes.get(LAST_FILE_ID, 0)}")]))
 
 
-def with_content(deliveries: DataFrame, wanted: str = "true") -> DataFrame:
-    """Give deliveries their ``content`` where ``wanted`` holds, and null elsewhere. Call it after all joins."""
+def with_content(deliveries: DataFrame, wanted: str = "true", copy_to: str | None = None) -> DataFrame:
+    """Give deliveries their `BYTES` or ``outage`` where ``wanted`` holds, and nulls elsewhere.
+
+    Call it after all joins. With ``copy_to``, large dropped files are copied there, so that they cannot change.
+    """
     if "content" in deliveries.columns:
-        return derive(deliveries, content=f"if({wanted}, content, NULL)")
-    # A listing is small however much its files hold, so Spark would not split it.
-    dealt = deliveries.repartition(parallelism(deliveries.sparkSession), "file_id")
-    return fetch_content(derive(dealt, directory=f"if({wanted}, directory, NULL)")).drop("directory")
+        given = with_optional(deliveries, BYTES | {"outage": "string"})
+        return derive(given, **{name: f"if({wanted}, {name}, NULL)" for name in [*BYTES, "outage"]})
+    chosen = derive(_dealt(deliveries), directory=f"if({wanted}, directory, NULL)")
+    return fetch_content(chosen, MAX_CELL_BYTES, copy_to).drop("directory")
+
+
+def with_checksums(deliveries: DataFrame) -> DataFrame:
+    """Set ``sha256`` from the bytes that deliveries, or files that were put away, have now."""
+    if "content" not in deliveries.columns:
+        return checksum_files(derive(_dealt(deliveries), location="concat(directory, '/', filename)"))
+    in_cells = derive(deliveries.where("location IS NULL"), sha256="sha2(content, 256)").drop("content")
+    return stack([in_cells, checksum_files(_dealt(deliveries.where("location IS NOT NULL").drop("content", "sha256")))])
+
+
+def read_and_decode(deliveries: DataFrame, wanted: str, decoded: str, copy_to: str, keep: Keep) -> DataFrame:
+    """Read the ``wanted`` deliveries once, and decode those for which ``decoded`` holds, large ones in slices.
+
+    The first slice of a file keeps its `BYTES`, which are therefore the very bytes that were decoded.
+    The slices of a file that lies outside the table are dealt over the cluster.
+    """
+
+    def opened(files: DataFrame) -> DataFrame:
+        fetched = with_content(files, wanted, copy_to)
+        return derive(fetched, slices=f"if({decoded} AND outage IS NULL, {_slice_count()}, 0)", slice="int(NULL)")
+
+    if "content" in deliveries.columns:
+        deliveries, is_large = with_optional(deliveries, BYTES), "location IS NOT NULL"
+    else:
+        is_large = f"({wanted} AND size > {MAX_CELL_BYTES}) IS TRUE"
+    if deliveries.where(is_large).isEmpty():
+        return decode(opened(deliveries))
+
+    copies = keep(opened(deliveries.where(is_large)))
+    (count,) = copies.selectExpr("sum(slices)").first()
+    slices = derive(copies, slice="explode(sequence(0, greatest(slices - 1, 0)))")
+    tasks = max(parallelism(deliveries.sparkSession), count // SLICES_PER_TASK)
+    return decode(stack([opened(deliveries.where(f"NOT ({is_large})")), slices.repartition(tasks, "file_id", "slice")]))
 
 
 def of_kinds(deliveries: DataFrame, kinds: Collection[FileKind]) -> DataFrame:
@@ -65,10 +126,18 @@ def of_kinds(deliveries: DataFrame, kinds: Collection[FileKind]) -> DataFrame:
     return deliveries.where(f"folder IN ({literals(kind.folder for kind in kinds)}) AND kind IS NOT NULL")
 
 
-def decode_kinds(deliveries: DataFrame, kinds: Collection[FileKind], wanted: Wanted) -> DataFrame:
-    """Decode the data files of the given kinds, on all cores. See `halocline.sources.netcdf.decode`."""
+def decode_kinds(
+    deliveries: DataFrame, kinds: Collection[FileKind], wanted: Wanted, in_slices: bool = False
+) -> DataFrame:
+    """Decode the data files of the given kinds, on all cores. One that cannot be read has that as its ``error``.
+
+    A file is one row, unless large ones may come ``in_slices``. See `halocline.sources.netcdf.decode`.
+    """
     files = with_content(spread_files(of_kinds(deliveries, kinds)))
-    return decode(files.select("file_id", "filename", "kind", "content"), wanted)
+    cut = derive(files, slices=_slice_count() if in_slices else "1", slice="int(NULL)")
+    working = ["content", "location", "outage", "slices", "slice"]
+    decoded = decode(cut.select("file_id", "filename", "kind", *working), wanted, keep_content=False)
+    return derive(decoded, error="coalesce(error, outage)").drop(*working, "starts")
 
 
 def spread_files(files: DataFrame) -> DataFrame:
@@ -76,6 +145,15 @@ def spread_files(files: DataFrame) -> DataFrame:
     return spread(files, ["file_id"], bytes_per_core=32 << 20)
 
 
+def _dealt(files: DataFrame) -> DataFrame:
+    """A listing is small however much its files hold, so Spark would not split it."""
+    return files.repartition(parallelism(files.sparkSession), *PLACE)
+
+
+def _slice_count() -> str:
+    return f"int(greatest(ceil(size / {MAX_CELL_BYTES}), 1))"
+
+
 def _with_kind(files: DataFrame) -> DataFrame:
     by_folder = " ".join(f"WHEN {literal(kind.folder)} THEN {literal(kind.name)}" for kind in FILE_KINDS)
     kind = f"if(endswith(filename, '{DATA_FILE_SUFFIX}'), CASE folder {by_folder} END, NULL)"

@@ -1,84 +1,218 @@
-"""Listing and reading the files in drop folders, on executors.
+"""Finding and reading the files in drop folders, on executors.
 
-Spark's own file sources hide empty files and names that start with ``_`` or ``.``, and they read a
-file before a join could rule it out. Here a listing is complete, and bytes are fetched only for the
-rows that still need them.
+Spark's own file sources hide empty files and names that start with ``_`` or ``.``, read a file before a
+join could rule it out, and fail the whole job if one cannot be opened. Here a listing is complete, bytes
+are fetched only for the rows that need them, and a read error is a value of its own, never content.
 """
 
-from collections.abc import Iterator, Sequence
+import hashlib
+import os
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
-from halocline.functions.sql import literals
+from halocline.functions.sql import is_one_of, literal, literals
 from halocline.sources.storage import StoragePath
 
 LISTING_SCHEMA = "directory string, filename string, modified_at timestamp, size bigint"
 
-# Half of what one cell of a table can hold.
-MAX_FILE_BYTES = 1 << 30
+# A Parquet table beside the drop folders that stands in for listing them, as object stores publish it:
+# ``key`` (folder/name), ``last_modified_date`` and ``size``.
+INVENTORY = "_inventory"
 
 _FLUSH_BYTES = 32 << 20
-_FLUSH_ROWS = 10_000
+_PAGE_ROWS = 10_000
+_STREAM_BYTES = 8 << 20
+_READ_AHEAD_BYTES = 64 << 10
+
+
+class FileChangedError(OSError):
+    """A file was not the same from its listing to the end of its reading."""
+
+
+class Stores(dict):
+    """A task's way to files, by locations as Hadoop spells them. It connects once per folder."""
+
+    def __missing__(self, directory: str) -> tuple[fs.FileSystem, str]:
+        scheme, _, rest = directory.partition(":")
+        uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+        self[directory] = (fs.LocalFileSystem(), rest) if scheme == "file" else fs.FileSystem.from_uri(uri)
+        return self[directory]
+
+    def resolve(self, location: str) -> tuple[fs.FileSystem, str]:
+        directory, _, name = location.rpartition("/")
+        system, folder = self[directory]
+        return system, f"{folder}/{name}"
+
+    def open(self, location: str) -> pa.NativeFile:
+        system, path = self.resolve(location)
+        return system.open_input_file(path)
+
+    def stream(self, location: str) -> Iterator[bytes]:
+        with self.open(location) as file:
+            while piece := file.read(min(_STREAM_BYTES, file.size() + 1)):
+                yield piece
+
+    def describe(self, location: str) -> dict:
+        """A file's ``modified_at`` and ``size``; neither if there is no such file."""
+        system, path = self.resolve(location)
+        info = system.get_file_info(path)
+        return {"modified_at": info.mtime_ns // 1000, "size": info.size} if info.is_file else {}
+
+
+class ByteRanges:
+    """An open file that is sliced like ``bytes``, reading little more than each slice."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._start, self._held = file, file.size(), 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, stop, _ = span.indices(self._size)
+        if not self._start <= start <= stop <= self._start + len(self._held):
+            self._start, self._held = start, self._file.read_at(stop - start + _READ_AHEAD_BYTES, start)
+        return self._held[start - self._start : stop - self._start]
 
 
 def list_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """Every file that lies directly in one of the ``folders`` of ``root``. A missing folder has none."""
+    """Every file that lies directly in one of the ``folders`` of ``root``. A missing folder has none.
+
+    If ``root`` has an `INVENTORY`, that is the listing. Otherwise a mounted folder is read page by page.
+    """
+    inventory = StoragePath(spark, root) / INVENTORY
+    if inventory.exists():
+        listed = files_by_key(spark.read.parquet(f"{inventory}/*.parquet"), root, folders)
+        return listed.selectExpr("directory", "filename", "last_modified_date AS modified_at", "bigint(size) AS size")
     schema = StructType.fromDDL(LISTING_SCHEMA)
 
     def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for directory in (name for batch in batches for name in batch["directory"].to_pylist()):
-            system, path = _resolve(directory)
-            files = (one for one in system.get_file_info(fs.FileSelector(path, allow_not_found=True)) if one.is_file)
-            for some in batched(files, _FLUSH_ROWS):
-                rows = [(directory, one.base_name, one.mtime_ns // 1000, one.size) for one in some]
-                yield pa.record_batch(list(map(list, zip(*rows))), schema=to_arrow_schema(schema))
+            for page in batched(entries_of(directory), _PAGE_ROWS):
+                yield pa.record_batch([[directory] * len(page), *map(list, zip(*page))], schema=to_arrow_schema(schema))
 
     directories = f"array({literals(str(StoragePath(spark, root) / folder) for folder in folders)})"
     one_each = spark.range(len(folders), numPartitions=len(folders))
     return one_each.selectExpr(f"{directories}[id] AS directory").mapInArrow(list_each, schema)
 
 
-def fetch_content(listed: DataFrame) -> DataFrame:
-    """Add each listed file's ``content``; null, with nothing opened, where its ``directory`` is null.
+def files_by_key(records: DataFrame, root: str, folders: Sequence[str]) -> DataFrame:
+    """The records whose ``key`` names a file directly in one of the ``folders``, with its directory and name."""
+    inside = records.where(f"key RLIKE '^[^/]+/[^/]+$' AND {is_one_of("split_part(key, '/', 1)", folders)}")
+    directory = f"concat({literal(str(StoragePath(records.sparkSession, root)))}, '/', split_part(key, '/', 1))"
+    return inside.selectExpr("*", f"{directory} AS directory", "split_part(key, '/', 2) AS filename").drop("key")
 
-    A file that has vanished, may not be read or is too large counts as empty, and so stops no other.
+
+def entries_of(directory: str) -> Iterator[tuple[str, int, int]]:
+    """The name, time in microseconds and size of a folder's files. A dead link is a file that will not open."""
+    system, path = Stores()[directory]
+    if not isinstance(system, fs.LocalFileSystem):
+        listed = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        yield from ((one.base_name, one.mtime_ns // 1000, one.size) for one in listed if one.is_file)
+    elif os.path.isdir(path):
+        for entry in os.scandir(path):
+            if entry.is_file() or not os.path.exists(entry):
+                with suppress(FileNotFoundError):
+                    facts = entry.stat(follow_symlinks=entry.is_file())
+                    yield os.fsencode(entry.name).decode(errors="replace"), facts.st_mtime_ns // 1000, facts.st_size
+
+
+def describe_files(named: DataFrame) -> DataFrame:
+    """Add the present ``modified_at`` and ``size`` to a ``directory`` and ``filename``; null if they cannot be had."""
+
+    def describe(stores: Stores, directory: str, filename: str) -> dict:
+        return stores.describe(f"{directory}/{filename}")
+
+    return _with_each(named, ["directory", "filename"], describe, "modified_at timestamp, size bigint").drop("outage")
+
+
+def fetch_content(listed: DataFrame, max_bytes: int, copy_to: str | None = None) -> DataFrame:
+    """Read each listed file once. Nothing is opened where ``directory`` is null.
+
+    A file of up to ``max_bytes`` gets its ``content``. A larger one gets a ``location``: that of a verified
+    copy in the folder ``copy_to``, with its ``sha256``, or else its own. A file that cannot be read, or
+    changes meanwhile, gets only the error, as ``outage``.
     """
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = {name: _resolve(name) for name in batch["directory"].drop_null().unique().to_pylist()}
-            contents, pending_bytes = [], 0
-            for done, file in enumerate(batch.select(["directory", "filename", "size"]).to_pylist(), start=1):
-                place = places.get(file["directory"])
-                contents.append(place and _read(*place, file["filename"], file["size"]))
-                pending_bytes += len(contents[-1] or b"")
-                if pending_bytes >= _FLUSH_BYTES or done == batch.num_rows:
-                    rows = batch.slice(done - len(contents), len(contents))
-                    yield rows.append_column("content", pa.array(contents, pa.binary()))
-                    contents, pending_bytes = [], 0
+    def fetch(stores: Stores, directory: str | None, filename: str, size: int | None) -> dict:
+        if directory is None:
+            return {}
+        source = f"{directory}/{filename}"
+        if (size or 0) <= max_bytes:
+            return {"content": b"".join(_unchanging(stores, source, size))}
+        stores.open(source).close()
+        return _copy(stores, _unchanging(stores, source, size), copy_to) if copy_to else {"location": source}
+
+    added = "content binary, location string, sha256 string"
+    return _with_each(listed, ["directory", "filename", "size"], fetch, added)
+
 
-    return listed.mapInArrow(fetch, StructType(list(listed.schema)).add("content", "binary"))
+def checksum_files(files: DataFrame) -> DataFrame:
+    """Add the ``sha256`` of what lies at each ``location`` now; null if that is null or cannot be read."""
 
+    def checksum(stores: Stores, location: str | None) -> dict:
+        return {"sha256": location and _sha256(stores.stream(location))}
 
-def _resolve(directory: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a location as Hadoop spells it."""
-    scheme, _, rest = directory.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+    return _with_each(files, ["location"], checksum, "sha256 string").drop("outage")
 
 
-def _read(system: fs.FileSystem, folder: str, filename: str, size: int) -> bytes:
-    if size > MAX_FILE_BYTES:
-        return b""
-    try:
-        with system.open_input_stream(f"{folder}/{filename}", compression=None) as stream:
-            return stream.read()
-    except (FileNotFoundError, PermissionError):
-        return b""
+def _with_each(files: DataFrame, needed: list[str], visit: Callable[..., dict], added: str) -> DataFrame:
+    """Add the columns that ``visit`` returns for each row, and as ``outage`` the read error that stopped it."""
+    found = StructType.fromDDL(f"{added}, outage string")
+    arrow_type = to_arrow_type(found)
+
+    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = Stores()
+        for batch in batches:
+            rows, pending_bytes = [], 0
+            for done, file in enumerate(batch.select(needed).to_pylist(), start=1):
+                try:
+                    rows.append(visit(stores, **file))
+                except OSError as error:
+                    rows.append({"outage": f"{type(error).__name__}: {error}"})
+                pending_bytes += len(rows[-1].get("content", b""))
+                if pending_bytes >= _FLUSH_BYTES or done == batch.num_rows:
+                    columns = batch.slice(done - len(rows), len(rows)).columns + pa.array(rows, arrow_type).flatten()
+                    yield pa.RecordBatch.from_arrays(columns, batch.schema.names + arrow_type.names)
+                    rows, pending_bytes = [], 0
+
+    return files.mapInArrow(visit_all, StructType(files.schema.fields + found.fields))
+
+
+def _unchanging(stores: Stores, location: str, listed_size: int | None) -> Iterator[bytes]:
+    """A file's bytes, and then an error if it was still being written or has been replaced."""
+    before, length = stores.describe(location), 0
+    for piece in stores.stream(location):
+        length += len(piece)
+        yield piece
+    if length != listed_size or stores.describe(location) != before:
+        raise FileChangedError(f"{location} was listed with {listed_size} bytes and has changed; {length} were read")
+
+
+def _copy(stores: Stores, pieces: Iterator[bytes], folder: str) -> dict:
+    """Each attempt of a task writes under a name of its own, and reads its copy back."""
+    location = f"{folder}/{uuid.uuid4().hex}"
+    system, path = stores.resolve(location)
+    system.create_dir(stores[folder][1])
+    with system.open_output_stream(path, compression=None) as target:
+        sha256 = _sha256(pieces, also=target.write)
+    if _sha256(stores.stream(location)) != sha256:
+        raise OSError(f"the copy at {location} differs from what was read")
+    return {"location": location, "sha256": sha256}
+
+
+def _sha256(pieces: Iterator[bytes], also: Callable[[bytes], object] = len) -> str:
+    digest = hashlib.sha256()
+    for piece in pieces:
+        digest.update(piece)
+        also(piece)
+    return digest.hexdigest()

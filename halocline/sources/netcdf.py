@@ -1,11 +1,13 @@
 """Decoding NetCDF classic files (32- and 64-bit offsets) on the executors, into one fixed nested schema.
 
 Only the step from bytes to typed arrays is Python. What the arrays mean as tables is decided by
-Spark expressions, in `halocline.operators.arrays`.
+Spark expressions, in `halocline.operators.arrays`. A large file is never held whole: its header says
+where each run of records lies, and only those byte ranges are read.
 """
 
 import math
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import nullcontext
 from functools import partial
 from typing import NamedTuple
 
@@ -15,15 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from halocline.operators.arrays import LEVEL_AXIS, RECORD_AXES
+from halocline.sources.drop_folders import ByteRanges, Stores
+
 _ATTRIBUTES = "array<struct<name: string, text: string, number: double>>"
 
 # `axes` and `sizes` leave out string lengths. `key` is the lower-case name, null for a variable that a
 # later one of the same name hides. Values are flat, last axis fastest, in `numbers` or else in `texts`.
+# In a slice of a file, `sizes` are the slice's own, and `starts` says where on each axis it begins.
 DECODED_SCHEMA = f"""
     error string,
     dimensions array<struct<name: string, size: bigint, unlimited: boolean>>,
     attributes {_ATTRIBUTES},
     sizes map<string, int>,
+    starts map<string, int>,
     coordinates array<string>,
     variables array<struct<
         name: string, key: string, stored_type: string, dimensions: array<string>, attributes: {_ATTRIBUTES},
@@ -47,6 +54,7 @@ _UNKNOWN_RECORD_COUNT = 0xFFFFFFFF
 # Decoded files are handed back to Spark after this many input bytes, however large the input batch is.
 _FLUSH_BYTES = 1 << 20
 _OPENING_BYTES = 40
+_MAX_RANGE_BYTES = 64 << 20
 
 
 class Wanted(NamedTuple):
@@ -96,10 +104,10 @@ class _ClassicFile:
     from earlier files by their first bytes, which spares most of the parsing.
     """
 
-    def __init__(self, content: bytes, seen: dict[bytes, _Declaration]):
+    def __init__(self, content: bytes | ByteRanges, seen: dict[bytes, _Declaration]):
         self._content, self._at, self._seen = content, 4, seen
         if content[:4] not in _OFFSET_BYTES:
-            raise UnreadableFileError(_describe_foreign(content))
+            raise UnreadableFileError(_describe_foreign(content[:4]))
         self._offset_bytes, record_count = _OFFSET_BYTES[content[:4]], self._number()
         self.sizes = dict(self._list(_DIMENSION_TAG, lambda: (self._name(), self._number())))
         self.unlimited = next((name for name, size in self.sizes.items() if size == 0), None)
@@ -116,12 +124,25 @@ class _ClassicFile:
             self.sizes[self.unlimited] = record_count
         self._check_extent()
 
-    def raw(self, variable: _Variable) -> bytes:
-        _, _, begin, slab, is_interleaved = variable
-        if not is_interleaved:
+    def raw(self, variable: _Variable, window: Mapping[str, range]) -> bytes:
+        """The variable's stored values; along an axis of the ``window``, only those in its range."""
+        declared, dimensions, begin, slab, is_interleaved = variable
+        if not window and not is_interleaved:
             return self._content[begin : begin + slab]
-        shape = (self.sizes[self.unlimited], slab)
-        return np.ndarray(shape, "u1", self._content, begin, (self._record_bytes, 1)).tobytes() if all(shape) else b""
+        sizes = [*map(self.sizes.get, dimensions), declared.dtype.itemsize]
+        strides = [math.prod(sizes[axis + 1 :]) for axis in range(len(sizes))]
+        strides[0] = self._record_bytes if is_interleaved else strides[0]
+        spans = [window.get(name, range(size)) for name, size in zip([*dimensions, None], sizes)]
+        return self._gather(begin, spans, strides) if all(spans) else b""
+
+    def _gather(self, begin: int, spans: list[range], strides: list[int]) -> bytes:
+        """Read the byte range around a box of values, in halves if they are scattered over too long a one."""
+        start, last = (begin + sum(span[end] * stride for span, stride in zip(spans, strides)) for end in (0, -1))
+        if last - start < _MAX_RANGE_BYTES:
+            return np.ndarray(list(map(len, spans)), "u1", self._content[start : last + 1], 0, strides).tobytes()
+        axis, span = next((axis, span) for axis, span in enumerate(spans) if len(span) > 1)
+        halves = span[: len(span) // 2], span[len(span) // 2 :]
+        return b"".join(self._gather(begin, [*spans[:axis], half, *spans[axis + 1 :]], strides) for half in halves)
 
     def _check_extent(self) -> None:
         if any(size >= 2**31 for size in self.sizes.values()):
@@ -169,7 +190,7 @@ class _ClassicFile:
         start = self._at
         opening = self._content[start : start + _OPENING_BYTES]
         known = self._seen.get(opening)
-        if known and self._content.startswith(known.encoded, start):
+        if known and self._content[start : start + len(known.encoded)] == known.encoded:
             self._at += len(known.encoded)
             return known
         name = self._name()
@@ -214,11 +235,30 @@ def _value_axes(variables: list[_Variable]) -> set[str]:
     return {name for one in variables for name in one.dimensions[: -1 if one.declared.stored_type == "char" else None]}
 
 
-def _data(file: _ClassicFile, variable: _Variable, value_axes: set[str], first_values: int | None) -> dict:
+def _slice_window(sizes: Mapping[str, int], number: int, count: int) -> dict[str, range] | None:
+    """One of ``count`` slices: a run of records or, if they are too few, of one record's levels. It may be empty.
+
+    Of any other axis, records and levels take only the first index.
+    """
+    record_axis = next((axis for axis in RECORD_AXES if axis in sizes), None)
+    record_runs = max(1, min(count, sizes.get(record_axis, 1)))
+    level_runs = max(1, min(count // record_runs, sizes.get(LEVEL_AXIS, 1)))
+    if number >= record_runs * level_runs:
+        return None
+    window = {axis: range(min(1, size)) for axis, size in sizes.items()}
+    for axis, run, runs in zip((record_axis, LEVEL_AXIS), divmod(number, level_runs), (record_runs, level_runs)):
+        if axis in sizes:
+            window[axis] = range(sizes[axis] * run // runs, sizes[axis] * (run + 1) // runs)
+    return window
+
+
+def _data(
+    file: _ClassicFile, variable: _Variable, value_axes: set[str], window: Mapping[str, range], first_values: int | None
+) -> dict:
     declared, axes = variable.declared, variable.dimensions
     holds_strings = not value_axes.issuperset(axes)
     width = file.sizes[axes[-1]] if holds_strings else declared.dtype.itemsize
-    raw = file.raw(variable)[: None if first_values is None else first_values * width]
+    raw = file.raw(variable, window)[: None if first_values is None else first_values * width]
     if declared.stored_type != "char":
         return {"axes": axes, **_numbers(raw, declared)}
     if not holds_strings:
@@ -246,20 +286,30 @@ def _attribute_rows(attributes: dict[str, str | list[float]]) -> list[tuple]:
     ]
 
 
-def decode_content(content: bytes, wanted: Wanted = Wanted(), seen: dict | None = None) -> dict:
-    """One file as a value of `DECODED_SCHEMA`. An unreadable file has only its ``error``."""
+def decode_content(
+    content: bytes | ByteRanges, wanted: Wanted = Wanted(), seen: dict | None = None, number: int = 0, slices: int = 1
+) -> dict | None:
+    """One file, or slice ``number`` of it, as a value of `DECODED_SCHEMA`. An unreadable file has only its ``error``.
+
+    A slice other than the first is None if nothing falls to it.
+    """
     try:
         file = _ClassicFile(content, {} if seen is None else seen)
     except UnreadableFileError as error:
-        return {"error": str(error)}
+        return None if number else {"error": str(error)}
     value_axes = _value_axes(file.variables)
+    sizes, window = {name: size for name, size in file.sizes.items() if name in value_axes}, {}
+    if slices > 1 and (window := _slice_window(sizes, number, slices)) is None:
+        return None
+    if wanted.first_values is not None and isinstance(content, ByteRanges):
+        window = {axis: range(min(size, wanted.first_values)) for axis, size in sizes.items()}
     visible = {variable.declared.key: variable for variable in file.variables}
     variables, listed = [], [file.attributes.get("coordinates")]
     for variable in file.variables:
         name, key, _, attributes, stored_type, _, _ = variable.declared
         listed.append(attributes.get("coordinates"))
         if wanted.variables is None or key in wanted.variables:
-            data = _data(file, variable, value_axes, wanted.first_values)
+            data = _data(file, variable, value_axes, window, wanted.first_values)
             row = {"key": key if visible[key] is variable else None, "data": data}
             if wanted.headers:
                 row |= {"name": name, "stored_type": stored_type, "dimensions": variable.dimensions}
@@ -269,29 +319,49 @@ def decode_content(content: bytes, wanted: Wanted = Wanted(), seen: dict | None
     return {
         "dimensions": dimensions if wanted.headers else None,
         "attributes": _attribute_rows(file.attributes) if wanted.headers else None,
-        "sizes": [(name, size) for name, size in file.sizes.items() if name in value_axes],
+        "sizes": [(axis, len(window[axis]) if window else size) for axis, size in sizes.items()],
+        "starts": [(axis, span.start) for axis, span in window.items()],
         "coordinates": sorted({name for text in listed if isinstance(text, str) for name in text.lower().split()}),
         "variables": variables,
     }
 
 
-def decode(files: DataFrame, wanted: Wanted = Wanted()) -> DataFrame:
-    """Replace the ``content`` column by the columns of `DECODED_SCHEMA`. Null content gives nulls."""
-    decoded = StructType.fromDDL(DECODED_SCHEMA)
+def decode(files: DataFrame, wanted: Wanted = Wanted(), keep_content: bool = True) -> DataFrame:
+    """Add the columns of `DECODED_SCHEMA` to files that have their bytes in ``content`` or at a ``location``.
+
+    A file is cut into ``slices`` rows at most; a row that names a ``slice`` yields only that one. With
+    ``keep_content``, slice 0 keeps that column's value. No bytes, or 0 slices, give a row of nulls.
+    """
+    decoded = StructType.fromDDL(f"slice int, {DECODED_SCHEMA}")
     arrow_type = to_arrow_type(decoded)
 
+    def labelled(batch: pa.RecordBatch, places: list[int], rows: list[dict]) -> pa.RecordBatch:
+        labels = batch.drop_columns(["content", "slice"]).take(places)
+        firsts = [place if keep_content and not row["slice"] else None for place, row in zip(places, rows)]
+        values = pa.array(rows, arrow_type, from_pandas=True).flatten()
+        columns = [*labels.columns, batch["content"].take(pa.array(firsts, pa.int32())), *values]
+        return pa.RecordBatch.from_arrays(columns, [*labels.schema.names, "content", *arrow_type.names])
+
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = Stores()
         for batch in batches:
-            labels, rows, pending_bytes, seen = batch.drop_columns("content"), [], 0, {}
-            for done, cell in enumerate(batch.column("content"), start=1):
-                content = cell.as_py()
-                rows.append({} if content is None else decode_content(content, wanted, seen))
-                pending_bytes += len(content or b"")
-                if pending_bytes >= _FLUSH_BYTES or done == batch.num_rows:
-                    values = pa.array(rows, arrow_type, from_pandas=True).flatten()
-                    columns = labels.slice(done - len(rows), len(rows)).columns + values
-                    yield pa.RecordBatch.from_arrays(columns, labels.schema.names + arrow_type.names)
-                    rows, pending_bytes = [], 0
-
-    kept = [field for field in files.schema if field.name != "content"]
-    return files.mapInArrow(decode_batches, StructType(kept + decoded.fields))
+            places, rows, pending_bytes, seen = [], [], 0, {}
+            for place, file in enumerate(batch.select(["location", "slice", "slices"]).to_pylist()):
+                with stores.open(file["location"]) if file["location"] else nullcontext() as opened:
+                    content = batch["content"][place].as_py() if opened is None else ByteRanges(opened)
+                    count = 0 if content is None else file["slices"]
+                    for number in range(max(count, 1)) if file["slice"] is None else [file["slice"]]:
+                        row = decode_content(content, wanted, seen, number, count) if count else {}
+                        if row is None:
+                            break
+                        places.append(place)
+                        rows.append(row | {"slice": number})
+                        pending_bytes += len(content or b"") // max(count, 1)
+                        if pending_bytes >= _FLUSH_BYTES:
+                            yield labelled(batch, places, rows)
+                            places, rows, pending_bytes = [], [], 0
+            if rows:
+                yield labelled(batch, places, rows)
+
+    kept = StructType([field for field in files.schema if field.name not in ("content", "slice")])
+    return files.mapInArrow(decode_batches, StructType(kept.add("content", "binary").fields + decoded.fields))

@@ -1,21 +1,28 @@
 """Loading files continuously, as they arrive."""
 
 from datetime import datetime
+from itertools import count
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halocline.functions.sql import named
-from halocline.operators.numbering import number_rows
 from halocline.operators.versions import current_rows
 from halocline.plans import views
+from halocline.plans.compaction import compact
 from halocline.plans.ingest import FILES_PER_BATCH
-from halocline.plans.loading import load
-from halocline.runtime import Keep, scratch
-from halocline.schema import ARCHIVE, PROFILE_KEY, QUARANTINE
-from halocline.sources.deliveries import IDENTITY, INBOX, from_table, list_drop_folders, number_files
+from halocline.plans.loading import SETTLED_FILES
+from halocline.plans.polling import Poller
+from halocline.runtime import scratch
+from halocline.schema import PROFILE_KEY
+from halocline.sources.deliveries import INBOX, from_table
+from halocline.sources.storage import StoragePath
 from halocline.sources.warehouse import Warehouse
-from halocline.streaming.runner import IDLE_SECONDS, TableStream
+from halocline.streaming.runner import ANY_AGE, IDLE_SECONDS, TableStream
+
+# A folder beside the drop folders in which the store, or whoever delivers, reports each new file. It holds
+# files ``*.json`` with lines like {"key": "prof_files/a.nc"}, which may come late, twice or not at all.
+ARRIVALS = "_arrivals"
+POLLS_PER_LISTING = 120
 
 
 def ingest_continuous(
@@ -26,36 +33,28 @@ def ingest_continuous(
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
     run_time: datetime | None = None,
+    polls_per_listing: int = POLLS_PER_LISTING,
 ) -> DataFrame:
     """Load files of all kinds in their order of arrival, and show each profile with its number of levels.
 
     Files come from the inbox table, or from real drop folders if ``drop_dir`` is given. Each batch of
     ``files_per_batch`` is one commit of tables, ledger, archive and quarantine, and its counts are
-    logged. After a stop the ledger makes repeated files harmless. Without a ``run_time`` each batch
-    records its own.
-    """
-    after = Warehouse.branch(spark, data_dir, output_dir)
+    logged. A file that cannot be read is offered again at the next poll. After a stop the ledger makes
+    repeated files harmless. Without a ``run_time`` each batch records its own.
 
-    def load_in_batches(current: Warehouse, deliveries: DataFrame, last_notes: dict | None = None) -> Warehouse:
-        ranges = _batch_ranges(deliveries, files_per_batch)
-        for first, last in ranges:
-            batch, is_last = deliveries.where(f"file_id BETWEEN {first} AND {last}"), last == ranges[-1][1]
-            current = load(current, batch, by_kind=False, run_time=run_time, notes=last_notes if is_last else None)
-        return current
+    If ``drop_dir`` has a folder ``_arrivals`` of arrival records, polls follow those. The folders are
+    then listed only by the first of every ``polls_per_listing`` polls, or never if that is 0.
+    """
+    after, poller = Warehouse.branch(spark, data_dir, output_dir), Poller(False, files_per_batch, run_time)
 
     def load_rows(current: Warehouse, arrived: list[DataFrame], progress: dict) -> None:
         with scratch(spark) as keep:
-            load_in_batches(current, from_table(keep(*arrived)), progress)
+            poller.offer(current, from_table(keep(*arrived)), unsettled=False, last_notes=progress)
 
-    if not drop_dir:
+    if drop_dir:
+        after = _watch(after, poller, drop_dir, follow, polls_per_listing)
+    else:
         after = TableStream(INBOX, [INBOX], data_dir, after, follow=follow).run(load_rows)
-    while drop_dir:
-        with scratch(spark) as keep:
-            before, after = after, load_in_batches(after, _waiting_files(after, drop_dir, keep))
-        if not follow:
-            break
-        if after is before:
-            sleep(IDLE_SECONDS)
 
     levels = views.values(after, "measurements", optional=True).groupBy(PROFILE_KEY).count()
     profiles = views.values(after, "core_profiles", optional=True)
@@ -66,19 +65,33 @@ def ingest_continuous(
     )
 
 
-def _waiting_files(warehouse: Warehouse, drop_dir: str, keep: Keep) -> DataFrame:
-    """The data files that are neither archived nor in quarantine. Those two tables are all the state there is."""
-    waiting = list_drop_folders(warehouse.spark, drop_dir).where("kind IS NOT NULL")
-    for settled in warehouse.read_existing([ARCHIVE, QUARANTINE]).values():
-        waiting = waiting.join(settled.select(IDENTITY), IDENTITY, "left_anti")
-    return number_files(keep(waiting), warehouse, keep)
+def _watch(warehouse: Warehouse, poller: Poller, drop_dir: str, follow: bool, polls_per_listing: int) -> Warehouse:
+    for poll in count():
+        settled = warehouse.notes.get(SETTLED_FILES, 0)
+        if (StoragePath(warehouse.spark, drop_dir) / ARRIVALS).exists():
+            reconcile = polls_per_listing > 0 and poll % polls_per_listing == 0
+            warehouse = _poll_arrivals(warehouse, poller, drop_dir, reconcile)
+        else:
+            warehouse = poller.poll_folders(warehouse, drop_dir)
+        if not follow:
+            return warehouse
+        if warehouse.notes.get(SETTLED_FILES, 0) > settled:
+            warehouse = compact(warehouse)
+        else:
+            sleep(IDLE_SECONDS)
+
+
+def _poll_arrivals(warehouse: Warehouse, poller: Poller, drop_dir: str, reconcile: bool) -> Warehouse:
+    """One poll with the records that are new to the stream. Spark repeats them if the poll does not finish."""
+    spark, root, polled = warehouse.spark, str(warehouse.root), []
+    warehouse = warehouse if warehouse.version else warehouse.commit()
 
+    def take(records: DataFrame, number: int) -> None:
+        poller.poll_folders(Warehouse(spark, root), drop_dir, records, reconcile)
+        polled.append(number)
 
-def _batch_ranges(deliveries: DataFrame, size: int) -> list[tuple[int, int]]:
-    """The first and last ``file_id`` of each batch, in order."""
-    count, first, last = deliveries.selectExpr("count(*)", "min(file_id)", "max(file_id)").first()
-    if count <= size:
-        return [(first, last)] if count else []
-    batches = number_rows(deliveries.select("file_id"), ["file_id"]).groupBy(*named(batch=f"(row_num - 1) DIV {size}"))
-    ranges = batches.agg(*named(first="min(file_id)", last="max(file_id)"))
-    return sorted((row.first, row.last) for row in ranges.collect())
+    feed = StoragePath(spark, drop_dir) / ARRIVALS
+    records = spark.readStream.schema("key string").option("maxFileAge", ANY_AGE).json(f"{feed}/*.json")
+    writer = records.writeStream.option("checkpointLocation", f"{root}/_streams/{ARRIVALS}").trigger(availableNow=True)
+    writer.foreachBatch(take).start().awaitTermination()
+    return Warehouse(spark, root) if polled else poller.poll_folders(warehouse, drop_dir, None, reconcile)

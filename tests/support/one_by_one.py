@@ -166,7 +166,7 @@ class OneByOne:
                 self.types[table][one.name] = {pa.int64(): "bigint", pa.float64(): "double"}.get(one.type, "string")
         files = [file for file in deliveries(data_dir) if file["kind"] in kinds]
         for file in sorted(files, key=lambda file: FILE_KINDS.index(file["kind"]) * by_kind):
-            outcome = {"kind": file["kind"].name, "record_rows": 0, "level_rows": 0} | self._load(file)
+            outcome = {"kind": file["kind"].name, "record_rows": 0, "level_rows": 0} | self.load(file)
             self.report.append(file | outcome)
 
     def rows(self, table: str) -> list[dict]:
@@ -180,10 +180,10 @@ class OneByOne:
             file = failed | {"reason": None} | newest.get((failed["folder"], failed["filename"]), {})
             parsed = read_file(file["content"])
             offered = file | {"kind": kinds[file["kind"]], "dataset": parsed and Dataset(parsed)}
-            retried.append(file | self._load(offered))
+            retried.append(file | self.load(offered))
         return retried
 
-    def _load(self, file: dict) -> dict:
+    def load(self, file: dict) -> dict:
         kind, dataset = file["kind"], file["dataset"]
         if (file["filename"],) in self._tables[LEDGER]:
             return {"status": "skipped"}
