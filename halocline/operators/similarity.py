@@ -6,6 +6,7 @@ Input has ``vec_id`` and ``embedding``; vectors are compared only with others of
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from halocline.functions.missing import is_finite
 from halocline.functions.sql import literal, named
-from halocline.operators.columns import derive
+from halocline.operators.columns import derive, stack
 from halocline.operators.skew import TILE, salted_join, tile
 from halocline.operators.versions import top_per_key
 from halocline.runtime import Keep
@@ -32,6 +33,9 @@ _TRAINING_VECTORS_PER_CELL = 32
 _TRAINING_PASSES = 2
 _TUNING_QUERIES = 500
 
+PAIR = ["first_copy", "match_id"]
+_PAIR_SCHEMA = "first_copy bigint, match_id bigint, similarity double"
+
 # A number from 0 to 1 that is the same in every run.
 _DRAW = f"(xxhash64(vec_id) / {2.0**64}D + 0.5D)"
 
@@ -52,7 +56,7 @@ def rank_copies(prepared: DataFrame, k: int) -> DataFrame:
 def exact_matches(prepared: DataFrame, k: int) -> DataFrame:
     """For every vector its ``k`` most similar others: ``query_id``, ``place``, ``match_id`` and ``similarity``."""
     everything = derive(rank_copies(prepared, k), cell="0")
-    return _search(prepared, everything.where("copy = 1"), everything, k)
+    return matches_of_copies(prepared, nearest_in_cells(everything.where("copy = 1"), everything, k), k)
 
 
 def train_centroids(distinct: DataFrame, k: int, keep: Keep) -> DataFrame:
@@ -83,10 +87,10 @@ def with_nearest_cells(vectors: DataFrame, centroids: DataFrame, count: int) ->
     return vectors.drop("cell", "turn").join(turns, "vec_id", "left").fillna({"cell": 0, "turn": 1})
 
 
-def tune_probes(index: DataFrame, centroids: DataFrame, k: int, recall: float, keep: Keep) -> DataFrame:
-    """Per ``length``, how many ``probes`` of its nearest cells a query needs for ``recall`` of its true top ``k``.
+def sample_true_pairs(index: DataFrame, centroids: DataFrame, k: int, keep: Keep) -> DataFrame:
+    """The exact top ``k`` of a bounded sample of queries, each with the ``turn`` in which its cell would be probed.
 
-    That is measured by searching exactly for a bounded sample of queries, which trained the cells last if at all.
+    These queries trained the cells last, if at all.
     """
     shares = keep(index.where("copy = 1").groupBy("length").agg(*named(share=f"{_TUNING_QUERIES} / count(*)")))
     queries = keep(salted_join(index.where("copy = 1"), shares, ["length"], "vec_id").where(f"{_DRAW} >= 1 - share"))
@@ -94,8 +98,13 @@ def tune_probes(index: DataFrame, centroids: DataFrame, k: int, recall: float, k
     turns = with_nearest_cells(queries, centroids, most_cells).selectExpr("vec_id AS first_copy", "cell", "turn")
     true_pairs = _best_pairs(derive(queries, cell="0"), derive(index, cell="0"), k + 1).where("match_id != first_copy")
     found_in = true_pairs.join(index.selectExpr("vec_id AS match_id", "length", "cell"), "match_id")
+    return keep(found_in.join(turns, ["first_copy", "cell"]).select(*PAIR, "length", "turn"))
+
+
+def tune_probes(true_pairs: DataFrame, recall: float) -> DataFrame:
+    """Per ``length``, how many ``probes`` of its nearest cells a query needs for ``recall`` of the ``true_pairs``."""
     probes = f"int(percentile_disc({literal(float(recall))}) WITHIN GROUP (ORDER BY turn))"
-    return found_in.join(turns, ["first_copy", "cell"]).groupBy("length").agg(*named(probes=probes))
+    return true_pairs.groupBy("length").agg(*named(probes=probes))
 
 
 def probed_cells(index: DataFrame, centroids: DataFrame, probes: DataFrame) -> DataFrame:
@@ -105,17 +114,38 @@ def probed_cells(index: DataFrame, centroids: DataFrame, probes: DataFrame) -> D
     return salted_join(nearest, probes, ["length"], "vec_id").where("turn <= probes")
 
 
-def indexed_matches(prepared: DataFrame, probing: DataFrame, index: DataFrame, k: int) -> DataFrame:
-    """Like `exact_matches`, but each vector looks only into its `probed_cells` of the ``index``."""
-    return _search(prepared, probing, index, k)
+def nearest_in_cells(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """Each distinct query's best ``k + 1`` in its cells, so that ``k`` remain once a copy leaves itself out."""
+    return _best_pairs(queries, index, k + 1)
+
+
+def neighbourhoods(best: DataFrame, k: int) -> DataFrame:
+    """Per ``centre``, the ``vec_id`` of the closest few among its matches and the vectors that have it as a match."""
+    ends = (best.select(*pair, "similarity").toDF("centre", "vec_id", "similarity") for pair in (PAIR, PAIR[::-1]))
+    linked = stack(ends).groupBy("centre", "vec_id").agg(*named(similarity="max(similarity)"))
+    return top_per_key(linked, ["centre"], [F.desc("similarity"), "vec_id"], 2 * k + 1).select("centre", "vec_id")
+
 
+def refine(best: DataFrame, around: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """Improve the result of `nearest_in_cells` with its `neighbourhoods`: a neighbour's neighbour is often a match.
 
-def _search(prepared: DataFrame, queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
-    """Find each distinct query's best ``k + 1``, so that ``k`` remain for each copy once it leaves itself out."""
-    best = _best_pairs(queries, corpus, k + 1).drop("place")
+    The members of each are compared with one another, so they travel once per neighbourhood, not once per pair,
+    and a pair becomes a row only if it is as good as the last that its query has.
+    """
+    lasts = best.where(f"place = {k + 1:d}").selectExpr("first_copy AS vec_id", "similarity AS to_beat")
+    entries = derive(index.join(lasts, "vec_id", "left"), to_beat="if(copy = 1, coalesce(to_beat, -1), double('inf'))")
+    members = salted_join(around, entries.select("vec_id", "length", "embedding", "to_beat"), ["vec_id"], "centre")
+    groups = members.groupBy("centre", "length").agg(*named(members="collect_list(struct(vec_id, embedding, to_beat))"))
+    met = stack([best.drop("place"), groups.mapInArrow(_compare_members, _PAIR_SCHEMA)])
+    distinct = met.groupBy(PAIR).agg(*named(similarity="max(similarity)"))
+    return top_per_key(distinct, ["first_copy"], [F.desc("similarity"), "match_id"], k + 1)
+
+
+def matches_of_copies(prepared: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """From the best ``k + 1`` of each distinct vector, the ``k`` matches of every one of its copies."""
     copies = prepared.selectExpr("fingerprint", "vec_id AS query_id")
     firsts = copies.groupBy("fingerprint").agg(F.expr("min(query_id) AS first_copy"))
-    matches = salted_join(copies, firsts.join(best, "first_copy"), ["fingerprint"], "query_id")
+    matches = salted_join(copies, firsts.join(best.drop("place"), "first_copy"), ["fingerprint"], "query_id")
     others = top_per_key(matches.where("match_id != query_id"), ["query_id"], [F.desc("similarity"), "match_id"], k)
     return others.select("query_id", "place", "match_id", "similarity")
 
@@ -136,10 +166,25 @@ def _best_pairs(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
 
     # Both sides stem from one frame; naming one side's columns anew lets Spark tell them apart.
     tiles = left.groupBy(*key, *TILE).cogroup(right.toDF(*right.columns).groupBy(*key, *TILE))
-    candidates = tiles.applyInArrow(best_in_tile, "first_copy bigint, match_id bigint, similarity double")
+    candidates = tiles.applyInArrow(best_in_tile, _PAIR_SCHEMA)
     return top_per_key(candidates, ["first_copy"], [F.desc("similarity"), "match_id"], k)
 
 
+def _compare_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for length in batch["length"].unique():
+            groups = batch["members"].filter(pc.equal(batch["length"], length))
+            group = groups.value_parent_indices().to_numpy()
+            members = pa.RecordBatch.from_struct_array(groups.flatten())
+            units, ids, to_beat = _unit_rows(members), members["vec_id"].to_numpy(), members["to_beat"].to_numpy()
+            for gap in range(1, pc.max(groups.value_lengths()).as_py()):
+                first = np.flatnonzero(group[:-gap] == group[gap:])
+                cosines = np.rint(np.einsum("ij,ij->i", units[first] * _SCALE, units[first + gap])) / _SCALE
+                for query, match in ((first, first + gap), (first + gap, first)):
+                    good = cosines >= to_beat[query]
+                    yield pa.record_batch([ids[query[good]], ids[match[good]], cosines[good]], [*PAIR, "similarity"])
+
+
 def _unit_rows(vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
     flat = pc.list_flatten(vectors.column("embedding"))
     matrix = flat.to_numpy().astype(np.float64).reshape(vectors.num_rows, -1)

@@ -1,20 +1,29 @@
 """Similarity search over stored embeddings."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halocline.operators.similarity import (
+    PAIR,
     exact_matches,
-    indexed_matches,
+    matches_of_copies,
+    nearest_in_cells,
+    neighbourhoods,
     prepare_vectors,
     probed_cells,
     rank_copies,
+    refine,
+    sample_true_pairs,
     train_centroids,
     tune_probes,
     with_nearest_cells,
 )
-from halocline.runtime import materialize, scratch
+from halocline.runtime import materialize, scratch, together
 from halocline.sources.warehouse import Replace, Warehouse
 
+log = logging.getLogger(__name__)
+
 TOP_MATCHES = 5
 INDEX = "vector_index"
 CENTROIDS = "vector_index_centroids"
@@ -33,9 +42,14 @@ def vector_search(spark: SparkSession, data_dir: str, k: int = TOP_MATCHES) -> D
 
 
 def vector_search_approximate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_MATCHES, recall: float = 0.8
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_MATCHES, recall: float = 0.9
 ) -> DataFrame:
-    """Build and save an index tuned to find about ``recall`` of the true top matches, and search the saved copy."""
+    """Build and save an index, and search the saved copy for at least ``recall`` of the true top matches.
+
+    The probes are tuned to miss twice as much as that allows, because comparing each vector with its
+    neighbours' neighbours wins most of it back far more cheaply. If a sample shows that it has not, they
+    are tuned to suffice alone. The measured recall and share of pairs compared are noted with the index.
+    """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     prepared = prepare_vectors(warehouse.read("embeddings"))
     with scratch(spark) as keep:
@@ -43,7 +57,33 @@ def vector_search_approximate(
         centroids = train_centroids(ranked.where("copy = 1"), k, keep)
         entries = with_nearest_cells(ranked, centroids, 1).drop("turn")
         staged = warehouse.stage(Replace(CENTROIDS, centroids), Replace(INDEX, entries))
-        probes = tune_probes(warehouse.including(staged).read(INDEX), centroids, k, recall, keep)
-        after = warehouse.publish(staged | warehouse.stage(Replace(PROBES, probes)))
-    probing = materialize(probed_cells(*map(after.read, (INDEX, CENTROIDS, PROBES))))
-    return indexed_matches(prepared, probing, after.read(INDEX), k)
+        index, centroids = map(warehouse.including(staged).read, (INDEX, CENTROIDS))
+        true_pairs = sample_true_pairs(index, centroids, k, keep)
+        for missed_by_probes in (min(2 * (1 - recall), 1), (1 - recall) / 2):
+            staged |= warehouse.stage(Replace(PROBES, tune_probes(true_pairs, 1 - missed_by_probes)))
+            probing = keep(probed_cells(index, centroids, warehouse.including(staged).read(PROBES)))
+            found = keep(nearest_in_cells(probing, index, k))
+            around = keep(neighbourhoods(found, k))
+            best = materialize(refine(found, around, index, k))
+            quality = _quality(true_pairs, best, index, probing, around)
+            if quality["recall"] >= recall:
+                break
+    warehouse.publish(staged, {INDEX: quality})
+    log.info("Recall on the sample is %(recall).3f, from comparing %(pair_share).3f of all pairs", quality)
+    return matches_of_copies(prepared, best, k)
+
+
+def _quality(true_pairs: DataFrame, best: DataFrame, index: DataFrame, probing: DataFrame, around: DataFrame) -> dict:
+    def pairs(left: DataFrame, right: DataFrame, *key: str) -> float:
+        sizes = left.groupBy(*key).count().join(right.groupBy(*key).count().toDF(*key, "others"), list(key))
+        return sizes.selectExpr("coalesce(sum(double(count) * others), 0)").first()[0]
+
+    sampled, found, in_cells, in_neighbourhoods, in_all = together(
+        index.sparkSession,
+        true_pairs.count,
+        best.join(true_pairs, PAIR, "left_semi").count,
+        lambda: pairs(probing, index, "length", "cell"),
+        lambda: pairs(around, around, "centre"),
+        lambda: pairs(index.where("copy = 1"), index, "length"),
+    )
+    return {"recall": found / sampled if sampled else 1.0, "pair_share": (in_cells + in_neighbourhoods) / (in_all or 1)}
