@@ -27,7 +27,7 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FANOUT = 3
 BLOCK_LEVELS = 5
 
-# A node's address. Its tree is that of a source, or else the upper one, whose leaves are the subroots.
+# A node's address. Its tree is that of a source, or else the upper one, which begins at level 1 over the subroots.
 NODE = ["tree", "level", "position"]
 _BLOCK = ["tree", "first"]
 _SOURCE_TREE = "struct(false AS upper, string(source) AS source)"
@@ -108,7 +108,7 @@ def nodes(manifest: DataFrame, version: DataFrame | None = None) -> DataFrame:
     """Every `NODE` of the tree with its ``digest``: as recorded, or as in the ``version`` of one row of `audit`."""
     stored = (
         manifest.selectExpr("tree", "first", "base_level", "fanout", "posexplode(levels) AS (up, digests)")
-        .where("up > 0 OR base_level = 0")
+        .where("up > 0 OR tier = 0")
         .selectExpr("tree", "base_level + up AS level", f"{_ancestor('first', 'up')} AS first", "posexplode(digests)")
         .selectExpr("tree", "level", "first + pos AS position", "col AS digest")
     )
