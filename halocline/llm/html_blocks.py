@@ -1,15 +1,18 @@
-"""Cut a page into blocks of text, noting for each what its markup says about it."""
+"""Cut a page into blocks of text, and note where in its markup each stands. Nothing is judged or left out here."""
 
 import re
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-BLOCK_TYPE = "struct<text: string, link_chars: int, zone: string, is_heading: boolean, parent: int>"
-
-# Where a block lies: in markup for the main content, in markup for anything else, or in neither.
-ARTICLE, ASIDE, PLAIN = "article", "aside", "plain"
+# Containers are numbered as they open, the page being 0, so one holds the others from its own number up to
+# its `end`. Siblings that look alike, as the parts of an interrupted story do, have the same `look`.
+# `own` lists the places of the blocks that stand in the container itself.
+PAGE_TYPE = """
+    blocks array<struct<text: string, link_chars: int, tag: string, parent: int,
+        in_article: boolean, aside: boolean, hinted: int, separate: int>>,
+    containers array<struct<number: int, end: int, tag: string, look: int, own: array<int>>>"""
 
 # HTML elements by the part they play.
 BLOCK_TAGS = frozenset(
@@ -39,122 +42,73 @@ _AFTERWORD = re.compile(
     r"|(?<=\d )(?:repl(?:y|ies)|responses?|thoughts?)(?: (?:on|to) [\"“].*)?|related (?:articles|posts|stories)"
     r"|(?:leser)?kommentare?|ähnliche (?:artikel|beiträge)"
     r"|(?:laisser un )?commentaires?|articles similaires"
-    r"|(?:deja un )?comentarios?|artículos relacionados)(?: ?\(\d+\)| \d+)?:?",
+    r"|(?:deja un )?comentarios?|artículos relacionados|(?P<maybe_a_chapter>discussion))(?: ?\(\d+\)| \d+)?:?",
     re.IGNORECASE,
 )
 _WORD_BREAK = re.compile(r"_|(?<=[a-z])(?=[A-Z][a-z]{2})")
-
-# It takes this many paragraphs of this length to show where a page's story is. One alone may be a lead.
-STORY_PARAGRAPHS, PARAGRAPH_CHARS = 2, 70
+SHORT_CHARS = 70
 
 
 class Block(NamedTuple):
-    """A value of `BLOCK_TYPE`. Its ``parent`` is the number of the innermost container, or 0 for the page."""
-
-    text: str
-    link_chars: int
-    zone: str
-    is_heading: bool
-    parent: int
-
-
-class _Container(NamedTuple):
-    """Equal containers are siblings that look alike, as the parts of a story that an advert interrupts do."""
+    """A run of text in the block element ``tag``, or the state of an open element from which such runs inherit.
 
-    outer: int = 0
-    tag: str = ""
-    name: str | int | None = None
-    zone: str = PLAIN
-
-
-class _Element(NamedTuple):
-    """An open element, with what it inherits from those around it."""
+    ``parent`` is the innermost container. ``hinted`` is the innermost one that may not be part of the story, and
+    ``separate`` the innermost that is hardly ever; see `_hint`. ``aside`` is what an element or heading declares so.
+    """
 
+    text: str = ""
+    link_chars: int = 0
     tag: str = ""
-    zone: str = PLAIN
-    unseen: bool = False
-    is_link: bool = False
-    heading: str = ""
-    container: int = 0
-
-
-def split_blocks(html: str) -> list[Block]:
-    """The page's non-empty blocks in order, with references decoded and white space collapsed.
-
-    If one container holds the title and the bulk of the prose, what lies beside it is `ASIDE` whatever its name.
-    So is what stands under a heading like "3 comments", until its container ends or as high a heading follows.
-    """
-    page = _Page(html)
-    if page.titles.isdisjoint(page.candidates()):
-        # A form or a "sidebar-left" that holds the whole story is the page's frame.
-        frames = set(page.around_story(page.blocks))
-        if any(page.containers[number].zone == ASIDE for number in frames):
-            page = _Page(html, frames)
-    inside = page.inside_story()
-    return [block if block.parent in inside else block._replace(zone=ASIDE) for block in page.blocks]
+    parent: int = 0
+    in_article: bool = False
+    aside: bool = False
+    hinted: int = 0
+    separate: int = 0
+
+
+def split_page(html: str) -> tuple[list[Block], list[tuple]]:
+    """A value of `PAGE_TYPE`: all non-empty blocks in order, with references decoded and white space collapsed."""
+    page, looks = _Page(html), {}
+    sizes, own = Counter(block.parent for block in page.blocks), [[] for _ in page.containers]
+    for place, block in enumerate(page.blocks):
+        outer, tag, _ = page.containers[block.parent]
+        # A plain container of one block is just a paragraph of the one around it.
+        is_paragraph = sizes[block.parent] == 1 and tag not in ("article", "main") and block.hinted != block.parent
+        own[outer if is_paragraph else block.parent].append(place)
+    ends = list(range(1, len(own) + 1))
+    for number, (outer, _, _) in reversed(list(enumerate(page.containers))):
+        ends[outer] = max(ends[outer], ends[number])
+    containers = [(n, ends[n], one[1], looks.setdefault(one, n), own[n]) for n, one in enumerate(page.containers)]
+    return list(_with_afterwords_aside(page.blocks, ends)), containers
 
 
 class _Page(HTMLParser):
-    """The ``blocks`` of a page, those that are ``titles``, and its ``containers`` in the order in which they open."""
+    """The ``blocks`` of a page, and for each of its ``containers`` the one around it, its tag and its name."""
 
-    def __init__(self, html: str, frames: Collection[int] = ()):
+    def __init__(self, html: str):
         super().__init__()
-        self.blocks: list[Block] = []
-        self.titles: set[Block] = set()
-        self.containers = [_Container()]
-        self._open, self._open_tags, self._frames = [_Element()], Counter(), frames
-        self._runs: list[tuple[str, _Element]] = []
-        self._afterword: _Element | None = None
-        self._story_has_begun = False
+        self.blocks, self.containers = [], [(0, "", None)]
+        self._open, self._open_tags, self._runs = [("", Block(), False, False)], Counter(), []
         self.feed(html)
         # What the parser still holds back is the end of the text, unless it is a tag or comment that was cut off.
         if not re.match(r"<[A-Za-z!/?]", self.rawdata):
             self.close()
         self._end_block()
 
-    def candidates(self) -> list[Block]:
-        marked = [block for block in self.blocks if block.zone == ARTICLE]
-        return marked or [block for block in self.blocks if block.zone == PLAIN]
-
-    def around_story(self, blocks: list[Block]) -> list[int]:
-        """The containers, innermost first, that hold both the one with the most prose and the title above it."""
-        sizes, prose, paragraphs = Counter(block.parent for block in blocks), Counter(), Counter()
-        title, title_of = 0, {}
-        for block in blocks:
-            if block in self.titles:
-                title = block.parent
-            elif (chars := len(block.text) - block.link_chars) >= PARAGRAPH_CHARS:
-                # A container of one block is just a paragraph of the one around it.
-                holder = block.parent if sizes[block.parent] > 1 else self.containers[block.parent].outer
-                prose[holder] += chars
-                paragraphs[holder] += 1
-                title_of[holder] = title
-        bulk = max(prose, key=prose.get, default=0)
-        if paragraphs[bulk] < STORY_PARAGRAPHS:
-            return []
-        around_title = set(self._outwards(title_of[bulk]))
-        return [number for number in self._outwards(bulk) if number in around_title]
-
-    def inside_story(self) -> set[int]:
-        """The containers of the story, which never ends inside an article or with a section; without a story, all."""
-        around = [self.containers[number] for number in [*self.around_story(self.candidates()), 0]]
-        story = min(around, key=lambda container: (container.tag != "article", container.tag == "section"))
-        inside = set()
-        for number, container in enumerate(self.containers):
-            if container == story or container.outer in inside:
-                inside.add(number)
-        return inside
-
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
             self._close("p")
         elif tag == "br":
             self.handle_data(" ")
-        if tag == "a" or tag == self._open[-1].tag and tag in ("li", "td", "dd", "dt"):
+        if tag == "a" or tag == self._open[-1][0] and tag in ("li", "td", "dd", "dt"):
             self._close(tag)
         if tag not in VOID_TAGS:
-            self._open.append(self._element(tag, dict(attrs)))
+            (_, state, is_link, unseen), given = self._open[-1], dict(attrs)
+            hidden = "hidden" in given or "display:none" in (given.get("style") or "").replace(" ", "")
+            state = self._enter(state, tag, given) if tag in BLOCK_TAGS else state
+            is_link |= tag == "a" and "href" in given
+            self._open.append((tag, state, is_link, unseen or hidden or tag in UNSEEN_TAGS))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -163,8 +117,9 @@ class _Page(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._runs.append((data, self._open[-1]))
+        _, state, is_link, unseen = self._open[-1]
+        if not unseen:
+            self._runs.append((data, state, is_link))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do. The standard parser raises on one that it does not know."""
@@ -172,70 +127,65 @@ class _Page(HTMLParser):
 
     def _end_block(self) -> None:
         runs, self._runs = self._runs, []
-        if any(element.zone != ASIDE and not data.isspace() for data, element in runs):
-            runs = [(data, element) for data, element in runs if element.zone != ASIDE]
-        if text := " ".join("".join(data for data, _ in runs).split()):
-            first = next(element for data, element in runs if data.strip())
-            link_chars = sum(len(" ".join(data.split())) for data, element in runs if element.is_link)
-            if first.zone != ASIDE:
-                self._watch_for_afterword(first, text, link_chars)
-            zone = ASIDE if self._afterword else first.zone
-            self.blocks.append(Block(text, link_chars, zone, bool(first.heading), first.container))
-            if first.heading == "h1":
-                self.titles.add(self.blocks[-1])
-
-    def _watch_for_afterword(self, element: _Element, text: str, link_chars: int) -> None:
-        """Note the heading that opens or ends an afterword. Before any prose, "3 comments" is only a byline."""
-        if element.heading == "h1":
-            self._afterword, self._story_has_begun = None, False
-        elif not element.heading:
-            self._story_has_begun |= len(text) - link_chars >= PARAGRAPH_CHARS
-        elif not self._afterword or element.heading <= self._afterword.heading:
-            self._afterword = element if self._story_has_begun and _AFTERWORD.fullmatch(text) else None
-
-    def _outwards(self, number: int) -> Iterator[int]:
-        while number:
-            yield number
-            number = self.containers[number].outer
+        if text := " ".join("".join(data for data, _, _ in runs).split()):
+            link_chars = sum(len(" ".join(data.split())) for data, _, is_link in runs if is_link)
+            self.blocks.append(Block(text, link_chars, *runs[0][1][2:]))
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag``, if there is one, and whatever was left open inside it."""
-        while self._open_tags[tag]:
-            closed = self._open.pop()
-            self._open_tags[closed.tag] -= 1
-            if self._afterword and closed.tag in CONTAINER_TAGS and closed.container == self._afterword.container:
-                self._afterword = None
-            if closed.tag == tag:
-                break
-
-    def _element(self, tag: str, attributes: dict) -> _Element:
-        outer = self._open[-1]
-        container = len(self.containers) if tag in CONTAINER_TAGS else outer.container
-        zone = _zone(tag, attributes, outer.zone, is_frame=tag in CONTAINER_TAGS and container in self._frames)
-        if tag in CONTAINER_TAGS:
-            name = container if tag == "td" else attributes.get("class") or attributes.get("id")
-            self.containers.append(_Container(outer.container, tag, name, zone))
-        hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-        return _Element(
-            tag,
-            zone,
-            outer.unseen or hidden or tag in UNSEEN_TAGS,
-            outer.is_link or tag == "a" and "href" in attributes,
-            tag if tag in HEADING_TAGS else "" if tag in BLOCK_TAGS else outer.heading,
-            container,
-        )
-
-
-def _zone(tag: str, attributes: dict, outer: str, is_frame: bool) -> str:
-    if tag == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody":
-        return ARTICLE
-    if tag in ASIDE_TAGS or tag == "form" and not is_frame or tag == "header" and outer != ARTICLE:
-        return ASIDE
-    if attributes and not is_frame and tag not in ("html", "body") and tag not in HEADING_TAGS:
-        for name in " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split():
+        closed = None
+        while self._open_tags[tag] and closed != tag:
+            closed = self._open.pop()[0]
+            self._open_tags[closed] -= 1
+
+    def _enter(self, outer: Block, tag: str, given: dict) -> Block:
+        if tag == "main" or given.get("role") == "main" or given.get("itemprop") == "articleBody":
+            tag, outer, given = "main", Block(parent=outer.parent, in_article=True), {}
+        hint, (*_, parent, in_article, aside, hinted, separate) = _hint(tag, given, outer.in_article), outer
+        if hint or tag in CONTAINER_TAGS:
+            parent = len(self.containers)
+            name = parent if tag in ("article", "td") else given.get("class") or given.get("id")
+            self.containers.append((outer.parent, tag, name))
+        aside |= tag in ASIDE_TAGS or tag == "header" and not in_article
+        # An article in a list of comments is one of them, and gains nothing by being an article.
+        if not (tag == "article" and separate and self.containers[separate][1] != "form"):
+            hinted, separate = parent if hint else hinted, parent if hint > 1 else separate
+        return Block("", 0, tag, parent, in_article or tag == "article", aside, hinted, separate)
+
+
+def _hint(tag: str, given: dict, in_article: bool) -> int:
+    """How much speaks against an element, should the story lie elsewhere: 1 is a little, and 2 or more a lot.
+
+    A name counts twice if it consists of `ASIDE_WORDS` or speaks of comments. Sections are often named after
+    their subject, as in "related-work", so their names count for one less.
+    """
+    strength = 2 * (tag in ("article", "form"))
+    if given and tag not in ("html", "body") and tag not in HEADING_TAGS:
+        for name in " ".join(given.get(name) or "" for name in ("class", "id", "role")).split():
             parts = _WORD_BREAK.sub("-", name).lower().split("-")
-            if "".join(parts) in ASIDE_WORDS or "".join(parts) in HEADER_NAMES and outer != ARTICLE:
-                return ASIDE
-            if parts[0] in ASIDE_WORDS or parts[-1] in ASIDE_WORDS and DESCRIBING_WORDS.isdisjoint(parts):
-                return ASIDE
-    return ARTICLE if tag == "article" and outer == PLAIN else outer
+            whole = "".join(parts) in ASIDE_WORDS or "".join(parts) in HEADER_NAMES and not in_article
+            if whole or parts[0] in ASIDE_WORDS or parts[-1] in ASIDE_WORDS and DESCRIBING_WORDS.isdisjoint(parts):
+                emphasis = (whole or ASIDE_WORDS.issuperset(parts)) + ("comment" in name.lower())
+                strength = max(strength, 1 + emphasis - (tag == "section"))
+    return strength
+
+
+def _with_afterwords_aside(blocks: list[Block], ends: list[int]) -> Iterator[Block]:
+    """What stands under a heading like "3 comments" is aside, until its container ends or as high a heading follows.
+
+    Before any prose, such a heading is only a byline. "Discussion" is a chapter in an article or after other chapters.
+    """
+    opener, prose_in, chapters = None, set(), set()
+    for block in blocks:
+        if opener and not opener.parent <= block.parent < ends[opener.parent]:
+            opener = None
+        if block.tag == "h1" and not block.aside:
+            opener, prose_in, chapters = None, set(), set()
+        elif block.tag in HEADING_TAGS and not block.aside and (not opener or block.tag <= opener.tag):
+            found = prose_in & {0, block.hinted} and _AFTERWORD.fullmatch(block.text)
+            has_chapters = block.tag in chapters or block.separate and block.separate in prose_in
+            opener = block if found and not (found["maybe_a_chapter"] and has_chapters) else None
+            chapters.add(block.tag)
+        elif len(block.text) - block.link_chars >= SHORT_CHARS and not block.aside:
+            prose_in.add(block.hinted)
+        yield block._replace(aside=True) if opener else block

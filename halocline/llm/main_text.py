@@ -1,17 +1,19 @@
 """Extract the main text of web pages by two passes of rules over their blocks (after Pomikálek, 2011).
 
-The first pass judges each block by its length, link density and stop-word density. The second gives
-the blocks that this leaves open the label of their nearest decided neighbours. Python only cuts the
-markup into blocks; both passes are array expressions on the page's row, so nothing is shuffled.
+The first pass grades every block by its length, link density and stop-word density alone. Where its
+prose gathers is the page's story, and so markup cannot hide it: a class or id only tips the blocks that
+their own text does not decide. The second pass gives the undecided blocks the label of their nearest
+decided neighbours. Python only cuts the markup into blocks; the rules are array expressions on the
+page's row, so nothing is shuffled.
 """
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from halocline.functions.sql import is_one_of
+from halocline.functions.sql import is_one_of, literal
 from halocline.llm.frames import boxed, let, running_sums, unboxed
-from halocline.llm.html_blocks import ARTICLE, ASIDE, BLOCK_TYPE, split_blocks
+from halocline.llm.html_blocks import HEADING_TAGS, PAGE_TYPE, SHORT_CHARS, split_page
 from halocline.llm.workers import for_each
 
 # The commonest function words of English, German, French and Spanish.
@@ -24,9 +26,17 @@ STOP_WORDS = (
     "al como con del el las lo los más no o para pero por su una y"
 ).split()
 
-SHORT_CHARS, LONG_CHARS = 70, 200
+LONG_CHARS = 200
 LOW_STOP_DENSITY, HIGH_STOP_DENSITY = 0.1, 0.2
-MAX_LINK_DENSITY, MAX_ARTICLE_LINK_DENSITY = 0.33, 0.8
+SOME_LINK_DENSITY, MAX_LINK_DENSITY = 0.33, 0.8
+
+# It takes this many paragraphs to show where a story ends. One alone may be a lead.
+STORY_PARAGRAPHS = 2
+# In finding the story, prose counts for this share if its container has a name against it, or a strong one.
+HINTED_WEIGHT, SEPARATE_WEIGHT = 0.25, 0.02
+
+_SENTENCE_END = r"""[.!?]["”’»)]?$"""
+_IS_HEADING = is_one_of("block.tag", sorted(HEADING_TAGS))
 
 
 def extract_main_text(pages: DataFrame, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
@@ -36,59 +46,148 @@ def extract_main_text(pages: DataFrame, stop_words: Iterable[str] = STOP_WORDS)
     Equal blocks all count. Every row stays, repeated ones too, with all columns but an earlier ``text``;
     an empty table stays empty.
     """
-    blocks = for_each("html", split_blocks, f"array<{BLOCK_TYPE}>")
-    split = boxed(pages, html="make_valid_utf8(coalesce(html, ''))").select("box", blocks.alias("page"))
-    # Markup for menus, adverts or comments rules a block out. So does lying outside a page's marked article.
-    in_scope = f"""if(array_contains(page.zone, '{ARTICLE}'),
-        filter(page, block -> block.zone = '{ARTICLE}'), filter(page, block -> block.zone != '{ASIDE}'))"""
-    labelled = f"transform({in_scope}, block -> struct(block, {_first_pass(stop_words)} AS label))"
-    good = let("blocks", let("judged", labelled, _with_anchor("judged")), _second_pass("blocks"))
-    return unboxed(split, text=f"array_join({good}.block.text, ' ')")
+    page = for_each("html", split_page, PAGE_TYPE)
+    split = boxed(pages, html="make_valid_utf8(coalesce(html, ''))").select("box", page.alias("page"))
+    is_stop_word = is_one_of("word", sorted(set(stop_words)))
+    steps = {
+        "blocks": "page.blocks",
+        "containers": "page.containers",
+        "grades": f"transform(blocks, block -> {_first_pass(is_stop_word)})",
+        **_find_story(is_stop_word),
+        "judged": f"transform(blocks, (block, place) -> {_label()})",
+        "labels": _with_anchor("judged"),
+    }
+    text = f"array_join({_second_pass()}.text, ' ')"
+    for name, value in reversed(steps.items()):
+        text = let(name, value, text)
+    return unboxed(split, text=text)
+
+
+def _words(text: str) -> str:
+    return f"transform(split(lower({text}), ' '), token -> rtrim('.,;:!?', token))"
 
 
-def _first_pass(stop_words: Iterable[str]) -> str:
-    """The label of ``block``: 'good' or 'bad', or else 'open' or 'doubtful'.
+def _density(is_stop_word: str) -> str:
+    return let("parts", _words("block.text"), f"size(filter(parts, word -> {is_stop_word})) / size(parts)")
 
-    Few stop words alone condemn no block that is grouped with others: it may be an article's table or list.
+
+def _first_pass(is_stop_word: str) -> str:
+    """The grade of ``block``: 'good' or 'bad', or else 'near' to good, 'short', or 'thin' like a list or table.
+
+    Links do not condemn a sentence, and they leave a heading to its neighbours.
+    """
+    is_sentence = f"""block.tag != 'li' AND size(split(block.text, ' ', 3)) = 3
+        AND right(block.text, 2) RLIKE {literal(_SENTENCE_END)}"""
+    by_stop_words = f"""CASE
+        WHEN density >= {HIGH_STOP_DENSITY} AND chars >= {LONG_CHARS} THEN 'good'
+        WHEN density >= {LOW_STOP_DENSITY} OR chars >= {LONG_CHARS} THEN 'near'
+        ELSE 'thin' END"""
+    grade = f"""CASE
+        WHEN block.link_chars / chars > {SOME_LINK_DENSITY} THEN CASE
+            WHEN {_IS_HEADING} THEN 'short'
+            WHEN block.link_chars / chars > {MAX_LINK_DENSITY} THEN if({is_sentence}, 'short', 'bad')
+            ELSE if({is_sentence} AND chars >= {SHORT_CHARS}, 'near', 'thin') END
+        WHEN chars < {SHORT_CHARS} THEN 'short'
+        ELSE {let("density", _density(is_stop_word), by_stop_words)} END"""
+    return let("chars", "length(block.text)", grade)
+
+
+def _holds(container: str, number: str) -> str:
+    return f"({container}.number <= {number} AND {number} < {container}.end)"
+
+
+def _find_story(is_stop_word: str) -> dict[str, str]:
+    """From the grades, the container with the ``bulk`` of the prose, and the ``story`` around it.
+
+    That is its article, or else the smallest container with its title too, or else all of the main content. It
+    takes in the siblings that look like it, and never ends with a section.
+    """
+    is_prose = "grades[place] IN ('good', 'near')"
+    is_suspect = "block.{0} > 0 AND containers[block.{0}].tag NOT IN ('article', 'form')".format
+    weight = f"""CASE
+        WHEN block.aside OR grades[place] = 'bad' THEN 0D
+        WHEN {is_suspect("hinted")} THEN if(grades[place] = 'good', length(block.text), 0)
+            * if({is_suspect("separate")}, {SEPARATE_WEIGHT}D, {HINTED_WEIGHT}D)
+        WHEN block.in_article THEN greatest(length(block.text), {SHORT_CHARS})
+        ELSE if({is_prose}, length(block.text), 0) END"""
+    mass = "struct(aggregate(one.own, 0D, (total, place) -> total + weights[place]), -one.number, one)"
+    titles = "filter(slice(blocks, 1, array_max(paragraphs) + 1), block -> block.tag = 'h1' AND NOT block.aside)"
+    is_whole = f"""one.number = 0 OR one.tag IN ('article', 'main') OR one.tag != 'section'
+        AND {_holds("one", "title")} AND size(paragraphs) >= {STORY_PARAGRAPHS}"""
+    wholes = f"filter(containers, one -> {_holds('one', 'bulk.number')} AND ({is_whole}))"
+    gap = "array_repeat(false, part.number - coalesce(get(parts, place - 1).end, 0))"
+    mask = f"flatten(transform(parts, (part, place) -> concat({gap}, array_repeat(true, part.end - part.number))))"
+    stop_words = f"filter({_words('blocks[place].text')}, word -> {is_stop_word})"
+    used = f"array_distinct(flatten(transform(bulk.own, place -> {stop_words})))"
+    is_doubted = f"grades[place] = 'good' AND {_in_story()} AND {_in_other('hinted')}"
+    is_sure = f"{is_prose} AND {_in_story()} AND NOT {_in_other('hinted')}"
+    return {
+        "weights": f"transform(blocks, (block, place) -> {weight})",
+        "bulk": f"array_max(transform(containers, one -> {mass})).one",
+        "paragraphs": f"filter(bulk.own, place -> {is_prose})",
+        "title": f"try_element_at({titles}, -1).parent",
+        "story": f"array_max(transform({wholes}, one -> struct(one.tag = 'article', one))).one",
+        "marked": "story.tag IN ('article', 'main')",
+        "in_story": let("parts", "filter(containers, one -> one.look = story.look)", mask),
+        "sure": f"array_compact(transform(blocks, (block, place) -> if({is_sure}, place, NULL)))",
+        "story_words": f"if(size(filter(blocks, (block, place) -> {is_doubted})) > 0, {used}, NULL)",
+    }
+
+
+def _in_story() -> str:
+    return "(get(in_story, block.parent) IS TRUE AND NOT block.aside)"
+
+
+def _in_other(container: str) -> str:
+    """Whether the block's ``hinted`` or ``separate`` container counts. One around the bulk is the page's frame."""
+    return f"(NOT {_holds(f'containers[block.{container}]', 'bulk.number')})"
+
+
+def _label() -> str:
+    """A graded block in its place: 'good' or 'bad', or else 'open' or 'doubtful'.
+
+    One that is 'apart' from the story's own flow is doubtful too, and no neighbour of that flow. Long prose in
+    a hinted container stays good if it has the story's stop words, and in a separate one if the story also goes
+    on before and after it.
     """
-    is_stop_word = is_one_of("rtrim('.,;:!?', word)", sorted(set(stop_words)))
-    share = f"size(filter(parts, word -> {is_stop_word})) / size(parts)"
-    density = let("parts", "split(lower(block.text), ' ')", share)
-    marked = f"block.zone = '{ARTICLE}'"
-    label = f"""CASE
-        WHEN {marked} AND block.is_heading THEN 'open'
-        WHEN block.link_chars / chars > if({marked}, {MAX_ARTICLE_LINK_DENSITY}, {MAX_LINK_DENSITY}) THEN 'bad'
-        WHEN NOT {marked} AND chars < {LONG_CHARS} AND contains(block.text, '©') THEN 'bad'
-        WHEN chars < {SHORT_CHARS} THEN 'open'
-        WHEN density >= {HIGH_STOP_DENSITY} AND (chars >= {LONG_CHARS} OR {marked}) THEN 'good'
-        WHEN density >= {LOW_STOP_DENSITY} OR {marked} OR chars >= {LONG_CHARS} THEN 'open'
-        WHEN block.parent > 0 THEN 'doubtful'
-        ELSE 'bad' END"""
-    return let("chars", "length(block.text)", let("density", density, label))
-
-
-def _with_anchor(blocks: str) -> str:
+    belongs = f"""{_density("array_contains(story_words, word)")} >= {LOW_STOP_DENSITY}
+        AND (story.number > 0 AND NOT {_in_other("separate")}
+            OR place > get(sure, 0) AND place < try_element_at(sure, -1))"""
+    return f"""CASE
+        WHEN NOT {_in_story()} THEN 'apart'
+        WHEN {_in_other("hinted")} THEN if(grades[place] = 'good' AND {belongs}, 'good', 'apart')
+        WHEN grades[place] IN ('good', 'bad') THEN grades[place]
+        WHEN marked THEN if(grades[place] = 'near', 'good', 'open')
+        WHEN length(block.text) < {LONG_CHARS} AND contains(block.text, '©') THEN 'bad'
+        WHEN grades[place] != 'thin' THEN 'open'
+        ELSE if(block.parent > 0, 'doubtful', 'bad') END"""
+
+
+def _with_anchor(labels: str) -> str:
     """On a page with no good block, make the longest undecided one good, unless that is short."""
-    longest = f"array_max(transform({blocks}, one -> if(one.label = 'bad', 0, length(one.block.text))))"
-    is_anchor = f"one.label != 'bad' AND length(one.block.text) = longest AND longest >= {SHORT_CHARS}"
-    promoted = f"transform({blocks}, one -> struct(one.block AS block, if({is_anchor}, 'good', one.label) AS label))"
-    return f"if(array_contains({blocks}.label, 'good'), {blocks}, {let('longest', longest, promoted)})"
+    lengths = f"zip_with(blocks, {labels}, (block, label) -> if(label IN ('open', 'doubtful'), length(block.text), 0))"
+    promoted = f"zip_with({labels}, lengths, (label, chars) -> if(chars = longest, 'good', label))"
+    anchored = let("lengths", lengths, let("longest", f"greatest(array_max(lengths), {SHORT_CHARS})", promoted))
+    return f"if(array_contains({labels}, 'good'), {labels}, {anchored})"
 
 
-def _second_pass(blocks: str) -> str:
+def _second_pass() -> str:
     """The blocks that are good or inherit that label.
 
-    The ends of a marked article count as good neighbours, and those of a page as bad ones. Between a
-    good and a bad neighbour, a block is good if it shares the good one's container or is its heading.
-    A doubtful block needs that even between two good ones.
+    The ends of a marked article count as good neighbours, and those of a page as bad ones. Between a good and a
+    bad neighbour, an open block is good if it shares the good one's container or is its heading. A doubtful block
+    needs that even between two good ones, and one that is apart needs a good neighbour in its hinted container.
     """
-    decided = "one.label IN ('good', 'bad')"
-    marked = f"one.block.zone = '{ARTICLE}'"
-    before, after = (f"coalesce({side}.label = 'good', {marked})" for side in ("before", "after"))
-    inherits = f"""{before} AND {after} AND one.label = 'open'
-        OR {before} AND ({marked} OR before.block.parent = one.block.parent)
-        OR {after} AND ({marked} OR after.block.parent = one.block.parent OR one.block.is_heading)"""
-    neighbours = let("before", "get(anchors, passed[place] - 1)", let("after", "get(anchors, passed[place])", inherits))
-    kept = f"filter({blocks}, (one, place) -> if({decided}, one.label = 'good', {neighbours}))"
-    passed = running_sums(f"transform({blocks}, one -> int({decided}))")
-    return let("anchors", f"filter({blocks}, one -> {decided})", let("passed", passed, kept))
+    before, after = (f"coalesce(labels[{side}] = 'good', marked)" for side in ("before", "after"))
+    in_flow = f"""{before} AND {after} AND labels[place] = 'open'
+        OR {before} AND (marked OR blocks[before].parent = block.parent)
+        OR {after} AND (marked OR blocks[after].parent = block.parent OR {_IS_HEADING})"""
+    vouches = "labels[side] = 'good' AND blocks[side].hinted = block.hinted"
+    apart = f"{_in_story()} AND grades[place] != 'bad' AND exists(array(before, after), side -> {vouches})"
+    inherits = f"if(labels[place] = 'apart', {apart}, {in_flow})"
+    neighbours = let("before", "get(decided, passed[place] - 1)", let("after", "get(decided, passed[place])", inherits))
+    is_decided = "labels[place] IN ('good', 'bad')"
+    kept = f"filter(blocks, (block, place) -> if({is_decided}, labels[place] = 'good', {neighbours}))"
+    passed = running_sums(f"transform(labels, (_, place) -> int({is_decided}))")
+    decided = f"array_compact(transform(labels, (_, place) -> if({is_decided}, place, NULL)))"
+    return let("decided", decided, let("passed", passed, kept))

@@ -1,10 +1,13 @@
 import html
+import random
 import re
 from statistics import fmean
 
 from halocline.llm import jobs
+from halocline.llm.html_blocks import ASIDE_WORDS
 from halocline.llm.main_text import extract_main_text
 from tests.llm import samples
+from tests.llm.plain_passes import main_text_by_hand
 from tests.support.compare import assert_same_rows, read_rows, rows_of
 
 PAGES = "page_id long, html string"
@@ -71,6 +74,71 @@ COMMENTED = {
     f"<article><h1>Comments</h1><p>{LONG}</article>": f"Comments {LONG}",
 }
 
+MORE = " ".join(["When the wind turns in the night, it is the ropes that tell the crew."] * 4)
+BRIEF = "The harbour master said that it was the highest tide in all of her years."
+
+
+def section(name: str, text: str) -> str:
+    return f'<section id="{name}"><h2>Part</h2><p>{text}</p><p>So it is.</p></section>'
+
+
+# Pages on which a name, an element or a link speaks against text that belongs to the story, or for text that does not.
+MISLEADING = {
+    **{
+        f"<article>{STORY}{section(name, text)}</article>": f"{STORY_TEXT} Part {text} So it is."
+        for name in ("related-work", "social-impact", "market-share")
+        for text in (MORE, BRIEF)
+    },
+    f'<article class="post share-enabled"><h2>Tides</h2><p>{LONG}<p>{LONG}</article>': STORY_TEXT,
+    f'<article class="post comments-open"><h1>Tides</h1><p>{BRIEF}</article>': f"Tides {BRIEF}",
+    f'<div class="post share-enabled"><h2>Tides</h2><p>{LONG}<p>{LONG}</div>': STORY_TEXT,
+    f"<div>{STORY}</div><article><h2>Next</h2><p>{MORE}</article>": STORY_TEXT,
+    f"<div><h2>Tides</h2><p>{LONG}</div><article><h2>Next</h2><p>{BRIEF}</article>": f"Tides {LONG}",
+    f'<article>{STORY}<pre>x = 1 <span class="hljs-comment"># one</span></pre></article>': f"{STORY_TEXT} x = 1 # one",
+    f'<article>{STORY}<p><a href="/report">{BRIEF}</a></p>{LINKS}</article>': f"{STORY_TEXT} {BRIEF}",
+    f"<main>{STORY}<h2>Discussion</h2><div><b>Ann</b><p>{MORE}</div></main>": STORY_TEXT,
+    f"<main>{STORY}<h2>Data</h2><p>{LONG}<h2>Discussion</h2><p>{MORE}": f"{STORY_TEXT} Data {LONG} Discussion {MORE}",
+    f"<article>{STORY}<h2>Discussion</h2><p>{MORE}</article>": f"{STORY_TEXT} Discussion {MORE}",
+    f'<article>{STORY}<div class="ad">{BRIEF}</div><p>{MORE}<div id="comments"><p>{MORE}': f"{STORY_TEXT} {MORE}",
+    f'<div>{STORY}</div><ol class="comment-list"><li><article>{f"<p>{MORE}" * 9}': STORY_TEXT,
+}
+
+
+def random_markup(chance: random.Random, depth: int = 0) -> str:
+    texts = [LONG, MORE, OTHER, BRIEF, KEYWORDS, "So it is.", "© us", "3 comments", f'<a href="/">{BRIEF}</a>', LINKS]
+    if depth and chance.random() < 0.25 * depth + 0.25:
+        tag = chance.choice(["p", "p", "p", "p", "li", "h1", "h2"])
+        return f"<{tag}>{chance.choice(texts)}</{tag}>"
+    tag = chance.choice("div div div div div section article main aside form".split()) if depth else "body"
+    name = chance.choice(["", "", "", "part", "part", "ad", "related-work", "comments"])
+    inner = "".join(random_markup(chance, depth + 1) for _ in range(chance.randint(1, 6)))
+    return f'<{tag} class="{name}">{inner}</{tag}>'
+
+
+def extracted(spark, pages) -> dict[str, str]:
+    return dict(extract_main_text(samples.frame(spark, enumerate(pages), PAGES)).select("html", "text").collect())
+
+
+def test_the_text_outweighs_misleading_markup(spark):
+    assert extracted(spark, MISLEADING) == MISLEADING
+
+
+def test_no_name_alone_discards_long_prose_inside_the_story(spark):
+    pages = [
+        f'<{outer}>{STORY}<{inner} class="{word}"><h2>Part</h2><p>{MORE}</{inner}><p>{LONG}</{outer}>'
+        for word in ASIDE_WORDS
+        for outer in ("article", "div", "body")
+        for inner in ("div", "section")
+    ]
+    assert set(extracted(spark, pages).values()) == {f"{STORY_TEXT} Part {MORE} {LONG}"}
+
+
+def test_both_passes_equal_plain_loops_on_generated_pages(spark):
+    chance = random.Random(4)
+    expected = {page: main_text_by_hand(page) for page in (random_markup(chance) for _ in range(1500))}
+    assert len(set(expected.values())) > 500
+    assert extracted(spark, expected) == expected
+
 
 def test_pages_worked_by_hand(spark):
     pages = samples.with_clashing_columns(samples.frame(spark, [(None, page) for page in CASES] * 2, PAGES), "text")
