@@ -4,15 +4,19 @@ A generated key is a uniform, independent draw from the alphabet of its encoding
 and paths are not, and the evidence of that grows with every character.
 """
 
+import math
 from string import ascii_lowercase, ascii_uppercase, digits
 
-from halocline.functions.sql import literal
+from halocline.functions.sql import literal, literals
 from halocline.llm.frames import let
 
 # The alphabets that keys are written in. A token's encoding is the first that holds all its characters.
 ENCODINGS = {
     "hex": digits + "abcdef",
     "upper_hex": digits + "ABCDEF",
+    "lower": ascii_lowercase,
+    "upper": ascii_uppercase,
+    "letters": ascii_uppercase + ascii_lowercase,
     "base32": "234567" + ascii_uppercase,
     "base36": digits + ascii_lowercase,
     "upper_base36": digits + ascii_uppercase,
@@ -22,6 +26,8 @@ ENCODINGS = {
 
 # The ten letters that make up about three quarters of prose in Latin script.
 COMMON_LETTERS = "aehilnorst"
+# The shares of prose that these, the middling and the rare letters have.
+LETTER_SHARES = {COMMON_LETTERS: 0.72, "bcdfgmpuwy": 0.24, "jkqvxz": 0.04}
 
 # Ordinary text departs from uniform draws by at least this much chi-squared per character.
 TEXT_DEPARTURE = 1.0
@@ -46,14 +52,17 @@ def examine(token: str) -> str:
     return let("plain", f"translate({token}, '-_=', '+/')", let("scheme", f"CASE {cases} END", with_sizes))
 
 
-def text_score(statistics: str, length: str) -> str:
+def text_score(statistics: str, token: str) -> str:
     """A standard score of the battery if the token were ordinary text. Far below 0, it is too random for that.
 
     For text, the sum of the statistics is non-central chi-squared, with a non-centrality that grows
     with the length, and its root is nearly normal. So a short token cannot score low, however even it is.
+    Words are much closer to uniform over letters alone, so there a token must also lean to the rare ones.
     """
     squares = f"pow(greatest({statistics}.symbols, 0), 2) + pow({statistics}.runs, 2) + pow({statistics}.serial, 2)"
-    return f"sqrt({statistics}.classes + {squares}) - sqrt({TEXT_DEPARTURE}D * {length} + {statistics}.freedom + 2)"
+    expected = f"sqrt({TEXT_DEPARTURE}D * length({token}) + {statistics}.freedom + 2)"
+    of_letters = f"{statistics}.encoding IN ({literals(name for name in ENCODINGS if ENCODINGS[name].isalpha())})"
+    return f"greatest(sqrt({statistics}.classes + {squares}) - {expected}, if({of_letters}, {_leaning(token)}, NULL))"
 
 
 def lower_tail(score: str) -> str:
@@ -63,6 +72,15 @@ def lower_tail(score: str) -> str:
     return f"if({score} < 0, {tail}, 1 - {tail})"
 
 
+def _leaning(token: str) -> str:
+    """How much likelier the token's letters are in prose than in uniform draws, as a standard score for prose."""
+    odds = {letters: math.log(share * 26 / len(letters)) for letters, share in LETTER_SHARES.items()}
+    mean = sum(share * odds[letters] for letters, share in LETTER_SHARES.items())
+    variance = sum(share * (odds[letters] - mean) ** 2 for letters, share in LETTER_SHARES.items())
+    terms = (f"{literal(odds[letters] - mean)} * regexp_count({token}, '(?i)[{letters}]')" for letters in odds)
+    return f"({' + '.join(terms)}) / sqrt({literal(variance)} * length({token}))"
+
+
 def _describe(name: str, alphabet: str) -> str:
     common = COMMON_LETTERS if "a" in alphabet else COMMON_LETTERS.upper()
     classes: dict[tuple, str] = {}

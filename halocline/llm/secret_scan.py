@@ -22,7 +22,10 @@ RANDOM = "random"
 KINDS = [*SHAPES, RANDOM]
 
 # A shorter token could not be told from a word.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,}={0,2})"
+MIN_TOKEN_CHARS = 20
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{{{MIN_TOKEN_CHARS},}}={{0,2}})"
+# A key may stand behind a prefix or in a path, so the long parts of a candidate are tokens too.
+PART_BREAK = "[/_-]"
 
 FALSE_DISCOVERY_RATE = 0.01
 MARKER = "[REDACTED]"
@@ -36,22 +39,31 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = FALSE_DISCO
 
     A span is a whole match: its ``kind``, and its ``start`` and exclusive ``end`` in code points from 0.
     ``byte_start`` and ``byte_end`` locate the secret itself in UTF-8, without a name that it is assigned
-    to. Spans of one kind never overlap, and a known shape is not listed again as random.
+    to. Spans of one kind never overlap, and a known shape is not listed again as random. A run of
+    key characters that is not random as a whole is also tested in its parts between ``_``, ``-`` and ``/``.
 
     A null or empty text has none, and one of any length is scanned whole. Every row stays, repeated
     ones too, with all columns but an earlier ``secrets``; an empty table stays empty.
     """
     thresholds = random_thresholds(documents, false_discovery_rate)
-    found = [_spans(kind, pattern, f"length(secret) >= {least}") for kind, (pattern, least) in SHAPES.items()]
+    entire = "array(struct(length(found[place]) AS start, length(secret) AS secret_start, 0 AS end))"
+    found = [
+        _spans(kind, pattern, f"if(length(secret) >= {least}, {entire}, array())")
+        for kind, (pattern, least) in SHAPES.items()
+    ]
     if thresholds:
         by_stratum = f"map({', '.join(f'{literal(stratum)}, {step}' for stratum, step in thresholds.items())})"
-        passes = let("grade", _grade("secret"), f"grade.step <= try_element_at({by_stratum}, grade.stratum)")
-        found.append(_spans(RANDOM, CANDIDATE, passes))
+        passes = f"grade.step <= try_element_at({by_stratum}, grade.stratum)"
+        parts = _parts("secret", f"if(length(part) < {MIN_TOKEN_CHARS}, false, {let('grade', _grade('part'), passes)})")
+        found.append(_spans(RANDOM, CANDIDATE, f"if({let('grade', _grade('secret'), passes)}, {entire}, {parts})"))
     rank = f"array_position(array({', '.join(map(literal, KINDS))}), span.kind)"
     ordered = f"sort_array(transform(concat({', '.join(found)}), span -> struct(span.start, {rank}, span))).span"
-    # The known shapes that a token is the secret of stand just before it.
-    covered = f"exists(sequence(1, {len(SHAPES)}), back -> coalesce(get(spans, place - back).end, 0) >= span.end)"
-    distinct = let("spans", ordered, f"filter(spans, (span, place) -> span.kind != '{RANDOM}' OR NOT {covered})")
+    # The known shapes that a token is the secret of are the last ones to start before it.
+    is_known = f"span.kind != '{RANDOM}'"
+    covered = f"exists(sequence(1, {len(SHAPES)}), back -> (get(known, passed[place] - back).end >= span.end) IS TRUE)"
+    passed = running_sums(f"transform(spans, span -> int({is_known}))")
+    uncovered = let("passed", passed, f"filter(spans, (span, place) -> {is_known} OR NOT {covered})")
+    distinct = let("spans", ordered, let("known", f"filter(spans, span -> {is_known})", uncovered))
     return derive(documents, secrets=let("whole", TEXT, distinct))
 
 
@@ -62,7 +74,9 @@ def random_thresholds(documents: DataFrame, false_discovery_rate: float) -> Mapp
     thus tighten the threshold for more of their like, and leave that for long base64 keys alone.
     There is one entry for each encoding and power of two at most.
     """
-    tokens = documents.selectExpr(f"explode(regexp_extract_all({TEXT}, {literal(CANDIDATE)}, 1)) AS token")
+    runs = documents.selectExpr(f"explode(regexp_extract_all({TEXT}, {literal(CANDIDATE)}, 1)) AS run")
+    parts = f"filter(split(run, '{PART_BREAK}'), part -> length(part) >= {MIN_TOKEN_CHARS} AND part != run)"
+    tokens = runs.selectExpr(f"explode(array_append({parts}, run)) AS token")
     counts = tokens.selectExpr(f"inline(array({_grade('token')}))").groupBy("stratum", "step").count()
     share = "sum(count) OVER (PARTITION BY stratum ORDER BY step) / sum(count) OVER (PARTITION BY stratum)"
     chance = lower_tail(f"(step / {STEPS_PER_UNIT})")
@@ -84,22 +98,32 @@ def redact(scanned: DataFrame, marker: str = MARKER) -> DataFrame:
 
 def _grade(token: str) -> str:
     """The ``stratum`` that a token is compared within, and the ``step`` of its score."""
-    score = f"least(greatest({text_score('battery', f'length({token})')}, -{MAX_SCORE}), {MAX_SCORE})"
+    score = f"least(greatest({text_score('battery', token)}, -{MAX_SCORE}), {MAX_SCORE})"
     stratum = f"concat(battery.encoding, ':', int(log2(length({token}) + 0.5D)))"
     graded = f"named_struct('stratum', {stratum}, 'step', int(ceil({score} * {STEPS_PER_UNIT})))"
     return let("battery", examine(token), graded)
 
 
-def _spans(kind: str, pattern: str, condition: str) -> str:
-    """Spans of the pattern's matches in ``whole`` whose group, as ``secret``, meets the condition. Matches are ASCII.
+def _parts(run: str, condition: str) -> str:
+    """Where, counting back from the end of ``run``, each ``part`` of it lies that meets the condition."""
+    start = f"length({run}) + 1 - reached[number] + length(part)"
+    cut = f"struct({start} AS start, {start} AS secret_start, {start} - length(part) AS end)"
+    chosen = f"array_compact(transform(parts, (part, number) -> if({condition}, {cut}, NULL)))"
+    located = let("reached", running_sums("transform(parts, part -> length(part) + 1)"), chosen)
+    return let("parts", f"split({run}, '{PART_BREAK}')", f"if(size(parts) = 1, array(), {located})")
 
-    Spark gives no positions of matches, so they are added up from the matches and the gaps between them.
+
+def _spans(kind: str, pattern: str, cuts: str) -> str:
+    """Spans in the pattern's matches in ``whole``, which are ASCII. ``cuts`` places them, back from a match's end.
+
+    It sees the match as ``found[place]`` and its group as ``secret``. Spark gives no positions of
+    matches, so they are added up from the matches and the gaps between them.
     """
     regex = literal(pattern)
-    span = f"""if({condition}, named_struct(
-        'kind', '{kind}', 'start', ends[place] - length(found[place]), 'end', ends[place],
-        'byte_start', byte_ends[place] - length(secret), 'byte_end', byte_ends[place]), NULL)"""
-    spans = f"array_compact(transform(regexp_extract_all(whole, {regex}, 1), (secret, place) -> {span}))"
+    span = f"""named_struct('kind', '{kind}', 'start', ends[place] - cut.start, 'end', ends[place] - cut.end,
+        'byte_start', byte_ends[place] - cut.secret_start, 'byte_end', byte_ends[place] - cut.end)"""
+    of_match = f"transform({cuts}, cut -> {span})"
+    spans = f"flatten(transform(regexp_extract_all(whole, {regex}, 1), (secret, place) -> {of_match}))"
     for name, measure in (("ends", "length"), ("byte_ends", "octet_length")):
         spans = let(name, running_sums(f"transform(stretches, stretch -> {measure}(stretch))"), spans)
     located = let("stretches", f"zip_with(split(whole, {regex}), found, (gap, hit) -> gap || hit)", spans)
