@@ -49,20 +49,24 @@ class LanguageModel(NamedTuple):
 
 
 def fit_languages(
-    labelled: DataFrame, centroids_per_language: int = CENTROIDS_PER_LANGUAGE, max_examples: int = MAX_EXAMPLES
+    labelled: DataFrame,
+    centroids_per_language: int = CENTROIDS_PER_LANGUAGE,
+    max_examples: int = MAX_EXAMPLES,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_examples`` rows, shared evenly among the languages.
 
     The sample follows a hash of the text, so it does not depend on the order of rows and counts a
     repeated text once. Rows without a language or a letter are ignored. Each language is clustered by
     a task of its own, and only the weights of the features and the centroids are collected.
-    More than `MAX_LANGUAGES` different labels raise an error, since the model is broadcast.
+    The model is broadcast, at 256 kB a centroid, so more than ``max_languages`` different labels raise an error.
     """
     spark = labelled.sparkSession
     letters = once_per_worker(spark, _letter_table)
     counted = for_each("text", lambda text: _ngram_counts(text, letters()), "features array<int>, counts array<int>")
     with scratch(spark) as keep:
-        sample = keep(_sample(labelled, max_examples).withColumn("text", counted).select("lang", "draw", "text.*"))
+        drawn = _sample(labelled, max_examples, max_languages)
+        sample = keep(drawn.withColumn("text", counted).select("lang", "draw", "text.*"))
         idf = _inverse_frequencies(sample)
 
         def fit_one(examples: pa.Table) -> pa.Table:
@@ -107,14 +111,14 @@ def identify_languages(documents: DataFrame, model: LanguageModel, tolerance: fl
     return unboxed(judged, lang_pred="verdict.lang", score="verdict.score", rejected="verdict.rejected")
 
 
-def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
+def _sample(labelled: DataFrame, max_examples: int, max_languages: int) -> DataFrame:
     """Per language, the distinct texts with the smallest hashes. A filter on the hash keeps the shuffle small."""
     usable = labelled.selectExpr("string(lang) AS lang", f"{TEXT} AS text").where(
         f"lang IS NOT NULL AND text RLIKE {literal(r'\p{L}')}"
     )
     drawn = derive(usable, draw="shiftrightunsigned(xxhash64(text), 11) / pow(2, 53)")
     sizes = drawn.groupBy("lang").agg(*named(texts="approx_count_distinct(draw)"))
-    texts = dict(collect_bounded(sizes, MAX_LANGUAGES, "languages"))
+    texts = dict(collect_bounded(sizes, max_languages, "languages"))
     each = max(1, max_examples // max(1, len(texts)))
     rates = ", ".join(f"{literal(name)}, {literal((1.2 * each + 20) / count)}" for name, count in texts.items())
     thinned = drawn.where(f"draw < map({rates})[lang]" if rates else "false").dropDuplicates(["lang", "draw"])

@@ -1,4 +1,6 @@
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -30,6 +32,52 @@ def test_unseen_texts_get_their_language_in_either_script(spark, model):
     assert all(row["lang_pred"] == row["lang"] and not row["rejected"] and 0 < row["score"] <= 1 for row in rows)
 
 
+def plain_counts(text: str) -> Counter:
+    """The hashed n-grams of one to four characters, with a space around each run of letters."""
+    spaced = f" {' '.join(''.join(c.lower() if c.isalpha() else ' ' for c in text).split())} "
+    counts = Counter()
+    for gram in (spaced[start : start + n] for n in range(1, 5) for start in range(len(spaced) - n + 1)):
+        hashed = sum(ord(c) * 2654435761 ** (len(gram) - place) for place, c in enumerate(gram)) % 2**32
+        counts[hashed >> 16] += gram != " "
+    return +counts
+
+
+def unit(weights: dict) -> dict:
+    norm = math.hypot(*weights.values())
+    return {feature: weight / norm for feature, weight in weights.items()}
+
+
+@pytest.mark.parametrize("centroids_per_language", [1, 4])
+def test_weights_centroids_and_cosines_equal_plain_tf_idf(spark, centroids_per_language):
+    examples = labelled_rows(range(150))
+    fitted = fit_languages(samples.frame(spark, examples, SCHEMA), centroids_per_language)
+    frequency = Counter(feature for _, text, _ in examples for feature in plain_counts(text))
+
+    def vector(text: str) -> dict:
+        counts = plain_counts(text).items()
+        return unit({one: (1 + math.log(n)) * (1 + math.log(151 / (1 + frequency[one]))) for one, n in counts})
+
+    def cosine(weights: dict, centroid) -> float:
+        return sum(weight * centroid[feature] for feature, weight in weights.items())
+
+    # Settled clusters have as their centroid the mean direction of the examples that are nearest to it.
+    sums = [Counter() for _ in fitted.languages]
+    for _, text, lang in examples:
+        weights, own = vector(text), [place for place, name in enumerate(fitted.languages) if name == lang]
+        sums[max(own, key=lambda place: cosine(weights, fitted.centroids[:, place]))].update(weights)
+    centroids = [(Counter(unit(total)), lang) for total, lang in zip(sums, fitted.languages)]
+
+    asked = [*labelled_rows(range(1000, 1030)), (1, "KA-lo, 42 brz! ко", None)]
+    for row in rows_of(identify_languages(samples.frame(spark, asked, SCHEMA), fitted)):
+        score, lang = max((cosine(vector(row["text"]), centroid), lang) for centroid, lang in centroids)
+        assert (row["lang_pred"], row["score"]) == (lang, pytest.approx(score, abs=1e-4))
+
+
+def test_the_bound_on_languages_can_be_set(spark):
+    with pytest.raises(ValueError, match="more than 1 languages"):
+        fit_languages(samples.frame(spark, labelled_rows(range(6)), SCHEMA), max_languages=1)
+
+
 def test_an_unknown_language_is_rejected(spark, model):
     foreign = samples.prose(1, 80, "αλ φα βη τα γμ δε")
     (row,) = rows_of(identify_languages(samples.frame(spark, [(1, foreign)]), model))
