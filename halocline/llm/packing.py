@@ -52,7 +52,10 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, pool_piece
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``length``, its ``ids`` end to end, and each piece's document and offset."""
+    """One row per ``sequence_id``: its ``length``, its ``ids`` end to end, and each piece's document and offset.
+
+    A null ``doc_id`` is listed as null, and repeated pieces stay apart by their offsets. No pieces give no rows.
+    """
     parts = packed.groupBy("sequence_id").agg(
         *named(length="sum(length)", parts="sort_array(collect_list(struct(offset, doc_id, ids)))")
     )

@@ -62,13 +62,19 @@ def resemblance(one: str, other: str) -> str:
 
 
 def merge_groups(sketched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The merged ``sketch`` of each group, as one row per ``hash``, so that a group can be of any size."""
+    """The merged ``sketch`` of each group, as one row per ``hash``, so that a group can be of any size.
+
+    Null is a group like any other, repeated rows add nothing, and a group without hashes has no row.
+    """
     grouped = boxed(sketched.selectExpr(*map(quoted, by), "sketch"), hash="explode(sketch)")
     return unboxed(grouped, hash="hash").drop("sketch").distinct()
 
 
 def contained_in(sketched: DataFrame, collection: DataFrame) -> DataFrame:
-    """Per ``doc_id``, the ``containment`` of its sketch in the merged sketches of a collection; null if it is empty."""
+    """Per ``doc_id``, the ``containment`` of its sketch in the merged sketches of a collection; null if it is empty.
+
+    Rows that share an id, null included, are measured together as one document.
+    """
     hashes = sketched.selectExpr("doc_id", "explode_outer(sketch) AS hash")
     marked = salted_join(hashes, derive(merge_groups(collection), known="true"), ["hash"], "doc_id", "left")
     return marked.groupBy("doc_id").agg(*named(containment="try_divide(count(known), count(hash))"))

@@ -1,10 +1,12 @@
+import math
 import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from halocline.llm import jobs
-from halocline.llm.decision_list import describe, first_match, learn_rules
+from halocline.llm.decision_list import Condition, _grow, describe, first_match, learn_rules
 from halocline.llm.quality import apply_quality_rules, fit_quality_rules, text_statistics
 from halocline.runtime import materialize
 from tests.llm import samples
@@ -86,3 +88,21 @@ def test_verdicts_on_the_sample(spark, small_dir):
     for document in read_rows(small_dir, "documents"):
         assert plain_counts(document["text"]).items() <= verdicts.pop(document["doc_id"]).items()
     assert not verdicts
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_each_grown_condition_has_the_greatest_gain_of_all_cuts(seed):
+    chance = np.random.default_rng(seed)
+    table = {name: chance.integers(0, 9, 60) * scale for name, scale in {"a": 1.0, "b": 0.25, "c": -3.0}.items()}
+    is_target = (table["a"] > 3) & (table["b"] < 1.5) ^ (chance.random(60) < 0.15)
+
+    def gain(before: np.ndarray, condition: Condition) -> float:
+        hits = is_target[before & condition.holds(table)]
+        return hits.sum() * math.log2(hits.mean() / is_target[before].mean()) if hits.any() else 0.0
+
+    cuts = [Condition(name, above, value) for name in table for value in table[name] for above in (True, False)]
+    rule, rows = _grow(table, is_target, np.ones(60, bool)), np.ones(60, bool)
+    assert rule
+    for condition in rule:
+        assert gain(rows, condition) == pytest.approx(max(gain(rows, cut) for cut in cuts))
+        rows = rows & condition.holds(table)
