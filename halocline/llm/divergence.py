@@ -9,7 +9,7 @@ product of the term matrix's transpose and itself holds all these tables at once
 blocks of terms and bands of sources, so neither a term's pairs of sources nor its absences ever become rows.
 """
 
-import string
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halocline.functions.sql import literal, named
+from halocline.functions.sql import named
 from halocline.llm.frames import TEXT
 from halocline.operators.columns import derive, stack
 from halocline.operators.skew import salted_join
@@ -27,6 +27,10 @@ from halocline.runtime import materialize
 
 # A term is a run of the letters A-Z and a-z, and of any characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# For each byte of UTF-8: its lower case if it can be part of a term, and else a space.
+_TERM_BYTES = bytes(code if re.match(TERM, chr(code)) else ord(" ") for code in range(256)).lower()
+_TEXT_BYTES_AT_A_TIME = 8 << 20
+
 SCALE = 1_000_000_000
 GROUP = ["lang", "source"]
 
@@ -59,16 +63,10 @@ def audit_sources(documents: DataFrame, min_documents: int = 3, top_terms: int =
 
 def count_terms(labelled: DataFrame, min_documents: int) -> DataFrame:
     """The ``count`` of each ``term`` in each group that has it, for the vocabulary. Only A-Z are lower-cased."""
-    lowered = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    terms = labelled.selectExpr(*GROUP, f"regexp_extract_all({lowered}, {literal(TERM)}, 0) AS terms")
-    # A document lists its terms, and then each of them once more, so one aggregation yields both counts.
-    listed = terms.selectExpr(*GROUP, "size(terms) AS length", "concat(terms, array_distinct(terms)) AS terms")
-    counts = (
-        listed.selectExpr(*GROUP, "length", "posexplode_outer(terms) AS (place, term)")
-        .where("term IS NOT NULL")
-        .groupBy(*GROUP, "term")
-        .agg(*named(count="count_if(place < length)", documents="count_if(place >= length)"))
+    counted = labelled.select(*GROUP, "text").mapInArrow(
+        _count_batches, "lang string, source string, term string, count long, documents long"
     )
+    counts = counted.groupBy(*GROUP, "term").agg(*named(count="sum(count)", documents="sum(documents)"))
     spread = derive(counts, documents="sum(documents) OVER (PARTITION BY lang, term)")
     return spread.where(f"documents >= {min_documents:d}").drop("documents")
 
@@ -107,6 +105,36 @@ def joint_tables(columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield used[own], used[other], joint[own, other].astype(np.int64)
 
 
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        stretches = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _TEXT_BYTES_AT_A_TIME
+        for start, length in zip(*np.unique(stretches, return_index=True, return_counts=True)[1:]):
+            yield _count_stretch(batch.slice(start, length))
+
+
+def _count_stretch(documents: pa.RecordBatch) -> pa.RecordBatch:
+    """Per group and term, the occurrences and the documents. One sort of (group, term, document) yields both."""
+    spaced = pa.array([text.translate(_TERM_BYTES) for text in documents["text"].cast(pa.large_binary()).to_pylist()])
+    lists = pc.ascii_split_whitespace(spaced.view(pa.string()))
+    terms, rows = lists.flatten().dictionary_encode(), lists.value_parent_indices().to_numpy()
+    lang, source = (documents[name].dictionary_encode().indices.to_numpy().astype(np.int64) for name in GROUP)
+    _, examples, groups = np.unique(lang * len(documents) + source, return_index=True, return_inverse=True)
+
+    uses = np.sort((groups[rows] * len(terms.dictionary) + terms.indices.to_numpy()) * len(documents) + rows)
+    cells = uses // len(documents)
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    group, term = np.divmod(cells[starts], len(terms.dictionary))
+    counted = pa.record_batch(
+        {
+            **{name: documents[name].take(examples[group]) for name in GROUP},
+            "term": terms.dictionary.take(term),
+            "count": np.diff(starts, append=len(uses)),
+            "documents": np.add.reduceat(np.diff(uses, prepend=-1) > 0, starts, dtype=np.int64),
+        }
+    )
+    return counted.filter(pc.not_equal(counted["term"], ""))
+
+
 def _with_totals(groups: DataFrame, counts: DataFrame) -> DataFrame:
     """Each group with its ``total`` of counts, and its language's ``lang_total``, ``vocabulary`` and ``sources``."""
     entries = stack([counts.selectExpr(*GROUP, "count", "leads"), derive(groups, count="0L")])
