@@ -14,7 +14,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halocline.runtime import parallelism, shared_folder
+from halocline.runtime import concurrently, parallelism, shared_folder
 
 MAX_BINS = 64
 
@@ -25,6 +25,10 @@ ROWS_PER_TASK = 40_000
 _HUGE = "1e300D"
 
 
+class NoExamplesError(ValueError):
+    """There is nothing to train on."""
+
+
 @dataclass(frozen=True)
 class Boosting:
     """How to boost: for ``rounds`` at most, and until ``patience`` rounds have brought no lower validation error."""
@@ -36,10 +40,11 @@ class Boosting:
 
 
 class Boosted(NamedTuple):
-    """The ``trees`` up to the best round, and the root mean squared errors after each round that was fitted."""
+    """The ``trees`` up to the best round, all that were ``fitted`` on ``training``, and the RMSE after each round."""
 
     trees: GBTRegressionModel
-    training_errors: list[float]
+    fitted: GBTRegressionModel
+    training: DataFrame
     validation_errors: list[float]
 
     @property
@@ -48,7 +53,11 @@ class Boosted(NamedTuple):
 
     @property
     def last_round(self) -> int:
-        return len(self.training_errors)
+        return self.fitted.getNumTrees
+
+    def training_errors(self) -> list[float]:
+        """This scores every round on all training examples, which only a trace of the rounds needs."""
+        return _errors(self.fitted, self.training)
 
 
 def with_feature_vector(frame: DataFrame, features: list[str]) -> DataFrame:
@@ -60,11 +69,14 @@ def with_feature_vector(frame: DataFrame, features: list[str]) -> DataFrame:
 def boost(training: DataFrame, validation: DataFrame, features: list[str], target: str, boosting: Boosting) -> Boosted:
     """Fit on all training examples. Without validation examples, every round is fitted and kept."""
     spark = training.sparkSession
-    training, validation = (_prepared(part, features, target) for part in (training, validation))
+    shared_folder(spark)
+    training, validation = concurrently(spark, lambda part: _prepared(part, features, target), [training, validation])
+    if training is None:
+        raise NoExamplesError("There are no examples to train on.")
     learner = GBTRegressor(maxDepth=boosting.depth, stepSize=boosting.step, maxBins=MAX_BINS, seed=1)
-    if validation.isEmpty():
+    if validation is None:
         model = learner.setMaxIter(boosting.rounds).fit(training)
-        return Boosted(model, _errors(model, training), [])
+        return Boosted(model, model, training, [])
 
     rounds, unexplained, best = [], training, 1
     while len(rounds) < (last := min(boosting.rounds, best + boosting.patience)):
@@ -74,14 +86,14 @@ def boost(training: DataFrame, validation: DataFrame, features: list[str], targe
         errors = _errors(model, validation)
         best = errors.index(min(errors)) + 1
         unexplained = model.transform(training).selectExpr("features", "label - prediction AS label")
-    return Boosted(_ensemble(spark, rounds[:best]), _errors(model, training), errors)
+    return Boosted(_ensemble(spark, rounds[:best]), model, training, errors)
 
 
-def _prepared(examples: DataFrame, features: list[str], target: str) -> DataFrame:
-    """Examples in a fixed order. Hundreds of jobs follow, and each would otherwise carry the whole query plan."""
-    spark = examples.sparkSession
-    shared_folder(spark)
-    tasks = min(parallelism(spark), 1 + examples.count() // ROWS_PER_TASK)
+def _prepared(examples: DataFrame, features: list[str], target: str) -> DataFrame | None:
+    """Examples in a fixed order, if there are any. Hundreds of jobs follow, and none should carry their query plan."""
+    if not (count := examples.count()):
+        return None
+    tasks = min(parallelism(examples.sparkSession), 1 + count // ROWS_PER_TASK)
     values = [F.expr(value) for value in (target, *features)]
     ordered = examples.repartition(tasks, *values).sortWithinPartitions(*values)
     return with_feature_vector(ordered, features).selectExpr("features", f"{target} AS label").checkpoint()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from halocline.functions.missing import is_finite
 from halocline.functions.sql import literal, named
-from halocline.operators.boosting import Boosted, Boosting, boost, with_feature_vector
+from halocline.operators.boosting import Boosted, Boosting, NoExamplesError, boost, with_feature_vector
 from halocline.operators.columns import derive
 from halocline.operators.proximity import within_radius
 from halocline.operators.skew import salted_join
@@ -45,10 +45,6 @@ DEPTH_LAYER = "CASE WHEN pressure < 200 THEN 'surface' WHEN pressure < 1000 THEN
 _CAN_BE_LEARNED = is_finite("target_temperature")
 
 
-class NoExamplesError(ValueError):
-    """The tables hold nothing to train on."""
-
-
 @dataclass(frozen=True)
 class TemperatureModel:
     """Fitted trees, and the ordered columns that they were fitted on."""
@@ -60,9 +56,10 @@ class TemperatureModel:
     def train(cls, training: DataFrame, boosting: Boosting = Boosting()) -> "TemperatureModel":
         """Fit on the given examples, setting some of their profiles aside to decide when to stop."""
         validates = f"{profile_draw('validation')} < {VALIDATION_SHARE}D"
-        if training.where(f"NOT {validates}").isEmpty():
-            validates = "false"
-        boosted, columns = fit(training.where(f"NOT {validates}"), training.where(validates), boosting)
+        try:
+            boosted, columns = fit(training.where(f"NOT {validates}"), training.where(validates), boosting)
+        except NoExamplesError:
+            boosted, columns = fit(training, training.limit(0), boosting)
         return cls(boosted.trees, columns)
 
     @classmethod
@@ -84,8 +81,6 @@ class TemperatureModel:
 def fit(training: DataFrame, validation: DataFrame, boosting: Boosting) -> tuple[Boosted, ModelColumns]:
     """Boost on all ``training`` examples, up to the round that suits the ``validation`` examples best."""
     training, validation = training.where(_CAN_BE_LEARNED), validation.where(_CAN_BE_LEARNED)
-    if training.isEmpty():
-        raise NoExamplesError("There are no examples to train the temperature model on.")
     columns = ModelColumns.of(training)
     boosted = boost(training, validation, columns.expressions, "target_temperature", boosting)
     log.info("Boosting stopped after round %d, and round %d is the best", boosted.last_round, boosted.best_round)
@@ -139,7 +134,7 @@ def temperature_model_rounds(
         boosted, _ = fit(training, validation, Boosting(max_rounds, patience))
         rows = [
             (number, train_rows, validation_rows, baseline, *errors, number == boosted.best_round)
-            for number, errors in enumerate(zip(boosted.training_errors, boosted.validation_errors), 1)
+            for number, errors in enumerate(zip(boosted.training_errors(), boosted.validation_errors), 1)
         ]
     schema = """round_number int, train_rows bigint, validation_rows bigint, baseline_rmse double,
         train_rmse double, validation_rmse double, is_best boolean"""
