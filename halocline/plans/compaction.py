@@ -4,10 +4,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halocline.plans.upsert import in_key_order
 from halocline.runtime import concurrently, small_frame
 from halocline.schema import TABLE_KEYS
 from halocline.sources.storage import StoragePath
-from halocline.sources.warehouse import Replace, TableFiles, Warehouse, in_key_order
+from halocline.sources.warehouse import Replace, TableFiles, Warehouse
 
 MAX_FOLDERS = 32
 

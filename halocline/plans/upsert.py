@@ -1,15 +1,25 @@
-"""Merging rows into a keyed table at a cost that follows the batch, not the table."""
+"""Merging rows into a keyed table at a cost that follows the batch, not the table.
+
+A scan of the key columns finds the files that hold the batch's keys, and only those are written again.
+Rows are written in key order, so that a key lies in few files and Parquet's statistics lead to them.
+"""
 
 from collections.abc import Collection, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halocline.operators.columns import with_optional
+from halocline.functions.sql import is_one_of, quoted
+from halocline.operators.columns import stack, with_optional
 from halocline.operators.merge import Cells, merge_rows
 from halocline.operators.versions import current_rows
+from halocline.runtime import will_broadcast
 from halocline.schema import TABLE_KEYS, VERSIONED_TABLES, key_schema
-from halocline.sources.warehouse import Change, Replace, Rewrite, Warehouse, in_key_order, replace_rows
+from halocline.sources.warehouse import FILE_URL, Change, Replace, Rewrite, Warehouse
+
+# Up to this many leading key values are named in a scan's filter, where Parquet's statistics can use them.
+MAX_PUSHED_VALUES = 2_000
 
 
 def holds_old_versions(warehouse: Warehouse, table: str) -> bool:
@@ -31,10 +41,10 @@ def upsert(
 ) -> Change:
     """The change that merges ``incoming`` into the current rows of a stored table, which is created if need be.
 
-    ``touched`` holds the floats, or floats and cycles, that ``incoming`` has rows for. Only the files with
-    such rows are written again, so a batch of new keys rewrites none. Old versions go when their file is
-    rewritten; the others are left to maintenance. A new key of a versioned table gets a ``row_id`` above
-    all stored ones. ``cells`` holds further columns of ``incoming``. For the other arguments see `merge_rows`.
+    ``touched`` holds the floats, or floats and cycles, that ``incoming`` has rows for; if all are new, no
+    file is rewritten. Old versions go when their file is, and the others are left to maintenance. A new key
+    of a versioned table gets a ``row_id`` above all stored ones. ``cells`` holds further columns of
+    ``incoming``. For the other arguments see `merge_rows`.
     """
     key = TABLE_KEYS[table]
     stored = warehouse.read(table, if_absent=key_schema(table))
@@ -50,9 +60,48 @@ def upsert(
 
     if not warehouse.has(table):
         return Replace(table, in_key_order(merged(stored), key), key)
-    stale = warehouse.files_holding(table, touched)
+    stale = files_holding(warehouse, table, touched)
     old = warehouse.read_files(table, stale)
     if holds_old_versions(warehouse, table):
         old = current_rows(old, key)
     concerned = old.join(touched, touched.columns, "left_semi")
-    return Rewrite(table, replace_rows(old, touched, in_key_order(merged(concerned), key)), stale)
+    return Rewrite(table, _replace_rows(old, touched, in_key_order(merged(concerned), key)), stale)
+
+
+def update(warehouse: Warehouse, table: str, rows: DataFrame, touched: DataFrame) -> Change:
+    """The change that puts ``rows`` in place of the stored rows that match a row of ``touched``."""
+    rows = in_key_order(rows, touched.columns)
+    if not warehouse.has(table):
+        return Replace(table, rows)
+    stale = files_holding(warehouse, table, touched)
+    return Rewrite(table, _replace_rows(warehouse.read_files(table, stale), touched, rows), stale)
+
+
+def read_matching(warehouse: Warehouse, table: str, keys: DataFrame) -> DataFrame:
+    """The stored rows that match a row of ``keys``."""
+    return _near(warehouse.read(table), keys).join(keys, keys.columns, "left_semi")
+
+
+def files_holding(warehouse: Warehouse, table: str, keys: DataFrame) -> list[str]:
+    """The files with a row that matches one of ``keys``."""
+    located = _near(warehouse.read(table), keys).select(*keys.columns, FILE_URL).join(keys, keys.columns, "left_semi")
+    return sorted(unquote(url) for (url,) in located.select("file_path").distinct().collect())
+
+
+def in_key_order(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Arrange rows so that each written file holds one narrow range of the key."""
+    return rows.repartitionByRange(*key).sortWithinPartitions(key)
+
+
+def _near(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Let the scan of a large table pass over the row groups that can hold none of a few ``keys``."""
+    if will_broadcast(stored):
+        return stored
+    leading = quoted(keys.columns[0])
+    values = [value for (value,) in keys.select(leading).distinct().limit(MAX_PUSHED_VALUES + 1).collect()]
+    return stored.where(is_one_of(leading, values)) if len(values) <= MAX_PUSHED_VALUES else stored
+
+
+def _replace_rows(stored: DataFrame, touched: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows that match no row of ``touched``, as they lie, and then ``rows``."""
+    return stack([stored.join(touched, touched.columns, "left_anti").selectExpr(*map(quoted, stored.columns)), rows])

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halocline.functions.sql import is_one_of, quoted
+from halocline.functions.sql import is_one_of
 from halocline.operators.columns import derive, stack
-from halocline.runtime import concurrently, new_folder, small_frame, will_broadcast
+from halocline.runtime import concurrently, new_folder, small_frame
 from halocline.sources.storage import StoragePath
 
 # RFC 4180 quoting, untrimmed text and microsecond UTC times, so that other tools read the same values.
@@ -38,16 +38,13 @@ CSV_OPTIONS = {
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
 COMMITS = "_commits"
+FILE_URL = "_metadata.file_path"
 
 # An update rewrites whole files, so this bounds what one changed key can cost.
 ROWS_PER_FILE = 2_000_000
 
-# Up to this many leading key values are named in a scan's filter, where Parquet's statistics can use them.
-MAX_PUSHED_VALUES = 2_000
-
 # When a row was appended, in microseconds. It is stored beside the table's columns, and only streams read it.
 _APPENDED_AT = "__appended_at"
-_FILE = "_metadata.file_path"
 _PLAIN_SUFFIX = ".parquet"
 
 
@@ -75,25 +72,16 @@ class Append:
     folders_by: str | None = None
 
 
-@dataclass(frozen=True)
-class Update:
-    """Put ``rows`` in place of the stored rows that match a row of ``touched``, rewriting only their files."""
-
-    table: str
-    rows: DataFrame
-    touched: DataFrame
-
-
 @dataclass(frozen=True)
 class Rewrite:
-    """Put ``rows`` in place of everything in the ``stale`` files of a table; see `Warehouse.files_holding`."""
+    """Put ``rows`` in place of everything in the ``stale`` files of a table; see `halocline.plans.upsert`."""
 
     table: str
     rows: DataFrame
     stale: list[str]
 
 
-Change = Replace | Append | Update | Rewrite
+Change = Replace | Append | Rewrite
 
 
 @dataclass(frozen=True)
@@ -187,16 +175,7 @@ class Warehouse:
             schema.add(_APPENDED_AT, "long")
         options = {"recursiveFileLookup": bool(files.folders_by), **_FORMAT_OPTIONS[files.format]}
         rows = self.spark.read.load(paths, files.format, schema, **options)
-        return rows.where(f"NOT {is_one_of(_FILE, files.retired)}") if files.retired else rows
-
-    def read_matching(self, table: str, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of ``keys``. In a large table, row groups that cannot hold any are passed over."""
-        return self._near(table, keys).join(keys, keys.columns, "left_semi")
-
-    def files_holding(self, table: str, keys: DataFrame) -> list[str]:
-        """The files with a row that matches one of ``keys``. Only key columns are read to find them."""
-        located = self._near(table, keys).select(*keys.columns, _FILE).join(keys, keys.columns, "left_semi")
-        return sorted(unquote(url) for (url,) in located.select("file_path").distinct().collect())
+        return rows.where(f"NOT {is_one_of(FILE_URL, files.retired)}") if files.retired else rows
 
     def read_appended(self, table: str, after: int) -> DataFrame:
         """The rows beyond a table's first part that came later than an earlier `TableFiles.appended_at`."""
@@ -252,12 +231,6 @@ class Warehouse:
                 now = max(time.time_ns() // 1000, files.appended_at + 1)
                 stamped = derive(rows, **{_APPENDED_AT: f"{now}L"})
                 return self._with_part(table, replace(files, key=[], appended_at=now), stamped, folders_by)
-            case Update(table, rows, touched) if not self.has(table):
-                return self.write(Replace(table, in_key_order(rows, touched.columns)))
-            case Update(table, rows, touched):
-                stale = self.files_holding(table, touched)
-                updated = replace_rows(self.read_files(table, stale), touched, in_key_order(rows, touched.columns))
-                return self.write(Rewrite(table, updated, stale))
             case Rewrite(table, rows, stale):
                 return self._with_part(table, self._retire(table, stale), rows)
 
@@ -287,13 +260,6 @@ class Warehouse:
             beyond *= 2
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda n: not self._commit_file(n).exists())
 
-    def _near(self, table: str, keys: DataFrame) -> DataFrame:
-        rows, leading = self.read(table), quoted(keys.columns[0])
-        if will_broadcast(rows):
-            return rows
-        values = [value for (value,) in keys.select(leading).distinct().limit(MAX_PUSHED_VALUES + 1).collect()]
-        return rows.where(is_one_of(leading, values)) if len(values) <= MAX_PUSHED_VALUES else rows
-
     def _retire(self, table: str, stale: list[str]) -> TableFiles:
         """The table without its ``stale`` files, and without the folders that have no others."""
         urls = [StoragePath(self.spark, path).url() for path in stale]
@@ -323,15 +289,5 @@ class Warehouse:
         return f"{self._plain_folder}/{table}{_PLAIN_SUFFIX}"
 
 
-def in_key_order(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Arrange rows so that each written file holds one narrow range of the key."""
-    return rows.repartitionByRange(*key).sortWithinPartitions(key)
-
-
-def replace_rows(stored: DataFrame, touched: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored rows that match no row of ``touched``, as they lie, and then ``rows``."""
-    return stack([stored.join(touched, touched.columns, "left_anti").selectExpr(*map(quoted, stored.columns)), rows])
-
-
 def _lies_in(url: str, part: str) -> bool:
     return f"{unquote(url)}/".startswith(f"{part}/")

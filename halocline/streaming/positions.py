@@ -6,8 +6,9 @@ from halocline.functions.sql import named
 from halocline.functions.time import time_of
 from halocline.operators.columns import derive, stack, with_optional
 from halocline.plans.maps import IS_TRACK_POINT
+from halocline.plans.upsert import read_matching, update
 from halocline.schema import FLOAT_KEY, USUAL_COLUMNS
-from halocline.sources.warehouse import TableFiles, Update, Warehouse
+from halocline.sources.warehouse import TableFiles, Warehouse
 from halocline.streaming.runner import TableStream
 
 POSITIONS = "last_known_positions"
@@ -45,5 +46,5 @@ def _combine(stretches: DataFrame) -> DataFrame:
 def _update(warehouse: Warehouse, arrived: DataFrame) -> dict[str, TableFiles]:
     floats = arrived.select(FLOAT_KEY)
     if warehouse.has(POSITIONS):
-        arrived = _combine(stack([warehouse.read_matching(POSITIONS, floats), arrived]))
-    return warehouse.stage(Update(POSITIONS, arrived, floats))
+        arrived = _combine(stack([read_matching(warehouse, POSITIONS, floats), arrived]))
+    return warehouse.stage(update(warehouse, POSITIONS, arrived, floats))

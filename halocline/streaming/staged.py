@@ -7,9 +7,10 @@ from halocline.functions.text import clean
 from halocline.operators.columns import derive, stack, with_optional, without_nans
 from halocline.operators.skew import salted_join
 from halocline.plans.staged import HAS_FLOAT, HAS_PROFILE_KEY, KEYLESS_PROFILES, merge_levels, with_clean_float
+from halocline.plans.upsert import read_matching, update
 from halocline.runtime import scratch
 from halocline.schema import BOOKKEEPING_PREFIX, FLOAT_KEY, PROFILE_KEY, key_schema
-from halocline.sources.warehouse import Append, Change, Replace, TableFiles, Update, Warehouse
+from halocline.sources.warehouse import Append, Change, Replace, TableFiles, Warehouse
 from halocline.streaming.runner import TableStream, unseen
 
 KEYLESS_FLOATS = "keyless_floats"
@@ -94,9 +95,9 @@ def _merge_floats(warehouse: Warehouse, records: DataFrame) -> dict[str, TableFi
         **{name: f"if({is_newer}, {value}, {name})" for name, value in arriving.items()},
         **{_LAST_RECORD: f"greatest(latest.record_id, {_LAST_RECORD})", _INSERTED: is_inserted},
         last_updated=f"if({is_inserted}, least(earliest, last_updated), last_updated)",
-    )
+    ).drop("latest", "earliest", "was_stored")
     return warehouse.stage(
-        Update("float_meta", merged.drop("latest", "earliest", "was_stored"), per_float.select(FLOAT_KEY)),
+        update(warehouse, "float_meta", merged, per_float.select(FLOAT_KEY)),
         _append_once(warehouse, KEYLESS_FLOATS, records.where(f"NOT ({HAS_FLOAT})")),
     )
 
@@ -111,13 +112,13 @@ def _merge_levels(warehouse: Warehouse, records: DataFrame) -> dict[str, TableFi
     merged, touched = warehouse.including(staged), keyed.select(PROFILE_KEY).distinct()
 
     def per_profile(table: str, **figures: str) -> DataFrame:
-        return without_nans(merged.read_matching(table, touched)).groupBy(PROFILE_KEY).agg(*named(**figures))
+        return without_nans(read_matching(merged, table, touched)).groupBy(PROFILE_KEY).agg(*named(**figures))
 
     means = {f"mean_{name}": f"avg({name})" for name in ("temp", "psal", "nitrate")}
     figures = per_profile(MERGED_RECORDS, record_count="count(*)").join(
         per_profile("measurements", level_count="count(*)", max_pres="max(pres)", **means), PROFILE_KEY, "left"
     )
-    return staged | warehouse.stage(Update(PROFILE_FIGURES, figures.fillna(0, ["level_count"]), touched))
+    return staged | warehouse.stage(update(warehouse, PROFILE_FIGURES, figures.fillna(0, ["level_count"]), touched))
 
 
 def _sort_out_profiles(warehouse: Warehouse, rows: DataFrame) -> dict[str, TableFiles]:
@@ -130,7 +131,7 @@ def _sort_out_profiles(warehouse: Warehouse, rows: DataFrame) -> dict[str, Table
         .where("described_at IS NULL OR earliest < described_at")
         .selectExpr(*FLOAT_KEY, "earliest AS described_at")
     )
-    staged = warehouse.stage(Update(FLOAT_ARRIVALS, moved, moved.select(FLOAT_KEY)))
+    staged = warehouse.stage(update(warehouse, FLOAT_ARRIVALS, moved, moved.select(FLOAT_KEY)))
 
     open_cases = [rows.where("is_profile").drop("is_profile")]
     if warehouse.has(WAITING):
@@ -153,7 +154,7 @@ def _sort_out_profiles(warehouse: Warehouse, rows: DataFrame) -> dict[str, Table
         checked = keep(derive(derive(cases, status=status), ready_at=ready_at).drop("is_known", "described_at"))
         usable = checked.where("ready_at IS NOT NULL")
         return staged | warehouse.stage(
-            Update(USABLE, usable, usable.select("record_id")),
+            update(warehouse, USABLE, usable, usable.select("record_id")),
             Replace(WAITING, checked.where("status = 'waiting'")),
             _append_once(warehouse, REJECTED, checked.where("status = 'rejected'")),
         )

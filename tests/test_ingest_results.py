@@ -120,7 +120,7 @@ def test_a_retry_loads_fresh_copies_and_keeps_only_what_fails_again(spark, data_
 def test_archive_keeps_the_bytes_of_loaded_and_skipped_files(spark, load_dir):
     kept = [file for file in load_one_by_one(load_dir).report if file["status"] != "failed"]
     rows = [file | {"size": len(file["content"]), "sha256": sha256(file["content"]).hexdigest()} for file in kept]
-    assert_same_rows(ingest.ingest_archive(spark, load_dir), rows)
+    assert_same_rows(ingest.ingest_archive(spark, load_dir), [row | {"safe_to_clear": True} for row in rows])
 
 
 def test_from_scratch_tables_are_created_and_typed_by_their_first_file(spark, load_dir, tmp_path):

@@ -128,7 +128,7 @@ def test_report_holds_whole_stored_rows(spark, data_dir):
     report = rows_of(explore.warehouse_report(spark, data_dir))
     for table in STORED_TABLES:
         stored, shown = read_rows(data_dir, table), [row for row in report if row["table_name"] == table]
-        assert [(row["row_num"], row["table_rows"]) for row in shown] == [
+        assert sorted((row["row_num"], row["table_rows"]) for row in shown) == [
             (n + 1, len(stored)) for n in range(min(200, len(stored)))
         ]
         times = {name for row in stored for name, value in row.items() if isinstance(value, datetime)}

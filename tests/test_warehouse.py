@@ -7,11 +7,11 @@ import pytest
 
 from halocline.plans.compaction import compact, compact_tables
 from halocline.plans.maintenance import cluster_tables
-from halocline.plans.upsert import upsert
+from halocline.plans.upsert import read_matching, update, upsert
 from halocline.runtime import collect_bounded, scratch, shared_folder, small_frame
 from halocline.schema import PROFILE_KEY
 from halocline.sources.storage import StoragePath
-from halocline.sources.warehouse import Append, MissingTableError, Replace, Update, Warehouse
+from halocline.sources.warehouse import Append, MissingTableError, Replace, Warehouse
 
 
 def contents(warehouse: Warehouse, table: str) -> list[tuple]:
@@ -67,7 +67,7 @@ def test_an_update_rewrites_only_its_files_and_reads_as_a_plain_scan(spark, ware
     for key in (2, 9999, 2):
         expected[key] = f"version {warehouse.version}"
         row = small_frame(spark, [(key, expected[key])], "k int, v string")
-        warehouse = warehouse.commit(Update("t", row, row.select("k")))
+        warehouse = warehouse.commit(update(warehouse, "t", row, row.select("k")))
         assert contents(Warehouse(spark, str(warehouse.root)), "t") == sorted(expected.items())
         layouts.append(files_in_use(warehouse, "t"))
     assert len(layouts[0]) >= 10
@@ -75,7 +75,7 @@ def test_an_update_rewrites_only_its_files_and_reads_as_a_plain_scan(spark, ware
 
     warehouse.read("t").explain()
     assert not re.search("Join|Exchange|Union", capsys.readouterr().out)
-    warehouse.read_matching("t", row.select("k")).explain("formatted")
+    read_matching(warehouse, "t", row.select("k")).explain("formatted")
     assert re.search(r"PushedFilters: .*EqualTo\(k,2\)", capsys.readouterr().out)
 
     # No scan opens the replaced files, so spoiling them must not matter.
@@ -88,7 +88,7 @@ def test_an_update_rewrites_only_its_files_and_reads_as_a_plain_scan(spark, ware
 
 def test_a_folder_whose_files_are_all_replaced_is_forgotten(spark, warehouse):
     row = small_frame(spark, [(1, "new")], "k int, v string")
-    after = warehouse.commit(Update("t", row, row.select("k")))
+    after = warehouse.commit(update(warehouse, "t", row, row.select("k")))
     assert (after.files("t").retired, after.superseded()) == ([], warehouse.files("t").parts)
     assert contents(after, "t") == [(1, "new"), (2, "b"), (3, "c")]
 
