@@ -58,8 +58,9 @@ def extract_main_text(pages: DataFrame, stop_words: Iterable[str] = STOP_WORDS)
         "labels": _with_anchor("judged"),
     }
     text = f"array_join({_second_pass()}.text, ' ')"
+    # Like `let`, but Spark would work out the type of so many nested subscripts anew for every row.
     for name, value in reversed(steps.items()):
-        text = let(name, value, text)
+        text = f"concat_ws('', transform(array({value}), {name} -> {text}))"
     return unboxed(split, text=text)
 
 
