@@ -26,6 +26,7 @@ from halocline.runtime import concurrently, materialize, parallelism
 
 # A shard, and a block of queries, hold about this many components. A task needs some 60 bytes for each.
 BLOCK_COMPONENTS = 1 << 22
+MIN_SHARD_ROWS = 1000
 WAVE_GROWTH = 8
 
 _SCORES_AT_A_TIME = 1 << 22
@@ -56,6 +57,8 @@ def top_inner_products(
     (queries, query_count, query_width), (candidates, count, width) = concurrently(spark, _read, [queries, candidates])
     rows_per_block = max(1, block_components // max(query_width, width, 1))
     blocks, shards = (max(1, math.ceil(rows / rows_per_block)) for rows in (query_count, count))
+    at_once = math.ceil(spark.sparkContext.defaultParallelism / blocks)
+    shards = max(shards, min(at_once, count // MIN_SHARD_ROWS))
 
     def search(asking: DataFrame, first: int, last: int) -> DataFrame:
         left = derive(asking, block=_deal(blocks), shard=f"explode(sequence({first}L, {last}L))")
@@ -67,7 +70,7 @@ def top_inner_products(
         return left.cogroup(right).applyInArrow(partial(_search_tile, k=k), "query_id long, vec_id long, score long")
 
     best_of = partial(top_per_key, key=["query_id"], order=[F.desc("score"), "vec_id"], k=k, place="rank")
-    opening, *later = _waves(shards, math.ceil(parallelism(spark) / blocks))
+    opening, *later = _waves(shards, at_once)
     best = best_of(search(derive(queries, to_beat="CAST(NULL AS BIGINT)"), *opening))
     for wave in later:
         best = materialize(best)
