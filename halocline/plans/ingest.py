@@ -14,11 +14,11 @@ from halocline.operators.numbering import number_rows
 from halocline.operators.skew import salted_join
 from halocline.operators.versions import current_rows
 from halocline.plans import views
-from halocline.plans.batch import Batch
+from halocline.plans.batch import FILE_COPIES, Batch
 from halocline.plans.explore import warehouse_inventory
 from halocline.plans.loading import REPORT, SCHEMA_CHANGE_COLUMNS, SCHEMA_CHANGES, load, stage_batch
 from halocline.plans.upsert import holds_old_versions
-from halocline.runtime import materialize, new_folder, scratch
+from halocline.runtime import materialize, new_folder, scratch, small_frame
 from halocline.schema import (
     ARCHIVE,
     FILE_KINDS,
@@ -45,6 +45,7 @@ from halocline.sources.deliveries import (
     read_deliveries,
     with_checksums,
 )
+from halocline.sources.drop_folders import list_files
 from halocline.sources.warehouse import Warehouse
 
 # A fixed default keeps a job's result repeatable. The command line passes the present time instead.
@@ -242,6 +243,17 @@ def verify_archive(spark: SparkSession, data_dir: str, drop_dir: str | None = No
     return salted_join(kept, materialize(present), place, "file_id", "left").selectExpr(*shown)
 
 
+def unused_copies(warehouse: Warehouse) -> DataFrame:
+    """The ``location`` of each copy of a large file that a stopped or repeated attempt left, for a retention policy."""
+    folder = warehouse.root / FILE_COPIES
+    if not (loads := folder.names("v*-*")):
+        return small_frame(warehouse.spark, [], "location string")
+    copies = list_files(warehouse.spark, str(folder), loads).selectExpr("concat(directory, '/', filename) AS location")
+    for kept in warehouse.read_existing([ARCHIVE, QUARANTINE]).values():
+        copies = copies.join(with_optional(kept, BYTES).select("location").dropna(), "location", "left_anti")
+    return copies
+
+
 def ingest_from_scratch(
     spark: SparkSession,
     data_dir: str,

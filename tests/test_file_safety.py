@@ -102,6 +102,11 @@ def test_oversized_files_are_kept_whole_whether_loaded_skipped_or_failed(spark,
     retried = {row.filename: (row.status, row.level_rows) for row in retry_quarantine(spark, home, home).collect()}
     assert retried == {"last record bad.nc": ("loaded", 400), "page.nc": ("failed", 0)}
 
+    after = Warehouse(spark, home)
+    assert ingest.unused_copies(after).isEmpty()
+    Batch(after, read_deliveries(after, str(root)))
+    assert [Path(one.location[5:]).read_bytes() for one in ingest.unused_copies(after).collect()] == [b"<html>" * 500]
+
     (copy,) = warehouse.read(ARCHIVE).where("status = 'skipped'").select("location").first()
     Path(copy[5:]).write_bytes(b"spoiled for the test")
     unsafe = ingest.verify_archive(spark, home, str(root)).where("NOT safe_to_clear")
