@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # The few functions that run on executors travel with their task, so the package need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
