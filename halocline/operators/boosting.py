@@ -1,28 +1,42 @@
-"""Boosted regression trees that stop by patience and keep their best round.
+"""Boosted regression trees that cost one pass each, stop by patience and keep their best round.
 
-Spark ML can stop only at the first round that gains too little, and cannot go on with a model. So
-rounds are fitted in stretches, each on what the earlier ones leave unexplained and just as long as
-patience still allows, and their trees are put together.
+The examples are read twice: to cut the features into bins, and to sum up those that share all their bins.
+Every later pass reads only these cells. Its tasks add the residuals up by node, feature and bin, and only
+those histograms are collected.
+
+A pass can add one level to a tree. So that a tree does not cost a pass per level, a new one starts with
+every pass, and all unfinished ones grow together, each on what the trees before it leave unexplained so
+far. When a tree gets its last level, those are all finished, so its leaves are fitted to the true residuals.
 """
 
-import math
+import itertools
+import json
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
-from halocline.runtime import concurrently, parallelism, shared_folder
-
-MAX_BINS = 64
+from halocline.operators.binning import MAX_BINS, as_number, quantile_cuts, sum_by_cell
+from halocline.operators.columns import derive, stack
+from halocline.runtime import parallelism, shared_folder
 
-# Every level of every tree is a Spark job, so tasks should not be tiny.
+# Every tree is a Spark job, so tasks should not be tiny.
 ROWS_PER_TASK = 40_000
 
-# Spark ML takes no infinite feature, and trees only compare.
-_HUGE = "1e300D"
+# The histograms of more tasks than this are first added up in this many.
+MAX_COLLECTED_SUMS = 32
+
+# The stored residuals are brought up to date after this many rounds. Until then, passes apply the newer trees.
+ROUNDS_PER_CHECKPOINT = 16
+
+_BLOCKS = "validates boolean, bins binary, counts binary, residuals binary, scatter double"
+_SUMS = StructType().add("sums", BinaryType())
 
 
 class NoExamplesError(ValueError):
@@ -35,79 +49,205 @@ class Boosting:
 
     rounds: int = 100
     patience: int = 50
-    depth: int = 4
+    depth: int = 5
     step: float = 0.3
 
+    def __post_init__(self):
+        if min(self.rounds, self.depth) < 1:
+            raise ValueError("Boosting needs at least one round, and trees of at least one level.")
+
+
+class Tree(NamedTuple):
+    """Per level, each node's feature and the last bin that goes left; and the ``values`` of the leaves.
+
+    The children of node n are nodes 2n and 2n + 1 of the next level. A node that does not split sends all bins left.
+    """
+
+    levels: Sequence[tuple[list[int], list[int]]] = ()
+    values: Sequence[float] = (0.0,)
+
+
+class Ensemble(NamedTuple):
+    """The ``cuts`` between the bins of each feature, and the trees whose values are added to the ``mean`` target."""
+
+    cuts: list[list[float]]
+    mean: float
+    trees: list[Tree]
+
+    @classmethod
+    def from_json(cls, text: str) -> "Ensemble":
+        saved = json.loads(text)
+        return cls(saved["cuts"], saved["mean"], [Tree(**tree) for tree in saved["trees"]])
+
+    def to_json(self) -> str:
+        return json.dumps(self._asdict() | {"trees": [tree._asdict() for tree in self.trees]})
+
+    def prediction(self, features: Sequence[str]) -> Column:
+        """What the trees predict from numeric expressions, given in the order of training."""
+        cuts, mean, trees = self.cuts, self.mean, _plain(self.trees)
+        if len(features) != len(cuts):
+            raise ValueError(f"The trees were fitted on {len(cuts)} features, not {len(features)}.")
+
+        def predict(*columns: pa.Array) -> pa.Array:
+            bins = np.array([np.searchsorted(own, column.to_numpy()) for own, column in zip(cuts, columns)], np.int8)
+            return pa.array(mean + _predicted(trees, bins))
+
+        return F.arrow_udf(predict, "double")(*(F.expr(as_number(feature)) for feature in features))
+
 
 class Boosted(NamedTuple):
-    """The ``trees`` up to the best round, all that were ``fitted`` on ``training``, and the RMSE after each round."""
+    """The ``ensemble`` up to the best round, and the root mean squared errors after each round that was fitted."""
 
-    trees: GBTRegressionModel
-    fitted: GBTRegressionModel
-    training: DataFrame
+    ensemble: Ensemble
+    training_errors: list[float]
     validation_errors: list[float]
 
     @property
     def best_round(self) -> int:
-        return self.trees.getNumTrees
+        return len(self.ensemble.trees)
 
     @property
     def last_round(self) -> int:
-        return self.fitted.getNumTrees
-
-    def training_errors(self) -> list[float]:
-        """This scores every round on all training examples, which only a trace of the rounds needs."""
-        return _errors(self.fitted, self.training)
-
-
-def with_feature_vector(frame: DataFrame, features: list[str]) -> DataFrame:
-    """Add the ``features`` column that Spark ML expects, from numeric expressions."""
-    values = ", ".join(f"least(greatest(double({feature}), -{_HUGE}), {_HUGE})" for feature in features)
-    return frame.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+        return len(self.training_errors)
 
 
 def boost(training: DataFrame, validation: DataFrame, features: list[str], target: str, boosting: Boosting) -> Boosted:
-    """Fit on all training examples. Without validation examples, every round is fitted and kept."""
+    """Fit on all training examples. Without validation examples, every round is fitted and kept.
+
+    Targets must be finite. A missing feature goes the way of the greatest values.
+    """
     spark = training.sparkSession
-    shared_folder(spark)
-    training, validation = concurrently(spark, lambda part: _prepared(part, features, target), [training, validation])
-    if training is None:
+    cuts, count = quantile_cuts(training, features)
+    if not count:
         raise NoExamplesError("There are no examples to train on.")
-    learner = GBTRegressor(maxDepth=boosting.depth, stepSize=boosting.step, maxBins=MAX_BINS, seed=1)
-    if validation is None:
-        model = learner.setMaxIter(boosting.rounds).fit(training)
-        return Boosted(model, model, training, [])
-
-    rounds, unexplained, best = [], training, 1
-    while len(rounds) < (last := min(boosting.rounds, best + boosting.patience)):
-        stretch = learner.setMaxIter(last - len(rounds)).fit(unexplained)
-        rounds += zip(stretch.trees, stretch.treeWeights)
-        model = _ensemble(spark, rounds)
-        errors = _errors(model, validation)
-        best = errors.index(min(errors)) + 1
-        unexplained = model.transform(training).selectExpr("features", "label - prediction AS label")
-    return Boosted(_ensemble(spark, rounds[:best]), model, training, errors)
-
-
-def _prepared(examples: DataFrame, features: list[str], target: str) -> DataFrame | None:
-    """Examples in a fixed order, if there are any. Hundreds of jobs follow, and none should carry their query plan."""
-    if not (count := examples.count()):
-        return None
-    tasks = min(parallelism(examples.sparkSession), 1 + count // ROWS_PER_TASK)
-    values = [F.expr(value) for value in (target, *features)]
-    ordered = examples.repartition(tasks, *values).sortWithinPartitions(*values)
-    return with_feature_vector(ordered, features).selectExpr("features", f"{target} AS label").checkpoint()
-
-
-def _errors(model: GBTRegressionModel, examples: DataFrame) -> list[float]:
-    return [math.sqrt(mean_square) for mean_square in model.evaluateEachIteration(examples, "squared")]
-
-
-def _ensemble(spark: SparkSession, rounds: list[tuple]) -> GBTRegressionModel:
-    """A model of the given trees and weights. PySpark does not expose this constructor."""
-    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
-    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(rounds))
-    weights = gateway.new_array(gateway.jvm.double, len(rounds))
-    for place, (tree, weight) in enumerate(rounds):
-        trees[place], weights[place] = tree._java_obj, weight
-    return GBTRegressionModel(regression.GBTRegressionModel("boosted_trees", trees, weights, rounds[0][0].numFeatures))
+    examples = stack([derive(training, validates="false"), derive(validation, validates="true")])
+    tasks = min(parallelism(spark), 1 + count // ROWS_PER_TASK)
+    # A fixed order makes the sums, and so the choice between equally good splits, repeatable.
+    cells = sum_by_cell(examples, features, cuts, target, by="validates").repartition(tasks, "bins")
+    shared_folder(spark)
+    blocks = cells.sortWithinPartitions("validates", "bins").mapInArrow(_pack, _BLOCKS).checkpoint()
+
+    _, (counts, sums) = _one_pass(blocks, tasks, len(features), [], [Tree()])
+    mean, trees, training_errors, validation_errors = float(sums[0, 0].sum() / counts[0, 0].sum()), [], [], []
+    for tree, (training_error, *validation_error) in _rounds(blocks, tasks, len(features), mean, boosting):
+        trees.append(tree)
+        training_errors.append(training_error)
+        validation_errors += validation_error
+        best = validation_errors.index(min(validation_errors)) + 1 if validation_errors else len(trees)
+        if len(trees) == boosting.rounds or (validation_errors and len(trees) - best >= boosting.patience):
+            return Boosted(Ensemble(cuts, mean, trees[:best]), training_errors, validation_errors)
+
+
+def _rounds(
+    blocks: DataFrame, tasks: int, width: int, mean: float, boosting: Boosting
+) -> Iterator[tuple[Tree, list[float]]]:
+    """Tree after tree, each with the error that it leaves on the training examples and on any that validate."""
+    recent, growing = [Tree(values=[mean])], []
+    for passes_done in itertools.count():
+        growing.append(Tree())
+        (counts, squares), histograms = _one_pass(blocks, tasks, width, recent, growing)
+        if passes_done >= boosting.depth:
+            yield recent[-1], np.sqrt(squares[counts > 0] / counts[counts > 0]).tolist()
+        if len(recent) == ROUNDS_PER_CHECKPOINT:
+            blocks, recent = blocks.mapInArrow(partial(_advance, _plain(recent)), _BLOCKS).checkpoint(), []
+        shares = np.split(histograms, np.cumsum([len(tree.values) for tree in growing]), axis=1)
+        growing = [_deepened(tree, *share, boosting.step) for tree, share in zip(growing, shares)]
+        if len(growing[0].levels) == boosting.depth:
+            recent.append(growing.pop(0))
+
+
+def _deepened(tree: Tree, counts: np.ndarray, sums: np.ndarray, step: float) -> Tree:
+    """Split each leaf where that lowers the squared error most. Ties go to the earlier feature and bin."""
+    left_counts, left_sums = counts.cumsum(axis=2), sums.cumsum(axis=2)
+    right_counts, right_sums = left_counts[..., -1:] - left_counts, left_sums[..., -1:] - left_sums
+    left, right = left_sums / np.maximum(left_counts, 1), right_sums / np.maximum(right_counts, 1)
+    gains = (np.sqrt(left_counts * right_counts) * np.abs(left - right)).reshape(len(counts), -1)
+    best = np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), MAX_BINS - 1)
+    chosen = np.arange(len(counts)), *np.divmod(best, MAX_BINS)
+    values = step * np.column_stack([left[chosen], right[chosen]])
+    return Tree([*tree.levels, (chosen[1].tolist(), chosen[2].tolist())], values.ravel().tolist())
+
+
+def _one_pass(
+    blocks: DataFrame, tasks: int, width: int, finished: list[Tree], growing: list[Tree]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `_parts` of all blocks together. ``width`` is the number of features."""
+    sums = blocks.mapInArrow(partial(_sum_up, width, _plain(finished), _plain(growing)), _SUMS)
+    if tasks > MAX_COLLECTED_SUMS:
+        numbered = derive(sums, task="spark_partition_id()").repartition(MAX_COLLECTED_SUMS, "task")
+        sums = numbered.sortWithinPartitions("task").mapInArrow(_add_sums, _SUMS)
+    return _parts(sum(np.frombuffer(row.sums) for row in sums.collect()), width)
+
+
+def _plain(trees: Iterable[Tree]) -> list[tuple]:
+    """Trees as they are sent to tasks."""
+    return list(map(tuple, trees))
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the cells of a batch into a row or two of raw arrays, so that a pass converts no single values."""
+    for batch in batches:
+        for validates in batch["validates"].unique().to_pylist():
+            cells = batch.filter(pa.array(batch["validates"].to_numpy(zero_copy_only=False) == validates))
+            block = {
+                "validates": validates,
+                "bins": cells["bins"].flatten().to_numpy().reshape(cells.num_rows, -1).T.tobytes(),
+                "counts": cells["count"].to_numpy().astype(float).tobytes(),
+                "residuals": cells["mean"].to_numpy().tobytes(),
+                "scatter": float(cells["scatter"].to_numpy().sum()),
+            }
+            yield pa.RecordBatch.from_pylist([block])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], finished: list[tuple]) -> Iterator[tuple]:
+    """Each block, its bins with a row per feature, and its residuals after the ``finished`` trees."""
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        residuals = np.frombuffer(block["residuals"])
+        bins = np.frombuffer(block["bins"], np.int8).reshape(-1, len(residuals))
+        yield block, bins, residuals - _predicted(finished, bins)
+
+
+def _advance(finished: list[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, _, residuals in _unpacked(batches, finished):
+        yield pa.RecordBatch.from_pylist([block | {"residuals": residuals.tobytes()}])
+
+
+def _sum_up(
+    width: int, finished: list[tuple], growing: list[tuple], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's `_parts`, as one row."""
+    sums = np.zeros(4 + 2 * sum(len(values) for _, values in growing) * width * MAX_BINS)
+    errors, histograms = _parts(sums, width)
+    for block, bins, residuals in _unpacked(batches, finished):
+        counts, first = np.frombuffer(block["counts"]), 0
+        errors[:, int(block["validates"])] += counts.sum(), block["scatter"] + (counts * residuals**2).sum()
+        for levels, values in [] if block["validates"] else growing:
+            leaves = _leaves(levels, bins)
+            slots, own = leaves * MAX_BINS + bins, histograms[:, first : first + len(values)]
+            for histogram, weights in zip(own, (counts, counts * residuals)):
+                for feature, places in enumerate(slots):
+                    histogram[:, feature] += np.bincount(places, weights, len(values) * MAX_BINS).reshape(-1, MAX_BINS)
+            residuals, first = residuals - np.take(values, leaves), first + len(values)
+    yield pa.record_batch({"sums": [sums.tobytes()]})
+
+
+def _add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"sums": [sum(np.frombuffer(sums.as_buffer()) for sums in batch["sums"]).tobytes()]})
+
+
+def _parts(sums: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The counts and squared errors of both sets; and the training counts and residuals by node, feature and bin."""
+    return sums[:4].reshape(2, 2), sums[4:].reshape(2, -1, width, MAX_BINS)
+
+
+def _leaves(levels: Sequence[tuple], bins: np.ndarray) -> np.ndarray:
+    size = bins.shape[1]
+    nodes, places = np.zeros(size, np.intp), np.arange(size)
+    for features, last_left in levels:
+        nodes = 2 * nodes + (bins.take(np.multiply(features, size)[nodes] + places) > np.int8(last_left)[nodes])
+    return nodes
+
+
+def _predicted(trees: list[tuple], bins: np.ndarray) -> np.ndarray:
+    return sum((np.take(values, _leaves(levels, bins)) for levels, values in trees), np.zeros(bins.shape[1]))

@@ -4,12 +4,11 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from halocline.functions.missing import is_finite
 from halocline.functions.sql import literal, named
-from halocline.operators.boosting import Boosted, Boosting, NoExamplesError, boost, with_feature_vector
+from halocline.operators.boosting import Boosted, Boosting, Ensemble, NoExamplesError, boost
 from halocline.operators.columns import derive
 from halocline.operators.proximity import within_radius
 from halocline.operators.skew import salted_join
@@ -28,6 +27,7 @@ from halocline.plans.search import NEARBY_KM, as_places
 from halocline.runtime import materialize, small_frame
 from halocline.schema import LEVEL_KEY
 from halocline.sources.deliveries import read_deliveries
+from halocline.sources.storage import StoragePath
 from halocline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ _CAN_BE_LEARNED = is_finite("target_temperature")
 class TemperatureModel:
     """Fitted trees, and the ordered columns that they were fitted on."""
 
-    trees: GBTRegressionModel
+    ensemble: Ensemble
     columns: ModelColumns
 
     @classmethod
@@ -60,22 +60,23 @@ class TemperatureModel:
             boosted, columns = fit(training.where(f"NOT {validates}"), training.where(validates), boosting)
         except NoExamplesError:
             boosted, columns = fit(training, training.limit(0), boosting)
-        return cls(boosted.trees, columns)
+        return cls(boosted.ensemble, columns)
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> "TemperatureModel":
         saved = warehouse.notes[MODEL]
-        return cls(GBTRegressionModel.load(saved["path"]), ModelColumns.from_note(saved["columns"]))
+        ensemble = Ensemble.from_json(StoragePath(warehouse.spark, saved["path"]).read_text())
+        return cls(ensemble, ModelColumns.from_note(saved["columns"]))
 
     def save(self, warehouse: Warehouse) -> Warehouse:
         """Make this the warehouse's model. Trees and column list are published together."""
-        path = warehouse.new_path(MODEL)
-        self.trees.save(path)
+        path = f"{warehouse.new_path(MODEL)}/trees.json"
+        StoragePath(warehouse.spark, path).create_text(self.ensemble.to_json())
         return warehouse.commit(notes={MODEL: {"path": path, "columns": self.columns.as_note()}})
 
     def predict(self, inputs: DataFrame) -> DataFrame:
         """Add a ``prediction`` to rows that have the numeric features and a ``direction``."""
-        return self.trees.transform(with_feature_vector(inputs, self.columns.expressions)).drop("features")
+        return inputs.withColumn("prediction", self.ensemble.prediction(self.columns.expressions))
 
 
 def fit(training: DataFrame, validation: DataFrame, boosting: Boosting) -> tuple[Boosted, ModelColumns]:
@@ -118,7 +119,7 @@ def ingest_and_retrain(
         log.warning("%s The files are loaded, and any earlier model stays.", error)
         nothing = known.limit(0).select(*LEVEL_KEY, "split", "target_temperature")
         return derive(nothing, prediction="0D", best_round="0", last_round="0")
-    predictions = _save_predictions(TemperatureModel(boosted.trees, columns).save(warehouse), known)
+    predictions = _save_predictions(TemperatureModel(boosted.ensemble, columns).save(warehouse), known)
     return derive(predictions, best_round=str(boosted.best_round), last_round=str(boosted.last_round))
 
 
@@ -134,7 +135,7 @@ def temperature_model_rounds(
         boosted, _ = fit(training, validation, Boosting(max_rounds, patience))
         rows = [
             (number, train_rows, validation_rows, baseline, *errors, number == boosted.best_round)
-            for number, errors in enumerate(zip(boosted.training_errors(), boosted.validation_errors), 1)
+            for number, errors in enumerate(zip(boosted.training_errors, boosted.validation_errors), 1)
         ]
     schema = """round_number int, train_rows bigint, validation_rows bigint, baseline_rmse double,
         train_rmse double, validation_rmse double, is_best boolean"""
