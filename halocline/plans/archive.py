@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from halocline.functions.sql import literal, named
 from halocline.functions.time import time_of
 from halocline.operators.arrays import as_texts, convert, explode_cells, repeat_each, with_records_and_levels
-from halocline.operators.columns import derive
+from halocline.operators.columns import derive, stack
 from halocline.runtime import scratch
 from halocline.schema import FILE_KINDS, PROFILE_KINDS
 from halocline.sources.deliveries import decode_kinds, read_deliveries
@@ -81,12 +81,24 @@ def flatten_profiles(decoded: DataFrame) -> DataFrame:
 def decode_files_to_parquet(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_dir: str | None = None
 ) -> DataFrame:
-    """Write every file's dimensions, attributes and values as Parquet, and return figures per written variable."""
+    """Write every file's dimensions, attributes and values as Parquet, and return figures per written variable.
+
+    A file is one row of `DECODED_FILES`. A large one has a row per ``slice``, each with the whole header, and a
+    variable's values are those of the slices in their order. So no row or task ever holds a large file.
+    """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    files = decode_kinds(read_deliveries(warehouse, drop_dir), FILE_KINDS, Wanted(headers=True))
+    wanted = Wanted(headers=True, every_value=True)
+    files = decode_kinds(read_deliveries(warehouse, drop_dir), FILE_KINDS, wanted, in_slices=True)
     staged = warehouse.stage(Replace(DECODED_FILES, files))
     decoded = warehouse.including(staged).read(DECODED_FILES)
     warehouse.publish(staged | warehouse.stage(Replace(UNREADABLE_FILES, _unreadable(decoded))))
+    totals = {name: f"sum({name})" for name in ("value_count", "missing_count")}
+    totals |= {f"{end}_{kind}": f"{end}({end}_{kind})" for kind in ("number", "text") for end in ("min", "max")}
+    of_slices = _variable_figures(decoded.where("slices > 1")).groupBy("file_id", "variable_name")
+    return stack([_variable_figures(decoded.where("slices = 1")), of_slices.agg(*named(**totals))])
+
+
+def _variable_figures(decoded: DataFrame) -> DataFrame:
     return (
         decoded.selectExpr("file_id", "inline(arrays_zip(variables.key, variables.data))")
         .where("key IS NOT NULL")

@@ -116,9 +116,8 @@ def read_and_decode(deliveries: DataFrame, wanted: str, decoded: str, copy_to: s
 
     copies = keep(opened(deliveries.where(is_large)))
     (count,) = copies.selectExpr("sum(slices)").first()
-    slices = derive(copies, slice="explode(sequence(0, greatest(slices - 1, 0)))")
     tasks = max(parallelism(deliveries.sparkSession), count // SLICES_PER_TASK)
-    return decode(stack([opened(deliveries.where(f"NOT ({is_large})")), slices.repartition(tasks, "file_id", "slice")]))
+    return decode(stack([opened(deliveries.where(f"NOT ({is_large})")), _dealt_slices(copies, tasks)]))
 
 
 def of_kinds(deliveries: DataFrame, kinds: Collection[FileKind]) -> DataFrame:
@@ -131,12 +130,22 @@ def decode_kinds(
 ) -> DataFrame:
     """Decode the data files of the given kinds, on all cores. One that cannot be read has that as its ``error``.
 
-    A file is one row, unless large ones may come ``in_slices``. See `halocline.sources.netcdf.decode`.
+    A file is one row, unless large ones may come ``in_slices``: each row is one ``slice`` of its file's
+    ``slices``, and those of a dropped file are dealt over the cluster. See `halocline.sources.netcdf.decode`.
     """
-    files = with_content(spread_files(of_kinds(deliveries, kinds)))
-    cut = derive(files, slices=_slice_count() if in_slices else "1", slice="int(NULL)")
-    working = ["content", "location", "outage", "slices", "slice"]
-    decoded = decode(cut.select("file_id", "filename", "kind", *working), wanted, keep_content=False)
+
+    def opened(files: DataFrame) -> DataFrame:
+        slices = f"if(outage IS NULL, {_slice_count()}, 1)" if in_slices else "1"
+        return derive(with_content(files), slices=slices, slice="int(NULL)")
+
+    chosen, is_large = spread_files(of_kinds(deliveries, kinds)), f"(size > {MAX_CELL_BYTES})"
+    if in_slices and "content" not in chosen.columns:
+        large = _dealt_slices(opened(chosen.where(is_large)), parallelism(chosen.sparkSession))
+        cut = stack([opened(chosen.where(f"{is_large} IS NOT TRUE")), large])
+    else:
+        cut = opened(chosen)
+    working = ["content", "location", "outage"]
+    decoded = decode(cut.select("file_id", "filename", "kind", "slices", "slice", *working), wanted, keep_content=False)
     return derive(decoded, error="coalesce(error, outage)").drop(*working, "starts")
 
 
@@ -150,6 +159,11 @@ def _dealt(files: DataFrame) -> DataFrame:
     return files.repartition(parallelism(files.sparkSession), *PLACE)
 
 
+def _dealt_slices(files: DataFrame, tasks: int) -> DataFrame:
+    """One row per slice of files that lie at a ``location``, so that no task has a large file to itself."""
+    return derive(files, slice="explode(sequence(0, greatest(slices - 1, 0)))").repartition(tasks, "file_id", "slice")
+
+
 def _slice_count() -> str:
     return f"int(greatest(ceil(size / {MAX_CELL_BYTES}), 1))"
 

@@ -24,7 +24,7 @@ _ATTRIBUTES = "array<struct<name: string, text: string, number: double>>"
 
 # `axes` and `sizes` leave out string lengths. `key` is the lower-case name, null for a variable that a
 # later one of the same name hides. Values are flat, last axis fastest, in `numbers` or else in `texts`.
-# In a slice of a file, `sizes` are the slice's own, and `starts` says where on each axis it begins.
+# In a slice by records, `sizes` are the slice's own, and `starts` says where on each axis it begins.
 DECODED_SCHEMA = f"""
     error string,
     dimensions array<struct<name: string, size: bigint, unlimited: boolean>>,
@@ -64,11 +64,13 @@ class Wanted(NamedTuple):
         variables: Lower-case names; by default all.
         headers: Whether spellings, stored types, dimensions and attributes are needed.
         first_values: For catalogs, how many values of each variable are shown; by default all.
+        every_value: Whether slices are not runs of records, but share out each variable's values in their order.
     """
 
     variables: Collection[str] | None = None
     headers: bool = False
     first_values: int | None = None
+    every_value: bool = False
 
 
 class UnreadableFileError(ValueError):
@@ -135,6 +137,15 @@ class _ClassicFile:
         spans = [window.get(name, range(size)) for name, size in zip([*dimensions, None], sizes)]
         return self._gather(begin, spans, strides) if all(spans) else b""
 
+    def share(self, variable: _Variable, width: int, number: int, count: int) -> bytes:
+        """One of ``count`` runs of the variable's stored values, which have ``width`` bytes each."""
+        if not 0 < width <= variable.slab:
+            # One string that lies along the unlimited dimension.
+            return b"" if number else self.raw(variable, {})
+        records = self.sizes[self.unlimited] if variable.is_interleaved else 1
+        runs, strides = _runs(records, variable.slab // width, number, count), [self._record_bytes, width, 1]
+        return self._gather(variable.begin, [*runs, range(width)], strides) if runs and all(runs) else b""
+
     def _gather(self, begin: int, spans: list[range], strides: list[int]) -> bytes:
         """Read the byte range around a box of values, in halves if they are scattered over too long a one."""
         start, last = (begin + sum(span[end] * stride for span, stride in zip(spans, strides)) for end in (0, -1))
@@ -235,35 +246,48 @@ def _value_axes(variables: list[_Variable]) -> set[str]:
     return {name for one in variables for name in one.dimensions[: -1 if one.declared.stored_type == "char" else None]}
 
 
+def _runs(rows: int, columns: int, number: int, count: int) -> list[range] | None:
+    """One of ``count`` parts of a grid: a run of rows or, if they are too few, of one row's columns."""
+    row_runs = max(1, min(count, rows))
+    column_runs = max(1, min(count // row_runs, columns))
+    if number >= row_runs * column_runs:
+        return None
+    sides = zip((rows, columns), divmod(number, column_runs), (row_runs, column_runs))
+    return [range(size * run // runs, size * (run + 1) // runs) for size, run, runs in sides]
+
+
 def _slice_window(sizes: Mapping[str, int], number: int, count: int) -> dict[str, range] | None:
     """One of ``count`` slices: a run of records or, if they are too few, of one record's levels. It may be empty.
 
     Of any other axis, records and levels take only the first index.
     """
     record_axis = next((axis for axis in RECORD_AXES if axis in sizes), None)
-    record_runs = max(1, min(count, sizes.get(record_axis, 1)))
-    level_runs = max(1, min(count // record_runs, sizes.get(LEVEL_AXIS, 1)))
-    if number >= record_runs * level_runs:
+    if not (runs := _runs(sizes.get(record_axis, 1), sizes.get(LEVEL_AXIS, 1), number, count)):
         return None
-    window = {axis: range(min(1, size)) for axis, size in sizes.items()}
-    for axis, run, runs in zip((record_axis, LEVEL_AXIS), divmod(number, level_runs), (record_runs, level_runs)):
-        if axis in sizes:
-            window[axis] = range(sizes[axis] * run // runs, sizes[axis] * (run + 1) // runs)
-    return window
+    cut = dict(zip((record_axis, LEVEL_AXIS), runs))
+    return {axis: cut.get(axis, range(min(1, size))) for axis, size in sizes.items()}
 
 
 def _data(
-    file: _ClassicFile, variable: _Variable, value_axes: set[str], window: Mapping[str, range], first_values: int | None
+    file: _ClassicFile,
+    variable: _Variable,
+    value_axes: set[str],
+    window: Mapping[str, range],
+    first_values: int | None,
+    share: tuple[int, int] | None,
 ) -> dict:
     declared, axes = variable.declared, variable.dimensions
     holds_strings = not value_axes.issuperset(axes)
     width = file.sizes[axes[-1]] if holds_strings else declared.dtype.itemsize
-    raw = file.raw(variable, window)[: None if first_values is None else first_values * width]
+    raw = file.share(variable, width, *share) if share else file.raw(variable, window)
+    raw = raw[: None if first_values is None else first_values * width]
     if declared.stored_type != "char":
         return {"axes": axes, **_numbers(raw, declared)}
     if not holds_strings:
         return {"type": "string", "axes": axes, "texts": [_ONE_CHARACTER[code] for code in raw]}
-    texts = [_text(raw[start : start + width]) for start in range(0, len(raw), width)] if width else [""]
+    if not width:
+        return {"type": "string", "axes": [], "texts": [] if share and share[0] else [""]}
+    texts = [_text(raw[start : start + width]) for start in range(0, len(raw), width)]
     return {"type": "string", "axes": axes[:-1], "texts": texts}
 
 
@@ -299,7 +323,8 @@ def decode_content(
         return None if number else {"error": str(error)}
     value_axes = _value_axes(file.variables)
     sizes, window = {name: size for name, size in file.sizes.items() if name in value_axes}, {}
-    if slices > 1 and (window := _slice_window(sizes, number, slices)) is None:
+    share = (number, slices) if slices > 1 and wanted.every_value else None
+    if slices > 1 and not share and (window := _slice_window(sizes, number, slices)) is None:
         return None
     if wanted.first_values is not None and isinstance(content, ByteRanges):
         window = {axis: range(min(size, wanted.first_values)) for axis, size in sizes.items()}
@@ -309,7 +334,7 @@ def decode_content(
         name, key, _, attributes, stored_type, _, _ = variable.declared
         listed.append(attributes.get("coordinates"))
         if wanted.variables is None or key in wanted.variables:
-            data = _data(file, variable, value_axes, window, wanted.first_values)
+            data = _data(file, variable, value_axes, window, wanted.first_values, share)
             row = {"key": key if visible[key] is variable else None, "data": data}
             if wanted.headers:
                 row |= {"name": name, "stored_type": stored_type, "dimensions": variable.dimensions}

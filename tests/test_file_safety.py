@@ -14,7 +14,7 @@ from halocline.sources.deliveries import read_deliveries
 from halocline.sources.drop_folders import ByteRanges, Stores
 from halocline.sources.netcdf import decode_content
 from halocline.sources.warehouse import Replace, Warehouse
-from tests.support.array_files import numbers, texts
+from tests.support.array_files import numbers, texts, write_file
 from tests.support.awkward import profile_file, trajectory_file
 from tests.support.compare import assert_same_rows, read_rows, rows_of
 from tests.support.folders import drop, drop_dead_link
@@ -51,6 +51,25 @@ def test_jobs_that_only_read_files_take_large_ones_by_byte_ranges(spark, awkward
         assert_same_rows(job(spark, awkward_dir, drop_dir=str(tmp_path)), expected)
 
 
+def test_a_large_file_goes_to_parquet_in_small_rows_and_a_bad_one_is_listed_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(CELL_LIMIT, 1000)
+    home, root = str(tmp_path / "warehouse"), tmp_path / "drop"
+    grid = np.arange(6000.0).reshape(2, 30, 100)
+    drop(root, "tech_files/large.nc", write_file({"GRID": numbers("A B C", grid)}), minute=1)
+    drop(root, "tech_files/page.nc", b"<html>" * 1000, minute=2)
+    drop_dead_link(root, "tech_files/away.nc")
+    (figures,) = archive.decode_files_to_parquet(spark, home, home, str(root)).collect()
+    assert figures[1:] == ("grid", 6000, 0, 0.0, 5999.0, None, None)
+
+    warehouse = Warehouse(spark, home)
+    slices = warehouse.read(archive.DECODED_FILES).where("error IS NULL")
+    written = sorted(slices.selectExpr("slice", "variables[0].data.numbers AS run", "_metadata.file_name").collect())
+    assert [value for row in written for value in row.run] == grid.ravel().tolist()
+    assert max(len(row.run) for row in written) <= 1000 / grid.itemsize
+    assert len({row.file_name for row in written}) > 1
+    assert sorted(row.filename for row in warehouse.read(archive.UNREADABLE_FILES).collect()) == ["away.nc", "page.nc"]
+
+
 def test_a_slice_reads_little_more_than_its_share_of_the_file(tmp_path):
     events = 400_000
     small = trajectory_file("7000001", [1, 2], [0.0, 1.0])
