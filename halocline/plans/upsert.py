@@ -50,8 +50,7 @@ def upsert(
     stored = warehouse.read(table, if_absent=key_schema(table))
     if table in VERSIONED_TABLES:
         stored = with_optional(stored, {"row_id": "bigint"})
-        (first_free,) = stored.selectExpr("coalesce(max(row_id), 0) + 1").first()
-        incoming = incoming.withColumn("row_id", first_free + F.expr(order))
+        incoming = incoming.withColumn("row_id", greatest_row_id(warehouse, table) + 1 + F.expr(order))
         columns, insert_only = [*columns, "row_id"], [*insert_only, "row_id"]
 
     def merged(old: DataFrame) -> DataFrame:
@@ -88,6 +87,21 @@ def files_holding(warehouse: Warehouse, table: str, keys: DataFrame) -> list[str
     return sorted(unquote(url) for (url,) in located.select("file_path").distinct().collect())
 
 
+def greatest_row_id(warehouse: Warehouse, table: str) -> int:
+    """A table's greatest ``row_id``, or 0 if it has no positive one.
+
+    Ids rise with each load. So a large table's newest folder is read first, and Parquet's statistics then
+    rule out the row groups that have nothing greater, which is usually all of them.
+    """
+    if not warehouse.has(table) or "row_id" not in (stored := warehouse.read(table)).columns:
+        return 0
+    greatest, later_parts = 0, warehouse.files(table).parts[1:]
+    newest = [warehouse.read_files(table, later_parts[-1:])] if later_parts and not will_broadcast(stored) else []
+    for rows in [*newest, stored]:
+        (greatest,) = rows.where(f"row_id > {greatest}").selectExpr(f"coalesce(max(row_id), {greatest})").first()
+    return greatest
+
+
 def in_key_order(rows: DataFrame, key: list[str]) -> DataFrame:
     """Arrange rows so that each written file holds one narrow range of the key."""
     return rows.repartitionByRange(*key).sortWithinPartitions(key)

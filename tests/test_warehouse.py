@@ -7,7 +7,7 @@ import pytest
 
 from halocline.plans.compaction import compact, compact_tables
 from halocline.plans.maintenance import cluster_tables
-from halocline.plans.upsert import read_matching, update, upsert
+from halocline.plans.upsert import greatest_row_id, read_matching, update, upsert
 from halocline.runtime import collect_bounded, scratch, shared_folder, small_frame
 from halocline.schema import PROFILE_KEY
 from halocline.sources.storage import StoragePath
@@ -118,6 +118,13 @@ def test_new_cycles_rewrite_no_file_and_their_update_only_their_own(spark, wareh
     assert corrected.read(table).select(PROFILE_KEY).distinct().count() == 2100
 
 
+def test_the_greatest_row_id_is_found_in_whichever_folder_it_lies(spark, warehouse, as_if_large):
+    assert greatest_row_id(warehouse, "absent") == greatest_row_id(warehouse, "t") == 0
+    for row_id, greatest in ((-4, 0), (2**40, 2**40), (7, 2**40), (None, 2**40), (2**40 + 1, 2**40 + 1)):
+        warehouse = warehouse.commit(Append("t", small_frame(spark, [(row_id,)], "row_id bigint")))
+        assert greatest_row_id(warehouse, "t") == greatest
+
+
 def test_a_branch_changes_nothing_in_its_source(spark, warehouse, tmp_path):
     before = sorted(tmp_path.rglob("*"))
     branch = Warehouse.branch(spark, str(warehouse.root))
