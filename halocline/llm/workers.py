@@ -1,6 +1,8 @@
 """Running a small Python function over Arrow batches of texts, with state that lasts as long as its worker."""
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -15,6 +17,8 @@ MAX_REMEMBERED = 1_000_000
 # Results can be larger than their texts, so they go back in small batches.
 RESULTS_AT_ONCE = 256
 
+_RELEASES: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def for_each(expression: str, function: Callable, result_type: str) -> Column:
     """Apply ``function`` to every value of ``expression``. Only one text is a Python object at a time."""
@@ -33,9 +37,11 @@ def for_each(expression: str, function: Callable, result_type: str) -> Column:
 def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *plain_data) -> Callable[[], T]:
     """Broadcast a model of bounded size, and return a function that gives tasks ``build(*plain_data)``.
 
-    A worker keeps a broadcast value between tasks, so it builds the model once.
+    A worker keeps a broadcast value between tasks, so it builds the model once. See also `temporary_models`.
     """
     shared = spark.sparkContext.broadcast({"data": plain_data})
+    if releases := _RELEASES.get():
+        releases.callback(shared.destroy)
 
     def built() -> T:
         state = shared.value
@@ -46,6 +52,14 @@ def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *plain_data
     return built
 
 
+@contextmanager
+def temporary_models() -> Iterator[None]:
+    """Release the models broadcast in the block when it ends. Frames that use them must be written by then."""
+    with ExitStack() as releases:
+        releases.callback(_RELEASES.reset, _RELEASES.set(releases))
+        yield
+
+
 class Memo(dict):
     """``memo[key]`` is ``function(key)``, remembered. It starts over when full, which changes no result."""
 

@@ -1,4 +1,6 @@
-from halocline.llm.workers import for_each, once_per_worker
+import pytest
+
+from halocline.llm.workers import for_each, once_per_worker, temporary_models
 from tests.llm import samples
 
 
@@ -7,3 +9,17 @@ def test_two_models_of_one_kind_serve_the_same_task(spark):
     columns = [for_each("text", lambda text, model=model: text + model(), "string") for model in (one, other)]
     rows = samples.frame(spark, enumerate("abcdef")).select(columns).collect()
     assert sorted(rows) == [(f"{letter}!", f"{letter}?") for letter in "abcdef"]
+
+
+def test_a_block_releases_its_own_models_and_no_others(spark):
+    def marked(suffix: str):
+        model = once_per_worker(spark, str, suffix)
+        return samples.frame(spark, [(1, "a")]).select(for_each("text", lambda text: text + model(), "string"))
+
+    before = marked("!")
+    with temporary_models():
+        within = marked("?")
+        assert within.first() == ("a?",)
+    assert (before.first(), marked(".").first()) == (("a!",), ("a.",))
+    with pytest.raises(Exception, match="destroyed"):
+        within.collect()
