@@ -18,6 +18,7 @@ from halocline.llm.packing import pack_pieces
 from halocline.llm.secret_scan import find_secrets, redact
 from halocline.llm.simhash import drop_near_duplicates
 from halocline.llm.token_pieces import token_pieces
+from halocline.llm.workers import temporary_models
 from halocline.runtime import materialize, scratch
 
 # The share of the tokens that the mixture takes. No document is repeated, so ids stay unique.
@@ -64,13 +65,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written to the shared folder and read by the next."""
+    """Apply the stages to ``documents``. Each one's result is written to the shared folder and read by the next.
+
+    A stage's models are released as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
     with scratch(spark) as keep:
         for stage in earlier:
-            docs = keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+            with temporary_models():
+                docs = keep(stage(spark, docs, sf_dir))
+        with temporary_models():
+            return materialize(last(spark, docs, sf_dir))
 
 
 def _as_documents(rows: DataFrame, docs: DataFrame, **changes: str) -> DataFrame:
