@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halocline.functions.sql import named, quoted
+from halocline.functions.sql import literal, named, quoted
 from halocline.llm.frames import let
 from halocline.operators.columns import derive, stack
 from halocline.operators.numbering import SEGMENT, with_segments
@@ -69,7 +69,9 @@ def build_manifest(
     )
 
 
-def audit(manifest: DataFrame, documents: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+def audit(
+    manifest: DataFrame, documents: DataFrame, fields: Sequence[str] = FIELDS, trusted_root: str | None = None
+) -> DataFrame:
     """Check ``documents`` against a manifest. Each leaf that they no longer hold makes a version of the tree.
 
     There is one row per leaf of the manifest, with its ``doc_id`` and ``source`` and:
@@ -77,7 +79,11 @@ def audit(manifest: DataFrame, documents: DataFrame, fields: Sequence[str] = FIE
     - ``leaf``, ``subroot`` and ``root``, as recorded;
     - ``proof``: per level up to the root, the parent ``node`` and its other children ``before`` and ``after``;
     - ``copies``: the nodes that the leaf's version owns, from the new leaf up; none if the leaf is untouched;
-    - ``folded_root``, the root of that version, and whether it is the recorded one (``verified``).
+    - ``folded_root``, the root of that version, and whether it is the ``trusted_root`` (``verified``).
+
+    An untouched leaf is hashed up its proof too, so a document that was changed together with its entry in the
+    manifest fails. The trusted root is by default the recorded one; a root kept elsewhere also exposes a manifest
+    that was built anew.
 
     The new leaf is that of the document with the same id, null included; the least if there are several, and the
     digest of nothing if there is none. Documents that the manifest never had are found by `unlisted`.
@@ -92,9 +98,10 @@ def audit(manifest: DataFrame, documents: DataFrame, fields: Sequence[str] = FIE
     new_leaf = "array(struct(tree, 0 AS level, position, new_leaf AS digest))"
     in_block = derive(rows, copies=f"if(new_leaf IS NULL, NULL, {_copy_ancestors(new_leaf, 'within')})")
     versions = derive(in_block, copies=f"if(new_leaf IS NULL, array(), {_copy_ancestors('copies', 'above')})")
-    return derive(versions, folded_root="coalesce(try_element_at(copies, -1).digest, root)").selectExpr(
+    refolded = f"aggregate(concat(within, above), leaf, (child, step) -> {_parent_digest('child')})"
+    return derive(versions, folded_root=f"coalesce(try_element_at(copies, -1).digest, {refolded})").selectExpr(
         *("doc_id", "tree.source", "leaf", "subroot", "root", "concat(within, above) AS proof"),
-        *("copies", "folded_root", "folded_root = root AS verified"),
+        *("copies", "folded_root", f"folded_root = coalesce({literal(trusted_root)}, root) AS verified"),
     )
 
 
@@ -199,8 +206,12 @@ def _ancestor(position: str, levels_up: str) -> str:
     return f"({position}) DIV bigint(pow(fanout, {levels_up}))"
 
 
+def _parent_digest(child: str) -> str:
+    return f"sha2(concat(step.before, {child}, step.after), 256)"
+
+
 def _copy_ancestors(copies: str, path: str) -> str:
     """A version's ``copies`` continued along a ``path``: each new parent has the last copy and shared siblings."""
-    digest = "sha2(concat(step.before, element_at(made, -1).digest, step.after), 256)"
+    digest = _parent_digest("element_at(made, -1).digest")
     parent = ", ".join([*(f"step.node.{name} AS {name}" for name in NODE), f"{digest} AS digest"])
     return f"aggregate({path}, {copies}, (made, step) -> array_append(made, struct({parent})))"
