@@ -242,11 +242,12 @@ def _parts(sums: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _leaves(levels: Sequence[tuple], bins: np.ndarray) -> np.ndarray:
-    size = bins.shape[1]
-    nodes, places = np.zeros(size, np.intp), np.arange(size)
+    """Each cell's leaf. In a shallow tree, making every node's test on all bytes beats looking up each cell's own."""
+    nodes = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(levels) - 1))
     for features, last_left in levels:
-        nodes = 2 * nodes + (bins.take(np.multiply(features, size)[nodes] + places) > np.int8(last_left)[nodes])
-    return nodes
+        is_at = nodes == np.arange(len(features), dtype=nodes.dtype)[:, None]
+        nodes = nodes + nodes + (is_at & (bins[features] > np.int8(last_left)[:, None])).any(axis=0)
+    return nodes.astype(np.intp)
 
 
 def _predicted(trees: list[tuple], bins: np.ndarray) -> np.ndarray:
