@@ -11,7 +11,7 @@ from halocline.functions.sql import literal
 from halocline.operators.columns import derive, stack
 from halocline.plans.batch import Batch
 from halocline.plans.upsert import upsert
-from halocline.runtime import broadcast_if_few, concurrently, scratch, small_frame
+from halocline.runtime import as_filter, concurrently, scratch, small_frame
 from halocline.schema import (
     ARCHIVE,
     FILE_KINDS,
@@ -126,12 +126,13 @@ def _table_change(batch: Batch, table: str, now: str) -> Change | None:
         batch.warehouse,
         table,
         derive(rows, **stamps),
-        broadcast_if_few(touched.distinct(), record_rows),
+        as_filter(touched, record_rows),
         columns=[*names, *stamps, SOURCE_FILE],
         order="__order",
         carried={name: f"__carried[{place}]" for place, name in enumerate(names)},
         insert_only=list(stamps),
         cells=cells,
+        incoming_rows=batch.total("rows_loaded", "loaded", table=table) if table == "measurements" else record_rows,
     )
 
 

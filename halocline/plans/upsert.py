@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from halocline.functions.sql import is_one_of, quoted
 from halocline.operators.columns import stack, with_optional
-from halocline.operators.merge import Cells, merge_rows
+from halocline.operators.merge import MAX_FLAT_COLUMNS, Cells, merge_rows
 from halocline.operators.versions import current_rows
-from halocline.runtime import will_broadcast
+from halocline.runtime import together, will_broadcast
 from halocline.schema import TABLE_KEYS, VERSIONED_TABLES, key_schema
 from halocline.sources.warehouse import FILE_URL, Change, Replace, Rewrite, Warehouse
 
 # Up to this many leading key values are named in a scan's filter, where Parquet's statistics can use them.
 MAX_PUSHED_VALUES = 2_000
 
+# A merge of up to this many counted rows makes one small file, so no key ranges need be sampled for it.
+MAX_ROWS_IN_ONE_TASK = 250_000
+
 
 def holds_old_versions(warehouse: Warehouse, table: str) -> bool:
     """Whether a table may repeat its key, because no job has made it unique yet."""
@@ -38,33 +41,44 @@ def upsert(
     insert_only: Collection[str] = (),
     remember_order: bool = False,
     cells: Cells | None = None,
+    incoming_rows: int | None = None,
 ) -> Change:
     """The change that merges ``incoming`` into the current rows of a stored table, which is created if need be.
 
     ``touched`` holds the floats, or floats and cycles, that ``incoming`` has rows for; if all are new, no
     file is rewritten. Old versions go when their file is, and the others are left to maintenance. A new key
     of a versioned table gets a ``row_id`` above all stored ones. ``cells`` holds further columns of
-    ``incoming``. For the other arguments see `merge_rows`.
+    ``incoming``, which has at most ``incoming_rows``, if that is known. For the other arguments see `merge_rows`.
     """
     key = TABLE_KEYS[table]
     stored = warehouse.read(table, if_absent=key_schema(table))
+    # Spark infers this filter for a semi join only. Stated here, it lets the anti join share that join's exchange.
+    touched = touched.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in touched.columns))
+    stale, last_row_id = together(
+        warehouse.spark,
+        lambda: files_holding(warehouse, table, touched) if warehouse.has(table) else {},
+        lambda: greatest_row_id(warehouse, table) if table in VERSIONED_TABLES else 0,
+    )
     if table in VERSIONED_TABLES:
         stored = with_optional(stored, {"row_id": "bigint"})
-        incoming = incoming.withColumn("row_id", greatest_row_id(warehouse, table) + 1 + F.expr(order))
+        incoming = incoming.withColumn("row_id", last_row_id + 1 + F.expr(order))
         columns, insert_only = [*columns, "row_id"], [*insert_only, "row_id"]
 
     def merged(old: DataFrame) -> DataFrame:
         rows = merge_rows(old, incoming, key, columns, order, carried, insert_only, remember_order)
-        return cells.write_into(rows, key) if cells else rows
+        rows = cells.write_into(rows, key) if cells else rows
+        is_small = incoming_rows is not None and incoming_rows + sum(stale.values()) <= MAX_ROWS_IN_ONE_TASK
+        if is_small and len(rows.columns) <= MAX_FLAT_COLUMNS:
+            return rows.coalesce(1).sortWithinPartitions(key)
+        return in_key_order(rows, key)
 
     if not warehouse.has(table):
-        return Replace(table, in_key_order(merged(stored), key), key)
-    stale = files_holding(warehouse, table, touched)
-    old = warehouse.read_files(table, stale)
+        return Replace(table, merged(stored), key)
+    old = warehouse.read_files(table, list(stale))
     if holds_old_versions(warehouse, table):
         old = current_rows(old, key)
     concerned = old.join(touched, touched.columns, "left_semi")
-    return Rewrite(table, _replace_rows(old, touched, in_key_order(merged(concerned), key)), stale)
+    return Rewrite(table, _replace_rows(old, touched, merged(concerned)), list(stale))
 
 
 def update(warehouse: Warehouse, table: str, rows: DataFrame, touched: DataFrame) -> Change:
@@ -72,7 +86,7 @@ def update(warehouse: Warehouse, table: str, rows: DataFrame, touched: DataFrame
     rows = in_key_order(rows, touched.columns)
     if not warehouse.has(table):
         return Replace(table, rows)
-    stale = files_holding(warehouse, table, touched)
+    stale = list(files_holding(warehouse, table, touched))
     return Rewrite(table, _replace_rows(warehouse.read_files(table, stale), touched, rows), stale)
 
 
@@ -81,10 +95,10 @@ def read_matching(warehouse: Warehouse, table: str, keys: DataFrame) -> DataFram
     return _near(warehouse.read(table), keys).join(keys, keys.columns, "left_semi")
 
 
-def files_holding(warehouse: Warehouse, table: str, keys: DataFrame) -> list[str]:
-    """The files with a row that matches one of ``keys``."""
+def files_holding(warehouse: Warehouse, table: str, keys: DataFrame) -> dict[str, int]:
+    """The files with rows that match one of ``keys``, in order, and how many such rows each has."""
     located = _near(warehouse.read(table), keys).select(*keys.columns, FILE_URL).join(keys, keys.columns, "left_semi")
-    return sorted(unquote(url) for (url,) in located.select("file_path").distinct().collect())
+    return {unquote(url): count for url, count in sorted(located.groupBy("file_path").count().collect())}
 
 
 def greatest_row_id(warehouse: Warehouse, table: str) -> int:

@@ -116,6 +116,11 @@ def broadcast_if_few(narrow: DataFrame, row_count: int) -> DataFrame:
     return narrow.hint("broadcast") if row_count <= MAX_BROADCAST_ROWS else narrow
 
 
+def as_filter(keys: DataFrame, row_count: int) -> DataFrame:
+    """Short keys as the right side of a semi or anti join: broadcast as they are if few, or else each key once."""
+    return keys.hint("broadcast") if row_count <= MAX_BROADCAST_ROWS else keys.distinct()
+
+
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run one Spark action per item at the same time, so that small tables do not queue behind large ones."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -20,6 +20,7 @@ AS_IF_LARGE_LIMITS = {
     "halocline.operators.skew.MAX_SPLIT_KEYS": 3,
     "halocline.operators.skew.MIN_ROWS_PER_SALT": 2,
     "halocline.operators.skew.MIN_TILE_ROWS": 2,
+    "halocline.plans.upsert.MAX_ROWS_IN_ONE_TASK": -1,
     "halocline.sources.warehouse.ROWS_PER_FILE": 200,
 }
 

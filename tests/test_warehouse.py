@@ -118,6 +118,20 @@ def test_new_cycles_rewrite_no_file_and_their_update_only_their_own(spark, wareh
     assert corrected.read(table).select(PROFILE_KEY).distinct().count() == 2100
 
 
+@pytest.mark.parametrize(("limit", "is_ranged"), [(101, False), (100, True)])
+def test_a_merge_skips_the_key_ranges_only_if_both_sides_are_counted_and_few(
+    spark, warehouse, monkeypatch, capsys, limit, is_ranged
+):
+    monkeypatch.setattr("halocline.plans.upsert.MAX_ROWS_IN_ONE_TASK", limit)
+    key = "'1' AS platform_number", "id DIV 100 AS cycle_number", "id % 100 AS n_levels"
+    stored = warehouse.commit(Replace("measurements", spark.range(500).selectExpr(*key, "0 AS reading")))
+    row = spark.range(250, 251).selectExpr(*key, "1 AS reading")
+    change = upsert(stored, "measurements", row, row.select(PROFILE_KEY), ["reading"], "0L", incoming_rows=1)
+    change.rows.explain()
+    assert ("rangepartitioning" in capsys.readouterr().out) == is_ranged
+    assert dict(stored.commit(change).read("measurements").groupBy("reading").count().collect()) == {0: 499, 1: 1}
+
+
 def test_the_greatest_row_id_is_found_in_whichever_folder_it_lies(spark, warehouse, as_if_large):
     assert greatest_row_id(warehouse, "absent") == greatest_row_id(warehouse, "t") == 0
     for row_id, greatest in ((-4, 0), (2**40, 2**40), (7, 2**40), (None, 2**40), (2**40 + 1, 2**40 + 1)):
