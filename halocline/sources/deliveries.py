@@ -15,7 +15,7 @@ from halocline.operators.columns import derive, stack, with_optional
 from halocline.operators.numbering import number_rows
 from halocline.runtime import Keep, materialize, parallelism, spread
 from halocline.schema import FILE_KINDS, WAITING, FileKind
-from halocline.sources.drop_folders import checksum_files, fetch_content, list_files
+from halocline.sources.drop_folders import checksum_files, fetch_content, list_files, place_files
 from halocline.sources.netcdf import Wanted, decode
 from halocline.sources.warehouse import Warehouse
 
@@ -96,6 +96,13 @@ def with_checksums(deliveries: DataFrame) -> DataFrame:
     return stack([in_cells, checksum_files(_dealt(deliveries.where("location IS NOT NULL").drop("content", "sha256")))])
 
 
+def write_out(kept: DataFrame, target: str) -> DataFrame:
+    """`place_files` for files that were put away. Cells are written where they are read, and large files are dealt."""
+    timed = derive(kept, modified_micros="unix_micros(modified_at)")
+    large = _dealt(derive(timed.where("location IS NOT NULL"), content="binary(NULL)"))
+    return place_files(stack([timed.where("location IS NULL"), large]), target)
+
+
 def read_and_decode(deliveries: DataFrame, wanted: str, decoded: str, copy_to: str, keep: Keep) -> DataFrame:
     """Read the ``wanted`` deliveries once, and decode those for which ``decoded`` holds, large ones in slices.
 

@@ -1,4 +1,4 @@
-"""Finding and reading the files in drop folders, on executors.
+"""Finding and reading the files in drop folders, and putting files back into them, on executors.
 
 Spark's own file sources hide empty files and names that start with ``_`` or ``.``, read a file before a
 join could rule it out, and fail the whole job if one cannot be opened. Here a listing is complete, bytes
@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from itertools import batched
+from stat import S_ISLNK, S_ISREG
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from halocline.functions.sql import is_one_of, literal, literals
+from halocline.runtime import parallelism
 from halocline.sources.storage import StoragePath
 
 LISTING_SCHEMA = "directory string, filename string, modified_at timestamp, size bigint"
@@ -28,6 +30,9 @@ LISTING_SCHEMA = "directory string, filename string, modified_at timestamp, size
 # ``key`` (folder/name), ``last_modified_date`` and ``size``.
 INVENTORY = "_inventory"
 
+# Files that are being placed lie in this folder of the target until they have been read back.
+DRAFTS = "_drafts"
+
 _FLUSH_BYTES = 32 << 20
 _PAGE_ROWS = 10_000
 _STREAM_BYTES = 8 << 20
@@ -57,9 +62,7 @@ class Stores(dict):
         return system.open_input_file(path)
 
     def stream(self, location: str) -> Iterator[bytes]:
-        with self.open(location) as file:
-            while piece := file.read(min(_STREAM_BYTES, file.size() + 1)):
-                yield piece
+        return _read(*self.resolve(location))
 
     def describe(self, location: str) -> dict:
         """A file's ``modified_at`` and ``size``; neither if there is no such file."""
@@ -87,22 +90,19 @@ class ByteRanges:
 def list_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
     """Every file that lies directly in one of the ``folders`` of ``root``. A missing folder has none.
 
-    If ``root`` has an `INVENTORY`, that is the listing. Otherwise a mounted folder is read page by page.
+    If ``root`` has an `INVENTORY`, that is the listing. Otherwise a mounted folder's names are read page by
+    page, and dealt over the cluster to fetch their times and sizes, which costs a call to the mount for each.
     """
     inventory = StoragePath(spark, root) / INVENTORY
     if inventory.exists():
         listed = files_by_key(spark.read.parquet(f"{inventory}/*.parquet"), root, folders)
         return listed.selectExpr("directory", "filename", "last_modified_date AS modified_at", "bigint(size) AS size")
-    schema = StructType.fromDDL(LISTING_SCHEMA)
-
-    def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for directory in (name for batch in batches for name in batch["directory"].to_pylist()):
-            for page in batched(entries_of(directory), _PAGE_ROWS):
-                yield pa.record_batch([[directory] * len(page), *map(list, zip(*page))], schema=to_arrow_schema(schema))
-
     directories = f"array({literals(str(StoragePath(spark, root) / folder) for folder in folders)})"
-    one_each = spark.range(len(folders), numPartitions=len(folders))
-    return one_each.selectExpr(f"{directories}[id] AS directory").mapInArrow(list_each, schema)
+    one_each = spark.range(len(folders), numPartitions=len(folders)).selectExpr(f"{directories}[id] AS directory")
+    if not str(inventory).startswith("file:"):
+        return _in_pages(one_each, files_in_store, LISTING_SCHEMA)
+    names = _in_pages(one_each, entries_of, "directory string, name binary")
+    return _in_pages(names.repartition(parallelism(spark), "name"), _mounted_file, LISTING_SCHEMA)
 
 
 def files_by_key(records: DataFrame, root: str, folders: Sequence[str]) -> DataFrame:
@@ -112,18 +112,17 @@ def files_by_key(records: DataFrame, root: str, folders: Sequence[str]) -> DataF
     return inside.selectExpr("*", f"{directory} AS directory", "split_part(key, '/', 2) AS filename").drop("key")
 
 
-def entries_of(directory: str) -> Iterator[tuple[str, int, int]]:
-    """The name, time in microseconds and size of a folder's files. A dead link is a file that will not open."""
+def files_in_store(directory: str) -> Iterator[tuple[str, str, int, int]]:
+    """The rows of a folder's listing from a store that gives times and sizes with the names."""
     system, path = Stores()[directory]
-    if not isinstance(system, fs.LocalFileSystem):
-        listed = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        yield from ((one.base_name, one.mtime_ns // 1000, one.size) for one in listed if one.is_file)
-    elif os.path.isdir(path):
-        for entry in os.scandir(path):
-            if entry.is_file() or not os.path.exists(entry):
-                with suppress(FileNotFoundError):
-                    facts = entry.stat(follow_symlinks=entry.is_file())
-                    yield os.fsencode(entry.name).decode(errors="replace"), facts.st_mtime_ns // 1000, facts.st_size
+    listed = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    yield from ((directory, one.base_name, one.mtime_ns // 1000, one.size) for one in listed if one.is_file)
+
+
+def entries_of(directory: str) -> Iterator[tuple[str, bytes]]:
+    """A mounted folder with each name in it, which need not be UTF-8."""
+    if os.path.isdir(path := _mounted_path(directory)):
+        yield from ((directory, entry.name) for entry in os.scandir(path))
 
 
 def describe_files(named: DataFrame) -> DataFrame:
@@ -165,10 +164,72 @@ def checksum_files(files: DataFrame) -> DataFrame:
     return _with_each(files, ["location"], checksum, "sha256 string").drop("outage")
 
 
+def place_files(files: DataFrame, target: str) -> DataFrame:
+    """Put the ``content``, or what lies at the ``location``, of each file at its ``path`` under ``target``.
+
+    Only bytes that have the row's ``sha256`` get there, and on a mount they get its ``modified_micros``. The
+    ``outcome`` is 'restored', 'occupied' or 'damaged', or else the row has an ``outage``.
+    """
+
+    def place(
+        stores: Stores, path: str, content: bytes | None, location: str | None, sha256: str, modified_micros: int | None
+    ) -> dict:
+        system, root = stores[target]
+        path, is_mounted = f"{root}/{path}", isinstance(system, fs.LocalFileSystem)
+        present = system.get_file_info(path)
+        if present.type != fs.FileType.NotFound or is_mounted and os.path.islink(path):
+            return {"outcome": "restored" if present.is_file and _sha256(_read(system, path)) == sha256 else "occupied"}
+        if location:
+            stores.open(location).close()
+        copied = _copy(stores, stores.stream(location) if location else iter([content]), f"{target}/{DRAFTS}")
+        _, draft = stores.resolve(copied["location"])
+        if copied["sha256"] != sha256:
+            system.delete_file(draft)
+            return {"outcome": "damaged"}
+        if is_mounted and modified_micros is not None:
+            os.utime(draft, ns=(modified_micros * 1000,) * 2)
+        system.create_dir(path.rpartition("/")[0])
+        system.move(draft, path)
+        return {"outcome": "restored"}
+
+    return _with_each(files, ["path", "content", "location", "sha256", "modified_micros"], place, "outcome string")
+
+
+def _mounted_path(directory: str) -> bytes:
+    return os.fsencode(directory.removeprefix("file:"))
+
+
+def _mounted_file(directory: str, name: bytes) -> Iterator[tuple[str, str, int, int]]:
+    """An entry's row of the listing, unless it is no file or has gone. A dead link is a file that will not open."""
+    path = os.path.join(_mounted_path(directory), name)
+    with suppress(FileNotFoundError):
+        facts = os.lstat(path)
+        if S_ISLNK(facts.st_mode):
+            with suppress(OSError):
+                facts = os.stat(path)
+        if S_ISREG(facts.st_mode) or S_ISLNK(facts.st_mode):
+            yield directory, name.decode(errors="replace"), facts.st_mtime_ns // 1000, facts.st_size
+
+
+def _in_pages(given: DataFrame, rows_for: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
+    """The rows that each given row leads to, passed on a page at a time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for one in batch.to_pylist() for row in rows_for(**one))
+        for page in batched(rows, _PAGE_ROWS):
+            yield pa.record_batch([*map(list, zip(*page))], schema=arrow_schema)
+
+    return given.mapInArrow(pages, schema)
+
+
 def _with_each(files: DataFrame, needed: list[str], visit: Callable[..., dict], added: str) -> DataFrame:
-    """Add the columns that ``visit`` returns for each row, and as ``outage`` the read error that stopped it."""
-    found = StructType.fromDDL(f"{added}, outage string")
-    arrow_type = to_arrow_type(found)
+    """Add the columns that ``visit`` returns for each row, and as ``outage`` the error that stopped it.
+
+    Any ``content`` that the rows had is not sent back.
+    """
+    found, kept = StructType.fromDDL(f"{added}, outage string"), files.drop("content").schema
+    arrow_type, kept_names = to_arrow_type(found), kept.names
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = Stores()
@@ -181,11 +242,18 @@ def _with_each(files: DataFrame, needed: list[str], visit: Callable[..., dict],
                     rows.append({"outage": f"{type(error).__name__}: {error}"})
                 pending_bytes += len(rows[-1].get("content", b""))
                 if pending_bytes >= _FLUSH_BYTES or done == batch.num_rows:
-                    columns = batch.slice(done - len(rows), len(rows)).columns + pa.array(rows, arrow_type).flatten()
-                    yield pa.RecordBatch.from_arrays(columns, batch.schema.names + arrow_type.names)
+                    given = batch.select(kept_names).slice(done - len(rows), len(rows))
+                    columns = given.columns + pa.array(rows, arrow_type).flatten()
+                    yield pa.RecordBatch.from_arrays(columns, kept_names + arrow_type.names)
                     rows, pending_bytes = [], 0
 
-    return files.mapInArrow(visit_all, StructType(files.schema.fields + found.fields))
+    return files.mapInArrow(visit_all, StructType(kept.fields + found.fields))
+
+
+def _read(system: fs.FileSystem, path: str) -> Iterator[bytes]:
+    with system.open_input_file(path) as file:
+        while piece := file.read(min(_STREAM_BYTES, file.size() + 1)):
+            yield piece
 
 
 def _unchanging(stores: Stores, location: str, listed_size: int | None) -> Iterator[bytes]:
