@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from halocline.functions.sql import literal, named
 from halocline.llm.frames import TEXT, boxed, unboxed
-from halocline.llm.workers import for_each, once_per_worker
+from halocline.llm.workers import for_each, once_per_worker, release_freed_memory
 from halocline.operators.columns import derive
 from halocline.runtime import collect_bounded, scratch
 
@@ -76,6 +76,7 @@ def fit_languages(
             sums, members = _cluster(vectors, wanted)
             units, half_size = (sums / np.linalg.norm(sums, axis=0)).T, _half_size(vectors, sums, members)
             centroids = [[unit.tobytes() for unit in units]]
+            release_freed_memory()
             return pa.table({"lang": examples["lang"][:1], "half_size": [half_size], "units": centroids})
 
         fitted = sample.groupBy("lang").applyInArrow(fit_one, "lang string, half_size double, units array<binary>")

@@ -1,5 +1,7 @@
 """Running a small Python function over Arrow batches of texts, with state that lasts as long as its worker."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -26,14 +28,24 @@ def for_each(expression: str, function: Callable, result_type: str) -> Column:
     arrow_type = to_arrow_type(spark_type)
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_freed_memory()
         for batch in batches:
             for start in range(0, len(batch), RESULTS_AT_ONCE):
                 yield pa.array([function(value.as_py()) for value in batch.slice(start, RESULTS_AT_ONCE)], arrow_type)
+            del batch
+        release_freed_memory()
 
     # The mark keeps the optimizer from repeating the call for a filter on its result.
     return F.arrow_udf(over_batches, spark_type).asNondeterministic()(F.expr(expression))
 
 
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its tasks, and would else keep its greatest size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *plain_data) -> Callable[[], T]:
     """Broadcast a model of bounded size, and return a function that gives tasks ``build(*plain_data)``.
 

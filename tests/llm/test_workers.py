@@ -1,6 +1,10 @@
+import mmap
+import platform
+from pathlib import Path
+
 import pytest
 
-from halocline.llm.workers import for_each, once_per_worker, temporary_models
+from halocline.llm.workers import for_each, once_per_worker, release_freed_memory, temporary_models
 from tests.llm import samples
 
 
@@ -23,3 +27,15 @@ def test_a_block_releases_its_own_models_and_no_others(spark):
     assert (before.first(), marked(".").first()) == (("a!",), ("a.",))
     with pytest.raises(Exception, match="destroyed"):
         within.collect()
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="only glibc's heap can be trimmed")
+def test_freed_blocks_between_live_ones_go_back_to_the_system():
+    def resident_bytes() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    blocks = [bytearray(b"x") * 50_000 for _ in range(2000)]
+    blocks = blocks[9::10]
+    before = resident_bytes()
+    release_freed_memory()
+    assert before - resident_bytes() > 50_000_000
