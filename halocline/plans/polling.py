@@ -45,11 +45,16 @@ _STATE_COLUMNS = {
 
 @dataclass(frozen=True)
 class Poller:
-    """Polls an inbox table or drop folders. Each batch is one commit; see `load` for the other settings."""
+    """Polls an inbox table or drop folders. See `load` for ``by_kind`` and ``run_time``.
+
+    Every commit rewrites the table files that hold its keys. Without ``commit_each_batch``, the batches of a poll
+    share one, so that a backlog rewrites each file once; their counts then go to the table ``batch_counts``.
+    """
 
     by_kind: bool = True
     files_per_batch: int | None = FILES_PER_BATCH
     run_time: datetime | None = None
+    commit_each_batch: bool = True
 
     def poll_inbox(self, warehouse: Warehouse, inbox: DataFrame, arrived: DataFrame | None = None) -> Warehouse:
         """Offer the files of ``inbox`` (see `from_table`) that wait, or whose ``file_id`` is in ``arrived``.
@@ -92,18 +97,20 @@ class Poller:
     def offer(
         self, warehouse: Warehouse, deliveries: DataFrame, unsettled: bool = True, last_notes: Mapping | None = None
     ) -> Warehouse:
-        """Load deliveries as one poll, batch by batch. ``last_notes`` are published with the last."""
+        """Load deliveries as one poll. ``last_notes`` are published with its last commit."""
         ranges, poll = self._batch_ranges(deliveries), _next_poll(warehouse)
         load_batch = partial(load, by_kind=self.by_kind, run_time=self.run_time, poll=poll, unsettled=unsettled)
+        if not self.commit_each_batch:
+            load_batch = partial(load_batch, files_per_batch=self.files_per_batch)
         for first, last in ranges:
             notes = last_notes if last == ranges[-1][1] else None
             warehouse = load_batch(warehouse, deliveries.where(f"file_id BETWEEN {first} AND {last}"), notes=notes)
         return warehouse
 
     def _batch_ranges(self, deliveries: DataFrame) -> list[tuple[int, int]]:
-        """The first and last ``file_id`` of each batch, in order."""
+        """The first and last ``file_id`` of each commit, in order."""
         count, first, last = deliveries.selectExpr("count(*)", "min(file_id)", "max(file_id)").first()
-        if count <= (self.files_per_batch or count):
+        if not self.commit_each_batch or count <= (self.files_per_batch or count):
             return [(first, last)] if count else []
         numbered = number_rows(deliveries.select("file_id"), ["file_id"])
         batches = numbered.groupBy(*named(batch=f"(row_num - 1) DIV {self.files_per_batch:d}"))
