@@ -7,6 +7,7 @@ Input has ``vec_id`` and ``embedding``; vectors are compared only with others of
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from halocline.functions.missing import is_finite
 from halocline.functions.sql import literal, named
 from halocline.operators.columns import derive, stack
-from halocline.operators.skew import TILE, salted_join, tile
+from halocline.operators.skew import MIN_TILE_ROWS, TILE, TILES_PER_TASK, salted_join, tile
 from halocline.operators.versions import top_per_key
 from halocline.runtime import Keep
 
@@ -27,6 +28,10 @@ _SCALE = 10**6
 MAX_TILE_ROWS = 16_384
 _PRODUCTS_AT_A_TIME = 1 << 21
 
+# The index is searched in shards of about this many numbers at most, by blocks of queries that are no larger.
+MAX_SHARD_VALUES = 1 << 23
+_QUERIES_AT_A_TIME = 4096
+
 # The index has this many cells per square root of the number of vectors of a length.
 CELLS_PER_ROOT = 4
 _TRAINING_VECTORS_PER_CELL = 32
@@ -108,12 +113,44 @@ def tune_probes(true_pairs: DataFrame, recall: float) -> DataFrame:
 
 
 def probed_cells(index: DataFrame, centroids: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each distinct vector once for each ``cell`` that it looks into."""
+    """Each distinct vector once for each ``cell`` that it looks into in `search_index`."""
     (most,) = probes.selectExpr("coalesce(max(probes), 1)").first()
     nearest = with_nearest_cells(index.where("copy = 1"), centroids, most)
     return salted_join(nearest, probes, ["length"], "vec_id").where("turn <= probes")
 
 
+def search_index(
+    index: DataFrame, centroids: DataFrame, probes: DataFrame, k: int, keep: Keep
+) -> tuple[DataFrame, int]:
+    """`nearest_in_cells` for the `probed_cells` of every distinct vector; and how many pairs were compared.
+
+    A query travels once to each shard of the index, not once to each of its cells. The task has the
+    centroids, chooses the cells itself, and emits only the query's best in all of them together.
+    """
+    tasks = TILES_PER_TASK * index.sparkSession.sparkContext.defaultParallelism
+    sizes = index.groupBy("length").agg(*named(n="count(*)", shards=f"ceil(count(*) * length / {MAX_SHARD_VALUES})"))
+    blocks = f"greatest(shards, ceil(least({tasks} / shards, n / {MIN_TILE_ROWS})))"
+    layout = keep(derive(sizes, blocks=blocks).join(probes, "length"))
+    (most_tiles,) = layout.selectExpr(f"greatest(max(blocks * shards), {tasks})").first()
+
+    def in_tiles(vectors: DataFrame, dealt_by: str | None = None) -> DataFrame:
+        placed = salted_join(vectors, layout, ["length"], "vec_id")
+        for part in ("block", "shard"):
+            one, each = f"pmod(xxhash64(vec_id), {part}s)", f"explode(sequence(0L, {part}s - 1))"
+            placed = derive(placed, **{part: one if part == dealt_by else each})
+        return placed
+
+    key = ["length", "block", "shard"]
+    asking = in_tiles(index.where("copy = 1"), "block").select(*key, "vec_id", "embedding", "probes")
+    stored = stack([in_tiles(index, "shard"), in_tiles(centroids)]).select(*key, "vec_id", "embedding", "cell")
+    # Tiles land in partitions by a hash, so there are enough of those for two to share one rarely.
+    asking, stored = (side.toDF(*side.columns).repartition(8 * most_tiles, *key) for side in (asking, stored))
+    tiles = asking.groupBy(key).cogroup(stored.groupBy(key))
+    found = keep(tiles.applyInArrow(partial(_search_shard, k + 1), f"{_PAIR_SCHEMA}, compared bigint"))
+    best = top_per_key(found.drop("compared"), ["first_copy"], [F.desc("similarity"), "match_id"], k + 1)
+    return keep(best), found.selectExpr("coalesce(sum(compared), 0)").first()[0]
+
+
 def nearest_in_cells(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
     """Each distinct query's best ``k + 1`` in its cells, so that ``k`` remain once a copy leaves itself out."""
     return _best_pairs(queries, index, k + 1)
@@ -170,6 +207,44 @@ def _best_pairs(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
     return top_per_key(candidates, ["first_copy"], [F.desc("similarity"), "match_id"], k)
 
 
+def _search_shard(k: int, asking: pa.Table, stored: pa.Table) -> pa.Table:
+    """Each query's best ``k`` in its nearest cells. Its first row says with how many vectors it was ``compared``.
+
+    The ``stored`` rows without a cell are the centroids. Ranks are packed as in `_best`.
+    """
+    names = [*PAIR, "similarity", "compared"]
+    found = [pa.table([np.empty(0, kind) for kind in (np.int64, np.int64, np.float64, np.int64)], names)]
+    if not asking.num_rows or not stored.num_rows or stored["cell"].null_count == stored.num_rows:
+        return found[0]
+    centres, members = (stored.filter(test(stored["cell"])).sort_by("vec_id") for test in (pc.is_null, pc.is_valid))
+    units, size = _unit_rows(members), members.num_rows
+    directions = _unit_rows(centres) if centres.num_rows else units[:1]
+    cells = np.searchsorted(centres["vec_id"].to_numpy(), members["cell"].to_numpy())
+    sizes, step = np.bincount(cells, minlength=len(directions)), _PRODUCTS_AT_A_TIME // _QUERIES_AT_A_TIME
+    by_cell = np.split(np.argsort(cells, kind="stable"), sizes.cumsum()[:-1])
+    pieces = [(cell, rows[at : at + step]) for cell, rows in enumerate(by_cell) for at in range(0, len(rows), step)]
+    for first in range(0, asking.num_rows, _QUERIES_AT_A_TIME):
+        chunk = asking.slice(first, _QUERIES_AT_A_TIME)
+        queries = _unit_rows(chunk)
+        probed, _ = _best(queries, directions, chunk["probes"][0].as_py())
+        is_probed = np.zeros((len(directions), len(queries)), bool)
+        is_probed[probed, np.arange(len(queries))[:, None]] = True
+        scaled, best = queries * _SCALE, np.full((len(queries), k), np.inf)
+        for cell, rows in pieces:
+            askers = np.flatnonzero(is_probed[cell])
+            products = units[rows] @ scaled[askers].T
+            gains = np.rint(products.max(axis=0)) * -size <= best[askers, -1]
+            ranks = np.hstack([best[askers[gains]], np.rint(products[:, gains].T) * -size + rows])
+            best[askers[gains]] = np.partition(ranks, k - 1)[:, :k]
+        best.sort()
+        query, place = np.nonzero(np.isfinite(best))
+        negative_scores, rows = np.divmod(best[query, place].astype(np.int64), size)
+        compared = np.where(place == 0, sizes[probed].sum(axis=1)[query], 0)
+        ids = chunk["vec_id"].take(query), members["vec_id"].take(rows)
+        found.append(pa.table([*ids, -negative_scores / _SCALE, compared], names))
+    return pa.concat_tables(found)
+
+
 def _compare_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for length in batch["length"].unique():

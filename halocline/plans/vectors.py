@@ -8,13 +8,12 @@ from halocline.operators.similarity import (
     PAIR,
     exact_matches,
     matches_of_copies,
-    nearest_in_cells,
     neighbourhoods,
     prepare_vectors,
-    probed_cells,
     rank_copies,
     refine,
     sample_true_pairs,
+    search_index,
     train_centroids,
     tune_probes,
     with_nearest_cells,
@@ -61,11 +60,10 @@ def vector_search_approximate(
         true_pairs = sample_true_pairs(index, centroids, k, keep)
         for missed_by_probes in (min(2 * (1 - recall), 1), (1 - recall) / 2):
             staged |= warehouse.stage(Replace(PROBES, tune_probes(true_pairs, 1 - missed_by_probes)))
-            probing = keep(probed_cells(index, centroids, warehouse.including(staged).read(PROBES)))
-            found = keep(nearest_in_cells(probing, index, k))
+            found, in_cells = search_index(index, centroids, warehouse.including(staged).read(PROBES), k, keep)
             around = keep(neighbourhoods(found, k))
             best = materialize(refine(found, around, index, k))
-            quality = _quality(true_pairs, best, index, probing, around)
+            quality = _quality(true_pairs, best, index, in_cells, around)
             if quality["recall"] >= recall:
                 break
     warehouse.publish(staged, {INDEX: quality})
@@ -73,16 +71,15 @@ def vector_search_approximate(
     return matches_of_copies(prepared, best, k)
 
 
-def _quality(true_pairs: DataFrame, best: DataFrame, index: DataFrame, probing: DataFrame, around: DataFrame) -> dict:
+def _quality(true_pairs: DataFrame, best: DataFrame, index: DataFrame, in_cells: int, around: DataFrame) -> dict:
     def pairs(left: DataFrame, right: DataFrame, *key: str) -> float:
         sizes = left.groupBy(*key).count().join(right.groupBy(*key).count().toDF(*key, "others"), list(key))
         return sizes.selectExpr("coalesce(sum(double(count) * others), 0)").first()[0]
 
-    sampled, found, in_cells, in_neighbourhoods, in_all = together(
+    sampled, found, in_neighbourhoods, in_all = together(
         index.sparkSession,
         true_pairs.count,
         best.join(true_pairs, PAIR, "left_semi").count,
-        lambda: pairs(probing, index, "length", "cell"),
         lambda: pairs(around, around, "centre"),
         lambda: pairs(index.where("copy = 1"), index, "length"),
     )
