@@ -1,5 +1,8 @@
 """What maintenance, integrity, training and exploration jobs write, and how they treat their arguments."""
 
+import csv
+import gzip
+import io
 import json
 import shutil
 from collections import Counter
@@ -93,6 +96,16 @@ def test_the_matrix_follows_its_column_list_in_both_formats(spark, small_dir, tm
     assert_same_rows(warehouse.read(training.MATRIX_CSV), as_in_csv)
 
 
+def test_the_csv_of_the_matrix_is_gzipped_and_has_a_header(spark, small_dir, tmp_path):
+    rows = training.training_matrix_export(spark, small_dir, str(tmp_path)).count()
+    packed = [path.read_bytes() for path in (tmp_path / training.MATRIX_CSV).glob("*/part-*")]
+    texts = [gzip.decompress(content).decode() for content in packed]
+    tables = [list(csv.reader(io.StringIO(text))) for text in texts]
+    assert all(table[0] == Warehouse(spark, str(tmp_path)).read(training.MATRIX).columns for table in tables)
+    assert sum(len(table) - 1 for table in tables) == rows
+    assert sum(map(len, packed)) < sum(map(len, texts)) / 5
+
+
 def test_the_matrix_needs_profiles_and_floats_but_no_measurements(spark, small_dir, tmp_path):
     with pytest.raises(MissingTableError):
         training.training_matrix_export(spark, copy_tables(small_dir, tmp_path, "core_profiles"))
