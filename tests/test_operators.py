@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import accumulate
 
@@ -163,6 +164,15 @@ def test_nearest(spark, point_count):
     assert_same_rows(found, expected, ["place_id", "place", "point_id", "distance_km"])
 
 
+def test_nearest_deals_places_once_over_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr("halocline.operators.proximity.PLACES_PER_TASK", 5)
+    places = small_frame(spark, [(number, number / 2, 10.0) for number in range(100)], PLACES)
+    nearest(places, small_frame(spark, scattered(300, 5), POINTS), 5, "point_id").explain()
+    plan = capsys.readouterr().out
+    descent = plan[plan.index("Window ") :]
+    assert re.findall(r"Exchange hashpartitioning\(__searcher.*, (\d+)\)", descent) == ["20"]
+
+
 def test_random_rows_are_distinct_and_come_from_everywhere(spark):
     drawn = [row.id for row in random_rows(spark.range(100_000), 1000).collect()]
     assert len(set(drawn)) == 1000
