@@ -24,6 +24,7 @@ from pyspark.sql.types import BinaryType, StructType
 
 from halocline.operators.binning import MAX_BINS, as_number, quantile_cuts, sum_by_cell
 from halocline.operators.columns import derive, stack
+from halocline.operators.grids import add_grid, lay_out, predict_grid
 from halocline.runtime import parallelism, shared_folder
 
 # Every tree is a Spark job, so tasks should not be tiny.
@@ -35,7 +36,10 @@ MAX_COLLECTED_SUMS = 32
 # The stored residuals are brought up to date after this many rounds. Until then, passes apply the newer trees.
 ROUNDS_PER_CHECKPOINT = 16
 
-_BLOCKS = "validates boolean, bins binary, counts binary, residuals binary, scatter double"
+# A grid has far fewer columns than cells, so it is laid out from several Arrow batches.
+_BATCHES_PER_GRID = 32
+
+_BLOCKS = "validates boolean, is_grid boolean, bins binary, counts binary, residuals binary, scatter double"
 _SUMS = StructType().add("sums", BinaryType())
 
 
@@ -111,10 +115,19 @@ class Boosted(NamedTuple):
         return len(self.training_errors)
 
 
-def boost(training: DataFrame, validation: DataFrame, features: list[str], target: str, boosting: Boosting) -> Boosted:
+def boost(
+    training: DataFrame,
+    validation: DataFrame,
+    features: list[str],
+    target: str,
+    boosting: Boosting,
+    along: str | None = None,
+) -> Boosted:
     """Fit on all training examples. Without validation examples, every round is fitted and kept.
 
-    Targets must be finite. A missing feature goes the way of the greatest values.
+    Targets must be finite. A missing feature goes the way of the greatest values. If examples come in series
+    that differ in one of the features only, name it in ``along``: passes over many examples then work on whole
+    series at a time; see `halocline.operators.grids`.
     """
     spark = training.sparkSession
     cuts, count = quantile_cuts(training, features)
@@ -122,10 +135,9 @@ def boost(training: DataFrame, validation: DataFrame, features: list[str], targe
         raise NoExamplesError("There are no examples to train on.")
     examples = stack([derive(training, validates="false"), derive(validation, validates="true")])
     tasks = min(parallelism(spark), 1 + count // ROWS_PER_TASK)
-    # A fixed order makes the sums, and so the choice between equally good splits, repeatable.
-    cells = sum_by_cell(examples, features, cuts, target, by="validates").repartition(tasks, "bins")
+    cells = sum_by_cell(examples, features, cuts, target, by="validates")
     shared_folder(spark)
-    blocks = cells.sortWithinPartitions("validates", "bins").mapInArrow(_pack, _BLOCKS).checkpoint()
+    blocks = _in_blocks(cells, tasks, features.index(along) if along and count >= ROWS_PER_TASK else None).checkpoint()
 
     _, (counts, sums) = _one_pass(blocks, tasks, len(features), [], [Tree()])
     mean, trees, training_errors, validation_errors = float(sums[0, 0].sum() / counts[0, 0].sum()), [], [], []
@@ -138,6 +150,18 @@ def boost(training: DataFrame, validation: DataFrame, features: list[str], targe
             return Boosted(Ensemble(cuts, mean, trees[:best]), training_errors, validation_errors)
 
 
+def _in_blocks(cells: DataFrame, tasks: int, along: int | None) -> DataFrame:
+    """A fixed order makes the sums, and so the choice between equally good splits, repeatable."""
+    if along is None:
+        ordered = cells.repartition(tasks, "bins").sortWithinPartitions("validates", "bins")
+    else:
+        others = f"xxhash64(slice(bins, 1, {along}), slice(bins, {along + 2}, size(bins)))"
+        series = derive(cells, series=f"shiftrightunsigned({others}, 8) + shiftleft(bigint(validates), 56)")
+        place = F.expr(f"series * {MAX_BINS} + bins[{along}]")
+        ordered = series.repartition(tasks, "series").sortWithinPartitions(place)
+    return ordered.mapInArrow(partial(_pack, along), _BLOCKS)
+
+
 def _rounds(
     blocks: DataFrame, tasks: int, width: int, mean: float, boosting: Boosting
 ) -> Iterator[tuple[Tree, list[float]]]:
@@ -184,27 +208,35 @@ def _plain(trees: Iterable[Tree]) -> list[tuple]:
     return list(map(tuple, trees))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the cells of a batch into a row or two of raw arrays, so that a pass converts no single values."""
-    for batch in batches:
-        for validates in batch["validates"].unique().to_pylist():
-            cells = batch.filter(pa.array(batch["validates"].to_numpy(zero_copy_only=False) == validates))
-            block = {
-                "validates": validates,
-                "bins": cells["bins"].flatten().to_numpy().reshape(cells.num_rows, -1).T.tobytes(),
-                "counts": cells["count"].to_numpy().astype(float).tobytes(),
-                "residuals": cells["mean"].to_numpy().tobytes(),
-                "scatter": float(cells["scatter"].to_numpy().sum()),
-            }
-            yield pa.RecordBatch.from_pylist([block])
+def _pack(along: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put cells into rows of raw arrays, as lists or as grids, so that a pass converts no single values."""
+    for some in map(pa.Table.from_batches, itertools.batched(batches, 1 if along is None else _BATCHES_PER_GRID)):
+        for validates in some["validates"].unique().to_pylist():
+            cells = some.filter(pa.array(some["validates"].to_numpy() == validates))
+            bins = cells["bins"].combine_chunks().flatten().to_numpy().reshape(cells.num_rows, -1).T
+            figures = [cells[name].to_numpy() for name in ("count", "mean", "scatter")]
+            for own, counts, means, scatter in [[bins, *figures]] if along is None else lay_out(bins, along, *figures):
+                block = {
+                    "validates": validates,
+                    "is_grid": along is not None,
+                    "bins": own.tobytes(),
+                    "counts": counts.astype(np.min_scalar_type(counts.max())).tobytes(),
+                    "residuals": means.tobytes(),
+                    "scatter": float(scatter.sum()),
+                }
+                yield pa.RecordBatch.from_pylist([block])
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch], finished: list[tuple]) -> Iterator[tuple]:
     """Each block, its bins with a row per feature, and its residuals after the ``finished`` trees."""
-    for block in (block for batch in batches for block in batch.to_pylist()):
-        residuals = np.frombuffer(block["residuals"])
-        bins = np.frombuffer(block["bins"], np.int8).reshape(-1, len(residuals))
-        yield block, bins, residuals - _predicted(finished, bins)
+    for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows)):
+        bins, residuals = np.frombuffer(block["bins"], np.int8), np.frombuffer(block["residuals"])
+        if block["is_grid"]:
+            bins = bins.reshape(-1, MAX_BINS + len(residuals) // MAX_BINS)
+            yield block, bins, residuals.reshape(MAX_BINS, -1) - predict_grid(finished, bins)
+        else:
+            bins = bins.reshape(-1, len(residuals))
+            yield block, bins, residuals - _predicted(finished, bins)
 
 
 def _advance(finished: list[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,18 +251,27 @@ def _sum_up(
     sums = np.zeros(4 + 2 * sum(len(values) for _, values in growing) * width * MAX_BINS)
     errors, histograms = _parts(sums, width)
     for block, bins, residuals in _unpacked(batches, finished):
-        counts, first = np.frombuffer(block["counts"]), 0
+        counts = np.frombuffer(block["counts"], f"u{len(block['counts']) // residuals.size}")
+        counts, first = counts.reshape(residuals.shape).astype(float), 0
         errors[:, int(block["validates"])] += counts.sum(), block["scatter"] + (counts * residuals**2).sum()
+        add = add_grid if block["is_grid"] else _add_list
         for levels, values in [] if block["validates"] else growing:
-            leaves = _leaves(levels, bins)
-            slots, own = leaves * MAX_BINS + bins, histograms[:, first : first + len(values)]
-            for histogram, weights in zip(own, (counts, counts * residuals)):
-                for feature, places in enumerate(slots):
-                    histogram[:, feature] += np.bincount(places, weights, len(values) * MAX_BINS).reshape(-1, MAX_BINS)
-            residuals, first = residuals - np.take(values, leaves), first + len(values)
+            own, first = histograms[:, first : first + len(values)], first + len(values)
+            residuals = residuals - add((levels, values), bins, (counts, counts * residuals), own)
     yield pa.record_batch({"sums": [sums.tobytes()]})
 
 
+def _add_list(tree: tuple, bins: np.ndarray, figures: Sequence[np.ndarray], histograms: np.ndarray) -> np.ndarray:
+    """`add_grid` for a list of cells."""
+    levels, values = tree
+    leaves = _leaves(levels, bins)
+    slots = leaves * MAX_BINS + bins
+    for histogram, weights in zip(histograms, figures):
+        for feature, places in enumerate(slots):
+            histogram[:, feature] += np.bincount(places, weights, len(values) * MAX_BINS).reshape(-1, MAX_BINS)
+    return np.take(values, leaves)
+
+
 def _add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch({"sums": [sum(np.frombuffer(sums.as_buffer()) for sums in batch["sums"]).tobytes()]})

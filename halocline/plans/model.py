@@ -83,7 +83,7 @@ def fit(training: DataFrame, validation: DataFrame, boosting: Boosting) -> tuple
     """Boost on all ``training`` examples, up to the round that suits the ``validation`` examples best."""
     training, validation = training.where(_CAN_BE_LEARNED), validation.where(_CAN_BE_LEARNED)
     columns = ModelColumns.of(training)
-    boosted = boost(training, validation, columns.expressions, "target_temperature", boosting)
+    boosted = boost(training, validation, columns.expressions, "target_temperature", boosting, "pressure")
     log.info("Boosting stopped after round %d, and round %d is the best", boosted.last_round, boosted.best_round)
     return boosted, columns
 

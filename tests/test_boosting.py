@@ -78,6 +78,24 @@ def test_trees_and_errors_equal_those_of_a_plain_search(spark, monkeypatch, limi
     assert len(passes) == settings.rounds + settings.depth + 1
 
 
+@pytest.mark.parametrize("along", ["a", "c"])
+def test_series_are_boosted_as_grids_to_the_same_trees(spark, monkeypatch, along):
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 300)
+    passes, one_pass = [], boosting._one_pass
+    monkeypatch.setattr(boosting, "_one_pass", lambda *given: passes.append(given) or one_pass(*given))
+    training, validation, settings = examples(400, seed=1), examples(100, seed=2), Boosting(rounds=3, depth=3)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    frames = (small_frame(spark, rows, SCHEMA) for rows in (training, validation))
+    boosted = boost(*frames, FEATURES, "y", settings, along)
+
+    expected = plain_predictions(training, settings)
+    assert boosted.training_errors == pytest.approx([rmse(guesses, training) for guesses in expected])
+    assert predictions(spark, boosted.ensemble, training) == pytest.approx(expected[boosted.best_round - 1])
+    guesses = predictions(spark, boosted.ensemble, validation)
+    assert rmse(guesses, validation) == pytest.approx(min(boosted.validation_errors))
+    assert {block.is_grid for block in passes[-1][0].collect()} == {True}
+
+
 def test_missing_infinite_and_constant_features(spark):
     targets = {-math.inf: 1.0, -1e300: 2.0, 0.0: 3.0, math.inf: 4.0, math.nan: 5.0, None: 5.0}
     rows = [(a, 7.0, None, y) for a, y in targets.items()] * 2
