@@ -25,7 +25,7 @@ from halocline.plans.ingest import DEFAULT_RUN_TIME
 from halocline.plans.loading import load
 from halocline.plans.search import NEARBY_KM, as_places
 from halocline.runtime import materialize, small_frame
-from halocline.schema import LEVEL_KEY
+from halocline.schema import LEVEL_KEY, PROFILE_KEY
 from halocline.sources.deliveries import read_deliveries
 from halocline.sources.storage import StoragePath
 from halocline.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 MODEL = "temperature_model"
 VALIDATION_SHARE = 0.15
 CONTEXT_DBAR = 25
-CONTEXT_LAYER_DBAR = 13
+LEVELS_PER_ROW = 256
 
 # Every fourth cycle of a float is held out when the model is evaluated.
 IS_HELD_OUT = "pmod(cycle_number, 4) = 0"
@@ -180,26 +180,19 @@ def with_model(warehouse: Warehouse, known: DataFrame | None = None) -> Warehous
 
 
 def readings_around(spots: DataFrame, known: DataFrame) -> DataFrame:
-    """For each spot with examples close in distance and pressure in its month: their number and mean temperature."""
+    """For each spot with examples close in distance and pressure in its month: their number and mean temperature.
 
-    def layer(pressure: str) -> str:
-        return f"floor(({pressure}) / {CONTEXT_LAYER_DBAR})"
-
-    lowest, highest = layer(f"pressure - {CONTEXT_DBAR + 1}"), layer(f"pressure + {CONTEXT_DBAR + 1}")
-    places = as_places(spots).selectExpr(
-        *("place_latitude", "place_longitude", "month", "pressure AS place_pressure"),
-        f"explode(sequence({lowest}, {highest})) AS layer",
-    )
-    points = materialize(
-        known.groupBy("latitude", "longitude", "month", "pressure", *named(layer=layer("pressure"))).agg(
-            *named(readings="count(*)", total="sum(target_temperature)")
-        )
-    )
+    A profile's levels travel together, so that its distance from a spot is taken once.
+    """
+    places = as_places(spots).selectExpr("place_latitude", "place_longitude", "month", "pressure AS place_pressure")
+    casts = known.groupBy("latitude", "longitude", "month", *PROFILE_KEY, *named(part=f"n_levels DIV {LEVELS_PER_ROW}"))
+    points = casts.agg(*named(levels="collect_list(struct(pressure, target_temperature))")).drop(*PROFILE_KEY, "part")
     return (
-        within_radius(places, points, NEARBY_KM, on=["month", "layer"])
+        within_radius(places, materialize(points), NEARBY_KM, on=["month"])
+        .selectExpr(*places.columns, "inline(levels)")
         .where(f"abs(pressure - place_pressure) <= {CONTEXT_DBAR}")
         .groupBy(*named(latitude="place_latitude", longitude="place_longitude", pressure="place_pressure"), "month")
-        .agg(*named(context_rows="sum(readings)", context_temp="sum(total) / sum(readings)"))
+        .agg(*named(context_rows="count(*)", context_temp="avg(target_temperature)"))
     )
 
 
