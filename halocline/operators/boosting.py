@@ -25,7 +25,7 @@ from pyspark.sql.types import BinaryType, StructType
 from halocline.operators.binning import MAX_BINS, as_number, quantile_cuts, sum_by_cell
 from halocline.operators.columns import derive, stack
 from halocline.operators.grids import add_grid, lay_out, predict_grid
-from halocline.runtime import parallelism, shared_folder
+from halocline.runtime import shared_folder
 
 # Every tree is a Spark job, so tasks should not be tiny.
 ROWS_PER_TASK = 40_000
@@ -134,7 +134,8 @@ def boost(
     if not count:
         raise NoExamplesError("There are no examples to train on.")
     examples = stack([derive(training, validates="false"), derive(validation, validates="true")])
-    tasks = min(parallelism(spark), 1 + count // ROWS_PER_TASK)
+    # Tasks stream their blocks, so one per core will do, and every further one would be paid for in each pass.
+    tasks = min(spark.sparkContext.defaultParallelism, 1 + count // ROWS_PER_TASK)
     cells = sum_by_cell(examples, features, cuts, target, by="validates")
     shared_folder(spark)
     blocks = _in_blocks(cells, tasks, features.index(along) if along and count >= ROWS_PER_TASK else None).checkpoint()

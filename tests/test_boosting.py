@@ -110,6 +110,20 @@ def test_missing_infinite_and_constant_features(spark):
         boost(training.limit(0), training, FEATURES, "y", Boosting())
 
 
+def test_a_pass_has_no_more_tasks_than_cores(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 1)
+    passes, one_pass = [], boosting._one_pass
+    monkeypatch.setattr(boosting, "_one_pass", lambda *given: passes.append(given) or one_pass(*given))
+    cores, usual = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    training = small_frame(spark, examples(400, seed=1), SCHEMA)
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 5))
+    try:
+        boost(training, training.limit(0), FEATURES, "y", Boosting(rounds=1, depth=1))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert {blocks.rdd.getNumPartitions() for blocks, *_ in passes} == {cores}
+
+
 def test_bins_weigh_alike_whatever_the_outliers_and_partitions(spark):
     rows = spark.range(64_000, numPartitions=3).selectExpr("if(id = 0, 1e200D, id / 32) AS x", "id > 0 AS usual")
     (cuts, rare), count = quantile_cuts(rows, ["x", "usual"])
