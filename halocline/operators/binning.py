@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from halocline.functions.sql import literal, named
+from halocline.functions.sql import literals, named
+from halocline.operators.columns import derive
 
 MAX_BINS = 64
 
@@ -44,15 +45,16 @@ def sum_by_cell(
     """
     names = [f"feature_{place}" for place in range(len(features))]
     values = examples.select(by, *named(target=f"double({target})", **dict(zip(names, map(as_number, features)))))
-    cells = values.groupBy(by, *named(**{name: _bin_of(name, own) for name, own in zip(names, cuts)}))
+    # A binary search with one step per projection. Written out as one expression, it is too long to be compiled.
+    binned = derive(values, **{f"{name}_bin": "0" for name in names})
+    for step in (1 << bit for bit in reversed(range(max(map(len, cuts)).bit_length()))):
+        halves = {f"{name}_bin": _halved(name, own, step) for name, own in zip(names, cuts) if step <= len(own)}
+        binned = derive(binned, **halves)
+    cells = binned.groupBy(by, *named(**{name: f"tinyint({name}_bin)" for name in names}))
     figures = cells.agg(*named(count="count(*)", mean="avg(target)", scatter="var_pop(target) * count(*)"))
     return figures.selectExpr(by, f"array({', '.join(names)}) AS bins", "count", "mean", "scatter")
 
 
-def _bin_of(value: str, cuts: Sequence[float], first: int = 0) -> str:
-    """A binary search among the cuts, written out."""
-    if not cuts:
-        return f"{first}Y"
-    half = len(cuts) // 2
-    lower, upper = _bin_of(value, cuts[:half], first), _bin_of(value, cuts[half + 1 :], first + half + 1)
-    return f"if({value} <= {literal(cuts[half])}, {lower}, {upper})"
+def _halved(value: str, cuts: Sequence[float], step: int) -> str:
+    """From the number of a value's run of ``2 * step`` bins, that of its run of ``step``."""
+    return f"2 * {value}_bin + if(get(array({literals(cuts[step - 1 :: 2 * step])}), {value}_bin) < {value}, 1, 0)"
