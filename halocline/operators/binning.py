@@ -5,10 +5,10 @@ A missing value, null or NaN, counts as greater than every number.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from halocline.functions.sql import literals, named
-from halocline.operators.columns import derive
+from halocline.operators.columns import derive, stack
 
 MAX_BINS = 64
 
@@ -20,14 +20,24 @@ def as_number(feature: str) -> str:
     return f"coalesce(double({feature}), double('NaN'))"
 
 
-def quantile_cuts(examples: DataFrame, features: Sequence[str]) -> tuple[list[list[float]], int]:
+def quantile_cuts(
+    examples: DataFrame, features: Sequence[str], listed: str | None = None
+) -> tuple[list[list[float]], int]:
     """Per feature, the greatest value of each of its bins but the last; and the number of examples.
 
+    If one feature is ``listed``, a row stands for an example per entry of that list.
     Unlike a quantile sketch, counts on a grid do not depend on how the examples are partitioned.
     """
-    values = examples.selectExpr(f"posexplode(array({', '.join(map(as_number, features))})) AS (feature, value)")
+    shared = ", ".join(as_number("NULL" if feature == listed else feature) for feature in features)
+    weight = f"greatest(array_size({listed}), 0)" if listed else "1"
+    values = examples.selectExpr(f"{weight} AS weight", f"array({shared}) AS shared").where("weight > 0")
+    values = values.selectExpr("weight", "posexplode(shared) AS (feature, value)")
+    if listed:
+        entries = examples.selectExpr(f"{features.index(listed)} AS feature", f"explode({listed}) AS value")
+        others = values.where(f"feature != {features.index(listed)}")
+        values = stack([others, derive(entries, value=as_number("value"), weight="1")])
     steps = values.groupBy("feature", *named(step=f"rint(signum(value) * log1p(abs(value)) * {_GRID})")).agg(
-        *named(top="max(value)", n="count(*)")
+        *named(top="max(value)", n="sum(weight)")
     )
     middle = "(sum(n) OVER (PARTITION BY feature ORDER BY step) - n / 2) / sum(n) OVER (PARTITION BY feature)"
     bins = steps.selectExpr("*", f"floor({MAX_BINS} * {middle}) AS bin").groupBy("feature", "bin")
@@ -43,16 +53,33 @@ def sum_by_cell(
 
     The scatter is a sum of squares. However many examples there are, the bins bound the number of rows.
     """
+    binned, names = _binned(examples, features, cuts, [by, *named(target=f"double({target})")])
+    cells = binned.groupBy(by, *names)
+    figures = cells.agg(*named(count="count(*)", mean="avg(target)", scatter="var_pop(target) * count(*)"))
+    return figures.selectExpr(by, f"array({', '.join(names)}) AS bins", "count", "mean", "scatter")
+
+
+def with_bins(
+    examples: DataFrame, features: Sequence[str], cuts: Sequence[Sequence[float]], keep: Sequence[Column | str]
+) -> DataFrame:
+    """The columns to ``keep``, and each row's array of ``bins``."""
+    binned, names = _binned(examples, features, cuts, keep)
+    return derive(binned, bins=f"array({', '.join(names)})").drop(*names)
+
+
+def _binned(
+    examples: DataFrame, features: Sequence[str], cuts: Sequence[Sequence[float]], keep: Sequence[Column | str]
+) -> tuple[DataFrame, list[str]]:
+    """The columns to ``keep`` and one with the bin of each feature; and the names of those."""
     names = [f"feature_{place}" for place in range(len(features))]
-    values = examples.select(by, *named(target=f"double({target})", **dict(zip(names, map(as_number, features)))))
+    values = examples.select(*keep, *named(**dict(zip(names, map(as_number, features)))))
     # A binary search with one step per projection. Written out as one expression, it is too long to be compiled.
     binned = derive(values, **{f"{name}_bin": "0" for name in names})
     for step in (1 << bit for bit in reversed(range(max(map(len, cuts)).bit_length()))):
         halves = {f"{name}_bin": _halved(name, own, step) for name, own in zip(names, cuts) if step <= len(own)}
         binned = derive(binned, **halves)
-    cells = binned.groupBy(by, *named(**{name: f"tinyint({name}_bin)" for name in names}))
-    figures = cells.agg(*named(count="count(*)", mean="avg(target)", scatter="var_pop(target) * count(*)"))
-    return figures.selectExpr(by, f"array({', '.join(names)}) AS bins", "count", "mean", "scatter")
+    binned = derive(binned, **{name: f"tinyint({name}_bin)" for name in names})
+    return binned.drop(*(f"{name}_bin" for name in names)), names
 
 
 def _halved(value: str, cuts: Sequence[float], step: int) -> str:

@@ -1,6 +1,6 @@
 """Boosted regression trees that cost one pass each, stop by patience and keep their best round.
 
-The examples are read twice: to cut the features into bins, and to sum up those that share all their bins.
+The examples are read only to cut the features into bins, and to sum up those that share all their bins.
 Every later pass reads only these cells. Its tasks add the residuals up by node, feature and bin, and only
 those histograms are collected.
 
@@ -22,9 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from halocline.operators.binning import MAX_BINS, as_number, quantile_cuts, sum_by_cell
+from halocline.functions.sql import named
+from halocline.operators.binning import MAX_BINS, as_number, quantile_cuts, sum_by_cell, with_bins
 from halocline.operators.columns import derive, stack
-from halocline.operators.grids import add_grid, lay_out, predict_grid
+from halocline.operators.grids import add_grid, lay_out, leaves_of, predict_grid, sum_by_column
+from halocline.operators.series import as_rows, listed_columns
 from halocline.runtime import shared_folder
 
 # Every tree is a Spark job, so tasks should not be tiny.
@@ -36,8 +38,8 @@ MAX_COLLECTED_SUMS = 32
 # The stored residuals are brought up to date after this many rounds. Until then, passes apply the newer trees.
 ROUNDS_PER_CHECKPOINT = 16
 
-# A grid has far fewer columns than cells, so it is laid out from several Arrow batches.
-_BATCHES_PER_GRID = 32
+# If more series than this belong in one column of a grid, all tasks share them.
+MAX_SERIES_PER_COLUMN = 10_000
 
 _BLOCKS = "validates boolean, is_grid boolean, bins binary, counts binary, residuals binary, scatter double"
 _SUMS = StructType().add("sums", BinaryType())
@@ -127,18 +129,24 @@ def boost(
 
     Targets must be finite. A missing feature goes the way of the greatest values. If examples come in series
     that differ in one of the features only, name it in ``along``: passes over many examples then work on whole
-    series at a time; see `halocline.operators.grids`.
+    series at a time; see `halocline.operators.grids`. It is far cheaper still to give each series as one row, in
+    which ``along`` and ``target`` are columns of lists; see `halocline.operators.series`.
     """
-    spark = training.sparkSession
-    cuts, count = quantile_cuts(training, features)
+    spark, is_listed = training.sparkSession, along in listed_columns(training)
+    cuts, count = quantile_cuts(training, features, along if is_listed else None)
     if not count:
         raise NoExamplesError("There are no examples to train on.")
     examples = stack([derive(training, validates="false"), derive(validation, validates="true")])
     # Tasks stream their blocks, so one per core will do, and every further one would be paid for in each pass.
     tasks = min(spark.sparkContext.defaultParallelism, 1 + count // ROWS_PER_TASK)
-    cells = sum_by_cell(examples, features, cuts, target, by="validates")
+    if along and count >= ROWS_PER_TASK:
+        lists = (along, target) if is_listed else (f"array({along})", f"array({target})")
+        blocks = _in_grids(examples, features, cuts, features.index(along), *lists, tasks)
+    else:
+        rows = as_rows(examples, [along, target]) if is_listed else examples
+        blocks = _in_lists(sum_by_cell(rows, features, cuts, target, by="validates"), tasks)
     shared_folder(spark)
-    blocks = _in_blocks(cells, tasks, features.index(along) if along and count >= ROWS_PER_TASK else None).checkpoint()
+    blocks = blocks.checkpoint()
 
     _, (counts, sums) = _one_pass(blocks, tasks, len(features), [], [Tree()])
     mean, trees, training_errors, validation_errors = float(sums[0, 0].sum() / counts[0, 0].sum()), [], [], []
@@ -151,16 +159,29 @@ def boost(
             return Boosted(Ensemble(cuts, mean, trees[:best]), training_errors, validation_errors)
 
 
-def _in_blocks(cells: DataFrame, tasks: int, along: int | None) -> DataFrame:
+def _in_lists(cells: DataFrame, tasks: int) -> DataFrame:
     """A fixed order makes the sums, and so the choice between equally good splits, repeatable."""
-    if along is None:
-        ordered = cells.repartition(tasks, "bins").sortWithinPartitions("validates", "bins")
-    else:
-        others = f"xxhash64(slice(bins, 1, {along}), slice(bins, {along + 2}, size(bins)))"
-        series = derive(cells, series=f"shiftrightunsigned({others}, 8) + shiftleft(bigint(validates), 56)")
-        place = F.expr(f"series * {MAX_BINS} + bins[{along}]")
-        ordered = series.repartition(tasks, "series").sortWithinPartitions(place)
-    return ordered.mapInArrow(partial(_pack, along), _BLOCKS)
+    return cells.repartition(tasks, "bins").sortWithinPartitions("validates", "bins").mapInArrow(_pack_lists, _BLOCKS)
+
+
+def _in_grids(
+    series: DataFrame, features: list[str], cuts: list[list[float]], along: int, steps: str, targets: str, tasks: int
+) -> DataFrame:
+    """Shuffle whole series, with their lists of ``steps`` and ``targets``, to the task that sums up their column.
+
+    Columns are ordered by their first feature, so that a grid has few of its bins and most leaves pass it by.
+    """
+    lists = named(steps=f"CAST({steps} AS ARRAY<DOUBLE>)", targets=f"CAST({targets} AS ARRAY<DOUBLE>)")
+    shared = [("0", []) if place == along else pair for place, pair in enumerate(zip(features, cuts))]
+    leading = f"bigint(validates) * {MAX_BINS} + coalesce(get(bins, {int(along == 0)}), 0)"
+    binned = derive(
+        with_bins(series, *zip(*shared), ["validates", *lists]),
+        place=f"shiftleft({leading}, 56) + shiftrightunsigned(xxhash64(bins), 8)",
+    )
+    crowded = F.broadcast(binned.groupBy("place").count().where(f"count > {MAX_SERIES_PER_COLUMN}"))
+    task = F.expr("if(count IS NULL, place, xxhash64(steps, targets))")
+    ordered = binned.join(crowded, "place", "left").repartition(tasks, task).sortWithinPartitions("place")
+    return ordered.drop("place", "count").mapInArrow(partial(_pack_grids, along, cuts[along]), _BLOCKS)
 
 
 def _rounds(
@@ -174,7 +195,7 @@ def _rounds(
         if passes_done >= boosting.depth:
             yield recent[-1], np.sqrt(squares[counts > 0] / counts[counts > 0]).tolist()
         if len(recent) == ROUNDS_PER_CHECKPOINT:
-            blocks, recent = blocks.mapInArrow(partial(_advance, _plain(recent)), _BLOCKS).checkpoint(), []
+            blocks, recent = blocks.mapInArrow(partial(_advance, width, _plain(recent)), _BLOCKS).checkpoint(), []
         shares = np.split(histograms, np.cumsum([len(tree.values) for tree in growing]), axis=1)
         growing = [_deepened(tree, *share, boosting.step) for tree, share in zip(growing, shares)]
         if len(growing[0].levels) == boosting.depth:
@@ -209,40 +230,61 @@ def _plain(trees: Iterable[Tree]) -> list[tuple]:
     return list(map(tuple, trees))
 
 
-def _pack(along: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put cells into rows of raw arrays, as lists or as grids, so that a pass converts no single values."""
-    for some in map(pa.Table.from_batches, itertools.batched(batches, 1 if along is None else _BATCHES_PER_GRID)):
-        for validates in some["validates"].unique().to_pylist():
-            cells = some.filter(pa.array(some["validates"].to_numpy() == validates))
-            bins = cells["bins"].combine_chunks().flatten().to_numpy().reshape(cells.num_rows, -1).T
-            figures = [cells[name].to_numpy() for name in ("count", "mean", "scatter")]
-            for own, counts, means, scatter in [[bins, *figures]] if along is None else lay_out(bins, along, *figures):
-                block = {
-                    "validates": validates,
-                    "is_grid": along is not None,
-                    "bins": own.tobytes(),
-                    "counts": counts.astype(np.min_scalar_type(counts.max())).tobytes(),
-                    "residuals": means.tobytes(),
-                    "scatter": float(scatter.sum()),
-                }
-                yield pa.RecordBatch.from_pylist([block])
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch], finished: list[tuple]) -> Iterator[tuple]:
-    """Each block, its bins with a row per feature, and its residuals after the ``finished`` trees."""
-    for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows)):
-        bins, residuals = np.frombuffer(block["bins"], np.int8), np.frombuffer(block["residuals"])
-        if block["is_grid"]:
-            bins = bins.reshape(-1, MAX_BINS + len(residuals) // MAX_BINS)
-            yield block, bins, residuals.reshape(MAX_BINS, -1) - predict_grid(finished, bins)
-        else:
-            bins = bins.reshape(-1, len(residuals))
-            yield block, bins, residuals - _predicted(finished, bins)
+def _pack_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for validates, bins, cells in _by_set(batches):
+        yield _block(validates, bins, *(cells[name].to_numpy() for name in ("count", "mean", "scatter")))
+
+
+def _pack_grids(along: int, cuts: list[float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def columns(bins: np.ndarray, series: pa.RecordBatch) -> list[np.ndarray]:
+        steps, targets = (series[name].flatten().to_numpy(zero_copy_only=False) for name in ("steps", "targets"))
+        bins[along], lengths = -1, series["steps"].value_lengths().fill_null(0).to_numpy()
+        return sum_by_column(bins, lengths, np.searchsorted(cuts, steps), targets)
 
+    for validates, parts in itertools.groupby(_by_set(batches), lambda part: part[0]):
+        for grid in lay_out(columns(bins, series) for _, bins, series in parts):
+            yield _block(validates, *grid)
 
-def _advance(finished: list[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, _, residuals in _unpacked(batches, finished):
-        yield pa.RecordBatch.from_pylist([block | {"residuals": residuals.tobytes()}])
+
+def _by_set(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray, pa.RecordBatch]]:
+    """Of batches sorted by set, the training rows and the validation rows, and their bins with a row per feature."""
+    for batch in batches:
+        flags = batch["validates"].to_numpy(zero_copy_only=False)
+        for validates in np.unique(flags).tolist():
+            rows = batch if flags[0] == flags[-1] else batch.filter(pa.array(flags == validates))
+            yield validates, rows["bins"].flatten().to_numpy().reshape(rows.num_rows, -1).T.copy(), rows
+
+
+def _block(
+    validates: bool, bins: np.ndarray, counts: np.ndarray, means: np.ndarray, scatter: np.ndarray
+) -> pa.RecordBatch:
+    """A list or a grid of cells as one row of raw arrays, so that a pass converts no single values."""
+    block = {
+        "validates": validates,
+        "is_grid": means.ndim == 2,
+        "bins": bins.tobytes(),
+        "counts": counts.astype(np.min_scalar_type(counts.max())).tobytes(),
+        "residuals": means[counts > 0].tobytes(),
+        "scatter": float(scatter.sum()),
+    }
+    return pa.RecordBatch.from_pylist([block])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], width: int, finished: list[tuple]) -> Iterator[tuple]:
+    """Each block, its bins and counts, its cells that hold examples, and their residuals after ``finished`` trees."""
+    leaves = leaves_of(finished, width)
+    for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+        bins, counts, stored = (block[name][0].as_buffer() for name in ("bins", "counts", "residuals"))
+        bins = np.frombuffer(bins, np.int8).reshape(width, -1)
+        predicted = predict_grid(leaves, bins) if block["is_grid"][0].as_py() else _predicted(finished, bins)
+        counts = np.frombuffer(counts, f"u{counts.size // predicted.size}").reshape(predicted.shape)
+        filled = np.flatnonzero(counts > 0)
+        yield block, bins, counts, filled, np.frombuffer(stored) - predicted.take(filled)
+
+
+def _advance(width: int, finished: list[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, *_, residuals in _unpacked(batches, width, finished):
+        yield pa.RecordBatch.from_pylist([block.to_pylist()[0] | {"residuals": residuals.tobytes()}])
 
 
 def _sum_up(
@@ -250,27 +292,33 @@ def _sum_up(
 ) -> Iterator[pa.RecordBatch]:
     """A task's `_parts`, as one row."""
     sums = np.zeros(4 + 2 * sum(len(values) for _, values in growing) * width * MAX_BINS)
-    errors, histograms = _parts(sums, width)
-    for block, bins, residuals in _unpacked(batches, finished):
-        counts = np.frombuffer(block["counts"], f"u{len(block['counts']) // residuals.size}")
-        counts, first = counts.reshape(residuals.shape).astype(float), 0
-        errors[:, int(block["validates"])] += counts.sum(), block["scatter"] + (counts * residuals**2).sum()
-        add = add_grid if block["is_grid"] else _add_list
-        for levels, values in [] if block["validates"] else growing:
-            own, first = histograms[:, first : first + len(values)], first + len(values)
-            residuals = residuals - add((levels, values), bins, (counts, counts * residuals), own)
+    (errors, histograms), leaves = _parts(sums, width), leaves_of(growing, width)
+    for block, bins, counts, filled, residuals in _unpacked(batches, width, finished):
+        weights, validates = counts.take(filled).astype(float), block["validates"][0].as_py()
+        errors[:, int(validates)] += weights.sum(), block["scatter"][0].as_py() + (weights * residuals**2).sum()
+        if validates:
+            continue
+        if block["is_grid"][0].as_py():
+            grid = np.zeros(counts.size)
+            grid[filled] = weights * residuals
+            add_grid(leaves, bins, counts.astype(float), grid.reshape(counts.shape), histograms)
+        else:
+            _add_list(growing, bins, weights, residuals, histograms)
     yield pa.record_batch({"sums": [sums.tobytes()]})
 
 
-def _add_list(tree: tuple, bins: np.ndarray, figures: Sequence[np.ndarray], histograms: np.ndarray) -> np.ndarray:
+def _add_list(
+    trees: list[tuple], bins: np.ndarray, counts: np.ndarray, residuals: np.ndarray, histograms: np.ndarray
+) -> None:
     """`add_grid` for a list of cells."""
-    levels, values = tree
-    leaves = _leaves(levels, bins)
-    slots = leaves * MAX_BINS + bins
-    for histogram, weights in zip(histograms, figures):
-        for feature, places in enumerate(slots):
-            histogram[:, feature] += np.bincount(places, weights, len(values) * MAX_BINS).reshape(-1, MAX_BINS)
-    return np.take(values, leaves)
+    shares = np.split(histograms, np.cumsum([len(values) for _, values in trees]), axis=1)
+    for (levels, values), share in zip(trees, shares):
+        leaves = _leaves(levels, bins)
+        slots = leaves * MAX_BINS + bins
+        for histogram, weights in zip(share, (counts, counts * residuals)):
+            for feature, places in enumerate(slots):
+                histogram[:, feature] += np.bincount(places, weights, len(values) * MAX_BINS).reshape(-1, MAX_BINS)
+        residuals = residuals - np.take(values, leaves)
 
 
 def _add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

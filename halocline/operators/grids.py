@@ -1,11 +1,12 @@
 """Binned cells laid out as a grid: a row per bin of one feature, and a column per combination of all the others.
 
-A leaf of a tree covers some rows of some columns. So a column goes down a tree once for all its cells, and
-sums and predictions are small matrix products. A grid's ``bins`` describe first its rows and then its columns,
-with -1 for a feature that they do not fix.
+A leaf of a tree is a box of bins, and covers some rows of some columns. So sums and predictions are small matrix
+products, over only those leaves that reach into the grid. A grid's ``bins`` describe its columns, with -1 for the
+feature that runs along them.
 """
 
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -15,54 +16,91 @@ from halocline.operators.binning import MAX_BINS
 MAX_COLUMNS = 1024
 
 
-def lay_out(bins: np.ndarray, along: int, *figures: np.ndarray) -> Iterator[list[np.ndarray]]:
-    """The ``bins`` and ``figures`` of grids, from those of cells whose order keeps each column together."""
-    others = np.delete(bins, along, axis=0)
-    is_first = np.r_[True, (others[:, 1:] != others[:, :-1]).any(axis=0)]
-    for cells in np.split(np.arange(len(is_first)), np.flatnonzero(is_first)[MAX_COLUMNS::MAX_COLUMNS]):
-        columns = is_first[cells].cumsum() - 1
-        edges = np.hstack([np.full((len(bins), MAX_BINS), -1, np.int8), bins[:, cells[is_first[cells]]]])
-        edges[along, :MAX_BINS], edges[along, MAX_BINS:] = np.arange(MAX_BINS), -1
-        grids = [np.zeros((MAX_BINS, columns[-1] + 1), figure.dtype) for figure in figures]
-        for grid, figure in zip(grids, figures):
-            grid[bins[along, cells], columns] = figure[cells]
-        yield [edges, *grids]
-
-
-def predict_grid(trees: Sequence[tuple], bins: np.ndarray) -> np.ndarray | float:
-    """What the trees together predict for each cell."""
-    if not trees:
-        return 0.0
-    covered = np.vstack([_covered(levels, bins) for levels, _ in trees]).astype(float)
-    return _painted(covered, np.concatenate([values for _, values in trees]))
-
-
-def add_grid(tree: tuple, bins: np.ndarray, figures: Sequence[np.ndarray], histograms: np.ndarray) -> np.ndarray:
-    """Add each of the cells' ``figures`` to its histogram by leaf, feature and bin. Returns the tree's predictions."""
-    levels, values = tree
-    is_covered = _covered(levels, bins)
-    covered, places = is_covered.astype(float), np.flatnonzero(is_covered[:, MAX_BINS:])
-    leaves, columns = np.divmod(places, bins.shape[1] - MAX_BINS)
-    slots = leaves * MAX_BINS + bins.take(columns + MAX_BINS, axis=1)
-    for histogram, grid in zip(histograms, figures):
-        weights = (covered[:, :MAX_BINS] @ grid).take(places)
-        for feature, own in enumerate(slots):
-            if bins[feature, 0] < 0:
-                histogram[:, feature] += np.bincount(own, weights, len(values) * MAX_BINS).reshape(-1, MAX_BINS)
-            else:
-                histogram[:, feature] += covered[:, MAX_BINS:] @ grid.T * covered[:, :MAX_BINS]
-    return _painted(covered, values)
-
-
-def _covered(levels: Sequence[tuple], bins: np.ndarray) -> np.ndarray:
-    """Per leaf, its rows and columns. -1 is the least of signed bytes and the greatest unsigned, and goes both ways."""
-    covered = np.ones((1, bins.shape[1]), bool)
-    for features, last_left in levels:
-        tested, last = bins[features], np.int8(last_left)[:, None]
-        halves = covered & (tested <= last), covered & (tested.view(np.uint8) > last.view(np.uint8))
-        covered = np.hstack(halves).reshape(-1, bins.shape[1])
-    return covered
-
-
-def _painted(covered: np.ndarray, values: Sequence[float]) -> np.ndarray:
-    return np.dot(covered[:, :MAX_BINS].T * values, covered[:, MAX_BINS:])
+def sum_by_column(bins: np.ndarray, lengths: np.ndarray, rows: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
+    """The columns' bins, their cells' counts and mean targets, and the columns' scatter around those means.
+
+    Each series has its ``bins``, and the next ``lengths`` of the examples' ``rows`` and ``targets``.
+    Neighbours with equal bins share a column.
+    """
+    is_first = np.r_[True, (bins[:, 1:] != bins[:, :-1]).any(axis=0)]
+    columns, count = (is_first.cumsum() - 1).repeat(lengths), is_first.sum()
+    cells = columns * MAX_BINS + rows
+    counts = np.bincount(cells, minlength=count * MAX_BINS)
+    means = np.bincount(cells, targets, len(counts)) / np.maximum(counts, 1)
+    scatter = np.bincount(columns, (targets - means[cells]) ** 2, count)
+    return [bins[:, is_first], counts.reshape(count, -1).T, means.reshape(count, -1).T, scatter]
+
+
+def lay_out(parts: Iterable[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """Join and cut results of `sum_by_column` into grids, all of them full but the last."""
+    held = []
+    for part in parts:
+        held = [np.concatenate(pair, axis=-1) for pair in zip(held, part)] or part
+        while held[0].shape[-1] > MAX_COLUMNS:
+            yield [figure[..., :MAX_COLUMNS] for figure in held]
+            held = [figure[..., MAX_COLUMNS:] for figure in held]
+    if held:
+        yield held
+
+
+def leaves_of(trees: Sequence[tuple], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first and last bins of all the trees' leaves, by feature and leaf; their values; and where each tree ends."""
+    boxes = [np.zeros((2, width, 0), np.int8)]
+    for levels, _ in trees:
+        box = np.int8([[[0]] * width, [[MAX_BINS - 1]] * width])
+        for features, last_left in levels:
+            box, left = box.repeat(2, axis=2), 2 * np.arange(len(features))
+            box[1, features, left] = np.minimum(box[1, features, left], last_left)
+            box[0, features, left + 1] = np.maximum(box[0, features, left + 1], np.add(last_left, 1))
+        boxes.append(box)
+    values = np.array([value for _, own in trees for value in own], float)
+    return np.concatenate(boxes, axis=2), values, np.cumsum([box.shape[2] for box in boxes])
+
+
+def predict_grid(leaves: tuple, bins: np.ndarray) -> np.ndarray:
+    """What the trees with these `leaves_of` together predict for each cell."""
+    boxes, values, _ = leaves
+    reaching, rows, columns = _covered(boxes, bins)
+    painted, is_whole = rows * values[reaching, None], columns.all(axis=1)
+    # The leaves that cover every column count as one.
+    painted = np.vstack([painted[~is_whole], painted[is_whole].sum(axis=0)])
+    return np.dot(painted.T, np.vstack([columns[~is_whole], np.ones(bins.shape[1])]))
+
+
+def add_grid(leaves: tuple, bins: np.ndarray, counts: np.ndarray, sums: np.ndarray, histograms: np.ndarray) -> None:
+    """Add the cells' ``counts`` and ``sums`` of residuals to their histograms by leaf, feature and bin.
+
+    Each tree gets what those before it leave unexplained, to which end their predictions are taken off ``sums``.
+    """
+    boxes, values, ends = leaves
+    reaching, *covered = _covered(boxes, bins)
+    rows, columns = (flags.astype(float) for flags in covered)
+    by_row, by_column = np.empty((2, *rows.shape)), np.empty((2, *columns.shape))
+    by_row[0], by_column[0] = columns @ counts.T, rows @ counts
+    for own in itertools.starmap(slice, itertools.pairwise(reaching.searchsorted(ends))):
+        by_row[1, own], by_column[1, own] = columns[own] @ sums.T, rows[own] @ sums
+        if own.stop < len(reaching):
+            predicted = np.dot(rows[own].T * values[reaching[own]], columns[own])
+            sums -= np.multiply(predicted, counts, out=predicted)
+    by_column = (by_column * columns).reshape(-1, bins.shape[1])
+    for feature, (own, least, greatest) in enumerate(zip(bins, bins.min(axis=1), bins.max(axis=1))):
+        if least < 0:
+            histograms[:, reaching, feature] += by_row * rows
+        else:
+            is_in = (own == np.arange(least, greatest + 1, dtype=np.int8)[:, None]).astype(float)
+            histograms[:, reaching, feature, least : greatest + 1] += (by_column @ is_in.T).reshape(2, -1, len(is_in))
+
+
+def _covered(boxes: np.ndarray, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers of the leaves that reach into a grid, and the rows and the columns that each of them covers."""
+    along, least, greatest = bins[:, 0].argmin(), bins.min(axis=1)[:, None], bins.max(axis=1)[:, None]
+    least[along], greatest[along] = 0, MAX_BINS - 1
+    reaching = np.flatnonzero((np.maximum(boxes[0], least) <= np.minimum(boxes[1], greatest)).all(axis=0))
+    first, last = boxes[:, :, reaching]
+    is_cut = (first > least) | (last < greatest)
+    is_cut[along] = False
+    columns, steps = np.ones((len(reaching), bins.shape[1]), bool), np.arange(MAX_BINS, dtype=np.int8)
+    for feature in np.flatnonzero(is_cut.any(axis=1)):
+        cut = np.flatnonzero(is_cut[feature])
+        columns[cut] &= (first[feature, cut, None] <= bins[feature]) & (bins[feature] <= last[feature, cut, None])
+    return reaching, (first[along, :, None] <= steps) & (steps <= last[along, :, None]), columns

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from halocline.functions.geo import is_located
-from halocline.functions.missing import nan_to_null
+from halocline.functions.missing import is_finite, nan_to_null
 from halocline.functions.sql import literal, literals
-from halocline.functions.text import repair
 from halocline.functions.time import date_of, time_of
-from halocline.operators.columns import derive
+from halocline.operators.columns import derive, with_repaired_text
 from halocline.operators.encoding import Indicator, count_indicators
+from halocline.operators.series import as_series
 from halocline.operators.skew import salted_join
 from halocline.plans import views
 from halocline.runtime import materialize
@@ -23,6 +23,9 @@ NUMERIC_FEATURES = ("latitude", "longitude", "pressure", "month", "day_of_year")
 REQUEST_FIELDS = ("latitude", "longitude", "pressure", "wanted_month", "direction")
 IS_USABLE_REQUEST = f"({is_located()} AND {nan_to_null('pressure')} IS NOT NULL AND wanted_month BETWEEN 1 AND 12)"
 
+# The column that says whether an example's temperature is finite.
+CAN_BE_LEARNED = "can_be_learned"
+
 DATASET = "model_dataset"
 MODEL_COLUMNS = "model_columns"
 
@@ -102,9 +105,16 @@ def align_request_features(spark: SparkSession, data_dir: str, output_dir: str |
 
 def examples(warehouse: Warehouse) -> DataFrame:
     """The levels with a temperature and a pressure, of placed profiles of known floats, with features and ``split``."""
-    levels = views.values(warehouse, "measurements").where(_HAS_READINGS)
-    readings = levels.selectExpr(*LEVEL_KEY, "pres AS pressure", "psal AS salinity", "temp AS target_temperature")
-    return readings.join(materialize(_example_profiles(warehouse)), PROFILE_KEY)
+    return _readings(warehouse).join(materialize(_example_profiles(warehouse)), PROFILE_KEY)
+
+
+def example_series(warehouse: Warehouse, *also: str) -> DataFrame:
+    """`examples` as series: the pressures, temperatures and ``also`` of a profile's levels are lists in one row.
+
+    So a profile's key and features are joined, stored and binned once, and not with each of its levels.
+    """
+    levels = as_series(_readings(warehouse), [*PROFILE_KEY, CAN_BE_LEARNED], ["pressure", "target_temperature", *also])
+    return levels.join(materialize(_example_profiles(warehouse)), PROFILE_KEY)
 
 
 def profiles_with_examples(warehouse: Warehouse) -> DataFrame:
@@ -124,11 +134,20 @@ def with_calendar(requests: DataFrame) -> DataFrame:
     return derive(requests, month=f"month({middle})", day_of_year=f"dayofyear({middle})")
 
 
+def _readings(warehouse: Warehouse) -> DataFrame:
+    levels = views.values(warehouse, "measurements").where(_HAS_READINGS)
+    return levels.selectExpr(
+        *(*LEVEL_KEY, "pres AS pressure", "psal AS salinity", "temp AS target_temperature"),
+        f"{is_finite('temp')} AS {CAN_BE_LEARNED}",
+    )
+
+
 def _example_profiles(warehouse: Warehouse) -> DataFrame:
     floats = warehouse.read("float_meta").select(FLOAT_KEY)
     known = salted_join(views.placed_profiles(warehouse), floats, FLOAT_KEY, "cycle_number", "left_semi")
-    return derive(known, day=date_of()).selectExpr(
+    profiles = derive(known, day=date_of()).selectExpr(
         *(*PROFILE_KEY, "latitude", "longitude", "month(day) AS month", "dayofyear(day) AS day_of_year"),
-        f"{repair('direction')} AS direction",
+        "string(direction) AS direction",
         f"if({profile_draw('test')} < {TEST_SHARE}D, 'test', 'train') AS split",
     )
+    return with_repaired_text(profiles, leave=[*PROFILE_KEY, "split"])

@@ -6,18 +6,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from halocline.functions.missing import is_finite
 from halocline.functions.sql import literal, named
 from halocline.operators.boosting import Boosted, Boosting, Ensemble, NoExamplesError, boost
 from halocline.operators.columns import derive
 from halocline.operators.proximity import within_radius
+from halocline.operators.series import as_rows
 from halocline.operators.skew import salted_join
 from halocline.plans import views
 from halocline.plans.dataset import (
+    CAN_BE_LEARNED,
     IS_USABLE_REQUEST,
     REQUEST_FIELDS,
     ModelColumns,
-    examples,
+    example_series,
     profile_draw,
     with_calendar,
 )
@@ -42,8 +43,6 @@ IS_HELD_OUT = "pmod(cycle_number, 4) = 0"
 
 DEPTH_LAYER = "CASE WHEN pressure < 200 THEN 'surface' WHEN pressure < 1000 THEN 'middle' ELSE 'deep' END"
 
-_CAN_BE_LEARNED = is_finite("target_temperature")
-
 
 @dataclass(frozen=True)
 class TemperatureModel:
@@ -54,7 +53,7 @@ class TemperatureModel:
 
     @classmethod
     def train(cls, training: DataFrame, boosting: Boosting = Boosting()) -> "TemperatureModel":
-        """Fit on the given examples, setting some of their profiles aside to decide when to stop."""
+        """Fit on the given examples, or series of them, setting some of their profiles aside to decide when to stop."""
         validates = f"{profile_draw('validation')} < {VALIDATION_SHARE}D"
         try:
             boosted, columns = fit(training.where(f"NOT {validates}"), training.where(validates), boosting)
@@ -81,7 +80,7 @@ class TemperatureModel:
 
 def fit(training: DataFrame, validation: DataFrame, boosting: Boosting) -> tuple[Boosted, ModelColumns]:
     """Boost on all ``training`` examples, up to the round that suits the ``validation`` examples best."""
-    training, validation = training.where(_CAN_BE_LEARNED), validation.where(_CAN_BE_LEARNED)
+    training, validation = training.where(CAN_BE_LEARNED), validation.where(CAN_BE_LEARNED)
     columns = ModelColumns.of(training)
     boosted = boost(training, validation, columns.expressions, "target_temperature", boosting, "pressure")
     log.info("Boosting stopped after round %d, and round %d is the best", boosted.last_round, boosted.best_round)
@@ -91,7 +90,7 @@ def fit(training: DataFrame, validation: DataFrame, boosting: Boosting) -> tuple
 def temperature_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on the training set and save the model; then write what the saved copy predicts for every example."""
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    known = materialize(examples(warehouse))
+    known = materialize(example_series(warehouse, "n_levels"))
     return _save_predictions(TemperatureModel.train(known.where("split = 'train'")).save(warehouse), known)
 
 
@@ -111,13 +110,13 @@ def ingest_and_retrain(
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     warehouse = load(warehouse, read_deliveries(warehouse, drop_dir), run_time=run_time)
     split = f"CASE WHEN {IS_HELD_OUT} THEN 'test' WHEN pmod(cycle_number, 5) = 0 THEN 'validation' ELSE 'train' END"
-    known = materialize(derive(examples(warehouse), split=split))
+    known = materialize(derive(example_series(warehouse, "n_levels"), split=split))
     parts = (known.where(f"split = '{name}'") for name in ("train", "validation"))
     try:
         boosted, columns = fit(*parts, Boosting(max_rounds, patience))
     except NoExamplesError as error:
         log.warning("%s The files are loaded, and any earlier model stays.", error)
-        nothing = known.limit(0).select(*LEVEL_KEY, "split", "target_temperature")
+        nothing = as_rows(known).limit(0).select(*LEVEL_KEY, "split", "target_temperature")
         return derive(nothing, prediction="0D", best_round="0", last_round="0")
     predictions = _save_predictions(TemperatureModel(boosted.ensemble, columns).save(warehouse), known)
     return derive(predictions, best_round=str(boosted.best_round), last_round=str(boosted.last_round))
@@ -127,10 +126,10 @@ def temperature_model_rounds(
     spark: SparkSession, data_dir: str, max_rounds: int = Boosting.rounds, patience: int = Boosting.patience
 ) -> DataFrame:
     """Trace training and validation error round by round, until ``patience`` rounds bring no new best."""
-    known = materialize(examples(Warehouse(spark, data_dir)).where(_CAN_BE_LEARNED))
+    known = materialize(example_series(Warehouse(spark, data_dir)).where(CAN_BE_LEARNED))
     training, validation, rows = known.where(f"NOT {IS_HELD_OUT}"), known.where(IS_HELD_OUT), []
-    train_rows, mean = training.selectExpr("count(*)", "avg(target_temperature)").first()
-    validation_rows, baseline = validation.selectExpr("count(*)", _rmse(literal(mean))).first()
+    train_rows, mean = as_rows(training).selectExpr("count(*)", "avg(target_temperature)").first()
+    validation_rows, baseline = as_rows(validation).selectExpr("count(*)", _rmse(literal(mean))).first()
     if train_rows and validation_rows:
         boosted, _ = fit(training, validation, Boosting(max_rounds, patience))
         rows = [
@@ -144,12 +143,12 @@ def temperature_model_rounds(
 
 def temperature_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the model on held-out profiles, overall and by depth, against always predicting the training mean."""
-    known = materialize(examples(Warehouse(spark, data_dir)))
+    known = materialize(example_series(Warehouse(spark, data_dir)))
     training = known.where(f"NOT {IS_HELD_OUT}")
-    (mean,) = training.selectExpr("avg(target_temperature)").first()
+    (mean,) = as_rows(training, ["target_temperature"]).selectExpr("avg(target_temperature)").first()
     if mean is None:
         return small_frame(spark, [], "layer string, test_rows bigint, baseline_rmse double, model_rmse double")
-    predicted = TemperatureModel.train(training).predict(known.where(IS_HELD_OUT))
+    predicted = TemperatureModel.train(training).predict(as_rows(known.where(IS_HELD_OUT)))
     return (
         predicted.selectExpr("*", f"explode(array({DEPTH_LAYER}, 'all')) AS layer")
         .groupBy("layer")
@@ -163,11 +162,11 @@ def predict_with_context(spark: SparkSession, data_dir: str, output_dir: str | N
     The warehouse's saved model is used; if it has none, one is first trained on all examples and saved.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    known = materialize(examples(warehouse))
+    known = materialize(example_series(warehouse, "n_levels"))
     model = TemperatureModel.load(with_model(warehouse, known))
     requests = with_calendar(views.requests(warehouse, *REQUEST_FIELDS).where(IS_USABLE_REQUEST))
     spot = ["latitude", "longitude", "pressure", "month"]
-    contexts = readings_around(requests.select(spot).distinct(), known)
+    contexts = readings_around(requests.select(spot).distinct(), as_rows(known))
     answered = model.predict(salted_join(requests, contexts, spot, "request_id", "left"))
     return answered.selectExpr("request_id", "prediction", "coalesce(context_rows, 0) AS context_rows", "context_temp")
 
@@ -176,7 +175,7 @@ def with_model(warehouse: Warehouse, known: DataFrame | None = None) -> Warehous
     """The warehouse with a saved model: its own, or else one trained now on all examples."""
     if MODEL in warehouse.notes:
         return warehouse
-    return TemperatureModel.train(materialize(examples(warehouse)) if known is None else known).save(warehouse)
+    return TemperatureModel.train(materialize(example_series(warehouse)) if known is None else known).save(warehouse)
 
 
 def readings_around(spots: DataFrame, known: DataFrame) -> DataFrame:
@@ -197,8 +196,8 @@ def readings_around(spots: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _save_predictions(warehouse: Warehouse, known: DataFrame) -> DataFrame:
-    """Write what the warehouse's saved model predicts for the examples, and log its error on the test set."""
-    predicted, test = TemperatureModel.load(warehouse).predict(known), Observation()
+    """Write what the warehouse's saved model predicts for series of examples, and log its error on the test set."""
+    predicted, test = TemperatureModel.load(warehouse).predict(as_rows(known)), Observation()
     error = _rmse("if(split = 'test', prediction, NULL)")
     shown = predicted.select(*LEVEL_KEY, "split", "target_temperature", "prediction")
     written = warehouse.save("temperature_predictions", shown.observe(test, *named(rmse=error)))
