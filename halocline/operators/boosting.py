@@ -26,6 +26,7 @@ from halocline.functions.sql import named
 from halocline.operators.binning import MAX_BINS, as_number, quantile_cuts, sum_by_cell, with_bins
 from halocline.operators.columns import derive, stack
 from halocline.operators.grids import add_grid, lay_out, leaves_of, predict_grid, sum_by_column
+from halocline.operators.scoring import leaf_tables, score
 from halocline.operators.series import as_rows, listed_columns
 from halocline.runtime import shared_folder
 
@@ -90,13 +91,13 @@ class Ensemble(NamedTuple):
 
     def prediction(self, features: Sequence[str]) -> Column:
         """What the trees predict from numeric expressions, given in the order of training."""
-        cuts, mean, trees = self.cuts, self.mean, _plain(self.trees)
+        cuts, mean, tables = self.cuts, self.mean, leaf_tables(self.trees, len(self.cuts))
         if len(features) != len(cuts):
             raise ValueError(f"The trees were fitted on {len(cuts)} features, not {len(features)}.")
 
         def predict(*columns: pa.Array) -> pa.Array:
             bins = np.array([np.searchsorted(own, column.to_numpy()) for own, column in zip(cuts, columns)], np.int8)
-            return pa.array(mean + _predicted(trees, bins))
+            return pa.array(mean + score(*tables, bins))
 
         return F.arrow_udf(predict, "double")(*(F.expr(as_number(feature)) for feature in features))
 
