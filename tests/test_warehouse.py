@@ -132,6 +132,26 @@ def test_a_merge_skips_the_key_ranges_only_if_both_sides_are_counted_and_few(
     assert dict(stored.commit(change).read("measurements").groupBy("reading").count().collect()) == {0: 499, 1: 1}
 
 
+@pytest.mark.parametrize(("floats", "searches_again"), [(1, True), (2, False)])
+def test_old_versions_are_looked_for_until_every_file_was_rewritten_at_once(
+    spark, warehouse, capsys, floats, searches_again
+):
+    def versions(number: int):
+        columns = f"'{number}' AS platform_number", "id % 2 AS cycle_number", "id AS row_id", "0 AS reading"
+        return spark.range(4 * number, 4 * number + 4, numPartitions=1).selectExpr(*columns)
+
+    def merge(before: Warehouse):
+        rows = spark.range(floats).selectExpr("string(id) AS platform_number", "0L AS cycle_number", "1 AS reading")
+        return upsert(before, "core_profiles", rows, rows.select(PROFILE_KEY), ["reading"], "0L")
+
+    stored = warehouse.commit(Replace("core_profiles", versions(0))).commit(Append("core_profiles", versions(1)))
+    once = stored.commit(merge(stored))
+    again = merge(once)
+    again.rows.explain()
+    assert ("Window" in capsys.readouterr().out) == searches_again
+    assert once.commit(again).read("core_profiles").count() == 8 - 2 * floats
+
+
 def test_the_greatest_row_id_is_found_in_whichever_folder_it_lies(spark, warehouse, as_if_large):
     assert greatest_row_id(warehouse, "absent") == greatest_row_id(warehouse, "t") == 0
     for row_id, greatest in ((-4, 0), (2**40, 2**40), (7, 2**40), (None, 2**40), (2**40 + 1, 2**40 + 1)):
